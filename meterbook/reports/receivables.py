@@ -1,0 +1,140 @@
+"""Reports on invoices and on what clients owe."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from meterbook.functions.money import BALANCE, CENTS, CONVERTED, converted, or_zero, total
+from meterbook.functions.periods import Span
+from meterbook.functions.text import non_empty
+from meterbook.operators import usage
+from meterbook.operators.accounts import billable_accounts, with_client
+from meterbook.operators.keyed import lookup
+from meterbook.operators.receivables import GRACE_DAYS, cloud_invoices, payment_delays
+from meterbook.sources.scratch import materialize
+from meterbook.sources.tables import Tables
+
+
+def repeated_invoices(tables: Tables) -> DataFrame:
+    """Invoices that equal another in service, date and subtotal, with the ``remedy`` for each.
+
+    The one to keep is the oldest paid one, or else the oldest.
+    """
+    live = tables.invoices.where("status IN ('Paid', 'Unpaid')")
+    invoices = cloud_invoices(live, tables.invoice_items.where("service_id > 0"))
+    same = ["service_id", "invoice_date", "subtotal"]
+    keeper = F.coalesce(F.expr("min(invoice_id) FILTER (WHERE status = 'Paid')"), F.min("invoice_id"))
+    sets = invoices.groupBy(same).agg(keeper.alias("kept_invoice_id"), F.count("*").alias("size")).where("size > 1")
+    return (
+        lookup(invoices, sets, same, "inner")
+        .where("invoice_id <> kept_invoice_id")
+        .selectExpr(
+            "invoice_id", "kept_invoice_id", "service_id", "subtotal", "if(status = 'Paid', 'refund', 'cancel') AS remedy"
+        )
+    )
+
+
+def tax_summary(invoices: DataFrame) -> DataFrame:
+    """A run's invoices totalled by currency, country and tax rate, each rounded to cents as it is sent."""
+    return invoices.groupBy("currency_code", "country_code", "tax_rate").agg(
+        F.count("*").alias("invoices"),
+        F.count_distinct("client_id").alias("payers"),
+        total(F.round("amount", 2), CENTS).alias("amount"),
+        total("base_amount").alias("base_amount"),
+    )
+
+
+def aged_debts(tables: Tables, as_of: date) -> DataFrame:
+    """Each client's unpaid cloud invoices by age, split at the default suspension and termination limits."""
+    unpaid = tables.invoices.where("status = 'Unpaid' AND client_id IS NOT NULL")
+    age = F.date_diff(F.lit(as_of), "due_date")
+    bands = {
+        "not_due": age.isNull() | (age < 0),
+        "days_0_6": age.between(0, 6),
+        "days_7_13": age.between(7, 13),
+        "days_14_plus": age >= 14,
+    }
+    return (
+        cloud_invoices(unpaid, tables.invoice_items)
+        .groupBy("client_id")
+        .agg(
+            F.count("*").alias("invoices"),
+            *[total(F.when(band, F.col("total")), CENTS).alias(name) for name, band in bands.items()],
+            F.min("due_date").alias("oldest_due"),
+        )
+    )
+
+
+def exposures(tables: Tables, span: Span) -> DataFrame:
+    """The clients whose unpaid invoices and uninvoiced postpaid usage in the span exceed their credit."""
+    clients = tables.billing_clients.where("rate IS NOT NULL")
+    accounts = with_client(billable_accounts(tables, "postpaid"), clients)
+    used = usage.account_usage(accounts, usage.metered_in(tables.usage_records, span), tables.cloud_objects)
+    accrued = used.select("client_id", converted("cost").alias("accrued")).where("accrued > 0")
+    unpaid = tables.invoices.where("status = 'Unpaid'").select("client_id", "total")
+    debts = accrued.unionByName(unpaid, allowMissingColumns=True).groupBy("client_id")
+    debts = debts.agg(F.sum("total").alias("unpaid"), F.sum("accrued").alias("accrued"))
+    # Each term is narrowed so that no step of the sum passes 38 digits and loses a decimal place.
+    exposure = (or_zero("unpaid", "decimal(21,2)") - or_zero("credit")) + or_zero("accrued", CONVERTED)
+    return (
+        clients.join(debts, "client_id", "left")
+        .select(
+            "client_id",
+            "currency_code",
+            or_zero("unpaid", CENTS).alias("unpaid"),
+            or_zero("accrued", BALANCE).alias("accrued"),
+            exposure.alias("exposure"),
+        )
+        .where("exposure > 0")
+    )
+
+
+def delay_cohorts(tables: Tables) -> DataFrame:
+    """How promptly cloud invoices are paid, by month and payment method.
+
+    The median is exact. It is read from a histogram of whole days, so no cohort is ever sorted.
+    """
+    cohort = ["invoice_month", "payment_method"]
+    histogram = (
+        payment_delays(tables)
+        .where("invoice_date IS NOT NULL")
+        .groupBy(
+            F.trunc("invoice_date", "month").alias("invoice_month"),
+            F.coalesce(non_empty("payment_method"), F.lit("unknown")).alias("payment_method"),
+            "delay",
+        )
+        .agg(F.count("*").alias("count"), F.count("delay").alias("paid"))
+    )
+    whole = Window.partitionBy(cohort)
+    reaches_half = 2 * F.sum("paid").over(whole.orderBy("delay")) >= F.sum("paid").over(whole)
+    delay = F.col("delay")
+
+    def invoices_with(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    return (
+        histogram.withColumn("reaches_half", reaches_half)
+        .groupBy(cohort)
+        .agg(
+            F.sum("count").alias("invoices"),
+            invoices_with(delay.isNull()).alias("unpaid"),
+            invoices_with(delay <= 0).alias("paid_on_time"),
+            invoices_with(delay.between(1, GRACE_DAYS - 1)).alias("paid_in_grace"),
+            F.min(F.when(F.col("reaches_half"), delay)).alias("median_delay"),
+        )
+    )
+
+
+def review_sample(tables: Tables, per_stratum: int = 20, seed: int = 0) -> DataFrame:
+    """A uniform sample of exactly ``per_stratum`` cloud invoices from every status and currency.
+
+    Invoices are drawn in the order of a seeded hash of their id, so the sample does not depend on how the
+    table is laid out. Spark keeps only each task's first few per stratum before it shuffles.
+    """
+    invoices = cloud_invoices(tables.invoices, tables.invoice_items).join(tables.billing_clients, "client_id", "left")
+    invoices = materialize(invoices.select("invoice_id", F.struct("status", "currency_code").alias("stratum"), "total"))
+    lot = Window.partitionBy("stratum").orderBy(F.xxhash64("invoice_id", F.lit(seed)), "invoice_id")
+    drawn = invoices.withColumn("draw", F.row_number().over(lot)).where(F.col("draw") <= per_stratum)
+    sizes = invoices.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
+    return drawn.join(sizes, "stratum").select("invoice_id", "stratum.*", "total", "stratum_size")
