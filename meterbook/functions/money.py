@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.text import as_column
 
+METERED = "decimal(20,12)"
 # Base currency. Times a DECIMAL(10,5) rate this gives CONVERTED, which still fits Spark's 38 digits.
 BASE = "decimal(26,12)"
 CONVERTED = "decimal(37,17)"
@@ -55,7 +56,7 @@ def is_discount(metric: Column | str = "metric") -> Column:
 def net() -> Column:
     """What a usage record adds to a bill: its amount for a charge, minus that for a discount, else 0."""
     amount = F.col("amount")
-    return F.coalesce(F.when(is_charge(), amount).when(is_discount(), -amount), F.lit(0))
+    return or_zero(F.when(is_charge(), amount).when(is_discount(), -amount), METERED)
 
 
 def plain_decimal(amount: Column) -> Column:

@@ -1,7 +1,7 @@
 """Grouping and joining that stay spread out when one key holds a large share of the rows.
 
-No join here or elsewhere carries a broadcast hint. Spark broadcasts a side after comparing its size
-with the session's threshold, and otherwise shuffles and splits the hot partitions.
+The library's only broadcast hint is in ``narrowed_to``, behind a count. Everywhere else Spark broadcasts a
+side after comparing its size with the session's threshold, or else shuffles and splits the hot partitions.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FAN_OUT_SHARE = 256
+from meterbook.sources.scratch import materialize
+
+MAX_BROADCAST_KEYS = 500_000
+FAN_OUT_TILE = 512
 MAX_DOCUMENT_ITEMS = 50_000
 
 
@@ -54,24 +57,47 @@ def flagged(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) ->
     return lookup(rows, present, on).fillna(False, [flag])
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Shed rows whose key is not ``wanted`` right at the scan, if the wanted keys are few; else keep them all.
+
+    This only saves work ahead of a shuffle. A later join on the same keys must do the real selecting.
+    """
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if keys.count() <= max_keys else rows
+
+
 def fan_out(
-    rows: DataFrame,
-    members: DataFrame,
-    on: Sequence[str],
-    keep_unmatched: bool = False,
-    share: int = FAN_OUT_SHARE,
+    rows: DataFrame, members: DataFrame, on: Sequence[str], keep_unmatched: bool = False, tile: int = FAN_OUT_TILE
 ) -> DataFrame:
     """Join for results that list every member of a group for each row that names the group.
 
-    Spark judges skew by input size and would miss a join whose output is what grows. So large groups
-    are salted into shares of about ``share`` members, and a row goes to each share of its group.
+    Spark judges skew by input size and would miss a join whose output is what grows. So the groups are
+    counted first, and any that would yield more than ``tile`` squared rows is salted on both sides into
+    tiles of about that size, which are spread over all tasks.
     """
-    sizes = _part_counts(members, on, share)
-    salted = _dealt(members, sizes, on, F.xxhash64(*members.columns)).withColumnRenamed("parts", "found")
-    visits = lookup(rows, sizes, on).withColumn("part", F.expr("explode(sequence(1, coalesce(parts, 1)))"))
-    joined = visits.join(salted, [*on, "part"], "left" if keep_unmatched else "inner")
-    # A share of a salted group may be empty, which does not make the row unmatched.
-    return joined.where("found IS NOT NULL OR parts IS NULL").drop("part", "parts", "found")
+    how = "left" if keep_unmatched else "inner"
+    keys = rows.selectExpr(*on, "true AS is_row").union(members.selectExpr(*on, "false")).dropna()
+    counts = keys.groupBy(*on).agg(F.expr("count_if(is_row) AS n"), F.expr("count_if(NOT is_row) AS m"))
+    large = counts.where(f"double(n) * m > {tile * tile}")
+    large = materialize(large.selectExpr(*on, f"ceil(n / {tile}) AS row_salts", f"ceil(m / {tile}) AS member_salts"))
+    if large.isEmpty():
+        return rows.join(members, list(on), how)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(large, list(on), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}s, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))"))
+        )
+
+    cell = [*on, "row_salt", "member_salt"]
+    # A stated number of partitions keeps Spark from merging the tiles again because their input is small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = tiled(rows, "row_salt", "member_salt").repartition(tasks, *cell)
+    right = tiled(members, "member_salt", "row_salt").drop("row_salts", "member_salts")
+    joined = left.join(right.withColumn("matched", F.lit(True)).hint("merge"), cell, how)
+    # A tile of a salted group may be empty, which does not make its rows unmatched.
+    return joined.where("matched OR row_salts IS NULL").drop("matched", "row_salts", "member_salts", *cell[-2:])
 
 
 def nest(
@@ -83,16 +109,11 @@ def nest(
     so that no item is lost and no row outgrows a task.
     """
     items = rows.select(*keys, item.alias(name))
-    dealt = _dealt(items, _part_counts(items, keys, max_items), keys, F.xxhash64(name))
-    return dealt.groupBy(*keys, "part", "parts").agg(F.sort_array(F.collect_list(name)).alias(name))
-
-
-def _part_counts(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """The keys that need more than one part of ``size`` rows, with their number of parts."""
-    parts = F.ceil(F.count("*") / size).cast("int")
-    return rows.groupBy(*keys).agg(parts.alias("parts")).where("parts > 1")
-
-
-def _dealt(rows: DataFrame, part_counts: DataFrame, keys: Sequence[str], identity: Column) -> DataFrame:
-    counted = lookup(rows, part_counts, keys).fillna(1, ["parts"])
-    return counted.withColumn("part", (F.pmod(identity, "parts") + 1).cast("int"))
+    parts = F.ceil(F.count("*") / max_items).cast("int")
+    large = items.groupBy(*keys).agg(parts.alias("parts")).where("parts > 1")
+    return (
+        lookup(items, large, keys)
+        .fillna(1, ["parts"])
+        .groupBy(*keys, (F.pmod(F.hash(name), "parts") + 1).alias("part"), "parts")
+        .agg(F.sort_array(F.collect_list(name)).alias(name))
+    )

@@ -1,4 +1,4 @@
-"""Running totals and range sums over groups that are too large for one task."""
+"""Running totals over groups that are too large for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -55,27 +55,3 @@ def running(
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1, as a BIGINT column."""
     return running(rows, by, order, {name: (F.sum, F.lit(1).cast("bigint"))})
-
-
-def range_sums(ranges: DataFrame, points: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Add to each range the sums of ``values`` over its group's points in it, 0 if there are none.
-
-    ``ranges`` has distinct rows with ``range_start`` (included) and ``range_end`` (excluded; null for
-    none), and ``points`` has a ``time``. Null is a group like any other. A range's sum is the running total
-    at its end minus that at its start, so the work is ranges plus points, never ranges times points.
-    """
-    details = [name for name in ranges.columns if name not in by]
-    ends = ranges.selectExpr(
-        *by,
-        f"struct({', '.join(details)}) AS range",
-        "stack(2, range_start, -1, range_end, 1) AS (time, sign)",
-    )
-    timeline = ends.unionByName(points.select(*by, "time", *values), allowMissingColumns=True)
-    # Ends come before the points of the same instant. The hash lets a block end amid equal times.
-    order = [F.asc_nulls_last("time"), F.asc_nulls_last("sign"), F.hash("range", *values)]
-    totals = running(timeline, by, order, {f"{name}_so_far": (F.sum, F.col(name)) for name in values})
-    sums = [
-        F.expr(f"sum(sign * coalesce({name}_so_far, 0))").cast(points.schema[name].dataType).alias(name)
-        for name in values
-    ]
-    return totals.where("sign IS NOT NULL").groupBy(*by, "range").agg(*sums).select(*by, "range.*", *values)

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import BASE, CONVERTED, converted, or_zero, total
 from meterbook.functions.periods import HOUR, WINDOW_MINUTE, Span, at_minute, closed_until, month_start, utc
-from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floored, shifted, utc_date, utc_text
-from meterbook.functions.times import window_start
+from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floored, shifted, utc_date, utc_text, window_start
 from meterbook.operators import replies, usage
 from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.inventory import USER
@@ -56,7 +55,8 @@ def ledger_changes(
     is_due = "window_start >= first_window"
     details = [*ACCOUNT_COLUMNS, "rate", "window_start"]
 
-    costs = usage.account_usage(accounts, usage.metered_in(records, span), objects, {"window_start": window_start()})
+    records = usage.metered_in(records, span)
+    costs = usage.account_usage(accounts, records, objects, {"window_start": window_start()}, narrow=True)
     costs = costs.where(is_due).select(*details, "cost", F.lit(0).cast(BASE).alias("ledger_cost"))
     if ledger is not None:
         booked = ledger.where(

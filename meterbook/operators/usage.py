@@ -10,21 +10,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.money import BASE, is_charge, is_discount, net, or_zero, total
+from meterbook.functions.money import BASE, METERED, is_charge, is_discount, net, or_zero, total
 from meterbook.functions.periods import Span, from_epoch
 from meterbook.functions.text import first_that_applies, has_text
 from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date, within
 from meterbook.operators import inventory
 from meterbook.operators.accounts import billable_accounts, with_organization
 from meterbook.operators.inventory import ORGANIZATION, POOL, USER
-from meterbook.operators.keyed import lookup, nest
+from meterbook.operators.keyed import having, lookup, narrowed_to, nest
 from meterbook.sources.scratch import materialize
-from meterbook.sources.tables import USAGE_PARTITION, Tables
+from meterbook.sources.tables import DEDUPLICATED, USAGE_PARTITION, Tables
 
 RECORD_KEY = ["server_id", "record_id"]
 
-# Whose usage an account pays for: a cloud user if it is single, else an organization.
-HOLDER = ["server_id", "is_single", "holder_id"]
+# An owner is the cloud user or pool that a record names. A holder is whose usage an account pays for: a
+# cloud user if the account is single, else an organization. The id comes first because Spark's sort is
+# quick only where the first column decides.
+OWNER = ["owner_id", "server_id", "is_single"]
+HOLDER = ["holder_id", "server_id", "is_single"]
 
 # The totals that close a usage document, in their order.
 DOCUMENT_TOTALS = ("total_cost", "total_discount_due_to_free", "total_cost_with_discount")
@@ -47,7 +50,21 @@ def covering_span(rows: DataFrame, start: Column | str, end: Column | str) -> Sp
 
 def once(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Each record once, reduced to its key and ``columns`` before the shuffle."""
-    return records.select(*RECORD_KEY, *columns).distinct()
+    narrow = records.select(*RECORD_KEY, *columns)
+    if DEDUPLICATED in records.columns:
+        return narrow
+    # Spark hashes decimals of up to 18 digits as longs, which takes a third off this step. An amount
+    # travels in that form, and only the rare one that does not fit in its full width beside it.
+    amounts = [name for name, data_type in narrow.dtypes if data_type == METERED]
+    compact = {name: F.col(name).try_cast("decimal(18,12)") for name in amounts}
+    oversize = {f"large_{name}": F.when(compact[name].isNull(), F.col(name)) for name in amounts}
+    restored = {name: F.coalesce(name, f"large_{name}") for name in amounts}
+    return narrow.withColumns(compact | oversize).distinct().withColumns(restored).drop(*oversize)
+
+
+def free_of_copies(records: DataFrame) -> DataFrame:
+    """Mark records that are known to be distinct, so that sums over them skip the shuffle of ``once``."""
+    return records.withColumn(DEDUPLICATED, F.lit(True))
 
 
 def with_holder(accounts: DataFrame, objects: DataFrame) -> DataFrame:
@@ -58,37 +75,31 @@ def with_holder(accounts: DataFrame, objects: DataFrame) -> DataFrame:
     return with_organization(accounts, objects).withColumn("holder_id", holder)
 
 
-def holder_usage(
-    records: DataFrame, objects: DataFrame, by: Keys | None = None, track_latest: bool = False
-) -> DataFrame:
-    """The number of ``records`` and their net ``cost`` per cloud user or organization, and per ``by``.
+def timed_costs(records: DataFrame, *columns: str) -> DataFrame:
+    """Each record once, with its ``time``, its net ``cost`` and ``columns``."""
+    return once(records, *columns, F.col("stat_time").alias("time"), net().alias("cost"))
 
-    ``by`` names further keys computed from a record. ``track_latest`` adds the time ``last_metered``.
-    """
-    by = by or {}
-    keys = [key.alias(name) for name, key in by.items()]
-    values = [net().alias("cost")]
-    measures = [F.sum("records").alias("records"), F.sum("cost").cast(BASE).alias("cost")]
-    if track_latest:
-        values.append(F.col("stat_time").alias("last_metered"))
-        measures.append(F.max("last_metered").alias("last_metered"))
 
-    # A record that names both a user and a pool counts for each.
-    owners = "stack(2, true, cloud_user_id, false, vdc_id) AS (is_single, owner_id)"
-    per_owner = (
-        once(records, "cloud_user_id", "vdc_id", *keys, *values)
-        .selectExpr("*", "1 AS records", owners)
-        .where("owner_id IS NOT NULL")
-        .groupBy("server_id", "is_single", "owner_id", *by)
-        .agg(*measures)
-    )
+def by_owner(records: DataFrame, objects: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+    """Records keyed by the user or pool that they name; one that names both counts for each.
+
+    Given the ``holders`` that matter, the records of others may be left out.
+    """
+    owned = records.selectExpr("*", "stack(2, true, cloud_user_id, false, vdc_id) AS (is_single, owner_id)")
+    owned = owned.where("owner_id IS NOT NULL")
+    if holders is None:
+        return owned
+    organizations = holders.where("NOT is_single").selectExpr("server_id", "holder_id AS org_id")
+    pools = having(inventory.pools(objects), organizations, ORGANIZATION)
+    owners = pools.selectExpr("vdc_id AS owner_id", "server_id", "false AS is_single")
+    return narrowed_to(owned, owners.union(holders.where("is_single").select(HOLDER)), OWNER)
+
+
+def owners_to_holders(owned: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add the ``holder_id`` behind each owner: a user itself, or a listed pool's organization."""
     pools = inventory.pools(objects).selectExpr("server_id", "vdc_id AS owner_id", "org_id")
-    return (
-        per_owner.join(pools, ["server_id", "owner_id"], "left")
-        .withColumn("holder_id", F.expr("if(is_single, owner_id, org_id)"))
-        .groupBy(*HOLDER, *by)
-        .agg(*measures)
-    )
+    joined = owned.join(pools, ["owner_id", "server_id"], "left")
+    return joined.withColumn("holder_id", F.expr("if(is_single, owner_id, org_id)"))
 
 
 def account_usage(
@@ -96,17 +107,32 @@ def account_usage(
     records: DataFrame,
     objects: DataFrame,
     by: Keys | None = None,
+    *,
     keep_idle: bool = False,
     track_latest: bool = False,
+    narrow: bool = False,
 ) -> DataFrame:
-    """Accounts joined to their ``holder_usage``. Those that share an organization each get all of it.
+    """Accounts with the number of their ``records`` and the net ``cost``, split by the keys in ``by``.
 
-    With ``keep_idle``, an account without records keeps one row with zeros and null keys.
+    Accounts that share an organization each get all of its usage, which is summed only once. With
+    ``keep_idle``, an account without records keeps one row with zeros and null keys. ``track_latest`` adds the
+    time ``last_metered``. ``narrow`` pays off when the accounts are a stored table and own a minority of records.
     """
-    usage = holder_usage(records, objects, by, track_latest)
+    by = by or {}
+    values = {**by, "cost": net()}
+    measures = [F.sum("records").alias("records"), F.sum("cost").cast(BASE).alias("cost")]
+    if track_latest:
+        values["last_metered"] = F.col("stat_time")
+        measures.append(F.max("last_metered").alias("last_metered"))
+
     accounts = with_holder(accounts, objects)
+    owned = by_owner(records, objects, accounts if narrow else None).withColumns(values)
+    distinct = once(owned, "is_single", "owner_id", *values).withColumn("records", F.lit(1))
+    per_owner = distinct.groupBy(*OWNER, *by).agg(*measures)
+    per_holder = owners_to_holders(per_owner, objects).groupBy(*HOLDER, *by).agg(*measures)
+
     how = "left" if keep_idle else "inner"
-    joined = accounts.join(usage, HOLDER, how) if by else lookup(accounts, usage, HOLDER, how)
+    joined = accounts.join(per_holder, HOLDER, how) if by else lookup(accounts, per_holder, HOLDER, how)
     return joined.withColumns(_idle_as_zero()) if keep_idle else joined
 
 
@@ -120,7 +146,8 @@ def billable_usage(
     """The ``account_usage`` of billable accounts in a span, or at any known time."""
     records = tables.usage_records
     records = metered_in(records, span) if span else records.where("stat_time IS NOT NULL")
-    return account_usage(billable_accounts(tables, billing_type), records, tables.cloud_objects, by, keep_idle)
+    accounts = billable_accounts(tables, billing_type)
+    return account_usage(accounts, records, tables.cloud_objects, by, keep_idle=keep_idle)
 
 
 def _idle_as_zero() -> Keys:

@@ -40,10 +40,11 @@ def import_usage(tables: Tables, store: Store) -> DataFrame:
     """Store each valid record once, by date, and quarantine the rest. Returns counts of the whole input."""
     checked = materialize(usage.checked_records(tables.usage_records))
     records = checked.drop("copies")
+    accepted = usage.free_of_copies(records.where("verdict = 'accepted'").drop("verdict"))
     with store.transaction():
         concurrently(
             store.spark,
-            lambda: store.insert(USAGE_RECORDS, records.where("verdict = 'accepted'").drop("verdict")),
+            lambda: store.insert(USAGE_RECORDS, accepted),
             lambda: store.insert(QUARANTINE, records.where("verdict <> 'accepted'")),
         )
     return usage.intake_report(checked)

@@ -37,7 +37,8 @@ def short_gaps(tables: Tables, max_missing_hours: int = 3) -> DataFrame:
         .where("resource_id IS NOT NULL AND hour IS NOT NULL")
         .distinct()
     )
-    gap_start = shifted(F.lag("hour").over(Window.partitionBy(resource).orderBy("hour")), HOUR_SECONDS)
+    in_order = Window.partitionBy("resource_id", "server_id", "kind").orderBy("hour")
+    gap_start = shifted(F.lag("hour").over(in_order), HOUR_SECONDS)
     missing = ((F.unix_seconds("hour") - F.unix_seconds("gap_start")) / HOUR_SECONDS).cast("int")
     gaps = hours.withColumn("gap_start", gap_start).select(*resource, "gap_start", missing.alias("missing_hours"))
     return gaps.where(F.col("missing_hours").between(1, max_missing_hours))

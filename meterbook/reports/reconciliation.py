@@ -7,8 +7,7 @@ from meterbook.functions.money import BASE, is_charge, is_discount, net, or_zero
 from meterbook.functions.periods import BillingPeriod, Span
 from meterbook.functions.text import first_that_applies, is_true
 from meterbook.operators import inventory, replies, usage
-from meterbook.operators.accounts import all_accounts, billable_accounts, is_billable, with_group
-from meterbook.operators.accounts import with_organization
+from meterbook.operators.accounts import all_accounts, billable_accounts, is_billable, with_group, with_organization
 from meterbook.operators.inventory import GROUP, ORGANIZATION, POOL, USER
 from meterbook.operators.keyed import lookup
 from meterbook.sources.tables import Tables

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from meterbook.functions.money import BALANCE, BASE, converted, net, or_zero, total
 from meterbook.functions.periods import DAY, WEEK, Span
 from meterbook.functions.times import just_before, utc_date
-from meterbook.operators import inventory, usage
-from meterbook.operators.accounts import all_accounts, billable_accounts
+from meterbook.operators import usage
+from meterbook.operators.accounts import all_accounts, billable_accounts, with_organization
+from meterbook.operators.inventory import ORGANIZATION, USER
 from meterbook.operators.keyed import fan_out, lookup
-from meterbook.operators.ordered import range_sums
+from meterbook.operators.ranges import range_costs
 from meterbook.operators.services import status_periods
 from meterbook.operators.usage import HOLDER, billable_usage
 from meterbook.sources.scratch import materialize
@@ -42,35 +43,30 @@ def revenue_by_level(tables: Tables, span: Span) -> DataFrame:
 
 
 def costliest_resources(tables: Tables, span: Span, places: int = 3) -> DataFrame:
-    """Each client's most expensive machines and pools. A pool shared by its accounts counts once.
-
-    Only the best few of each user or organization can place, so the rest go before clients are joined.
-    """
+    """Each client's most expensive machines and pools. A pool shared by its accounts counts once."""
     objects = tables.cloud_objects
-    records = usage.metered_in(tables.usage_records, span).where("vm_id IS NOT NULL OR vdc_id IS NOT NULL")
-    pools = inventory.pools(objects).selectExpr("server_id", "vdc_id AS resource_id", "org_id")
-    resources = (
-        usage.once(records, "cloud_user_id", "vm_id", "vdc_id", net().alias("cost"))
-        .selectExpr(
-            "server_id",
-            "stack(2, true, cloud_user_id, vm_id, false, NULL, vdc_id) AS (is_single, cloud_user_id, resource_id)",
-            "cost",
-        )
-        .where("resource_id IS NOT NULL")
-        .groupBy("server_id", "is_single", "cloud_user_id", "resource_id")
-        .agg(total("cost").alias("cost"))
-        .where("cost > 0")
-        .join(pools, ["server_id", "resource_id"], "left")
-        .selectExpr("*", "if(is_single, cloud_user_id, org_id) AS holder_id", "if(is_single, 'vm', 'vdc') AS kind")
-    )
+    records = usage.metered_in(tables.usage_records, span)
+    accounts = billable_accounts(tables)
+    resource = ["server_id", "kind", "resource_id"]
 
     def best(rows: DataFrame, by: list[str]) -> DataFrame:
-        ranking = Window.partitionBy(by).orderBy(F.desc("cost"), "server_id", "kind", "resource_id")
-        return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-
-    payers = usage.with_holder(billable_accounts(tables), objects).select("client_id", *HOLDER).distinct()
-    ranked = best(payers.join(best(resources, HOLDER), HOLDER), ["client_id"])
-    return ranked.select("client_id", "place", "server_id", "kind", "resource_id", "cost")
+        """Spark keeps only each task's best few per group before it shuffles."""
+        ranking = Window.partitionBy(by).orderBy(F.desc("cost"), *resource)
+        return rows.where("cost > 0").withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
+
+    machines = (
+        usage.once(records.where("vm_id IS NOT NULL"), "cloud_user_id", "vm_id", net().alias("cost"))
+        .groupBy(*USER, "vm_id")
+        .agg(F.sum("cost").alias("cost"))
+        .join(accounts.where("is_single"), USER)
+        .groupBy("client_id", "server_id", F.lit("vm").alias("kind"), F.col("vm_id").alias("resource_id"))
+        .agg(total("cost").alias("cost"))
+    )
+    # Only an organization's best pools can place, so the rest go before its many payers are joined.
+    pools = usage.pool_costs(records, objects).selectExpr(*ORGANIZATION, "'vdc' AS kind", "vdc_id AS resource_id", "cost")
+    payers = with_organization(accounts.where("NOT is_single"), objects).select("client_id", *ORGANIZATION).distinct()
+    pools = lookup(payers, best(pools, ORGANIZATION), ORGANIZATION, "inner").select(machines.columns)
+    return best(machines.union(pools), ["client_id"]).select("client_id", "place", *resource, "cost")
 
 
 def spend_change(tables: Tables, earlier: Span, later: Span) -> DataFrame:
@@ -140,11 +136,14 @@ def credit_runway(tables: Tables, span: Span) -> DataFrame:
 def trial_usage(tables: Tables) -> DataFrame:
     """What each trial account used during its trial, and after that should have ended."""
     trials = all_accounts(tables).withColumn("trial_end", F.date_add("reg_date", "trial_days"))
-    trials = trials.where("is_trial AND trial_end IS NOT NULL")
+    trials = usage.with_holder(trials.where("is_trial AND trial_end IS NOT NULL"), tables.cloud_objects)
+    trials = materialize(trials.select("link_id", "service_id", "trial_end", *HOLDER))
     # Midnight still belongs to the day that it ends.
     by = {"day": utc_date(just_before("stat_time"))}
     records = tables.usage_records.where("stat_time IS NOT NULL")
-    days = usage.account_usage(trials, records, tables.cloud_objects, by, keep_idle=True, track_latest=True)
+    days = usage.account_usage(
+        trials, records, tables.cloud_objects, by, keep_idle=True, track_latest=True, narrow=True
+    )
     return days.groupBy("link_id", "service_id", "trial_end").agg(
         _cost_where("day < trial_end").alias("cost_in_trial"),
         _cost_where("day >= trial_end").alias("cost_after"),
@@ -155,17 +154,16 @@ def trial_usage(tables: Tables) -> DataFrame:
 def suspended_usage(tables: Tables) -> DataFrame:
     """The cost that each account ran up during each suspension of its service, where there is any."""
     objects = tables.cloud_objects
-    suspensions = status_periods(tables.module_events).where("status = 'Suspended'")
-    suspensions = suspensions.selectExpr("service_id", "event_id", "valid_from AS range_start", "valid_to AS range_end")
+    periods = status_periods(tables.module_events).where("status = 'Suspended'")
+    periods = periods.selectExpr("service_id", "event_id", "valid_from AS range_start", "valid_to AS range_end")
     accounts = usage.with_holder(all_accounts(tables), objects).where("holder_id IS NOT NULL")
-    accounts = materialize(accounts.select("service_id", "link_id", *HOLDER))
-    ranges = materialize(fan_out(suspensions, accounts, ["service_id"]))
+    accounts = accounts.select("service_id", "link_id", *HOLDER)
+    ranges = materialize(fan_out(materialize(periods), materialize(accounts), ["service_id"]))
 
-    moments = usage.holder_usage(tables.usage_records.where("stat_time IS NOT NULL"), objects, {"time": F.col("stat_time")})
-    bounds = ranges.groupBy(HOLDER).agg(F.min("range_start").alias("earliest"))
-    moments = lookup(moments, bounds, HOLDER, "inner").where("time >= earliest")
-    return (
-        range_sums(ranges, moments, HOLDER, ["records", "cost"])
-        .where("records > 0")
-        .selectExpr("link_id", "event_id", "range_start AS suspended_from", "range_end AS suspended_to", "records", "cost")
+    def points_of(holders: DataFrame) -> DataFrame:
+        owned = usage.by_owner(tables.usage_records, objects, holders)
+        return usage.owners_to_holders(usage.timed_costs(owned, "is_single", "owner_id"), objects)
+
+    return range_costs(ranges, points_of, HOLDER).selectExpr(
+        "link_id", "event_id", "range_start AS suspended_from", "range_end AS suspended_to", "records", "cost"
     )

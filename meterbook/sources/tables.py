@@ -19,8 +19,10 @@ READ_OPTIONS = {
 }
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
-# Usage may come partitioned by the UTC date of stat_time; time filters then skip whole folders.
+# Two optional columns of the usage table, which the usage import adds. If it is partitioned by the UTC
+# date of stat_time, time filters skip whole folders. If it is marked as deduplicated, sums skip a shuffle.
 USAGE_PARTITION = "stat_date"
+DEDUPLICATED = "deduplicated"
 
 
 class SchemaError(ValueError):
@@ -51,7 +53,7 @@ def conform(name: str, rows: DataFrame) -> DataFrame:
     """Bring a DataFrame from any other source, such as a JDBC read, to a table's declared schema."""
     _require_columns(name, rows.columns)
     declared = [F.col(field.name).cast(field.dataType) for field in declared_schema(name)]
-    return rows.select(*declared, *({USAGE_PARTITION} & set(rows.columns)))
+    return rows.select(*declared, *[extra for extra in (USAGE_PARTITION, DEDUPLICATED) if extra in rows.columns])
 
 
 @lru_cache(maxsize=256)

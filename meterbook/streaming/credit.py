@@ -13,12 +13,12 @@ from meterbook.operators import prepaid
 from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.ordered import running
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
-from meterbook.operators.usage import RECORD_KEY, account_usage
+from meterbook.operators.usage import account_usage
 from meterbook.plans.prepaid import NO_SPENDING, prepaid_accounts
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
-from meterbook.streaming.runner import first_seen, follow, journal
+from meterbook.streaming.runner import follow, new_records
 
 BALANCES = Output("live_balances")
 ENTRIES = Output("live_credit_entries")
@@ -40,7 +40,7 @@ def debit_credit(
     clients = tables.billing_clients
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = first_seen(batch, store, journal(BALANCES.name, RECORD_KEY), "stored_at")
+        new = new_records(batch, store, BALANCES.name)
         costs = account_usage(accounts, new, tables.cloud_objects, {"window_start": window_start()})
         amount = converted(-F.col("cost")).alias("amount")
         entries = store.append(ENTRIES, costs.where("cost <> 0").select(*ACCOUNT_COLUMNS, "window_start", "cost", amount))

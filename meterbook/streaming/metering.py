@@ -13,7 +13,7 @@ from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
-from meterbook.streaming.runner import first_seen, follow, journal
+from meterbook.streaming.runner import follow, new_records
 
 HOURLY_COSTS = Output("hourly_costs", key=["link_id", "window_start"], by_date="window_date")
 UNCOUNTED_RECORDS = Output("uncounted_records")
@@ -39,7 +39,7 @@ def meter_hourly_costs(records: DataFrame, tables: Tables, store: Store, every:
     reason = first_that_applies({"no_time": F.isnull("stat_time"), "late": F.col("stored_at") > deadline})
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = first_seen(batch, store, journal(HOURLY_COSTS.name, RECORD_KEY), "stored_at").withColumn("reason", reason)
+        new = new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason)
         costs = account_usage(accounts, new.where("reason IS NULL"), tables.cloud_objects, {"window_start": window_start()})
         costs = costs.select(*HOURLY_COSTS.key, utc_date("window_start").alias("window_date"), "records", "cost")
         sums = [F.sum("records").alias("records"), total("cost").alias("cost")]
@@ -72,7 +72,7 @@ def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str
     ]
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = first_seen(batch, store, journal(ACCRUALS.name, RECORD_KEY), "stored_at")
+        new = new_records(batch, store, ACCRUALS.name)
         months = account_usage(accounts, new, tables.cloud_objects, {"billing_month": billing_month()}, track_latest=True)
         charges = months.selectExpr(*ACCRUALS.key, "records", "cost AS base_amount", "rate", "last_metered")
         store.accumulate(ACCRUALS, materialize(charges.withColumn("amount", converted("base_amount"))), combine)
@@ -84,7 +84,7 @@ def track_vm_sessions(records: DataFrame, store: Store, every: str | None = None
     """Keep each machine's stretches of continuous running. A late record may join two of them into one."""
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = first_seen(batch, store, journal(VM_SESSIONS.name, RECORD_KEY), "stored_at")
+        new = new_records(batch, store, VM_SESSIONS.name)
         pieces = _pieces(new)
         if not store.has(VM_SESSIONS):
             store.replace(VM_SESSIONS, _merged(pieces))
