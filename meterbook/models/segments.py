@@ -42,7 +42,7 @@ def segment_accounts(profiles: DataFrame, store: Store, segments: int = 4, resta
     K-means can settle in a poor local optimum, so the best of several seeded starts is kept.
     """
     points = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if points.select("profile").distinct().limit(2).count() < 2:
         assigned = points.withColumn("segment", F.lit(0))
     else:
         starts = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in range(restarts)]

@@ -26,8 +26,7 @@ def stream_postpaid_accruals(spark: SparkSession, folder: str) -> DataFrame:
     """Each postpaid account's running charges per billing month."""
     tables, store = Tables(spark, folder), Store.temporary(spark)
     metering.accrue_postpaid(tables.stream("usage_records"), tables, store).awaitTermination()
-    accruals = store.read(metering.ACCRUALS)
-    return accruals.select("link_id", "billing_month", "records", "base_amount", "amount", "last_metered")
+    return store.read(metering.ACCRUALS).drop("rate")
 
 
 def stream_vm_sessions(spark: SparkSession, folder: str) -> DataFrame:

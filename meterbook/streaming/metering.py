@@ -67,15 +67,22 @@ def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str
         F.sum("records").alias("records"),
         total("base_amount").alias("base_amount"),
         latest_rate.alias("rate"),
-        F.max("last_metered").alias("last_metered"),
         converted(total("base_amount"), latest_rate).alias("amount"),
+        F.max("last_metered").alias("last_metered"),
     ]
 
     def apply(batch: DataFrame, store: Store) -> None:
         new = new_records(batch, store, ACCRUALS.name)
-        months = account_usage(accounts, new, tables.cloud_objects, {"billing_month": billing_month()}, track_latest=True)
-        charges = months.selectExpr(*ACCRUALS.key, "records", "cost AS base_amount", "rate", "last_metered")
-        store.accumulate(ACCRUALS, materialize(charges.withColumn("amount", converted("base_amount"))), combine)
+        by = {"billing_month": billing_month()}
+        charges = account_usage(accounts, new, tables.cloud_objects, by, track_latest=True).select(
+            *ACCRUALS.key,
+            "records",
+            F.col("cost").alias("base_amount"),
+            "rate",
+            converted("cost").alias("amount"),
+            "last_metered",
+        )
+        store.accumulate(ACCRUALS, materialize(charges), combine)
 
     return follow(records.where("stat_time IS NOT NULL"), store, ACCRUALS.name, apply, every)
 

@@ -1,8 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -100,3 +105,37 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> int:
             f"surplus ({len(surplus)}): {list(surplus)[:3]}\nmissing ({len(missing)}): {list(missing)[:3]}"
         )
     return len(actual)
+
+
+@contextmanager
+def started_together(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Run ``check`` in the background for every selected test that uses the requesting fixture.
+
+    It is called with the test's parameters; the futures are keyed by test name. Queries on small tables
+    mostly wait for planning, so several at a time finish much sooner.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    tests = [test for test in tests if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan with which the frame was really computed."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return plan.getvalue()
+
+
+def connected_groups(memberships: list[tuple]) -> set[frozenset]:
+    """The sets of nodes that (node, tie) pairs connect, found by merging sets one pair at a time."""
+    group_of = {}
+    for node, tie in memberships:
+        ends = [("node", node), ("tie", tie)]
+        merged = frozenset(ends).union(*[group_of.get(end, ()) for end in ends])
+        group_of.update(dict.fromkeys(merged, merged))
+    return {frozenset(value for kind, value in group if kind == "node") for group in set(group_of.values())}
