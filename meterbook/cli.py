@@ -24,6 +24,7 @@ JOBS = {
     "preview-invoices": invoicing.preview_invoices,
     "export-roster": invoicing.export_roster,
     "meter-prepaid": prepaid.meter_prepaid,
+    "meter-fetched-hours": prepaid.meter_fetched_hours,
     "backfill-ledger": prepaid.backfill_ledger,
     "advance-fetch-checkpoints": prepaid.advance_fetch_checkpoints,
     "answer-vm-statements": statements.answer_vm_statements,

@@ -46,6 +46,15 @@ def parse_strictly(text: Column | str, shape: str) -> Column:
     return _once(envelope, content)
 
 
+def without_repeated_keys(entries: Column | str, key: str = "key") -> Column:
+    """A map of the entries, of which the last counts for each key. Spark would fail on a repeated one."""
+
+    def firsts(backwards: Column) -> Column:
+        return F.filter(backwards, lambda entry, index: F.array_position(backwards[key], entry[key]) == index + 1)
+
+    return F.map_from_entries(F.reverse(_once(F.reverse(entries), firsts)))
+
+
 def member(document: Column | str, key: Column | str) -> Column:
     """The value under a key of an object, or null. A string is the key itself, not a column name."""
     return F.try_element_at(document, F.lit(key))

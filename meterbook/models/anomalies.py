@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import Span
+from meterbook.functions.text import first_that_applies
 from meterbook.functions.times import window_start
 from meterbook.operators.usage import billable_usage
 from meterbook.session import concurrently
@@ -54,6 +55,7 @@ def score_hours(hours: DataFrame, store: Store) -> DataFrame:
     """
     norm = F.coalesce("own", "peers")
     score = F.zeroifnull((F.log("cost") - norm["level"]) / norm["spread"])
+    basis = first_that_applies({"account": F.isnotnull("own"), "product": F.isnotnull("peers")}, otherwise="none")
     return (
         hours.join(store.read(ACCOUNT_NORMS), "link_id", "left")
         .join(store.read(PRODUCT_NORMS), "product", "left")
@@ -62,7 +64,7 @@ def score_hours(hours: DataFrame, store: Store) -> DataFrame:
             "window_start",
             "cost",
             F.exp(norm["level"]).alias("usual_cost"),
-            F.expr("CASE WHEN own IS NOT NULL THEN 'account' WHEN peers IS NOT NULL THEN 'product' ELSE 'none' END AS basis"),
+            basis.alias("basis"),
             score.alias("score"),
             (score >= ANOMALY_SCORE).alias("is_anomaly"),
         )

@@ -77,7 +77,7 @@ def forecast_spend(weekly: DataFrame, store: Store) -> DataFrame:
     model = LinearRegressionModel.load(model_path(store, MODEL))
     scored = model.transform(weekly.withColumn("features", array_to_vector(F.array(*_summaries(target=0)))))
     return scored.selectExpr(
-        "link_id", "weeks[1] AS last_week", "weeks[0] AS actual", "greatest(prediction, 0D) AS forecast"
+        "link_id", "weeks[1] AS last_week", "weeks[0] AS actual", "round(greatest(prediction, 0D), 6) AS forecast"
     )
 
 

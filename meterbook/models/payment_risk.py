@@ -32,9 +32,8 @@ def labelled_invoices(tables: Tables) -> DataFrame:
     invoices = payment_delays(tables).join(tables.billing_clients.select("client_id", "rate"), "client_id", "left")
     size = F.log1p(F.abs(F.try_divide(F.col("total").cast("double"), "rate")))
     is_late = F.isnull("delay") | (F.col("delay") >= GRACE_DAYS)
-    return materialize(
-        invoices.select("invoice_id", "due_date", *TRACK_RECORDS, F.zeroifnull(size).alias("size"), is_late.alias("is_late"))
-    )
+    labelled = invoices.withColumns({"size": F.zeroifnull(size), "is_late": is_late})
+    return materialize(labelled.select("invoice_id", "due_date", *TRACK_RECORDS, "size", "is_late"))
 
 
 def fit_payment_risk(invoices: DataFrame, store: Store, due_before: date) -> None:
@@ -44,10 +43,8 @@ def fit_payment_risk(invoices: DataFrame, store: Store, due_before: date) -> Non
     with store.transaction():
         seen, late = training.agg(*counts).first()
         store.set_note(BASE_RATE, (late + 1) / (seen + 2))
-        concurrently(
-            store.spark,
-            *[partial(store.replace, table, training.groupBy(key).agg(*counts)) for key, table in TRACK_RECORDS.items()],
-        )
+        records = {table: training.groupBy(key).agg(*counts) for key, table in TRACK_RECORDS.items()}
+        concurrently(store.spark, *[partial(store.replace, table, rows) for table, rows in records.items()])
         examples = _with_features(training, store, leave_out_own=True).select("features", "label")
         # One neutral example of each class keeps the fit defined when all invoices went the same way.
         neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(TRACK_RECORDS) + 1))
@@ -59,7 +56,7 @@ def score_payment_risk(invoices: DataFrame, store: Store) -> DataFrame:
     """Add the saved model's ``risk``. New and unknown clients are taken to be like everyone else."""
     model = LogisticRegressionModel.load(model_path(store, MODEL))
     scored = model.transform(_with_features(invoices, store, leave_out_own=False))
-    return scored.select(*invoices.columns, vector_to_array("probability")[1].alias("risk"))
+    return scored.select(*invoices.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 
 def _with_features(invoices: DataFrame, store: Store, leave_out_own: bool) -> DataFrame:

@@ -23,6 +23,9 @@ CHECKPOINT_KEY = ["server_id", "client_id", "cloud_user_id"]
 LEDGER_KEY = ["link_id", "window_start"]
 ACCOUNT_COLUMNS = ["link_id", "service_id", "client_id", "server_id", "cloud_user_id"]
 
+# An account that resumes no further back than this is up to date: the reread hour, the new one, and one spare.
+UP_TO_DATE = 3 * HOUR
+
 
 def with_checkpoints(accounts: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Move each account's ``last_check`` up to its stored checkpoint."""
@@ -43,27 +46,36 @@ def first_window(run_at: datetime, since: datetime | None = None) -> Column:
     return F.coalesce(reread, F.lit(at_minute(month_start(utc(run_at)), WINDOW_MINUTE)))
 
 
-def ledger_changes(
-    accounts: DataFrame, records: DataFrame, objects: DataFrame, ledger: DataFrame | None, span: Span
-) -> DataFrame:
+def metered_costs(accounts: DataFrame, records: DataFrame, objects: DataFrame, span: Span) -> DataFrame:
+    """Accounts with their ``cost`` per ``window_start`` in the span, summed from the records.
+
+    A single new account stretches the span back to the start of the month. So the older records are narrowed
+    to the accounts that are behind, and an hourly run does not shuffle everyone's month again.
+    """
+    recent = Span(max(span.start, span.end - UP_TO_DATE), span.end)
+    behind = accounts.where(F.col("first_window") < F.lit(recent.start))
+    older = usage.narrowed_to_holders(usage.metered_in(records, Span(span.start, recent.start)), behind, objects)
+    needed = older.unionByName(usage.by_owner(usage.metered_in(records, recent)))
+    return usage.account_usage(accounts, needed, objects, {"window_start": window_start()})
+
+
+def reported_costs(accounts: DataFrame, api_replies: DataFrame, span: Span) -> DataFrame:
+    """Single accounts with their ``cost`` per ``window_start`` in the span, from each hour's latest answer."""
+    hours = replies.period_totals(api_replies, _is_window_in(span))
+    return accounts.where("is_single").join(hours.selectExpr(*USER, "period_start AS window_start", "cost"), USER)
+
+
+def ledger_changes(accounts: DataFrame, costs: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The windows whose ``cost`` differs from the ``ledger_cost`` on record, and the ``amount`` to credit.
 
-    Covers ``span``, but for each account nothing before its ``first_window``. The amount is negative for
-    a charge, and in the client's currency.
+    Covers each account's windows from its ``first_window`` up to its ``read_until``. The amount is negative
+    for a charge, and in the client's currency.
     """
-    accounts = accounts.select(*ACCOUNT_COLUMNS, "is_single", "holder_id", "rate", "first_window")
-    is_due = "window_start >= first_window"
+    is_due = "window_start >= first_window AND window_start < read_until"
     details = [*ACCOUNT_COLUMNS, "rate", "window_start"]
-
-    records = usage.metered_in(records, span)
-    costs = usage.account_usage(accounts, records, objects, {"window_start": window_start()}, narrow=True)
     costs = costs.where(is_due).select(*details, "cost", F.lit(0).cast(BASE).alias("ledger_cost"))
     if ledger is not None:
-        booked = ledger.where(
-            F.col("window_date").between(span.start.date(), span.end.date())
-            & (F.col("window_start") < F.lit(span.end))
-        )
-        booked = booked.selectExpr(*LEDGER_KEY, "cost AS ledger_cost").join(accounts, "link_id").where(is_due)
+        booked = ledger.selectExpr(*LEDGER_KEY, "cost AS ledger_cost").join(accounts, "link_id").where(is_due)
         costs = (
             costs.unionByName(booked.select(*details, "ledger_cost"), allowMissingColumns=True)
             .groupBy(details)
@@ -167,6 +179,10 @@ def _is_closed_window(run_at: datetime) -> Column:
     return is_window & (end <= F.lit(utc(run_at)))
 
 
+def _is_window_in(span: Span) -> Column:
+    return _is_closed_window(span.end) & (F.col("period_start") >= F.lit(span.start))
+
+
 def pending_windows(accounts: DataFrame, api_replies: DataFrame, run_at: datetime) -> DataFrame:
     """The closed windows that single accounts still have no answer for, and whether they were ``tried``.
 
@@ -206,9 +222,7 @@ def fetch_progress(accounts: DataFrame, api_replies: DataFrame, run_at: datetime
     Stopping at the first gap keeps a failed hour from being skipped for good; the answers beyond it are
     counted as ``stranded``.
     """
-    accounts = accounts.where("is_single").select(
-        *ACCOUNT_COLUMNS, "last_check", first_window(run_at).alias("first_window")
-    )
+    accounts = accounts.where("is_single").withColumn("first_window", first_window(run_at))
     fetched = replies.answered_periods(api_replies, _is_closed_window(run_at))
     # At most one entry per hour of the calendar.
     fetched = fetched.groupBy(USER).agg(F.sort_array(F.collect_set("period_start")).alias("fetched"))
@@ -224,9 +238,10 @@ def fetch_progress(accounts: DataFrame, api_replies: DataFrame, run_at: datetime
         .withColumn("due", due)
         .withColumn("windows_read", F.size(unbroken).cast("bigint"))
         .select(
-            *ACCOUNT_COLUMNS,
+            *accounts.columns,
             read,
             (F.size("due") - read).alias("stranded"),
+            window_after(read).alias("read_until"),
             F.greatest("last_check", F.when(read > 0, window_after(read))).alias("new_check"),
         )
     )

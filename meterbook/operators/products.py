@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.documents import OBJECT, as_type, member, parse_strictly
+from meterbook.functions.documents import OBJECT, as_type, member, parse_strictly, without_repeated_keys
 from meterbook.functions.text import as_column, day_count, first_that_applies, is_set, is_true
 from meterbook.operators.events import EVENT_ORDER, distinct_events
 from meterbook.operators.keyed import last_per_key
@@ -69,9 +69,13 @@ def product_terms(products: DataFrame) -> DataFrame:
     )
 
 
+def _settings(settings_json: Column | str) -> Column:
+    return without_repeated_keys(F.map_entries(parse_strictly(settings_json, OBJECT)))
+
+
 def settings_by_server(settings_json: Column | str = "settings_json") -> Column:
     """A settings document as a map from server id, as text, to its entry. Null if it is not an object."""
-    return F.transform_values(parse_strictly(settings_json, OBJECT), lambda _, entry: as_type(entry, ENTRY))
+    return F.transform_values(_settings(settings_json), lambda _, entry: as_type(entry, ENTRY))
 
 
 def server_entries(products: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def merge_product_settings(products: DataFrame, edits: DataFrame) -> DataFrame:
         F.max_by("settings_json", F.struct(*EVENT_ORDER)).alias("latest"),
     )
 
-    stored = F.coalesce(parse_strictly("settings_json", OBJECT), F.create_map().cast(OBJECT))
+    stored = F.coalesce(_settings("settings_json"), F.create_map().cast(OBJECT))
     kept = F.map_filter(stored, lambda server, _: ~F.map_contains_key("saved", server))
     saved = F.transform_values("saved", lambda _, text: F.try_parse_json(text))
     latest = parse_strictly("latest", OBJECT)

@@ -84,14 +84,30 @@ def _user_answers(replies: DataFrame, period: Column | None = None, **parts: Col
     return _answers(replies, wanted, _user_stat(), cloud_user_id=F.col("subject_id"), **parts)
 
 
-def user_statistics(replies: DataFrame, span: Span | None = None) -> DataFrame:
-    """One row per answer, optionally for exactly one period: ordered ``metrics`` and ``effective_total``."""
+def _is_exactly(span: Span) -> Column:
+    return (F.col("period_start") == F.lit(span.start)) & (F.col("period_end") == F.lit(span.end))
+
+
+def _metrics() -> Column:
     billed = F.filter(F.map_entries("document"), lambda entry: ~entry["key"].isin(*NOT_METRICS))
-    metrics = F.transform(
+    return F.transform(
         billed, lambda entry: F.struct(entry["key"].alias("metric"), figure(entry["value"]).alias("amount"))
     )
-    period = span and (F.col("period_start") == F.lit(span.start)) & (F.col("period_end") == F.lit(span.end))
-    return _user_answers(replies, period, metrics=metrics, effective_total=effective_total("document"))
+
+
+def _machines() -> Column:
+    def typed(machine: Column) -> Column:
+        vm_id = as_type(member(machine, "virtual_machine_id"), "string").try_cast("bigint")
+        return F.struct(vm_id.alias("vm_id"), effective_total(machine).alias("cost"))
+
+    machines = F.transform(as_type(member("document", "vm_stats"), LIST), lambda element: as_type(element, OBJECT))
+    return F.transform(machines, typed)
+
+
+def user_statistics(replies: DataFrame, span: Span | None = None) -> DataFrame:
+    """One row per answer, optionally for exactly one period: ordered ``metrics`` and ``effective_total``."""
+    period = _is_exactly(span) if span else None
+    return _user_answers(replies, period, metrics=_metrics(), effective_total=effective_total("document"))
 
 
 def latest_user_statistics(replies: DataFrame, span: Span) -> DataFrame:
@@ -99,6 +115,12 @@ def latest_user_statistics(replies: DataFrame, span: Span) -> DataFrame:
     return last_per_key(user_statistics(replies, span), USER, ["request_id"])
 
 
+def latest_machine_lists(replies: DataFrame, span: Span) -> DataFrame:
+    """The ``vms`` and the ``effective_total`` of each cloud user's most recently requested answer for the period."""
+    answers = _user_answers(replies, _is_exactly(span), vms=_machines(), effective_total=effective_total("document"))
+    return last_per_key(answers, USER, ["request_id"])
+
+
 def metric_rows(statistics: DataFrame) -> DataFrame:
     """Unnest a ``metrics`` list into ``metric_pos``, counted from 1, ``metric`` and ``amount``."""
     others = [name for name in statistics.columns if name != "metrics"]
@@ -108,16 +130,8 @@ def metric_rows(statistics: DataFrame) -> DataFrame:
 
 def vm_statistics(replies: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per answer and machine in its list, with the machine's label and effective ``cost``."""
-    machines = F.transform(as_type(member("document", "vm_stats"), LIST), lambda vm: as_type(vm, OBJECT))
-    costs = F.transform(
-        machines,
-        lambda vm: F.struct(
-            as_type(member(vm, "virtual_machine_id"), "string").try_cast("bigint").alias("vm_id"),
-            effective_total(vm).alias("cost"),
-        ),
-    )
     listed = (
-        _user_answers(replies, vms=costs)
+        _user_answers(replies, vms=_machines())
         .select("request_id", *USER, F.posexplode("vms").alias("index", "vm"))
         .selectExpr("request_id", "index + 1 AS vm_pos", *USER, "vm.*")
     )
@@ -129,6 +143,12 @@ def answered_periods(replies: DataFrame, period: Column) -> DataFrame:
     return _user_answers(replies, period, period_start=F.col("period_start")).drop("request_id")
 
 
+def period_totals(replies: DataFrame, period: Column) -> DataFrame:
+    """For each of the ``answered_periods``, the effective ``cost`` in its most recently requested answer."""
+    answers = _user_answers(replies, period, period_start=F.col("period_start"), cost=effective_total("document"))
+    return last_per_key(answers, [*USER, "period_start"], ["request_id"]).drop("request_id")
+
+
 def _bill_answers(replies: DataFrame, wanted: Column) -> DataFrame:
     """Answers with a list of ``bills``, in which an element that is no bill keeps its place as a null."""
 

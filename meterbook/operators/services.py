@@ -28,8 +28,8 @@ def typed_services(tables: Tables) -> DataFrame:
     first_is_bad, second_is_bad = (F.isnull(date_text(n)) & ~F.col(n).isin(*NO_DATE_TEXTS) for n in dates)
     problems = {"bad_date": first_is_bad | second_is_bad, "bad_status": ~is_true(F.col("status").isin(*STATUSES))}
 
-    referenced = {"client": tables.billing_clients, "product": tables.products, "server": tables.servers}
-    for name, table in referenced.items():
+    related = {"client": tables.billing_clients, "product": tables.products, "server": tables.servers}
+    for name, table in related.items():
         services = services.join(table.selectExpr(f"{name}_id", f"true AS has_{name}"), f"{name}_id", "left")
         problems[f"no_{name}"] = F.isnull(f"has_{name}")
 

@@ -80,19 +80,20 @@ def timed_costs(records: DataFrame, *columns: str) -> DataFrame:
     return once(records, *columns, F.col("stat_time").alias("time"), net().alias("cost"))
 
 
-def by_owner(records: DataFrame, objects: DataFrame, holders: DataFrame | None = None) -> DataFrame:
-    """Records keyed by the user or pool that they name; one that names both counts for each.
-
-    Given the ``holders`` that matter, the records of others may be left out.
-    """
+def by_owner(records: DataFrame) -> DataFrame:
+    """Records keyed by the user or pool that they name; one that names both counts for each."""
+    if "owner_id" in records.columns:
+        return records
     owned = records.selectExpr("*", "stack(2, true, cloud_user_id, false, vdc_id) AS (is_single, owner_id)")
-    owned = owned.where("owner_id IS NOT NULL")
-    if holders is None:
-        return owned
+    return owned.where("owner_id IS NOT NULL")
+
+
+def narrowed_to_holders(records: DataFrame, holders: DataFrame, objects: DataFrame) -> DataFrame:
+    """``by_owner``, without the records of other holders if the given ones are few. See ``narrowed_to``."""
     organizations = holders.where("NOT is_single").selectExpr("server_id", "holder_id AS org_id")
     pools = having(inventory.pools(objects), organizations, ORGANIZATION)
     owners = pools.selectExpr("vdc_id AS owner_id", "server_id", "false AS is_single")
-    return narrowed_to(owned, owners.union(holders.where("is_single").select(HOLDER)), OWNER)
+    return narrowed_to(by_owner(records), owners.union(holders.where("is_single").select(HOLDER)), OWNER)
 
 
 def owners_to_holders(owned: DataFrame, objects: DataFrame) -> DataFrame:
@@ -110,13 +111,12 @@ def account_usage(
     *,
     keep_idle: bool = False,
     track_latest: bool = False,
-    narrow: bool = False,
 ) -> DataFrame:
     """Accounts with the number of their ``records`` and the net ``cost``, split by the keys in ``by``.
 
     Accounts that share an organization each get all of its usage, which is summed only once. With
     ``keep_idle``, an account without records keeps one row with zeros and null keys. ``track_latest`` adds the
-    time ``last_metered``. ``narrow`` pays off when the accounts are a stored table and own a minority of records.
+    time ``last_metered``.
     """
     by = by or {}
     values = {**by, "cost": net()}
@@ -126,7 +126,7 @@ def account_usage(
         measures.append(F.max("last_metered").alias("last_metered"))
 
     accounts = with_holder(accounts, objects)
-    owned = by_owner(records, objects, accounts if narrow else None).withColumns(values)
+    owned = by_owner(records).withColumns(values)
     distinct = once(owned, "is_single", "owner_id", *values).withColumn("records", F.lit(1))
     per_owner = distinct.groupBy(*OWNER, *by).agg(*measures)
     per_holder = owners_to_holders(per_owner, objects).groupBy(*HOLDER, *by).agg(*measures)

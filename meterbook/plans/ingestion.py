@@ -32,7 +32,7 @@ def import_services(tables: Tables, store: Store) -> DataFrame:
 def import_products(tables: Tables, store: Store) -> DataFrame:
     """Write the products' typed billing terms, with their ``settings`` as a map by server."""
     typed = product_terms(tables.products).withColumn("settings", settings_by_server()).drop("settings_json")
-    entries = F.zeroifnull(F.array_size(F.array_distinct(F.map_keys("settings"))))
+    entries = F.zeroifnull(F.array_size(F.map_keys("settings")))
     return store.replace(TYPED_PRODUCTS, typed.withColumn("entries", entries))
 
 

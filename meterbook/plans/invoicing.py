@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from meterbook.functions.labels import METRIC_LABELS
 from meterbook.functions.periods import BillingPeriod, billing_period
 from meterbook.operators import invoicing, usage
-from meterbook.operators.accounts import BILLING_ORDER, roster
+from meterbook.operators.accounts import BILLING_ORDER, billable_accounts, organization_pools, roster
+from meterbook.operators.inventory import POOL, USER
+from meterbook.operators.keyed import narrowed_to
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -57,7 +59,7 @@ def invoice_range(
     ``since`` and ``till`` are as in ``billing_period``. Nothing is invoiced unless since precedes till.
     """
     period = billing_period(run_at, zone, since, till)
-    pool_costs = _pool_costs(tables, period)
+    pool_costs = _pool_costs(tables, period, client_id)
     with store.transaction():
         issued = _issue(store, _metered_drafts(tables, period, pool_costs, client_id, labels))
         store.append(ATTACHMENTS, invoicing.pool_attachments(issued, pool_costs))
@@ -82,7 +84,7 @@ def preview_invoices(
     if since is None and till is None:
         drafts = _reported_drafts(tables, period, client_id, labels)
     else:
-        drafts = _metered_drafts(tables, period, _pool_costs(tables, period), client_id, labels)
+        drafts = _metered_drafts(tables, period, _pool_costs(tables, period, client_id), client_id, labels)
     previews = drafts.where("hold_reason IS NULL")
     return store.replace(PREVIEWS, previews.select("link_id", "service_id", "description", "amount", "tax_rate"))
 
@@ -118,8 +120,11 @@ def _reported_drafts(tables: Tables, period: BillingPeriod, client_id: int | Non
     return invoicing.draft_invoices(accounts, period, labels)
 
 
-def _pool_costs(tables: Tables, period: BillingPeriod) -> DataFrame:
+def _pool_costs(tables: Tables, period: BillingPeriod, client_id: int | None) -> DataFrame:
     records = usage.metered_in(tables.usage_records, period.pool_span)
+    if client_id is not None:
+        pools = organization_pools(billable_accounts(tables, "postpaid", client_id), tables.cloud_objects)
+        records = narrowed_to(records, pools, POOL)
     return materialize(usage.pool_costs(records, tables.cloud_objects))
 
 
@@ -128,6 +133,8 @@ def _metered_drafts(
 ) -> DataFrame:
     accounts = roster(tables, "postpaid", client_id)
     user_records = usage.metered_in(tables.usage_records, period.user_span)
+    if client_id is not None:
+        user_records = narrowed_to(user_records, accounts, USER)
     accounts = invoicing.with_metered_usage(accounts, user_records, pool_costs, tables.cloud_objects)
     return invoicing.draft_invoices(accounts, period, labels)
 

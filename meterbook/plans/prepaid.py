@@ -1,5 +1,6 @@
 """The hourly prepaid run, the backfill of late usage, and the checkpoints of fetched hours."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ UNRATED = Output("unrated_accounts")
 
 NO_SPENDING = f"client_id BIGINT, spent {BALANCE}"
 
+# Gives accounts their cost per window of a span.
+CostSource = Callable[[DataFrame, Span], DataFrame]
+
 
 def prepaid_accounts(tables: Tables, client_id: int | None = None) -> DataFrame:
     """Billable prepaid accounts with their rate and the holder of their usage."""
@@ -55,27 +59,36 @@ def meter_prepaid(
     ``last_check`` of the link table and resumes from the store alone.
     """
     run_at = utc(run_at)
-    until = F.lit(closed_until(run_at))
+    visible = tables.usage_records.where(F.col("stored_at") <= F.lit(run_at))
+    bounds = {"first_window": prepaid.first_window(run_at, since), "read_until": F.lit(closed_until(run_at))}
+    accounts = prepaid_accounts(tables, client_id)
+    if not use_link_checkpoints:
+        accounts = accounts.withColumn("last_check", F.lit(None).cast("timestamp"))
     with store.transaction():
-        accounts = prepaid_accounts(tables, client_id)
-        if not use_link_checkpoints:
-            accounts = accounts.withColumn("last_check", F.lit(None).cast("timestamp"))
-        if store.has(CHECKPOINTS):
-            accounts = prepaid.with_checkpoints(accounts, store.read(CHECKPOINTS))
-        accounts = materialize(accounts.withColumn("first_window", prepaid.first_window(run_at, since)))
-        due = accounts.where(F.isnotnull("rate") & (F.col("first_window") < until))
-
-        visible = tables.usage_records.where(F.col("stored_at") <= F.lit(run_at))
-        entries = _charge(tables, store, due, visible, covering_span(due, "first_window", until), run_at)
-        exhausted, _ = concurrently(
-            store.spark,
-            lambda: _suspend(tables, store, entries, run_at, terminate_after_days),
-            lambda: store.replace(UNRATED, accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)),
-        )
-        store.upsert(CHECKPOINTS, due.select(*CHECKPOINT_KEY, F.greatest("last_check", until).alias("last_check")))
-
-    flags = exhausted.select(*LEDGER_KEY, F.lit(True).alias("suspends"))
-    return entries.join(flags, LEDGER_KEY, "left").fillna(False, ["suspends"])
+        accounts = _resumed(accounts, store, CHECKPOINTS).withColumns(bounds)
+        return _meter(tables, store, accounts, _from_records(tables, visible), run_at, terminate_after_days)
+
+
+def meter_fetched_hours(
+    tables: Tables,
+    store: Store,
+    run_at: datetime,
+    client_id: int | None = None,
+    terminate_after_days: int | None = None,
+) -> DataFrame:
+    """Charge single prepaid accounts from the cloud's hourly answers, for servers that export no records.
+
+    Each account is charged up to its first failed or missing hour, where its checkpoint then waits. In all
+    else this is ``meter_prepaid``, whose ledger and checkpoints it shares.
+    """
+
+    def costs_of(due: DataFrame, span: Span) -> DataFrame:
+        return prepaid.reported_costs(due, tables.api_replies, span)
+
+    with store.transaction():
+        accounts = _resumed(prepaid_accounts(tables, client_id), store, CHECKPOINTS)
+        progress = prepaid.fetch_progress(accounts, tables.api_replies, run_at)
+        return _meter(tables, store, progress, costs_of, utc(run_at), terminate_after_days)
 
 
 def backfill_ledger(
@@ -88,9 +101,9 @@ def backfill_ledger(
     """
     span = Span(at_minute(since, WINDOW_MINUTE), min(at_minute(till, WINDOW_MINUTE), closed_until(run_at)))
     accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL")
-    accounts = materialize(accounts.withColumn("first_window", F.lit(span.start)))
+    accounts = materialize(accounts.withColumns({"first_window": F.lit(span.start), "read_until": F.lit(span.end)}))
     with store.transaction():
-        entries = _charge(tables, store, accounts, tables.usage_records, span, utc(run_at))
+        entries = _charge(tables, store, accounts, _from_records(tables, tables.usage_records), span, utc(run_at))
     return entries.withColumn("change_kind", prepaid.change_kind())
 
 
@@ -100,23 +113,58 @@ def advance_fetch_checkpoints(tables: Tables, store: Store, run_at: datetime) ->
     These checkpoints are kept apart from those of metering: an hour that is fetched is not yet charged.
     """
     with store.transaction():
-        accounts = billable_accounts(tables, "prepaid")
-        if store.has(FETCH_CHECKPOINTS):
-            accounts = prepaid.with_checkpoints(accounts, store.read(FETCH_CHECKPOINTS))
-        progress = materialize(prepaid.fetch_progress(accounts, tables.api_replies, run_at))
+        accounts = _resumed(billable_accounts(tables, "prepaid"), store, FETCH_CHECKPOINTS)
+        progress = prepaid.fetch_progress(accounts, tables.api_replies, run_at)
+        progress = materialize(progress.select("link_id", *CHECKPOINT_KEY, "windows_read", "stranded", "new_check"))
         checkpoints = progress.where("new_check IS NOT NULL").selectExpr(*CHECKPOINT_KEY, "new_check AS last_check")
         store.upsert(FETCH_CHECKPOINTS, checkpoints)
     return progress
 
 
+def suspended_by(store: Store, run_at: datetime) -> DataFrame:
+    """The suspensions that the metering run of that time made."""
+    return store.read(SUSPENSIONS).where(F.col("suspended_at") == F.lit(utc(run_at)))
+
+
+def _resumed(accounts: DataFrame, store: Store, checkpoints: Output) -> DataFrame:
+    return prepaid.with_checkpoints(accounts, store.read(checkpoints)) if store.has(checkpoints) else accounts
+
+
+def _from_records(tables: Tables, records: DataFrame) -> CostSource:
+    return lambda accounts, span: prepaid.metered_costs(accounts, records, tables.cloud_objects, span)
+
+
+def _meter(
+    tables: Tables,
+    store: Store,
+    accounts: DataFrame,
+    costs_of: CostSource,
+    run_at: datetime,
+    terminate_after_days: int | None,
+) -> DataFrame:
+    """Charge each account from its ``first_window`` up to its ``read_until``, suspend, and move checkpoints last."""
+    accounts = materialize(accounts)
+    due = accounts.where("rate IS NOT NULL AND first_window < read_until")
+    entries = _charge(tables, store, due, costs_of, covering_span(due, "first_window", "read_until"), run_at)
+    exhausted, _ = concurrently(
+        store.spark,
+        lambda: _suspend(tables, store, entries, run_at, terminate_after_days),
+        lambda: store.replace(UNRATED, accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)),
+    )
+    store.upsert(CHECKPOINTS, due.selectExpr(*CHECKPOINT_KEY, "greatest(last_check, read_until) AS last_check"))
+    flags = exhausted.selectExpr(*LEDGER_KEY, "true AS suspends")
+    return entries.join(flags, LEDGER_KEY, "left").fillna(False, ["suspends"])
+
+
 def _charge(
-    tables: Tables, store: Store, accounts: DataFrame, records: DataFrame, span: Span, run_at: datetime
+    tables: Tables, store: Store, accounts: DataFrame, costs_of: CostSource, span: Span, run_at: datetime
 ) -> DataFrame:
-    """Bring the ledger in line with the records over the span, and debit the differences."""
-    ledger = store.read(LEDGER) if store.has(LEDGER) else None
+    """Bring the ledger in line with the accounts' costs over the span, and debit the differences."""
+    in_span = F.col(LEDGER.by_date).between(span.start.date(), span.end.date())
+    ledger = store.read(LEDGER).where(in_span) if store.has(LEDGER) else None
     spending = store.read(CLIENT_CREDIT, if_missing=NO_SPENDING)
     clients = tables.billing_clients
-    changes = materialize(prepaid.ledger_changes(accounts, records, tables.cloud_objects, ledger, span))
+    changes = materialize(prepaid.ledger_changes(accounts, costs_of(accounts, span), ledger))
     rows = prepaid.ledger_rows(changes)
 
     def write_entries() -> DataFrame:
@@ -145,8 +193,3 @@ def _suspend(
     )
     store.replace(SERVICES, update_services(tables.services, changes))
     return exhausted
-
-
-def suspended_by(store: Store, run_at: datetime) -> DataFrame:
-    """The suspensions that the metering run of that time made."""
-    return store.read(SUSPENSIONS).where(F.col("suspended_at") == F.lit(utc(run_at)))

@@ -32,6 +32,12 @@ def invoice_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return preview_invoices(Tables(spark, folder), Store.temporary(spark), CLOSING_TIME, labels=labels)
 
 
+def range_invoice_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices from January 10 to the month's end, with a line per metric or pool under its own name."""
+    options = {"since": "2024-01-10 00:00", "labels": {}}
+    return preview_invoices(Tables(spark, folder), Store.temporary(spark), CLOSING_TIME, **options)
+
+
 def invoice_tax_summary(spark: SparkSession, folder: str) -> DataFrame:
     """January's invoices totalled by currency, country and tax rate, for the tax return."""
     return tax_summary(monthly_invoices(Tables(spark, folder), CLOSING_TIME))

@@ -6,15 +6,21 @@ from meterbook import Store, Tables
 from meterbook.functions.periods import utc
 from meterbook.operators.accounts import billable_accounts
 from meterbook.operators.prepaid import charges_by_run, pending_windows
-from meterbook.plans.prepaid import CREDIT_ENTRIES, LEDGER, advance_fetch_checkpoints, meter_prepaid
+from meterbook.plans import prepaid as jobs
 from meterbook.queries.calendar import METERED_WINDOWS, METERING_TIME
 from meterbook.reports.spending import credit_runway
 
+_ENTRY = ["link_id", "window_start", "service_id", "client_id", "cost", "amount", "balance", "suspends"]
+
 
 def prepaid_hourly_metering(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly run on an empty ledger: every charged window, the balance it leaves, and who is suspended."""
-    entries = meter_prepaid(Tables(spark, folder), Store.temporary(spark), METERING_TIME)
-    return entries.select("link_id", "window_start", "service_id", "client_id", "cost", "amount", "balance", "suspends")
+    return jobs.meter_prepaid(Tables(spark, folder), Store.temporary(spark), METERING_TIME).select(_ENTRY)
+
+
+def prepaid_reported_metering(spark: SparkSession, folder: str) -> DataFrame:
+    """The same run for single accounts from the cloud's hourly answers, up to each account's first missing hour."""
+    return jobs.meter_fetched_hours(Tables(spark, folder), Store.temporary(spark), METERING_TIME).select(_ENTRY)
 
 
 def prepaid_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +28,8 @@ def prepaid_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Tables(spark, folder), Store.temporary(spark)
     runs = {"first_charge": utc("2024-01-17 12:30"), "second_charge": METERING_TIME}
     for run_at in runs.values():
-        meter_prepaid(tables, Store(spark, store.root), run_at, use_link_checkpoints=False)
-    return charges_by_run(store.read(CREDIT_ENTRIES), store.read(LEDGER), runs)
+        jobs.meter_prepaid(tables, Store(spark, store.root), run_at, use_link_checkpoints=False)
+    return charges_by_run(store.read(jobs.CREDIT_ENTRIES), store.read(jobs.LEDGER), runs)
 
 
 def pending_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +40,7 @@ def pending_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def advance_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """Each single prepaid account's checkpoint, moved to its first failed or missing hour."""
-    progress = advance_fetch_checkpoints(Tables(spark, folder), Store.temporary(spark), METERING_TIME)
+    progress = jobs.advance_fetch_checkpoints(Tables(spark, folder), Store.temporary(spark), METERING_TIME)
     return progress.select("link_id", "windows_read", "stranded", "new_check")
 
 

@@ -1,4 +1,5 @@
-SELECT event_id, e.service_id, email AS recipient, 'Your cloud account has been ' || rtrim(kind, 'e') || 'ed' AS subject,
+SELECT event_id, e.service_id, email AS recipient,
+       'Your cloud account has been ' || rtrim(kind, 'e') || 'ed' AS subject,
        concat('Dear ', trim(concat(first_name, ' ', last_name), ' '), ',', chr(10), subject, '.',
               if(kind = 'create', chr(10) || 'login: ' || email, '')) AS body
 FROM events e

@@ -129,6 +129,19 @@ user_totals AS (
     FROM user_figures
     GROUP BY request_id
 ),
+machine_costs AS (
+    SELECT request_id, vm_pos, vm_id, label,
+           coalesce(TRY_CAST(CASE
+               WHEN NOT json_exists(vm, '$.total_cost') THEN '0'
+               WHEN json_exists(vm, '$.total_cost_with_discount') THEN vm ->> '$.total_cost_with_discount'
+               ELSE vm ->> '$.total_cost' END AS DECIMAL(26,12)), 0) AS cost
+    FROM (
+        SELECT request_id, server_id, e.key::INT + 1 AS vm_pos, e.value AS vm,
+               TRY_CAST(e.value ->> '$.virtual_machine_id' AS BIGINT) AS vm_id
+        FROM (FROM answers WHERE endpoint = 'user_statistics' AND json_type(doc, '$.user_stat.vm_stats') = 'ARRAY'),
+             json_each(doc, '$.user_stat.vm_stats') e) m
+    LEFT JOIN cloud_objects o ON kind = 'vm' AND o.server_id = m.server_id AND object_id = vm_id
+),
 bills AS (
     SELECT request_id, bill_pos, TRY_CAST(bill ->> '$.cost' AS DECIMAL(26,12)) AS cost,
            list_position(range(1, 13), TRY_CAST(bill ->> '$.month' AS DOUBLE))::INT AS bill_month

@@ -1,11 +1,2 @@
-WITH machines AS (
-    SELECT request_id, e.key::INT + 1 AS vm_pos, server_id, subject_id AS cloud_user_id, e.value AS vm,
-           TRY_CAST(e.value ->> '$.virtual_machine_id' AS BIGINT) AS vm_id
-    FROM (FROM answers WHERE endpoint = 'user_statistics' AND json_type(doc, '$.user_stat.vm_stats') = 'ARRAY'),
-         json_each(doc, '$.user_stat.vm_stats') e
-)
-SELECT request_id, vm_pos, m.server_id, cloud_user_id, vm_id, label,
-       coalesce(TRY_CAST(CASE WHEN NOT json_exists(vm, '$.total_cost') THEN '0'
-                              WHEN json_exists(vm, '$.total_cost_with_discount') THEN vm ->> '$.total_cost_with_discount'
-                              ELSE vm ->> '$.total_cost' END AS DECIMAL(26,12)), 0) AS cost
-FROM machines m LEFT JOIN cloud_objects o ON kind = 'vm' AND o.server_id = m.server_id AND object_id = vm_id
+SELECT request_id, vm_pos, server_id, subject_id AS cloud_user_id, vm_id, label, cost
+FROM answers JOIN machine_costs USING (request_id)

@@ -29,9 +29,8 @@ def repeated_invoices(tables: Tables) -> DataFrame:
     return (
         lookup(invoices, sets, same, "inner")
         .where("invoice_id <> kept_invoice_id")
-        .selectExpr(
-            "invoice_id", "kept_invoice_id", "service_id", "subtotal", "if(status = 'Paid', 'refund', 'cancel') AS remedy"
-        )
+        .withColumn("remedy", F.when(F.col("status") == "Paid", "refund").otherwise("cancel"))
+        .select("invoice_id", "kept_invoice_id", "service_id", "subtotal", "remedy")
     )
 
 

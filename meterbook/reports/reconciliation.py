@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.documents import without_repeated_keys
 from meterbook.functions.money import BASE, is_charge, is_discount, net, or_zero, total
 from meterbook.functions.periods import BillingPeriod, Span
 from meterbook.functions.text import first_that_applies, is_true
@@ -50,7 +51,7 @@ def statistics_against_meters(tables: Tables, span: Span) -> DataFrame:
     # One entry per metric name, so both sides fit in a row and the answers are parsed only once.
     meters = meters.groupBy(USER).agg(F.collect_list(F.struct("metric", "amount")).alias("meters"))
     paired = F.map_zip_with(
-        F.map_from_entries(F.filter("metrics", _is_first_of_its_name)),
+        without_repeated_keys("metrics", key="metric"),
         F.map_from_entries(F.coalesce("meters", F.array())),
         lambda _, reported, metered: F.struct(or_zero(reported).alias("reported"), or_zero(metered).alias("metered")),
     )
@@ -63,10 +64,6 @@ def statistics_against_meters(tables: Tables, span: Span) -> DataFrame:
     )
 
 
-def _is_first_of_its_name(entry: Column, index: Column) -> Column:
-    return F.array_position(F.col("metrics.metric"), entry["metric"]) == index + 1
-
-
 def uncovered_usage(tables: Tables, span: Span) -> DataFrame:
     """Usage that no billable account pays for, by the user and pool that its records name."""
     objects = tables.cloud_objects

@@ -30,7 +30,7 @@ def revenue_by_level(tables: Tables, span: Span) -> DataFrame:
     clients = (
         billable_usage(tables, span, keep_idle=True)
         .groupBy(*levels, "client_id")
-        .agg(F.count("*").alias("accounts"), F.count_if(F.col("cost") > 0).alias("charged"), total("cost").alias("cost"))
+        .agg(F.count("*").alias("accounts"), F.expr("count_if(cost > 0) AS charged"), total("cost").alias("cost"))
     )
     totals = clients.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -63,7 +63,8 @@ def costliest_resources(tables: Tables, span: Span, places: int = 3) -> DataFram
         .agg(total("cost").alias("cost"))
     )
     # Only an organization's best pools can place, so the rest go before its many payers are joined.
-    pools = usage.pool_costs(records, objects).selectExpr(*ORGANIZATION, "'vdc' AS kind", "vdc_id AS resource_id", "cost")
+    pools = usage.pool_costs(records, objects)
+    pools = pools.selectExpr(*ORGANIZATION, "'vdc' AS kind", "vdc_id AS resource_id", "cost")
     payers = with_organization(accounts.where("NOT is_single"), objects).select("client_id", *ORGANIZATION).distinct()
     pools = lookup(payers, best(pools, ORGANIZATION), ORGANIZATION, "inner").select(machines.columns)
     return best(machines.union(pools), ["client_id"]).select("client_id", "place", *resource, "cost")
@@ -135,15 +136,14 @@ def credit_runway(tables: Tables, span: Span) -> DataFrame:
 
 def trial_usage(tables: Tables) -> DataFrame:
     """What each trial account used during its trial, and after that should have ended."""
+    objects = tables.cloud_objects
     trials = all_accounts(tables).withColumn("trial_end", F.date_add("reg_date", "trial_days"))
-    trials = usage.with_holder(trials.where("is_trial AND trial_end IS NOT NULL"), tables.cloud_objects)
+    trials = usage.with_holder(trials.where("is_trial AND trial_end IS NOT NULL"), objects)
     trials = materialize(trials.select("link_id", "service_id", "trial_end", *HOLDER))
     # Midnight still belongs to the day that it ends.
     by = {"day": utc_date(just_before("stat_time"))}
-    records = tables.usage_records.where("stat_time IS NOT NULL")
-    days = usage.account_usage(
-        trials, records, tables.cloud_objects, by, keep_idle=True, track_latest=True, narrow=True
-    )
+    records = usage.narrowed_to_holders(tables.usage_records.where("stat_time IS NOT NULL"), trials, objects)
+    days = usage.account_usage(trials, records, objects, by, keep_idle=True, track_latest=True)
     return days.groupBy("link_id", "service_id", "trial_end").agg(
         _cost_where("day < trial_end").alias("cost_in_trial"),
         _cost_where("day >= trial_end").alias("cost_after"),
@@ -161,7 +161,7 @@ def suspended_usage(tables: Tables) -> DataFrame:
     ranges = materialize(fan_out(materialize(periods), materialize(accounts), ["service_id"]))
 
     def points_of(holders: DataFrame) -> DataFrame:
-        owned = usage.by_owner(tables.usage_records, objects, holders)
+        owned = usage.narrowed_to_holders(tables.usage_records, holders, objects)
         return usage.owners_to_holders(usage.timed_costs(owned, "is_single", "owner_id"), objects)
 
     return range_costs(ranges, points_of, HOLDER).selectExpr(

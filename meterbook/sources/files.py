@@ -46,10 +46,17 @@ class Folder:
             stream.close()
         return not self.has(name) and self._system.rename(draft, self._child(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a subfolder under a new random name, to be removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._child(name)
-        self._system.mkdirs(made)
-        self._system.deleteOnExit(made)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder that this application creates under a new random name, and removes when it ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/meterbook-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterbook.sources.files import Folder
-from meterbook.sources.scratch import scratch_folder
+from meterbook.sources.scratch import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ class Store:
         """Add, and return, those of ``rows`` whose key the table does not hold yet."""
         with self.transaction():
             if self.has(table):
-                key = list(table.key)
+                key, rows = list(table.key), materialize(rows)
                 stored, _ = self._touched_by(table, rows)
                 # Probing with the new keys lets a small batch be broadcast, so history is not shuffled.
                 known = stored.select(key).join(rows.select(key), key, "left_semi")
@@ -136,6 +136,19 @@ class Store:
         """Fold ``rows``, one per key, into the stored rows with the aggregates in ``combine``."""
         self._merge(table, rows, rows, lambda old: rows.unionByName(old).groupBy(table.locator).agg(*combine))
 
+    def compact(self, table: Output) -> None:
+        """Rewrite a table that many small appends have spread over many folders."""
+        with self.transaction():
+            self.replace(table, self.read(table))
+
+    def unused_folders(self, table: Output) -> list[str]:
+        """The folders of old versions and failed runs that the table no longer needs.
+
+        They are only listed. Remove them when no job is running, since a running one may read or fill them.
+        """
+        in_use = {folder.partition("/")[0] for folder in self.note(table.name)["folders"]}
+        return [f"{self.root}/{table.name}/{name}" for name in self._folder.names_in(table.name) if name not in in_use]
+
     def new_path(self, name: str) -> str:
         """An unused path under ``<root>/<name>``."""
         return f"{self.root}/{name}/write=w{uuid.uuid4().hex}"

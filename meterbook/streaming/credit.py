@@ -42,8 +42,8 @@ def debit_credit(
     def apply(batch: DataFrame, store: Store) -> None:
         new = new_records(batch, store, BALANCES.name)
         costs = account_usage(accounts, new, tables.cloud_objects, {"window_start": window_start()})
-        amount = converted(-F.col("cost")).alias("amount")
-        entries = store.append(ENTRIES, costs.where("cost <> 0").select(*ACCOUNT_COLUMNS, "window_start", "cost", amount))
+        charges = costs.where("cost <> 0").withColumn("amount", converted(-F.col("cost")))
+        entries = store.append(ENTRIES, charges.select(*ACCOUNT_COLUMNS, "window_start", "cost", "amount"))
         before = store.read(BALANCES, if_missing=NO_SPENDING)
         store.replace(BALANCES, prepaid.closing_credit(clients, before, accounts, entries))
         if suspend:
@@ -55,5 +55,6 @@ def debit_credit(
 def _suspensions(entries: DataFrame, opening: DataFrame) -> DataFrame:
     debited = running(entries, ["client_id"], CHARGE_ORDER, {"so_far": (F.sum, F.col("amount"))})
     charges = debited.where("amount < 0").join(opening, "client_id")
-    exhausted = prepaid.credit_exhaustion(charges.withColumn("balance", prepaid.balance_after(F.col("so_far"))), CHARGE_ORDER)
+    charges = charges.withColumn("balance", prepaid.balance_after(F.col("so_far")))
+    exhausted = prepaid.credit_exhaustion(charges, CHARGE_ORDER)
     return exhausted.join(opening.drop("spent"), "client_id").select(*exhausted.columns, "credit")

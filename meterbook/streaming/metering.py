@@ -40,7 +40,8 @@ def meter_hourly_costs(records: DataFrame, tables: Tables, store: Store, every:
 
     def apply(batch: DataFrame, store: Store) -> None:
         new = new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason)
-        costs = account_usage(accounts, new.where("reason IS NULL"), tables.cloud_objects, {"window_start": window_start()})
+        on_time = new.where("reason IS NULL")
+        costs = account_usage(accounts, on_time, tables.cloud_objects, {"window_start": window_start()})
         costs = costs.select(*HOURLY_COSTS.key, utc_date("window_start").alias("window_date"), "records", "cost")
         sums = [F.sum("records").alias("records"), total("cost").alias("cost")]
         concurrently(

@@ -122,7 +122,8 @@ class _Maker(random.Random):
         ids = ["1", "2", "3", "01", "9", ""]
         single_values = ("HyperVisor", "BillingPlanDefault", "UserGroups", "OrganizationType", "BillingType", "DueDays")
         lists = {key: self.choices(ids, k=self.randint(1, 3)) for key in ("Roles", "GroupBillingPlans")}
-        return self.sparse({key: self.choice(ids) for key in single_values} | lists | {"Locale": "qé", "TimeZone": "UTC"})
+        texts = {"Locale": "qé", "TimeZone": "UTC"}
+        return self.sparse({key: self.choice(ids) for key in single_values} | lists | texts)
 
     def servers(self) -> list[dict]:
         return [
@@ -162,7 +163,8 @@ class _Maker(random.Random):
 
     def tax_rules(self) -> list[dict]:
         return [
-            {"rule_id": rule, "tax_level": self.one(1, 1, 2, None), "tax_rate": self.one(rule, rule, None), **self.place()}
+            {"rule_id": rule, "tax_level": self.one(1, 1, 2, None), "tax_rate": self.one(rule, rule, None)}
+            | self.place()
             for rule in self.sample(range(1, 99), 24)
         ]
 
@@ -291,7 +293,8 @@ class _Maker(random.Random):
     def statistics(self):
         machines = [self.sparse({"virtual_machine_id": self.randint(0, 9), **self.totals()}) for _ in range(3)]
         figures = {name: self.figure() for name in ("vm_cost", "Backup_cost", "user_resources_cost", "a.b 'c'")}
-        stat = {"user_id": 7, "vm_stats": self.mostly([*machines, None], self.one({}, "[]")), **figures, **self.totals()}
+        listed = self.mostly([*machines, None], self.one({}, "[]"))
+        stat = {"user_id": 7, "vm_stats": listed, **figures, **self.totals()}
         return {"user_stat": self.mostly(self.sparse(stat), self.one({}, [], "{}", "", None))}
 
     def bills(self):

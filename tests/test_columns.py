@@ -50,7 +50,8 @@ def test_windows_and_billing_months_exclude_their_end(check):
     time = F.col("value").cast("timestamp")
     windows = {"2024-01-01 00:09:59.999999Z": "12-31 23:10", "2024-01-01 00:10:00Z": "01-01 00:10"}
     check(times.utc_text(times.window_start(time), "MM-dd HH:mm"), windows | {"1969-12-31 23:59:59.5Z": "12-31 23:10"})
-    check(times.billing_month(time), {"2024-02-01 00:29:59Z": date(2024, 1, 1), "2024-02-01 00:30:00Z": date(2024, 2, 1)})
+    months = {"2024-02-01 00:29:59Z": date(2024, 1, 1), "2024-02-01 00:30:00Z": date(2024, 2, 1)}
+    check(times.billing_month(time), months)
 
 
 def test_money_is_rounded_half_away_from_zero_and_never_minus_zero(check):
@@ -72,10 +73,11 @@ def test_plain_decimals(check):
 
 
 def test_only_wholly_valid_json_of_the_right_shape_is_read(check):
-    broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]}', "{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1']
+    overlong = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]}']
+    broken = ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":1']
     other = ['[{"a":1}]', '"{}"', '""', "null", "", None]
     keys = F.map_keys(documents.parse_strictly("value", documents.OBJECT))
-    check(keys, {' {"b":1,"a":null}\n': ["b", "a"], "{}": []} | dict.fromkeys(broken + other))
+    check(keys, {' {"b":1,"a":null}\n': ["b", "a"], "{}": []} | dict.fromkeys(overlong + broken + other))
 
 
 def test_figures_keep_every_digit(check):

@@ -25,7 +25,15 @@ def test_an_edit_replaces_one_entry_whole_and_a_rerun_changes_nothing(books, sto
 
     jobs.apply_product_edits(tables.updated_from(store), store)
     assert rows_of(store.read(PRODUCTS)) == rows_of(merged)
-    assert rows_of(store.read(jobs.SKIPPED_EDITS), "reason") == [("bad_settings",), ("form_skipped",), ("unknown_product",)]
+    reasons = rows_of(store.read(jobs.SKIPPED_EDITS), "reason")
+    assert reasons == [("bad_settings",), ("form_skipped",), ("unknown_product",)]
+
+
+def test_a_repeated_server_key_does_not_stop_the_merge(books, store):
+    books.product(SINGLE, settings_json='{"2": {"Locale": "old"}, "2": {"Locale": "new"}}')
+    books.event("product_edit", product_id=SINGLE, settings_json="{}")
+    entries = jobs.apply_product_edits(books.tables(), store)
+    assert rows_of(entries, "server_key", "edited", "locale") == [("1", True, None), ("2", False, "new")]
 
 
 def test_the_name_field_is_added_only_once(books, store):

@@ -28,8 +28,8 @@ def assert_quantiles(estimates, levels, values):
 
 
 def test_active_resources_are_within_five_percent_even_from_overlapping_loads(tables, store):
-    feeds.sketch_activity(tables.replace(usage_records=tables.usage_records.where("record_id % 3 > 0")), store)
-    sketches = feeds.sketch_activity(tables.replace(usage_records=tables.usage_records.where("record_id % 3 < 2")), store)
+    for load in ("record_id % 3 > 0", "record_id % 3 < 2"):
+        sketches = feeds.sketch_activity(tables.replace(usage_records=tables.usage_records.where(load)), store)
     counts = exactly(
         tables,
         """SELECT server_id, grain, date_trunc(grain, stat_time)::DATE,

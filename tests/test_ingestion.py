@@ -15,7 +15,8 @@ def test_every_usage_row_is_accounted_for_and_loading_again_adds_nothing(awkward
     assert rows_of(report, "sum(records + copies)") == [(awkward.usage_records.count(),)]
     accepted, quarantined = store.read(jobs.USAGE_RECORDS), store.read(jobs.QUARANTINE)
     columns = awkward.usage_records.columns
-    assert rows_of(accepted.select(columns).union(quarantined.select(columns))) == rows_of(awkward.usage_records.distinct())
+    stored = accepted.select(columns).union(quarantined.select(columns))
+    assert rows_of(stored) == rows_of(awkward.usage_records.distinct())
     assert {row[0] for row in rows_of(quarantined, "verdict")} == {"no_time", "no_owner", "no_metric", "no_amount"}
     assert all("/stat_date=20" in path for path in accepted.inputFiles())
 
@@ -46,7 +47,8 @@ def test_listing_pages_of_any_size_and_order_keep_their_positions(spark, store,
 def test_every_request_ends_up_usable_or_failed(awkward, store):
     jobs.sort_replies(awkward, store)
     usable, failed = store.read(jobs.USABLE_REPLIES), store.read(jobs.FAILED_REQUESTS)
-    assert rows_of(usable.unionByName(failed), "request_id") == rows_of(awkward.api_replies.select("request_id").distinct())
+    requests = rows_of(awkward.api_replies.select("request_id").distinct())
+    assert rows_of(usable.unionByName(failed), "request_id") == requests
     assert {"http_code", "body"} <= set(failed.columns) and all("/endpoint=" in path for path in usable.inputFiles())
 
 

@@ -4,8 +4,9 @@ from meterbook.functions.periods import billing_period, utc
 from meterbook.operators import invoicing, usage
 from meterbook.operators.accounts import roster
 from meterbook.plans import invoicing as jobs
+from meterbook.queries.sql import sql_for
 from tests.books import MULTI, SINGLE
-from tests.support import rows_of
+from tests.support import rows_of, sql_rows
 
 RUN = utc("2024-02-01 01:00")
 STATISTICS = {
@@ -112,6 +113,13 @@ def test_a_range_run_describes_metrics_and_pools_and_is_issued_once(books, store
     ]
 
 
+def test_a_range_preview_for_one_client_equals_its_part_of_the_whole(awkward, store):
+    own = {service_id for (service_id,) in rows_of(awkward.services.where("client_id = 1"), "service_id")}
+    whole = sql_rows(awkward.folder, sql_for("range_invoice_preview"))
+    previews = rows_of(jobs.preview_invoices(awkward, store, RUN, since="2024-01-10 00:00", client_id=1, labels={}))
+    assert previews and previews == [row for row in whole if row[1] in own]
+
+
 def test_nothing_is_invoiced_unless_since_precedes_till(books, store):
     backwards = {"since": "2024-01-31 00:00", "till": "2024-01-01 00:00"}
     assert jobs.invoice_range(metered_books(books), store, RUN, **backwards).isEmpty()
@@ -122,7 +130,8 @@ def test_too_many_pools_for_one_text_become_attachments(books):
     costs = usage.pool_costs(tables.usage_records, tables.cloud_objects)
     accounts = invoicing.with_metered_usage(roster(tables), tables.usage_records, costs, tables.cloud_objects, 1)
     invoices = invoicing.draft_invoices(accounts, billing_period(RUN), {}).where("link_id = 2")
-    assert rows_of(invoices, "amount", "substring_index(description, 'UTC', -1)") == [(12, "\ntotal_cost: 12\nvdcs: 12")]
+    ((amount, text),) = rows_of(invoices, "amount", "description")
+    assert amount == 12 and text.endswith("UTC\ntotal_cost: 12\nvdcs: 12")
     assert rows_of(invoicing.pool_attachments(invoices, costs, 1), "vdc_id", "amount") == [(9, 4), (10, 8)]
 
 

@@ -25,7 +25,8 @@ def test_orders_get_fresh_links_and_logins_however_the_job_is_repeated(books, st
     jobs.provision_accounts(tables, store)
     jobs.provision_accounts(tables.updated_from(store), store)
     assert links(store) == [(40, 40, 40, "postpaid"), (41, 1, 7, "prepaid")]
-    assert rows_of(store.read(SERVICES).where("username IS NOT NULL"), "service_id", "username") == [(1, "c1@mail.example")]
+    named = store.read(SERVICES).where("username IS NOT NULL")
+    assert rows_of(named, "service_id", "username") == [(1, "c1@mail.example")]
     assert rows_of(store.read(jobs.PROVISIONED_USERS), "service_id", "login") == [(1, "c1@mail.example")]
     failures = dict(rows_of(store.read(jobs.FAILED_ORDERS), "service_id", "reason"))
     assert failures == {2: "user_taken", 3: "refused", 4: "user_taken"}

@@ -33,9 +33,9 @@ def test_each_bound_takes_its_own_offset_but_the_label_that_of_the_run():
     assert period.label.endswith("UTC+2")
 
 
-@pytest.mark.parametrize("zone, label", [("UTC", "UTC"), ("Asia/Kathmandu", "UTC+5.75"), ("America/St_Johns", "UTC-3.5")])
-def test_zone_labels(zone, label):
-    assert zone_label(RUN, zone) == label
+def test_zone_labels():
+    labels = {"UTC": "UTC", "Asia/Kathmandu": "UTC+5.75", "America/St_Johns": "UTC-3.5"}
+    assert {zone: zone_label(RUN, zone) for zone in labels} == labels
 
 
 @pytest.mark.parametrize("text", ["", "2024-01-10", "2024-1-10 00:00", "2024-02-30 00:00", "2024-01-10 00:00\n"])

@@ -111,6 +111,21 @@ def test_fetch_checkpoints_stop_at_a_gap_and_go_on_once_it_is_filled(books, stor
     assert rows_of(store.read(jobs.FETCH_CHECKPOINTS)) == [(1, 1, 1, at("05:10"))]
 
 
+def test_reported_hours_are_charged_once_and_never_past_a_missing_one(books, store):
+    def reported(start, end, cost):
+        books.reply(1, {"user_stat": {"total_cost": cost}}, period_start=at(start), period_end=at(end))
+
+    books.account(1, "prepaid", link={"last_check": at("02:10")})
+    reported("01:10", "02:10", 1)
+    reported("03:10", "04:10", 4)
+    assert rows_of(jobs.meter_fetched_hours(books.tables(), store, at("09:00")), "amount") == [(-1,)]
+
+    reported("02:10", "03:10", 2)
+    entries = jobs.meter_fetched_hours(books.tables(), store, at("10:00"))
+    assert rows_of(entries, "amount", "balance") == [(-4, 93), (-2, 97)]
+    assert rows_of(store.read(CHECKPOINTS), "last_check") == [(at("04:10"),)]
+
+
 def test_balances_are_right_when_a_client_spans_many_blocks(spark, awkward, like_a_cluster):
     entries = prepaid_hourly_metering(spark, awkward.folder)
     assert_matches_sql(entries, awkward.folder, sql_for("prepaid_hourly_metering"))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,12 @@ def test_an_empty_table_keeps_its_schema(store, frame, table):
     assert store.read(table).dtypes == rows.dtypes and store.read(table).isEmpty()
     store.append(table, rows)
     assert content(store, table) == {11: 1}
+
+
+def test_compaction_keeps_the_rows_and_leaves_the_old_folders_for_housekeeping(store, frame):
+    for key in (11, 12, 21):
+        store.append(DATED, frame({key: 1}))
+    assert store.unused_folders(DATED) == []
+    store.compact(DATED)
+    assert content(store, DATED) == {11: 1, 12: 1, 21: 1} and len(store.read(DATED).inputFiles()) == 2
+    assert [Path(folder).is_dir() for folder in store.unused_folders(DATED)] == [True] * 3

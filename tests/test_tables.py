@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,8 @@ from pyspark.sql import functions as F
 
 from meterbook import Tables
 from meterbook.plans.outputs import SERVICES
-from meterbook.sources.scratch import materialize, shared_folder
+from meterbook.session import concurrently
+from meterbook.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from meterbook.sources.tables import SchemaError
 from tests.support import rows_of
 
@@ -43,6 +45,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_the_scratch_folders_that_it_made_and_no_others(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = concurrently(spark, lambda: scratch_folder(spark), lambda: scratch_folder(spark))
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
