@@ -97,12 +97,13 @@ def _oversized(pool_costs: DataFrame, max_described_pools: int) -> DataFrame:
     return counts.where(F.col("count") > max_described_pools).drop("count")
 
 
-def pool_attachments(
-    invoices: DataFrame, pool_costs: DataFrame, max_described_pools: int = MAX_DESCRIBED_POOLS
-) -> DataFrame:
-    """A row per charged pool of the invoices that have too many pools to describe in one text."""
-    oversized = _oversized(pool_costs, max_described_pools)
-    pools = lookup(pool_costs.where("cost <> 0"), oversized, ORGANIZATION, "left_semi")
+def undescribed_pools(pool_costs: DataFrame, max_described_pools: int = MAX_DESCRIBED_POOLS) -> DataFrame:
+    """The charged pools of organizations that have too many of them to describe in one text."""
+    return lookup(pool_costs.where("cost <> 0"), _oversized(pool_costs, max_described_pools), ORGANIZATION, "left_semi")
+
+
+def pool_attachments(invoices: DataFrame, pools: DataFrame) -> DataFrame:
+    """A row per invoice and each of the given pools that it covers."""
     multi = invoices.where("NOT is_single").select("invoice_key", *ORGANIZATION, "rate")
     return fan_out(multi, pools, ORGANIZATION).select("invoice_key", "vdc_id", converted("cost").alias("amount"))
 

@@ -19,8 +19,10 @@ from meterbook.operators.inventory import USER
 from meterbook.operators.keyed import first_per_key
 from meterbook.operators.ordered import running
 
-CHECKPOINT_KEY = ["server_id", "client_id", "cloud_user_id"]
-LEDGER_KEY = ["link_id", "window_start"]
+# State is kept per client and cloud user rather than per link, so that relinking rewrites no history.
+CHECKPOINT_KEY = ["cloud_user_id", "server_id", "client_id"]
+LEDGER_KEY = [*CHECKPOINT_KEY, "window_start"]
+ACCOUNT_WINDOW = ["link_id", "window_start"]
 ACCOUNT_COLUMNS = ["link_id", "service_id", "client_id", "server_id", "cloud_user_id"]
 
 # An account that resumes no further back than this is up to date: the reread hour, the new one, and one spare.
@@ -75,7 +77,7 @@ def ledger_changes(accounts: DataFrame, costs: DataFrame, ledger: DataFrame | No
     details = [*ACCOUNT_COLUMNS, "rate", "window_start"]
     costs = costs.where(is_due).select(*details, "cost", F.lit(0).cast(BASE).alias("ledger_cost"))
     if ledger is not None:
-        booked = ledger.selectExpr(*LEDGER_KEY, "cost AS ledger_cost").join(accounts, "link_id").where(is_due)
+        booked = ledger.selectExpr(*LEDGER_KEY, "cost AS ledger_cost").join(accounts, CHECKPOINT_KEY).where(is_due)
         costs = (
             costs.unionByName(booked.select(*details, "ledger_cost"), allowMissingColumns=True)
             .groupBy(details)
@@ -166,8 +168,8 @@ def charges_by_run(entries: DataFrame, ledger: DataFrame, runs: Mapping[str, dat
     charge = F.expr("cost - ledger_cost")
     charges = [total(F.when(F.col("billed_at") == F.lit(utc(at)), charge)).alias(name) for name, at in runs.items()]
     return (
-        entries.unionByName(ledger.selectExpr(*LEDGER_KEY, "cost AS booked"), allowMissingColumns=True)
-        .groupBy(LEDGER_KEY)
+        entries.unionByName(ledger.selectExpr(*ACCOUNT_WINDOW, "cost AS booked"), allowMissingColumns=True)
+        .groupBy(ACCOUNT_WINDOW)
         .agg(*charges, total("booked").alias("ledger_cost"), total(converted(charge), CONVERTED).alias("debited"))
     )
 

@@ -67,7 +67,7 @@ def teardown_set(guarded: DataFrame, objects: DataFrame, servers: DataFrame) ->
     multi = allowed.where("NOT is_single").select("service_id", *GROUP)
     deletes_organization = F.col("api_version") > LAST_IMPLICIT_ORGANIZATION_VERSION
     belongings = (
-        inventory.trace_to_groups(objects, multi.select(GROUP).distinct())
+        inventory.trace_to_groups(objects, materialize(multi.select(GROUP).distinct()))
         .where(F.isnotnull("user_group_id") & F.col("kind").isin(*STAGES))
         .join(servers.select("server_id", "api_version"), "server_id", "left")
         .where((F.col("kind") != "organization") | deletes_organization)

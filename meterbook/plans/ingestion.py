@@ -9,7 +9,7 @@ from meterbook.operators.services import typed_services
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import USAGE_PARTITION, Tables
+from meterbook.sources.tables import DEDUPLICATED, USAGE_PARTITION, Tables
 
 TYPED_SERVICES = Output("typed_services")
 FLAGGED_SERVICES = Output("flagged_services")
@@ -38,6 +38,8 @@ def import_products(tables: Tables, store: Store) -> DataFrame:
 
 def import_usage(tables: Tables, store: Store) -> DataFrame:
     """Store each valid record once, by date, and quarantine the rest. Returns counts of the whole input."""
+    if DEDUPLICATED in tables.usage_records.columns:
+        raise ValueError("These usage records are already imported. Import from the raw feed, not from a store.")
     checked = materialize(usage.checked_records(tables.usage_records))
     records = checked.drop("copies")
     accepted = usage.free_of_copies(records.where("verdict = 'accepted'").drop("verdict"))

@@ -62,7 +62,9 @@ def invoice_range(
     pool_costs = _pool_costs(tables, period, client_id)
     with store.transaction():
         issued = _issue(store, _metered_drafts(tables, period, pool_costs, client_id, labels))
-        store.append(ATTACHMENTS, invoicing.pool_attachments(issued, pool_costs))
+        undescribed = invoicing.undescribed_pools(pool_costs)
+        if not undescribed.isEmpty():
+            store.append(ATTACHMENTS, invoicing.pool_attachments(issued, undescribed))
     return issued
 
 

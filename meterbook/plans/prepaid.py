@@ -10,7 +10,7 @@ from meterbook.functions.money import BALANCE
 from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, closed_until, utc
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import billable_accounts, with_client
-from meterbook.operators.prepaid import ACCOUNT_COLUMNS, CHECKPOINT_KEY, LEDGER_KEY
+from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, CHECKPOINT_KEY, LEDGER_KEY
 from meterbook.operators.services import update_services
 from meterbook.operators.usage import covering_span, with_holder
 from meterbook.plans.outputs import SERVICES
@@ -97,7 +97,8 @@ def backfill_ledger(
     """Correct ledger and credit for usage that arrived too late. Returns one credit entry per correction.
 
     Recomputes, from all records, the windows that start in the clock hours from ``since`` up to ``till``
-    (UTC). Checkpoints stay where they are, and nothing is suspended until the next charge.
+    (UTC). An hour that is not in the ledger counts as never charged. Checkpoints stay where they are, and
+    nothing is suspended until the next charge.
     """
     span = Span(at_minute(since, WINDOW_MINUTE), min(at_minute(till, WINDOW_MINUTE), closed_until(run_at)))
     accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL")
@@ -152,8 +153,8 @@ def _meter(
         lambda: store.replace(UNRATED, accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)),
     )
     store.upsert(CHECKPOINTS, due.selectExpr(*CHECKPOINT_KEY, "greatest(last_check, read_until) AS last_check"))
-    flags = exhausted.selectExpr(*LEDGER_KEY, "true AS suspends")
-    return entries.join(flags, LEDGER_KEY, "left").fillna(False, ["suspends"])
+    flags = exhausted.selectExpr(*ACCOUNT_WINDOW, "true AS suspends")
+    return entries.join(flags, ACCOUNT_WINDOW, "left").fillna(False, ["suspends"])
 
 
 def _charge(

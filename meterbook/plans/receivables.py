@@ -30,10 +30,13 @@ def post_payments(tables: Tables, store: Store, run_at: datetime, events: DataFr
     outcomes = materialize(receivables.payment_outcomes(tables, events))
     stamped = outcomes.withColumn("handled_at", F.lit(utc(run_at)))
     with store.transaction():
+        # A posted invoice loses its base amount once the cloud accepts it, which is no error.
+        earlier = store.read(POSTINGS, if_missing="invoice_id BIGINT")
+        missing = stamped.where("outcome <> 'forward'").join(earlier, "invoice_id", "left_anti")
         posted, failed = concurrently(
             store.spark,
             lambda: store.insert(POSTINGS, stamped.where("outcome = 'forward'")),
-            lambda: store.insert(PAYMENT_ERRORS, stamped.where("outcome <> 'forward'")),
+            lambda: store.insert(PAYMENT_ERRORS, missing),
         )
         reinstated = posted.union(failed).where("reinstate")
         actions = reinstated.selectExpr("service_id", "'unsuspend' AS action", "newest_invoice_id", "handled_at")

@@ -19,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One batch of a stream has more stages than the default cache holds, and would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression takes longer than planning does.
+    # Recording the Python call site of every expression makes building it several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

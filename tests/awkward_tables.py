@@ -199,7 +199,7 @@ class _Maker(random.Random):
                 "next_due_date": self.date_text(),
                 "override_suspend": self.one("on", "0", None),
                 "override_until": self.date_text(),
-                "field_values": self.mostly([self.one("Kelva", "\x00\x0b Kelva\t\r\n", " Kelva", " ", None)], []),
+                "field_values": self.mostly([self.one("Kelva", "\x00\x0b Kelva\t\r\n", "\xa0Kelva", " ", None)], []),
             }
             for service in range(1, SERVICES + 1)
         ]

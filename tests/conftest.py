@@ -28,7 +28,9 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def books(spark, tmp_path):
+def books(spark, tmp_path, settings):
+    """Hand-made tables. For a handful of rows, compiling each stage takes longer than it saves."""
+    settings({"spark.sql.codegen.wholeStage": "false"})
     return Books(spark, tmp_path)
 
 

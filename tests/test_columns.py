@@ -38,7 +38,7 @@ def test_date_texts(check):
 
 
 def test_names_lose_only_ascii_padding(check):
-    check(text.trimmed_name("value"), {"\x00\t Acme\x0b\r\n": "Acme", " Acme\f": " Acme\f"})
+    check(text.trimmed_name("value"), {"\x00\t Acme\x0b\r\n": "Acme", "\xa0Acme\f": "\xa0Acme\f"})
 
 
 def test_minute_texts(check):

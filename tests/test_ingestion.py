@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from meterbook.plans import ingestion as jobs
 from meterbook.sources.listings import read_listing_pages
 from tests.books import SINGLE
@@ -19,6 +21,8 @@ def test_every_usage_row_is_accounted_for_and_loading_again_adds_nothing(awkward
     assert rows_of(stored) == rows_of(awkward.usage_records.distinct())
     assert {row[0] for row in rows_of(quarantined, "verdict")} == {"no_time", "no_owner", "no_metric", "no_amount"}
     assert all("/stat_date=20" in path for path in accepted.inputFiles())
+    with pytest.raises(ValueError, match="already imported"):
+        jobs.import_usage(awkward.updated_from(store), store)
 
 
 def test_listing_pages_of_any_size_and_order_keep_their_positions(spark, store, tmp_path):

@@ -132,7 +132,8 @@ def test_too_many_pools_for_one_text_become_attachments(books):
     invoices = invoicing.draft_invoices(accounts, billing_period(RUN), {}).where("link_id = 2")
     ((amount, text),) = rows_of(invoices, "amount", "description")
     assert amount == 12 and text.endswith("UTC\ntotal_cost: 12\nvdcs: 12")
-    assert rows_of(invoicing.pool_attachments(invoices, costs, 1), "vdc_id", "amount") == [(9, 4), (10, 8)]
+    attachments = invoicing.pool_attachments(invoices, invoicing.undescribed_pools(costs, 1))
+    assert rows_of(attachments, "vdc_id", "amount") == [(9, 4), (10, 8)]
 
 
 def test_the_roster_is_exported_in_billing_order(awkward, store, like_a_cluster):

@@ -78,6 +78,16 @@ def test_a_run_for_one_client_from_a_given_hour_leaves_the_others_alone_and_sees
     assert rows_of(store.read(CHECKPOINTS), "client_id", "last_check") == [(1, at("06:10")), (2, at("07:10"))]
 
 
+def test_moving_a_link_to_another_cloud_user_refunds_nothing(books, store):
+    books.account(1, "prepaid")
+    books.record(at("05:30"), 2, cloud_user_id=1)
+    books.record(at("06:30"), 3, cloud_user_id=9)
+    meter_prepaid(books.tables(), store, at("06:30"))
+
+    books.account(1, "prepaid", link={"cloud_user_id": 9})
+    assert rows_of(meter_prepaid(books.tables(), store, at("07:30")), "amount", "balance") == [(-3, 95)]
+
+
 def test_a_backfill_inserts_updates_and_deletes_within_its_range_and_only_once(books, store):
     books.account(1, "prepaid")
     late = {"cloud_user_id": 1, "stored_at": "2024-01-20"}

@@ -30,13 +30,15 @@ def test_payments_are_posted_once_and_reinstate_only_what_owes_nothing(books, st
     assert statuses(store) == {1: "Active", 2: "Suspended"}
 
 
-def test_a_service_that_is_suspended_for_a_later_debt_can_be_reinstated_again(books, store):
+def test_a_settled_invoice_is_no_error_and_a_later_debt_can_be_paid_off_too(books, store):
     books.account(1, status="Suspended")
     for run_at in (RUN, utc("2024-03-01")):
-        books.event("invoice_paid", invoice_id=books.invoice(1, "Paid"))
+        invoice_id = books.invoice(1, "Paid")
+        books.event("invoice_paid", invoice_id=invoice_id)
         jobs.handle_paid_invoices(books.tables(), store, run_at)
         assert statuses(store) == {1: "Active"}
-    assert store.read(jobs.REINSTATEMENTS).count() == 2
+        books.put("invoices", invoice_id=invoice_id, base_amount=None)
+    assert store.read(jobs.REINSTATEMENTS).count() == 2 and store.read(jobs.PAYMENT_ERRORS).isEmpty()
 
 
 def test_a_deadline_passes_just_after_local_midnight_and_a_rerun_adds_nothing(books, store):
