@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql.streaming import StreamingQuery
@@ -12,9 +12,22 @@ from pyspark.sql.streaming import StreamingQuery
 from meterbook import Store, Tables, build_session
 from meterbook.functions.money import MoneyStyle
 from meterbook.functions.periods import Span, utc
+from meterbook.models import forecast
 from meterbook.operators.notices import Template
-from meterbook.plans import configuration, day_close, ingestion, invoicing, lifecycle, prepaid, receivables, statements
+from meterbook.plans import (
+    configuration,
+    day_close,
+    ingestion,
+    invoicing,
+    lifecycle,
+    predictions,
+    prepaid,
+    receivables,
+    statements,
+)
+from meterbook.reports import audits, debts, feeds, reconciliation, spending
 from meterbook.sources.listings import read_listing_pages
+from meterbook.sources.store import Output
 from meterbook.sources.tables import READ_OPTIONS
 from meterbook.streaming import alerts, credit, events, metering
 
@@ -51,6 +64,11 @@ JOBS = {
     "import-usage": ingestion.import_usage,
     "import-inventory": ingestion.import_inventory,
     "sort-replies": ingestion.sort_replies,
+    "sketch-activity": feeds.sketch_activity,
+    "forecast-week": predictions.forecast_week,
+    "rate-invoices": predictions.rate_invoices,
+    "segment-usage": predictions.segment_usage,
+    "score-anomalies": predictions.score_anomalies,
     "meter-hourly-costs": metering.meter_hourly_costs,
     "accrue-postpaid": metering.accrue_postpaid,
     "track-vm-sessions": metering.track_vm_sessions,
@@ -61,10 +79,51 @@ JOBS = {
     "alert-on-fetch-failures": alerts.alert_on_fetch_failures,
 }
 
+# Reports only return a table. It is written to the store as report_<name>.
+REPORTS = {
+    "hours-to-fetch": prepaid.hours_to_fetch,
+    "period-statements": statements.period_statements,
+    "checked-teardowns": lifecycle.checked_teardowns,
+    "link-problems": audits.link_problems,
+    "unknown-settings": audits.unknown_settings,
+    "audit-organizations": audits.audit_organizations,
+    "object-ownership": audits.object_ownership,
+    "client-clusters": audits.client_clusters,
+    "bills-against-meters": reconciliation.bills_against_meters,
+    "statistics-against-meters": reconciliation.statistics_against_meters,
+    "uncovered-usage": reconciliation.uncovered_usage,
+    "shared-organizations": reconciliation.shared_organizations,
+    "repeated-invoices": debts.repeated_invoices,
+    "tax-summary": debts.tax_summary,
+    "aged-debts": debts.aged_debts,
+    "planned-collections": debts.planned_collections,
+    "exposures": debts.exposures,
+    "delay-cohorts": debts.delay_cohorts,
+    "review-sample": debts.review_sample,
+    "revenue-by-level": spending.revenue_by_level,
+    "costliest-resources": spending.costliest_resources,
+    "spend-change": spending.spend_change,
+    "spend-spikes": spending.spend_spikes,
+    "spend-trends": forecast.spend_trends,
+    "credit-runway": spending.credit_runway,
+    "trial-usage": spending.trial_usage,
+    "suspended-usage": spending.suspended_usage,
+    "short-gaps": feeds.short_gaps,
+    "fetch-outcomes": feeds.fetch_outcomes,
+    "hourly-cost-quantiles": feeds.hourly_cost_quantiles,
+    "arrival-lags": feeds.arrival_lags,
+    "heavy-users": feeds.heavy_users,
+}
+COMMANDS = JOBS | REPORTS
+
 # The parameters through which streaming jobs take an input table.
 STREAMED_TABLES = {"records": "usage_records", "events": "module_events", "replies": "api_replies"}
 
 
+def _span(text: str) -> Span:
+    return Span.of(*text.split("/"))
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -80,7 +139,14 @@ OPTIONS = {
     "zone": (str, "the billing time zone, such as Europe/Oslo"),
     "since": (str, "the start as 'YYYY-MM-DD HH:MM'; local time for invoices, else UTC"),
     "till": (str, "the end, in the same form"),
-    "span": (lambda text: Span.of(*text.split("/")), "START/END in ISO form"),
+    "span": (_span, "START/END in ISO form"),
+    "earlier": (_span, "the first period, as START/END"),
+    "later": (_span, "the period that follows it"),
+    "week_start": (utc, "the start of the week to forecast"),
+    "as_of": (date.fromisoformat, "the day on which ages are counted"),
+    "first_day": (date.fromisoformat, "the first day, as YYYY-MM-DD"),
+    "last_day": (date.fromisoformat, "the last day, which is included"),
+    "due_before": (date.fromisoformat, "learn from the invoices due before this day"),
     "client_id": (int, "bill only this client"),
     "billing_type": (str, "postpaid or prepaid"),
     "labels": (_json_file, "a JSON file with the printed names of metrics"),
@@ -94,6 +160,15 @@ OPTIONS = {
     "pages": (str, "the folder with the servers' JSON listings"),
     "min_failures": (int, "the fewest failures in an hour that raise an alert"),
     "min_percent": (int, "the lowest share of failures that raises an alert"),
+    "history_weeks": (int, "how many weeks to learn from"),
+    "history_days": (int, "how many days before each day to compare it with"),
+    "min_active_days": (int, "the fewest days with a cost that an account needs"),
+    "factor": (int, "how many times the usual cost makes a spike"),
+    "places": (int, "how many resources to show per client"),
+    "per_stratum": (int, "how many invoices to draw per status and currency"),
+    "seed": (int, "which random sample to draw"),
+    "max_missing_hours": (int, "the longest hole that does not count as being switched off"),
+    "min_share": (float, "the lowest share of all rows that makes a user heavy"),
     "every": (str, "keep running at this interval, such as '5 minutes', instead of ending once caught up"),
 }
 
@@ -101,7 +176,7 @@ OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     given = vars(_parser().parse_args(argv))
-    job = JOBS[given["job"]]
+    job = COMMANDS[given["job"]]
     spark = build_session(f"meterbook {given['job']}")
     store = Store(spark, given["store"])
     tables = Tables(spark, given["tables"], given["format"])
@@ -116,12 +191,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(**{name: values[name] for name in parameters if name in values})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif given["job"] in REPORTS:
+        store.replace(Output(f"report_{job.__name__}"), result)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterbook", description="Usage-based cloud billing on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=description.partition(".")[0], description=description), job)
     return parser

@@ -80,7 +80,6 @@ class BillingPeriod:
     till: datetime
     zone: str
     run_at: datetime
-    minute: int = INVOICE_MINUTE
 
     @property
     def user_span(self) -> Span:
@@ -105,7 +104,7 @@ class BillingPeriod:
         return f"{bounds} {zone_label(self.run_at, self.zone)}"
 
     def _snapped(self, local: datetime) -> datetime:
-        return at_minute(local.replace(tzinfo=ZoneInfo(self.zone)), self.minute)
+        return at_minute(local.replace(tzinfo=ZoneInfo(self.zone)), INVOICE_MINUTE)
 
 
 def billing_period(

@@ -51,11 +51,11 @@ def within(time: Column | str, span: Span) -> Column:
     return (time >= F.lit(span.start)) & (time < F.lit(span.end))
 
 
-def window_start(time: Column | str = "stat_time", minute: int = WINDOW_MINUTE) -> Column:
+def window_start(time: Column | str = "stat_time") -> Column:
     """The start of the one-hour metering window that holds ``time``."""
-    return floored(time, HOUR_SECONDS, minute * MINUTE_SECONDS)
+    return floored(time, HOUR_SECONDS, WINDOW_MINUTE * MINUTE_SECONDS)
 
 
-def billing_month(time: Column | str = "stat_time", minute: int = INVOICE_MINUTE) -> Column:
+def billing_month(time: Column | str = "stat_time") -> Column:
     """The first day of the billing month that holds ``time``."""
-    return F.trunc(utc_date(shifted(time, -minute * MINUTE_SECONDS)), "month")
+    return F.trunc(utc_date(shifted(time, -INVOICE_MINUTE * MINUTE_SECONDS)), "month")

@@ -27,7 +27,7 @@ MIN_SPREAD = 0.4
 ANOMALY_SCORE = 3.5
 
 
-def charged_hours(tables: Tables, span: Span | None = None) -> DataFrame:
+def charged_hours(tables: Tables, span: Span) -> DataFrame:
     """The metering windows in which billable accounts ran up a cost."""
     hours = billable_usage(tables, span, {"window_start": window_start()}).where("cost > 0")
     return materialize(hours.select("link_id", F.struct("product_id").alias("product"), "window_start", "cost"))

@@ -33,9 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
         lowest = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
         merge = neighbours.groupBy("node").agg(lowest.alias("component"))
         merges.append(merge)
-        for _ in ("this end", "the other end"):
-            edges = lookup(edges, merge, ["node"], "inner").selectExpr("other AS node", "component AS other")
-        edges = _simplified(edges)
+        edges = _simplified(_renamed_and_turned(_renamed_and_turned(edges, merge), merge))
 
     labels = merges.pop() if merges else edges.selectExpr("node", "other AS component")
     for merge in reversed(merges):
@@ -44,6 +42,11 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _renamed_and_turned(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """Rename each edge's first end and swap its ends, so that a second call renames the other."""
+    return lookup(edges, merge, ["node"], "inner").selectExpr("other AS node", "component AS other")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     return materialize(ordered.where("node <> other").distinct())

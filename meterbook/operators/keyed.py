@@ -4,7 +4,7 @@ The library's only broadcast hint is in ``narrowed_to``, behind a count. Everywh
 side after comparing its size with the session's threshold, or else shuffles and splits the hot partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _pick(rows, keys, order, F.max_by)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose: Callable) -> DataFrame:
     rank = order[0] if len(order) == 1 else F.struct(*order)
     chosen = [choose(name, rank).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*chosen)

@@ -11,8 +11,9 @@ from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, closed_u
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import billable_accounts, with_client
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, CHECKPOINT_KEY, LEDGER_KEY
+from meterbook.operators.ranges import covering_span
 from meterbook.operators.services import update_services
-from meterbook.operators.usage import covering_span, with_holder
+from meterbook.operators.usage import with_holder
 from meterbook.plans.outputs import SERVICES
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
@@ -122,6 +123,11 @@ def advance_fetch_checkpoints(tables: Tables, store: Store, run_at: datetime) ->
     return progress
 
 
+def hours_to_fetch(tables: Tables, run_at: datetime) -> DataFrame:
+    """The hourly windows that must still be fetched for each single prepaid account before metering can catch up."""
+    return prepaid.pending_windows(billable_accounts(tables, "prepaid"), tables.api_replies, run_at)
+
+
 def suspended_by(store: Store, run_at: datetime) -> DataFrame:
     """The suspensions that the metering run of that time made."""
     return store.read(SUSPENSIONS).where(F.col("suspended_at") == F.lit(utc(run_at)))

@@ -8,8 +8,7 @@ from meterbook.functions.periods import Span, billing_period, closed_until, utc
 CLOSING_TIME = utc("2024-02-01 01:00")
 CLOSING_DAY = CLOSING_TIME.date()
 
-JANUARY_PERIOD = billing_period(CLOSING_TIME)
-JANUARY = JANUARY_PERIOD.user_span
+JANUARY = billing_period(CLOSING_TIME).user_span
 DECEMBER = billing_period(utc("2024-01-01 01:00")).user_span
 FIRST_OF_DECEMBER = date(2023, 12, 1)
 FIRST_OF_JANUARY = date(2024, 1, 1)

@@ -6,9 +6,9 @@ from meterbook import Store, Tables
 from meterbook.functions.labels import METRIC_LABELS
 from meterbook.operators import usage
 from meterbook.operators.accounts import billable_accounts, organization_pools
-from meterbook.plans.invoicing import export_roster, invoice_month, invoice_range, monthly_invoices, preview_invoices
+from meterbook.plans.invoicing import export_roster, invoice_month, invoice_range, preview_invoices
 from meterbook.queries.calendar import CLOSING_TIME, JANUARY
-from meterbook.reports.receivables import tax_summary
+from meterbook.reports.debts import tax_summary
 
 _ACCOUNT = ("link_id", "service_id", "client_id")
 _TERMS = ("base_amount", "amount", "due_date", "taxed", "tax_rate")
@@ -40,7 +40,7 @@ def range_invoice_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_tax_summary(spark: SparkSession, folder: str) -> DataFrame:
     """January's invoices totalled by currency, country and tax rate, for the tax return."""
-    return tax_summary(monthly_invoices(Tables(spark, folder), CLOSING_TIME))
+    return tax_summary(Tables(spark, folder), CLOSING_TIME)
 
 
 def account_roster(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,46 +3,36 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterbook import Store, Tables
-from meterbook.functions.periods import utc
-from meterbook.models import anomalies, forecast, payment_risk, segments
+from meterbook.functions.periods import Span, utc
+from meterbook.models.forecast import spend_trends
+from meterbook.plans import predictions
 from meterbook.queries.calendar import FIRST_OF_DECEMBER, LAST_OF_JANUARY
 
 
 def account_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's forecast cost for the last week of January, beside the week before and the outcome."""
-    store = Store.temporary(spark)
-    weekly = forecast.weekly_costs(Tables(spark, folder), week_start=utc("2024-01-25"))
-    forecast.fit_forecast(weekly, store)
-    return forecast.forecast_spend(weekly, store)
+    return predictions.forecast_week(Tables(spark, folder), Store.temporary(spark), utc("2024-01-25"))
 
 
 def account_spend_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The trend line of each account's daily cost over December and January."""
-    return forecast.spend_trends(Tables(spark, folder), FIRST_OF_DECEMBER, LAST_OF_JANUARY)
+    return spend_trends(Tables(spark, folder), FIRST_OF_DECEMBER, LAST_OF_JANUARY)
 
 
 def late_payment_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The risk that each invoice due from December on is paid late, learned from those settled by then."""
-    store = Store.temporary(spark)
-    invoices = payment_risk.labelled_invoices(Tables(spark, folder))
-    payment_risk.fit_payment_risk(invoices, store, due_before=date(2023, 11, 24))
-    later = invoices.where(F.col("due_date").between(FIRST_OF_DECEMBER, date(2024, 1, 24)))
-    return payment_risk.score_payment_risk(later, store).select("invoice_id", "is_late", "risk")
+    days = {"due_before": date(2023, 11, 24), "first_day": FIRST_OF_DECEMBER, "last_day": date(2024, 1, 24)}
+    return predictions.rate_invoices(Tables(spark, folder), Store.temporary(spark), **days)
 
 
 def usage_profile_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts in four segments by when in the week they use the cloud."""
-    assigned = segments.segment_accounts(segments.usage_profiles(Tables(spark, folder)), Store.temporary(spark))
-    return assigned.select("link_id", "records", "segment")
+    return predictions.segment_usage(Tables(spark, folder), Store.temporary(spark)).drop("profile")
 
 
 def usage_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each account-hour from January 25 on is, against the account's hours before that."""
-    store = Store.temporary(spark)
-    hours = anomalies.charged_hours(Tables(spark, folder))
-    is_history = F.col("window_start") < F.lit(utc("2024-01-25"))
-    anomalies.fit_usage_norms(hours.where(is_history), store)
-    return anomalies.score_hours(hours.where(~is_history), store)
+    """How unusual each account-hour in the fortnight from January 25 is, against the eight weeks before."""
+    fortnight = Span.of("2024-01-25 00:10", "2024-02-08 00:10")
+    return predictions.score_anomalies(Tables(spark, folder), Store.temporary(spark), fortnight)

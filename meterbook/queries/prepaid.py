@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
 from meterbook.functions.periods import utc
-from meterbook.operators.accounts import billable_accounts
-from meterbook.operators.prepaid import charges_by_run, pending_windows
+from meterbook.operators.prepaid import charges_by_run
 from meterbook.plans import prepaid as jobs
 from meterbook.queries.calendar import METERED_WINDOWS, METERING_TIME
 from meterbook.reports.spending import credit_runway
@@ -34,8 +33,7 @@ def prepaid_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly windows that must still be fetched for each single prepaid account."""
-    tables = Tables(spark, folder)
-    return pending_windows(billable_accounts(tables, "prepaid"), tables.api_replies, METERING_TIME)
+    return jobs.hours_to_fetch(Tables(spark, folder), METERING_TIME)
 
 
 def advance_checkpoints(spark: SparkSession, folder: str) -> DataFrame:

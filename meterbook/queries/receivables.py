@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
 from meterbook.functions.periods import DAY, WEEK
-from meterbook.operators.dunning import service_deadlines, upcoming_actions
 from meterbook.plans import receivables as jobs
 from meterbook.plans.day_close import close_billing_day
 from meterbook.queries.calendar import CLOSING_DAY, CLOSING_TIME, JANUARY, METERING_TIME
-from meterbook.reports import receivables as reports
+from meterbook.reports import debts
 
 
 def invoice_paid_handling(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,29 +38,29 @@ def settle_base_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def collections_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The suspensions and terminations that the next two weeks bring if nobody pays."""
-    return upcoming_actions(service_deadlines(Tables(spark, folder)), CLOSING_DAY + DAY, CLOSING_DAY + 2 * WEEK)
+    return debts.planned_collections(Tables(spark, folder), CLOSING_DAY + DAY, CLOSING_DAY + 2 * WEEK)
 
 
 def duplicate_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices that were issued twice, to be cancelled or refunded."""
-    return reports.repeated_invoices(Tables(spark, folder))
+    return debts.repeated_invoices(Tables(spark, folder))
 
 
 def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's unpaid cloud invoices by days overdue."""
-    return reports.aged_debts(Tables(spark, folder), CLOSING_DAY)
+    return debts.aged_debts(Tables(spark, folder), CLOSING_DAY)
 
 
 def client_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """What each client would owe today: unpaid invoices plus January's postpaid usage, less credit."""
-    return reports.exposures(Tables(spark, folder), JANUARY)
+    return debts.exposures(Tables(spark, folder), JANUARY)
 
 
 def payment_delay_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How promptly cloud invoices are paid, by month and payment method."""
-    return reports.delay_cohorts(Tables(spark, folder))
+    return debts.delay_cohorts(Tables(spark, folder))
 
 
 def invoice_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable random sample of twenty cloud invoices from every status and currency."""
-    return reports.review_sample(Tables(spark, folder), per_stratum=20)
+    return debts.review_sample(Tables(spark, folder), per_stratum=20)

@@ -1,6 +1,6 @@
 """Reports on invoices and on what clients owe."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from meterbook.functions.money import BALANCE, CENTS, CONVERTED, converted, or_zero, total
 from meterbook.functions.periods import Span
 from meterbook.functions.text import non_empty
-from meterbook.operators import usage
+from meterbook.operators import dunning, usage
 from meterbook.operators.accounts import billable_accounts, with_client
 from meterbook.operators.keyed import lookup
 from meterbook.operators.receivables import GRACE_DAYS, cloud_invoices, payment_delays
+from meterbook.plans.invoicing import monthly_invoices
 from meterbook.sources.scratch import materialize
 from meterbook.sources.tables import Tables
 
@@ -34,8 +35,9 @@ def repeated_invoices(tables: Tables) -> DataFrame:
     )
 
 
-def tax_summary(invoices: DataFrame) -> DataFrame:
-    """A run's invoices totalled by currency, country and tax rate, each rounded to cents as it is sent."""
+def tax_summary(tables: Tables, run_at: datetime, zone: str = "UTC") -> DataFrame:
+    """The monthly run's invoices by currency, country and tax rate, each rounded to cents as it is sent."""
+    invoices = monthly_invoices(tables, run_at, zone)
     return invoices.groupBy("currency_code", "country_code", "tax_rate").agg(
         F.count("*").alias("invoices"),
         F.count_distinct("client_id").alias("payers"),
@@ -65,6 +67,11 @@ def aged_debts(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
+def planned_collections(tables: Tables, first_day: date, last_day: date) -> DataFrame:
+    """The suspensions and terminations that those days bring if nobody pays, so that customers can be warned."""
+    return dunning.upcoming_actions(dunning.service_deadlines(tables), first_day, last_day)
+
+
 def exposures(tables: Tables, span: Span) -> DataFrame:
     """The clients whose unpaid invoices and uninvoiced postpaid usage in the span exceed their credit."""
     clients = tables.billing_clients.where("rate IS NOT NULL")

@@ -1,11 +1,13 @@
 """Revenue assurance: usage that is billed wrongly, twice or not at all."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.documents import without_repeated_keys
 from meterbook.functions.money import BASE, is_charge, is_discount, net, or_zero, total
-from meterbook.functions.periods import BillingPeriod, Span
+from meterbook.functions.periods import Span, billing_period
 from meterbook.functions.text import first_that_applies, is_true
 from meterbook.operators import inventory, replies, usage
 from meterbook.operators.accounts import all_accounts, billable_accounts, is_billable, with_group, with_organization
@@ -30,9 +32,9 @@ def _with_pool_cost(organizations: DataFrame, tables: Tables, span: Span) -> Dat
     return lookup(organizations, costs, ORGANIZATION).withColumn("cost", or_zero("cost"))
 
 
-def bills_against_meters(tables: Tables, period: BillingPeriod) -> DataFrame:
-    """Compare each billed group's monthly bill with the metered cost of its pools."""
-    objects = tables.cloud_objects
+def bills_against_meters(tables: Tables, run_at: datetime, zone: str = "UTC") -> DataFrame:
+    """Compare each billed group's bill for last month with the metered cost of its pools."""
+    objects, period = tables.cloud_objects, billing_period(run_at, zone)
     multi = with_group(billable_accounts(tables).where("NOT is_single"), objects)
     groups = multi.select(GROUP).dropna().distinct().join(inventory.group_organizations(objects), GROUP, "left")
     bills = replies.group_bills(tables.api_replies, period.since.year, period.since.month)

@@ -12,8 +12,8 @@ from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date
 from meterbook.operators.events import of_kind
 from meterbook.operators.keyed import having
 from meterbook.operators.ordered import running
+from meterbook.operators.ranges import covering_span
 from meterbook.operators.services import STATUS_AFTER, status_after
-from meterbook.operators.usage import covering_span
 from meterbook.plans.receivables import PAYMENT_ERRORS, POSTINGS, post_payments
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store

@@ -8,7 +8,8 @@ from meterbook.functions.money import converted, net, total
 from meterbook.functions.text import first_that_applies
 from meterbook.functions.times import HOUR_SECONDS, billing_month, floored, shifted, utc_date, window_start
 from meterbook.operators.accounts import billable_accounts, with_client
-from meterbook.operators.usage import RECORD_KEY, account_usage, covering_span, with_holder
+from meterbook.operators.ranges import covering_span
+from meterbook.operators.usage import RECORD_KEY, account_usage, with_holder
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store

@@ -14,7 +14,7 @@ def run(spark, books, store, monkeypatch):
     return lambda *arguments: cli.main([*arguments, "--tables", books.tables().folder, "--store", store.root])
 
 
-@pytest.mark.parametrize("job", cli.JOBS)
+@pytest.mark.parametrize("job", cli.COMMANDS)
 def test_every_job_explains_its_options(job, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main([job, "--help"])
@@ -30,6 +30,12 @@ def test_a_batch_job_takes_its_options(run, books, store, tmp_path):
     assert rows_of(store.read(ITEMS), "amount", "right(description, 6)") == [(3, "Sum: 3")]
 
 
+def test_a_report_is_written_to_the_store(run, books, store):
+    books.invoice(1, "Unpaid", due_date="2024-01-10", total=8)
+    run("aged-debts", "--as-of", "2024-01-17")
+    assert rows_of(store.read("report_aged_debts"), "days_0_6", "days_7_13") == [(0, 8)]
+
+
 def test_a_stream_runs_until_it_has_caught_up(run, books, store):
     books.event("suspend", service_id=1)
     run("track-service-status")

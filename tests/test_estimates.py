@@ -6,7 +6,7 @@ import pytest
 
 from meterbook import Tables
 from meterbook.queries.sql import with_definitions
-from meterbook.reports import audits, feeds, receivables
+from meterbook.reports import audits, debts, feeds
 from tests.support import connected_groups, data_folder, rows_of, sql_rows
 
 
@@ -85,11 +85,11 @@ def test_the_review_sample_is_exact_in_size_and_independent_of_row_order(tables)
            FROM invoices LEFT JOIN billing_clients USING (client_id)
            WHERE invoice_id IN (SELECT invoice_id FROM invoice_items WHERE item_type = 'cloud')""",
     )
-    sample = rows_of(receivables.review_sample(tables))
+    sample = rows_of(debts.review_sample(tables))
     assert len(set(sample)) == len(sample) and set(sample) <= set(population)
     assert Counter(row[1:3] for row in sample) == {row[1:3]: min(20, row[4]) for row in population}
-    assert rows_of(receivables.review_sample(tables.replace(invoices=tables.invoices.repartition(5)))) == sample
-    assert rows_of(receivables.review_sample(tables, seed=1)) != sample
+    assert rows_of(debts.review_sample(tables.replace(invoices=tables.invoices.repartition(5)))) == sample
+    assert rows_of(debts.review_sample(tables, seed=1)) != sample
 
     ranks = []
     for row in sample:

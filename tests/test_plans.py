@@ -8,7 +8,7 @@ from meterbook.operators import replies, usage
 from meterbook.plans.ingestion import import_usage
 from meterbook.plans.invoicing import monthly_invoices
 from meterbook.queries.calendar import CLOSING_TIME, JANUARY
-from meterbook.reports import receivables, spending
+from meterbook.reports import debts, spending
 from tests.support import final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -46,6 +46,6 @@ def test_invoicing_needs_no_broadcast_no_python_and_no_single_task(awkward):
     assert not re.search("Broadcast|Cartesian|EvalPython|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("report", [lambda t: spending.costliest_resources(t, JANUARY), receivables.review_sample])
+@pytest.mark.parametrize("report", [lambda t: spending.costliest_resources(t, JANUARY), debts.review_sample])
 def test_rankings_are_cut_short_before_their_shuffle(awkward, report):
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", final_plan(report(awkward)))
