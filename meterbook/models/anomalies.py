@@ -7,14 +7,9 @@ account as for a large one. The norm is a median and a quartile range, which pas
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.periods import Span
 from meterbook.functions.text import first_that_applies
-from meterbook.functions.times import window_start
-from meterbook.operators.usage import billable_usage
 from meterbook.session import concurrently
-from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import Tables
 
 ACCOUNT_NORMS = Output("account_usage_norms")
 PRODUCT_NORMS = Output("product_usage_norms")
@@ -27,14 +22,8 @@ MIN_SPREAD = 0.4
 ANOMALY_SCORE = 3.5
 
 
-def charged_hours(tables: Tables, span: Span) -> DataFrame:
-    """The metering windows in which billable accounts ran up a cost."""
-    hours = billable_usage(tables, span, {"window_start": window_start()}).where("cost > 0")
-    return materialize(hours.select("link_id", F.struct("product_id").alias("product"), "window_start", "cost"))
-
-
 def fit_usage_norms(hours: DataFrame, store: Store) -> None:
-    """Learn and store the usual hourly cost and its spread, per account and per product."""
+    """Learn the usual cost of ``charged_hours`` and its spread, and store them per account and per product."""
     quartiles = F.percentile_approx(F.log("cost"), [0.25, 0.5, 0.75], 1000)
     spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_RANGE, F.lit(MIN_SPREAD))
     norm = F.struct(quartiles[1].alias("level"), spread.alias("spread"), F.count("*").alias("hours"))

@@ -58,7 +58,7 @@ def metered_costs(accounts: DataFrame, records: DataFrame, objects: DataFrame, s
     behind = accounts.where(F.col("first_window") < F.lit(recent.start))
     older = usage.narrowed_to_holders(usage.metered_in(records, Span(span.start, recent.start)), behind, objects)
     needed = older.unionByName(usage.by_owner(usage.metered_in(records, recent)))
-    return usage.account_usage(accounts, needed, objects, {"window_start": window_start()})
+    return usage.hourly_usage(accounts, needed, objects)
 
 
 def reported_costs(accounts: DataFrame, api_replies: DataFrame, span: Span) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from meterbook.functions.money import BASE, METERED, is_charge, is_discount, net, or_zero, total
 from meterbook.functions.periods import Span
 from meterbook.functions.text import first_that_applies, has_text
-from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date, within
+from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date, window_start, within
 from meterbook.operators import inventory
 from meterbook.operators.accounts import billable_accounts, with_organization
 from meterbook.operators.inventory import ORGANIZATION, POOL, USER
-from meterbook.operators.keyed import having, lookup, narrowed_to, nest
+from meterbook.operators.keyed import FAN_OUT_TILE, fan_out, having, lookup, narrowed_to, nest
 from meterbook.sources.scratch import materialize
 from meterbook.sources.tables import DEDUPLICATED, USAGE_PARTITION, Tables
 
@@ -97,6 +97,22 @@ def owners_to_holders(owned: DataFrame, objects: DataFrame) -> DataFrame:
     return joined.withColumn("holder_id", F.expr("if(is_single, owner_id, org_id)"))
 
 
+def holder_usage(records: DataFrame, objects: DataFrame, by: Keys, track_latest: bool = False) -> DataFrame:
+    """The number of ``records`` and their net ``cost`` per holder, split by the keys in ``by``.
+
+    ``track_latest`` adds the time ``last_metered``.
+    """
+    values = {**by, "cost": net()}
+    measures = [F.sum("records").alias("records"), F.sum("cost").cast(BASE).alias("cost")]
+    if track_latest:
+        values["last_metered"] = F.col("stat_time")
+        measures.append(F.max("last_metered").alias("last_metered"))
+
+    distinct = once(by_owner(records).withColumns(values), "is_single", "owner_id", *values)
+    per_owner = distinct.withColumn("records", F.lit(1)).groupBy(*OWNER, *by).agg(*measures)
+    return owners_to_holders(per_owner, objects).groupBy(*HOLDER, *by).agg(*measures)
+
+
 def account_usage(
     accounts: DataFrame,
     records: DataFrame,
@@ -106,44 +122,52 @@ def account_usage(
     keep_idle: bool = False,
     track_latest: bool = False,
 ) -> DataFrame:
-    """Accounts with the number of their ``records`` and the net ``cost``, split by the keys in ``by``.
+    """Accounts with their ``holder_usage``. Those that share an organization each get all of it.
 
-    Accounts that share an organization each get all of its usage, which is summed only once. With
-    ``keep_idle``, an account without records keeps one row with zeros and null keys. ``track_latest`` adds the
-    time ``last_metered``.
+    With ``keep_idle``, an account without records keeps one row with zeros and null keys.
     """
-    by = by or {}
-    values = {**by, "cost": net()}
-    measures = [F.sum("records").alias("records"), F.sum("cost").cast(BASE).alias("cost")]
-    if track_latest:
-        values["last_metered"] = F.col("stat_time")
-        measures.append(F.max("last_metered").alias("last_metered"))
-
-    accounts = with_holder(accounts, objects)
-    owned = by_owner(records).withColumns(values)
-    distinct = once(owned, "is_single", "owner_id", *values).withColumn("records", F.lit(1))
-    per_owner = distinct.groupBy(*OWNER, *by).agg(*measures)
-    per_holder = owners_to_holders(per_owner, objects).groupBy(*HOLDER, *by).agg(*measures)
-
+    accounts, used = with_holder(accounts, objects), holder_usage(records, objects, by or {}, track_latest)
     how = "left" if keep_idle else "inner"
-    joined = accounts.join(per_holder, HOLDER, how) if by else lookup(accounts, per_holder, HOLDER, how)
+    joined = accounts.join(used, HOLDER, how) if by else lookup(accounts, used, HOLDER, how)
     return joined.withColumns(_idle_as_zero()) if keep_idle else joined
 
 
+def hourly_usage(
+    accounts: DataFrame, records: DataFrame, objects: DataFrame, max_sharing: int = FAN_OUT_TILE
+) -> DataFrame:
+    """``account_usage`` per ``window_start``, for accounts that are a stored table and have their holder.
+
+    Each hour of an organization is repeated for all its accounts. Where more than ``max_sharing`` share one,
+    that is spread over many tasks.
+    """
+    hours = holder_usage(records, objects, {"window_start": window_start()})
+    sharing = accounts.where("holder_id IS NOT NULL AND NOT is_single").groupBy(HOLDER).count()
+    if sharing.where(F.col("count") > max_sharing).isEmpty():
+        return accounts.join(hours, HOLDER)
+    return fan_out(accounts, materialize(hours), HOLDER, tile=max_sharing)
+
+
 def billable_usage(
-    tables: Tables,
-    span: Span | None,
-    by: Keys | None = None,
-    keep_idle: bool = False,
-    billing_type: str | None = None,
+    tables: Tables, span: Span, by: Keys | None = None, keep_idle: bool = False, billing_type: str | None = None
 ) -> DataFrame:
-    """The ``account_usage`` of billable accounts in a span, or at any known time."""
-    records = tables.usage_records
-    records = metered_in(records, span) if span else records.where("stat_time IS NOT NULL")
-    accounts = billable_accounts(tables, billing_type)
+    """The ``account_usage`` of billable accounts in a span."""
+    accounts, records = billable_accounts(tables, billing_type), metered_in(tables.usage_records, span)
     return account_usage(accounts, records, tables.cloud_objects, by, keep_idle=keep_idle)
 
 
+def charged_hours(tables: Tables, span: Span | None = None) -> DataFrame:
+    """The windows, in a span or at any time, in which billable accounts ran up a ``cost``, as a stored table.
+
+    ``product`` wraps the service's product id, so that a missing one is a key like any other.
+    """
+    objects, records = tables.cloud_objects, tables.usage_records
+    accounts = with_holder(billable_accounts(tables), objects)
+    accounts = materialize(accounts.select("link_id", F.struct("product_id").alias("product"), *HOLDER))
+    records = metered_in(records, span) if span else records.where("stat_time IS NOT NULL")
+    hours = hourly_usage(accounts, records, objects).where("cost > 0")
+    return materialize(hours.select("link_id", "product", "window_start", "cost"))
+
+
 def _idle_as_zero() -> Keys:
     return {"records": F.zeroifnull("records"), "cost": or_zero("cost")}
 

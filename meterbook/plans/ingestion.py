@@ -54,7 +54,7 @@ def import_usage(tables: Tables, store: Store) -> DataFrame:
 
 def import_inventory(pages: DataFrame, store: Store) -> DataFrame:
     """Store the objects of ``read_listing_pages`` by kind, with their list position and parent check."""
-    objects = inventory.with_parent_state(materialize(inventory.flatten_pages(pages)))
+    objects = inventory.with_parent_state(materialize(inventory.flatten_pages(materialize(pages))))
     return store.replace(INVENTORY, objects.withColumn("seq", F.col("list_pos")))
 
 

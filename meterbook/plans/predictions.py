@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.periods import WEEK, Span
 from meterbook.models import anomalies, forecast, payment_risk, segments
+from meterbook.operators.usage import charged_hours
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
@@ -42,7 +43,7 @@ def segment_usage(tables: Tables, store: Store) -> DataFrame:
 
 def score_anomalies(tables: Tables, store: Store, span: Span, history_weeks: int = 8) -> DataFrame:
     """Score how unusual each account-hour of the span is, against the weeks before it."""
-    hours = anomalies.charged_hours(tables, Span(span.start - history_weeks * WEEK, span.end))
+    hours = charged_hours(tables, Span(span.start - history_weeks * WEEK, span.end))
     is_history = F.col("window_start") < F.lit(span.start)
     with store.transaction():
         anomalies.fit_usage_norms(hours.where(is_history), store)

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.times import HOUR_SECONDS, floored, shifted, utc_date, window_start
+from meterbook.functions.times import HOUR_SECONDS, floored, shifted, utc_date
 from meterbook.operators import replies, usage
 from meterbook.operators.inventory import USER
-from meterbook.operators.keyed import lookup
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
@@ -105,13 +104,12 @@ def _quantiles(value: Column | str, levels: Mapping[str, float]) -> list[Column]
 def hourly_cost_quantiles(tables: Tables) -> DataFrame:
     """Estimated typical and extreme costs of a charged account-hour, per product."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    hours = usage.billable_usage(tables, None, {"window_start": window_start()}).where("cost > 0")
-    hours = materialize(hours.select(F.struct("product_id").alias("product"), "cost"))
+    hours = usage.charged_hours(tables)
     rough = F.col("cost").cast("double")
     estimates = hours.groupBy("product").agg(F.count("*").alias("account_hours"), *_quantiles(rough, levels))
     # The sketch works in doubles. A second look turns each estimate back into a cost that really occurred.
     return (
-        lookup(hours, estimates, ["product"], "inner")
+        hours.join(materialize(estimates), "product")
         .where(F.array_contains(F.array(*levels), rough))
         .groupBy("product.product_id", "account_hours")
         .agg(*[F.min(F.when(rough == F.col(name), F.col("cost"))).alias(name) for name in levels])

@@ -134,6 +134,8 @@ class Store:
 
     def accumulate(self, table: Output, rows: DataFrame, combine: Sequence[Column]) -> None:
         """Fold ``rows``, one per key, into the stored rows with the aggregates in ``combine``."""
+        if table.by_date and self.has(table):
+            rows = materialize(rows)
         self._merge(table, rows, rows, lambda old: rows.unionByName(old).groupBy(table.locator).agg(*combine))
 
     def compact(self, table: Output) -> None:

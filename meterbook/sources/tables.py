@@ -43,8 +43,10 @@ def read_table(spark: SparkSession, name: str, path: str, file_format: str = "pa
     """
     if file_format in SELF_DESCRIBING_FORMATS:
         parent, _, leaf = str(path).rstrip("/").rpartition("/")
-        modified_at = Folder(spark, parent or ".").modified_at(leaf)
-        _require_columns(name, _stored_columns(spark, str(path), file_format, modified_at))
+        folder = Folder(spark, parent or ".")
+        if not folder.has(leaf):
+            raise FileNotFoundError(f"Table '{name}' is not at {path}")
+        _require_columns(name, _stored_columns(spark, str(path), file_format, folder.modified_at(leaf)))
     reader = spark.read.format(file_format).schema(SCHEMAS[name]).options(**READ_OPTIONS[file_format])
     return reader.load(str(path))
 
@@ -109,6 +111,10 @@ class Tables:
         """The same tables, with some of them swapped for the given DataFrames."""
         return Tables(self.spark, self.folder, self.file_format, **{**self._given, **given})
 
+    def reloaded(self) -> "Tables":
+        """The same tables, with the files that their folder holds by now."""
+        return self.replace()
+
     def updated_from(self, store: Store) -> "Tables":
         """The same tables, but in the version that earlier jobs wrote to ``store`` where there is one."""
         return self.replace(**{name: store.read(name) for name in SCHEMAS if store.has(name)})

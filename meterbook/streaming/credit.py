@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.functions.money import converted
 from meterbook.functions.periods import utc
-from meterbook.functions.times import window_start
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.ordered import running
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
-from meterbook.operators.usage import account_usage
+from meterbook.operators.usage import hourly_usage
 from meterbook.plans.prepaid import NO_SPENDING, prepaid_accounts
+from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
@@ -36,12 +36,16 @@ def debit_credit(
     Balances do not depend on how the stream is cut. With ``suspend``, a service is suspended in the batch
     in which one of its charges leaves the client without credit; a batch's charges count in time order.
     """
-    accounts = materialize(prepaid_accounts(tables).where("rate IS NOT NULL"))
-    clients = tables.billing_clients
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = new_records(batch, store, BALANCES.name)
-        costs = account_usage(accounts, new, tables.cloud_objects, {"window_start": window_start()})
+        current = tables.reloaded()
+        clients = current.billing_clients
+        new, accounts = concurrently(
+            store.spark,
+            lambda: new_records(batch, store, BALANCES.name),
+            lambda: materialize(prepaid_accounts(current).where("rate IS NOT NULL")),
+        )
+        costs = hourly_usage(accounts, new, current.cloud_objects)
         charges = costs.where("cost <> 0").withColumn("amount", converted(-F.col("cost")))
         entries = store.append(ENTRIES, charges.select(*ACCOUNT_COLUMNS, "window_start", "cost", "amount"))
         before = store.read(BALANCES, if_missing=NO_SPENDING)

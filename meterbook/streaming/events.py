@@ -33,7 +33,7 @@ def forward_payments(events: DataFrame, tables: Tables, store: Store, every: str
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        post_payments(tables, store, datetime.now(UTC), batch)
+        post_payments(tables.reloaded(), store, datetime.now(UTC), batch)
 
     return follow(of_kind(events, "invoice_paid"), store, POSTINGS.name, apply, every)
 

@@ -9,7 +9,7 @@ from meterbook.functions.text import first_that_applies
 from meterbook.functions.times import HOUR_SECONDS, billing_month, floored, shifted, utc_date, window_start
 from meterbook.operators.accounts import billable_accounts, with_client
 from meterbook.operators.ranges import covering_span
-from meterbook.operators.usage import RECORD_KEY, account_usage, with_holder
+from meterbook.operators.usage import RECORD_KEY, account_usage, hourly_usage, with_holder
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -34,20 +34,22 @@ def meter_hourly_costs(records: DataFrame, tables: Tables, store: Store, every:
     timeless records go to a side table for the backfill. Windows that net to 0 stay in the table, since
     later records add to their count; ``hourly_ledger`` leaves them out.
     """
-    accounts = with_holder(billable_accounts(tables, "prepaid"), tables.cloud_objects)
-    accounts = materialize(accounts.select("link_id", "server_id", "is_single", "holder_id"))
     deadline = shifted(window_start(), HOUR_SECONDS + ALLOWED_DELAY_SECONDS)
     reason = first_that_applies({"no_time": F.isnull("stat_time"), "late": F.col("stored_at") > deadline})
+    sums = [F.sum("records").alias("records"), total("cost").alias("cost")]
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason)
-        on_time = new.where("reason IS NULL")
-        costs = account_usage(accounts, on_time, tables.cloud_objects, {"window_start": window_start()})
+        current = tables.reloaded()
+        new, accounts = concurrently(
+            store.spark,
+            lambda: new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason),
+            lambda: materialize(with_holder(billable_accounts(current, "prepaid"), current.cloud_objects)),
+        )
+        costs = hourly_usage(accounts, new.where("reason IS NULL"), current.cloud_objects)
         costs = costs.select(*HOURLY_COSTS.key, utc_date("window_start").alias("window_date"), "records", "cost")
-        sums = [F.sum("records").alias("records"), total("cost").alias("cost")]
         concurrently(
             store.spark,
-            lambda: store.accumulate(HOURLY_COSTS, materialize(costs), sums),
+            lambda: store.accumulate(HOURLY_COSTS, costs, sums),
             lambda: store.append(UNCOUNTED_RECORDS, new.where("reason IS NOT NULL")),
         )
 
@@ -61,9 +63,6 @@ def hourly_ledger(store: Store) -> DataFrame:
 
 def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each postpaid account's charges per billing month. A late record counts in its own month."""
-    accounts = with_client(billable_accounts(tables, "postpaid"), tables.billing_clients)
-    accounts = with_holder(accounts, tables.cloud_objects)
-    accounts = materialize(accounts.select("link_id", "server_id", "is_single", "holder_id", "rate"))
     latest_rate = F.max_by("rate", "last_metered")
     combine = [
         F.sum("records").alias("records"),
@@ -75,8 +74,10 @@ def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str
 
     def apply(batch: DataFrame, store: Store) -> None:
         new = new_records(batch, store, ACCRUALS.name)
+        current = tables.reloaded()
+        accounts = with_client(billable_accounts(current, "postpaid"), current.billing_clients)
         by = {"billing_month": billing_month()}
-        charges = account_usage(accounts, new, tables.cloud_objects, by, track_latest=True).select(
+        charges = account_usage(accounts, new, current.cloud_objects, by, track_latest=True).select(
             *ACCRUALS.key,
             "records",
             F.col("cost").alias("base_amount"),
@@ -84,7 +85,7 @@ def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str
             converted("cost").alias("amount"),
             "last_metered",
         )
-        store.accumulate(ACCRUALS, materialize(charges), combine)
+        store.accumulate(ACCRUALS, charges, combine)
 
     return follow(records.where("stat_time IS NOT NULL"), store, ACCRUALS.name, apply, every)
 

@@ -1,92 +1 @@
-from contextlib import contextmanager
-
-import pytest
-
-from meterbook import Store, build_session
-from tests.awkward_tables import awkward_tables
-from tests.books import Books
-from tests.support import write_tables
-
-
-@pytest.fixture(scope="session")
-def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # A zone with an odd offset shows up any result that depends on the session's zone.
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    session = build_session("meterbook tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def books(spark, tmp_path, settings):
-    """Hand-made tables. For a handful of rows, compiling each stage takes longer than it saves."""
-    settings({"spark.sql.codegen.wholeStage": "false"})
-    return Books(spark, tmp_path)
-
-
-@pytest.fixture(scope="session")
-def awkward_rows():
-    return awkward_tables(seed=3)
-
-
-@pytest.fixture(scope="session")
-def awkward(spark, awkward_rows, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("awkward"), **awkward_rows)
-
-
-@pytest.fixture
-def settings(spark):
-    """Change session settings for the rest of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
-@pytest.fixture
-def like_a_cluster(settings):
-    """Treat tiny tables as large ones: broadcast nothing, merge no partitions and split skewed ones."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-
-
-@pytest.fixture
-def stopping_at(monkeypatch):
-    """A block in which the job must fail, as if the machine had stopped, when it comes to write a table."""
-    new_path = Store.new_path
-
-    @contextmanager
-    def block(table):
-        def failing(self, name):
-            if name == table.name:
-                raise OSError("stopped by the test")
-            return new_path(self, name)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Store, "new_path", failing)
-            yield
-
-    return block
+pytest_plugins = ["tests.fixtures", "tests.side_by_side"]

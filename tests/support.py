@@ -4,12 +4,12 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from meterbook import Tables
 from meterbook.functions.periods import utc
 from meterbook.sources.schemas import SCHEMAS
+from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import declared_schema
 
 
@@ -108,19 +109,17 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> int:
 
 
 @contextmanager
-def started_together(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
-    """Run ``check`` in the background for every selected test that uses the requesting fixture.
-
-    It is called with the test's parameters; the futures are keyed by test name. Queries on small tables
-    mostly wait for planning, so several at a time finish much sooner.
-    """
-    tests = [test for test in request.session.items if test.module is request.module]
-    tests = [test for test in tests if request.fixturename in test.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    try:
-        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
-    finally:
-        pool.shutdown(cancel_futures=True)
+def stopping_at(store: Store, table: Output) -> Iterator[None]:
+    """A block in which a job must fail, as if the machine had stopped, when it comes to write the table."""
+    new_path = store.new_path
+
+    def failing(name: str) -> str:
+        if name == table.name:
+            raise OSError("stopped by the test")
+        return new_path(name)
+
+    with mock.patch.object(store, "new_path", failing), pytest.raises(OSError, match="stopped by the test"):
+        yield
 
 
 def final_plan(frame: DataFrame) -> str:

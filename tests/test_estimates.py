@@ -7,12 +7,9 @@ import pytest
 from meterbook import Tables
 from meterbook.queries.sql import with_definitions
 from meterbook.reports import audits, debts, feeds
-from tests.support import connected_groups, data_folder, rows_of, sql_rows
+from tests.support import connected_groups, rows_of, sql_rows
 
-
-@pytest.fixture(params=["typical", "awkward"])
-def tables(request, spark, awkward):
-    return awkward if request.param == "awkward" else Tables(spark, data_folder("sf0.01"))
+ON_BOTH = pytest.mark.parametrize("data", ["typical", "awkward"])
 
 
 def exactly(tables, statement):
@@ -27,7 +24,9 @@ def assert_quantiles(estimates, levels, values):
         assert sum(value <= estimate for value in values) >= (level - 0.005) * len(values)
 
 
-def test_active_resources_are_within_five_percent_even_from_overlapping_loads(tables, store):
+@ON_BOTH
+def test_active_resources_are_within_five_percent_even_from_overlapping_loads(spark, folders, store, data):
+    tables = Tables(spark, folders[data])
     for load in ("record_id % 3 > 0", "record_id % 3 < 2"):
         sketches = feeds.sketch_activity(tables.replace(usage_records=tables.usage_records.where(load)), store)
     counts = exactly(
@@ -42,7 +41,9 @@ def test_active_resources_are_within_five_percent_even_from_overlapping_loads(ta
             assert abs(estimate - count) <= (max(2, 0.05 * count) if count else 0)
 
 
-def test_hourly_cost_quantiles(tables):
+@ON_BOTH
+def test_hourly_cost_quantiles(spark, folders, data):
+    tables = Tables(spark, folders[data])
     costs = exactly(
         tables,
         """SELECT product_id, list(cost) FROM (
@@ -61,7 +62,9 @@ def test_a_cost_quantile_has_more_digits_than_a_double(books):
     assert rows_of(feeds.hourly_cost_quantiles(books.tables()), "string(p50)") == [("12345678.123456789012",)]
 
 
-def test_arrival_lags(tables):
+@ON_BOTH
+def test_arrival_lags(spark, folders, data):
+    tables = Tables(spark, folders[data])
     lags = exactly(
         tables,
         """SELECT server_id, stat_time::DATE, list(floor((epoch_us(stored_at) - epoch_us(stat_time)) / 1e6)::BIGINT)
@@ -72,13 +75,17 @@ def test_arrival_lags(tables):
         assert_quantiles(row[4:], (0.5, 0.95, 0.99), values)
 
 
-def test_heavy_users(tables):
+@ON_BOTH
+def test_heavy_users(spark, folders, data):
+    tables = Tables(spark, folders[data])
     counts = Counter(rows_of(tables.usage_records.where("cloud_user_id IS NOT NULL"), "server_id", "cloud_user_id"))
     expected = sorted((*user, rows) for user, rows in counts.items() if rows >= 0.0015 * counts.total())
     assert rows_of(feeds.heavy_users(tables)) == expected
 
 
-def test_the_review_sample_is_exact_in_size_and_independent_of_row_order(tables):
+@ON_BOTH
+def test_the_review_sample_is_exact_in_size_and_independent_of_row_order(spark, folders, data):
+    tables = Tables(spark, folders[data])
     population = exactly(
         tables,
         """SELECT invoice_id, status, currency_code, total, count(*) OVER (PARTITION BY status, currency_code)
@@ -98,7 +105,9 @@ def test_the_review_sample_is_exact_in_size_and_independent_of_row_order(tables)
     assert sum(ranks) / len(ranks) == pytest.approx(0.5, abs=0.07)
 
 
-def test_client_clusters(tables):
+@ON_BOTH
+def test_client_clusters(spark, folders, data):
+    tables = Tables(spark, folders[data])
     memberships = exactly(
         tables,
         """SELECT client_id, 'self ' || client_id FROM billing_clients

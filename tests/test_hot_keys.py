@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meterbook.operators import keyed
+from meterbook.operators import keyed, usage
+from meterbook.operators.accounts import all_accounts
 from meterbook.operators.graph import components, star_edges
 from meterbook.operators.ordered import numbered, running
 from meterbook.operators.ranges import range_costs
+from meterbook.sources.scratch import materialize
 from tests.support import connected_groups, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -61,6 +63,13 @@ def test_fan_out_equals_a_join_and_spreads_the_large_group(spark, how):
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (3000 / 4,)
 
 
+def test_the_hours_of_a_much_shared_organization_are_the_same_when_spread(awkward):
+    objects = awkward.cloud_objects
+    accounts = materialize(usage.with_holder(all_accounts(awkward), objects).select("link_id", *usage.HOLDER))
+    joined, spread = (usage.hourly_usage(accounts, awkward.usage_records, objects, sharing) for sharing in (999, 3))
+    assert "salt" in final_plan(spread) and rows_of(spread) == rows_of(joined)
+
+
 def test_large_documents_are_continued_in_parts_and_lose_nothing(skewed):
     rows = skewed.where("key IS NOT NULL")
     documents = keyed.nest(rows, ["key"], F.col("id"), "ids", max_items=100)

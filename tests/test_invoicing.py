@@ -6,7 +6,7 @@ from meterbook.operators.accounts import roster
 from meterbook.plans import invoicing as jobs
 from meterbook.queries.sql import sql_for
 from tests.books import MULTI, SINGLE
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, sql_rows, stopping_at
 
 RUN = utc("2024-02-01 01:00")
 STATISTICS = {
@@ -50,7 +50,7 @@ def test_an_invoice_has_a_header_a_described_item_and_an_unconverted_base_amount
     ]
 
 
-def test_held_accounts_are_reported_and_billed_later_without_billing_anyone_twice(books, store, stopping_at):
+def test_held_accounts_are_reported_and_billed_later_without_billing_anyone_twice(books, store):
     books.client(2, rate=None)
     books.account(1)
     books.account(2, client_id=2)
@@ -61,7 +61,7 @@ def test_held_accounts_are_reported_and_billed_later_without_billing_anyone_twic
     books.reply(3, None, http_code=503)
     books.reply(4, {"user_stat": {"total_cost": -5}})
     tables = books.tables()
-    with stopping_at(jobs.BASE_AMOUNTS):
+    with stopping_at(store, jobs.BASE_AMOUNTS):
         jobs.invoice_month(tables, store, RUN)
     assert rows_of(jobs.invoice_month(tables, store, RUN), "link_id") == [(1,)]
     assert rows_of(store.read(jobs.HELD), "link_id", "hold_reason") == [(2, "no_rate"), (3, "no_answer")]

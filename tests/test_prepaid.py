@@ -2,13 +2,14 @@ from datetime import datetime
 
 import pytest
 
+from meterbook import Store
 from meterbook.functions.periods import utc
 from meterbook.plans import prepaid as jobs
 from meterbook.plans.outputs import SERVICES
 from meterbook.plans.prepaid import CHECKPOINTS, CLIENT_CREDIT, CREDIT_ENTRIES, LEDGER, meter_prepaid
 from meterbook.queries.prepaid import prepaid_hourly_metering
 from meterbook.queries.sql import sql_for
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, stopping_at
 
 
 def at(clock: str) -> datetime:
@@ -44,7 +45,7 @@ def test_the_charge_that_uses_up_the_credit_suspends_and_later_hours_are_still_c
 
 
 @pytest.mark.parametrize("stop", [CREDIT_ENTRIES, CHECKPOINTS], ids=lambda table: table.name)
-def test_a_reread_window_is_charged_only_its_difference_even_after_a_stop(books, store, stopping_at, stop):
+def test_a_reread_window_is_charged_only_its_difference_even_after_a_stop(books, store, stop):
     books.account(1, "prepaid")
     books.account(2, "prepaid")
     books.record(at("04:30"), 9, cloud_user_id=1, stored_at=at("06:45"))
@@ -55,7 +56,7 @@ def test_a_reread_window_is_charged_only_its_difference_even_after_a_stop(books,
     tables = books.tables()
 
     meter_prepaid(tables, store, at("06:30"))
-    with stopping_at(stop):
+    with stopping_at(store, stop):
         meter_prepaid(tables, store, at("07:30"))
     entries = meter_prepaid(tables, store, at("07:30"))
     assert rows_of(entries, "link_id", "amount", "balance") == [(1, -3, 88), (2, 7, 95)]
@@ -136,6 +137,16 @@ def test_reported_hours_are_charged_once_and_never_past_a_missing_one(books, sto
     assert rows_of(store.read(CHECKPOINTS), "last_check") == [(at("04:10"),)]
 
 
+def test_two_runs_leave_the_same_books_as_one_when_no_record_is_late(spark, awkward, store):
+    tables = awkward.replace(usage_records=awkward.usage_records.where("stored_at <= stat_time"))
+    at_once = Store.temporary(spark)
+    meter_prepaid(tables, at_once, utc("2024-01-31 01:00"))
+    for run_at in ("2024-01-17 12:30", "2024-01-31 01:00"):
+        meter_prepaid(tables, store, utc(run_at))
+    for table in (LEDGER, CLIENT_CREDIT, CHECKPOINTS):
+        assert rows_of(store.read(table)) == rows_of(at_once.read(table))
+
+
 def test_balances_are_right_when_a_client_spans_many_blocks(spark, awkward, like_a_cluster):
     entries = prepaid_hourly_metering(spark, awkward.folder)
     assert_matches_sql(entries, awkward.folder, sql_for("prepaid_hourly_metering"))

@@ -4,7 +4,7 @@ from meterbook.plans.day_close import close_billing_day
 from meterbook.plans.outputs import INVOICE_ITEMS, SERVICES
 from meterbook.plans.prepaid import CREDIT_ENTRIES
 from tests.books import SINGLE
-from tests.support import rows_of
+from tests.support import rows_of, stopping_at
 
 RUN = utc("2024-02-01 01:00")
 
@@ -72,7 +72,7 @@ def test_holds_block_suspension_only_and_the_switches_do_not_cover_trials(books,
     assert statuses(store) == {1: "Active", 2: "Active", 3: "Terminated", 4: "Terminated", 5: "Terminated"}
 
 
-def test_a_stopped_day_goes_on_after_its_last_finished_stage(books, store, stopping_at):
+def test_a_stopped_day_goes_on_after_its_last_finished_stage(books, store):
     books.account(1, "prepaid")
     books.record("2024-01-15", 500, cloud_user_id=1)
     books.event("invoice_paid", invoice_id=books.invoice(1, "Paid"))
@@ -80,7 +80,7 @@ def test_a_stopped_day_goes_on_after_its_last_finished_stage(books, store, stopp
     books.invoice(2, "Unpaid")
     tables = books.tables()
 
-    with stopping_at(jobs.COLLECTION_COUNTS):
+    with stopping_at(store, jobs.COLLECTION_COUNTS):
         close_billing_day(tables, store, utc("2024-01-31 01:00"))
     assert statuses(store) == {1: "Active", 2: "Active"}
     finished = {table: store.read(table).inputFiles() for table in (CREDIT_ENTRIES.name, jobs.POSTINGS.name)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook import Store
 from meterbook.sources.store import ConcurrentRunError, Output
-from tests.support import rows_of
+from tests.support import rows_of, stopping_at
 
 PLAIN = Output("plain", key=["id"])
 DATED = Output("dated", key=["id"], by_date="day")
@@ -54,8 +54,8 @@ def test_a_transaction_is_invisible_until_it_ends_and_old_readers_keep_their_tab
     assert rows_of(old, "value") == [(1,)]
 
 
-def test_a_failed_transaction_leaves_nothing(store, frame, stopping_at):
-    with stopping_at(DATED), store.transaction():
+def test_a_failed_transaction_leaves_nothing(store, frame):
+    with stopping_at(store, DATED), store.transaction():
         store.replace(PLAIN, frame({11: 1}))
         store.replace(DATED, frame({11: 1}))
     with pytest.raises(KeyError, match="plain"):

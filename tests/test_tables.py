@@ -9,7 +9,7 @@ from meterbook.plans.outputs import SERVICES
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from meterbook.sources.tables import SchemaError
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 
 
 def test_a_missing_column_is_reported_by_name(spark, awkward, tmp_path):
@@ -20,6 +20,18 @@ def test_a_missing_column_is_reported_by_name(spark, awkward, tmp_path):
         awkward.replace(billing_clients=awkward.billing_clients.drop("rate"))
 
 
+def test_a_missing_table_is_reported_by_name(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="'services' is not at"):
+        Tables(spark, str(tmp_path)).services.count()
+
+
+def test_reloaded_tables_see_a_new_export(spark, tmp_path):
+    tables = write_tables(spark, tmp_path)
+    assert tables.services.isEmpty()
+    write_tables(spark, tmp_path, services=[{"service_id": 1}])
+    assert tables.reloaded().services.count() == 1
+
+
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
 def test_other_file_formats_round_trip(spark, awkward, tmp_path, file_format):
     writer = awkward.invoices.write.format(file_format)
