@@ -94,7 +94,7 @@ class Store:
         """Whether the table has been written."""
         return self.note(_name_of(table)) is not None
 
-    def read(self, table: Output | str, if_missing: str | StructType | None = None) -> DataFrame:
+    def read(self, table: Output | str, if_missing: str | None = None) -> DataFrame:
         """The table's current rows; if it was never written, no rows of the schema ``if_missing``."""
         name = _name_of(table)
         entry = self.note(name)
@@ -102,16 +102,16 @@ class Store:
             return self._load(name, entry, entry["folders"])
         if if_missing is None:
             raise KeyError(f"No table '{name}' has been written to {self.root}")
-        return self._no_rows(StructType.fromDDL(if_missing) if isinstance(if_missing, str) else if_missing)
+        return self._no_rows(StructType.fromDDL(if_missing))
 
     def replace(self, table: Output, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Like all writes, returns the rows as they were written."""
+        """Make ``rows`` the whole table. Returns them as they were written."""
         return self._write(table, rows, kept=[])
 
     def append(self, table: Output, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. Returns them as they were written."""
         with self.transaction():
-            return self._write(table, rows, kept=(self.note(table.name) or {}).get("folders", []))
+            return self._write(table, rows, kept=self._folders_of(table))
 
     def insert(self, table: Output, rows: DataFrame) -> DataFrame:
         """Add, and return, those of ``rows`` whose key the table does not hold yet."""
@@ -148,13 +148,17 @@ class Store:
 
         They are only listed. Remove them when no job is running, since a running one may read or fill them.
         """
-        in_use = {folder.partition("/")[0] for folder in self.note(table.name)["folders"]}
-        return [f"{self.root}/{table.name}/{name}" for name in self._folder.names_in(table.name) if name not in in_use]
+        in_use = {folder.partition("/")[0] for folder in self._folders_of(table)}
+        present = self._folder.names_in(table.name) if self._folder.has(table.name) else []
+        return [f"{self.root}/{table.name}/{name}" for name in present if name not in in_use]
 
     def new_path(self, name: str) -> str:
         """An unused path under ``<root>/<name>``."""
         return f"{self.root}/{name}/write=w{uuid.uuid4().hex}"
 
+    def _folders_of(self, table: Output) -> list[str]:
+        return self.note(table.name)["folders"] if self.has(table) else []
+
     def _merge(
         self, table: Output, rows: DataFrame, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]
     ) -> None:

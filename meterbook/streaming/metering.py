@@ -31,8 +31,8 @@ def meter_hourly_costs(records: DataFrame, tables: Tables, store: Store, every:
     """Keep an hourly ledger of prepaid accounts from the records stored within an hour of their window's end.
 
     Lateness is read from a record's own two times, so it does not depend on how the stream is cut. Late and
-    timeless records go to a side table for the backfill. Windows that net to 0 stay in the table, since
-    later records add to their count; ``hourly_ledger`` leaves them out.
+    timeless records go to a side table. Windows that net to 0 stay in the ledger's table, since later
+    records add to their count; ``hourly_ledger`` leaves them out.
     """
     deadline = shifted(window_start(), HOUR_SECONDS + ALLOWED_DELAY_SECONDS)
     reason = first_that_applies({"no_time": F.isnull("stat_time"), "late": F.col("stored_at") > deadline})
