@@ -17,9 +17,10 @@ from meterbook.functions.times import utc_date
 from meterbook.operators import replies, usage
 from meterbook.operators.accounts import with_group
 from meterbook.operators.inventory import ORGANIZATION
-from meterbook.operators.keyed import fan_out, lookup
+from meterbook.operators.keyed import fan_out
 from meterbook.operators.usage import HOLDER
 from meterbook.sources.schemas import CLOUD
+from meterbook.sources.scratch import materialize
 
 # An organization with more charged pools gets them as attachment rows instead of description lines.
 MAX_DESCRIBED_POOLS = 10_000
@@ -59,21 +60,22 @@ def with_reported_usage(
     )
 
 
+def with_oversized_flag(pool_costs: DataFrame, max_described_pools: int = MAX_DESCRIBED_POOLS) -> DataFrame:
+    """Add ``is_oversized``: whether the pool's organization has too many charged pools to describe in one text."""
+    counts = pool_costs.where("cost <> 0").groupBy(ORGANIZATION).count()
+    oversized = counts.where(F.col("count") > max_described_pools).selectExpr(*ORGANIZATION, "true AS is_oversized")
+    return pool_costs.join(materialize(oversized), ORGANIZATION, "left").fillna(False, ["is_oversized"])
+
+
 def with_metered_usage(
-    roster: DataFrame,
-    user_records: DataFrame,
-    pool_costs: DataFrame,
-    objects: DataFrame,
-    max_described_pools: int = MAX_DESCRIBED_POOLS,
+    roster: DataFrame, user_records: DataFrame, pool_costs: DataFrame, objects: DataFrame
 ) -> DataFrame:
-    """Add sums of metered records: a line per metric of a user, or per pool of an organization."""
+    """Add sums of metered records: a line per metric of a user, or per pool of ``with_oversized_flag``."""
     users = usage.user_usage(usage.user_metrics(user_records))
 
-    oversized = _oversized(pool_costs, max_described_pools).withColumn("is_oversized", F.lit(True))
-    described = F.when(F.isnull("is_oversized") & (F.col("cost") != 0), F.struct("vdc_id", "cost"))
+    described = F.when(F.expr("cost <> 0 AND NOT is_oversized"), F.struct("vdc_id", "cost"))
     organizations = (
-        lookup(pool_costs, oversized, ORGANIZATION)
-        .where("org_id IS NOT NULL")
+        pool_costs.where("org_id IS NOT NULL")
         .groupBy(*ORGANIZATION, "is_oversized")
         .agg(total("cost").alias("cost"), F.sort_array(F.collect_list(described)).alias("pools"))
     )
@@ -92,20 +94,11 @@ def with_metered_usage(
     return usage.with_holder(roster, objects).join(metered, HOLDER, "left").withColumn("is_answered", F.lit(True))
 
 
-def _oversized(pool_costs: DataFrame, max_described_pools: int) -> DataFrame:
-    counts = pool_costs.where("cost <> 0").groupBy(ORGANIZATION).count()
-    return counts.where(F.col("count") > max_described_pools).drop("count")
-
-
-def undescribed_pools(pool_costs: DataFrame, max_described_pools: int = MAX_DESCRIBED_POOLS) -> DataFrame:
-    """The charged pools of organizations that have too many of them to describe in one text."""
-    return lookup(pool_costs.where("cost <> 0"), _oversized(pool_costs, max_described_pools), ORGANIZATION, "left_semi")
-
-
 def pool_attachments(invoices: DataFrame, pools: DataFrame) -> DataFrame:
-    """A row per invoice and each of the given pools that it covers."""
+    """A row per invoice and each of the given pools that it charges for."""
     multi = invoices.where("NOT is_single").select("invoice_key", *ORGANIZATION, "rate")
-    return fan_out(multi, pools, ORGANIZATION).select("invoice_key", "vdc_id", converted("cost").alias("amount"))
+    charged = fan_out(multi, pools.where("cost <> 0"), ORGANIZATION)
+    return charged.select("invoice_key", "vdc_id", converted("cost").alias("amount"))
 
 
 def invoice_description(period: BillingPeriod, labels: Mapping[str, str] = METRIC_LABELS) -> Column:

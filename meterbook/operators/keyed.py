@@ -33,10 +33,10 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], c
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows whose key may be hot to a summary that was just aggregated by the same key.
+    """Join rows whose key may be hot to a summary that was just aggregated or joined by the same key.
 
     Spark splits a hot partition only if both sides of the join come straight from a shuffle. A plain
-    join would reuse the aggregate's partitioning and leave the whole key to one task.
+    join would reuse the summary's partitioning and leave the whole key to one task.
     """
     return rows.join(summary.hint("rebalance"), list(on), how)
 
@@ -110,9 +110,10 @@ def nest(
     """
     items = rows.select(*keys, item.alias(name))
     parts = F.ceil(F.count("*") / max_items).cast("int")
-    large = items.groupBy(*keys).agg(parts.alias("parts")).where("parts > 1")
+    # Once written, this list is known to be small, so the items are not shuffled by their bare key to meet it.
+    large = materialize(items.groupBy(*keys).agg(parts.alias("parts")).where("parts > 1"))
     return (
-        lookup(items, large, keys)
+        items.join(large, list(keys), "left")
         .fillna(1, ["parts"])
         .groupBy(*keys, (F.pmod(F.hash(name), "parts") + 1).alias("part"), "parts")
         .agg(F.sort_array(F.collect_list(name)).alias(name))

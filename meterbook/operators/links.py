@@ -12,6 +12,7 @@ from meterbook.operators.inventory import USER
 from meterbook.operators.keyed import lacking, lookup
 from meterbook.operators.ordered import numbered
 from meterbook.operators.products import link_billing_type
+from meterbook.sources.scratch import materialize
 from meterbook.sources.tables import Tables
 
 LINK_COLUMNS = ["service_id", "client_id", "server_id", "cloud_user_id", "billing_type"]
@@ -62,7 +63,7 @@ def link_requests(tables: Tables) -> DataFrame:
         },
         otherwise="linked",
     )
-    settled = with_claims(requests, tables.account_links, F.col("is_listed"), EVENT_ORDER)
+    settled = with_claims(materialize(requests), tables.account_links, F.col("is_listed"), EVENT_ORDER)
     return settled.select(*EVENT_ORDER, outcome.alias("outcome"), *LINK_COLUMNS, "login")
 
 

@@ -16,7 +16,7 @@ from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floored, shi
 from meterbook.operators import replies, usage
 from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.inventory import USER
-from meterbook.operators.keyed import first_per_key
+from meterbook.operators.keyed import first_per_key, lookup
 from meterbook.operators.ordered import running
 
 # State is kept per client and cloud user rather than per link, so that relinking rewrites no history.
@@ -135,7 +135,7 @@ def running_balance(entries: DataFrame, opening: DataFrame) -> DataFrame:
     """
     totals = entries.groupBy("client_id", *BILLING_ORDER, "link_id").agg(total("amount", CONVERTED).alias("sum"))
     turns = running(totals, ["client_id"], BILLING_ORDER, {"before": (F.sum, F.col("sum"))}, include_current=False)
-    starts = turns.join(opening, "client_id").select(
+    starts = lookup(turns, opening, ["client_id"], "inner").select(
         "link_id", balance_after(or_zero("before", CONVERTED)).cast(CONVERTED).alias("start")
     )
     hours = Window.partitionBy("link_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)

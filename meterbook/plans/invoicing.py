@@ -62,7 +62,7 @@ def invoice_range(
     pool_costs = _pool_costs(tables, period, client_id)
     with store.transaction():
         issued = _issue(store, _metered_drafts(tables, period, pool_costs, client_id, labels))
-        undescribed = invoicing.undescribed_pools(pool_costs)
+        undescribed = pool_costs.where("is_oversized")
         if not undescribed.isEmpty():
             store.append(ATTACHMENTS, invoicing.pool_attachments(issued, undescribed))
     return issued
@@ -127,7 +127,7 @@ def _pool_costs(tables: Tables, period: BillingPeriod, client_id: int | None) ->
     if client_id is not None:
         pools = organization_pools(billable_accounts(tables, "postpaid", client_id), tables.cloud_objects)
         records = narrowed_to(records, pools, POOL)
-    return materialize(usage.pool_costs(records, tables.cloud_objects))
+    return invoicing.with_oversized_flag(materialize(usage.pool_costs(records, tables.cloud_objects)))
 
 
 def _metered_drafts(

@@ -10,6 +10,7 @@ from meterbook.functions.money import converted
 from meterbook.functions.periods import utc
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import BILLING_ORDER
+from meterbook.operators.keyed import lookup
 from meterbook.operators.ordered import running
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
 from meterbook.operators.usage import hourly_usage
@@ -58,7 +59,7 @@ def debit_credit(
 
 def _suspensions(entries: DataFrame, opening: DataFrame) -> DataFrame:
     debited = running(entries, ["client_id"], CHARGE_ORDER, {"so_far": (F.sum, F.col("amount"))})
-    charges = debited.where("amount < 0").join(opening, "client_id")
+    charges = lookup(debited.where("amount < 0"), opening, ["client_id"], "inner")
     charges = charges.withColumn("balance", prepaid.balance_after(F.col("so_far")))
     exhausted = prepaid.credit_exhaustion(charges, CHARGE_ORDER)
-    return exhausted.join(opening.drop("spent"), "client_id").select(*exhausted.columns, "credit")
+    return lookup(exhausted, opening, ["client_id"], "inner").select(*exhausted.columns, "credit")

@@ -102,6 +102,13 @@ def test_range_costs_equal_testing_every_point_against_every_range(spark, max_jo
     assert rows_of(costs, "id", "machine", "records", "cost") == rows_of(expected)
 
 
+def test_the_points_of_a_hot_owner_are_split_even_without_the_recommended_settings(spark, skewed, settings):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    points = skewed.selectExpr("key", "timestamp_seconds(id) AS time", "value AS cost")
+    ranges = spark.range(9).selectExpr("id AS key", "timestamp(0) AS range_start", "timestamp(id + 9999) AS range_end")
+    assert "skew=true" in final_plan(range_costs(ranges, lambda _: points, ["key"]))
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chance = random.Random(1)
     chain = [(node + step, f"link {node}") for node in range(300) for step in (0, 1)]

@@ -127,12 +127,12 @@ def test_nothing_is_invoiced_unless_since_precedes_till(books, store):
 
 def test_too_many_pools_for_one_text_become_attachments(books):
     tables = metered_books(books)
-    costs = usage.pool_costs(tables.usage_records, tables.cloud_objects)
-    accounts = invoicing.with_metered_usage(roster(tables), tables.usage_records, costs, tables.cloud_objects, 1)
+    costs = invoicing.with_oversized_flag(usage.pool_costs(tables.usage_records, tables.cloud_objects), 1)
+    accounts = invoicing.with_metered_usage(roster(tables), tables.usage_records, costs, tables.cloud_objects)
     invoices = invoicing.draft_invoices(accounts, billing_period(RUN), {}).where("link_id = 2")
     ((amount, text),) = rows_of(invoices, "amount", "description")
     assert amount == 12 and text.endswith("UTC\ntotal_cost: 12\nvdcs: 12")
-    attachments = invoicing.pool_attachments(invoices, invoicing.undescribed_pools(costs, 1))
+    attachments = invoicing.pool_attachments(invoices, costs.where("is_oversized"))
     assert rows_of(attachments, "vdc_id", "amount") == [(9, 4), (10, 8)]
 
 
