@@ -36,6 +36,11 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name."""
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a small text file appear all at once. Returns False if the name is already taken."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
