@@ -1,44 +1,21 @@
-"""The English names under which invoices print the cloud's metrics."""
+"""The words that invoices print."""
 
+from dataclasses import dataclass
+
+from meterbook.functions.periods import LOCAL_TIME_FORMAT
+
+# The printed names of the commonest metrics. Any other shows its own name unless the caller labels it.
 METRIC_LABELS = {
     "vm_cost": "Virtual Servers Cost",
     "backup_cost": "Backups Cost",
-    "monit_cost": "Autoscaling monitor Fee",
-    "storage_disk_size_cost": "Storage Disks Size Cost",
-    "template_cost": "Templates Cost",
-    "backup_count_cost": "Backup Zones Backups Cost",
-    "backup_disk_size_cost": "Backup Disk Size Cost",
-    "template_count_cost": "Backup Zones Templates Cost",
-    "template_disk_size_cost": "Backup Zones Template Disk Cost",
-    "customer_network_cost": "Customer Network Cost",
-    "edge_group_cost": "CDN Edge Group Cost",
     "total_cost": "Total Cost",
-    "vm_discount_due_to_free": "Virtual Servers Discount Due To Free",
-    "user_resources_cost": "User Resources Cost",
-    "user_resources_discount_due_to_free": "User Resources Discount Due To Free",
-    "monthly_discount_due_to_free": "Monthly Discount Due To Free",
-    "total_discount_due_to_free": "Total Discount Due To Free",
-    "total_cost_with_discount": "Total Cost With Discount",
-    "backup_discount_due_to_free": "Backup Discount Due To Free",
-    "template_discount_due_to_free": "Template Discount Due To Free",
-    "template_iso_cost": "Template ISO Cost",
-    "storage_disk_size_discount_due_to_free": "Storage Disk Size Discount Due To Free",
-    "backup_count_discount_due_to_free": "Backup Count Discount Due To Free",
-    "backup_disk_size_discount_due_to_free": "Backup Disk Size Discount Due To Free",
-    "template_count_discount_due_to_free": "Template Count Discount Due To Free",
-    "template_disk_size_discount_due_to_free": "Template Disk Size Discount Due To Free",
-    "recovery_point_cost": "Recovery Point Cost",
-    "recovery_point_discount_due_to_free": "Recovery Point Discount Due To Free",
-    "recovery_point_size_cost": "Recovery Point Size Cost",
-    "recovery_point_size_discount_due_to_free": "Recovery Point Size Discount Due To Free",
-    "autoscale_cost": "Autoscale Cost",
-    "autoscale_discount_due_to_free": "Autoscale Discount Due To Free",
-    "acceleration_cost": "Acceleration Cost",
-    "acceleration_discount_due_to_free": "Acceleration Discount Due To Free",
-    "ova_count_cost": "Ova Count Cost",
-    "ova_count_discount_due_to_free": "OVA Count Discount Due To Free",
-    "ova_size_cost": "OVA Size Cost",
-    "ova_size_discount_due_to_free": "OVA Size Discount Due To Free",
-    "backup_resource_usage_cost": "Backup Resource Usage Cost",
-    "backup_resource_usage_discount_due_to_free": "Backup Resource Usage Discount Due To Free",
 }
+
+
+@dataclass(frozen=True)
+class Wording:
+    """The two headings of an item's description, and the ``strftime`` format of its period."""
+
+    product: str = "Product: "
+    period: str = "Period: "
+    time_format: str = LOCAL_TIME_FORMAT

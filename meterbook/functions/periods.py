@@ -97,10 +97,9 @@ class BillingPeriod:
         """The local date of the run."""
         return local_date(self.run_at, self.zone)
 
-    @property
-    def label(self) -> str:
+    def label(self, time_format: str = LOCAL_TIME_FORMAT) -> str:
         """The period as invoices print it."""
-        bounds = f"{self.since:{LOCAL_TIME_FORMAT}} - {self.till:{LOCAL_TIME_FORMAT}}"
+        bounds = f"{self.since:{time_format}} - {self.till:{time_format}}"
         return f"{bounds} {zone_label(self.run_at, self.zone)}"
 
     def _snapped(self, local: datetime) -> datetime:

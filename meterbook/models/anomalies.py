@@ -1,10 +1,11 @@
 """Unusual hours of use, so that faulty metering or abuse is caught before it is charged.
 
-Hourly costs are compared on a log scale, where "five times the usual" is the same distance for a small
-account as for a large one. The norm is a median and a quartile range, which past incidents hardly move.
+Hourly costs are compared on a signed log scale, where "five times the usual" is the same distance for a small
+account as for a large one, and refunds lie beyond zero. The norm is a median and a quartile range, which past
+incidents hardly move. Downwards, it allows for the free hours and small corrections that an account often has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.text import first_that_applies
@@ -15,18 +16,29 @@ ACCOUNT_NORMS = Output("account_usage_norms")
 PRODUCT_NORMS = Output("product_usage_norms")
 
 MIN_HISTORY_HOURS = 8
-# The quartile range of a normal distribution, in standard deviations.
+# The quartile range of a normal distribution, and the depth of its second percentile, in standard deviations.
 QUARTILE_RANGE = 1.349
+LOW_PERCENTILE_DEPTH = 2.054
 # The least spread assumed, so that a perfectly steady account is not flagged for starting a second machine.
 MIN_SPREAD = 0.4
 ANOMALY_SCORE = 3.5
+# The scale is logarithmic above this amount of base currency, and runs straight through zero below it.
+NEGLIGIBLE_COST = 0.001
+
+
+def _level() -> Column:
+    return F.signum("cost") * F.asinh(F.abs("cost").cast("double") / NEGLIGIBLE_COST)
 
 
 def fit_usage_norms(hours: DataFrame, store: Store) -> None:
-    """Learn the usual cost of ``charged_hours`` and its spread, and store them per account and per product."""
-    quartiles = F.percentile_approx(F.log("cost"), [0.25, 0.5, 0.75], 1000)
-    spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_RANGE, F.lit(MIN_SPREAD))
-    norm = F.struct(quartiles[1].alias("level"), spread.alias("spread"), F.count("*").alias("hours"))
+    """Learn the usual cost of ``metered_hours`` and its spread, and store them per account and per product."""
+    quantiles = F.percentile_approx(_level(), [0.02, 0.25, 0.5, 0.75], 1000)
+    low, lower, level, upper = (quantiles[index] for index in range(4))
+    spread = F.greatest((upper - lower) / QUARTILE_RANGE, F.lit(MIN_SPREAD))
+    spread_below = F.greatest(spread, (level - low) / LOW_PERCENTILE_DEPTH)
+    norm = F.struct(
+        level.alias("level"), spread.alias("spread"), spread_below.alias("spread_below"), F.count("*").alias("hours")
+    )
     accounts = hours.groupBy("link_id").agg(norm.alias("own")).where(F.col("own.hours") >= MIN_HISTORY_HOURS)
     with store.transaction():
         concurrently(
@@ -37,13 +49,17 @@ def fit_usage_norms(hours: DataFrame, store: Store) -> None:
 
 
 def score_hours(hours: DataFrame, store: Store) -> DataFrame:
-    """Score each hour by how many spreads its cost lies above the norm; cheap hours score below 0.
+    """Score each hour by how many spreads its cost lies above or below the norm, and flag both extremes.
 
+    A refund is at least as unusual as a charge of its size would be.
     An account with too little history is judged by its product; ``basis`` says which, or 'none' for a score
     of 0 where neither is known.
     """
     norm = F.coalesce("own", "peers")
-    score = F.zeroifnull((F.log("cost") - norm["level"]) / norm["spread"])
+    distance = _level() - norm["level"]
+    excess_refund = F.when(F.col("cost") < 0, (F.abs(norm["level"]) + _level()) / norm["spread"])
+    below = F.least(distance / norm["spread_below"], excess_refund)
+    score = F.zeroifnull(F.when(distance >= 0, distance / norm["spread"]).otherwise(below))
     basis = first_that_applies({"account": F.isnotnull("own"), "product": F.isnotnull("peers")}, otherwise="none")
     return (
         hours.join(store.read(ACCOUNT_NORMS), "link_id", "left")
@@ -52,9 +68,9 @@ def score_hours(hours: DataFrame, store: Store) -> DataFrame:
             "link_id",
             "window_start",
             "cost",
-            F.exp(norm["level"]).alias("usual_cost"),
+            (F.sinh(norm["level"]) * NEGLIGIBLE_COST).alias("usual_cost"),
             basis.alias("basis"),
             score.alias("score"),
-            (score >= ANOMALY_SCORE).alias("is_anomaly"),
+            (F.abs(score) >= ANOMALY_SCORE).alias("is_anomaly"),
         )
     )

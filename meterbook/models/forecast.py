@@ -17,19 +17,22 @@ from meterbook.sources.store import Store
 from meterbook.sources.tables import Tables
 
 MODEL = "spend_forecast_model"
-HISTORY_WEEKS = 6
+LAG_WEEKS = 6
 REWEIGHTINGS = 4
 # Errors below this amount of base currency all weigh the same, which keeps the weights finite.
 SMALLEST_ERROR = 0.05
 
 
-def weekly_costs(tables: Tables, week_start: datetime) -> DataFrame:
+def weekly_costs(tables: Tables, week_start: datetime, lag_weeks: int = LAG_WEEKS) -> DataFrame:
     """Each billable account's costs as a list of ``weeks``, newest first.
 
-    Position 0 is the week from ``week_start``, as far as it is known, and position k the k-th before it.
+    Position 0 is the week from ``week_start``, as far as it is known, and position k the k-th before it. The
+    list reaches back far enough to give last week ``lag_weeks`` of history.
     """
+    if lag_weeks < 1:
+        raise ValueError("A forecast needs at least one week to go by.")
     end = utc(week_start) + WEEK
-    count = HISTORY_WEEKS + 2
+    count = lag_weeks + 2
     weeks_ago = F.floor((F.unix_seconds(F.lit(end)) - 1 - F.unix_seconds("stat_time")) / (7 * DAY_SECONDS))
     costs = billable_usage(tables, Span(end - count * WEEK, end), {"ago": weeks_ago}, keep_idle=True)
     weeks = F.array(*[total(F.when(F.col("ago") == ago, F.col("cost"))) for ago in range(count)])
@@ -38,10 +41,11 @@ def weekly_costs(tables: Tables, week_start: datetime) -> DataFrame:
 
 def _summaries(target: int) -> list[Column]:
     """The median, mean and latest of the weeks before position ``target``."""
-    history = [F.col("weeks")[target + ago].cast("double") for ago in range(1, HISTORY_WEEKS + 1)]
-    ranked = F.sort_array(F.array(*history))
-    median = (ranked[(HISTORY_WEEKS - 1) // 2] + ranked[HISTORY_WEEKS // 2]) / 2
-    return [median, sum(history) / HISTORY_WEEKS, history[0]]
+    lags = F.size("weeks") - 2
+    history = F.slice(F.col("weeks").cast("array<double>"), target + 2, lags)
+    ranked = F.sort_array(history)
+    median = (ranked[F.shiftright(lags - 1, 1)] + ranked[F.shiftright(lags, 1)]) / 2
+    return [median, F.aggregate(history, F.lit(0.0), lambda so_far, cost: so_far + cost) / lags, history[0]]
 
 
 def fit_forecast(weekly: DataFrame, store: Store) -> None:

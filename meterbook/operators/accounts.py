@@ -44,6 +44,11 @@ def is_billable() -> Column:
     return F.col("status").isin(*BILLABLE_STATUSES)
 
 
+def of_client(client_id: int | None) -> Column:
+    """Whether a row belongs to the given client; true for all rows if none is given."""
+    return F.lit(True) if client_id is None else F.col("client_id") == client_id
+
+
 def billable_accounts(tables: Tables, billing_type: str | None = None, client_id: int | None = None) -> DataFrame:
     """The accounts that are billed, optionally of one client or one billing type.
 
@@ -54,9 +59,7 @@ def billable_accounts(tables: Tables, billing_type: str | None = None, client_id
         if billing_type not in BILLING_TYPES:
             raise ValueError(f"The billing type must be one of {BILLING_TYPES}, not {billing_type!r}")
         accounts = accounts.where(F.col("billing_type") == billing_type)
-    if client_id is not None:
-        accounts = accounts.where(F.col("client_id") == client_id)
-    return accounts
+    return accounts.where(of_client(client_id))
 
 
 def main_accounts(accounts: DataFrame) -> DataFrame:

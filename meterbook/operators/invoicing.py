@@ -5,25 +5,20 @@ the same columns to the roster: ``base_amount``, an ordered list of ``metrics``
 """
 
 from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.labels import METRIC_LABELS
-from meterbook.functions.money import converted, plain_decimal, total
-from meterbook.functions.periods import BillingPeriod
+from meterbook.functions.labels import Wording
+from meterbook.functions.money import converted, is_charge, is_discount, net, plain_decimal, total
+from meterbook.functions.periods import BillingPeriod, Span
 from meterbook.functions.text import first_that_applies, translated
-from meterbook.functions.times import utc_date
+from meterbook.functions.times import utc_date, utc_text, within
 from meterbook.operators import replies, usage
 from meterbook.operators.accounts import with_group
-from meterbook.operators.inventory import ORGANIZATION
-from meterbook.operators.keyed import fan_out
-from meterbook.operators.usage import HOLDER
+from meterbook.operators.usage import HOLDER, OWNER
 from meterbook.sources.schemas import CLOUD
-from meterbook.sources.scratch import materialize
-
-# An organization with more charged pools gets them as attachment rows instead of description lines.
-MAX_DESCRIBED_POOLS = 10_000
 
 POOLS_METRIC = "vdcs"
 
@@ -60,48 +55,33 @@ def with_reported_usage(
     )
 
 
-def with_oversized_flag(pool_costs: DataFrame, max_described_pools: int = MAX_DESCRIBED_POOLS) -> DataFrame:
-    """Add ``is_oversized``: whether the pool's organization has too many charged pools to describe in one text."""
-    counts = pool_costs.where("cost <> 0").groupBy(ORGANIZATION).count()
-    oversized = counts.where(F.col("count") > max_described_pools).selectExpr(*ORGANIZATION, "true AS is_oversized")
-    return pool_costs.join(materialize(oversized), ORGANIZATION, "left").fillna(False, ["is_oversized"])
-
-
-def with_metered_usage(
-    roster: DataFrame, user_records: DataFrame, pool_costs: DataFrame, objects: DataFrame
-) -> DataFrame:
-    """Add sums of metered records: a line per metric of a user, or per pool of ``with_oversized_flag``."""
-    users = usage.user_usage(usage.user_metrics(user_records))
-
-    described = F.when(F.expr("cost <> 0 AND NOT is_oversized"), F.struct("vdc_id", "cost"))
-    organizations = (
-        pool_costs.where("org_id IS NOT NULL")
-        .groupBy(*ORGANIZATION, "is_oversized")
-        .agg(total("cost").alias("cost"), F.sort_array(F.collect_list(described)).alias("pools"))
+def with_metered_usage(roster: DataFrame, records: DataFrame, objects: DataFrame, period: BillingPeriod) -> DataFrame:
+    """Add sums of the period's records, from one scan: a line per metric of a user, or per pool of an organization."""
+    users, pools = period.user_span, period.pool_span
+    owned = usage.by_owner(usage.metered_in(records, Span(min(users.start, pools.start), max(users.end, pools.end))))
+    is_single = F.col("is_single")
+    in_period = F.when(is_single, within("stat_time", users)).otherwise(within("stat_time", pools))
+    priced = owned.where(in_period & (is_charge() | is_discount())).withColumns(
+        {"metric": F.when(is_single, F.col("metric")), "amount": F.when(is_single, F.col("amount")).otherwise(net())}
     )
-    pool_lines = F.transform(
-        "pools",
-        lambda pool: F.struct(
-            F.concat(F.lit(POOLS_METRIC), pool["vdc_id"]).alias("metric"), pool["cost"].alias("amount")
-        ),
+    sums = usage.once(priced, "is_single", "owner_id", "metric", "amount").groupBy(*OWNER, "metric")
+    lines = usage.owners_to_holders(sums.agg(total("amount").alias("amount")), objects).where("holder_id IS NOT NULL")
+    name = F.coalesce("metric", F.concat(F.lit(POOLS_METRIC), "owner_id"))
+    in_order = F.sort_array(F.collect_list(F.struct("owner_id", _metric(name, "amount").alias("line"))))["line"]
+    holders = lines.groupBy(HOLDER).agg(
+        in_order.alias("lines"), total("amount").alias("cost"), *usage.document_totals()
     )
-    pool_lines = F.when(F.col("is_oversized"), F.array(_metric(POOLS_METRIC, "cost"))).otherwise(pool_lines)
-    lines = F.concat(F.array(_metric("total_cost", "cost")), pool_lines)
-
-    metered = _as_holder(users, True, "cloud_user_id", "total_cost_with_discount", F.col("metrics")).unionByName(
-        _as_holder(organizations, False, "org_id", "cost", lines)
+    user_lines = F.concat("lines", F.array(*[_metric(name, name) for name in usage.DOCUMENT_TOTALS]))
+    pool_lines = F.array_prepend("lines", _metric("total_cost", "cost"))
+    metered = holders.select(
+        *HOLDER,
+        F.expr("if(is_single, total_cost_with_discount, cost) AS base_amount"),
+        F.when(is_single, user_lines).otherwise(pool_lines).alias("metrics"),
     )
     return usage.with_holder(roster, objects).join(metered, HOLDER, "left").withColumn("is_answered", F.lit(True))
 
 
-def pool_attachments(invoices: DataFrame, pools: DataFrame) -> DataFrame:
-    """A row per invoice and each of the given pools that it charges for."""
-    multi = invoices.where("NOT is_single").select("invoice_key", *ORGANIZATION, "rate")
-    charged = fan_out(multi, pools.where("cost <> 0"), ORGANIZATION)
-    return charged.select("invoice_key", "vdc_id", converted("cost").alias("amount"))
-
-
-def invoice_description(period: BillingPeriod, labels: Mapping[str, str] = METRIC_LABELS) -> Column:
+def invoice_description(period: Column | str, labels: Mapping[str, str], wording: Wording) -> Column:
     """An item's text: product, local period and every metric above zero, converted but unrounded.
 
     Totals and discounts are metrics too, so the lines do not add up. A metric without a label shows its name.
@@ -112,12 +92,12 @@ def invoice_description(period: BillingPeriod, labels: Mapping[str, str] = METRI
         label = F.coalesce(translated(entry["metric"], labels), entry["metric"])
         return F.when(value > 0, F.concat(label, F.lit(": "), plain_decimal(value)))
 
-    product = F.concat_ws("", F.lit("Product: "), "product_name")
-    return F.concat_ws("\n", product, F.lit(f"Period: {period.label}"), F.transform("metrics", line))
+    product = F.concat_ws("", F.lit(wording.product), "product_name")
+    return F.concat_ws("\n", product, F.concat(F.lit(wording.period), F.lit(period)), F.transform("metrics", line))
 
 
 def draft_invoices(
-    accounts: DataFrame, period: BillingPeriod, labels: Mapping[str, str] = METRIC_LABELS
+    accounts: DataFrame, period: BillingPeriod, labels: Mapping[str, str], wording: Wording
 ) -> DataFrame:
     """A row per account with usage that owes something, or that has a ``hold_reason`` and cannot be billed.
 
@@ -129,21 +109,54 @@ def draft_invoices(
 
     start = per_kind(period.user_span.start, period.pool_span.start)
     end = per_kind(period.user_span.end, period.pool_span.end)
-    drafts = accounts.withColumns(
+    drafts = _with_terms(accounts, start, end, period.invoice_date).withColumns(
         {
             "invoice_key": F.concat_ws("-", "link_id", F.unix_seconds(start), F.unix_seconds(end)),
+            "description": invoice_description(period.label(wording.time_format), labels, wording),
+            "hold_reason": first_that_applies({"no_rate": F.isnull("rate"), "no_answer": ~F.col("is_answered")}),
+        }
+    )
+    is_wanted = F.lit(period.since < period.till) & F.expr("amount > 0 OR hold_reason IS NOT NULL")
+    return drafts.where(is_wanted).drop("metrics", "field_values")
+
+
+def draft_final_invoices(
+    accounts: DataFrame, since: datetime, invoice_date: date, labels: Mapping[str, str], wording: Wording
+) -> DataFrame:
+    """The last invoice of each account, for its ``base_amount`` from ``since`` until it ``ended_at``, told in UTC."""
+    start, end = F.lit(since), F.greatest("ended_at", F.lit(since))
+    period = F.format_string("%s - %s UTC", *[utc_text(bound, "yyyy-MM-dd HH:mm") for bound in (start, end)])
+    accounts = accounts.withColumn("metrics", F.array(_metric("total_cost", "base_amount")))
+    return _with_terms(accounts, start, end, invoice_date).withColumns(
+        {
+            "invoice_key": F.concat("link_id", F.lit("-final")),
+            "description": invoice_description(period, labels, wording),
+            "hold_reason": F.when(F.isnull("rate"), "no_rate"),
+        }
+    )
+
+
+def _with_terms(accounts: DataFrame, start: Column, end: Column, invoice_date: date) -> DataFrame:
+    return accounts.withColumns(
+        {
             "period_date": utc_date(start),
             "period_start": start,
             "period_end": end,
-            "invoice_date": F.lit(period.invoice_date),
-            "due_date": F.date_add(F.lit(period.invoice_date), "due_days"),
+            "invoice_date": F.lit(invoice_date),
+            "due_date": F.date_add(F.lit(invoice_date), "due_days"),
             "amount": converted("base_amount"),
-            "description": invoice_description(period, labels),
-            "hold_reason": first_that_applies({"no_rate": F.isnull("rate"), "no_answer": ~F.col("is_answered")}),
         }
     )
-    is_wanted = F.lit(period.since < period.till) & F.expr("amount > 0 OR hold_reason IS NOT NULL")
-    return drafts.where(is_wanted).drop("metrics", "field_values")
+
+
+def as_receivables(issued: DataFrame) -> DataFrame:
+    """Numbered invoices with the further columns of the billing system's invoices and items, in whole cents."""
+    subtotal = F.round("amount", 2).cast("decimal(18,2)")
+    tax = F.round(subtotal * F.zeroifnull("tax_rate") / 100, 2)
+    return issued.withColumns(
+        {"status": F.lit("Unpaid"), "paid_at": F.lit(None)}
+        | {"subtotal": subtotal, "total": subtotal + tax, "amount": subtotal}
+    )
 
 
 def invoice_headers(invoices: DataFrame) -> DataFrame:
@@ -152,6 +165,7 @@ def invoice_headers(invoices: DataFrame) -> DataFrame:
         "invoice_key",
         "period_date",
         "link_id",
+        "service_id",
         "client_id",
         "period_start",
         "period_end",

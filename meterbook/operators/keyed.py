@@ -1,6 +1,6 @@
 """Grouping and joining that stay spread out when one key holds a large share of the rows.
 
-The library's only broadcast hint is in ``narrowed_to``, behind a count. Everywhere else Spark broadcasts a
+The billing jobs' only broadcast hint is in ``narrowed_to``, behind a count. Everywhere else Spark broadcasts a
 side after comparing its size with the session's threshold, or else shuffles and splits the hot partitions.
 """
 
@@ -13,7 +13,6 @@ from meterbook.sources.scratch import materialize
 
 MAX_BROADCAST_KEYS = 500_000
 FAN_OUT_TILE = 512
-MAX_DOCUMENT_ITEMS = 50_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -57,13 +56,32 @@ def flagged(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) ->
     return lookup(rows, present, on).fillna(False, [flag])
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def narrowed_to(
+    rows: DataFrame,
+    wanted: DataFrame,
+    on: Sequence[str],
+    max_keys: int = MAX_BROADCAST_KEYS,
+    time: str | None = None,
+) -> DataFrame:
     """Shed rows whose key is not ``wanted`` right at the scan, if the wanted keys are few; else keep them all.
 
+    With ``time``, a key is wanted only while that column lies from its ``range_start`` to any ``range_end``.
     This only saves work ahead of a shuffle. A later join on the same keys must do the real selecting.
     """
-    keys = wanted.select(*on)
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if keys.count() <= max_keys else rows
+    columns = [*on, "range_start", "range_end"] if time else on
+    keys = wanted.select(*[F.col(name).alias(f"wanted_{name}") for name in columns])
+    matches = [f"{name} = wanted_{name}" for name in on]
+    if time:
+        matches.append(f"{time} >= wanted_range_start AND nvl({time} < wanted_range_end, true)")
+    if keys.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(keys), F.expr(" AND ".join(matches)), "left_semi")
+
+
+def only(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in the stored table ``wanted``, without a shuffle if that is small."""
+    narrowed = narrowed_to(rows, wanted, on)
+    return having(rows, wanted, on).select(rows.columns) if narrowed is rows else narrowed
 
 
 def fan_out(
@@ -100,21 +118,6 @@ def fan_out(
     return joined.where("matched OR row_salts IS NULL").drop("matched", "row_salts", "member_salts", *cell[-2:])
 
 
-def nest(
-    rows: DataFrame, keys: Sequence[str], item: Column, name: str, max_items: int = MAX_DOCUMENT_ITEMS
-) -> DataFrame:
-    """Gather each key's items into a sorted array called ``name``, for writing documents.
-
-    A key with more than ``max_items`` is continued over several rows, numbered ``part`` of ``parts``,
-    so that no item is lost and no row outgrows a task.
-    """
-    items = rows.select(*keys, item.alias(name))
-    parts = F.ceil(F.count("*") / max_items).cast("int")
-    # Once written, this list is known to be small, so the items are not shuffled by their bare key to meet it.
-    large = materialize(items.groupBy(*keys).agg(parts.alias("parts")).where("parts > 1"))
-    return (
-        items.join(large, list(keys), "left")
-        .fillna(1, ["parts"])
-        .groupBy(*keys, (F.pmod(F.hash(name), "parts") + 1).alias("part"), "parts")
-        .agg(F.sort_array(F.collect_list(name)).alias(name))
-    )
+def nest(rows: DataFrame, keys: Sequence[str], item: Column, name: str) -> DataFrame:
+    """Gather each key's finished lines into one sorted array called ``name``, for writing its document."""
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias(name))

@@ -5,8 +5,7 @@ independent *tangles*. Nearly all are tiny and are simply stepped through. A tan
 is solved across the cluster instead, by correcting a guess until it is consistent.
 """
 
-from itertools import groupby
-from operator import itemgetter
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,9 @@ from meterbook.sources.scratch import materialize
 
 MAX_STEPS_PER_TASK = 200_000
 
+_MOVE = ["link_id", "event_id"]
+_MOVES = "link_id BIGINT, event_id BIGINT"
+
 
 def replay_links(links: DataFrame, events: DataFrame, max_steps_per_task: int = MAX_STEPS_PER_TASK) -> DataFrame:
     """The links that remain after all relinks and deletions, with how many were applied and rejected."""
@@ -30,7 +32,7 @@ def replay_links(links: DataFrame, events: DataFrame, max_steps_per_task: int =
     tangled = materialize(lookup(tangled, sizes, ["component"]))
 
     rejected = _rejected_stepwise(tangled.where("NOT is_large"))
-    large = tangled.where("is_large").select(steps.columns)
+    large = tangled.where("is_large")
     if not large.isEmpty():
         rejected = rejected.union(_rejected_by_correction(large))
 
@@ -84,53 +86,82 @@ def _tangled(steps: DataFrame) -> DataFrame:
 def _rejected_stepwise(steps: DataFrame) -> DataFrame:
     """The rejected moves of small tangles. A task streams through them and holds one tangle at a time."""
 
-    def rejected_moves(batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, tangle in groupby(rows, itemgetter("component")):
-            pair_of, holder_of, rejected = {}, {}, []
-            for row in tangle:
-                link = row["link_id"]
+    def decide(batches):
+        current = None
+        for batch in batches:
+            rejected = []
+            for tangle, link, step, *asked in zip(*batch.drop_columns("event_id").to_pydict().values()):
+                if tangle != current:
+                    current, pair_of, holder_of = tangle, {}, {}
                 held = pair_of.get(link, (None, None))
-                asked = (row["server_id"], row["cloud_user_id"])
                 wanted = tuple(old if new is None else new for old, new in zip(held, asked))
-                if holder_of.get(wanted, link) != link:
-                    rejected.append({"link_id": link, "event_id": row["event_id"]})
-                    continue
-                holder_of.pop(held, None)
-                if row["step"] != "remove":
-                    pair_of[link], holder_of[wanted] = wanted, link
-            if rejected:
-                yield pa.RecordBatch.from_pylist(rejected)
+                rejected.append(holder_of.get(wanted, link) != link)
+                if not rejected[-1]:
+                    holder_of.pop(held, None)
+                    if step != "remove":
+                        pair_of[link], holder_of[wanted] = wanted, link
+            yield batch.select(_MOVE).filter(pa.array(rejected, pa.bool_()))
 
     in_order = steps.repartition("component").sortWithinPartitions("component", *EVENT_ORDER)
-    return in_order.drop("event_time").mapInArrow(rejected_moves, "link_id BIGINT, event_id BIGINT")
+    return in_order.select("component", *_MOVE, "step", *USER).mapInArrow(decide, _MOVES)
 
 
 def _rejected_by_correction(steps: DataFrame) -> DataFrame:
     """The rejected moves of tangles of any size.
 
-    Starts from the guess that nothing is rejected. Each pass works out who would then hold what, and
-    rejects the moves that meet a holder. The earliest wrong decision is always put right, so this ends, after
-    about as many passes as conflicts depend on one another.
+    Starts from the guess that nothing is rejected. Each pass works out who would then hold what, cuts the steps
+    into stretches of time, one per task, and corrects each stretch step by step. The earliest wrong decision is
+    always put right, so this ends. A chain of conflicts costs one pass per stretch that it crosses, not per link.
     """
-    move = ["link_id", "event_id"]
-    rejected = steps.select(move).limit(0)
+    rejected = steps.select(_MOVE).limit(0)
     while True:
-        guess = steps.join(rejected.withColumn("is_rejected", F.lit(True)), move, "left")
-        settings = {f"old_{name}": (F.max, _setting(name, F.isnull("is_rejected"))) for name in USER}
-        lives = running(guess, ["link_id"], EVENT_ORDER, settings, include_current=False).withColumns(
-            {
-                "held": F.array(*[F.col(f"old_{name}.value") for name in USER]),
-                "wanted": F.array(*[F.coalesce(name, f"old_{name}.value") for name in USER]),
-            }
-        )
-        arrivals = lives.where("held <> wanted").selectExpr(
-            "link_id", *EVENT_ORDER, "wanted AS pair", "if(is_rejected, 0, 1) AS change"
-        )
-        departures = lives.where("step = 'remove' OR (step = 'move' AND held <> wanted AND is_rejected IS NULL)")
-        traffic = arrivals.union(departures.selectExpr("link_id", *EVENT_ORDER, "held", "-1"))
-        holders = running(traffic, ["pair"], EVENT_ORDER, {"holders": (F.sum, F.col("change"))}, include_current=False)
-
-        previous, rejected = rejected, materialize(holders.where("change >= 0 AND holders > 0").select(move))
-        if rejected.union(previous).groupBy(move).count().where("count = 1").isEmpty():
+        stretches = _under_guess(steps, rejected).repartitionByRange("component", *EVENT_ORDER)
+        stretches = stretches.sortWithinPartitions("component", *EVENT_ORDER)
+        previous, rejected = rejected, materialize(_corrected(stretches))
+        if rejected.union(previous).groupBy(_MOVE).count().where("count = 1").isEmpty():
             return rejected
+
+
+def _under_guess(steps: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Each move and removal with the pair that its link ``held`` and ``wanted``, and that one's other ``holders``."""
+    guess = steps.join(rejected.withColumn("is_rejected", F.lit(True)), _MOVE, "left")
+    settings = {f"old_{name}": (F.max, _setting(name, F.isnull("is_rejected"))) for name in USER}
+    pairs = {
+        "held": F.array(*[F.col(f"old_{name}.value") for name in USER]),
+        "wanted": F.array(*[F.coalesce(name, f"old_{name}.value") for name in USER]),
+    }
+    lives = materialize(running(guess, ["link_id"], EVENT_ORDER, settings, include_current=False).withColumns(pairs))
+    arrivals = lives.where("held <> wanted").selectExpr(
+        "link_id", *EVENT_ORDER, "wanted AS pair", "if(is_rejected, 0, 1) AS change"
+    )
+    departures = lives.where("step = 'remove' OR (step = 'move' AND held <> wanted AND is_rejected IS NULL)")
+    traffic = arrivals.union(departures.selectExpr("link_id", *EVENT_ORDER, "held", "-1"))
+    holders = running(traffic, ["pair"], EVENT_ORDER, {"holders": (F.sum, F.col("change"))}, include_current=False)
+    met = holders.where("change >= 0").select(*_MOVE, "holders")
+    return materialize(lives.where("step <> 'start'").join(met, _MOVE, "left"))
+
+
+def _corrected(stretches: DataFrame) -> DataFrame:
+    """The moves that meet a holder. A task keeps only where its own decisions have departed from the guess."""
+
+    def decide(batches):
+        strayed, surplus = {}, Counter()
+        for batch in batches:
+            rejected = []
+            columns = batch.drop_columns("event_id").to_pydict().values()
+            for link, step, was_rejected, holders, guessed, guessed_wish, *asked in zip(*columns):
+                guessed, guessed_wish = tuple(guessed), tuple(guessed_wish)
+                held = strayed.pop(link, guessed)
+                wanted = tuple(old if new is None else new for old, new in zip(held, asked))
+                known_holders = (holders or 0) if wanted == guessed_wish else 0
+                rejected.append(wanted != held and known_holders + surplus[wanted] > 0)
+                if held != guessed:
+                    surplus.update({held: -1, guessed: 1})
+                now, guessed_now = held if rejected[-1] else wanted, guessed if was_rejected else guessed_wish
+                if step != "remove" and now != guessed_now:
+                    strayed[link] = now
+                    surplus.update({now: 1, guessed_now: -1})
+            yield batch.select(_MOVE).filter(pa.array(rejected, pa.bool_()))
+
+    needed = stretches.select(*_MOVE, "step", "is_rejected", "holders", "held", "wanted", *USER)
+    return needed.mapInArrow(decide, _MOVES)

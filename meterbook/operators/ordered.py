@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterbook.sources.scratch import materialize
 
 Fold = tuple[Callable[[str], Column], Column]
 
+# A generous size for a row, to turn the session's size of a partition into a number of rows.
+ROW_BYTES = 512
+
 
 def running(
     rows: DataFrame,
@@ -20,36 +23,49 @@ def running(
     """Add running aggregates per group, as a cumulative window would, without sorting a group in one task.
 
     ``folds`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to fold, whose type
-    the result keeps. The rows are cut into evenly sized blocks of the sort order, whatever the spread of
-    keys and times. A group that spans blocks starts each later one with a single carry row that stands
-    for everything before, so the window itself only ever covers one block.
+    the result keeps. Groups that fit in a partition take a plain window. Only larger ones are cut into blocks.
     """
     valued = rows.withColumns({name: value for name, (_, value) in folds.items()})
-    # Block bounds come from a sample, so they are written down before two branches rely on them.
-    blocks = materialize(valued.repartitionByRange(*by, *order).withColumn("block", F.spark_partition_id()))
-
-    def folded(window) -> dict[str, Column]:
-        return {n: fold(n).over(window).cast(blocks.schema[n].dataType) for n, (fold, _) in folds.items()}
-
-    across = Window.partitionBy(*by).orderBy("block")
-    carries = (
-        blocks.groupBy(*by, "block")
-        .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
-        .withColumns(
-            {
-                **folded(across.rowsBetween(Window.unboundedPreceding, -1)),
-                "is_carry": F.row_number().over(across) > 1,
-            }
+    frame = (Window.unboundedPreceding, 0 if include_current else -1)
+
+    def folded(window: WindowSpec) -> dict[str, Column]:
+        return {n: fold(n).over(window).cast(valued.schema[n].dataType) for n, (fold, _) in folds.items()}
+
+    def whole(groups: DataFrame) -> DataFrame:
+        return groups.withColumns(folded(Window.partitionBy(*by).orderBy(*order).rowsBetween(*frame)))
+
+    def in_blocks(groups: DataFrame) -> DataFrame:
+        """Evenly sized blocks of the sort order, each later one begun by a carry row for everything before."""
+        # Block bounds come from a sample, so they are written down before two branches rely on them.
+        blocks = materialize(groups.repartitionByRange(*by, *order).withColumn("block", F.spark_partition_id()))
+        across = Window.partitionBy(*by).orderBy("block")
+        before = folded(across.rowsBetween(Window.unboundedPreceding, -1))
+        carries = (
+            blocks.groupBy(*by, "block")
+            .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
+            .withColumns(before | {"is_carry": F.row_number().over(across) > 1})
+            .where("is_carry")
         )
-        .where("is_carry")
-    )
-    inside = Window.partitionBy(*by, "block").orderBy(F.desc_nulls_last("is_carry"), *order)
-    return (
-        blocks.unionByName(carries, allowMissingColumns=True)
-        .withColumns(folded(inside.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)))
-        .where("is_carry IS NULL")
-        .drop("block", "is_carry")
-    )
+        inside = Window.partitionBy(*by, "block").orderBy(F.desc_nulls_last("is_carry"), *order)
+        return (
+            blocks.unionByName(carries, allowMissingColumns=True)
+            .withColumns(folded(inside.rowsBetween(*frame)))
+            .where("is_carry IS NULL")
+            .drop("block", "is_carry")
+        )
+
+    group = F.xxhash64(F.lit(0), *by)
+    large = rows.groupBy(group.alias("large_group")).count().where(F.col("count") > _partition_rows(rows)).drop("count")
+    if large.isEmpty():
+        return whole(valued)
+    large, is_large = materialize(large), group == F.col("large_group")
+    return whole(valued.join(large, is_large, "left_anti")).union(in_blocks(valued.join(large, is_large, "left_semi")))
+
+
+def _partition_rows(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size) // ROW_BYTES
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -4,7 +4,7 @@ Only closed windows are read, and a window that is read again is charged for the
 ledger holds. So reading any stretch of time twice never charges it twice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,22 +18,41 @@ from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.inventory import USER
 from meterbook.operators.keyed import first_per_key, lookup
 from meterbook.operators.ordered import running
+from meterbook.operators.ranges import covering_span
 
-# State is kept per client and cloud user rather than per link, so that relinking rewrites no history.
-CHECKPOINT_KEY = ["cloud_user_id", "server_id", "client_id"]
-LEDGER_KEY = [*CHECKPOINT_KEY, "window_start"]
+# Hours are fetched for a cloud user, but charged to a link, whichever user that has at the time.
+FETCH_KEY = ["cloud_user_id", "server_id", "client_id"]
 ACCOUNT_WINDOW = ["link_id", "window_start"]
 ACCOUNT_COLUMNS = ["link_id", "service_id", "client_id", "server_id", "cloud_user_id"]
+# Credit is spent account by account, then hour by hour.
+SPENDING_ORDER = (*BILLING_ORDER, "window_start")
 
 # An account that resumes no further back than this is up to date: the reread hour, the new one, and one spare.
 UP_TO_DATE = 3 * HOUR
 
 
-def with_checkpoints(accounts: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Move each account's ``last_check`` up to its stored checkpoint."""
-    stored = checkpoints.withColumnRenamed("last_check", "stored_check")
-    joined = accounts.join(stored, CHECKPOINT_KEY, "left")
-    return joined.withColumn("last_check", F.greatest("last_check", "stored_check")).drop("stored_check")
+def with_checkpoints(accounts: DataFrame, checkpoints: DataFrame, key: list[str]) -> DataFrame:
+    """Move each account's ``last_check`` up to that of its stored checkpoint, which stays as ``stored_check``."""
+    joined = accounts.join(checkpoints.withColumnRenamed("last_check", "stored_check"), key, "left")
+    return joined.withColumn("last_check", F.greatest("last_check", "stored_check"))
+
+
+def resumed_accounts(accounts: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Accounts with their link's checkpoint, the ``holder`` they pay for, and ``paying_since`` when they do.
+
+    Hours before that are closed. A link that has moved to another holder paid for them under the old one. A new link
+    takes its cloud user over from where the last link to it had read. Moving within an organization changes nothing.
+    """
+    own = checkpoints.selectExpr("link_id", "last_check", "holder AS stored_holder", "paying_since")
+    taken_over = checkpoints.groupBy(USER).agg(F.max("last_check").alias("user_check"))
+    holder = F.when(F.isnotnull("holder_id"), F.struct(*usage.HOLDER)).otherwise(F.col("stored_holder"))
+    has_moved = F.isnull("stored_check") | (holder != F.col("stored_holder"))
+    since = F.when(has_moved, F.greatest("stored_check", "user_check")).otherwise(F.col("paying_since"))
+    return (
+        with_checkpoints(accounts, own, ["link_id"])
+        .join(taken_over, USER, "left")
+        .select(*accounts.columns, holder.alias("holder"), since.alias("paying_since"))
+    )
 
 
 def first_window(run_at: datetime, since: datetime | None = None) -> Column:
@@ -63,7 +82,7 @@ def metered_costs(accounts: DataFrame, records: DataFrame, objects: DataFrame, s
 
 def reported_costs(accounts: DataFrame, api_replies: DataFrame, span: Span) -> DataFrame:
     """Single accounts with their ``cost`` per ``window_start`` in the span, from each hour's latest answer."""
-    hours = replies.period_totals(api_replies, _is_window_in(span))
+    hours = replies.period_totals(api_replies, _hourly_requests(api_replies, accounts, span))
     return accounts.where("is_single").join(hours.selectExpr(*USER, "period_start AS window_start", "cost"), USER)
 
 
@@ -77,7 +96,8 @@ def ledger_changes(accounts: DataFrame, costs: DataFrame, ledger: DataFrame | No
     details = [*ACCOUNT_COLUMNS, "rate", "window_start"]
     costs = costs.where(is_due).select(*details, "cost", F.lit(0).cast(BASE).alias("ledger_cost"))
     if ledger is not None:
-        booked = ledger.selectExpr(*LEDGER_KEY, "cost AS ledger_cost").join(accounts, CHECKPOINT_KEY).where(is_due)
+        paying = accounts.where("holder_id IS NOT NULL")
+        booked = ledger.selectExpr(*ACCOUNT_WINDOW, "cost AS ledger_cost").join(paying, "link_id").where(is_due)
         costs = (
             costs.unionByName(booked.select(*details, "ledger_cost"), allowMissingColumns=True)
             .groupBy(details)
@@ -127,23 +147,15 @@ def balance_after(entries_so_far: Column) -> Column:
     return F.col("credit") + (entries_so_far.cast(CONVERTED) - F.col("spent")).cast(CONVERTED)
 
 
-def running_balance(entries: DataFrame, opening: DataFrame) -> DataFrame:
-    """Add the client's ``balance`` after each entry. Credit is spent account by account, then hour by hour.
-
-    A client may have any share of the entries, so they are never sorted together. Account totals give
-    each account the amount spent before its turn, and the window covers one account's hours only.
-    """
-    totals = entries.groupBy("client_id", *BILLING_ORDER, "link_id").agg(total("amount", CONVERTED).alias("sum"))
-    turns = running(totals, ["client_id"], BILLING_ORDER, {"before": (F.sum, F.col("sum"))}, include_current=False)
-    starts = lookup(turns, opening, ["client_id"], "inner").select(
-        "link_id", balance_after(or_zero("before", CONVERTED)).cast(CONVERTED).alias("start")
+def running_balance(entries: DataFrame, opening: DataFrame, order: Sequence[str] = SPENDING_ORDER) -> DataFrame:
+    """Add the client's ``balance`` after each entry, in the given order, starting from its ``opening_credit``."""
+    summed = running(entries, ["client_id"], order, {"so_far": (F.sum, F.col("amount"))})
+    return lookup(summed, opening, ["client_id"], "inner").select(
+        *entries.columns, balance_after(F.col("so_far")).alias("balance")
     )
-    hours = Window.partitionBy("link_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    balance = F.col("start") + F.sum("amount").over(hours).cast(CONVERTED)
-    return entries.join(starts, "link_id").withColumn("balance", balance).drop("start")
 
 
-def credit_exhaustion(entries: DataFrame, order: tuple[str, ...] = (*BILLING_ORDER, "window_start")) -> DataFrame:
+def credit_exhaustion(entries: DataFrame, order: Sequence[str] = SPENDING_ORDER) -> DataFrame:
     """Each service's first entry that leaves its client without credit."""
     exhausted = entries.where("balance <= 0").select(*ACCOUNT_COLUMNS, "window_start", "balance")
     return first_per_key(exhausted, ["service_id"], order)
@@ -174,76 +186,76 @@ def charges_by_run(entries: DataFrame, ledger: DataFrame, runs: Mapping[str, dat
     )
 
 
-def _is_closed_window(run_at: datetime) -> Column:
-    """Whether a reply's period is exactly one metering window that has ended."""
+def _hourly_requests(api_replies: DataFrame, accounts: DataFrame, span: Span) -> DataFrame:
+    """The attempts at exactly one window within the span. Older replies and other users' are shed at the scan."""
     start, end = F.col("period_start"), F.col("period_end")
     is_window = (start == window_start(start)) & (end == shifted(start, HOUR_SECONDS))
-    return is_window & (end <= F.lit(utc(run_at)))
+    in_span = (start >= F.lit(span.start)) & (end <= F.lit(span.end))
+    return replies.user_requests(api_replies, is_window & in_span, accounts)
 
 
-def _is_window_in(span: Span) -> Column:
-    return _is_closed_window(span.end) & (F.col("period_start") >= F.lit(span.start))
+def _due_requests(api_replies: DataFrame, accounts: DataFrame, run_at: datetime) -> DataFrame:
+    earliest = covering_span(accounts, "first_window", "first_window").start
+    return _hourly_requests(api_replies, accounts, Span(earliest, closed_until(run_at)))
 
 
 def pending_windows(accounts: DataFrame, api_replies: DataFrame, run_at: datetime) -> DataFrame:
-    """The closed windows that single accounts still have no answer for, and whether they were ``tried``.
+    """The closed windows from each account's ``first_window`` on that have no answer, and whether they were ``tried``.
 
-    Most windows are pending after an outage, so they are generated last and never shuffled. A user's
-    lists hold at most one entry per hour of the calendar.
+    Most windows are pending after an outage, so they are generated last and never shuffled. What is joined is one
+    row per account and day, with a bit for each hour.
     """
-    is_window = _is_closed_window(run_at)
-    requested = api_replies.where((F.col("endpoint") == replies.USER_STATISTICS) & is_window)
-    requested = requested.selectExpr("server_id", "subject_id AS cloud_user_id", "period_start AS requested")
-    answered = replies.answered_periods(api_replies, is_window).withColumnRenamed("period_start", "answered")
+
+    def hour(time: Column | str) -> Column:
+        return F.floor(F.unix_seconds(time) / HOUR_SECONDS)
+
+    requests = _due_requests(api_replies, accounts, run_at)
+    attempts = requests.selectExpr(*USER, "period_start", "false AS is_answer").union(
+        replies.answered_periods(api_replies, requests).selectExpr(*USER, "period_start", "true")
+    )
     known = (
-        requested.unionByName(answered, allowMissingColumns=True)
-        .groupBy(USER)
-        .agg(F.collect_set("requested").alias("requested"), F.collect_set("answered").alias("answered"))
+        attempts.withColumn("hour", hour("period_start"))
+        .selectExpr("*", "floor(hour / 24) AS day", "shiftleft(1, int(pmod(hour, 24))) AS bit")
+        .groupBy(*USER, "day")
+        .agg(F.expr("bit_or(bit) AS requested"), F.expr("bit_or(bit) FILTER (WHERE is_answer) AS answered"))
     )
-
-    first, last = first_window(run_at), F.lit(closed_until(run_at) - HOUR)
-    due = F.sequence(F.unix_seconds(first), F.unix_seconds(last), F.lit(HOUR_SECONDS))
-    pending = F.array_except(F.transform(due, lambda s: F.timestamp_seconds(s)), F.coalesce("answered", F.array()))
     return (
-        accounts.where(F.col("is_single") & (first <= last))
-        .join(known, USER, "left")
-        .select("link_id", *USER, pending.alias("pending"), F.coalesce("requested", F.array()).alias("requested"))
+        accounts.withColumns({"first": hour("first_window"), "last": hour(F.lit(closed_until(run_at) - HOUR))})
+        .where("first <= last")
+        .selectExpr("link_id", *USER, "first", "last", "explode(sequence(floor(first / 24), floor(last / 24))) AS day")
+        .join(known, [*USER, "day"], "left")
+        .selectExpr("*", "explode(sequence(greatest(first, 24 * day), least(last, 24 * day + 23))) AS hour")
+        .where("bit_get(nvl(answered, 0), pmod(hour, 24)) = 0")
         .selectExpr(
             "link_id",
+            f"timestamp_seconds(hour * {HOUR_SECONDS} + {WINDOW_MINUTE * MINUTE_SECONDS}) AS window_start",
             *USER,
-            "stack(2, true, array_intersect(pending, requested), false, array_except(pending, requested))"
-            " AS (tried, windows)",
+            "bit_get(nvl(requested, 0), pmod(hour, 24)) = 1 AS tried",
         )
-        .selectExpr("link_id", "explode(windows) AS window_start", *USER, "tried")
     )
 
 
 def fetch_progress(accounts: DataFrame, api_replies: DataFrame, run_at: datetime) -> DataFrame:
-    """How far each single account's answers reach without a gap, and the checkpoint that this allows.
+    """How far each account's answers reach from its ``first_window`` without a gap, and the checkpoint this allows.
 
     Stopping at the first gap keeps a failed hour from being skipped for good; the answers beyond it are
     counted as ``stranded``.
     """
-    accounts = accounts.where("is_single").withColumn("first_window", first_window(run_at))
-    fetched = replies.answered_periods(api_replies, _is_closed_window(run_at))
-    # At most one entry per hour of the calendar.
-    fetched = fetched.groupBy(USER).agg(F.sort_array(F.collect_set("period_start")).alias("fetched"))
 
     def window_after(count: Column) -> Column:
         return shifted("first_window", count.cast("bigint") * HOUR_SECONDS)
 
-    due = F.filter(F.coalesce("fetched", F.array()), lambda start: start >= F.col("first_window"))
-    unbroken = F.filter("due", lambda start, index: start == window_after(index))
-    read = F.col("windows_read")
-    return (
-        accounts.join(fetched, USER, "left")
-        .withColumn("due", due)
-        .withColumn("windows_read", F.size(unbroken).cast("bigint"))
-        .select(
-            *accounts.columns,
-            read,
-            (F.size("due") - read).alias("stranded"),
-            window_after(read).alias("read_until"),
-            F.greatest("last_check", F.when(read > 0, window_after(read))).alias("new_check"),
-        )
+    turn = F.row_number().over(Window.partitionBy("link_id").orderBy("period_start")) - 1
+    counts = (
+        replies.answered_periods(api_replies, _due_requests(api_replies, accounts, run_at))
+        .distinct()
+        .join(accounts.select("link_id", *USER, "first_window"), USER)
+        .where("period_start >= first_window")
+        .withColumn("is_unbroken", F.col("period_start") == window_after(turn))
+        .groupBy("link_id")
+        .agg(F.expr("count_if(is_unbroken) AS windows_read"), F.expr("count_if(NOT is_unbroken) AS stranded"))
     )
+    read = F.col("windows_read")
+    end = window_after(read)
+    reached = {"read_until": end, "new_check": F.greatest("last_check", F.when(read > 0, end))}
+    return accounts.join(counts, "link_id", "left").fillna(0, ["windows_read", "stranded"]).withColumns(reached)

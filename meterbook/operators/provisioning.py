@@ -1,9 +1,9 @@
-"""New orders: the values that their cloud users are created with."""
+"""New orders: the values that their cloud users, and any new groups, are created with."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.text import first_that_applies
+from meterbook.functions.text import first_that_applies, is_true
 from meterbook.operators.events import latest_events
 from meterbook.operators.links import LINK_COLUMNS, with_claims
 from meterbook.operators.products import SINGLE_CODE, link_billing_type, with_server_settings
@@ -11,8 +11,11 @@ from meterbook.sources.tables import Tables
 
 # Up to this API version, a new group's users must be on one of the group's own plans.
 LAST_GROUP_PLAN_VERSION = 6.1
+# Up to this one, a server makes a plain user group instead of an organization.
+LAST_PLAIN_GROUP_VERSION = 5.99
 
 USER_VALUES = ["login", "user_group", "plan_id", "role_ids", "time_zone", "locale"]
+NAMES = ["first_name", "last_name"]
 
 
 def provisioning_rows(tables: Tables) -> DataFrame:
@@ -50,11 +53,33 @@ def provisioning_rows(tables: Tables) -> DataFrame:
         "locale": entry["Locale"],
         "hypervisor_id": entry["HyperVisor"],
         "billing_type": link_billing_type(entry["BillingType"]),
+        "new_group": F.when(entry.isNotNull() & ~is_true(is_single), _group_values(entry)),
     }
     return (
         with_claims(orders, tables.account_links, is_claim, ["service_id"])
-        .join(tables.billing_clients.select("client_id", "email"), "client_id", "left")
+        .join(tables.billing_clients.select("client_id", "email", *NAMES), "client_id", "left")
         .join(tables.servers.select("server_id", "api_version"), "server_id", "left")
         .withColumns(values)
-        .select("event_id", "outcome", *LINK_COLUMNS, *USER_VALUES, "hypervisor_id")
+        .select("event_id", "outcome", *LINK_COLUMNS, *USER_VALUES, *NAMES, "hypervisor_id", "new_group")
+    )
+
+
+def _group_values(entry: Column) -> Column:
+    creates = F.when(F.col("api_version") > LAST_PLAIN_GROUP_VERSION, "organization").otherwise("user_group")
+    return F.struct(
+        creates.alias("creates"),
+        F.get("field_values", 0).alias("label"),
+        entry["HyperVisor"].alias("hypervisor_id"),
+        entry["BillingPlanDefault"].alias("company_plan_id"),
+        F.array_join(entry["GroupBillingPlans"], ",").alias("group_plan_ids"),
+    )
+
+
+def new_groups(orders: DataFrame) -> DataFrame:
+    """The organization or user group to create for each multi-organization order of ``provisioning_rows``.
+
+    The group is made before its first user, so it is ``left_empty`` where that user is refused or taken.
+    """
+    return orders.where("new_group IS NOT NULL").selectExpr(
+        "service_id", "server_id", "new_group.*", *NAMES, "outcome <> 'created' AS left_empty"
     )

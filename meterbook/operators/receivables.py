@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.text import has_text, is_true
 from meterbook.functions.times import utc_date
-from meterbook.operators.events import EVENT_ORDER, distinct_events, latest_events, of_kind
-from meterbook.operators.keyed import first_per_key, lookup
+from meterbook.operators.events import EVENT_ORDER, distinct_events, latest_events
+from meterbook.operators.keyed import first_per_key, lookup, narrowed_to
 from meterbook.operators.products import is_cloud
 from meterbook.sources.schemas import CLOUD
+from meterbook.sources.scratch import materialize
 from meterbook.sources.tables import Tables
 
 # Days after the due date at which products suspend a service, unless they are set up otherwise.
@@ -53,14 +54,27 @@ def tag_items(items: DataFrame, events: DataFrame) -> DataFrame:
     return stamped.select(*items.columns, "changed")
 
 
-def paid_services(tables: Tables, events: DataFrame) -> DataFrame:
-    """The service and paying cloud user behind each paid invoice that ``events`` announces.
+def tables_for_invoices(tables: Tables, announced: DataFrame) -> Tables:
+    """The tables, narrowed to what the ``payment_outcomes`` of some invoices depend on if those are few."""
+    named = narrowed_to(cloud_items(tables.invoice_items), announced, ["invoice_id"])
+    services = materialize(narrowed_to(tables.services, named, ["service_id"]))
+    items = narrowed_to(tables.invoice_items, services, ["service_id"])
+    return tables.replace(
+        services=services,
+        invoice_items=items,
+        invoices=narrowed_to(tables.invoices, items, ["invoice_id"]),
+        account_links=narrowed_to(tables.account_links, services, ["client_id", "server_id"]),
+    )
+
+
+def paid_services(tables: Tables, announced: DataFrame) -> DataFrame:
+    """The service and paying cloud user behind each paid invoice whose ``invoice_id`` is ``announced``.
 
     The payer is the service's own link, or failing that any link of its client on the same server. Links
     are reduced to those two choices first, so a reseller's services never meet all of its links.
     """
     paid = tables.invoices.where("status = 'Paid'").select("invoice_id", "client_id", "base_amount")
-    announced = paid.join(of_kind(events, "invoice_paid").select("invoice_id").distinct(), "invoice_id")
+    announced = paid.join(announced.select("invoice_id").distinct(), "invoice_id")
     services = tables.services.join(tables.products.where(is_cloud()), "product_id", "left_semi")
     named = lookup(cloud_items(tables.invoice_items).drop("item_id"), announced, ["invoice_id"], "inner").join(
         services.select("service_id", "client_id", "server_id", "status"), ["service_id", "client_id"]
@@ -82,20 +96,20 @@ def paid_services(tables: Tables, events: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["invoice_id"], ["is_borrowed", "service_id"]).drop("is_borrowed")
 
 
-def payment_outcomes(tables: Tables, events: DataFrame) -> DataFrame:
+def payment_outcomes(tables: Tables, announced: DataFrame) -> DataFrame:
     """For each of the ``paid_services``: the base amount to forward, and whether to ``reinstate`` it.
 
-    Any unpaid invoice with an item of any type keeps a service suspended, due or not. ``newest_invoice_id``
-    tells one settled debt of a service from a later one.
+    Any unpaid invoice with an item of any type keeps a service suspended, due or not. If there is none,
+    ``settled_up_to`` is the service's newest paid invoice, which tells one settled debt from a later one.
     """
     items = tables.invoice_items.select("invoice_id", "service_id")
     standing = (
         items.join(tables.invoices.select("invoice_id", "status"), "invoice_id")
         .groupBy("service_id")
-        .agg(F.expr("bool_or(status <=> 'Unpaid') AS owes"), F.max("invoice_id").alias("newest_invoice_id"))
+        .agg(F.expr("any(status <=> 'Unpaid') AS owes"), F.expr("max(if(status = 'Paid', invoice_id, NULL)) AS newest"))
     )
     amount = F.nullifzero("base_amount")
-    return lookup(paid_services(tables, events), standing, ["service_id"], "inner").select(
+    return lookup(paid_services(tables, announced), standing, ["service_id"], "inner").select(
         "invoice_id",
         "service_id",
         "server_id",
@@ -103,7 +117,7 @@ def payment_outcomes(tables: Tables, events: DataFrame) -> DataFrame:
         F.when(amount.isNull(), "amount_missing").otherwise("forward").alias("outcome"),
         amount.alias("amount"),
         is_true(F.expr("status = 'Suspended' AND NOT owes")).alias("reinstate"),
-        "newest_invoice_id",
+        F.expr("if(owes, NULL, newest) AS settled_up_to"),
     )
 
 

@@ -12,7 +12,7 @@ from meterbook.functions.periods import Span
 from meterbook.functions.text import first_that_applies
 from meterbook.functions.times import utc_date, within
 from meterbook.operators.inventory import GROUP, USER, label_vms
-from meterbook.operators.keyed import first_per_key, last_per_key
+from meterbook.operators.keyed import first_per_key, last_per_key, narrowed_to
 
 USER_STATISTICS = "user_statistics"
 MONTHLY_BILLS = "monthly_bills"
@@ -61,27 +61,33 @@ def triage(replies: DataFrame) -> DataFrame:
     return deciding.join(counts, "request_id").withColumn("outcome", outcome)
 
 
-def _answers(replies: DataFrame, wanted: Column, document: Column, **parts: Column) -> DataFrame:
-    """The ``wanted`` answers, with ``parts`` computed from their parsed ``document``.
+def _answers(replies: DataFrame, wanted: DataFrame, document: Column, **parts: Column) -> DataFrame:
+    """The answers among the ``wanted`` replies, with ``parts`` computed from their parsed ``document``.
 
-    Bodies are parsed and reduced in the scan's own tasks, so only the parts are shuffled. Other successes
-    take part by their keys alone, since they still decide which attempt of a request came first.
+    Bodies are parsed and reduced in the scan's own tasks, so only the parts are shuffled. The wanted requests' other
+    successes take part by their keys alone, since they still decide which attempt came first. Ids outside the wanted
+    range, which is nearly all of history, are shed before that join.
     """
-    successes = replies.where(succeeded())
-    answer = F.struct("server_id", *[part.alias(name) for name, part in parts.items()])
-    candidates = (
-        successes.where(wanted)
-        .withColumn("document", document)
-        .select("request_id", "attempt", F.when(F.isnotnull("document"), answer).alias("answer"))
-    )
-    others = successes.where(~wanted).select("request_id", "attempt")
-    firsts = first_per_key(candidates.unionByName(others, allowMissingColumns=True), ["request_id"], ["attempt"])
+    wanted = wanted.where(succeeded())
+    answer = F.when(F.isnotnull("document"), F.struct("server_id", *[part.alias(name) for name, part in parts.items()]))
+    candidates = wanted.withColumn("document", document).select("request_id", "attempt", answer.alias("answer"))
+    ids = wanted.select("request_id")
+    in_range = F.col("request_id").between(*ids.agg(F.min("request_id"), F.max("request_id")).first())
+    rivals = replies.where(succeeded() & in_range).select("request_id", "attempt").join(ids, "request_id", "left_semi")
+    attempts = candidates.unionByName(rivals, allowMissingColumns=True)
+    firsts = first_per_key(attempts, ["request_id"], ["attempt", F.isnull("answer")])
     return firsts.where("answer IS NOT NULL").select("request_id", "answer.*")
 
 
-def _user_answers(replies: DataFrame, period: Column | None = None, **parts: Column) -> DataFrame:
-    wanted = _is_for(USER_STATISTICS) if period is None else _is_for(USER_STATISTICS) & period
-    return _answers(replies, wanted, _user_stat(), cloud_user_id=F.col("subject_id"), **parts)
+def user_requests(replies: DataFrame, period: Column | None = None, users: DataFrame | None = None) -> DataFrame:
+    """The attempts at users' statistics whose period meets the condition, ``narrowed_to`` any given users."""
+    attempts = replies.where(_is_for(USER_STATISTICS)).withColumnRenamed("subject_id", "cloud_user_id")
+    attempts = attempts if period is None else attempts.where(period)
+    return attempts if users is None else narrowed_to(attempts, users, USER)
+
+
+def _user_answers(replies: DataFrame, wanted: DataFrame, **parts: Column) -> DataFrame:
+    return _answers(replies, wanted, _user_stat(), cloud_user_id=F.col("cloud_user_id"), **parts)
 
 
 def _is_exactly(span: Span) -> Column:
@@ -106,8 +112,8 @@ def _machines() -> Column:
 
 def user_statistics(replies: DataFrame, span: Span | None = None) -> DataFrame:
     """One row per answer, optionally for exactly one period: ordered ``metrics`` and ``effective_total``."""
-    period = _is_exactly(span) if span else None
-    return _user_answers(replies, period, metrics=_metrics(), effective_total=effective_total("document"))
+    wanted = user_requests(replies, _is_exactly(span) if span else None)
+    return _user_answers(replies, wanted, metrics=_metrics(), effective_total=effective_total("document"))
 
 
 def latest_user_statistics(replies: DataFrame, span: Span) -> DataFrame:
@@ -117,7 +123,8 @@ def latest_user_statistics(replies: DataFrame, span: Span) -> DataFrame:
 
 def latest_machine_lists(replies: DataFrame, span: Span) -> DataFrame:
     """The ``vms`` and the ``effective_total`` of each cloud user's most recently requested answer for the period."""
-    answers = _user_answers(replies, _is_exactly(span), vms=_machines(), effective_total=effective_total("document"))
+    wanted = user_requests(replies, _is_exactly(span))
+    answers = _user_answers(replies, wanted, vms=_machines(), effective_total=effective_total("document"))
     return last_per_key(answers, USER, ["request_id"])
 
 
@@ -131,21 +138,21 @@ def metric_rows(statistics: DataFrame) -> DataFrame:
 def vm_statistics(replies: DataFrame, objects: DataFrame) -> DataFrame:
     """One row per answer and machine in its list, with the machine's label and effective ``cost``."""
     listed = (
-        _user_answers(replies, vms=_machines())
+        _user_answers(replies, user_requests(replies), vms=_machines())
         .select("request_id", *USER, F.posexplode("vms").alias("index", "vm"))
         .selectExpr("request_id", "index + 1 AS vm_pos", *USER, "vm.*")
     )
     return label_vms(listed, objects).select("request_id", "vm_pos", *USER, "vm_id", "label", "cost")
 
 
-def answered_periods(replies: DataFrame, period: Column) -> DataFrame:
-    """The cloud user and ``period_start`` of every statistics answer whose period meets the condition."""
-    return _user_answers(replies, period, period_start=F.col("period_start")).drop("request_id")
+def answered_periods(replies: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The cloud user and ``period_start`` of every answer among the ``wanted`` of ``user_requests``."""
+    return _user_answers(replies, wanted, period_start=F.col("period_start")).drop("request_id")
 
 
-def period_totals(replies: DataFrame, period: Column) -> DataFrame:
+def period_totals(replies: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each of the ``answered_periods``, the effective ``cost`` in its most recently requested answer."""
-    answers = _user_answers(replies, period, period_start=F.col("period_start"), cost=effective_total("document"))
+    answers = _user_answers(replies, wanted, period_start=F.col("period_start"), cost=effective_total("document"))
     return last_per_key(answers, [*USER, "period_start"], ["request_id"]).drop("request_id")
 
 
@@ -161,7 +168,7 @@ def _bill_answers(replies: DataFrame, wanted: Column) -> DataFrame:
     bills = F.transform("document", lambda element: F.try_variant_get(element, f"$.{BILL_KEY}", OBJECT))
     return _answers(
         replies,
-        wanted,
+        replies.where(wanted),
         _bill_list(),
         user_group_id=F.col("subject_id"),
         bill_year=F.year(utc_date("period_start")),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.documents import OBJECT, as_type, parse_strictly
 from meterbook.functions.text import has_text, is_set, non_empty
-from meterbook.operators.events import of_kind
-from meterbook.operators.keyed import MAX_DOCUMENT_ITEMS, flagged, last_per_key, nest
+from meterbook.operators.keyed import flagged, last_per_key, nest
 from meterbook.operators.products import is_cloud
 
 CATALOG_KINDS = ("plan", "company_plan", "hypervisor", "role", "user_group", "locale")
@@ -29,17 +28,20 @@ def eligible_servers(servers: DataFrame, server_group: int | None = None) -> Dat
     return members if server_group is None else members.where(F.col("server_group") == server_group)
 
 
-def catalog_states(servers: DataFrame, events: DataFrame) -> DataFrame:
-    """The enabled cloud servers, and whether their catalog ``is_kept``. Only a reset or damage ends one."""
-    enabled = server_endpoints(servers).where("enabled").select("server_id", "cached_catalog")
-    marked = flagged(enabled, of_kind(events, "catalog_reset"), ["server_id"], "is_reset")
-    is_kept = F.isnotnull(parse_strictly("cached_catalog", OBJECT)) & ~F.col("is_reset")
-    return marked.select("server_id", "cached_catalog", is_kept.alias("is_kept"))
+def catalog_states(servers: DataFrame, snapshots: DataFrame, resets: DataFrame) -> DataFrame:
+    """The enabled cloud servers with their ``catalog``, and whether it ``is_kept``. Only a reset or damage ends one.
+
+    A server without a stored snapshot starts from the catalog that the billing system has cached.
+    """
+    enabled = server_endpoints(servers).where("enabled").join(snapshots, "server_id", "left")
+    marked = flagged(enabled.withColumn("catalog", F.nvl("catalog", "cached_catalog")), resets, ["server_id"], "reset")
+    is_kept = F.isnotnull(parse_strictly("catalog", OBJECT)) & ~F.col("reset")
+    return marked.select("server_id", "catalog", "built_at", is_kept.alias("is_kept"))
 
 
-def catalog_entries(snapshots: DataFrame, catalog: str = "catalog") -> DataFrame:
-    """One row per kind and key of the JSON catalogs in the named column."""
-    kinds = snapshots.select("server_id", F.explode(parse_strictly(catalog, OBJECT)).alias("kind", "choices"))
+def catalog_entries(snapshots: DataFrame) -> DataFrame:
+    """One row per kind and key of each JSON ``catalog``."""
+    kinds = snapshots.select("server_id", F.explode(parse_strictly("catalog", OBJECT)).alias("kind", "choices"))
     choices = F.explode(as_type("choices", "map<string,string>")).alias("entry_key", "label")
     return kinds.select("server_id", "kind", choices)
 
@@ -63,8 +65,8 @@ def fresh_entries(servers: DataFrame, objects: DataFrame) -> DataFrame:
     return last_per_key(entries, ["server_id", "kind", "entry_key"], [F.isnotnull("seq"), "seq"]).drop("seq")
 
 
-def catalog_snapshots(entries: DataFrame, max_entries: int = MAX_DOCUMENT_ITEMS) -> DataFrame:
-    """Each server's entries as a JSON ``catalog``, ``{kind: {key: label}}``, in several parts if it is huge."""
+def catalog_snapshots(entries: DataFrame) -> DataFrame:
+    """Each server's entries as a JSON ``catalog``, ``{kind: {key: label}}``."""
 
     def choices(kind: Column) -> Column:
         of_this_kind = F.filter("entries", lambda entry: entry["kind"] == kind)
@@ -72,5 +74,5 @@ def catalog_snapshots(entries: DataFrame, max_entries: int = MAX_DOCUMENT_ITEMS)
 
     kinds = F.lit(list(CATALOG_KINDS))
     catalog = F.to_json(F.map_from_arrays(kinds, F.transform(kinds, choices)))
-    parts = nest(entries, ["server_id"], F.struct("kind", "entry_key", "label"), "entries", max_entries)
-    return parts.select("server_id", "part", "parts", catalog.alias("catalog"))
+    listed = nest(entries, ["server_id"], F.struct("kind", "entry_key", "label"), "entries")
+    return listed.select("server_id", catalog.alias("catalog"))

@@ -6,6 +6,7 @@ before anything is joined, so accounts only ever meet totals.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from meterbook.operators.accounts import billable_accounts, with_organization
 from meterbook.operators.inventory import ORGANIZATION, POOL, USER
 from meterbook.operators.keyed import FAN_OUT_TILE, fan_out, having, lookup, narrowed_to, nest
 from meterbook.sources.scratch import materialize
-from meterbook.sources.tables import DEDUPLICATED, USAGE_PARTITION, Tables
+from meterbook.sources.tables import USAGE_PARTITION, Tables, is_free_of_copies
 
 RECORD_KEY = ["server_id", "record_id"]
 
@@ -42,10 +43,17 @@ def metered_in(records: DataFrame, span: Span) -> DataFrame:
     return records.where(within("stat_time", span))
 
 
+def metered_since(records: DataFrame, start: datetime) -> DataFrame:
+    """``metered_in`` a span that has no end."""
+    if USAGE_PARTITION in records.columns:
+        records = records.where(F.col(USAGE_PARTITION) >= start.date())
+    return records.where(F.col("stat_time") >= F.lit(start))
+
+
 def once(records: DataFrame, *columns: Column | str) -> DataFrame:
     """Each record once, reduced to its key and ``columns`` before the shuffle."""
     narrow = records.select(*RECORD_KEY, *columns)
-    if DEDUPLICATED in records.columns:
+    if is_free_of_copies(records):
         return narrow
     # Spark hashes decimals of up to 18 digits as longs, which takes a third off this step. An amount
     # travels in that form, and only the rare one that does not fit in its full width beside it.
@@ -56,11 +64,6 @@ def once(records: DataFrame, *columns: Column | str) -> DataFrame:
     return narrow.withColumns(compact | oversize).distinct().withColumns(restored).drop(*oversize)
 
 
-def free_of_copies(records: DataFrame) -> DataFrame:
-    """Mark records that are known to be distinct, so that sums over them skip the shuffle of ``once``."""
-    return records.withColumn(DEDUPLICATED, F.lit(True))
-
-
 def with_holder(accounts: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the account's organization and the ``holder_id`` whose usage it pays for."""
     if "holder_id" in accounts.columns:
@@ -90,6 +93,32 @@ def narrowed_to_holders(records: DataFrame, holders: DataFrame, objects: DataFra
     return narrowed_to(by_owner(records), owners.union(holders.where("is_single").select(HOLDER)), OWNER)
 
 
+def tables_paying_for(tables: Tables, records: DataFrame) -> Tables:
+    """The tables, narrowed to the accounts that pay for some stored ``records`` if those are few.
+
+    A stream's batch then shuffles its own accounts instead of the whole roster.
+    """
+    owners = materialize(by_owner(records).select(OWNER).distinct())
+
+    def listed(kind: str, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
+        keys = wanted.selectExpr("server_id", f"{wanted_column} AS {column}")
+        return narrowed_to(tables.cloud_objects.where(F.col("kind") == kind), keys, ["server_id", column])
+
+    pools = listed("vdc", "object_id", owners.where("NOT is_single"), "owner_id")
+    groups = materialize(listed("organization", "object_id", pools, "parent_id").select("server_id", "parent_id"))
+    members = tables.cloud_objects.where("kind IN ('organization', 'user') AND parent_id > 0")
+    objects = materialize(narrowed_to(members, groups, groups.columns).union(pools))
+    users = owners.where("is_single").selectExpr("server_id", "owner_id AS cloud_user_id")
+    users = users.union(inventory.users(objects).select(USER))
+    links = materialize(narrowed_to(tables.account_links, users, USER))
+    return tables.replace(
+        cloud_objects=objects,
+        account_links=links,
+        services=narrowed_to(tables.services, links, ["service_id"]),
+        billing_clients=narrowed_to(tables.billing_clients, links, ["client_id"]),
+    )
+
+
 def owners_to_holders(owned: DataFrame, objects: DataFrame) -> DataFrame:
     """Add the ``holder_id`` behind each owner: a user itself, or a listed pool's organization."""
     pools = inventory.pools(objects).selectExpr("server_id", "vdc_id AS owner_id", "org_id")
@@ -97,6 +126,12 @@ def owners_to_holders(owned: DataFrame, objects: DataFrame) -> DataFrame:
     return joined.withColumn("holder_id", F.expr("if(is_single, owner_id, org_id)"))
 
 
+def holder_points(tables: Tables, holders: DataFrame, since: datetime) -> DataFrame:
+    """The ``timed_costs``, with their holder, of at least the given holders from ``since`` on."""
+    owned = narrowed_to_holders(metered_since(tables.usage_records, since), holders, tables.cloud_objects)
+    return owners_to_holders(timed_costs(owned, "is_single", "owner_id"), tables.cloud_objects)
+
+
 def holder_usage(records: DataFrame, objects: DataFrame, by: Keys, track_latest: bool = False) -> DataFrame:
     """The number of ``records`` and their net ``cost`` per holder, split by the keys in ``by``.
 
@@ -155,16 +190,16 @@ def billable_usage(
     return account_usage(accounts, records, tables.cloud_objects, by, keep_idle=keep_idle)
 
 
-def charged_hours(tables: Tables, span: Span | None = None) -> DataFrame:
-    """The windows, in a span or at any time, in which billable accounts ran up a ``cost``, as a stored table.
+def metered_hours(tables: Tables, span: Span | None = None) -> DataFrame:
+    """The net ``cost`` of each window, in a span or at any time, in which a billable account has records.
 
-    ``product`` wraps the service's product id, so that a missing one is a key like any other.
+    It is a stored table. ``product`` wraps the service's product id, so that a missing one is a key like any other.
     """
     objects, records = tables.cloud_objects, tables.usage_records
     accounts = with_holder(billable_accounts(tables), objects)
     accounts = materialize(accounts.select("link_id", F.struct("product_id").alias("product"), *HOLDER))
     records = metered_in(records, span) if span else records.where("stat_time IS NOT NULL")
-    hours = hourly_usage(accounts, records, objects).where("cost > 0")
+    hours = hourly_usage(accounts, records, objects)
     return materialize(hours.select("link_id", "product", "window_start", "cost"))
 
 
@@ -195,7 +230,8 @@ def user_metrics(records: DataFrame, *by: str) -> DataFrame:
     return distinct.groupBy(*USER, *by, "metric").agg(total("amount").alias("amount"))
 
 
-def _document_totals() -> list[Column]:
+def document_totals() -> list[Column]:
+    """Aggregates over ``metric`` and ``amount`` that give the ``DOCUMENT_TOTALS``."""
     charges = total(F.when(is_charge(), F.col("amount")))
     discounts = total(F.when(is_discount(), F.col("amount")))
     amounts = (charges, discounts, (charges - discounts).cast(BASE))
@@ -210,21 +246,21 @@ def user_usage(metrics: DataFrame) -> DataFrame:
     """
     named = F.sort_array(F.collect_list(F.struct("metric", "amount")))
     totals = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("amount")) for n in DOCUMENT_TOTALS])
-    users = metrics.groupBy(USER).agg(named.alias("metrics"), *_document_totals())
+    users = metrics.groupBy(USER).agg(named.alias("metrics"), *document_totals())
     return users.withColumn("metrics", F.concat("metrics", totals))
 
 
 def usage_documents(machine_metrics: DataFrame) -> DataFrame:
     """``user_usage`` with a list of totals per machine, from ``user_metrics(records, "vm_id")``."""
     metrics = machine_metrics.groupBy(*USER, "metric").agg(total("amount").alias("amount"))
-    machines = machine_metrics.where("vm_id IS NOT NULL").groupBy(*USER, "vm_id").agg(*_document_totals())
+    machines = machine_metrics.where("vm_id IS NOT NULL").groupBy(*USER, "vm_id").agg(*document_totals())
     vm_lists = nest(machines, USER, F.struct("vm_id", *DOCUMENT_TOTALS), "vms")
-    documents = user_usage(metrics).join(vm_lists, USER, "left").fillna(1, ["part", "parts"])
+    documents = user_usage(metrics).join(vm_lists, USER, "left")
     return documents.withColumn("vms", F.coalesce("vms", F.array()))
 
 
 def checked_records(records: DataFrame) -> DataFrame:
-    """Each record once, with its number of further ``copies``, its ``stat_date`` and its ``verdict``."""
+    """Every delivered row with its ``stat_date`` and its ``verdict``."""
     verdict = first_that_applies(
         {
             "no_time": F.isnull("stat_time"),
@@ -234,15 +270,16 @@ def checked_records(records: DataFrame) -> DataFrame:
         },
         otherwise="accepted",
     )
-    counted = records.groupBy(records.columns).agg((F.count("*") - 1).alias("copies"))
-    return counted.withColumns({USAGE_PARTITION: utc_date("stat_time"), "verdict": verdict})
+    return records.withColumns({USAGE_PARTITION: utc_date("stat_time"), "verdict": verdict})
 
 
 def intake_report(checked: DataFrame) -> DataFrame:
-    """Account for every delivered row of ``checked_records``, per server, date and verdict."""
-    return checked.groupBy("server_id", USAGE_PARTITION, "verdict").agg(
+    """Account for every row of ``checked_records`` as a record or a further copy, per server, date and verdict."""
+    values = {"is_late": F.col("stored_at") > shifted("stat_time", HOUR_SECONDS), "net": net()}
+    records = checked.withColumns(values).groupBy(*RECORD_KEY, USAGE_PARTITION, "verdict", *values).count()
+    return records.groupBy("server_id", USAGE_PARTITION, "verdict").agg(
         F.count("*").alias("records"),
-        F.sum("copies").alias("copies"),
-        F.count_if(F.col("stored_at") > shifted("stat_time", HOUR_SECONDS)).alias("late_records"),
-        total(net()).alias("net"),
+        F.expr("sum(count - 1) AS copies"),
+        F.count_if("is_late").alias("late_records"),
+        total("net").alias("net"),
     )

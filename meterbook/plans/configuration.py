@@ -1,9 +1,13 @@
 """Jobs that keep product settings, order forms and server catalogs up to date."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.periods import utc
 from meterbook.operators import products, servers
+from meterbook.operators.events import of_kind
 from meterbook.plans.outputs import PRODUCTS
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
@@ -12,6 +16,7 @@ from meterbook.sources.tables import Tables
 
 SKIPPED_EDITS = Output("skipped_edits", key=["event_id"])
 CATALOG_SNAPSHOTS = Output("catalog_snapshots", key=["server_id"])
+APPLIED_RESETS = Output("applied_catalog_resets", key=["event_id"])
 
 
 def apply_product_edits(tables: Tables, store: Store) -> DataFrame:
@@ -34,13 +39,31 @@ def complete_order_forms(tables: Tables, store: Store) -> DataFrame:
     return products.order_form_fields(ensured)
 
 
-def refresh_catalogs(tables: Tables, store: Store) -> DataFrame:
-    """Rebuild the catalogs that are missing, damaged or were reset. Returns all entries with their origin."""
-    states = materialize(servers.catalog_states(tables.servers, tables.module_events))
-    kept = states.where("is_kept").selectExpr("server_id", "1 AS part", "1 AS parts", "cached_catalog AS catalog")
-    fresh = materialize(servers.fresh_entries(states.where("NOT is_kept"), tables.cloud_objects))
+def refresh_catalogs(tables: Tables, store: Store, run_at: datetime | None = None) -> DataFrame:
+    """Rebuild the catalogs that are missing, damaged or newly reset. Returns all entries with their origin.
+
+    Each reset is applied once, however late it arrives. One that is dated after ``run_at`` waits for a later run.
+    """
+    resets = of_kind(tables.module_events, "catalog_reset")
+    if run_at is not None:
+        resets = resets.where(F.col("event_time") <= F.lit(utc(run_at)))
     with store.transaction():
-        store.upsert(CATALOG_SNAPSHOTS, servers.catalog_snapshots(fresh))
-        store.insert(CATALOG_SNAPSHOTS, kept)
+        resets = store.absent(APPLIED_RESETS, resets.select("event_id", "server_id"))
+        stored = store.read(CATALOG_SNAPSHOTS, if_missing="server_id BIGINT, catalog STRING, built_at TIMESTAMP")
+        states = materialize(servers.catalog_states(tables.servers, stored, resets))
+        kept = states.where("is_kept").drop("is_kept")
+        fresh = materialize(servers.fresh_entries(states.where("NOT is_kept"), tables.cloud_objects))
+        built = servers.catalog_snapshots(fresh).withColumn("built_at", F.lit(utc(run_at or datetime.now(UTC))))
+        concurrently(
+            store.spark,
+            lambda: store.upsert(CATALOG_SNAPSHOTS, built.union(store.absent(CATALOG_SNAPSHOTS, kept))),
+            lambda: store.append(APPLIED_RESETS, resets.join(states, "server_id", "left_semi").distinct()),
+        )
     cached = servers.catalog_entries(kept).withColumn("origin", F.lit("cache"))
     return cached.unionByName(fresh.withColumn("origin", F.lit("fresh")))
+
+
+def stored_catalogs(store: Store) -> DataFrame:
+    """Every entry of the stored catalogs, with the time that its server was last rebuilt, if ever."""
+    snapshots = store.read(CATALOG_SNAPSHOTS)
+    return servers.catalog_entries(snapshots).join(snapshots.select("server_id", "built_at"), "server_id")

@@ -1,16 +1,19 @@
 """A whole billing day: prepaid metering, then payments, then collections."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.periods import local_date, utc
+from meterbook.functions.periods import local_date
 from meterbook.functions.text import all_that_apply
 from meterbook.operators.dunning import COLLECTION_ACTIONS
 from meterbook.plans.outputs import SERVICES
 from meterbook.plans.prepaid import meter_prepaid, suspended_by
 from meterbook.plans.receivables import collected_on, handle_paid_invoices, reinstated_by, run_collections
+from meterbook.plans.stages import run_stages
+from meterbook.plans.statuses import set_statuses
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Tables
 
@@ -29,42 +32,33 @@ def close_billing_day(
 ) -> DataFrame:
     """Run the day's three stages, each on the service statuses that the one before left.
 
-    Metering runs as of ``metered_at``, by default the run time. Each stage commits its outputs together
-    with the fact that it is done, so a restart goes on with the next. Returns every service that was
-    acted on, with its old and new status and its ``actions``.
+    Metering runs as of ``metered_at``, by default the run time. A restart goes on after the last finished stage.
+    Returns every service that was acted on, with its old and new status and its ``actions``.
     """
+
+    def meter(current: Tables, store: Store, time: datetime) -> None:
+        if meter_prepaid(current, store, time, terminate_after_days=terminate_after_days).where("suspends").isEmpty():
+            set_statuses(current, store)
+
     today = local_date(run_at, zone)
+    collect = partial(run_collections, zone=zone, auto_suspend=auto_suspend, auto_terminate=auto_terminate)
     stages = {
-        "metering": (meter_prepaid, metered_at or run_at, {"terminate_after_days": terminate_after_days}),
-        "payments": (handle_paid_invoices, run_at, {}),
-        "collections": (
-            run_collections,
-            run_at,
-            {"zone": zone, "auto_suspend": auto_suspend, "auto_terminate": auto_terminate},
-        ),
+        "metering": (meter, metered_at or run_at),
+        "payments": (handle_paid_invoices, run_at),
+        "collections": (collect, run_at),
     }
-    progress = f"stages closed on {today}"
-    current = tables
-    for stage, (job, stage_time, options) in stages.items():
-        with store.transaction():
-            done = store.note(progress) or {}
-            if stage not in done:
-                job(current, store, stage_time, **options)
-                store.set_note(progress, {**done, stage: utc(stage_time).isoformat()})
-        current = tables.replace(services=store.read(SERVICES))
-
-    done = store.note(progress)
+    done = run_stages(tables, store, f"stages closed on {today}", stages, [SERVICES])
     actions = (
         collected_on(store, today)
         .select("service_id", "action")
-        .union(suspended_by(store, utc(done["metering"])).selectExpr("service_id", "'out_of_credit'"))
-        .union(reinstated_by(store, utc(done["payments"])).selectExpr("service_id", "'reinstate'"))
+        .union(suspended_by(store, done["metering"]).selectExpr("service_id", "'out_of_credit'"))
+        .union(reinstated_by(store, done["payments"]).selectExpr("service_id", "'reinstate'"))
     )
     taken = all_that_apply({action: F.bool_or(F.col("action") == action) for action in DAY_ACTIONS})
     return (
         actions.groupBy("service_id")
         .agg(F.array_join(taken, ",").alias("actions"))
         .join(tables.services.selectExpr("service_id", "status AS old_status"), "service_id")
-        .join(current.services.selectExpr("service_id", "status AS new_status"), "service_id")
+        .join(store.read(SERVICES).selectExpr("service_id", "status AS new_status"), "service_id")
         .select("service_id", "old_status", "new_status", "actions")
     )

@@ -9,13 +9,13 @@ from meterbook.operators.services import typed_services
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import DEDUPLICATED, USAGE_PARTITION, Tables
+from meterbook.sources.tables import QUARANTINED, USAGE_PARTITION, Tables, free_of_copies, is_free_of_copies
 
 TYPED_SERVICES = Output("typed_services")
 FLAGGED_SERVICES = Output("flagged_services")
 TYPED_PRODUCTS = Output("typed_products")
-USAGE_RECORDS = Output("usage_records", key=usage.RECORD_KEY, by_date=USAGE_PARTITION)
-QUARANTINE = Output("quarantined_records", key=usage.RECORD_KEY)
+USAGE_RECORDS = Output("usage_records", key=usage.RECORD_KEY, split_by=USAGE_PARTITION)
+QUARANTINE = Output(QUARANTINED, key=usage.RECORD_KEY)
 INVENTORY = Output("cloud_objects", partition_by=["kind"])
 USABLE_REPLIES = Output("usable_replies", partition_by=["endpoint"])
 FAILED_REQUESTS = Output("failed_requests")
@@ -38,16 +38,18 @@ def import_products(tables: Tables, store: Store) -> DataFrame:
 
 def import_usage(tables: Tables, store: Store) -> DataFrame:
     """Store each valid record once, by date, and quarantine the rest. Returns counts of the whole input."""
-    if DEDUPLICATED in tables.usage_records.columns:
+    if is_free_of_copies(tables.usage_records):
         raise ValueError("These usage records are already imported. Import from the raw feed, not from a store.")
-    checked = materialize(usage.checked_records(tables.usage_records))
-    records = checked.drop("copies")
-    accepted = usage.free_of_copies(records.where("verdict = 'accepted'").drop("verdict"))
+    checked = usage.checked_records(tables.usage_records)
+
+    def add(table: Output, rows: DataFrame) -> None:
+        store.append(table, store.absent(table, free_of_copies(rows)).distinct())
+
     with store.transaction():
         concurrently(
             store.spark,
-            lambda: store.insert(USAGE_RECORDS, accepted),
-            lambda: store.insert(QUARANTINE, records.where("verdict <> 'accepted'")),
+            lambda: add(USAGE_RECORDS, checked.where("verdict = 'accepted'").drop("verdict")),
+            lambda: add(QUARANTINE, checked.where("verdict <> 'accepted'")),
         )
     return usage.intake_report(checked)
 
@@ -68,3 +70,9 @@ def sort_replies(tables: Tables, store: Store) -> DataFrame:
             lambda: store.replace(FAILED_REQUESTS, requests.where("outcome <> 'ok'")),
         )
     return requests
+
+
+def compact_store(store: Store, max_folders: int = 24) -> None:
+    """Merge the small appends of every table, which keeps reads quick and the store's manifest short."""
+    for table in store.outputs():
+        store.compact(table, max_folders)

@@ -4,23 +4,27 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterbook.functions.labels import METRIC_LABELS
-from meterbook.functions.periods import BillingPeriod, billing_period
+from meterbook.functions.labels import METRIC_LABELS, Wording
+from meterbook.functions.periods import BillingPeriod, billing_period, local_date, utc
 from meterbook.operators import invoicing, usage
-from meterbook.operators.accounts import BILLING_ORDER, billable_accounts, organization_pools, roster
-from meterbook.operators.inventory import POOL, USER
-from meterbook.operators.keyed import narrowed_to
+from meterbook.operators.accounts import BILLING_ORDER, of_client, roster
+from meterbook.operators.ordered import numbered
+from meterbook.operators.terminations import ended_accounts, with_final_usage
+from meterbook.plans.outputs import INVOICE_ITEMS, INVOICES
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import Tables
+from meterbook.sources.tables import Tables, conform
 
-HEADERS = Output("issued_invoices", key=["invoice_key"], by_date="period_date")
-ITEMS = Output("issued_items", key=["invoice_key"], by_date="period_date")
-BASE_AMOUNTS = Output("issued_base_amounts", key=["invoice_key"], by_date="period_date")
-ATTACHMENTS = Output("issued_attachments")
+HEADERS = Output("issued_invoices", key=["invoice_key"], split_by="period_date")
+ITEMS = Output("issued_items", key=["invoice_key"], split_by="period_date")
+BASE_AMOUNTS = Output("issued_base_amounts", key=["invoice_key"], split_by="period_date")
+NUMBERS = Output("invoice_numbers", key=["invoice_key"])
 HELD = Output("held_accounts")
+SETTLED = Output("settled_accounts", key=["link_id"])
+UNSETTLED = Output("unsettled_accounts")
 PREVIEWS = Output("invoice_previews", file_format="json")
 ROSTER = Output("roster")
 
@@ -34,6 +38,7 @@ def invoice_month(
     zone: str = "UTC",
     client_id: int | None = None,
     labels: Labels = METRIC_LABELS,
+    wording: Wording = Wording(),
 ) -> DataFrame:
     """Invoice last month from the figures that the cloud reported. Returns the newly issued invoices.
 
@@ -41,7 +46,8 @@ def invoice_month(
     leaves alone those that already have an invoice for the period.
     """
     period = billing_period(run_at, zone)
-    return _issue(store, _reported_drafts(tables, period, client_id, labels))
+    drafts = invoicing.draft_invoices(_reported(tables, period, client_id), period, labels, wording)
+    return _issue_or_hold(store, drafts, period, client_id)
 
 
 def invoice_range(
@@ -53,19 +59,73 @@ def invoice_range(
     till: str | None = None,
     client_id: int | None = None,
     labels: Labels = METRIC_LABELS,
+    wording: Wording = Wording(),
 ) -> DataFrame:
     """Invoice an explicit local period from the metered records. Returns the newly issued invoices.
 
     ``since`` and ``till`` are as in ``billing_period``. Nothing is invoiced unless since precedes till.
     """
     period = billing_period(run_at, zone, since, till)
-    pool_costs = _pool_costs(tables, period, client_id)
+    drafts = invoicing.draft_invoices(_metered(tables, period, client_id), period, labels, wording)
+    return _issue_or_hold(store, drafts, period, client_id)
+
+
+def invoice_terminated(
+    tables: Tables,
+    store: Store,
+    run_at: datetime,
+    invoiced_until: datetime,
+    zone: str = "UTC",
+    client_id: int | None = None,
+    labels: Labels = METRIC_LABELS,
+    wording: Wording = Wording(),
+) -> DataFrame:
+    """Issue one final invoice for each ended postpaid account, which the other runs skip.
+
+    It covers the usage from ``invoiced_until`` to the termination. Returns every such account that has a rate, with
+    whether it is ``invoiced`` and the uncharged ``cost_after`` its end. Those without a rate are reported.
+    """
+    since = utc(invoiced_until)
+    accounts = with_final_usage(materialize(ended_accounts(tables, client_id)), tables, since)
+    drafts = materialize(invoicing.draft_final_invoices(accounts, since, local_date(run_at, zone), labels, wording))
+    unrated = drafts.where("hold_reason IS NOT NULL").select("link_id", "service_id", "client_id", "hold_reason")
     with store.transaction():
-        issued = _issue(store, _metered_drafts(tables, period, pool_costs, client_id, labels))
-        undescribed = pool_costs.where("is_oversized")
-        if not undescribed.isEmpty():
-            store.append(ATTACHMENTS, invoicing.pool_attachments(issued, undescribed))
-    return issued
+        invoices = store.absent(SETTLED, drafts.where("amount > 0"))
+        concurrently(
+            store.spark,
+            lambda: _issue(store, invoices),
+            lambda: store.append(SETTLED, invoices.select("link_id", "ended_at")),
+            lambda: store.replace_where(UNSETTLED, unrated, of_client(client_id)),
+        )
+    return drafts.where("hold_reason IS NULL").withColumn("invoiced", F.col("amount") > 0)
+
+
+def post_invoices(tables: Tables, store: Store) -> DataFrame:
+    """Write the invoice and item tables with all issued invoices in them, where payments and collections find them.
+
+    An invoice enters as 'Unpaid', with ids above all that the tables name, and keeps those ids for good. Returns the
+    invoices that the input did not have yet.
+    """
+    invoices, items = tables.invoices, tables.invoice_items
+    with store.transaction():
+        given = store.read(NUMBERS, if_missing="invoice_id BIGINT, item_id BIGINT")
+        named = items.select("invoice_id", "item_id").union(given.select("invoice_id", "item_id"))
+        named = named.unionByName(invoices.select("invoice_id"), allowMissingColumns=True)
+        highest = named.agg(F.max("invoice_id"), F.max("item_id")).first()
+        ids = [f"n + {max(last or 0, 0)} AS {name}" for name, last in zip(named.columns, highest)]
+        unnumbered = store.absent(NUMBERS, store.read(HEADERS).select("invoice_key")).withColumn("series", F.lit(0))
+        numbers = numbered(unnumbered, ["series"], ["invoice_key"], "n")
+        store.append(NUMBERS, numbers.selectExpr("invoice_key", *ids))
+        new = store.read(NUMBERS).join(invoices, "invoice_id", "left_anti").join(store.read(HEADERS), "invoice_key")
+        for part in (ITEMS, BASE_AMOUNTS):
+            new = new.join(store.read(part).drop("service_id"), part.locator)
+        new = invoicing.as_receivables(materialize(new))
+        concurrently(
+            store.spark,
+            lambda: store.replace(INVOICES, invoices.union(conform(INVOICES.name, new))),
+            lambda: store.replace(INVOICE_ITEMS, items.union(conform(INVOICE_ITEMS.name, new))),
+        )
+    return conform(INVOICES.name, new)
 
 
 def preview_invoices(
@@ -77,23 +137,23 @@ def preview_invoices(
     till: str | None = None,
     client_id: int | None = None,
     labels: Labels = METRIC_LABELS,
+    wording: Wording = Wording(),
 ) -> DataFrame:
     """Write the invoices that a run would issue as JSON for review, and post nothing.
 
     Previews the monthly run, or the range run if either bound is given.
     """
     period = billing_period(run_at, zone, since, till)
-    if since is None and till is None:
-        drafts = _reported_drafts(tables, period, client_id, labels)
-    else:
-        drafts = _metered_drafts(tables, period, _pool_costs(tables, period, client_id), client_id, labels)
-    previews = drafts.where("hold_reason IS NULL")
+    accounts = (_reported if since is None and till is None else _metered)(tables, period, client_id)
+    previews = invoicing.draft_invoices(accounts, period, labels, wording).where("hold_reason IS NULL")
     return store.replace(PREVIEWS, previews.select("link_id", "service_id", "description", "amount", "tax_rate"))
 
 
 def monthly_invoices(tables: Tables, run_at: datetime, zone: str = "UTC") -> DataFrame:
     """The invoices of the monthly run, without writing anything."""
-    return _reported_drafts(tables, billing_period(run_at, zone), None, METRIC_LABELS).where("hold_reason IS NULL")
+    period = billing_period(run_at, zone)
+    drafts = invoicing.draft_invoices(_reported(tables, period, None), period, METRIC_LABELS, Wording())
+    return drafts.where("hold_reason IS NULL")
 
 
 def export_roster(
@@ -116,43 +176,44 @@ def export_roster(
     return store.replace(ROSTER, accounts.orderBy(*BILLING_ORDER))
 
 
-def _reported_drafts(tables: Tables, period: BillingPeriod, client_id: int | None, labels: Labels) -> DataFrame:
+def _reported(tables: Tables, period: BillingPeriod, client_id: int | None) -> DataFrame:
     accounts = roster(tables, "postpaid", client_id)
-    accounts = invoicing.with_reported_usage(accounts, tables.api_replies, tables.cloud_objects, period)
-    return invoicing.draft_invoices(accounts, period, labels)
-
-
-def _pool_costs(tables: Tables, period: BillingPeriod, client_id: int | None) -> DataFrame:
-    records = usage.metered_in(tables.usage_records, period.pool_span)
-    if client_id is not None:
-        pools = organization_pools(billable_accounts(tables, "postpaid", client_id), tables.cloud_objects)
-        records = narrowed_to(records, pools, POOL)
-    return invoicing.with_oversized_flag(materialize(usage.pool_costs(records, tables.cloud_objects)))
+    return invoicing.with_reported_usage(accounts, tables.api_replies, tables.cloud_objects, period)
 
 
-def _metered_drafts(
-    tables: Tables, period: BillingPeriod, pool_costs: DataFrame, client_id: int | None, labels: Labels
-) -> DataFrame:
-    accounts = roster(tables, "postpaid", client_id)
-    user_records = usage.metered_in(tables.usage_records, period.user_span)
+def _metered(tables: Tables, period: BillingPeriod, client_id: int | None) -> DataFrame:
+    objects, records = tables.cloud_objects, tables.usage_records
+    accounts = usage.with_holder(roster(tables, "postpaid", client_id), objects)
     if client_id is not None:
-        user_records = narrowed_to(user_records, accounts, USER)
-    accounts = invoicing.with_metered_usage(accounts, user_records, pool_costs, tables.cloud_objects)
-    return invoicing.draft_invoices(accounts, period, labels)
+        accounts = materialize(accounts)
+        records = usage.narrowed_to_holders(records, accounts, objects)
+    return invoicing.with_metered_usage(accounts, records, objects, period)
 
 
-def _issue(store: Store, drafts: DataFrame) -> DataFrame:
+def _issue_or_hold(store: Store, drafts: DataFrame, period: BillingPeriod, client_id: int | None) -> DataFrame:
+    """Issue what can be, and renew the report of held accounts for this period and client only."""
     drafts = materialize(drafts)
-    invoices = drafts.where("hold_reason IS NULL")
     held = drafts.where("hold_reason IS NOT NULL").select(
         "link_id", "service_id", "client_id", "period_start", "period_end", "hold_reason"
     )
+    for_users, for_pools = (
+        (F.col("period_start") == F.lit(span.start)) & (F.col("period_end") == F.lit(span.end))
+        for span in (period.user_span, period.pool_span)
+    )
     with store.transaction():
-        headers, *_ = concurrently(
+        issued, _ = concurrently(
             store.spark,
-            lambda: store.insert(HEADERS, invoicing.invoice_headers(invoices)),
-            lambda: store.insert(ITEMS, invoicing.invoice_items(invoices)),
-            lambda: store.insert(BASE_AMOUNTS, invoices.select("invoice_key", "period_date", "base_amount")),
-            lambda: store.replace(HELD, held),
+            lambda: _issue(store, drafts.where("hold_reason IS NULL")),
+            lambda: store.replace_where(HELD, held, of_client(client_id) & (for_users | for_pools)),
         )
+    return issued
+
+
+def _issue(store: Store, invoices: DataFrame) -> DataFrame:
+    headers, *_ = concurrently(
+        store.spark,
+        lambda: store.insert(HEADERS, invoicing.invoice_headers(invoices)),
+        lambda: store.insert(ITEMS, invoicing.invoice_items(invoices)),
+        lambda: store.insert(BASE_AMOUNTS, invoices.select("invoice_key", "period_date", "base_amount")),
+    )
     return invoices.join(headers, "invoice_key", "left_semi")

@@ -10,7 +10,7 @@ from meterbook.operators.accounts import all_accounts
 from meterbook.operators.events import EVENT_ORDER
 from meterbook.operators.keyed import last_per_key
 from meterbook.operators.notices import TEMPLATES, Template, notices
-from meterbook.operators.provisioning import provisioning_rows
+from meterbook.operators.provisioning import new_groups, provisioning_rows
 from meterbook.plans.outputs import ACCOUNT_LINKS, SERVICES
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
@@ -18,6 +18,7 @@ from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
 PROVISIONED_USERS = Output("provisioned_users", key=["event_id"])
+NEW_GROUPS = Output("provisioned_groups", key=["service_id"])
 FAILED_ORDERS = Output("failed_orders", key=["event_id"])
 ISSUED_LINKS = Output("issued_links")
 REJECTED_LINKS = Output("rejected_links", key=["event_id"])
@@ -30,7 +31,7 @@ OUTBOX = Output("outbox", key=["event_id"])
 
 
 def provision_accounts(tables: Tables, store: Store) -> DataFrame:
-    """Turn new orders into cloud users to create, and give each its link and login."""
+    """Turn new orders into groups and cloud users to create, and give each its link and login."""
     orders = materialize(provisioning_rows(tables))
     created = orders.where("outcome = 'created'")
     failed = orders.where("outcome <> 'created'").selectExpr("event_id", "service_id", "outcome AS reason")
@@ -38,7 +39,8 @@ def provision_accounts(tables: Tables, store: Store) -> DataFrame:
         concurrently(
             store.spark,
             lambda: _grant_links(tables, store, created, failed, FAILED_ORDERS),
-            lambda: store.insert(PROVISIONED_USERS, created.drop("outcome")),
+            lambda: store.insert(PROVISIONED_USERS, created.drop("outcome", "new_group")),
+            lambda: store.insert(NEW_GROUPS, new_groups(orders)),
             lambda: _set_usernames(tables, store, created),
         )
     return orders

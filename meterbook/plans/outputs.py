@@ -1,8 +1,9 @@
 """New versions of input tables, which several jobs write. ``Tables.updated_from`` reads them back."""
 
-from meterbook.sources.store import Output
+from meterbook.sources.store import STATE_BUCKETS, Output
 
-SERVICES = Output("services")
+SERVICES = Output("services", key=["service_id"], buckets=STATE_BUCKETS)
 ACCOUNT_LINKS = Output("account_links")
 PRODUCTS = Output("products")
+INVOICES = Output("invoices")
 INVOICE_ITEMS = Output("invoice_items")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.periods import WEEK, Span
 from meterbook.models import anomalies, forecast, payment_risk, segments
-from meterbook.operators.usage import charged_hours
+from meterbook.operators.usage import metered_hours
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
@@ -16,9 +16,12 @@ PAYMENT_RISKS = Output("payment_risks")
 ANOMALY_SCORES = Output("anomaly_scores")
 
 
-def forecast_week(tables: Tables, store: Store, week_start: datetime) -> DataFrame:
-    """Forecast each billable account's cost for a week, from records metered before it only."""
-    weekly = forecast.weekly_costs(tables, week_start)
+def forecast_week(tables: Tables, store: Store, week_start: datetime, lag_weeks: int = forecast.LAG_WEEKS) -> DataFrame:
+    """Forecast each billable account's cost for a week from the ``lag_weeks`` before it.
+
+    The model learns from the same lags of the week before, so older records than that are not read.
+    """
+    weekly = forecast.weekly_costs(tables, week_start, lag_weeks)
     with store.transaction():
         forecast.fit_forecast(weekly, store)
         return store.replace(SPEND_FORECASTS, forecast.forecast_spend(weekly, store))
@@ -43,7 +46,7 @@ def segment_usage(tables: Tables, store: Store) -> DataFrame:
 
 def score_anomalies(tables: Tables, store: Store, span: Span, history_weeks: int = 8) -> DataFrame:
     """Score how unusual each account-hour of the span is, against the weeks before it."""
-    hours = charged_hours(tables, Span(span.start - history_weeks * WEEK, span.end))
+    hours = metered_hours(tables, Span(span.start - history_weeks * WEEK, span.end))
     is_history = F.col("window_start") < F.lit(span.start)
     with store.transaction():
         anomalies.fit_usage_norms(hours.where(is_history), store)

@@ -3,32 +3,33 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import BALANCE
 from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, closed_until, utc
 from meterbook.operators import prepaid
-from meterbook.operators.accounts import billable_accounts, with_client
-from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, CHECKPOINT_KEY, LEDGER_KEY
+from meterbook.operators.accounts import billable_accounts, of_client, with_client
+from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, FETCH_KEY
 from meterbook.operators.ranges import covering_span
-from meterbook.operators.services import update_services
 from meterbook.operators.usage import with_holder
-from meterbook.plans.outputs import SERVICES
+from meterbook.plans.statuses import set_statuses
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
-LEDGER = Output("ledger", key=LEDGER_KEY, by_date="window_date")
+LEDGER = Output("ledger", key=ACCOUNT_WINDOW, split_by="window_date")
 CREDIT_ENTRIES = Output("credit_entries")
 CLIENT_CREDIT = Output("client_credit")
 SUSPENSIONS = Output("credit_suspensions")
-CHECKPOINTS = Output("checkpoints", key=CHECKPOINT_KEY)
-FETCH_CHECKPOINTS = Output("fetch_checkpoints", key=CHECKPOINT_KEY)
+CHECKPOINTS = Output("checkpoints", key=["link_id"])
+FETCH_CHECKPOINTS = Output("fetch_checkpoints", key=FETCH_KEY)
 UNRATED = Output("unrated_accounts")
 
 NO_SPENDING = f"client_id BIGINT, spent {BALANCE}"
+_NO_CHECKPOINTS = """link_id BIGINT, server_id BIGINT, cloud_user_id BIGINT, last_check TIMESTAMP,
+    holder STRUCT<holder_id BIGINT, server_id BIGINT, is_single BOOLEAN>, paying_since TIMESTAMP"""
 
 # Gives accounts their cost per window of a span.
 CostSource = Callable[[DataFrame, Span], DataFrame]
@@ -61,13 +62,13 @@ def meter_prepaid(
     """
     run_at = utc(run_at)
     visible = tables.usage_records.where(F.col("stored_at") <= F.lit(run_at))
-    bounds = {"first_window": prepaid.first_window(run_at, since), "read_until": F.lit(closed_until(run_at))}
     accounts = prepaid_accounts(tables, client_id)
     if not use_link_checkpoints:
         accounts = accounts.withColumn("last_check", F.lit(None).cast("timestamp"))
     with store.transaction():
-        accounts = _resumed(accounts, store, CHECKPOINTS).withColumns(bounds)
-        return _meter(tables, store, accounts, _from_records(tables, visible), run_at, terminate_after_days)
+        accounts = _resumed(accounts, store, prepaid.first_window(run_at, since))
+        accounts = accounts.withColumn("read_until", F.lit(closed_until(run_at)))
+        return _meter(tables, store, accounts, _from_records(tables, visible), run_at, client_id, terminate_after_days)
 
 
 def meter_fetched_hours(
@@ -87,9 +88,9 @@ def meter_fetched_hours(
         return prepaid.reported_costs(due, tables.api_replies, span)
 
     with store.transaction():
-        accounts = _resumed(prepaid_accounts(tables, client_id), store, CHECKPOINTS)
-        progress = prepaid.fetch_progress(accounts, tables.api_replies, run_at)
-        return _meter(tables, store, progress, costs_of, utc(run_at), terminate_after_days)
+        accounts = _resumed(prepaid_accounts(tables, client_id).where("is_single"), store, prepaid.first_window(run_at))
+        progress = prepaid.fetch_progress(materialize(accounts), tables.api_replies, run_at)
+        return _meter(tables, store, progress, costs_of, utc(run_at), client_id, terminate_after_days)
 
 
 def backfill_ledger(
@@ -102,9 +103,9 @@ def backfill_ledger(
     nothing is suspended until the next charge.
     """
     span = Span(at_minute(since, WINDOW_MINUTE), min(at_minute(till, WINDOW_MINUTE), closed_until(run_at)))
-    accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL")
-    accounts = materialize(accounts.withColumns({"first_window": F.lit(span.start), "read_until": F.lit(span.end)}))
+    accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL").withColumn("read_until", F.lit(span.end))
     with store.transaction():
+        accounts = materialize(_resumed(accounts, store, F.lit(span.start)))
         entries = _charge(tables, store, accounts, _from_records(tables, tables.usage_records), span, utc(run_at))
     return entries.withColumn("change_kind", prepaid.change_kind())
 
@@ -115,17 +116,17 @@ def advance_fetch_checkpoints(tables: Tables, store: Store, run_at: datetime) ->
     These checkpoints are kept apart from those of metering: an hour that is fetched is not yet charged.
     """
     with store.transaction():
-        accounts = _resumed(billable_accounts(tables, "prepaid"), store, FETCH_CHECKPOINTS)
-        progress = prepaid.fetch_progress(accounts, tables.api_replies, run_at)
-        progress = materialize(progress.select("link_id", *CHECKPOINT_KEY, "windows_read", "stranded", "new_check"))
-        checkpoints = progress.where("new_check IS NOT NULL").selectExpr(*CHECKPOINT_KEY, "new_check AS last_check")
+        stored = store.read(FETCH_CHECKPOINTS) if store.has(FETCH_CHECKPOINTS) else None
+        progress = prepaid.fetch_progress(_fetched_accounts(tables, run_at, stored), tables.api_replies, run_at)
+        progress = materialize(progress.select("link_id", *FETCH_KEY, "windows_read", "stranded", "new_check"))
+        checkpoints = progress.where("new_check IS NOT NULL").selectExpr(*FETCH_KEY, "new_check AS last_check")
         store.upsert(FETCH_CHECKPOINTS, checkpoints)
     return progress
 
 
 def hours_to_fetch(tables: Tables, run_at: datetime) -> DataFrame:
     """The hourly windows that must still be fetched for each single prepaid account before metering can catch up."""
-    return prepaid.pending_windows(billable_accounts(tables, "prepaid"), tables.api_replies, run_at)
+    return prepaid.pending_windows(_fetched_accounts(tables, run_at), tables.api_replies, run_at)
 
 
 def suspended_by(store: Store, run_at: datetime) -> DataFrame:
@@ -133,8 +134,16 @@ def suspended_by(store: Store, run_at: datetime) -> DataFrame:
     return store.read(SUSPENSIONS).where(F.col("suspended_at") == F.lit(utc(run_at)))
 
 
-def _resumed(accounts: DataFrame, store: Store, checkpoints: Output) -> DataFrame:
-    return prepaid.with_checkpoints(accounts, store.read(checkpoints)) if store.has(checkpoints) else accounts
+def _fetched_accounts(tables: Tables, run_at: datetime, checkpoints: DataFrame | None = None) -> DataFrame:
+    accounts = billable_accounts(tables, "prepaid").where("is_single").select("link_id", *FETCH_KEY, "last_check")
+    if checkpoints is not None:
+        accounts = prepaid.with_checkpoints(accounts, checkpoints, FETCH_KEY)
+    return materialize(accounts.withColumn("first_window", prepaid.first_window(run_at)))
+
+
+def _resumed(accounts: DataFrame, store: Store, first_window: Column) -> DataFrame:
+    resumed = prepaid.resumed_accounts(accounts, store.read(CHECKPOINTS, if_missing=_NO_CHECKPOINTS))
+    return resumed.withColumn("first_window", F.greatest(first_window, "paying_since"))
 
 
 def _from_records(tables: Tables, records: DataFrame) -> CostSource:
@@ -147,18 +156,21 @@ def _meter(
     accounts: DataFrame,
     costs_of: CostSource,
     run_at: datetime,
+    client_id: int | None,
     terminate_after_days: int | None,
 ) -> DataFrame:
     """Charge each account from its ``first_window`` up to its ``read_until``, suspend, and move checkpoints last."""
     accounts = materialize(accounts)
     due = accounts.where("rate IS NOT NULL AND first_window < read_until")
     entries = _charge(tables, store, due, costs_of, covering_span(due, "first_window", "read_until"), run_at)
+    unrated = accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)
     exhausted, _ = concurrently(
         store.spark,
         lambda: _suspend(tables, store, entries, run_at, terminate_after_days),
-        lambda: store.replace(UNRATED, accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)),
+        lambda: store.replace_where(UNRATED, unrated, of_client(client_id)),
     )
-    store.upsert(CHECKPOINTS, due.selectExpr(*CHECKPOINT_KEY, "greatest(last_check, read_until) AS last_check"))
+    reached = "greatest(last_check, read_until) AS last_check"
+    store.upsert(CHECKPOINTS, due.selectExpr("link_id", *FETCH_KEY, reached, "holder", "paying_since"))
     flags = exhausted.selectExpr(*ACCOUNT_WINDOW, "true AS suspends")
     return entries.join(flags, ACCOUNT_WINDOW, "left").fillna(False, ["suspends"])
 
@@ -167,12 +179,18 @@ def _charge(
     tables: Tables, store: Store, accounts: DataFrame, costs_of: CostSource, span: Span, run_at: datetime
 ) -> DataFrame:
     """Bring the ledger in line with the accounts' costs over the span, and debit the differences."""
-    in_span = F.col(LEDGER.by_date).between(span.start.date(), span.end.date())
+    in_span = F.col(LEDGER.split_by).between(span.start.date(), span.end.date())
     ledger = store.read(LEDGER).where(in_span) if store.has(LEDGER) else None
     spending = store.read(CLIENT_CREDIT, if_missing=NO_SPENDING)
     clients = tables.billing_clients
     changes = materialize(prepaid.ledger_changes(accounts, costs_of(accounts, span), ledger))
-    rows = prepaid.ledger_rows(changes)
+
+    def write_ledger() -> None:
+        # New hours are only appended, so a correction rewrites the last run's rows rather than the day's.
+        if ledger is not None:
+            corrected = prepaid.ledger_rows(changes.where("ledger_cost <> 0"))
+            store.amend(LEDGER, corrected.where("cost <> 0"), corrected.select(LEDGER.locator))
+        store.append(LEDGER, prepaid.ledger_rows(changes.where("ledger_cost = 0")))
 
     def write_entries() -> DataFrame:
         entries = prepaid.running_balance(changes, prepaid.opening_credit(clients, spending))
@@ -182,7 +200,7 @@ def _charge(
     entries, *_ = concurrently(
         store.spark,
         write_entries,
-        lambda: store.upsert(LEDGER, rows.where("cost <> 0"), drop=rows.where("cost = 0")),
+        write_ledger,
         lambda: store.replace(CLIENT_CREDIT, prepaid.closing_credit(clients, spending, accounts, changes)),
     )
     return entries
@@ -194,9 +212,7 @@ def _suspend(
     falls_due = None if terminate_after_days is None else run_at.date() + timedelta(days=terminate_after_days)
     details = {"suspended_at": F.lit(run_at), "next_due_date": F.lit(falls_due).cast("date")}
     exhausted = store.append(SUSPENSIONS, prepaid.credit_exhaustion(entries).withColumns(details))
-    # Read from the table, so that repeating the run, which charges nothing, keeps its suspensions.
-    changes = suspended_by(store, run_at).groupBy("service_id").agg(
-        F.lit("Suspended").alias("status"), F.max("next_due_date").cast("string").alias("next_due_date")
-    )
-    store.replace(SERVICES, update_services(tables.services, changes))
+    if not exhausted.isEmpty():
+        changes = exhausted.selectExpr("service_id", "'Suspended' AS status", "string(next_due_date) AS next_due_date")
+        set_statuses(tables, store, changes)
     return exhausted

@@ -1,14 +1,17 @@
 """Jobs on issued invoices: payments, the daily collections run and their bookkeeping."""
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import local_date, utc
 from meterbook.operators import dunning, receivables
-from meterbook.operators.services import update_services
-from meterbook.plans.outputs import INVOICE_ITEMS, SERVICES
+from meterbook.operators.events import of_kind
+from meterbook.plans.outputs import INVOICE_ITEMS
+from meterbook.plans.statuses import set_statuses
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -16,41 +19,58 @@ from meterbook.sources.tables import Tables
 
 POSTINGS = Output("payment_postings", key=["invoice_id"])
 PAYMENT_ERRORS = Output("payment_errors", key=["invoice_id"])
-REINSTATEMENTS = Output("reinstatements", key=["service_id", "newest_invoice_id"])
-COLLECTION_ACTIONS = Output("collection_actions", key=["service_id", "action", "run_date"], by_date="run_date")
+SETTLEMENTS = Output("settled_debts", key=["service_id", "settled_up_to"])
+REINSTATEMENTS = Output("reinstatements")
+COLLECTION_ACTIONS = Output("collection_actions", key=["service_id", "action", "run_date"], split_by="run_date")
 COLLECTION_COUNTS = Output("collection_counts", key=["action", "run_date"])
 OPEN_BASE_AMOUNTS = Output("open_base_amounts")
 
 
-def post_payments(tables: Tables, store: Store, run_at: datetime, events: DataFrame) -> DataFrame:
-    """Post the payments that ``events`` announces, each once, and order reinstatements.
+def post_payments(
+    tables: Tables, store: Store, run_at: datetime, announced: DataFrame, write_statuses: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Post the payment of each ``announced`` invoice_id once, and reinstate the services that owe nothing more.
 
-    Returns the outcome for every announced invoice, also for those that an earlier run handled.
+    A settled debt can lift a suspension only when it is first seen, be that at its payment or when the last other
+    invoice is cancelled. So an old payment never lifts a later suspension. Returns the outcome for every announced
+    invoice, also for those that an earlier run handled.
     """
-    outcomes = materialize(receivables.payment_outcomes(tables, events))
+    outcomes = materialize(receivables.payment_outcomes(tables, announced))
     stamped = outcomes.withColumn("handled_at", F.lit(utc(run_at)))
+
+    def reinstate() -> None:
+        settled = stamped.where("settled_up_to IS NOT NULL").select(*SETTLEMENTS.key, "reinstate", "handled_at")
+        lifting = store.insert(SETTLEMENTS, settled.distinct()).where("reinstate").drop("reinstate")
+        concurrently(
+            store.spark,
+            lambda: store.append(REINSTATEMENTS, lifting.withColumn("action", F.lit("unsuspend"))),
+            lambda: write_statuses(lifting.selectExpr("service_id", "'Active' AS status")),
+        )
+
     with store.transaction():
         # A posted invoice loses its base amount once the cloud accepts it, which is no error.
         earlier = store.read(POSTINGS, if_missing="invoice_id BIGINT")
         missing = stamped.where("outcome <> 'forward'").join(earlier, "invoice_id", "left_anti")
-        posted, failed = concurrently(
+        concurrently(
             store.spark,
             lambda: store.insert(POSTINGS, stamped.where("outcome = 'forward'")),
             lambda: store.insert(PAYMENT_ERRORS, missing),
+            reinstate,
         )
-        reinstated = posted.union(failed).where("reinstate")
-        actions = reinstated.selectExpr("service_id", "'unsuspend' AS action", "newest_invoice_id", "handled_at")
-        store.insert(REINSTATEMENTS, actions.distinct())
-    return outcomes.drop("newest_invoice_id")
+    return outcomes.drop("settled_up_to")
 
 
 def handle_paid_invoices(tables: Tables, store: Store, run_at: datetime) -> DataFrame:
     """Forward every paid invoice's base amount to the cloud, and reinstate services that owe nothing more."""
-    with store.transaction():
-        outcomes = post_payments(tables, store, run_at, tables.module_events)
-        changes = reinstated_by(store, run_at).selectExpr("service_id", "'Active' AS status").distinct()
-        store.replace(SERVICES, update_services(tables.services, changes))
-    return outcomes
+    announced = of_kind(tables.module_events, "invoice_paid")
+    return post_payments(tables, store, run_at, announced, partial(set_statuses, tables, store))
+
+
+def handled_payments(store: Store) -> DataFrame:
+    """Every payment that was posted, or that still lacks its amount."""
+    posted = store.read(POSTINGS)
+    unposted = store.read(PAYMENT_ERRORS).join(posted, "invoice_id", "left_anti")
+    return posted.unionByName(unposted).drop("settled_up_to", "handled_at")
 
 
 def reinstated_by(store: Store, run_at: datetime) -> DataFrame:
@@ -76,16 +96,15 @@ def run_collections(
         dunning.service_deadlines(tables), passed_through, auto_suspend, auto_terminate
     )
     with store.transaction():
-        store.insert(COLLECTION_ACTIONS, decided.withColumn("run_date", F.lit(today)))
+        new = store.insert(COLLECTION_ACTIONS, decided.withColumn("run_date", F.lit(today)))
         actions = collected_on(store, today)
         is_ended = F.bool_or(F.col("action") != "suspend")
-        changes = actions.groupBy("service_id").agg(
-            F.when(is_ended, "Terminated").otherwise("Suspended").alias("status")
-        )
+        acted_on = actions.join(new, "service_id", "left_semi").groupBy("service_id")
+        changes = acted_on.agg(F.when(is_ended, "Terminated").otherwise("Suspended").alias("status"))
         counts = dunning.action_counts(actions).withColumn("run_date", F.lit(today))
         concurrently(
             store.spark,
-            lambda: store.replace(SERVICES, update_services(tables.services, changes)),
+            lambda: set_statuses(tables, store, changes),
             lambda: store.upsert(COLLECTION_COUNTS, counts),
         )
     return actions

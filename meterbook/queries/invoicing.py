@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
-from meterbook.functions.labels import METRIC_LABELS
 from meterbook.operators import usage
 from meterbook.operators.accounts import billable_accounts, organization_pools
-from meterbook.plans.invoicing import export_roster, invoice_month, invoice_range, preview_invoices
+from meterbook.plans.invoicing import export_roster, invoice_month, invoice_range, invoice_terminated, preview_invoices
 from meterbook.queries.calendar import CLOSING_TIME, JANUARY
 from meterbook.reports.debts import tax_summary
 
@@ -27,9 +26,15 @@ def postpaid_range_invoicing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_dry_run(spark: SparkSession, folder: str) -> DataFrame:
-    """January's invoices with their full descriptions, written for review with a short label table."""
-    labels = {metric: METRIC_LABELS[metric] for metric in ("vm_cost", "backup_cost", "total_cost")}
-    return preview_invoices(Tables(spark, folder), Store.temporary(spark), CLOSING_TIME, labels=labels)
+    """January's invoices with their full descriptions, written for review."""
+    return preview_invoices(Tables(spark, folder), Store.temporary(spark), CLOSING_TIME)
+
+
+def termination_final_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """What each ended postpaid account owes from January to its termination, and what it cost after that."""
+    accounts = invoice_terminated(Tables(spark, folder), Store.temporary(spark), CLOSING_TIME, JANUARY.start)
+    terms = [f"if(invoiced, {name}, NULL) AS {name}" for name in ("due_date", "tax_rate")]
+    return accounts.selectExpr(*_ACCOUNT, "ended_at", "base_amount", "cost_after", "amount", "invoiced", *terms)
 
 
 def range_invoice_preview(spark: SparkSession, folder: str) -> DataFrame:

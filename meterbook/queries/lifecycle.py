@@ -6,7 +6,7 @@ from meterbook import Store, Tables
 from meterbook.operators import teardown
 from meterbook.operators.link_replay import replay_links
 from meterbook.operators.links import LINK_COLUMNS, shown_only_for
-from meterbook.operators.provisioning import USER_VALUES
+from meterbook.operators.provisioning import USER_VALUES, new_groups
 from meterbook.operators.services import status_periods
 from meterbook.plans import lifecycle
 
@@ -18,6 +18,11 @@ def account_provisioning(spark: SparkSession, folder: str) -> DataFrame:
     return orders.select("service_id", "outcome", *values)
 
 
+def organization_provisioning(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that each multi-organization order's new group, and its first user, are created with."""
+    return new_groups(lifecycle.provision_accounts(Tables(spark, folder), Store.temporary(spark)))
+
+
 def link_existing_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each request to link an existing cloud user: its outcome and, if granted, the new link."""
     requests = lifecycle.link_users(Tables(spark, folder), Store.temporary(spark))

@@ -1,25 +1,4 @@
-WITH orders AS (
-    SELECT s.service_id, s.server_id, e.cloud_user_id, entry, email, api_version, field_values
-    FROM services s
-    JOIN products p ON p.product_id = s.product_id AND p.server_type = 'cloud'
-    JOIN events e ON e.service_id = s.service_id AND kind = 'create'
-    LEFT JOIN stored_entries n
-        ON n.product_id = s.product_id AND server_key = s.server_id::VARCHAR AND json_type(entry) = 'OBJECT'
-    LEFT JOIN billing_clients c ON c.client_id = s.client_id
-    LEFT JOIN servers v ON v.server_id = s.server_id
-    WHERE status = 'Pending'
-    QUALIFY row_number() OVER (PARTITION BY s.service_id ORDER BY event_time DESC, event_id DESC) = 1
-),
-outcomes AS (
-    SELECT service_id,
-           CASE WHEN entry IS NULL THEN 'no_settings' WHEN cloud_user_id IS NULL THEN 'refused'
-                WHEN EXISTS (FROM account_links l WHERE l.server_id = o.server_id AND l.cloud_user_id = o.cloud_user_id)
-                  OR EXISTS (FROM orders x WHERE x.server_id = o.server_id AND x.cloud_user_id = o.cloud_user_id
-                             AND x.entry IS NOT NULL AND x.service_id < o.service_id) THEN 'user_taken'
-                ELSE 'created' END AS outcome
-    FROM orders o
-),
-created AS (
+WITH created AS (
     SELECT service_id, 'created' AS outcome, cloud_user_id, email AS login,
            if((entry ->> 'OrganizationType') = '1', entry ->> 'UserGroups', field_values[1]) AS user_group,
            if((entry ->> 'OrganizationType') = '1' OR api_version > 6.1,
@@ -27,6 +6,6 @@ created AS (
            array_to_string((entry -> 'Roles')::VARCHAR[], ',') AS role_ids,
            entry ->> 'TimeZone' AS time_zone, entry ->> 'Locale' AS locale,
            if((entry ->> 'BillingType') = '2', 'prepaid', 'postpaid') AS billing_type
-    FROM orders
+    FROM new_orders
 )
-SELECT * FROM outcomes LEFT JOIN created USING (service_id, outcome)
+SELECT * FROM order_outcomes LEFT JOIN created USING (service_id, outcome)

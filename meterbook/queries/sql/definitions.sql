@@ -249,4 +249,25 @@ teardown_requests AS (
         FROM (SELECT DISTINCT service_id FROM actions WHERE kind = 'terminate')
         LEFT JOIN main_accounts USING (service_id)) r
     LEFT JOIN cloud_objects g ON g.kind = 'user_group' AND g.server_id = r.server_id AND g.object_id = user_group_id
+),
+new_orders AS (
+    SELECT s.service_id, s.server_id, e.cloud_user_id, entry, email, first_name, last_name, api_version, field_values
+    FROM services s
+    JOIN products p ON p.product_id = s.product_id AND p.server_type = 'cloud'
+    JOIN events e ON e.service_id = s.service_id AND kind = 'create'
+    LEFT JOIN stored_entries n
+        ON n.product_id = s.product_id AND server_key = s.server_id::VARCHAR AND json_type(entry) = 'OBJECT'
+    LEFT JOIN billing_clients c ON c.client_id = s.client_id
+    LEFT JOIN servers v ON v.server_id = s.server_id
+    WHERE status = 'Pending'
+    QUALIFY row_number() OVER (PARTITION BY s.service_id ORDER BY event_time DESC, event_id DESC) = 1
+),
+order_outcomes AS (
+    SELECT service_id,
+           CASE WHEN entry IS NULL THEN 'no_settings' WHEN cloud_user_id IS NULL THEN 'refused'
+                WHEN EXISTS (FROM account_links l WHERE l.server_id = o.server_id AND l.cloud_user_id = o.cloud_user_id)
+                  OR EXISTS (FROM new_orders x WHERE x.server_id = o.server_id AND x.cloud_user_id = o.cloud_user_id
+                             AND x.entry IS NOT NULL AND x.service_id < o.service_id) THEN 'user_taken'
+                ELSE 'created' END AS outcome
+    FROM new_orders o
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
+from meterbook.plans.receivables import handled_payments
 from meterbook.queries.calendar import METERED_WINDOWS
 from meterbook.streaming import alerts, credit, events, metering
 
@@ -40,7 +41,7 @@ def stream_invoice_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that invoice-paid events led to, each posted once."""
     tables, store = Tables(spark, folder), Store.temporary(spark)
     events.forward_payments(tables.stream("module_events"), tables, store).awaitTermination()
-    return events.handled_payments(store)
+    return handled_payments(store)
 
 
 def stream_payment_confirmations(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,7 +104,7 @@ def _quantiles(value: Column | str, levels: Mapping[str, float]) -> list[Column]
 def hourly_cost_quantiles(tables: Tables) -> DataFrame:
     """Estimated typical and extreme costs of a charged account-hour, per product."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    hours = usage.charged_hours(tables)
+    hours = usage.metered_hours(tables).where("cost > 0")
     rough = F.col("cost").cast("double")
     estimates = hours.groupBy("product").agg(F.count("*").alias("account_hours"), *_quantiles(rough, levels))
     # The sketch works in doubles. A second look turns each estimate back into a cost that really occurred.

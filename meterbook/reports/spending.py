@@ -12,7 +12,7 @@ from meterbook.operators import usage
 from meterbook.operators.accounts import all_accounts, billable_accounts, with_organization
 from meterbook.operators.inventory import ORGANIZATION, USER
 from meterbook.operators.keyed import fan_out, lookup
-from meterbook.operators.ranges import range_costs
+from meterbook.operators.ranges import covering_span, range_costs
 from meterbook.operators.services import status_periods
 from meterbook.operators.usage import HOLDER, billable_usage
 from meterbook.sources.scratch import materialize
@@ -161,8 +161,7 @@ def suspended_usage(tables: Tables) -> DataFrame:
     ranges = materialize(fan_out(materialize(periods), materialize(accounts), ["service_id"]))
 
     def points_of(holders: DataFrame) -> DataFrame:
-        owned = usage.narrowed_to_holders(tables.usage_records, holders, objects)
-        return usage.owners_to_holders(usage.timed_costs(owned, "is_single", "owner_id"), objects)
+        return usage.holder_points(tables, holders, covering_span(holders, "range_start", "range_start").start)
 
     return range_costs(ranges, points_of, HOLDER).selectExpr(
         "link_id", "event_id", "range_start AS suspended_from", "range_end AS suspended_to", "records", "cost"

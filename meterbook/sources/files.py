@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up to reach."""
 
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,11 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._child(name))
 
+    def contains(self, uri: str) -> bool:
+        """Whether the file with that URI lies somewhere in this folder."""
+        own = self._system.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
+        return unquote(urlparse(uri).path).startswith(f"{own}/")
+
     def modified_at(self, name: str) -> int:
         """When a file or folder last changed, in milliseconds since the epoch."""
         return self._system.getFileStatus(self._child(name)).getModificationTime()

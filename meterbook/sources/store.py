@@ -8,6 +8,7 @@ that stops halfway leaves no trace that its restart could see.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,25 +21,30 @@ from pyspark.sql.types import StructType
 from meterbook.sources.files import Folder
 from meterbook.sources.scratch import materialize, scratch_folder
 
+STATE_BUCKETS = 32
+_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Output:
     """How one output table is keyed and laid out.
 
-    ``by_date`` names a non-null date column that follows from the key. The table is partitioned by it,
-    and an update reads and rewrites only the dates it touches. ``partition_by`` is layout only.
+    ``split_by`` names a non-null date column that follows from the key. The table is partitioned by it, and an
+    update reads and rewrites only the dates it touches. State without a date can have ``buckets`` instead: from
+    its first update on, it is split by a hash of its key. ``partition_by`` is layout only.
     """
 
     name: str
     key: Sequence[str] = ()
-    by_date: str | None = None
+    split_by: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    buckets: int = 0
 
     @property
     def locator(self) -> list[str]:
         """The key, together with the date that tells where a row is stored."""
-        return list(dict.fromkeys([*self.key, self.by_date] if self.by_date else self.key))
+        return list(dict.fromkeys([*self.key, self.split_by] if self.split_by else self.key))
 
 
 class ConcurrentRunError(RuntimeError):
@@ -94,6 +100,10 @@ class Store:
         """Whether the table has been written."""
         return self.note(_name_of(table)) is not None
 
+    def is_source_of(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from this store's own files."""
+        return any(self._folder.contains(path) for path in rows.inputFiles()[:1])
+
     def read(self, table: Output | str, if_missing: str | None = None) -> DataFrame:
         """The table's current rows; if it was never written, no rows of the schema ``if_missing``."""
         name = _name_of(table)
@@ -108,21 +118,32 @@ class Store:
         """Make ``rows`` the whole table. Returns them as they were written."""
         return self._write(table, rows, kept=[])
 
+    def replace_where(self, table: Output, rows: DataFrame, outdated: Column) -> None:
+        """Put ``rows`` in place of the stored rows that meet a condition."""
+        with self.transaction():
+            if self.has(table):
+                rows = rows.unionByName(self.read(table).where(~outdated.eqNullSafe(True)))
+            self.replace(table, rows)
+
     def append(self, table: Output, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table. Returns them as they were written."""
         with self.transaction():
             return self._write(table, rows, kept=self._folders_of(table))
 
+    def absent(self, table: Output, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold. They are read repeatedly, so they should be stored."""
+        if not self.has(table):
+            return rows
+        key = list(table.key)
+        stored = self._load(table.name, self.note(table.name), self._touched_by(table, rows))
+        # Probing with the new keys lets a small batch be broadcast, so history is not shuffled.
+        known = stored.select(key).join(rows.select(key), key, "left_semi")
+        return rows.join(known, key, "left_anti").select(rows.columns)
+
     def insert(self, table: Output, rows: DataFrame) -> DataFrame:
         """Add, and return, those of ``rows`` whose key the table does not hold yet."""
         with self.transaction():
-            if self.has(table):
-                key, rows = list(table.key), materialize(rows)
-                stored, _ = self._touched_by(table, rows)
-                # Probing with the new keys lets a small batch be broadcast, so history is not shuffled.
-                known = stored.select(key).join(rows.select(key), key, "left_semi")
-                rows = rows.join(known, key, "left_anti").select(rows.columns)
-            return self.append(table, rows)
+            return self.append(table, self.absent(table, materialize(rows)) if self.has(table) else rows)
 
     def upsert(self, table: Output, rows: DataFrame, drop: DataFrame | None = None) -> None:
         """Put ``rows`` in place of stored rows with the same key, and remove the keys in ``drop``."""
@@ -132,16 +153,40 @@ class Store:
             outgoing = outgoing.union(drop.select(table.locator))
         self._merge(table, rows, outgoing, lambda old: rows.unionByName(old.join(outgoing, key, "left_anti")))
 
+    def amend(self, table: Output, rows: DataFrame, outgoing: DataFrame) -> None:
+        """Swap the stored rows with the keys in ``outgoing`` for ``rows``, in a table that is split by date.
+
+        Where ``upsert`` rewrites whole dates, this rewrites only those of a date's appends that hold such a key.
+        """
+        with self.transaction():
+            entry, key = self.note(table.name), list(table.key)
+            stored = self._load(table.name, entry, self._touched_by(table, outgoing), with_write=True)
+            folder = F.expr(f"concat('write=', write, '/{table.split_by}=', string({table.split_by}))")
+            holding = {name for (name,) in stored.join(outgoing, key, "left_semi").select(folder).distinct().collect()}
+            if holding:
+                staying = self._load(table.name, entry, sorted(holding)).join(outgoing, key, "left_anti")
+                self._write(table, rows.unionByName(staying), [f for f in entry["folders"] if f not in holding])
+
     def accumulate(self, table: Output, rows: DataFrame, combine: Sequence[Column]) -> None:
         """Fold ``rows``, one per key, into the stored rows with the aggregates in ``combine``."""
-        if table.by_date and self.has(table):
+        if (table.split_by or table.buckets) and self.has(table):
             rows = materialize(rows)
         self._merge(table, rows, rows, lambda old: rows.unionByName(old).groupBy(table.locator).agg(*combine))
 
-    def compact(self, table: Output) -> None:
-        """Rewrite a table that many small appends have spread over many folders."""
+    def outputs(self) -> list[Output]:
+        """The name and layout of every table that has been written."""
+        self._refresh()
+        entries = {name: entry for name, entry in self._manifest.items() if isinstance(entry, dict)}
+        return [Output(n, file_format=e["format"], **e["layout"]) for n, e in entries.items() if "layout" in e]
+
+    def compact(self, table: Output, max_folders: int = 0) -> None:
+        """Rewrite each date, or a table without dates, that appends have spread over more than ``max_folders``."""
         with self.transaction():
-            self.replace(table, self.read(table))
+            folders = self._folders_of(table)
+            counts = Counter(map(_partition_of, folders))
+            if crowded := [folder for folder in folders if counts[_partition_of(folder)] > max_folders]:
+                rows = self._load(table.name, self.note(table.name), crowded)
+                self._write(table, rows, sorted(set(folders) - set(crowded)))
 
     def unused_folders(self, table: Output) -> list[str]:
         """The folders of old versions and failed runs that the table no longer needs.
@@ -162,44 +207,51 @@ class Store:
     def _merge(
         self, table: Output, rows: DataFrame, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the ``touched`` dates, or a table without dates whole. A new table starts as ``rows``."""
+        """Rewrite the ``touched`` dates or buckets, or a table without any whole. A new table starts as ``rows``."""
         with self.transaction():
             if self.has(table):
-                stored, untouched = self._touched_by(table, touched)
-                self._write(table, merged(stored), kept=untouched)
+                entry, folders = self.note(table.name), self._touched_by(table, touched)
+                kept = sorted(set(entry["folders"]) - set(folders))
+                self._write(table, merged(self._load(table.name, entry, folders)), kept, bool(table.buckets))
             else:
                 self.replace(table, rows)
 
-    def _touched_by(self, table: Output, changes: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The stored rows of the dates in ``changes``, and the folders of all other dates."""
-        entry = self.note(table.name)
-        if not table.by_date:
-            return self._load(table.name, entry, entry["folders"]), []
-        # One value per calendar day, however many rows change.
-        days = changes.select(F.col(table.by_date).cast("string")).distinct().collect()
-        partitions = {f"{table.by_date}={day}" for (day,) in days}
-        touched = {folder for folder in entry["folders"] if folder.partition("/")[2] in partitions}
-        untouched = [folder for folder in entry["folders"] if folder not in touched]
-        return self._load(table.name, entry, sorted(touched)), untouched
-
-    def _write(self, table: Output, rows: DataFrame, kept: list[str]) -> DataFrame:
-        path = self.new_path(table.name)
-        partitions = [table.by_date] if table.by_date else list(table.partition_by)
+    def _touched_by(self, table: Output, changes: DataFrame) -> list[str]:
+        """The folders that may hold the keys of ``changes``."""
+        folders = self._folders_of(table)
+        if not any(map(_partition_of, folders)):
+            return folders
+        name, value = (table.split_by, F.col(table.split_by)) if table.split_by else (_BUCKET, _bucket(table))
+        # One value per calendar day or bucket, however many rows change.
+        partitions = {f"{name}={part}" for (part,) in changes.select(value.cast("string")).distinct().collect()}
+        return [folder for folder in folders if _partition_of(folder) in partitions]
+
+    def _write(self, table: Output, rows: DataFrame, kept: list[str], in_buckets: bool = False) -> DataFrame:
+        path, split = self.new_path(table.name), _BUCKET if in_buckets else table.split_by
+        partitions = [split] if split else list(table.partition_by)
+        arranged = rows.withColumn(_BUCKET, _bucket(table)) if in_buckets else rows
         # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
-        arranged = rows.hint("rebalance", *partitions) if partitions else rows
+        arranged = arranged.hint("rebalance", *partitions) if partitions else arranged
         arranged.write.format(table.file_format).partitionBy(partitions).save(path)
 
         folder = path.rpartition("/")[2]
         written = [folder]
-        if table.by_date:
+        if split:
             names = self._folder.names_in(f"{table.name}/{folder}")
-            written = [f"{folder}/{name}" for name in names if name.startswith(f"{table.by_date}=")]
-        entry = {"format": table.file_format, "schema": rows.schema.jsonValue(), "folders": kept + written}
+            written = [f"{folder}/{name}" for name in names if name.startswith(f"{split}=")]
+        entry = {
+            "format": table.file_format,
+            "layout": {"split_by": table.split_by, "partition_by": list(table.partition_by)},
+            "schema": rows.schema.jsonValue(),
+            "folders": kept + written,
+        }
         self.set_note(table.name, entry)
         return self._load(table.name, entry, written)
 
-    def _load(self, name: str, entry: dict[str, Any], folders: list[str]) -> DataFrame:
+    def _load(self, name: str, entry: dict[str, Any], folders: list[str], with_write: bool = False) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
+        if with_write:
+            schema = schema.add("write", "string")
         if not folders:
             return self._no_rows(schema)
         base = f"{self.root}/{name}"
@@ -241,5 +293,13 @@ def _name_of(table: Output | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _bucket(table: Output) -> Column:
+    return F.pmod(F.xxhash64(*table.key), F.lit(table.buckets))
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010d}.json"

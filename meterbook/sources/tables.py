@@ -23,12 +23,24 @@ SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 # date of stat_time, time filters skip whole folders. If it is marked as deduplicated, sums skip a shuffle.
 USAGE_PARTITION = "stat_date"
 DEDUPLICATED = "deduplicated"
+# Where the import keeps the records that lack a time, owner, metric or amount.
+QUARANTINED = "quarantined_records"
 
 
 class SchemaError(ValueError):
     """An input table lacks a declared column."""
 
 
+def free_of_copies(records: DataFrame) -> DataFrame:
+    """Mark records that are known to be distinct, so that sums over them skip a shuffle."""
+    return records.withColumn(DEDUPLICATED, F.lit(True)).withMetadata(DEDUPLICATED, {DEDUPLICATED: True})
+
+
+def is_free_of_copies(records: DataFrame) -> bool:
+    """Whether the records carry that mark. A column that merely has its name does not count."""
+    return DEDUPLICATED in records.columns and DEDUPLICATED in records.schema[DEDUPLICATED].metadata
+
+
 @cache
 def declared_schema(name: str) -> StructType:
     """The schema that the named input table must have."""
@@ -116,8 +128,15 @@ class Tables:
         return self.replace()
 
     def updated_from(self, store: Store) -> "Tables":
-        """The same tables, but in the version that earlier jobs wrote to ``store`` where there is one."""
-        return self.replace(**{name: store.read(name) for name in SCHEMAS if store.has(name)})
+        """The same tables, but in the version that earlier jobs wrote to ``store`` where there is one.
+
+        Imported usage includes its quarantine, so that audits still count the records that cannot be billed.
+        """
+        stored = {name: store.read(name) for name in SCHEMAS if store.has(name)}
+        if "usage_records" in stored and store.has(QUARANTINED):
+            both = stored["usage_records"].unionByName(store.read(QUARANTINED), allowMissingColumns=True)
+            stored["usage_records"] = free_of_copies(both)
+        return self.replace(**stored)
 
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream: the files it has now, then those that land in its folder later."""

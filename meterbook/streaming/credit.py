@@ -8,20 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.functions.money import converted
 from meterbook.functions.periods import utc
+from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import BILLING_ORDER
-from meterbook.operators.keyed import lookup
-from meterbook.operators.ordered import running
+from meterbook.operators.keyed import lookup, only
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
-from meterbook.operators.usage import hourly_usage
+from meterbook.operators.usage import hourly_usage, tables_paying_for
 from meterbook.plans.prepaid import NO_SPENDING, prepaid_accounts
-from meterbook.session import concurrently
+from meterbook.plans.statuses import amend_statuses
 from meterbook.sources.scratch import materialize
-from meterbook.sources.store import Output, Store
+from meterbook.sources.store import STATE_BUCKETS, Output, Store
 from meterbook.sources.tables import Tables
 from meterbook.streaming.runner import follow, new_records
 
-BALANCES = Output("live_balances")
+BALANCES = Output("live_balances", key=["client_id"], buckets=STATE_BUCKETS)
 ENTRIES = Output("live_credit_entries")
 # A service is suspended once per amount of credit paid in, so it can run out again after a top-up.
 SUSPENSIONS = Output("live_suspensions", key=["service_id", "credit"])
@@ -30,36 +30,41 @@ CHARGE_ORDER = ("window_start", *BILLING_ORDER)
 
 
 def debit_credit(
-    records: DataFrame, tables: Tables, store: Store, since: datetime, suspend: bool = True, every: str | None = None
+    records: DataFrame,
+    tables: Tables,
+    store: Store,
+    since: datetime,
+    suspend: bool = True,
+    terminate_after_days: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Debit each prepaid client for its records metered from ``since`` on, however late they come.
 
     Balances do not depend on how the stream is cut. With ``suspend``, a service is suspended in the batch
-    in which one of its charges leaves the client without credit; a batch's charges count in time order.
+    in which one of its charges leaves the client without credit; a batch's charges count in time order. It
+    then falls due ``terminate_after_days`` after that hour, if given.
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        current = tables.reloaded()
-        clients = current.billing_clients
-        new, accounts = concurrently(
-            store.spark,
-            lambda: new_records(batch, store, BALANCES.name),
-            lambda: materialize(prepaid_accounts(current).where("rate IS NOT NULL")),
-        )
+        new, everyone = new_records(batch, store, BALANCES.name), tables.reloaded()
+        # The first batch opens a balance for every client. Later ones touch only those of their records.
+        current = tables_paying_for(everyone, new) if store.has(BALANCES) else everyone
+        accounts, clients = materialize(prepaid_accounts(current).where("rate IS NOT NULL")), current.billing_clients
         costs = hourly_usage(accounts, new, current.cloud_objects)
         charges = costs.where("cost <> 0").withColumn("amount", converted(-F.col("cost")))
         entries = store.append(ENTRIES, charges.select(*ACCOUNT_COLUMNS, "window_start", "cost", "amount"))
-        before = store.read(BALANCES, if_missing=NO_SPENDING)
-        store.replace(BALANCES, prepaid.closing_credit(clients, before, accounts, entries))
+        before = only(store.read(BALANCES, if_missing=NO_SPENDING), accounts, ["client_id"])
+        store.upsert(BALANCES, materialize(prepaid.closing_credit(clients, before, accounts, entries)))
         if suspend:
-            store.insert(SUSPENSIONS, _suspensions(entries, prepaid.opening_credit(clients, before)))
+            suspended = store.insert(SUSPENSIONS, _suspensions(entries, prepaid.opening_credit(clients, before)))
+            falls_due = F.date_add(utc_date(shifted("window_start", HOUR_SECONDS)), F.lit(terminate_after_days))
+            changes = {"status": F.lit("Suspended"), "next_due_date": falls_due.cast("string")}
+            amend_statuses(everyone, store, suspended.withColumns(changes).select("service_id", *changes))
 
     return follow(records.where(F.col("stat_time") >= F.lit(utc(since))), store, BALANCES.name, apply, every)
 
 
 def _suspensions(entries: DataFrame, opening: DataFrame) -> DataFrame:
-    debited = running(entries, ["client_id"], CHARGE_ORDER, {"so_far": (F.sum, F.col("amount"))})
-    charges = lookup(debited.where("amount < 0"), opening, ["client_id"], "inner")
-    charges = charges.withColumn("balance", prepaid.balance_after(F.col("so_far")))
+    charges = prepaid.running_balance(entries, opening, CHARGE_ORDER).where("amount < 0")
     exhausted = prepaid.credit_exhaustion(charges, CHARGE_ORDER)
     return lookup(exhausted, opening, ["client_id"], "inner").select(*exhausted.columns, "credit")

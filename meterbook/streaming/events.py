@@ -1,6 +1,7 @@
 """Reacting to the billing system's events as they arrive, late, twice or out of order."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,18 @@ from meterbook.operators.events import of_kind
 from meterbook.operators.keyed import having
 from meterbook.operators.ordered import running
 from meterbook.operators.ranges import covering_span
+from meterbook.operators.receivables import tables_for_invoices
 from meterbook.operators.services import STATUS_AFTER, status_after
-from meterbook.plans.receivables import PAYMENT_ERRORS, POSTINGS, post_payments
+from meterbook.plans.receivables import POSTINGS, post_payments
+from meterbook.plans.statuses import amend_statuses
 from meterbook.sources.scratch import materialize
-from meterbook.sources.store import Output, Store
+from meterbook.sources.store import STATE_BUCKETS, Output, Store
 from meterbook.sources.tables import Tables
 from meterbook.streaming.runner import first_seen, follow, journal
 
-SERVICE_STATUS = Output("service_status", key=["service_id"])
-CONFIRMATIONS = Output("payment_confirmations", key=["event_id"], by_date="paid_date")
+SERVICE_STATUS = Output("service_status", key=["service_id"], buckets=STATE_BUCKETS)
+PAYMENT_EVENTS = Output("payment_events", key=["event_id"], split_by="event_date")
+CONFIRMATIONS = Output("payment_confirmations", key=["event_id"], split_by="paid_date")
 
 CONFIRMATION_SECONDS = HOUR_SECONDS
 
@@ -33,18 +37,13 @@ def forward_payments(events: DataFrame, tables: Tables, store: Store, every: str
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        post_payments(tables.reloaded(), store, datetime.now(UTC), batch)
+        current, announced = tables.reloaded(), batch.select("invoice_id")
+        needed = tables_for_invoices(current, announced)
+        post_payments(needed, store, datetime.now(UTC), announced, partial(amend_statuses, current, store))
 
     return follow(of_kind(events, "invoice_paid"), store, POSTINGS.name, apply, every)
 
 
-def handled_payments(store: Store) -> DataFrame:
-    """Every payment that was posted, or that still lacks its amount."""
-    posted = store.read(POSTINGS)
-    unposted = store.read(PAYMENT_ERRORS).join(posted, "invoice_id", "left_anti")
-    return posted.unionByName(unposted).drop("newest_invoice_id", "handled_at")
-
-
 def track_service_status(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each service's current status. An older action that arrives late never overwrites a newer one."""
     order = F.struct("last_action_at", "last_event_id")
@@ -71,13 +70,12 @@ def confirm_payments(events: DataFrame, store: Store, every: str | None = None)
 
     Either side may arrive first. A batch settles anew the payments of its invoices around its own dates.
     """
-    seen = journal(CONFIRMATIONS.name, ["event_id"])
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = first_seen(batch, store, seen, "event_time")
+        new = store.insert(PAYMENT_EVENTS, batch.distinct().withColumn("event_date", utc_date("event_time")))
         affected = covering_span(new, shifted("event_time", -CONFIRMATION_SECONDS), "event_time")
         first_day, last_day = affected.start.date(), affected.end.date()
-        nearby = store.read(seen).where(F.col(seen.by_date).between(first_day, last_day + DAY))
+        nearby = store.read(PAYMENT_EVENTS).where(F.col("event_date").between(first_day, last_day + DAY))
         outcomes = payment_confirmations(having(nearby, new, ["invoice_id"]))
         store.upsert(CONFIRMATIONS, materialize(outcomes.where(F.col("paid_date") <= last_day)))
 

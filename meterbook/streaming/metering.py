@@ -9,17 +9,17 @@ from meterbook.functions.text import first_that_applies
 from meterbook.functions.times import HOUR_SECONDS, billing_month, floored, shifted, utc_date, window_start
 from meterbook.operators.accounts import billable_accounts, with_client
 from meterbook.operators.ranges import covering_span
-from meterbook.operators.usage import RECORD_KEY, account_usage, hourly_usage, with_holder
+from meterbook.operators.usage import RECORD_KEY, account_usage, hourly_usage, tables_paying_for, with_holder
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 from meterbook.streaming.runner import follow, new_records
 
-HOURLY_COSTS = Output("hourly_costs", key=["link_id", "window_start"], by_date="window_date")
+HOURLY_COSTS = Output("hourly_costs", key=["link_id", "window_start"], split_by="window_date")
 UNCOUNTED_RECORDS = Output("uncounted_records")
-ACCRUALS = Output("accruals", key=["link_id", "billing_month"], by_date="billing_month")
-VM_SESSIONS = Output("vm_sessions", key=["server_id", "vm_id", "session_end"], by_date="end_date")
+ACCRUALS = Output("accruals", key=["link_id", "billing_month"], split_by="billing_month")
+VM_SESSIONS = Output("vm_sessions", key=["server_id", "vm_id", "session_end"], split_by="end_date")
 
 ALLOWED_DELAY_SECONDS = HOUR_SECONDS
 SESSION_GAP_SECONDS = 2 * HOUR_SECONDS
@@ -39,12 +39,9 @@ def meter_hourly_costs(records: DataFrame, tables: Tables, store: Store, every:
     sums = [F.sum("records").alias("records"), total("cost").alias("cost")]
 
     def apply(batch: DataFrame, store: Store) -> None:
-        current = tables.reloaded()
-        new, accounts = concurrently(
-            store.spark,
-            lambda: new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason),
-            lambda: materialize(with_holder(billable_accounts(current, "prepaid"), current.cloud_objects)),
-        )
+        new = new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason)
+        current = tables_paying_for(tables.reloaded(), new)
+        accounts = materialize(with_holder(billable_accounts(current, "prepaid"), current.cloud_objects))
         costs = hourly_usage(accounts, new.where("reason IS NULL"), current.cloud_objects)
         costs = costs.select(*HOURLY_COSTS.key, utc_date("window_start").alias("window_date"), "records", "cost")
         concurrently(
@@ -74,7 +71,7 @@ def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str
 
     def apply(batch: DataFrame, store: Store) -> None:
         new = new_records(batch, store, ACCRUALS.name)
-        current = tables.reloaded()
+        current = tables_paying_for(tables.reloaded(), new)
         accounts = with_client(billable_accounts(current, "postpaid"), current.billing_clients)
         by = {"billing_month": billing_month()}
         charges = account_usage(accounts, new, current.cloud_objects, by, track_latest=True).select(

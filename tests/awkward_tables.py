@@ -62,6 +62,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     services = maker.services()
     links = maker.links(services)
+    for link in links[5::12]:
+        services[(link["service_id"] - 1) % SERVICES]["status"] = "Cancelled"
     invoices, items = maker.invoices(services)
     return {
         "servers": maker.servers(),

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import count
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from meterbook import Tables
 from meterbook.operators.replies import BILL_KEY
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 SINGLE, MULTI = 1, 2
 JANUARY = {"period_start": "2024-01-01 00:30", "period_end": "2024-02-01 00:30"}
@@ -39,6 +40,15 @@ class Books:
         rows = {name: list(table.values()) for name, table in self._rows.items()}
         return write_tables(self._spark, self._folder / f"tables{next(self._numbers)}", **rows)
 
+    def again(self, table: str, **changes) -> None:
+        """Deliver the table's last row once more, as it was or with changes."""
+        *_, last = self._rows[table].values()
+        self._rows[table][object()] = last | changes
+
+    def ask(self, query: Callable, *columns: str) -> list[tuple]:
+        """The sorted result of a ready-made query on the rows so far."""
+        return rows_of(query(self._spark, self.tables().folder), *columns)
+
     def client(self, client_id: int, **values) -> None:
         usual = {"rate": 1, "credit": 100, "money_prefix": "$", "email": f"c{client_id}@mail.example"}
         self.put("billing_clients", client_id=client_id, **usual | values)

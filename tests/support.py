@@ -30,6 +30,11 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def moment(text: str) -> datetime:
+    """A time of 2024, such as '01-31 23:10', as ``rows_of`` gives it."""
+    return datetime.fromisoformat(f"2024-{text}")
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table. Columns that a row omits are null; times, dates and decimals may be texts."""
     schema = to_arrow_schema(declared_schema(name))

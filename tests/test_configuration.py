@@ -4,7 +4,7 @@ from meterbook.operators import servers
 from meterbook.plans import configuration as jobs
 from meterbook.plans.outputs import PRODUCTS
 from tests.books import SINGLE
-from tests.support import rows_of
+from tests.support import moment, rows_of
 
 
 def test_an_edit_replaces_one_entry_whole_and_a_rerun_changes_nothing(books, store):
@@ -60,8 +60,23 @@ def test_a_stale_catalog_is_kept_as_it_is_until_it_is_reset(books, store):
     assert offered == {"plan": {"2": "plan 2"}, "locale": {"de": "German", "French": "French", "en": "en"}}
 
 
-def test_a_catalog_in_several_parts_round_trips(awkward):
+def test_a_built_catalog_is_read_back_and_each_reset_is_applied_once(books, store):
+    def plans_after_run(day: str):
+        jobs.refresh_catalogs(books.tables(), store, moment(day))
+        return rows_of(jobs.stored_catalogs(store).where("kind = 'plan'"), "entry_key", "built_at")
+
+    books.listed("plan", 1)
+    books.event("catalog_reset", event_time="2024-01-10")
+    books.event("catalog_reset", event_time="2024-01-30")
+    assert plans_after_run("01-10") == [("1", moment("01-10"))]
+    books.listed("plan", 2)
+    assert plans_after_run("01-20") == [("1", moment("01-10"))]
+    for day in ("01-30", "01-31"):
+        assert plans_after_run(day) == [("1", moment("01-30")), ("2", moment("01-30"))]
+
+
+def test_each_server_has_one_snapshot_that_round_trips(awkward):
     entries = servers.fresh_entries(awkward.servers, awkward.cloud_objects)
-    snapshots = servers.catalog_snapshots(entries, max_entries=5)
-    assert max(rows_of(snapshots, "parts")) > (1,)
+    snapshots = servers.catalog_snapshots(entries)
+    assert rows_of(snapshots, "server_id") == rows_of(awkward.servers, "server_id")
     assert rows_of(servers.catalog_entries(snapshots)) == rows_of(entries)

@@ -70,12 +70,9 @@ def test_the_hours_of_a_much_shared_organization_are_the_same_when_spread(awkwar
     assert "salt" in final_plan(spread) and rows_of(spread) == rows_of(joined)
 
 
-def test_large_documents_are_continued_in_parts_and_lose_nothing(skewed):
-    rows = skewed.where("key IS NOT NULL")
-    documents = keyed.nest(rows, ["key"], F.col("id"), "ids", max_items=100)
-    assert rows_of(documents, "key", "explode(ids)") == rows_of(rows, "key", "id")
-    assert rows_of(documents.where("parts > 1"), "key", "part", "parts") == [(0, n, 20) for n in range(1, 21)]
-    assert max(rows_of(documents, "size(ids)")) < (200,)
+def test_a_key_gets_one_document_with_all_its_lines_in_order(skewed):
+    documents = keyed.nest(skewed.where("key = 0"), ["key"], F.col("id"), "ids")
+    assert rows_of(documents) == [(0, list(range(0, 6000, 3)))]
 
 
 @pytest.mark.parametrize("max_joined_ranges", [0, 20, 1000], ids=["running totals", "both", "join"])

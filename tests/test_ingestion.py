@@ -1,8 +1,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook.plans import ingestion as jobs
+from meterbook.queries.calendar import JANUARY
+from meterbook.reports.reconciliation import uncovered_usage
 from meterbook.sources.listings import read_listing_pages
 from tests.books import SINGLE
 from tests.support import rows_of
@@ -25,6 +28,18 @@ def test_every_usage_row_is_accounted_for_and_loading_again_adds_nothing(awkward
         jobs.import_usage(awkward.updated_from(store), store)
 
 
+def test_the_unbilled_usage_report_is_the_same_after_an_import(awkward, store):
+    raw = rows_of(uncovered_usage(awkward, JANUARY))
+    jobs.import_usage(awkward, store)
+    assert any(row[1:3] == (None, None) for row in raw)
+    assert rows_of(uncovered_usage(awkward.updated_from(store), JANUARY)) == raw
+
+
+def test_a_foreign_column_does_not_pass_for_the_mark_of_an_import(awkward):
+    lookalike = awkward.replace(usage_records=awkward.usage_records.withColumn("deduplicated", F.lit(False)))
+    assert rows_of(uncovered_usage(lookalike, JANUARY)) == rows_of(uncovered_usage(awkward, JANUARY))
+
+
 def test_listing_pages_of_any_size_and_order_keep_their_positions(spark, store, tmp_path):
     def page(kind, number, *objects):
         return json.dumps({"server_id": 1, "kind": kind, "page": number, "objects": objects})

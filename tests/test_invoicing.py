@@ -1,8 +1,7 @@
 from datetime import date
 
-from meterbook.functions.periods import billing_period, utc
-from meterbook.operators import invoicing, usage
-from meterbook.operators.accounts import roster
+from meterbook.functions.labels import Wording
+from meterbook.functions.periods import utc
 from meterbook.plans import invoicing as jobs
 from meterbook.queries.sql import sql_for
 from tests.books import MULTI, SINGLE
@@ -45,8 +44,8 @@ def test_an_invoice_has_a_header_a_described_item_and_an_unconverted_base_amount
         "Backups Cost: 25",
         "brand_new_cost: 0.00125",
         "Total Cost: 125",
-        "Total Discount Due To Free: 12.5",
-        "Total Cost With Discount: 112.5",
+        "total_discount_due_to_free: 12.5",
+        "total_cost_with_discount: 112.5",
     ]
 
 
@@ -125,15 +124,24 @@ def test_nothing_is_invoiced_unless_since_precedes_till(books, store):
     assert jobs.invoice_range(metered_books(books), store, RUN, **backwards).isEmpty()
 
 
-def test_too_many_pools_for_one_text_become_attachments(books):
-    tables = metered_books(books)
-    costs = invoicing.with_oversized_flag(usage.pool_costs(tables.usage_records, tables.cloud_objects), 1)
-    accounts = invoicing.with_metered_usage(roster(tables), tables.usage_records, costs, tables.cloud_objects)
-    invoices = invoicing.draft_invoices(accounts, billing_period(RUN), {}).where("link_id = 2")
-    ((amount, text),) = rows_of(invoices, "amount", "description")
-    assert amount == 12 and text.endswith("UTC\ntotal_cost: 12\nvdcs: 12")
-    attachments = invoicing.pool_attachments(invoices, costs.where("is_oversized"))
-    assert rows_of(attachments, "vdc_id", "amount") == [(9, 4), (10, 8)]
+def test_an_invoice_is_printed_in_other_wording(books, store):
+    books.account(1)
+    books.reply(1, {"user_stat": {"total_cost": 3}})
+    wording = Wording(product="Produkt: ", period="Zeitraum: ", time_format="%d.%m.%Y")
+    invoices = jobs.invoice_month(books.tables(), store, RUN, labels={"total_cost": "Summe"}, wording=wording)
+    assert rows_of(invoices, "description") == [("Produkt: Plan\nZeitraum: 01.01.2024 - 01.02.2024 UTC\nSumme: 3",)]
+
+
+def test_a_run_renews_only_the_holds_of_its_own_client_and_period(books, store):
+    books.client(2)
+    books.account(1)
+    books.account(2, client_id=2)
+    jobs.invoice_month(books.tables(), store, utc("2024-01-01 01:00"), client_id=1)
+    jobs.invoice_month(books.tables(), store, RUN)
+    books.reply(1, STATISTICS)
+    jobs.invoice_month(books.tables(), store, RUN, client_id=1)
+    held = rows_of(store.read(jobs.HELD), "link_id", "period_end")
+    assert [(link_id, end.month) for link_id, end in held] == [(1, 1), (2, 2)]
 
 
 def test_the_roster_is_exported_in_billing_order(awkward, store, like_a_cluster):

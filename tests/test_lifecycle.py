@@ -32,6 +32,25 @@ def test_orders_get_fresh_links_and_logins_however_the_job_is_repeated(books, st
     assert failures == {2: "user_taken", 3: "refused", 4: "user_taken"}
 
 
+def test_a_multi_order_gets_one_group_even_if_its_user_is_refused(books, store):
+    entry = {"HyperVisor": "3", "BillingPlanDefault": "8", "GroupBillingPlans": ["9", "2"]}
+    books.product(MULTI, settings_json=json.dumps({"1": entry, "2": {"GroupBillingPlans": []}}))
+    books.put("servers", server_id=2, api_version=5.99)
+    books.client(1, first_name=" Åsa", last_name="Q")
+    for service_id, cloud_user_id in {1: 7, 2: None}.items():
+        books.service(service_id, status="Pending", product_id=MULTI, server_id=service_id, field_values=[" Acme"])
+        books.event("create", service_id=service_id, cloud_user_id=cloud_user_id)
+    tables = books.tables()
+
+    jobs.provision_accounts(tables, store)
+    jobs.provision_accounts(tables.updated_from(store), store)
+    assert rows_of(store.read(jobs.NEW_GROUPS)) == [
+        (1, 1, "organization", " Acme", "3", "8", "9,2", " Åsa", "Q", False),
+        (2, 2, "user_group", " Acme", None, None, "", " Åsa", "Q", True),
+    ]
+    assert rows_of(store.read(jobs.PROVISIONED_USERS), "first_name", "last_name") == [(" Åsa", "Q")]
+
+
 def test_existing_users_are_linked_once_and_the_latest_login_becomes_the_username(books, store):
     books.service(1)
     for cloud_user_id in (8, 7):

@@ -1,6 +1,9 @@
+from unittest import mock
+
 import pytest
 
 from meterbook import Tables
+from meterbook.operators import link_replay
 from meterbook.operators.link_replay import replay_links
 from tests.support import data_folder, rows_of
 
@@ -53,3 +56,14 @@ def test_a_crowded_log_replays_as_one_event_at_a_time_would(awkward, max_steps):
 def test_small_and_large_tangles_can_be_mixed(spark):
     tables = Tables(spark, data_folder("sf0.01"))
     assert replayed(tables, max_steps=3) == one_at_a_time(tables)
+
+
+def test_a_long_chain_of_conflicts_takes_one_pass_per_task_and_not_per_link(books, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    for number in range(201):
+        books.account(number)
+        books.event("relink", link_id=number + 1, cloud_user_id=number)
+    tables = books.tables()
+    with mock.patch.object(link_replay, "_corrected", wraps=link_replay._corrected) as passes:
+        assert replayed(tables, max_steps=0) == one_at_a_time(tables)
+    assert passes.call_count <= 4

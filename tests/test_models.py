@@ -98,7 +98,27 @@ def test_unusual_hours_stand_out_against_the_account_or_else_its_product(spark,
 
     scores = queries.usage_anomaly_scores(spark, books.tables().folder)
     assert scores.count() == 6
-    assert rows_of(scores.where("is_anomaly"), "link_id", "cost", "basis") == [(1, 20, "account"), (3, 20, "product")]
+    flagged = rows_of(scores.where("is_anomaly"), "link_id", "int(cost)", "basis")
+    assert flagged == [(1, 20, "account"), (2, 1, "account"), (3, 20, "product")]
+
+
+def test_refunds_and_hours_of_next_to_nothing_are_scored_and_flagged(books):
+    books.account(1)
+    for hour in range(48):
+        books.record(utc("2024-01-10") + hour * HOUR, 1, cloud_user_id=1)
+    for day, cost in ((26, -100_000), (27, 0), (28, "0.000001"), (29, "0.8")):
+        books.record(f"2024-01-{day}", cost, cloud_user_id=1)
+    _, scores, flags = zip(*books.ask(queries.usage_anomaly_scores, "cost", "score", "is_anomaly"))
+    assert flags == (True, True, True, False) and list(scores) == sorted(scores)
+
+
+def test_an_account_that_often_has_corrections_is_still_flagged_for_a_huge_one(books):
+    books.account(1)
+    for hour, cost in enumerate([1] * 40 + [0, -1, -100_000]):
+        books.record(utc("2024-01-10") + hour * HOUR, cost, cloud_user_id=1)
+    for day, cost in ((26, -100_000), (27, -1)):
+        books.record(f"2024-01-{day}", cost, cloud_user_id=1)
+    assert books.ask(queries.usage_anomaly_scores, "cost", "is_anomaly") == [(-100_000, True), (-1, False)]
 
 
 def test_few_ordinary_hours_are_flagged(spark):

@@ -8,7 +8,7 @@ RUN = utc("2024-02-01 01:00")
 def test_default_period_is_last_month_from_half_past():
     period = billing_period(RUN)
     assert period.user_span == period.pool_span == Span.of("2024-01-01 00:30", "2024-02-01 00:30")
-    assert period.label == "2024-01-01 00:00 - 2024-02-01 00:00 UTC"
+    assert period.label() == "2024-01-01 00:00 - 2024-02-01 00:00 UTC"
 
 
 def test_last_month_follows_the_local_date_across_the_new_year():
@@ -30,7 +30,7 @@ def test_pools_are_billed_for_whole_local_days_only():
 def test_each_bound_takes_its_own_offset_but_the_label_that_of_the_run():
     period = billing_period(utc("2024-04-01 01:00"), "Europe/Oslo")
     assert period.user_span == Span.of("2024-02-29 23:30", "2024-03-31 22:30")
-    assert period.label.endswith("UTC+2")
+    assert period.label().endswith("UTC+2")
 
 
 def test_zone_labels():

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from meterbook.operators import replies, usage
+from meterbook.operators import receivables, replies, usage
 from meterbook.plans.ingestion import import_usage
 from meterbook.plans.invoicing import monthly_invoices
+from meterbook.plans.prepaid import hours_to_fetch
 from meterbook.queries.calendar import CLOSING_TIME, JANUARY
 from meterbook.reports import debts, spending
+from tests.books import MULTI
 from tests.support import final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -41,6 +43,37 @@ def test_reply_bodies_are_filtered_at_the_scan_and_never_shuffled(awkward):
     assert shuffled and not any("body" in columns for columns in shuffled)
 
 
+def test_fetch_planning_reads_no_reply_from_before_the_earliest_checkpoint(books):
+    books.account(1, "prepaid", link={"last_check": "2024-01-30 06:10"})
+    books.reply(1, {"user_stat": {}}, period_start="2024-01-30 06:10", period_end="2024-01-30 07:10")
+    plan = final_plan(hours_to_fetch(books.tables(), CLOSING_TIME))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*body", plan)
+    assert scans and all("GreaterThanOrEqual(period_start,2024-01-30" in filters for filters in scans)
+
+
+def test_a_batch_of_payments_narrows_every_table_before_any_shuffle(spark, books):
+    for number in (1, 2):
+        books.account(number, client_id=number)
+        books.invoice(number, "Unpaid", client_id=number)
+        paid = books.invoice(number, "Paid", client_id=number)
+    needed = receivables.tables_for_invoices(books.tables(), spark.sql(f"SELECT {paid}L AS invoice_id"))
+    narrowed = (needed.services, needed.account_links, needed.invoices, needed.invoice_items)
+    assert [rows.count() for rows in narrowed] == [1, 1, 2, 2]
+    assert not any("hashpartitioning" in final_plan(rows) for rows in narrowed)
+
+
+def test_a_batch_of_usage_narrows_the_roster_to_those_who_pay_for_it(books):
+    for number in (1, 2, 3, 4):
+        books.account(number, **{"product_id": MULTI} if number > 2 else {})
+    books.organization(5, users=[3], pools=[50, 51])
+    books.organization(6, users=[4], pools=[60])
+    books.record("2024-01-10", 1, cloud_user_id=1, vdc_id=50)
+    tables = books.tables()
+    needed = usage.tables_paying_for(tables, tables.usage_records)
+    assert rows_of(needed.services, "service_id") == [(1,), (3,)]
+    assert rows_of(needed.cloud_objects, "kind", "object_id") == [("organization", 5), ("user", 3), ("vdc", 50)]
+
+
 def test_invoicing_needs_no_broadcast_no_python_and_no_single_task(awkward):
     plan = final_plan(monthly_invoices(awkward, CLOSING_TIME))
     assert not re.search("Broadcast|Cartesian|EvalPython|SinglePartition", plan)

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook import Store
 from meterbook.functions.periods import utc
@@ -9,6 +10,7 @@ from meterbook.plans.outputs import SERVICES
 from meterbook.plans.prepaid import CHECKPOINTS, CLIENT_CREDIT, CREDIT_ENTRIES, LEDGER, meter_prepaid
 from meterbook.queries.prepaid import prepaid_hourly_metering
 from meterbook.queries.sql import sql_for
+from tests.books import MULTI
 from tests.support import assert_matches_sql, rows_of, stopping_at
 
 
@@ -87,6 +89,48 @@ def test_moving_a_link_to_another_cloud_user_refunds_nothing(books, store):
 
     books.account(1, "prepaid", link={"cloud_user_id": 9})
     assert rows_of(meter_prepaid(books.tables(), store, at("07:30")), "amount", "balance") == [(-3, 95)]
+    assert jobs.backfill_ledger(books.tables(), store, at("08:00"), at("00:00"), at("08:00")).isEmpty()
+
+
+def test_a_relink_within_an_organization_charges_nothing_twice(books, store):
+    books.account(1, "prepaid", product_id=MULTI)
+    books.organization(5, users=[1, 9], pools=[50])
+    for clock in ("01:30", "05:30"):
+        books.record(at(clock), 30, vdc_id=50)
+    meter_prepaid(books.tables(), store, at("06:30"))
+
+    books.account(1, "prepaid", product_id=MULTI, link={"cloud_user_id": 9})
+    assert meter_prepaid(books.tables(), store, at("07:30")).isEmpty()
+    assert jobs.backfill_ledger(books.tables(), store, at("08:00"), at("00:00"), at("08:00")).isEmpty()
+    assert rows_of(store.read(CLIENT_CREDIT), "balance") == [(40,)]
+    assert store.read(LEDGER).count() == 2 and store.read(jobs.SUSPENSIONS).isEmpty()
+
+
+def test_a_new_link_to_a_metered_user_goes_on_where_the_old_one_stopped(books, store):
+    books.account(1, "prepaid")
+    for clock, cost in {"05:30": 2, "06:30": 3}.items():
+        books.record(at(clock), cost, cloud_user_id=1)
+    tables = books.tables()
+    meter_prepaid(tables, store, at("06:30"))
+    linked_anew = tables.replace(account_links=tables.account_links.withColumn("link_id", F.lit(2)))
+    assert rows_of(meter_prepaid(linked_anew, store, at("07:30")), "link_id", "amount") == [(2, -3)]
+
+
+def test_an_hourly_run_leaves_earlier_hours_files_and_other_clients_reports_alone(books, store):
+    books.client(2, rate=None)
+    books.account(1, "prepaid")
+    books.account(2, "prepaid", client_id=2)
+    for clock in ("04:30", "05:30", "06:30"):
+        books.record(at(clock), 1, cloud_user_id=1)
+    books.record(at("05:30"), 4, cloud_user_id=1, stored_at=at("07:00"))
+    tables = books.tables()
+    meter_prepaid(tables, store, at("05:30"))
+    first_files = set(store.read(LEDGER).inputFiles())
+    for clock in ("06:30", "07:30"):
+        meter_prepaid(tables, store, at(clock), client_id=1)
+    assert rows_of(store.read(LEDGER), "cost") == [(1,), (1,), (5,)]
+    assert first_files < set(store.read(LEDGER).inputFiles())
+    assert rows_of(store.read(jobs.UNRATED), "link_id") == [(2,)] and not store.has(SERVICES)
 
 
 def test_a_backfill_inserts_updates_and_deletes_within_its_range_and_only_once(books, store):

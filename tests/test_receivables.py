@@ -1,12 +1,15 @@
+import pytest
+
 from meterbook.functions.periods import utc
 from meterbook.plans import receivables as jobs
 from meterbook.plans.day_close import close_billing_day
 from meterbook.plans.outputs import INVOICE_ITEMS, SERVICES
-from meterbook.plans.prepaid import CREDIT_ENTRIES
+from meterbook.plans.prepaid import CREDIT_ENTRIES, meter_prepaid
+from meterbook.streaming.events import forward_payments
 from tests.books import SINGLE
 from tests.support import rows_of, stopping_at
 
-RUN = utc("2024-02-01 01:00")
+RUN, LATER = utc("2024-02-01 01:00"), utc("2024-02-01 01:05")
 
 
 def statuses(store):
@@ -22,8 +25,8 @@ def test_payments_are_posted_once_and_reinstate_only_what_owes_nothing(books, st
         books.event("invoice_paid", invoice_id=invoice_id)
     tables = books.tables()
 
-    for _ in range(2):
-        jobs.handle_paid_invoices(tables, store, RUN)
+    for run_at in (RUN, RUN, LATER):
+        jobs.handle_paid_invoices(tables, store, run_at)
     assert rows_of(store.read(jobs.POSTINGS), "invoice_id", "payer_id", "amount") == [(paid[0], 1, 5), (paid[2], 2, 5)]
     assert rows_of(store.read(jobs.PAYMENT_ERRORS), "invoice_id") == [(paid[1],)]
     assert rows_of(store.read(jobs.REINSTATEMENTS), "service_id", "action") == [(1, "unsuspend")]
@@ -41,6 +44,52 @@ def test_a_settled_invoice_is_no_error_and_a_later_debt_can_be_paid_off_too(book
     assert store.read(jobs.REINSTATEMENTS).count() == 2 and store.read(jobs.PAYMENT_ERRORS).isEmpty()
 
 
+def paid_up(books, billing_type="postpaid", status="Suspended"):
+    books.account(1, billing_type, status=status)
+    books.event("invoice_paid", invoice_id=books.invoice(1, "Paid"))
+
+
+def test_cancelling_the_last_debt_reinstates_a_service_that_paid_the_rest(books, store):
+    paid_up(books)
+    other = books.invoice(1, "Unpaid")
+    jobs.handle_paid_invoices(books.tables(), store, RUN)
+    assert statuses(store) == {1: "Suspended"}
+    books.put("invoices", invoice_id=other, status="Cancelled")
+    jobs.handle_paid_invoices(books.tables(), store, LATER)
+    assert statuses(store) == {1: "Active"} and store.read(jobs.REINSTATEMENTS).count() == 1
+
+
+def test_a_streamed_reinstatement_survives_closing_the_day(books, store):
+    paid_up(books)
+    tables = books.tables()
+    forward_payments(tables.stream("module_events"), tables, store).awaitTermination()
+    assert statuses(store) == {1: "Active"}
+    close_billing_day(tables, store, RUN)
+    assert statuses(store) == {1: "Active"} and store.read(jobs.REINSTATEMENTS).count() == 1
+
+
+@pytest.mark.parametrize("status, follow_store", [("Suspended", False), ("Suspended", True), ("Active", True)])
+def test_an_old_payment_lifts_no_later_suspension(books, store, status, follow_store):
+    def current():
+        return tables.updated_from(store) if follow_store else tables
+
+    paid_up(books, "prepaid", status)
+    books.record("2024-02-01 02:30", 500, cloud_user_id=1)
+    tables = books.tables()
+    jobs.handle_paid_invoices(current(), store, RUN)
+    meter_prepaid(current(), store, utc("2024-02-01 04:00"))
+    jobs.handle_paid_invoices(current(), store, utc("2024-02-01 05:00"))
+    assert statuses(store) == {1: "Suspended"} and store.read(jobs.REINSTATEMENTS).count() == (status == "Suspended")
+
+
+def test_what_the_billing_system_does_after_showing_a_decision_stands(books, store):
+    paid_up(books)
+    for exported, expected in (("Suspended", "Active"), ("Active", "Active"), ("Suspended", "Suspended")):
+        books.service(1, status=exported)
+        jobs.handle_paid_invoices(books.tables(), store, RUN)
+        assert statuses(store) == {1: expected}
+
+
 def test_a_deadline_passes_just_after_local_midnight_and_a_rerun_adds_nothing(books, store):
     books.account(1)
     books.invoice(1, "Unpaid", due_date="2024-01-10")

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterbook import Store
+from meterbook.plans.ingestion import compact_store
 from meterbook.sources.store import ConcurrentRunError, Output
 from tests.support import rows_of, stopping_at
 
 PLAIN = Output("plain", key=["id"])
-DATED = Output("dated", key=["id"], by_date="day")
+DATED = Output("dated", key=["id"], split_by="day")
+BUCKETED = Output("bucketed", key=["id"], buckets=4)
 
 
 @pytest.fixture
@@ -26,7 +28,7 @@ def content(store, table):
     return dict(rows_of(store.read(table), "id", "value"))
 
 
-@pytest.mark.parametrize("table", [PLAIN, DATED], ids=["plain", "dated"])
+@pytest.mark.parametrize("table", [PLAIN, DATED, BUCKETED], ids=lambda table: table.name)
 def test_insert_upsert_and_accumulate(store, frame, table):
     store.insert(table, frame({11: 1, 21: 1}))
     assert rows_of(store.insert(table, frame({11: 9, 12: 2})), "id") == [(12,)]
@@ -42,6 +44,24 @@ def test_an_update_rewrites_only_its_own_dates(store, frame):
     assert "day=2024-01-01" in kept
 
 
+def test_an_update_of_state_rewrites_only_its_own_bucket(store, frame):
+    values = dict.fromkeys(range(10, 40), 1)
+    for _ in range(2):
+        store.upsert(BUCKETED, frame(values))
+    before = set(store.read(BUCKETED).inputFiles())
+    store.upsert(BUCKETED, frame({11: 2}))
+    assert len(before - set(store.read(BUCKETED).inputFiles())) == 1 and len(before) == 4
+    assert content(store, BUCKETED) == values | {11: 2}
+
+
+def test_the_compaction_job_merges_only_crowded_dates(store, frame):
+    for key in (11, 12, 21):
+        lone = store.append(DATED, frame({key: 1})).inputFiles()
+    compact_store(store, max_folders=1)
+    files = store.read(DATED).inputFiles()
+    assert len(files) == 2 and set(lone) < set(files) and content(store, DATED) == {11: 1, 12: 1, 21: 1}
+
+
 def test_a_transaction_is_invisible_until_it_ends_and_old_readers_keep_their_table(store, frame):
     old = store.replace(PLAIN, frame({11: 1}))
     outsider = Store(store.spark, store.root)
