@@ -10,12 +10,14 @@ from pathlib import Path
 from pyspark.sql.streaming import StreamingQuery
 
 from meterbook import Store, Tables, build_session
+from meterbook.functions.labels import Wording
 from meterbook.functions.money import MoneyStyle
 from meterbook.functions.periods import Span, utc
 from meterbook.models import forecast
 from meterbook.operators.notices import Template
 from meterbook.plans import (
     configuration,
+    cycle,
     day_close,
     ingestion,
     invoicing,
@@ -24,20 +26,24 @@ from meterbook.plans import (
     prepaid,
     receivables,
     statements,
+    top_ups,
 )
 from meterbook.reports import audits, debts, feeds, reconciliation, spending
 from meterbook.sources.listings import read_listing_pages
 from meterbook.sources.store import Output
 from meterbook.sources.tables import READ_OPTIONS
-from meterbook.streaming import alerts, credit, events, metering
+from meterbook.streaming import alerts, credit, enforcement, events, metering
 
 JOBS = {
     "invoice-month": invoicing.invoice_month,
     "invoice-range": invoicing.invoice_range,
+    "invoice-terminated": invoicing.invoice_terminated,
+    "post-invoices": invoicing.post_invoices,
     "preview-invoices": invoicing.preview_invoices,
     "export-roster": invoicing.export_roster,
     "meter-prepaid": prepaid.meter_prepaid,
     "meter-fetched-hours": prepaid.meter_fetched_hours,
+    "book-top-ups": top_ups.book_top_ups,
     "backfill-ledger": prepaid.backfill_ledger,
     "advance-fetch-checkpoints": prepaid.advance_fetch_checkpoints,
     "answer-vm-statements": statements.answer_vm_statements,
@@ -48,6 +54,7 @@ JOBS = {
     "tag-new-invoices": receivables.tag_new_invoices,
     "settle-payments": receivables.settle_payments,
     "close-billing-day": day_close.close_billing_day,
+    "run-billing-cycle": cycle.run_billing_cycle,
     "provision-accounts": lifecycle.provision_accounts,
     "link-users": lifecycle.link_users,
     "relink-users": lifecycle.relink_users,
@@ -64,6 +71,7 @@ JOBS = {
     "import-usage": ingestion.import_usage,
     "import-inventory": ingestion.import_inventory,
     "sort-replies": ingestion.sort_replies,
+    "compact-store": ingestion.compact_store,
     "sketch-activity": feeds.sketch_activity,
     "forecast-week": predictions.forecast_week,
     "rate-invoices": predictions.rate_invoices,
@@ -73,6 +81,7 @@ JOBS = {
     "accrue-postpaid": metering.accrue_postpaid,
     "track-vm-sessions": metering.track_vm_sessions,
     "debit-credit": credit.debit_credit,
+    "enforce-services": enforcement.enforce_services,
     "forward-payments": events.forward_payments,
     "confirm-payments": events.confirm_payments,
     "track-service-status": events.track_service_status,
@@ -118,6 +127,8 @@ COMMANDS = JOBS | REPORTS
 
 # The parameters through which streaming jobs take an input table.
 STREAMED_TABLES = {"records": "usage_records", "events": "module_events", "replies": "api_replies"}
+# The parameters that take a further table, given by its path.
+FURTHER_TABLES = ("payments", "top_ups")
 
 
 def _span(text: str) -> Span:
@@ -136,6 +147,11 @@ def _templates(path: str) -> dict[str, Template]:
 OPTIONS = {
     "run_at": (utc, "the run's time in ISO form, UTC unless it has an offset; by default now"),
     "metered_at": (utc, "the time as of which the metering stage runs"),
+    "collect_at": (utc, "the time of the first collections run"),
+    "collect_again_at": (utc, "the time of the collections run after the payments"),
+    "invoiced_until": (utc, "the end of the last period that was invoiced"),
+    "payments": (str, "a Parquet table of payments, with service_id and paid_at"),
+    "top_ups": (str, "a Parquet table of top-ups, with top_up_id, client_id, paid_at and amount"),
     "zone": (str, "the billing time zone, such as Europe/Oslo"),
     "since": (str, "the start as 'YYYY-MM-DD HH:MM'; local time for invoices, else UTC"),
     "till": (str, "the end, in the same form"),
@@ -150,6 +166,7 @@ OPTIONS = {
     "client_id": (int, "bill only this client"),
     "billing_type": (str, "postpaid or prepaid"),
     "labels": (_json_file, "a JSON file with the printed names of metrics"),
+    "wording": (lambda path: Wording(**_json_file(path)), "a JSON file with the headings and time format of items"),
     "style": (lambda path: MoneyStyle(**_json_file(path)), "a JSON file with the fields of a MoneyStyle"),
     "templates": (_templates, "a JSON file with a subject and a body per kind of action"),
     "terminate_after_days": (int, "make a service that runs out of credit fall due so many days later"),
@@ -161,6 +178,8 @@ OPTIONS = {
     "min_failures": (int, "the fewest failures in an hour that raise an alert"),
     "min_percent": (int, "the lowest share of failures that raises an alert"),
     "history_weeks": (int, "how many weeks to learn from"),
+    "lag_weeks": (int, "how many weeks a forecast goes by"),
+    "max_folders": (int, "how many appends a table or date may consist of before they are merged"),
     "history_days": (int, "how many days before each day to compare it with"),
     "min_active_days": (int, "the fewest days with a cost that an account needs"),
     "factor": (int, "how many times the usual cost makes a spike"),
@@ -186,6 +205,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     values = {"run_at": datetime.now(UTC), **given, "tables": tables, "store": store}
     values |= {name: tables.stream(table) for name, table in STREAMED_TABLES.items() if name in parameters}
+    values |= {name: spark.read.parquet(given[name]) for name in FURTHER_TABLES if name in given}
     if "pages" in given:
         values["pages"] = read_listing_pages(spark, given["pages"])
     result = job(**{name: values[name] for name in parameters if name in values})

@@ -1,0 +1,60 @@
+"""Prepaid credit on a timeline, on which top-ups fall between the hourly charges."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterbook.functions.money import CONVERTED, converted
+from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date
+from meterbook.operators.accounts import BILLING_ORDER
+from meterbook.operators.keyed import first_per_key, lookup
+from meterbook.operators.ordered import running
+from meterbook.sources.scratch import materialize
+
+# At the same instant, top-ups come before charges. ``entry_id`` is a top-up's own id, or a charge's link.
+ENTRY_ORDER = ("booked_at", "is_charge", *BILLING_ORDER, "entry_id")
+
+
+def timeline_entries(costs: DataFrame, top_ups: DataFrame) -> DataFrame:
+    """An entry with its ``amount`` for each hourly cost, at its window's end, and for each top-up.
+
+    ``top_ups`` has top_up_id, client_id, paid_at and amount. Copies count once, and incomplete rows not at all.
+    """
+    charges = costs.where("cost <> 0").select(
+        F.lit(True).alias("is_charge"),
+        F.col("link_id").alias("entry_id"),
+        shifted("window_start", HOUR_SECONDS).alias("booked_at"),
+        "client_id",
+        "service_id",
+        *BILLING_ORDER,
+        converted(-F.col("cost")).alias("amount"),
+    )
+    credits = top_ups.selectExpr(
+        "false AS is_charge",
+        "bigint(top_up_id) AS entry_id",
+        "timestamp(paid_at) AS booked_at",
+        "bigint(client_id) AS client_id",
+        f"CAST(amount AS {CONVERTED}) AS amount",
+    )
+    entries = charges.unionByName(credits.dropna().distinct(), allowMissingColumns=True)
+    return entries.withColumn("entry_date", utc_date("booked_at"))
+
+
+def credit_holds(entries: DataFrame, still_open: DataFrame) -> DataFrame:
+    """The suspensions that entries with their ``balance`` open, and the top-up that closes each, if any.
+
+    A charge that leaves no credit suspends its service, unless that is ``still_open`` from before. Only a top-up
+    that leaves credit closes a client's suspensions. Counting those top-ups cuts the timeline into episodes, in
+    each of which a service is suspended at most once, so nothing has to be followed step by step.
+    """
+    decisive = entries.where("is_charge = (balance <= 0)")
+    lifts = {"episode": (F.sum, (~F.col("is_charge")).cast("bigint"))}
+    counted = materialize(running(decisive, ["client_id"], ENTRY_ORDER, lifts))
+    carried = still_open.selectExpr("service_id", "client_id", "0 AS episode", "suspended_at AS booked_at", "balance")
+    opening = counted.where("is_charge").unionByName(carried, allowMissingColumns=True)
+    closing = counted.where("NOT is_charge").selectExpr(
+        "client_id", "episode - 1 AS episode", "booked_at AS reinstated_at", "entry_id AS top_up_id"
+    )
+    firsts = first_per_key(opening, ["service_id", "client_id", "episode"], [F.isnotnull("is_charge"), *ENTRY_ORDER])
+    return lookup(firsts, closing, ["client_id", "episode"]).selectExpr(
+        "service_id", "client_id", "booked_at AS suspended_at", "balance", "reinstated_at", "top_up_id"
+    )
