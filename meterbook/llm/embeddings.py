@@ -150,7 +150,8 @@ def _postings(distinct: DataFrame, filters: Filters, min_cosine: float) -> DataF
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, list[ProductCode]] = {}
-        parts = (batch.slice(at, _DECODED_AT_ONCE) for batch in batches for at in range(0, len(batch), _DECODED_AT_ONCE))
+        step = _DECODED_AT_ONCE
+        parts = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
         for part in parts:
             for rows, matrix, norms in _matrices(part["vector"]):
                 if (size := matrix.shape[1]) not in codes:

@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,12 +24,13 @@ def document_key() -> Column:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    if switched := spark.conf.get(_SHUFFLE_CLEANUP) != "true":
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(f"{folder}/rows")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if switched:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -66,6 +67,12 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
+    """Add or replace columns with the named fields of a struct, which is computed once."""
+    whole = spare_name(rows, "fields")
+    return rows.withColumn(whole, struct).withColumns({name: F.col(whole)[name] for name in names}).drop(whole)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``document_key`` is not a ``doc`` of ``unwanted``."""
     key = spare_name(docs, "unwanted")

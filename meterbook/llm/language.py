@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import changes, chunks, eight_bytes, flat_bytes, ranges, row_sums
-from meterbook.llm.frames import settle, spare_name, text_column
+from meterbook.llm.frames import settle, text_column, with_fields
 from meterbook.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -198,9 +198,7 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the chance that the language is right, against the others and against none of them. Ties go to the
     first name. A text that is null or has no letter is 'und' with score 0, as is any text if nothing was learned.
     """
-    name = spare_name(docs, "prediction")
-    predicted = docs.withColumn(name, _prediction(docs.sparkSession, model))
-    return predicted.withColumns({field: F.col(name)[field] for field in ("lang_pred", "score")}).drop(name)
+    return with_fields(docs, _prediction(docs.sparkSession, model), ["lang_pred", "score"])
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -67,7 +67,12 @@ class MixPlan:
             F.sum("taken").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
         return _with_targets(lookup(self.sizes, used, ["key"]), self.targets).selectExpr(
-            "key.doc.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "nvl(shards, array()) AS shards"
+            "key.doc.doc_id",
+            "size",
+            "source_size",
+            "target",
+            "nvl(taken, 0) AS taken",
+            "nvl(shards, array()) AS shards",
         )
 
 

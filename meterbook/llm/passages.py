@@ -34,7 +34,7 @@ from meterbook.llm.arrays import (
     word_hashes,
 )
 from meterbook.llm.compact_windows import chains, compact_windows, overlaps, similar_runs
-from meterbook.llm.frames import broadcast_if_few, document_key, settle, settled, spare_name, text_column
+from meterbook.llm.frames import broadcast_if_few, document_key, settle, settled, spare_name, text_column, with_fields
 from meterbook.operators.keyed import lookup
 
 # For verification a word is kept as a 32-bit hash.
@@ -103,8 +103,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     found = repeated_passages(docs, repeats).groupBy(F.col("doc").alias(key))
     found = found.agg(F.collect_list(F.struct("start", "end")).alias(name))
     joined = docs.join(found.hint("rebalance"), document_key() == F.col(key), "left")
-    fields = {field: F.col(name)[field] for field in ("text", "n_words", "removed_words", "removed")}
-    return joined.withColumn(name, cut(text_column(), name)).withColumns(fields).drop(key, name)
+    return with_fields(joined, cut(text_column(), name), cut.returnType.names).drop(key, name)
 
 
 def _fields(lists: pa.Array) -> tuple[np.ndarray, ...]:
@@ -168,7 +167,7 @@ def _leads(shared: DataFrame, repeats: Repeats) -> DataFrame:
 
     def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, first, last, source, diagonal = fields = _fields(batch["collisions"])
+            row, first, last, source, diagonal = fields = _fields(batch["collisions"])[:-1]
             suspect, start, end = overlaps(row, first, last + 1, repeats.hashes)
             suspects = _nested(len(batch), suspect, start=start, end=end)
 
@@ -187,10 +186,8 @@ def _leads(shared: DataFrame, repeats: Repeats) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "suspects": suspects, "candidates": candidates})
 
     holders = shared.groupBy("key").agg(F.expr("min(struct(doc_id, place)) AS holder"))
-    collisions = lookup(shared, holders, ["key"], "inner").groupBy("doc_id")
-    collisions = collisions.agg(
-        F.expr("collect_set(struct(first, last, holder.doc_id, holder.place - place AS diagonal)) AS collisions")
-    )
+    gathered = "collect_set(struct(first, last, holder.doc_id, holder.place - place AS diagonal, key)) AS collisions"
+    collisions = lookup(shared, holders, ["key"], "inner").groupBy("doc_id").agg(F.expr(gathered))
     schema = """doc_id long, suspects array<struct<start: long, end: long>>,
         candidates array<struct<source_id: long, start: long, end: long, source_start: long, source_end: long>>"""
     return collisions.mapInArrow(join_intervals, schema).where("size(suspects) + size(candidates) > 0")
@@ -265,7 +262,8 @@ def _exact_repeats(shared: DataFrame, repeats: Repeats) -> DataFrame:
     sources = shared.groupBy("key").agg(F.min("doc_id").alias("source_id"))
     firsts = "filter(places, (place, i) -> NOT get(places, i - 1) <=> place - 1)"
     lasts = "filter(places, (place, i) -> NOT get(places, i + 1) <=> place + 1)"
-    runs = f"zip_with({firsts}, {lasts}, (first, last) -> named_struct('start', first, 'end', last + {repeats.min_words}))"
+    passage = f"named_struct('start', first, 'end', last + {repeats.min_words})"
+    runs = f"zip_with({firsts}, {lasts}, (first, last) -> {passage})"
     return (
         lookup(shared, sources, ["key"], "inner")
         .where("source_id < doc_id")

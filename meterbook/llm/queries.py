@@ -43,8 +43,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of tokens in each document."""
-    return with_token_counts(read_corpus_table(spark, folder, "documents")).select("doc_id", "n_tokens")
+    """The number of tokens in each document, by the tokenizer's own rules and by the best unigram segmentation."""
+    counted = with_token_counts(read_corpus_table(spark, folder, "documents"))
+    return counted.select("doc_id", "n_tokens", "n_unigram_tokens")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it is read back after all pages were written to web archives."""
     archives = f"{scratch_folder(spark)}/archives"
     write_archives(read_corpus_table(spark, folder, "pages"), archives, datetime.now(UTC))
-    return archived_pages(read_archives(spark, archives))
+    return archived_pages(read_archives(spark, archives)).drop("url")
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

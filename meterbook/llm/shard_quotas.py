@@ -8,7 +8,6 @@ A node of the tree is a row. Its ``counts`` and the blocks ``before`` it are run
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterbook.llm.frames import settle
 
@@ -51,7 +50,8 @@ def hypergeometric(good: str, bad: str, draws: str, seed: str) -> str:
 
 def _left_counts(draws: str, depth: int, seed: str) -> str:
     """SQL for a multivariate draw from ``counts``, made by halving the range of sources ``depth`` times."""
-    good, bad = "counts[(2 * i + 1) * half] - counts[2 * i * half]", "counts[(2 * i + 2) * half] - counts[(2 * i + 1) * half]"
+    good = "counts[(2 * i + 1) * half] - counts[2 * i * half]"
+    bad = "counts[(2 * i + 2) * half] - counts[(2 * i + 1) * half]"
     first_half = hypergeometric(good, bad, "drawn[i + 1] - so_far", f"{seed}, half, i")
     halves = ", ".join(str(1 << level) for level in reversed(range(depth)))
     return f"""aggregate(array({halves}), array(0L, {draws}), (drawn, half) -> flatten(transform(drawn,

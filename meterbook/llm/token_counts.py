@@ -1,13 +1,16 @@
-"""Token counts under a unigram vocabulary, without building the tokens.
+"""Token counts under a SentencePiece vocabulary, without building the tokens.
 
 An Aho-Corasick automaton lists the pieces that end at each character. The Viterbi recursion over them carries
-only the best score and the number of pieces behind it, so nothing is traced back.
+only the best score and the number of pieces behind it, so nothing is traced back. That is exactly a unigram
+tokenizer. For a vocabulary that was made by pair merging, the same recursion can choose by its merge rules instead.
 """
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from math import inf
 from pathlib import Path
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -17,17 +20,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import chunks, flat_bytes, row_sums
-from meterbook.llm.frames import text_column
+from meterbook.llm.frames import text_column, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 300_000
 # SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 _MAX_CACHED_LENGTH = 64
 
 
-class PieceCounter:
+class Segments(NamedTuple):
+    """Texts as runs of ``places`` in a list of their ``distinct`` words."""
+
+    distinct: list[str]
+    places: np.ndarray
+    offsets: np.ndarray
+
+
+class UnigramCounter:
     """Counts the pieces of the best segmentation under the pieces and scores of a SentencePiece model.
 
     The rules are those of a unigram tokenizer. Of equal scores, the path whose last piece starts earliest wins.
@@ -51,18 +62,15 @@ class PieceCounter:
         self.automaton.make_automaton()
         self.cache: dict[str, int] = {}
 
-    def count(self, texts: pa.Array) -> np.ndarray:
+    def count(self, segments: Segments) -> np.ndarray:
         """The number of pieces of each text."""
-        normalised = pa.array([self.model.normalize(text or "") for text in texts.to_pylist()], pa.large_string())
-        segments, offsets = self._segments(normalised)
-        coded = segments.dictionary_encode()
         known = self.cache.get
-        counts = [known(segment) or self._remembered(segment) for segment in coded.dictionary.to_pylist()]
-        return row_sums(np.array(counts, np.int64)[coded.indices.to_numpy()], offsets)
+        counts = [known(segment) or self._remembered(segment) for segment in segments.distinct]
+        return row_sums(np.array(counts, np.int64)[segments.places], segments.offsets)
 
-    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each run of spaces if no piece can span such a place, so that equal words are solved once."""
-        data, offsets = flat_bytes(texts)
+    def segments(self, texts: pa.Array) -> Segments:
+        """Normalise, and cut before each run of spaces if no piece can span that. Equal words are then solved once."""
+        data, offsets = flat_bytes(pa.array([self.model.normalize(text or "") for text in texts.to_pylist()]))
         cuts = np.zeros(len(data) + 1, bool)
         if self.splits_into_words:
             first, second, third = SPACE.encode()
@@ -72,17 +80,22 @@ class PieceCounter:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         segments = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        return segments, np.searchsorted(bounds, offsets)
+        coded = segments.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return Segments(distinct, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
 
     def _remembered(self, segment: str) -> int:
-        count = self._viterbi(segment)
+        count = self._solve(segment)
         if len(self.cache) >= MAX_CACHED_WORDS:
             self.cache.clear()
         if len(segment) <= _MAX_CACHED_LENGTH:
             self.cache[segment] = count
         return count
 
-    def _viterbi(self, segment: str) -> int:
+    def _unknown_pieces(self, character: str, follows_unknown: bool) -> int:
+        return len(character.encode()) if self.byte_fallback else int(not follows_unknown)
+
+    def _solve(self, segment: str) -> int:
         size = len(segment)
         best, pieces = [0.0] + [-inf] * size, [0] * (size + 1)
         matches, exhausted = self.automaton.iter(segment), (size, (0, 0.0))
@@ -96,28 +109,82 @@ class PieceCounter:
                     best[end], pieces[end] = total, pieces[end - length] + 1
                 last, (length, score) = next(matches, exhausted)
             if character not in self.scores and (total := best[at] + self.unknown_score) > best[end]:
-                added = len(character.encode()) if self.byte_fallback else int(unknown_end != at)
+                added = self._unknown_pieces(character, unknown_end == at)
                 best[end], pieces[end], unknown_end = total, pieces[at] + added, end
         return pieces[size]
 
 
+class MergeCounter(UnigramCounter):
+    """Counts the pieces that pair merging gives: the pair with the best score first, and of equal ones the leftmost.
+
+    A sequence of pieces is that result exactly if every two neighbours, merged on their own, come out as they are.
+    So of the matches that end at a character, just one fits the last piece before it, and takes the place of the best.
+    """
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self.fitting: dict[tuple[str, str], bool] = {}
+
+    def _solve(self, segment: str) -> int:
+        size = len(segment)
+        final, pieces = [""] * (size + 1), [0] * (size + 1)
+        matches, exhausted = self.automaton.iter(segment), (size, (0, 0.0))
+        last, (length, _) = next(matches, exhausted)
+        for at, character in enumerate(segment):
+            end = at + 1
+            while last == at:
+                if not final[end] and self._fits(final[end - length], segment[end - length : end]):
+                    final[end], pieces[end] = segment[end - length : end], pieces[end - length] + 1
+                last, (length, _) = next(matches, exhausted)
+            if not final[end]:
+                added = self._unknown_pieces(character, at > 0 and final[at] not in self.scores)
+                final[end], pieces[end] = character, pieces[at] + added
+        return pieces[size]
+
+    def _fits(self, before: str, piece: str) -> bool:
+        if (fits := self.fitting.get((before, piece))) is None:
+            if len(self.fitting) >= MAX_CACHED_WORDS:
+                self.fitting.clear()
+            fits = self.fitting[before, piece] = self._merged(before + piece) == [*filter(None, (before, piece))]
+        return fits
+
+    def _merged(self, text: str) -> list[str]:
+        parts = list(text)
+        while (best := max(scores := [self.scores.get(a + b, -inf) for a, b in pairwise(parts)], default=-inf)) > -inf:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+
+def own_counter(model: bytes) -> type[UnigramCounter]:
+    """The counter that follows the model's own tokenizer. Only a unigram model can rank segmentations."""
+    try:
+        sentencepiece.SentencePieceProcessor(model_proto=model).nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return MergeCounter
+    return UnigramCounter
+
+
 def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """All rows and columns, with ``n_tokens`` added or replaced. A null or empty text has 0; no markers are added.
+    """All rows and columns, with two counts added or replaced. A null or empty text has 0; no markers are added.
 
-    ``model_path`` is a SentencePiece file on the submitting machine, by default ``DEFAULT_MODEL`` in the folder
-    that TOKENIZER_DIR names. Its pieces are always segmented as a unigram model's. For a file that was trained by
-    pair merging, the count is therefore near that of its own encoder but not the same.
+    ``n_unigram_tokens`` is the count of the Viterbi segmentation under the file's pieces and scores, and ``n_tokens``
+    that of the file's own tokenizer. They differ only for a file that was made by pair merging. ``model_path`` is on
+    the submitting machine, by default ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
     """
     path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = path.read_bytes()
+    kinds = {"n_tokens": own_counter(model), "n_unigram_tokens": UnigramCounter}
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("n_tokens long, n_unigram_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PieceCounter(model)
+        counters = {kind: kind(model) for kind in set(kinds.values())}
         for texts in batches:
-            counts = np.zeros(len(texts), np.int64)
+            counts = {kind: np.zeros(len(texts), np.int64) for kind in counters}
             for rows in chunks(texts, 4 << 20):
-                counts[rows] = counter.count(texts[rows])
-            yield pa.array(counts)
+                segments = counters[UnigramCounter].segments(texts[rows])
+                for kind, counter in counters.items():
+                    counts[kind][rows] = counter.count(segments)
+            yield pa.StructArray.from_arrays([counts[kind] for kind in kinds.values()], list(kinds))
 
-    return docs.withColumn("n_tokens", count(F.make_valid_utf8(text_column())))
+    return with_fields(docs, count(F.make_valid_utf8(text_column())), kinds)

@@ -137,7 +137,8 @@ def _record(file: pa.NativeFile, start: int, max_bytes: int) -> Record:
 
 def _fields(head: bytes) -> dict[str, str]:
     """The named fields. A mandatory one that repeats shows that a cut header has run into the next record's."""
-    lines = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]]
+    unfolded = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace"))
+    lines = [line.partition(":") for line in unfolded.split("\r\n")[1:]]
     names = [name.lower() for name, _, _ in lines]
     fields = dict(zip(names, (value.strip() for _, _, value in lines)))
     is_whole = all(colon for _, colon, _ in lines) and all(names.count(name) == 1 for name in MANDATORY_FIELDS)
