@@ -1,10 +1,11 @@
 """The array steps of passage deduplication: compact windows, interval joins and aligning two passages."""
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 
-from meterbook.llm.arrays import GOLDEN, changes, rows_of
+from meterbook.llm.arrays import GOLDEN, changes, ranges, rows_of, scramble
 
 _LOW = 0xFFFFFFFF
 # Ties between equal tokens are broken by their scattered positions, which keeps the tree of a repetitive text low.
@@ -17,11 +18,12 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, factors: np.ndarray
 
     For each hash function, all rows' Cartesian trees are built from the root down, a level at a time, as far as
     subtrees still have that width. The subsequences that hold a node and stay in its subtree have its value as
-    their min-hash. Yields arrays of row, that value, the node's position, and the first and last such start.
+    their min-hash. Yields arrays of row, key, the node's place, and the first and last such start. The key is the
+    min-hash, adjusted so that its remainder by the number of hash functions tells which one it is from.
     """
     places = np.arange(len(tokens)) - offsets[rows_of(offsets)]
     tie_breaks = (places * _SCATTER & _LOW).view(np.uint64)
-    for factor in factors:
+    for function, factor in enumerate(factors):
         hashes = tokens * factor
         keys = np.append(hashes & (_LOW << 32) | tie_breaks, np.uint64(0))
         rows, bounds = np.arange(len(offsets) - 1), np.column_stack([offsets[:-1], offsets[1:]])
@@ -31,11 +33,33 @@ def compact_windows(tokens: np.ndarray, offsets: np.ndarray, factors: np.ndarray
             centre = (np.minimum.reduceat(keys, bounds.ravel())[::2] * _GATHER & _LOW).view(np.int64)
             left, right = bounds.T - origin
             first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
-            yield rows, hashes[origin + centre].view(np.int64), centre, first, last
+            lowest = (hashes[origin + centre] >> 2).view(np.int64)
+            yield rows, lowest - lowest % len(factors) + function, centre, first, last
             children = np.column_stack([left, centre, centre + 1, right]) + origin[:, None]
             rows, bounds = rows.repeat(2), children.reshape(-1, 2)
 
 
+def joined_windows(windows: tuple[np.ndarray, ...], functions: int, size: int) -> Iterator[tuple]:
+    """Interval joins of each row's ``compact_windows`` across every ``size`` of the hash functions.
+
+    The subsequences of a joined window agree in all those min-hashes, and its key stands for them together.
+    """
+    rows, keys, places, firsts, lasts = windows
+    firsts, lasts, order = (rows << 32) + firsts, (rows << 32) + lasts, np.lexsort((firsts, rows))
+    by_function = [order[keys[order] % functions == function] for function in range(functions)]
+    for lead, *others in combinations(by_function, size):
+        key, first, last = keys[lead].view(np.uint64), firsts[lead], lasts[lead]
+        for other in others:
+            begin = np.searchsorted(lasts[other], first)
+            counts = np.maximum(np.searchsorted(firsts[other], last, "right") - begin, 0)
+            lead, key, first, last = (column.repeat(counts) for column in (lead, key, first, last))
+            met = other[ranges(begin, counts)]
+            key = scramble(key) + keys[met].view(np.uint64)
+            first, last = np.maximum(first, firsts[met]), np.minimum(last, lasts[met])
+        real = first <= last
+        yield rows[lead[real]], key[real].view(np.int64), places[lead[real]], first[real] & _LOW, last[real] & _LOW
+
+
 def overlaps(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.ndarray, ...]:
     """The group, start and end of each longest stretch that at least ``depth`` of a group's intervals cover."""
     base = groups.astype(np.int64) << 32

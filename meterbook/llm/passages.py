@@ -1,16 +1,18 @@
 """Passages that repeat, exactly or nearly, from one document to another.
 
 Tokens are word shingles. Under each hash function, a Cartesian tree groups all subsequences with the same min-hash
-into one compact window, so a text has about two windows per passage length. Windows that another document shares
-are joined to their first holder; where enough hash functions' intervals overlap, the two passages are verified.
+into one compact window, so a text has about two windows per passage length. Those that another document shares are
+interval-joined across enough hash functions. Each joined window is paired with the first document that has it too,
+and the two passages are verified.
 
 Pairing with the first holder keeps a passage that a million documents share linear. But that holder may have only
-a fragment of it. So subsequences whose whole signature is shared, and which no verified passage covers, are then
-compared exactly with one another. No exact repeat is left in two documents.
+a long fragment of it. So subsequences whose joined windows are all shared, and which no verified passage covers, are
+then compared exactly with one another. No exact repeat is left in two documents.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from meterbook.llm.arrays import (
     spaced_words,
     word_hashes,
 )
-from meterbook.llm.compact_windows import chains, compact_windows, overlaps, similar_runs
+from meterbook.llm.compact_windows import chains, compact_windows, joined_windows, overlaps, similar_runs
 from meterbook.llm.frames import broadcast_if_few, document_key, settle, settled, spare_name, text_column, with_fields
 from meterbook.operators.keyed import lookup
 
@@ -75,7 +77,7 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     ids and null or short texts take no part. Of different texts under one id, only one has its passages found.
     """
     texts = docs.select(document_key().alias("doc"), text_column()).select("doc.*", "text").dropna()
-    leads = settle(_leads(settle(_shared(_windows(texts, repeats))), repeats))
+    leads = settle(_leads(settle(_joined(_shared(_windows(texts, repeats)), repeats)), repeats))
     words = settle(_words(texts.join(broadcast_if_few(leads.select("doc_id")), "doc_id", "left_semi")))
     similar = settle(_verified(leads.select("doc_id", F.inline("candidates")), words, repeats))
     covered = similar.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS covered"))
@@ -157,18 +159,31 @@ def _windows(texts: DataFrame, repeats: Repeats) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(windows_of_all, schema)
 
 
-def _leads(shared: DataFrame, repeats: Repeats) -> DataFrame:
-    """Join the intervals of each document's shared windows.
+def _joined(shared: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each document's shared windows, joined across every ``min_hashes`` of the hash functions."""
+    fields = ["key", "place", "first", "last"]
 
-    ``candidates`` are word ranges of it and of an earlier source that agree under enough hash functions, widened
-    so that verification finds their ends. ``suspects`` are the starts whose windows are all shared with anyone.
+    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, *columns in joined_windows(_fields(batch["windows"]), repeats.hashes, repeats.min_hashes):
+                yield pa.record_batch([batch["doc_id"].take(row), *columns], ["doc_id", *fields])
+
+    windows = shared.groupBy("doc_id").agg(F.collect_set(F.struct(*fields)).alias("windows"))
+    return windows.mapInArrow(join_intervals, "doc_id long, key long, place long, first long, last long")
+
+
+def _leads(joined: DataFrame, repeats: Repeats) -> DataFrame:
+    """What to verify for each document that shares joined windows.
+
+    ``candidates`` are word ranges of it and of an earlier source that chains of such windows span, widened so that
+    verification finds their ends. ``suspects`` are the starts whose joined windows are all shared with anyone.
     """
     margin = repeats.width
 
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, first, last, source, diagonal = fields = _fields(batch["collisions"])[:-1]
-            suspect, start, end = overlaps(row, first, last + 1, repeats.hashes)
+            suspect, start, end = overlaps(row, first, last + 1, comb(repeats.hashes, repeats.min_hashes))
             suspects = _nested(len(batch), suspect, start=start, end=end)
 
             order = np.lexsort((source, row))
@@ -176,21 +191,20 @@ def _leads(shared: DataFrame, repeats: Repeats) -> DataFrame:
             pairs = np.cumsum(changes(row[order], source[order]))
             chained, begins = chains(pairs, diagonal[order], first[order], margin // 2, 2 * margin)
             row, first, last, source, diagonal = (field[order[chained]] for field in fields)
-            heads = np.flatnonzero(begins)
-            agreed = np.unique(overlaps(np.cumsum(begins) - 1, first, last + 1, repeats.min_hashes)[0])
-            ends = {}
+            heads, ends = np.flatnonzero(begins), {}
             for side, shift in (("", 0), ("source_", diagonal)):
-                ends[f"{side}start"] = np.maximum(np.minimum.reduceat(first + shift, heads)[agreed] - margin, 0)
-                ends[f"{side}end"] = np.maximum.reduceat(last + shift, heads)[agreed] + repeats.min_words + margin
-            candidates = _nested(len(batch), row[heads[agreed]], source_id=source[heads[agreed]], **ends)
+                ends[f"{side}start"] = np.maximum(np.minimum.reduceat(first + shift, heads) - margin, 0)
+                ends[f"{side}end"] = np.maximum.reduceat(last + shift, heads) + repeats.min_words + margin
+            candidates = _nested(len(batch), row[heads], source_id=source[heads], **ends)
             yield pa.record_batch({"doc_id": batch["doc_id"], "suspects": suspects, "candidates": candidates})
 
-    holders = shared.groupBy("key").agg(F.expr("min(struct(doc_id, place)) AS holder"))
+    holders = joined.groupBy("key").agg(F.expr("min(struct(doc_id, place)) AS holder"), F.max("doc_id").alias("latest"))
+    holders = holders.where("holder.doc_id < latest")
     gathered = "collect_set(struct(first, last, holder.doc_id, holder.place - place AS diagonal, key)) AS collisions"
-    collisions = lookup(shared, holders, ["key"], "inner").groupBy("doc_id").agg(F.expr(gathered))
+    collisions = lookup(joined, holders, ["key"], "inner").groupBy("doc_id").agg(F.expr(gathered))
     schema = """doc_id long, suspects array<struct<start: long, end: long>>,
         candidates array<struct<source_id: long, start: long, end: long, source_start: long, source_end: long>>"""
-    return collisions.mapInArrow(join_intervals, schema).where("size(suspects) + size(candidates) > 0")
+    return collisions.mapInArrow(follow, schema).where("size(suspects) + size(candidates) > 0")
 
 
 def _words(texts: DataFrame) -> DataFrame:

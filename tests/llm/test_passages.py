@@ -1,8 +1,10 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from meterbook.llm.arrays import multipliers, offsets_of, scramble
-from meterbook.llm.compact_windows import compact_windows, overlaps
+from meterbook.llm.compact_windows import compact_windows, joined_windows, overlaps
 from meterbook.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, spaced_words, with_clashing_columns
 from tests.support import rows_of
@@ -18,12 +20,23 @@ def test_windows_give_every_subsequence_its_min_hash_once(alphabet):
     windows = [window for level in compact_windows(tokens, offsets, factors, 10) for window in zip(*level)]
     found = sorted((row, start, key) for row, key, _, first, last in windows for start in range(first, last + 1))
     assert found == [
-        (row, start, own[start : start + 10].min().astype(np.int64))
+        (row, start, own[start : start + 10].min() >> 2)
         for row, own in enumerate(hashes)
         for start in range(len(own) - 9)
     ]
 
 
+@pytest.mark.parametrize("size", [1, 2, 4])
+def test_joined_windows_have_one_key_for_each_choice_of_a_subsequences_min_hashes(size):
+    tokens, factors = scramble(np.arange(1, 201, dtype=np.uint64)), multipliers(4)
+    windows = tuple(map(np.concatenate, zip(*compact_windows(tokens, np.array([0, 200]), factors, 10))))
+    for chosen, (_, keys, _, firsts, lasts) in zip(combinations(factors, size), joined_windows(windows, 4, size)):
+        found = [(start, key) for key, first, last in zip(keys, firsts, lasts) for start in range(first, last + 1)]
+        lowest = [tuple((tokens[at : at + 10] * factor).min() for factor in chosen) for at in range(191)]
+        assert [start for start, _ in found] == list(range(191))
+        assert len({(lowest[start], key) for start, key in found}) == len(set(lowest)) == len(set(keys))
+
+
 def test_interval_joins_find_what_enough_intervals_cover():
     intervals = np.array([[0, 0, 5], [0, 3, 8], [0, 5, 6], [0, 8, 9], [1, 0, 9]]).T
     assert np.transpose(overlaps(*intervals)).tolist() == [[0, 0, 9], [1, 0, 9]]
