@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import BASE, CONVERTED, converted, or_zero, total
-from meterbook.functions.periods import HOUR, WINDOW_MINUTE, Span, at_minute, closed_until, month_start, utc
+from meterbook.functions.periods import HOUR, WINDOW_MINUTE, Span, at_minute, closed_until, from_epoch, month_start, utc
 from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floored, shifted, utc_date, utc_text, window_start
 from meterbook.operators import replies, usage
 from meterbook.operators.accounts import BILLING_ORDER
@@ -67,13 +67,25 @@ def first_window(run_at: datetime, since: datetime | None = None) -> Column:
     return F.coalesce(reread, F.lit(at_minute(month_start(utc(run_at)), WINDOW_MINUTE)))
 
 
-def metered_costs(accounts: DataFrame, records: DataFrame, objects: DataFrame, span: Span) -> DataFrame:
+def due_span(accounts: DataFrame) -> tuple[Span, datetime]:
+    """The span that the accounts have to read, and from when on most of them do."""
+    first = F.unix_seconds("first_window")
+    bounds = accounts.agg(F.min(first), F.percentile_approx(first, 0.5), F.max(F.unix_seconds("read_until"))).first()
+    start, typical, end = (from_epoch(bound or 0) for bound in bounds)
+    return Span(start, end), typical
+
+
+def metered_costs(
+    accounts: DataFrame, records: DataFrame, objects: DataFrame, span: Span, typical: datetime
+) -> DataFrame:
     """Accounts with their ``cost`` per ``window_start`` in the span, summed from the records.
 
-    A single new account stretches the span back to the start of the month. So the older records are narrowed
-    to the accounts that are behind, and an hourly run does not shuffle everyone's month again.
+    A single new account stretches the span back to the start of the month. So if the ``typical`` account is up to
+    date, the older records are narrowed to those that are behind, and the run does not shuffle everyone's month.
     """
-    recent = Span(max(span.start, span.end - UP_TO_DATE), span.end)
+    recent = Span(span.end - UP_TO_DATE, span.end)
+    if not span.start < recent.start <= typical:
+        return usage.hourly_usage(accounts, usage.metered_in(records, span), objects)
     behind = accounts.where(F.col("first_window") < F.lit(recent.start))
     older = usage.narrowed_to_holders(usage.metered_in(records, Span(span.start, recent.start)), behind, objects)
     needed = older.unionByName(usage.by_owner(usage.metered_in(records, recent)))

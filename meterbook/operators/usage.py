@@ -127,9 +127,11 @@ def owners_to_holders(owned: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def holder_points(tables: Tables, holders: DataFrame, since: datetime) -> DataFrame:
-    """The ``timed_costs``, with their holder, of at least the given holders from ``since`` on."""
+    """The ``records`` and ``cost`` per owner and ``time``, of at least the given holders from ``since`` on."""
     owned = narrowed_to_holders(metered_since(tables.usage_records, since), holders, tables.cloud_objects)
-    return owners_to_holders(timed_costs(owned, "is_single", "owner_id"), tables.cloud_objects)
+    instants = timed_costs(owned, "is_single", "owner_id").groupBy(*OWNER, "time")
+    sums = instants.agg(F.count("*").alias("records"), total("cost").alias("cost"))
+    return owners_to_holders(sums, tables.cloud_objects)
 
 
 def holder_usage(records: DataFrame, objects: DataFrame, by: Keys, track_latest: bool = False) -> DataFrame:

@@ -11,7 +11,6 @@ from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, closed_u
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import billable_accounts, of_client, with_client
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, FETCH_KEY
-from meterbook.operators.ranges import covering_span
 from meterbook.operators.usage import with_holder
 from meterbook.plans.statuses import set_statuses
 from meterbook.session import concurrently
@@ -31,8 +30,8 @@ NO_SPENDING = f"client_id BIGINT, spent {BALANCE}"
 _NO_CHECKPOINTS = """link_id BIGINT, server_id BIGINT, cloud_user_id BIGINT, last_check TIMESTAMP,
     holder STRUCT<holder_id BIGINT, server_id BIGINT, is_single BOOLEAN>, paying_since TIMESTAMP"""
 
-# Gives accounts their cost per window of a span.
-CostSource = Callable[[DataFrame, Span], DataFrame]
+# Gives accounts their cost per window, from them and their ``due_span``.
+CostSource = Callable[[DataFrame, Span, datetime], DataFrame]
 
 
 def prepaid_accounts(tables: Tables, client_id: int | None = None) -> DataFrame:
@@ -61,14 +60,18 @@ def meter_prepaid(
     ``last_check`` of the link table and resumes from the store alone.
     """
     run_at = utc(run_at)
-    visible = tables.usage_records.where(F.col("stored_at") <= F.lit(run_at))
+
+    def costs_of(due: DataFrame, span: Span, typical: datetime) -> DataFrame:
+        visible = tables.usage_records.where(F.col("stored_at") <= F.lit(run_at))
+        return prepaid.metered_costs(due, visible, tables.cloud_objects, span, typical)
+
     accounts = prepaid_accounts(tables, client_id)
     if not use_link_checkpoints:
         accounts = accounts.withColumn("last_check", F.lit(None).cast("timestamp"))
     with store.transaction():
         accounts = _resumed(accounts, store, prepaid.first_window(run_at, since))
         accounts = accounts.withColumn("read_until", F.lit(closed_until(run_at)))
-        return _meter(tables, store, accounts, _from_records(tables, visible), run_at, client_id, terminate_after_days)
+        return _meter(tables, store, accounts, costs_of, run_at, client_id, terminate_after_days)
 
 
 def meter_fetched_hours(
@@ -84,7 +87,7 @@ def meter_fetched_hours(
     else this is ``meter_prepaid``, whose ledger and checkpoints it shares.
     """
 
-    def costs_of(due: DataFrame, span: Span) -> DataFrame:
+    def costs_of(due: DataFrame, span: Span, _typical: datetime) -> DataFrame:
         return prepaid.reported_costs(due, tables.api_replies, span)
 
     with store.transaction():
@@ -106,7 +109,8 @@ def backfill_ledger(
     accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL").withColumn("read_until", F.lit(span.end))
     with store.transaction():
         accounts = materialize(_resumed(accounts, store, F.lit(span.start)))
-        entries = _charge(tables, store, accounts, _from_records(tables, tables.usage_records), span, utc(run_at))
+        costs = prepaid.metered_costs(accounts, tables.usage_records, tables.cloud_objects, span, span.start)
+        entries = _charge(tables, store, accounts, costs, span, utc(run_at))
     return entries.withColumn("change_kind", prepaid.change_kind())
 
 
@@ -146,10 +150,6 @@ def _resumed(accounts: DataFrame, store: Store, first_window: Column) -> DataFra
     return resumed.withColumn("first_window", F.greatest(first_window, "paying_since"))
 
 
-def _from_records(tables: Tables, records: DataFrame) -> CostSource:
-    return lambda accounts, span: prepaid.metered_costs(accounts, records, tables.cloud_objects, span)
-
-
 def _meter(
     tables: Tables,
     store: Store,
@@ -162,7 +162,8 @@ def _meter(
     """Charge each account from its ``first_window`` up to its ``read_until``, suspend, and move checkpoints last."""
     accounts = materialize(accounts)
     due = accounts.where("rate IS NOT NULL AND first_window < read_until")
-    entries = _charge(tables, store, due, costs_of, covering_span(due, "first_window", "read_until"), run_at)
+    span, typical = prepaid.due_span(due)
+    entries = _charge(tables, store, due, costs_of(due, span, typical), span, run_at)
     unrated = accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)
     exhausted, _ = concurrently(
         store.spark,
@@ -176,14 +177,14 @@ def _meter(
 
 
 def _charge(
-    tables: Tables, store: Store, accounts: DataFrame, costs_of: CostSource, span: Span, run_at: datetime
+    tables: Tables, store: Store, accounts: DataFrame, costs: DataFrame, span: Span, run_at: datetime
 ) -> DataFrame:
     """Bring the ledger in line with the accounts' costs over the span, and debit the differences."""
     in_span = F.col(LEDGER.split_by).between(span.start.date(), span.end.date())
     ledger = store.read(LEDGER).where(in_span) if store.has(LEDGER) else None
     spending = store.read(CLIENT_CREDIT, if_missing=NO_SPENDING)
     clients = tables.billing_clients
-    changes = materialize(prepaid.ledger_changes(accounts, costs_of(accounts, span), ledger))
+    changes = materialize(prepaid.ledger_changes(accounts, costs, ledger))
 
     def write_ledger() -> None:
         # New hours are only appended, so a correction rewrites the last run's rows rather than the day's.

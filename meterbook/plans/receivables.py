@@ -11,7 +11,7 @@ from meterbook.functions.periods import local_date, utc
 from meterbook.operators import dunning, receivables
 from meterbook.operators.events import of_kind
 from meterbook.plans.outputs import INVOICE_ITEMS
-from meterbook.plans.statuses import set_statuses
+from meterbook.plans.statuses import set_statuses, with_pending_stops
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -35,7 +35,7 @@ def post_payments(
     invoice is cancelled. So an old payment never lifts a later suspension. Returns the outcome for every announced
     invoice, also for those that an earlier run handled.
     """
-    outcomes = materialize(receivables.payment_outcomes(tables, announced))
+    outcomes = materialize(receivables.payment_outcomes(with_pending_stops(tables, store), announced))
     stamped = outcomes.withColumn("handled_at", F.lit(utc(run_at)))
 
     def reinstate() -> None:
@@ -49,8 +49,7 @@ def post_payments(
 
     with store.transaction():
         # A posted invoice loses its base amount once the cloud accepts it, which is no error.
-        earlier = store.read(POSTINGS, if_missing="invoice_id BIGINT")
-        missing = stamped.where("outcome <> 'forward'").join(earlier, "invoice_id", "left_anti")
+        missing = store.absent(POSTINGS, stamped.where("outcome <> 'forward'"))
         concurrently(
             store.spark,
             lambda: store.insert(POSTINGS, stamped.where("outcome = 'forward'")),

@@ -40,8 +40,7 @@ def set_statuses(tables: Tables, store: Store, changes: DataFrame | None = None)
                 lambda: store.replace(SERVICES, update_services(services, changes)),
             )
         else:
-            pending = pending.join(_exported(services), ["service_id", "exported"], "left_semi")
-            pending = store.replace(PENDING, _overruled(pending, changes, services))
+            pending = store.replace(PENDING, _overruled(_in_force(pending, services), changes, services))
             store.replace(SERVICES, update_services(services, pending.drop("exported")))
 
 
@@ -61,6 +60,18 @@ def amend_statuses(tables: Tables, store: Store, changes: DataFrame) -> None:
         )
 
 
+def with_pending_stops(tables: Tables, store: Store) -> Tables:
+    """The tables, with the suspensions and terminations that the export does not show yet."""
+    if not store.has(PENDING) or store.is_source_of(tables.services):
+        return tables
+    stops = _in_force(store.read(PENDING).where("status <> 'Active'"), tables.services)
+    return tables.replace(services=update_services(tables.services, stops.drop("exported")))
+
+
+def _in_force(pending: DataFrame, services: DataFrame) -> DataFrame:
+    return pending.join(_exported(services), ["service_id", "exported"], "left_semi")
+
+
 def _latest(stored: DataFrame, exported: DataFrame) -> DataFrame:
     return stored.unionByName(exported.join(stored, "service_id", "left_anti"))
 
@@ -70,8 +81,11 @@ def _exported(services: DataFrame) -> DataFrame:
 
 
 def _overruled(pending: DataFrame, changes: DataFrame, services: DataFrame) -> DataFrame:
-    """Pending rows with the changes on top. Each remembers the export from before its first change."""
+    """Pending rows with the changes on top, of which none undoes a termination, and the export from before them."""
     newer = changes.join(_exported(services), "service_id").withColumn("is_new", F.lit(True))
     both = pending.withColumn("is_new", F.lit(False)).unionByName(newer, allowMissingColumns=True)
-    decided = [F.expr(f"max_by({name}, is_new) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in _DECIDED]
-    return both.groupBy("service_id").agg(*decided, F.min_by("exported", "is_new").alias("exported"))
+    return both.groupBy("service_id").agg(
+        F.expr("max_by(status, (status = 'Terminated', is_new)) AS status"),
+        F.expr("max_by(next_due_date, (next_due_date IS NOT NULL, is_new)) AS next_due_date"),
+        F.expr("min_by(exported, is_new) AS exported"),
+    )

@@ -59,6 +59,16 @@ def test_cancelling_the_last_debt_reinstates_a_service_that_paid_the_rest(books,
     assert statuses(store) == {1: "Active"} and store.read(jobs.REINSTATEMENTS).count() == 1
 
 
+def test_a_payment_lifts_a_suspension_that_the_export_does_not_show_yet(books, store):
+    books.account(1)
+    invoice_id = books.invoice(1, "Unpaid", due_date="2024-01-20")
+    jobs.run_collections(books.tables(), store, RUN)
+    books.event("invoice_paid", invoice_id=books.put("invoices", invoice_id=invoice_id, status="Paid"))
+    jobs.handle_paid_invoices(books.tables(), store, LATER)
+    jobs.run_collections(books.tables(), store, LATER)
+    assert statuses(store) == {1: "Active"} and store.read(jobs.REINSTATEMENTS).count() == 1
+
+
 def test_a_streamed_reinstatement_survives_closing_the_day(books, store):
     paid_up(books)
     tables = books.tables()
