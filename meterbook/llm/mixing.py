@@ -128,11 +128,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
     targets = settle(targets.withColumn("blocks", F.ceil(F.col("words") / recipe.block_words)))
     blocks = targets.agg(F.sum("blocks")).first()[0] or 0
     shards = max(recipe.min_shards, -(-blocks // recipe.shard_blocks))
-    seats = settle(split_quotas(targets, count, shards, recipe.seed)).selectExpr(
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    seats = settle(split_quotas(targets, count, shards, recipe.seed)).repartition(tasks).selectExpr(
         "shard", "source_number", "explode(sequence(first_rank, first_rank + blocks - 1)) AS rank"
     )
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("epoch", "key", F.lit(recipe.seed)), "key", "epoch")
-    draws = _uses(documents, targets, recipe).join(seats, ["source_number", "rank"])
+    # There is a seat per block, but Spark would judge their size by the few quotas and broadcast them.
+    draws = _uses(documents, targets, recipe).join(seats.hint("merge"), ["source_number", "rank"])
     draws = draws.withColumn("position", F.row_number().over(shuffled) - 1).drop("source_number", "rank")
     return MixPlan(sizes, targets, draws)
 
