@@ -29,6 +29,8 @@ FOREIGN_BITS = 16
 _START = 0xFF
 _ROOT = 1
 _CHUNK_BYTES = 2 << 20
+# Grams are ranked in tiers of frequency, of which a language has a few hundred at most.
+_TIERS_PER_DOUBLING = 8
 
 
 def _ending(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -138,19 +140,19 @@ def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 1_000_
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     with scratch_scope():
-        counts = settle(_gram_counts(labelled, order))
+        counts = settle(_gram_counts(labelled, order)).withColumn("tier", F.floor(_TIERS_PER_DOUBLING * F.log2("uses")))
         languages = counts.select("lang").distinct().count()
         if languages > MAX_LANGUAGES:
             raise ValueError(f"lang has {languages} values, which cannot all be languages")
-        from_the_top = Window.partitionBy("lang").orderBy(F.desc("uses"))
+        from_the_top = Window.partitionBy("lang").orderBy(F.desc("tier"))
         floors = (
-            counts.groupBy("lang", "uses")
+            counts.groupBy("lang", "tier")
             .count()
             .withColumn("fits", F.sum("count").over(from_the_top) <= max_grams // max(languages, 1))
             .groupBy("lang")
-            .agg(F.expr("min(uses) FILTER (WHERE fits) AS floor"))
+            .agg(F.expr("min(tier) FILTER (WHERE fits) AS floor"))
         )
-        kept = counts.join(F.broadcast(floors), "lang").where(f"uses >= floor OR shiftright(gram, 8) = {_ROOT}")
+        kept = counts.join(F.broadcast(floors), "lang").where(f"tier >= floor OR shiftright(gram, 8) = {_ROOT}")
         table = kept.select("lang", "gram", "uses").toArrow()
     trees = {}
     for name in sorted(table["lang"].unique().to_pylist()):
