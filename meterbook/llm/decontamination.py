@@ -147,8 +147,8 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None =
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    item = F.struct("item_id", F.xxhash64(text_column()).alias("text_hash"))
-    items = benchmark.select(item.alias("origin"), text_column()).distinct()
+    item = F.struct(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("text_hash"))
+    items = benchmark.select("item_id", text_column()).groupBy("text").agg(item.alias("origin"))
     windows = _windows(items, range(min(overlap.min_item_tokens, overlap.window), overlap.window + 1))
     names = {"origin": "item", "at": "item_at", "n_tokens": "item_tokens", "slots": "item_slots"}
     return settle(windows.where(f"width IN ({overlap.window}, n_tokens)").withColumnsRenamed(names))
@@ -162,7 +162,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     end_token, the matched_tokens and their ``coverage`` of the item, and the number of changed_slots. The slots are
     ``consistent`` if each of the item's values is replaced alike throughout and different names stay different.
     ``leaked`` tells whether the match is consistent and large enough. Case and punctuation are ignored. Null and
-    empty texts match nothing, and repeated rows count once on either side.
+    empty texts match nothing. Repeated rows count once, and so do items with equal texts, under their lowest id.
     """
     items = _item_windows(benchmark, overlap)
     count, widths = items.agg(F.count("*"), F.collect_set("width")).first()

@@ -23,6 +23,7 @@ QUESTION = (
 ASKED = QUESTION.format("Alice", "Bob", "3.5", "twelve", "miles", "she")
 SUM = "What is 12 + 15 + 18 + 21 + 24 + 27?"
 ITEMS = [(1, ASKED), (2, prose(7, 60)), (3, SUM), (4, "Who painted the ceiling?"), (5, "Why not?"), (6, None), (7, "")]
+ITEMS += [(8, ASKED)]
 
 
 def benchmark(spark, items=ITEMS):
@@ -53,6 +54,7 @@ def test_verbatim_and_reparameterised_items_are_caught(spark):
         (5, True, 3, False),
         (6, True, 4, False),
     ]
+    assert found.where("n_items <> 1").isEmpty()
 
 
 def test_inconsistent_slots_match_the_template_but_are_no_leak(spark):
