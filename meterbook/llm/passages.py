@@ -94,18 +94,23 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     """All rows and columns, with the ``repeated_passages`` cut from ``text``, each with the space after it.
 
     ``n_words`` (before cutting), ``removed_words`` and ``removed``, the disjoint word ranges, are added or replaced.
-    The first document to have a passage keeps it, and a text without any is unchanged, null or not.
+    So is ``is_source``, which marks the documents that others' passages were found in. The first document to have
+    a passage keeps it, and a text without any is unchanged, null or not.
     """
 
     @F.arrow_udf("text string, n_words long, removed_words long, removed array<struct<start: long, end: long>>")
-    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_without(texts[rows], passages[rows]) for rows in chunks(texts)])
+    def cut(texts: pa.Array, hashes: pa.Array, passages: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_without(texts[rows], hashes[rows], passages[rows]) for rows in chunks(texts)])
 
-    key, name = spare_name(docs, "doc"), spare_name(docs, "passages")
-    found = repeated_passages(docs, repeats).groupBy(F.col("doc").alias(key))
-    found = found.agg(F.collect_list(F.struct("start", "end")).alias(name))
-    joined = docs.join(found.hint("rebalance"), document_key() == F.col(key), "left")
-    return with_fields(joined, cut(text_column(), name), cut.returnType.names).drop(key, name)
+    marks = repeated_passages(docs, repeats).selectExpr(
+        "stack(2, doc.doc_id, struct(start, end, doc.text_hash), source_id, NULL) AS (doc_id, passage)"
+    )
+    marks, name = settle(marks.distinct()), spare_name(docs, "passages")
+    gathered = "struct(doc_id, collect_list(passage) AS passages, any(passage IS NULL) AS is_source)"
+    found, own = marks.groupBy("doc_id").agg(F.expr(gathered).alias(name)).drop("doc_id"), F.col(name)
+    joined = docs.join(broadcast_if_few(found.hint("rebalance"), marks), F.col("doc_id") == own.doc_id, "left")
+    edited = with_fields(joined, cut(text_column(), document_key().text_hash, own.passages), cut.returnType.names)
+    return edited.withColumn("is_source", own.is_source.eqNullSafe(True)).drop(name)
 
 
 def _fields(lists: pa.Array) -> tuple[np.ndarray, ...]:
@@ -287,9 +292,12 @@ def _exact_repeats(shared: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _without(texts: pa.Array, passages: pa.Array) -> pa.StructArray:
+def _without(texts: pa.Array, hashes: pa.Array, passages: pa.Array) -> pa.StructArray:
+    """Cut from each text those of its id's passages that were found in a text with its hash."""
     words = spaced_words(texts)
-    row, start, end = overlaps(*_fields(passages))
+    row, start, end, found_in = _fields(passages)
+    is_own = found_in == hashes.to_numpy()[row]
+    row, start, end = overlaps(row[is_own], start[is_own], end[is_own])
     bounds = flat_bytes(texts)[1]
     following = np.append(words.starts, len(words.data))[words.offsets[row] + end]
     cut_from = words.starts[words.offsets[row] + start]

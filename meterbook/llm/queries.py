@@ -67,10 +67,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the passages that an earlier one has, and the word ranges that were cut."""
+    """Each document without the passages that an earlier one has, and the word ranges that were cut.
+
+    ``has_repeat`` is true on both sides of a repeat.
+    """
     return remove_repeated_passages(read_corpus_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
         "doc_id",
-        "removed_words > 0 AS has_repeat",
+        "removed_words > 0 OR is_source AS has_repeat",
         "n_words",
         "removed_words",
         "concat_ws(',', transform(removed, words -> concat(words.start, ':', words.end))) AS spans",

@@ -52,17 +52,23 @@ def test_exact_and_near_passages_are_cut_from_all_but_their_first_document(spark
     docs = documents(spark, texts)
     passages = rows_of(repeated_passages(docs), "doc.doc_id", "start", "end", "source_id", "similarity")
     assert passages == [(1, 1, 51, 0, 1), (2, 0, 50, 0, 1), (4, 30, 152, 0, pytest.approx(107 / 127))]
-    cut = rows_of(remove_repeated_passages(docs), "doc_id", "text", "removed_words")
-    assert cut == [(0, texts[0], 0), (1, "Before\nafter", 50), (2, "", 50), (3, texts[3], 0)] + [
-        (4, f"{prose(4, 30)} ", 122),
-        (5, texts[5], 0),
+    assert rows_of(remove_repeated_passages(docs), "doc_id", "text", "removed_words", "is_source") == [
+        (0, texts[0], 0, True),
+        (1, "Before\nafter", 50, False),
+        (2, "", 50, False),
+        (3, texts[3], 0, False),
+        (4, f"{prose(4, 30)} ", 122, False),
+        (5, texts[5], 0, False),
     ]
 
 
-def test_earlier_fragments_do_not_hide_a_repeat(spark):
+@pytest.mark.parametrize("length, changed", [(49, False), (6, True)])
+def test_earlier_fragments_do_not_hide_a_repeat(spark, length, changed):
     words = PASSAGE.split()
-    fragments = [f"{prose(n, 60)} {' '.join(words[n % 40 :][:12])} {prose(1000 + n, 60)}" for n in range(1, 201)]
-    found = repeated_passages(documents(spark, fragments + [PASSAGE, f"again {PASSAGE}"]))
+    parts = [" ".join(words[n % (51 - length) :][:length]) for n in range(200)]
+    fragments = [f"{prose(n + 1, 60)} {part} {prose(1000 + n, 60)}" for n, part in enumerate(parts)]
+    again = PASSAGE.replace(words[25], "changed") if changed else PASSAGE
+    found = repeated_passages(documents(spark, fragments + [PASSAGE, f"again {again}"]))
     assert rows_of(found, "doc.doc_id", "start", "end", "source_id") == [(201, 1, 51, 200)]
 
 
@@ -84,7 +90,7 @@ def test_repeated_rows_reused_and_null_ids_and_empty_tables(spark):
     rows = [(None, PASSAGE), (1, PASSAGE), (1, PASSAGE), (2, PASSAGE), (2, PASSAGE), (3, "short"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))
     cut = remove_repeated_passages(docs)
-    assert cut.columns == [*docs.columns, "n_words", "removed_words", "removed"]
+    assert cut.columns == [*docs.columns, "n_words", "removed_words", "removed", "is_source"]
     assert rows_of(cut, "doc_id", "text") == [*rows[:3], (2, ""), (2, ""), (3, None), (3, "short")]
     reused = [(n, text) for n in range(6) for text in (f"{prose(n + 1, 80)} {PASSAGE}", f"text {n}")]
     assert remove_repeated_passages(documents(spark, reused)).where("text LIKE 'text _'").count() == 6
