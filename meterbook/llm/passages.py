@@ -236,10 +236,10 @@ def _verified(candidates: DataFrame, words: DataFrame, repeats: Repeats) -> Data
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc_id, source_id, *sides in zip(*batch.to_pydict().values()):
+            for doc_id, source_id, at, *sides in zip(*batch.to_pydict().values()):
                 own, other = (rolling_hashes(_decoded(side), repeats.shingle_words) for side in sides)
                 for start, end, similarity in similar_runs(own, other, repeats.width, repeats.similarity):
-                    found.append((doc_id, start, end + repeats.shingle_words - 1, source_id, similarity))
+                    found.append((doc_id, at + start, at + end + repeats.shingle_words - 1, source_id, similarity))
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PASSAGES)))
 
     def cut(side: str) -> str:
@@ -247,9 +247,9 @@ def _verified(candidates: DataFrame, words: DataFrame, repeats: Repeats) -> Data
 
     return (
         candidates.join(words, "doc_id")
-        .selectExpr("doc_id", "source_id", "source_start", "source_end", f"{cut('')} AS own")
+        .selectExpr("doc_id", "source_id", "start", "source_start", "source_end", f"{cut('')} AS own")
         .join(words.selectExpr("doc_id AS source_id", "words"), "source_id")
-        .selectExpr("doc_id", "source_id", "own", f"{cut('source_')} AS other")
+        .selectExpr("doc_id", "source_id", "start", "own", f"{cut('source_')} AS other")
         .mapInArrow(verify, "doc_id long, start long, end long, source_id long, similarity double")
     )
 

@@ -48,16 +48,16 @@ def test_exact_and_near_passages_are_cut_from_all_but_their_first_document(spark
     long = prose(1, 120).split()
     altered = [*long[:40], "changed", *long[41:90], "two", "more", *long[90:]]
     texts = [f"{prose(2, 9)} {PASSAGE} {prose(3, 70)} {' '.join(long)}", f"Before\n{PASSAGE.upper()}  after", PASSAGE]
-    texts += [" ".join(PASSAGE.split()[:49] + ["no"]), f"{prose(4, 30)} {' '.join(altered)}", f"{prose(5, 60)} " * 3]
+    texts += [" ".join(PASSAGE.split()[:49] + ["no"]), f"{prose(4, 300)} {' '.join(altered)}", f"{prose(5, 60)} " * 3]
     docs = documents(spark, texts)
     passages = rows_of(repeated_passages(docs), "doc.doc_id", "start", "end", "source_id", "similarity")
-    assert passages == [(1, 1, 51, 0, 1), (2, 0, 50, 0, 1), (4, 30, 152, 0, pytest.approx(107 / 127))]
+    assert passages == [(1, 1, 51, 0, 1), (2, 0, 50, 0, 1), (4, 300, 422, 0, pytest.approx(107 / 127))]
     assert rows_of(remove_repeated_passages(docs), "doc_id", "text", "removed_words", "is_source") == [
         (0, texts[0], 0, True),
         (1, "Before\nafter", 50, False),
         (2, "", 50, False),
         (3, texts[3], 0, False),
-        (4, f"{prose(4, 30)} ", 122, False),
+        (4, f"{prose(4, 300)} ", 122, False),
         (5, texts[5], 0, False),
     ]
 
@@ -72,13 +72,15 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark, length, changed):
     assert rows_of(found, "doc.doc_id", "start", "end", "source_id") == [(201, 1, 51, 200)]
 
 
-def test_no_exact_repeat_is_left_in_two_documents(spark):
-    texts = [edited(prose(9, 300), 30 - n // 2, n) for n in range(60)] + ODD_TEXTS * 2 + ["ha " * 60, "ha " * 20]
+def test_no_exact_repeat_is_left_in_two_documents_and_no_own_text_is_cut(spark):
+    texts = [f"{prose(100 + n, 200)} {edited(prose(9, 300), 30 - n // 2, n)}" for n in range(60)]
+    texts += ODD_TEXTS * 2 + ["ha " * 60, "ha " * 20]
     found, holders = by_id(remove_repeated_passages(documents(spark, texts))), {}
     for number, words in enumerate(map(spaced_words, texts)):
         removed = {at for start, end in found[number].removed for at in range(start, end)}
         assert spaced_words(found[number].text) == [word for at, word in enumerate(words) if at not in removed]
         assert (found[number].n_words, found[number].removed_words) == (len(words), len(removed))
+        assert removed.isdisjoint(range(200)) or number >= 60
         assert removed or found[number].text == texts[number]
         for at in range(len(words) - 49):
             if not removed.issuperset(range(at, at + 50)):
