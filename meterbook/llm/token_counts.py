@@ -6,15 +6,15 @@ tokenizer. For a vocabulary that was made by pair merging, the same recursion ca
 """
 
 import os
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from math import inf
 from pathlib import Path
-from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +23,44 @@ from meterbook.llm.arrays import chunks, flat_bytes, row_sums
 from meterbook.llm.frames import text_column, with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_CACHED_WORDS = 300_000
-# SentencePiece's mark for a space, and how far below the worst piece it scores an unknown character.
-SPACE = "▁"
+# How far below the worst piece SentencePiece scores an unknown character.
 UNKNOWN_PENALTY = 10.0
-_MAX_CACHED_LENGTH = 64
 
+_CHUNK_BYTES = 8 << 20
+_MAX_REMEMBERED = 400_000
+_MAX_PATH = 4096
+_PAIR_BITS = 22
 
-class Segments(NamedTuple):
-    """Texts as runs of ``places`` in a list of their ``distinct`` words."""
+# One step of a recursion: from the cells of all shorter prefixes, a character and the matches that end with it,
+# to the cell of the longer prefix. A cell is a number of pieces, their score and the last of them.
+Step = Callable[[list[tuple], str, list[tuple]], tuple]
 
-    distinct: list[str]
-    places: np.ndarray
-    offsets: np.ndarray
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
-class UnigramCounter:
-    """Counts the pieces of the best segmentation under the pieces and scores of a SentencePiece model.
 
-    The rules are those of a unigram tokenizer. Of equal scores, the path whose last piece starts earliest wins.
-    A character that is no piece may be taken as unknown. It then counts as its UTF-8 bytes if the model falls
-    back on bytes; otherwise each run of unknowns counts once. Scores add up in double precision.
+def _pair_hashes(characters: np.ndarray) -> np.ndarray:
+    return (characters[:-1] * 2053 + characters[1:]) & ((1 << _PAIR_BITS) - 1)
+
+
+class Remembered(dict):
+    """The results of a function, worked out when first asked for and forgotten when there are too many."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= _MAX_REMEMBERED:
+            self.clear()
+        return self.setdefault(key, self.function(key))
+
+
+class TokenCounter:
+    """Counts the pieces of texts under the pieces and scores of a SentencePiece model.
+
+    A character that is no piece counts as its UTF-8 bytes if the model falls back on bytes. Otherwise each run of
+    such unknowns counts once.
     """
 
     def __init__(self, model: bytes):
@@ -55,114 +72,120 @@ class UnigramCounter:
         self.scores = {piece: score for piece, score, is_reserved in entries if not is_reserved}
         self.byte_fallback = any(is_byte)
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
-        self.splits_into_words = SPACE in self.scores and not any(SPACE in p.lstrip(SPACE) for p in self.scores)
-        self.automaton = ahocorasick.Automaton()
-        for piece, score in self.scores.items():
-            self.automaton.add_word(piece, (len(piece), score))
-        self.automaton.make_automaton()
-        self.cache: dict[str, int] = {}
-
-    def count(self, segments: Segments) -> np.ndarray:
-        """The number of pieces of each text."""
-        known = self.cache.get
-        counts = [known(segment) or self._remembered(segment) for segment in segments.distinct]
-        return row_sums(np.array(counts, np.int64)[segments.places], segments.offsets)
-
-    def segments(self, texts: pa.Array) -> Segments:
-        """Normalise, and cut before each run of spaces if no piece can span that. Equal words are then solved once."""
-        data, offsets = flat_bytes(pa.array([self.model.normalize(text or "") for text in texts.to_pylist()]))
-        cuts = np.zeros(len(data) + 1, bool)
-        if self.splits_into_words:
-            first, second, third = SPACE.encode()
-            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-            cuts[spaces] = True
-            cuts[spaces + 3] = False
+        self.longest = max(map(len, self.scores))
+        self.is_piece, self.is_spanned = np.zeros(sys.maxunicode + 1, bool), np.zeros(1 << _PAIR_BITS, bool)
+        self.is_piece[[ord(piece) for piece in self.scores if len(piece) == 1]] = True
+        self.is_spanned[_pair_hashes(_code_points("\0".join(self.scores)))] = True
+        self.states = {piece[:end] for piece in self.scores for end in range(len(piece) + 1)}
+        self.automaton = Remembered(self._transition)
+        self.histories, self.fitting = Remembered(self._history), Remembered(self._fits)
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of pieces under the model's own rules, and in its best unigram segmentation."""
+        words, offsets = self._words(texts)
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        distinct = words.dictionary.take(order).to_numpy(zero_copy_only=False).tolist()
+        places = np.argsort(order)[words.indices.to_numpy()]
+        steps = [self._merge_step, self._viterbi_step] if self._merges_pairs() else [self._viterbi_step]
+        counts = [row_sums(solved[places], offsets) for solved in self._solved(distinct, steps)]
+        return counts[0], counts[-1]
+
+    def _merges_pairs(self) -> bool:
+        """Whether the model's own tokenizer does. Only a unigram one can rank segmentations."""
+        try:
+            self.model.nbest_encode("a", nbest_size=2)
+        except RuntimeError:
+            return True
+        return False
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Normalise, and cut between characters that no piece has side by side. Equal words are then solved once."""
+        normalised = [self.model.normalize(text or "") for text in texts.to_pylist()]
+        (data, offsets), characters = flat_bytes(pa.array(normalised)), _code_points("".join(["\0", *normalised]))
+        is_piece, cuts = self.is_piece[characters], np.zeros(len(data) + 1, bool)
+        cuts[:-1][data & 0xC0 != 0x80] = ~self.is_spanned[_pair_hashes(characters)] & (is_piece[:-1] | is_piece[1:])
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
-        segments = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        coded = segments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return Segments(distinct, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
-
-    def _remembered(self, segment: str) -> int:
-        count = self._solve(segment)
-        if len(self.cache) >= MAX_CACHED_WORDS:
-            self.cache.clear()
-        if len(segment) <= _MAX_CACHED_LENGTH:
-            self.cache[segment] = count
-        return count
-
-    def _unknown_pieces(self, character: str, follows_unknown: bool) -> int:
-        return len(character.encode()) if self.byte_fallback else int(not follows_unknown)
-
-    def _solve(self, segment: str) -> int:
-        size = len(segment)
-        best, pieces = [0.0] + [-inf] * size, [0] * (size + 1)
-        matches, exhausted = self.automaton.iter(segment), (size, (0, 0.0))
-        last, (length, score) = next(matches, exhausted)
-        unknown_end = -1
-        for at, character in enumerate(segment):
-            end = at + 1
-            # Matches that end together come longest first, so a strict comparison lets the earliest start win.
-            while last == at:
-                if (total := best[end - length] + score) > best[end]:
-                    best[end], pieces[end] = total, pieces[end - length] + 1
-                last, (length, score) = next(matches, exhausted)
-            if character not in self.scores and (total := best[at] + self.unknown_score) > best[end]:
-                added = self._unknown_pieces(character, unknown_end == at)
-                best[end], pieces[end], unknown_end = total, pieces[at] + added, end
-        return pieces[size]
-
-
-class MergeCounter(UnigramCounter):
-    """Counts the pieces that pair merging gives: the pair with the best score first, and of equal ones the leftmost.
-
-    A sequence of pieces is that result exactly if every two neighbours, merged on their own, come out as they are.
-    So of the matches that end at a character, just one fits the last piece before it, and takes the place of the best.
-    """
-
-    def __init__(self, model: bytes):
-        super().__init__(model)
-        self.fitting: dict[tuple[str, str], bool] = {}
-
-    def _solve(self, segment: str) -> int:
-        size = len(segment)
-        final, pieces = [""] * (size + 1), [0] * (size + 1)
-        matches, exhausted = self.automaton.iter(segment), (size, (0, 0.0))
-        last, (length, _) = next(matches, exhausted)
-        for at, character in enumerate(segment):
-            end = at + 1
-            while last == at:
-                if not final[end] and self._fits(final[end - length], segment[end - length : end]):
-                    final[end], pieces[end] = segment[end - length : end], pieces[end - length] + 1
-                last, (length, _) = next(matches, exhausted)
-            if not final[end]:
-                added = self._unknown_pieces(character, at > 0 and final[at] not in self.scores)
-                final[end], pieces[end] = character, pieces[at] + added
-        return pieces[size]
-
-    def _fits(self, before: str, piece: str) -> bool:
-        if (fits := self.fitting.get((before, piece))) is None:
-            if len(self.fitting) >= MAX_CACHED_WORDS:
-                self.fitting.clear()
-            fits = self.fitting[before, piece] = self._merged(before + piece) == [*filter(None, (before, piece))]
-        return fits
-
-    def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while (best := max(scores := [self.scores.get(a + b, -inf) for a, b in pairwise(parts)], default=-inf)) > -inf:
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return words.dictionary_encode(), np.searchsorted(bounds, offsets)
+
+    def _transition(self, state_and_character: str) -> tuple[str, list[tuple]]:
+        """The automaton's next state, which is a prefix of a piece, and its matches from the longest down."""
+        endings = [state_and_character[cut:] for cut in range(len(state_and_character) + 1)]
+        matches = [(len(piece), self.scores[piece], piece) for piece in endings if piece in self.scores]
+        return next(ending for ending in endings if ending in self.states), matches
+
+    def _solved(self, words: list[str], steps: list[Step]) -> np.ndarray:
+        """The pieces of the sorted words under each recursion. A word goes on from what it shares with the last."""
+        automaton, counts, solved = self.automaton, [], ""
+        for word in words:
+            while not word.startswith(solved):
+                solved = solved[:-1]
+            if not (shared := len(solved)):
+                states, lanes = [("", [])], [(step, [(0, 0.0, "")]) for step in steps]
+            del states[shared + 1 :]
+            for character in word[shared:]:
+                states.append(automaton[states[-1][0] + character])
+            for step, cells in lanes:
+                del cells[shared + 1 :]
+                for at in range(shared, len(word)):
+                    cells.append(step(cells, word[at], states[at + 1][1]))
+                    if at >= _MAX_PATH:
+                        del cells[: -self.longest]
+                counts.append(cells[-1][0])
+            solved = word if len(word) < _MAX_PATH else ""
+        return np.array(counts, np.int64).reshape(len(words), len(steps)).T
+
+    def _after_unknown(self, cell: tuple, character: str) -> tuple:
+        pieces, score, last = cell
+        added = len(character.encode()) if self.byte_fallback else int(not last or last in self.scores)
+        return pieces + added, score + self.unknown_score, character
+
+    def _viterbi_step(self, cells: list[tuple], character: str, matches: list[tuple]) -> tuple:
+        """The best score, added up in double precision. Of equal ones, the last piece that starts earliest wins."""
+        best = (0, -inf, "")
+        for length, score, piece in matches:
+            pieces, before, _ = cells[-length]
+            if before + score > best[1]:
+                best = (pieces + 1, before + score, piece)
+        if character not in self.scores and (unknown := self._after_unknown(cells[-1], character))[1] > best[1]:
+            return unknown
+        return best
+
+    def _merge_step(self, cells: list[tuple], character: str, matches: list[tuple]) -> tuple:
+        """What merging gives is the one sequence of pieces whose neighbours all fit, so just one match can."""
+        for length, _, piece in matches:
+            pieces, _, last = cells[-length]
+            if self.fitting[last, piece]:
+                return pieces + 1, 0.0, piece
+        return self._after_unknown(cells[-1], character)
+
+    def _history(self, piece: str) -> list[tuple]:
+        """The first and last part before each merge within a piece, and its score: best first, ties leftmost."""
+        parts, history = list(piece), []
+        while True:
+            scores = [self.scores.get(left + right, -inf) for left, right in pairwise(parts)]
+            history.append((parts[0], parts[-1], best := max(scores, default=-inf)))
+            if best == -inf:
+                return history
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
 
-def own_counter(model: bytes) -> type[UnigramCounter]:
-    """The counter that follows the model's own tokenizer. Only a unigram model can rank segmentations."""
-    try:
-        sentencepiece.SentencePieceProcessor(model_proto=model).nbest_encode("a", nbest_size=2)
-    except RuntimeError:
-        return MergeCounter
-    return UnigramCounter
+    def _fits(self, neighbours: tuple[str, str]) -> bool:
+        """Whether the second piece merges into one part, and no merge across the two ever gets its turn."""
+        before, piece = neighbours
+        right = self.histories[piece]
+        if right[-1][0] != piece or not before:
+            return right[-1][0] == piece
+        left, i, j = self.histories[before], 0, 0
+        while True:
+            (_, end, left_score), (start, _, right_score) = left[i], right[j]
+            across = self.scores.get(end + start, -inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -inf:
+                return True
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
 
 
 def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -173,18 +196,15 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
     the submitting machine, by default ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
     """
     path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    model = path.read_bytes()
-    kinds = {"n_tokens": own_counter(model), "n_unigram_tokens": UnigramCounter}
+    model, names = path.read_bytes(), ["n_tokens", "n_unigram_tokens"]
 
-    @F.arrow_udf("n_tokens long, n_unigram_tokens long")
+    @F.arrow_udf(", ".join(f"{name} long" for name in names))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counters = {kind: kind(model) for kind in set(kinds.values())}
+        counter = TokenCounter(model)
         for texts in batches:
-            counts = {kind: np.zeros(len(texts), np.int64) for kind in counters}
-            for rows in chunks(texts, 4 << 20):
-                segments = counters[UnigramCounter].segments(texts[rows])
-                for kind, counter in counters.items():
-                    counts[kind][rows] = counter.count(segments)
-            yield pa.StructArray.from_arrays([counts[kind] for kind in kinds.values()], list(kinds))
-
-    return with_fields(docs, count(F.make_valid_utf8(text_column())), kinds)
+            counts = np.zeros((len(names), len(texts)), np.int64)
+            for rows in chunks(texts, _CHUNK_BYTES):
+                counts[:, rows] = counter.count(texts[rows])
+            yield pa.StructArray.from_arrays(list(counts), names)
+
+    return with_fields(docs, count(F.make_valid_utf8(text_column())), names)

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers.models import Unigram
 
-from meterbook.llm.token_counts import DEFAULT_MODEL, own_counter, with_token_counts
+from meterbook.llm.token_counts import DEFAULT_MODEL, TokenCounter, with_token_counts
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import data_folder, rows_of
 
@@ -45,8 +45,7 @@ def test_ties_and_unknowns_follow_sentencepiece(merging, seed):
     model = small_model({piece: -len(piece) - draw.randint(0, 1) for piece in sorted(pieces)}, merging)
     texts = ["".join(draw.choices("aabbé  ?😀", k=draw.randint(0, 30))) for _ in range(200)]
     encoded = sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
-    counter = own_counter(model)(model)
-    assert counter.count(counter.segments(pa.array(texts))).tolist() == list(map(len, encoded))
+    assert TokenCounter(model).count(pa.array(texts))[0].tolist() == list(map(len, encoded))
 
 
 def test_whole_texts_count_as_in_the_real_tokenizers(spark):
