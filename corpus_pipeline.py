@@ -1,4 +1,10 @@
-"""From raw documents to a training mix, in five stages that each read what the one before has written."""
+"""From raw documents to a training mix, in five stages that each read what the one before has written.
+
+Other columns pass through every stage, and an empty table stays empty. Repeated rows are kept or dropped together,
+except that deduplication and mixing take them once.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _keeping_lengths(docs, lambda rows: mix_sources(rows, RECIPE))
 
 
-def _keeping_lengths(docs: DataFrame, edit) -> DataFrame:
+def _keeping_lengths(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     if "n_chars" not in docs.columns:
         return edit(docs)
     before = spare_name(docs, "length_before")
