@@ -123,7 +123,10 @@ def draft_invoices(
 def draft_final_invoices(
     accounts: DataFrame, since: datetime, invoice_date: date, labels: Mapping[str, str], wording: Wording
 ) -> DataFrame:
-    """The last invoice of each account, for its ``base_amount`` from ``since`` until it ``ended_at``, told in UTC."""
+    """The last invoice of each account, for its ``base_amount`` from ``since`` until it ``ended_at``.
+
+    That period is always printed as year, month, day and time in UTC.
+    """
     start, end = F.lit(since), F.greatest("ended_at", F.lit(since))
     period = F.format_string("%s - %s UTC", *[utc_text(bound, "yyyy-MM-dd HH:mm") for bound in (start, end)])
     accounts = accounts.withColumn("metrics", F.array(_metric("total_cost", "base_amount")))

@@ -1,5 +1,6 @@
 """A month's billing from start to end: issue, collect, take payments, and collect again."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -55,7 +56,7 @@ def run_billing_cycle(
         current = current.replace(invoices=store.replace(INVOICES, invoices))
         post_payments(current, store, time, paid, partial(set_statuses, current, store))
 
-    def noting(column: str, job):
+    def noting(column: str, job: Callable) -> Callable:
         def stage(current: Tables, store: Store, time: datetime) -> None:
             job(current, store, time, zone)
             statuses = new_invoices().join(store.read(SERVICES), "service_id")
