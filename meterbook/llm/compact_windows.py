@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from meterbook.llm.arrays import GOLDEN, changes, ranges, rows_of, scramble
+from meterbook.llm.arrays import GOLDEN, changes, offsets_of, ranges, rows_of, scramble
 
 _LOW = 0xFFFFFFFF
 # Ties between equal tokens are broken by their scattered positions, which keeps the tree of a repetitive text low.
@@ -85,31 +85,34 @@ def chains(
     return order, changes(bands) | (np.diff(places[order], prepend=0) > max_gap)
 
 
-def _numbered(tokens: np.ndarray) -> np.ndarray:
-    """Make repeated tokens differ by the number of their occurrence."""
+def _numbered(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Make tokens differ by their row, and repeated ones by the number of their occurrence in it."""
+    tokens = tokens + scramble(np.arange(len(offsets) - 1, dtype=np.uint64)).repeat(np.diff(offsets))
     order = np.argsort(tokens, kind="stable")
     indexes, occurrence = np.arange(len(tokens), dtype=np.uint64), np.empty_like(tokens)
     occurrence[order] = indexes - np.maximum.accumulate(indexes * changes(tokens[order]))
     return tokens + occurrence * GOLDEN
 
 
-def similar_runs(own: np.ndarray, other: np.ndarray, width: int, threshold: float) -> Iterator[tuple[int, int, float]]:
-    """The start, end and similarity of the runs of ``own`` that resemble a run of ``other``.
+def similar_runs(own: tuple, other: tuple, width: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """The row, start, end and similarity of the runs of ``own`` that resemble a run in the same row of ``other``.
 
-    Both runs have at least ``width`` tokens and begin and end on a shared one. The similarity is the number of
-    tokens that pair up over the size of the runs' union, with repeated tokens counted.
+    Each side is flat tokens and their offsets. Both runs have at least ``width`` tokens and begin and end on a shared
+    one. The similarity is the number of tokens that pair up over the size of the runs' union, repeats counted.
     """
-    _, mine, theirs = np.intersect1d(_numbered(own), _numbered(other), assume_unique=True, return_indices=True)
-    needed = width * 2 * threshold / (1 + threshold)
-    if len(mine) < needed or len(own) < width:
-        return
-    partners = np.full(len(own), -1)
+    offsets = own[1]
+    _, mine, theirs = np.intersect1d(_numbered(*own), _numbered(*other), assume_unique=True, return_indices=True)
+    partners = np.full(offsets[-1], -1)
     partners[mine] = theirs
-    paired = np.concatenate([[0], np.cumsum(partners >= 0)])
-    dense = np.flatnonzero(paired[width:] - paired[:-width] >= needed)
-    for _, start, end in zip(*overlaps(np.zeros_like(dense), dense, dense + width)):
-        shared = start + np.flatnonzero(partners[start:end] >= 0)
-        length, other_length = shared[-1] - shared[0] + 1, np.ptp(partners[shared]) + 1
-        similarity = len(shared) / (length + other_length - len(shared))
-        if min(length, other_length) >= width and similarity >= threshold:
-            yield int(shared[0]), int(shared[-1]) + 1, float(similarity)
+    mine, paired = np.flatnonzero(partners >= 0), offsets_of(partners >= 0)
+    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+    dense = starts[paired[starts + width] - paired[starts] >= width * 2 * threshold / (1 + threshold)]
+    rows, start, end = overlaps(rows_of(offsets)[dense], dense, dense + width)
+
+    low, high = paired[start], paired[end]
+    start, end = mine[low] - offsets[rows], mine[high - 1] + 1 - offsets[rows]
+    theirs, bounds = np.append(partners[mine], 0), np.column_stack([low, high]).ravel()
+    other_length = (np.maximum.reduceat(theirs, bounds) - np.minimum.reduceat(theirs, bounds))[::2] + 1
+    similarity = (high - low) / (end - start + other_length - (high - low))
+    holds = (np.minimum(end - start, other_length) >= width) & (similarity >= threshold)
+    return rows[holds], start[holds], end[holds], similarity[holds]

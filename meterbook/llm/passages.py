@@ -43,9 +43,7 @@ from meterbook.operators.keyed import lookup
 _WORD_BYTES = 4
 # Keys that repeat within so many bytes of input are recognised before the shuffle.
 _COMBINED_BYTES = 16 << 20
-_PASSAGES = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "source_id": pa.int64(), "similarity": pa.float64()}
-)
+_VERIFIED_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -126,14 +124,14 @@ def _nested(size: int, rows: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
 
 
 def _combined(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    """Rows for ``_shared``. Of the documents here that have a key, one stands for all and the rest are salted."""
+    """Rows for ``_shared``. Where several documents here have a key, one row stands for all and the rest are salted."""
     order = np.lexsort((place, doc_id, key))
     order = order[changes(key[order], doc_id[order], place[order])]
     columns = {name: values[order] for name, values in dict(key=key, doc_id=doc_id, place=place, **others).items()}
     is_first = changes(columns["key"])
     group = np.cumsum(is_first) - 1
-    salted = columns["doc_id"] != columns["doc_id"][is_first][group]
-    return pa.record_batch(columns | {"salted": salted, "known": (np.bincount(group, salted) > 0)[group]})
+    known = (np.bincount(group, columns["doc_id"] != columns["doc_id"][is_first][group]) > 0)[group]
+    return pa.record_batch(columns | {"salted": known & ~is_first, "known": known})
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -226,21 +224,21 @@ def _words(texts: DataFrame) -> DataFrame:
     return encoded.agg(F.min("text_hash").alias("text_hash"), F.min_by("words", "text_hash").alias("words"))
 
 
-def _decoded(words: bytes | np.ndarray) -> np.ndarray:
-    return scramble(np.frombuffer(words, np.uint32).astype(np.uint64))
+def _decoded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(words)
+    return scramble(np.frombuffer(data, np.uint32).astype(np.uint64)), offsets // _WORD_BYTES
 
 
 def _verified(candidates: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
     """The passages within the candidates that really resemble their source."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc_id, source_id, at, *sides in zip(*batch.to_pydict().values()):
-                own, other = (rolling_hashes(_decoded(side), repeats.shingle_words) for side in sides)
-                for start, end, similarity in similar_runs(own, other, repeats.width, repeats.similarity):
-                    found.append((doc_id, at + start, at + end + repeats.shingle_words - 1, source_id, similarity))
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PASSAGES)))
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["own"], _VERIFIED_BYTES)):
+            sides = [gram_hashes(*_decoded(part[side]), repeats.shingle_words) for side in ("own", "other")]
+            rows, start, end, similarity = similar_runs(*sides, repeats.width, repeats.similarity)
+            doc_id, source_id, at = (part[name].to_numpy()[rows] for name in ("doc_id", "source_id", "start"))
+            span = {"start": at + start, "end": at + end + repeats.shingle_words - 1}
+            yield pa.record_batch({"doc_id": doc_id, **span, "source_id": source_id, "similarity": similarity})
 
     def cut(side: str) -> str:
         return f"substring(words, {_WORD_BYTES} * {side}start + 1, {_WORD_BYTES} * ({side}end - {side}start))"
@@ -260,8 +258,7 @@ def _fingerprints(suspects: DataFrame, repeats: Repeats) -> DataFrame:
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["words"], 4 << 20)):
-            data, offsets = flat_bytes(part["words"])
-            offsets //= _WORD_BYTES
+            words, offsets = _decoded(part["words"])
             is_open = np.zeros(offsets[-1], bool)
             row, start, end = _fields(part["suspects"])
             end = np.minimum(end, np.diff(offsets)[row] - length + 1)
@@ -270,7 +267,7 @@ def _fingerprints(suspects: DataFrame, repeats: Repeats) -> DataFrame:
             is_open[ranges(offsets[row] + start, end - start - length + 1)] = False
             starts = np.flatnonzero(is_open)
             row = np.searchsorted(offsets, starts, "right") - 1
-            keys = rolling_hashes(_decoded(data), length)[starts].view(np.int64)
+            keys = rolling_hashes(words, length)[starts].view(np.int64)
             yield _combined(keys, part["doc_id"].to_numpy()[row], starts - offsets[row])
 
     return suspects.mapInArrow(fingerprint, "key long, doc_id long, place long, salted boolean, known boolean")
