@@ -147,6 +147,15 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     )
 
 
+def _pieces(text: Column, spans: Column) -> Column:
+    """The text of each span. It is split into characters once, since every ``substr`` would count from its start."""
+
+    def cut(characters: Column) -> Column:
+        return F.transform(spans, lambda at: F.array_join(F.slice(characters, at.start + 1, at.end - at.start), ""))
+
+    return F.flatten(F.transform(F.array(F.split(text, "")), cut))
+
+
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>") -> DataFrame:
     """All rows and columns, with each live value in ``text`` replaced by ``mask``; overlapping ones by one mask.
 
@@ -166,7 +175,6 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
         .select(F.struct("doc", "kept", "tail").alias(name))
     )
     text, plan = text_column(), F.col(name)
-    pieces = F.transform(plan.kept, lambda kept: text.substr(kept.start + 1, kept.end - kept.start))
-    redacted = F.array_join(F.array_append(pieces, F.substr(text, plan.tail + 1)), mask)
+    redacted = F.array_join(F.array_append(_pieces(text, plan.kept), F.substr(text, plan.tail + 1)), mask)
     joined = docs.join(broadcast_if_few(plans, live), document_key() == plan.doc, "left")
     return joined.withColumn("text", F.when(plan.isNotNull(), redacted).otherwise(text)).drop(name)

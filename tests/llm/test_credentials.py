@@ -70,3 +70,8 @@ def test_redaction_masks_live_values_once_and_leaves_all_else(spark):
         (4, "1234567890123456"),
     ]
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_long_text_that_is_full_of_secrets_is_masked_throughout(spark):
+    text = "".join(f"\ufeff😀é {HEX}{n:x}\n" for n in range(60_000))
+    assert rows_of(redact_secrets(documents(spark, [text])), "text") == [("\ufeff😀é <SECRET>\n" * 60_000,)]
