@@ -35,7 +35,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that had to be skipped, and the check that failed at their start."""
+    """Bytes that had to be skipped, or the gzip member that holds them, and the check that failed at their start."""
 
     start: int
     end: int
@@ -54,23 +54,24 @@ def compressed_record(fields: Mapping[str, object], block: bytes, level: int) ->
     return zlib.compress(b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE]), level, GZIP_WINDOW)
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile, max_record_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped archive and the gaps between them, which together cover every byte.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. A damaged
-    length is never trusted, so it cannot swallow the records after it.
+    length is never trusted, so it cannot swallow the records after it. The content of a sound member is salvaged
+    likewise, but is not searched for further members to ``inflate``.
     """
     at, size, gap = 0, file.size(), None
     while at < size:
         try:
-            records, end = _records_at(file, at, max_record_bytes)
+            entries, end = _entries_at(file, at, max_record_bytes, inflate)
         except Damage as damage:
             gap = gap or Gap(at, size, str(damage))
             at = _next_start(file, at + 1)
             continue
         if gap:
             yield gap._replace(end=at)
-        yield from records
+        yield from entries
         at, gap = end, None
     if gap:
         yield gap
@@ -83,18 +84,14 @@ def _next_start(file: pa.NativeFile, start: int) -> int:
     return file.size()
 
 
-def _records_at(file: pa.NativeFile, start: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The plain record, or all records of the gzip member, that begins at ``start``, and where it ends."""
-    if file.read_at(len(GZIP_MAGIC), start) != GZIP_MAGIC:
+def _entries_at(file: pa.NativeFile, start: int, max_bytes: int, inflate: bool) -> tuple[list[Record | Gap], int]:
+    """The plain record, or all that is in the gzip member, that begins at ``start``, and where it ends."""
+    if not inflate or file.read_at(len(GZIP_MAGIC), start) != GZIP_MAGIC:
         record = _record(file, start, max_bytes)
         return [record], record.end
     content, end = _inflated(file, start, max_bytes)
-    member, records, at = pa.BufferReader(content), [], 0
-    while at < len(content):
-        record = _record(member, at, max_bytes)
-        records.append(record._replace(start=start, end=end))
-        at = record.end
-    return records, end
+    inside = salvage(pa.BufferReader(content), max_bytes, inflate=False)
+    return [entry._replace(start=start, end=end) for entry in inside], end
 
 
 def _inflated(file: pa.NativeFile, start: int, max_bytes: int) -> tuple[bytearray, int]:

@@ -68,6 +68,15 @@ def test_a_member_may_hold_several_records():
     assert [record.block for record in found] == BLOCKS
 
 
+def test_a_damaged_record_within_a_member_spares_its_neighbours():
+    parts = members(False)
+    parts[2] = parts[2][:-100] + members(True)[0]
+    member = gzip.compress(b"".join(parts))
+    found = list(salvage(pa.BufferReader(member), 1 << 20))
+    assert found.pop(2) == Gap(0, len(member), "bad_length")
+    assert [record.block for record in found] == BLOCKS[:2] + BLOCKS[3:]
+
+
 def test_pages_survive_a_round_trip_through_standard_gzip_files(spark, tmp_path):
     big, small, huge = "é" * 500, "x" * 999, "\0" * (17 << 20)
     rows = [(1, big), (2, big), (3, big), (3, big), (None, big), (4, small), (5, small), (6, None), (7, huge)]
