@@ -26,6 +26,7 @@ from meterbook.llm.arrays import (
     rolling_hashes,
 )
 from meterbook.llm.frames import document_key, settle, settled, text_column, with_bands, without_documents
+from meterbook.operators.keyed import having, lacking, lookup
 
 # The types of token. All but the first are slots.
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
@@ -43,6 +44,8 @@ PRONOUNS = "he she him her his hers himself herself".split()
 # The Bloom filter of the benchmark's windows has at most 2 ** 22 words of 64 bits, which is 32 MB.
 MAX_FILTER_BITS = 22
 
+_READING = ["item", "verbatim"]
+_ITEM_TOKENS = "sequence(item_at, item_at + width - 1)"
 _LETTER, _DIGIT = 1, 2
 _BYTE_CLASSES = bytes(_LETTER if b > 127 or chr(b).isalpha() else _DIGIT * chr(b).isdigit() for b in range(256))
 
@@ -147,46 +150,62 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None =
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows of each distinct item, with the tokens that are ``needed`` for a leak in their reading."""
     item = F.struct(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("text_hash"))
     items = benchmark.select("item_id", text_column()).groupBy("text").agg(item.alias("origin"))
     windows = _windows(items, range(min(overlap.min_item_tokens, overlap.window), overlap.window + 1))
     names = {"origin": "item", "at": "item_at", "n_tokens": "item_tokens", "slots": "item_slots"}
+    needed = f"least(ceil({overlap.min_coverage} * n_tokens), if(verbatim, {overlap.verbatim_tokens}, NULL))"
+    windows = windows.selectExpr("*", f"int(greatest({needed}, 1)) AS needed")
     return settle(windows.where(f"width IN ({overlap.window}, n_tokens)").withColumnsRenamed(names))
 
 
-@settled
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per place where a document shares windows of one reading with an item (item_id, text).
+def _with_roles(items: DataFrame) -> DataFrame:
+    """Mark the ``telling`` windows, of which every leak has one, and among equal ones those of a ``leading`` item.
 
-    It gives the ``doc`` key, item_id, whether the reading is ``verbatim``, the document's first_token and
-    end_token, the matched_tokens and their ``coverage`` of the item, and the number of changed_slots. The slots are
-    ``consistent`` if each of the item's values is replaced alike throughout and different names stay different.
-    ``leaked`` tells whether the match is consistent and large enough. Case and punctuation are ignored. Null and
-    empty texts match nothing. Repeated rows count once, and so do items with equal texts, under their lowest id.
+    An item's most widely shared windows are not telling as long as they together cover too few tokens for a leak.
+    Of the items for which a window is telling, the shortest leads, because it is the soonest covered.
     """
-    items = _item_windows(benchmark, overlap)
-    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-    windows = _windows(docs.select(document_key().alias("origin"), text_column()), widths, _bloom_filter(items, count))
-    fills = "transform(types, (type, i) -> struct(type AS type, item_slots[i] AS was, slots[i] AS now))"
-    hits = (
-        windows.selectExpr("origin AS doc", "key", "verbatim", "at", "slots", "types")
-        .join(items, ["key", "verbatim", "types"])
-        .withColumn("diagonal", F.expr("at - item_at"))
-        .withColumn("fills", F.expr(f"filter({fills}, fill -> fill.type <> {PRONOUN})"))
-        .drop("key", "types", "slots", "item_slots")
+    items = lookup(items, items.groupBy("key").agg(F.count_distinct("item").alias("sharers")), ["key"], "inner")
+    limits = (
+        items.withColumn("token", F.expr(f"explode({_ITEM_TOKENS})"))
+        .groupBy(*_READING, "needed", "token")
+        .agg(F.max("sharers").alias("sharers"))
+        .groupBy(*_READING, "needed")
+        .agg(F.expr("get(sort_array(collect_list(sharers), false), needed - 1) AS most_sharers"))
     )
+    items = items.join(limits, [*_READING, "needed"])
+    items = settle(items.withColumn("telling", F.expr("sharers <= nvl(most_sharers, 0)")))
+    leaders = items.where("telling").groupBy("key").agg(F.expr("min(struct(item_tokens, item)).item AS leader"))
+    items = lookup(items, leaders, ["key"]).withColumn("leading", F.expr("item <=> leader"))
+    return settle(items.drop("sharers", "most_sharers", "leader"))
+
+
+def _hits(windows: DataFrame, items: DataFrame, role: str) -> DataFrame:
+    """All equal windows of each document and item that have a window of that role in common."""
+    same = ["key", "verbatim", "types"]
+    seeds = windows.join(items.where(F.col(role)), same)
+    pairs = seeds.select("doc", *_READING).distinct()
+    others = pairs.join(items.where(~F.col(role)), _READING).join(windows, ["doc", *same])
+    return seeds.unionByName(others).withColumn("diagonal", F.expr("at - item_at"))
+
+
+def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """Gather the hits of each occurrence of an item, and check its size and its slots."""
+    fills = "transform(types, (type, i) -> struct(type AS type, item_slots[i] AS was, slots[i] AS now))"
+    hits = hits.withColumn("fills", F.expr(f"filter({fills}, fill -> fill.type <> {PRONOUN})"))
     places = (
-        with_bands(hits, ["doc", "item", "verbatim"], overlap.window // 2 - 1)
-        .groupBy("doc", "item", "verbatim", "band", "item_tokens")
+        with_bands(hits, ["doc", *_READING], overlap.window // 2 - 1)
+        .groupBy("doc", *_READING, "band", "item_tokens", "needed")
         .agg(
             F.min("at").alias("first_token"),
             F.expr("max(at + width) AS end_token"),
-            F.expr("size(array_distinct(flatten(collect_set(sequence(item_at, item_at + width - 1))))) AS matched"),
+            F.expr(f"size(array_distinct(flatten(collect_set({_ITEM_TOKENS})))) AS matched"),
             F.expr("array_distinct(flatten(collect_set(fills))) AS fills"),
         )
         .withColumn("names", F.expr(f"filter(fills, fill -> fill.type = {NAME})"))
     )
-    enough = f"coverage >= {overlap.min_coverage} OR verbatim AND matched_tokens >= {overlap.verbatim_tokens}"
+    consistent = "size(array_distinct(fills.was)) = size(fills) AND size(array_distinct(names.now)) = size(names)"
     return places.selectExpr(
         "doc",
         "item.item_id",
@@ -196,14 +215,42 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         "matched AS matched_tokens",
         "matched / item_tokens AS coverage",
         "size(filter(fills, fill -> fill.was <> fill.now)) AS changed_slots",
-        "size(array_distinct(fills.was)) = size(fills) AND size(array_distinct(names.now)) = size(names) AS consistent",
-    ).withColumn("leaked", F.expr(f"consistent AND ({enough})"))
+        f"{consistent} AS consistent",
+        f"{consistent} AND matched >= needed AS leaked",
+    )
+
+
+@settled
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """One row per place where a document shares windows of one reading with an item (item_id, text) it may hold.
+
+    It gives the ``doc`` key, item_id, whether the reading is ``verbatim``, the document's first_token and
+    end_token, the matched_tokens and their ``coverage`` of the item, and the number of changed_slots. The slots are
+    ``consistent`` if each of the item's values is replaced alike throughout and different names stay different.
+    ``leaked`` tells whether the match is consistent and large enough. Case and punctuation are ignored. Null and
+    empty texts match nothing. Repeated rows count once, and so do items with equal texts, under their lowest id.
+
+    Every document in which any item leaked has a leaked row. But wording that items share, such as a template, is
+    credited to the shortest of them. Only a document in which that shows no leak is compared with the others.
+    """
+    items = _with_roles(_item_windows(benchmark, overlap))
+    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
+    windows = _windows(docs.select(document_key().alias("origin"), text_column()), widths, _bloom_filter(items, count))
+    windows = settle(windows.selectExpr("origin AS doc", "key", "verbatim", "at", "slots", "types"))
+    found = _places(_hits(windows, items, "leading"), overlap)
+    if items.where(F.col("telling") & ~F.col("leading")).isEmpty():
+        return found
+    found = settle(found)
+    leaks = found.where("leaked")
+    rechecked = _places(_hits(lacking(windows, leaks, ["doc"]), items, "telling"), overlap)
+    return having(found, leaks, ["doc"]).unionByName(rechecked)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per input row: doc_id, contaminated, n_items, the best ``coverage`` and its item_id (ties: lowest).
+    """One row per input row: doc_id, contaminated, the n_items credited, the best ``coverage`` and its item_id.
 
-    ``reparameterised`` tells whether a leaked item has changed slots. A clean document has coverage 0 and no item.
+    Ties go to the fewest changed slots, then to the lowest id. ``reparameterised`` tells whether that best match
+    has changed slots. A clean document has coverage 0 and no item.
     """
     leaks = (
         benchmark_matches(docs, benchmark, overlap)
@@ -211,21 +258,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
         .groupBy("doc")
         .agg(
             F.expr("count(DISTINCT struct(item_id)) AS n_items"),
-            F.expr("min(struct(-coverage AS rank, item_id)) AS best"),
-            F.expr("any(changed_slots > 0) AS reparameterised"),
+            F.expr("min(struct(-coverage AS rank, changed_slots, item_id)) AS best"),
         )
     )
-    return (
-        docs.select(document_key().alias("doc"))
-        .join(leaks.hint("rebalance"), "doc", "left")
-        .selectExpr(
-            "doc.doc_id",
-            "n_items IS NOT NULL AS contaminated",
-            "nvl(n_items, 0) AS n_items",
-            "nvl(-best.rank, 0) AS coverage",
-            "best.item_id",
-            "nvl(reparameterised, false) AS reparameterised",
-        )
+    return lookup(docs.select(document_key().alias("doc")), leaks, ["doc"]).selectExpr(
+        "doc.doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "nvl(n_items, 0) AS n_items",
+        "nvl(-best.rank, 0) AS coverage",
+        "best.item_id",
+        "nvl(best.changed_slots > 0, false) AS reparameterised",
     )
 
 

@@ -1,5 +1,9 @@
 """The benchmark questions here are made up for the test."""
 
+import random
+from collections import defaultdict
+from itertools import pairwise, product
+
 import pyarrow as pa
 
 from meterbook.llm.decontamination import (
@@ -68,6 +72,52 @@ def test_inconsistent_slots_match_the_template_but_are_no_leak(spark):
     assert found.where("leaked").isEmpty()
 
 
+def test_an_instruction_that_all_items_share_pairs_no_document_with_them(spark):
+    instruction = prose(10, 12)
+    items = [f"{instruction} {prose(100 + n, 30)}" for n in range(300)]
+    texts = [within(items[7])] + [f"{prose(500 + n, 9)} {instruction}" for n in range(300)]
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found, "doc.doc_id", "item_id", "verbatim", "coverage") == [(0, 7, False, 1), (0, 7, True, 1)]
+
+
+def test_a_template_with_many_instances_is_credited_to_few_and_a_quoted_one_is_named(spark):
+    items = [QUESTION.format("Alice", "Bob", n, n + 1000, "miles", "she") for n in range(300)]
+    texts = [items[123]] + [QUESTION.format("Tom", "Sue", n + 2000, n + 3000, "km", "he") for n in range(300)]
+    found = contamination(documents(spark, texts), benchmark(spark, items))
+    expected = [(0, 2, 123, False)] + [(n, 1, 0, True) for n in range(1, 301)]
+    assert rows_of(found, "doc_id", "n_items", "item_id", "reparameterised") == expected
+
+
+def test_a_document_that_does_not_fit_the_leading_item_is_compared_with_the_others(spark):
+    other_distance = QUESTION.replace("same {2}", "same 9")
+    items = [ASKED, other_distance.format("Alice", "Bob", "3.5", "twelve", "miles", "she")]
+    texts = [other_distance.format("Tom", name, "4", "7", "km", "he") for name in ("Sue", "Tom")]
+    found = contamination(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "contaminated", "item_id") == [(0, True, 1), (1, False, None)]
+
+
+def test_overlapping_items_flag_the_same_documents_as_brute_force(spark):
+    draw, phrases = random.Random(0), [prose(20 + n, 3 + n % 3) for n in range(7)]
+
+    def joined(count: int) -> list[str]:
+        return " ".join(draw.sample(phrases, count)).split()
+
+    def leaks(item: list[str], text: list[str]) -> bool:
+        covered = defaultdict(set)
+        for at, item_at in product(range(len(text) - 7), range(len(item) - 7)):
+            if text[at : at + 8] == item[item_at : item_at + 8]:
+                covered[at - item_at].update(range(item_at, item_at + 8))
+        for before, diagonal in pairwise(sorted(covered)):
+            if diagonal - before <= 3:
+                covered[diagonal] |= covered[before]
+        return any(len(tokens) >= min(13, len(item) / 2) for tokens in covered.values())
+
+    items, texts = [joined(5 + n % 3) for n in range(60)], [joined(2 + n % 4) for n in range(300)]
+    expected = [(n, any(leaks(item, text) for item in items)) for n, text in enumerate(texts)]
+    found = contamination(documents(spark, list(map(" ".join, texts))), benchmark(spark, list(map(" ".join, items))))
+    assert rows_of(found, "doc_id", "contaminated") == expected and 50 < sum(leak for _, leak in expected) < 250
+
+
 def test_clean_and_odd_documents_are_left_alone(spark):
     fragment = " ".join(prose(7, 60).split()[20:32])
     texts = ODD_TEXTS + ["Why not?", "Rows 1 2 3 4 5 6 7 8 9", within(fragment), "Who painted", "the ceiling"]
