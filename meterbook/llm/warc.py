@@ -23,6 +23,9 @@ from meterbook.sources.scratch import scratch_scope
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MAX_RECORD_BYTES = 256 << 20
 MAX_LOADED_BYTES = 64 << 20
+FILE_BYTES = 48 << 20
+# Spark starts a new file after a number of lines, so records are packed into lines of about equal size.
+_LINES_PER_FILE = 48
 _BATCH_BYTES = 8 << 20
 _CHUNK_BYTES = 4 << 20
 
@@ -40,7 +43,12 @@ ENTRIES = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 1000, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = 1000,
+    level: int = 3,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write one gzipped record per row of ``pages`` (page_id, url, html) to ``.warc.gz`` files in a new folder.
 
@@ -49,6 +57,7 @@ def write_archives(
     kept in the field WARC-Page-ID, which a null id lacks. A null url is written as about:blank.
 
     The bytes go through Spark's own file writer, so retried and speculative tasks leave no partial or double files.
+    However large a partition is, a new file begins after about ``file_bytes``, always between two records.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(nvl(string(html), '')) AS payload"
@@ -56,9 +65,10 @@ def write_archives(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["payload"], _CHUNK_BYTES)):
-            lines = [_as_line(_page_record(**page, date=date, level=level)) for page in part.to_pylist()]
-            yield pa.record_batch({"line": pa.array(lines, pa.binary())})
+        parts = (batch[rows] for batch in batches for rows in chunks(batch["payload"], _CHUNK_BYTES))
+        members = (_page_record(**page, date=date, level=level) for part in parts for page in part.to_pylist())
+        for packed in _packed(members, file_bytes // _LINES_PER_FILE):
+            yield pa.record_batch({"line": pa.array([_as_line(packed)], pa.binary())})
 
     with scratch_scope():
         repeated = settle(
@@ -69,7 +79,7 @@ def write_archives(
         )
         planned = rows.join(broadcast_if_few(repeated), "content", "left").drop("content", "copies")
         lines = planned.mapInArrow(encode, "line binary").selectExpr("string(line)")
-        lines.write.text(folder, compression="none", lineSep="\0")
+        lines.write.option("maxRecordsPerFile", _LINES_PER_FILE).text(folder, compression="none", lineSep="\0")
     written = Folder(pages.sparkSession, folder)
     for name in written.names_in("."):
         if name.endswith(".txt"):
@@ -97,12 +107,24 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, response_
     return compressed_record(fields, head + BLANK_LINE + (b"" if is_revisit else payload), level)
 
 
-def _as_line(member: bytes) -> bytes:
-    """A gzip member without its last byte, which the text writer puts back as the line separator.
+def _packed(members: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """The members, joined into runs that each end as soon as they have ``size`` bytes."""
+    run = bytearray()
+    for member in members:
+        run += member
+        if len(run) >= size:
+            yield bytes(run)
+            run.clear()
+    if run:
+        yield bytes(run)
 
-    That byte is the top of the member's length, so it is zero below 16 MiB. A longer one gets an empty member after it.
+
+def _as_line(members: bytes) -> bytes:
+    """Gzip members without their last byte, which the text writer puts back as the line separator.
+
+    That byte is the top of a member's length, so it is zero below 16 MiB. A longer one gets an empty member after it.
     """
-    return (member + EMPTY_MEMBER if member[-1] else member)[:-1]
+    return (members + EMPTY_MEMBER if members[-1] else members)[:-1]
 
 
 def read_archives(

@@ -100,6 +100,14 @@ def test_pages_survive_a_round_trip_through_standard_gzip_files(spark, tmp_path)
     assert whole.count(b"WARC-Date: 2024-02-01T00:00:00Z") == len(rows)
 
 
+def test_a_large_partition_is_written_as_several_files_of_whole_records(spark, tmp_path):
+    rows = [(n, prose(n, 50)) for n in range(2000)]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/out", CAPTURED, file_bytes=200_000)
+    sizes = [file.stat().st_size for file in (tmp_path / "out").glob("*.warc.gz")]
+    assert len(sizes) > 3 and max(sizes) < 250_000
+    assert rows_of(read_archives(spark, f"{tmp_path}/out"), "int(fields['warc-page-id'])", "string(payload)") == rows
+
+
 @pytest.mark.parametrize("max_loaded_bytes", [0, 1 << 20])
 def test_the_reader_logs_gaps_and_recovers_later_records(spark, tmp_path, max_loaded_bytes):
     parts = members(True)
