@@ -180,8 +180,8 @@ def _members(distinct: DataFrame, posted: DataFrame, min_cosine: float) -> DataF
     members = choose_anchors(posted).join(posted, "node").join(distinct, "node").join(originals, "anchor")
     alike = F.col("space") == F.col("anchor_space")
     core = alike & (cosine("vector", F.when(alike, F.col("anchor_vector")).otherwise(F.col("vector"))) >= core_cosine)
-    members = members.withColumns({"core": core, "weight": F.lit(1)})
-    return settle(members.select("node", "keys", "anchor", "core", "weight", "space", "vector", "copies"))
+    members = members.withColumns({"core": core, "tier": F.lit(0), "weight": F.lit(1)})
+    return settle(members.select("node", "keys", "anchor", "core", "tier", "weight", "space", "vector", "copies"))
 
 
 def _links(members: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:

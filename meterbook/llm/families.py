@@ -5,12 +5,15 @@ Pairs of rows would grow with the square of a group of copies. Instead:
 
 1. Each node takes as its *anchor* the most central node with which it shares a key, and is compared with it.
 2. An anchor's nodes form two *families*: the *core*, so close to it that they are connected without being
-   compared with one another, and the *fringe*.
-3. A node *visits* each larger family with which it shares enough keys, and its own unless that is a core.
+   compared with one another, and the *fringe*. Both are split by *tier*, which tells how far a node is known to
+   be from all others. Nodes whose tiers add up to ``TIERS`` or more cannot link.
+3. A node *visits* its own and each larger family with which it shares enough keys, unless they are parts of one
+   core or their tiers rule out a link.
 4. A family meets its visitors in *tiles* of bounded size, which return spanning links only.
 
-Any two nodes that share enough keys thus lie in one core or meet in a tile, whichever anchors were chosen.
-A core costs linear work, however large. Only a large fringe is copied, once for each tile that it must meet.
+Any two nodes that share enough keys and can link thus lie in one core or meet in a tile, whichever anchors were
+chosen. A core costs linear work, however large, and so do the upper tiers among themselves. Only what remains of a
+large fringe is copied, once for each tile that it must meet.
 """
 
 from collections.abc import Callable
@@ -25,6 +28,7 @@ from meterbook.operators.keyed import lookup
 
 # An aggregate over a node's shared postings. It is highest for the original of a group of altered copies.
 CENTRALITY = "sum(floor(16 * log2(holders))) AS centrality"
+TIERS = 4
 
 
 def shared_postings(postings: DataFrame) -> DataFrame:
@@ -44,12 +48,12 @@ def choose_anchors(posted: DataFrame) -> DataFrame:
 def compare_in_tiles(
     members: DataFrame, min_shared: int, tile_weight: int, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``compare`` to every tile of ``members`` (node, keys, anchor, core, weight, and what it compares).
+    """Apply ``compare`` to every tile of ``members`` (node, keys, anchor, core, tier, weight, and what it compares).
 
     A tile holds residents of one family and, marked by ``visitor``, nodes to compare with them, each side up to
     about ``tile_weight``. Nodes of different ``family`` meet at most once; those of one fringe once in each role.
     """
-    members = members.withColumn("family", F.expr("2 * anchor + int(core)"))
+    members = members.withColumn("family", F.expr(f"{TIERS} * (2 * anchor + int(core)) + tier"))
     visits = settle(_visits(members, min_shared))
     grid = visits.groupBy("host").agg(
         F.ceil(F.max("host_weight") / tile_weight).alias("blocks"), F.ceil(F.sum("weight") / tile_weight).alias("turns")
@@ -75,7 +79,9 @@ def _visits(members: DataFrame, min_shared: int) -> DataFrame:
     hosts = postings.selectExpr("key", "family AS host", "family_weight AS host_weight").distinct()
     return (
         lookup(postings, hosts, ["key"], "inner")
-        .where("if(family = host, NOT core, (family_weight, family) < (host_weight, host))")
+        .where("(family_weight, family) <= (host_weight, host)")
+        .where(f"NOT (core AND family DIV {TIERS} = host DIV {TIERS})")
+        .where(f"family % {TIERS} + host % {TIERS} < {TIERS}")
         .groupBy("node", "weight", "host", "host_weight")
         .count()
         .where(F.col("count") >= min_shared)

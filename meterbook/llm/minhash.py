@@ -26,9 +26,17 @@ from meterbook.llm.arrays import (
     offsets_of,
     ranges,
     row_sums,
+    rows_of,
     word_hashes,
 )
-from meterbook.llm.families import CENTRALITY, choose_anchors, compare_in_tiles, linked_components, shared_postings
+from meterbook.llm.families import (
+    CENTRALITY,
+    TIERS,
+    choose_anchors,
+    compare_in_tiles,
+    linked_components,
+    shared_postings,
+)
 from meterbook.llm.frames import (
     broadcast_if_few,
     document_key,
@@ -197,7 +205,30 @@ def _members(texts: DataFrame, sets: DataFrame, prefixes: DataFrame, similarity:
     core = are_linked("text", F.when(similarity.reached(F.least(*sizes), *sizes), F.col("anchor_text")))
     weight = F.col("n_shingles") + similarity.coordinates
     members = candidates.join(prefixes, "node").join(originals, "anchor")
-    return settle(members.select("node", "keys", "anchor", core.alias("core"), weight.alias("weight"), "text"))
+    members = members.withColumns({"core": core, "weight": weight})
+    return settle(members.select("node", "keys", "anchor", "core", "n_shingles", "weight", "text"))
+
+
+def _tiered(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can link at all, each with a ``tier`` by the shingles that no other member has.
+
+    Such private shingles add to every union and to no intersection. At 75%, a pair can afford a third as many as it
+    has in common, and a member uses up more than ``tier / TIERS`` of that. So pages that only share their boilerplate
+    are never compared with one another, however many there are.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            shingles, offsets = shingle_sets(part["text"], similarity.shingle_words)
+            yield pa.record_batch({"node": part["node"].take(rows_of(offsets)), "shingle": shingles.view(np.int64)})
+
+    shingles = members.select("node", "text").mapInArrow(shingled, "node long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    counts = settle(holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("private")))
+    affordable = f"greatest((n_shingles - private) * {100 - similarity.percent}, 1)"
+    tier = F.expr(f"nvl(({TIERS * similarity.percent} * private - 1) DIV {affordable}, 0)")
+    tiered = members.join(counts, "node", "left").withColumn("tier", tier)
+    return tiered.where(F.col("tier") < TIERS).drop("n_shingles", "private")
 
 
 def _links(members: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
@@ -208,7 +239,7 @@ def _links(members: DataFrame, similarity: Similarity, tile_shingles: int) -> Da
         return _tile_links(tile, similarity, min_matches)
 
     min_shared = min(PREFIX_COLLISIONS, min_matches)
-    found = compare_in_tiles(members, min_shared, tile_shingles, compare, "node long, hub long")
+    found = compare_in_tiles(_tiered(members, similarity), min_shared, tile_shingles, compare, "node long, hub long")
     return settle(found.union(members.where("core AND node <> anchor").select("node", "anchor")))
 
 

@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from meterbook.llm import families
 from meterbook.llm.minhash import Similarity, colliding, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowest_reachable, prose, spaced_words, with_clashing_columns
 from tests.support import rows_of
@@ -33,6 +34,29 @@ def test_components_equal_brute_force_however_small_the_tiles(spark, tile_shingl
     assert rows_of(near_duplicates(documents(spark, texts), tile_shingles=tile_shingles)) == brute_force(texts)
 
 
+def test_private_shingles_rule_out_no_pair_at_the_threshold(spark):
+    texts = []
+    for private in range(33):
+        shared, nearer = prose(private, 100), prose(50 + private, 20)
+        texts += [f"{prose(100 + private, private)} {shared}", f"{prose(200 + private, 32 - private)} {shared}"]
+        texts += [f"{prose(300 + private, 33 - min(private, 32 - private))} {shared}"]
+        texts += [f"{shared} {nearer} {prose(400 + private, 14)} copy{number}" for number in range(3)]
+    assert rows_of(near_duplicates(documents(spark, texts))) == brute_force(texts)
+
+
+def test_texts_that_only_share_boilerplate_are_not_compared(spark, monkeypatch):
+    visits, planned = families._visits, []
+
+    def counted_visits(*arguments):
+        planned.append(visits(*arguments).count())
+        return visits(*arguments)
+
+    monkeypatch.setattr(families, "_visits", counted_visits)
+    boilerplate = prose(7, 100)
+    docs = documents(spark, [f"{prose(100 + number, 25 + number % 60)} {boilerplate}" for number in range(3000)])
+    assert near_duplicates(docs).where("kept").count() == 3000 and planned == [0]
+
+
 def test_skipping_long_lists_loses_no_match():
     values = np.random.default_rng(0).integers(0, 2, (200, 16)) + 2 * np.arange(16)
     for probe, found in zip(values[:50], colliding(values[:50], values[50:], 11)):
