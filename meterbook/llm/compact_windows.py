@@ -11,6 +11,8 @@ _LOW = 0xFFFFFFFF
 # Ties between equal tokens are broken by their scattered positions, which keeps the tree of a repetitive text low.
 _SCATTER = GOLDEN >> 32
 _GATHER = pow(_SCATTER, -1, 1 << 32)
+# Keeps a span that is exactly at the threshold from being lost to rounding.
+_ROUNDING = 1e-3
 
 
 def compact_windows(tokens: np.ndarray, offsets: np.ndarray, factors: np.ndarray, width: int) -> Iterator[tuple]:
@@ -94,25 +96,48 @@ def _numbered(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return tokens + occurrence * GOLDEN
 
 
+def furthest_runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, threshold: float) -> tuple:
+    """Of sorted, disjoint runs of shared tokens, those that may begin a similar span, and the last it may end with.
+
+    Whatever the other text is like, the span needs ``width`` tokens, and ``threshold`` of its tokens must be shared.
+    """
+    shared, apart = offsets_of(ends - starts), rows * (ends.max(initial=0) + 1) * 2
+    best_ahead = np.maximum.accumulate((shared[1:] - threshold * ends - apart)[::-1])
+    last = len(rows) - 1 - np.searchsorted(best_ahead, shared[:-1] - threshold * starts - apart - _ROUNDING)
+    first = np.flatnonzero(ends[last] - starts >= width)
+    return first, last[first]
+
+
 def similar_runs(own: tuple, other: tuple, width: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """The row, start, end and similarity of the runs of ``own`` that resemble a run in the same row of ``other``.
+    """The row, start, end and similarity of the longest spans of ``own`` that resemble one in that row of ``other``.
 
-    Each side is flat tokens and their offsets. Both runs have at least ``width`` tokens and begin and end on a shared
-    one. The similarity is the number of tokens that pair up over the size of the runs' union, repeats counted.
+    Each side is flat tokens and their offsets. Both spans have at least ``width`` tokens and begin and end on a shared
+    one. The similarity is the number of tokens that pair up over the size of the spans' union, repeats counted.
+    A span may have gaps of any length, as long as it reaches the threshold as a whole.
     """
     offsets = own[1]
     _, mine, theirs = np.intersect1d(_numbered(*own), _numbered(*other), assume_unique=True, return_indices=True)
     partners = np.full(offsets[-1], -1)
     partners[mine] = theirs
-    mine, paired = np.flatnonzero(partners >= 0), offsets_of(partners >= 0)
-    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-    dense = starts[paired[starts + width] - paired[starts] >= width * 2 * threshold / (1 + threshold)]
-    rows, start, end = overlaps(rows_of(offsets)[dense], dense, dense + width)
-
-    low, high = paired[start], paired[end]
-    start, end = mine[low] - offsets[rows], mine[high - 1] + 1 - offsets[rows]
-    theirs, bounds = np.append(partners[mine], 0), np.column_stack([low, high]).ravel()
-    other_length = (np.maximum.reduceat(theirs, bounds) - np.minimum.reduceat(theirs, bounds))[::2] + 1
-    similarity = (high - low) / (end - start + other_length - (high - low))
-    holds = (np.minimum(end - start, other_length) >= width) & (similarity >= threshold)
-    return rows[holds], start[holds], end[holds], similarity[holds]
+    mine = np.flatnonzero(partners >= 0)
+    rows, steps = rows_of(offsets)[mine], np.arange(len(mine))
+    heads = np.flatnonzero(changes(rows, mine - steps, partners[mine] - steps))
+    rows, lows, lengths = rows[heads], partners[mine[heads]], np.diff(heads, append=len(mine))
+    starts = mine[heads] - offsets[rows]
+    ends, highs = starts + lengths, lows + lengths
+
+    firsts, lasts, similarities = [], [], []
+    for first, furthest in np.transpose(furthest_runs(rows, starts, ends, width, threshold)).tolist():
+        reached = lasts[-1] if lasts else -1
+        if furthest <= reached:
+            continue
+        runs = slice(first, furthest + 1)
+        paired, length = lengths[runs].cumsum(), ends[runs] - starts[first]
+        other_length = np.maximum.accumulate(highs[runs]) - np.minimum.accumulate(lows[runs])
+        similarity = paired / (length + other_length - paired)
+        holds = np.flatnonzero((np.minimum(length, other_length) >= width) & (similarity >= threshold))
+        if len(holds) and first + holds[-1] > reached:
+            firsts.append(first)
+            lasts.append(first + holds[-1])
+            similarities.append(similarity[holds[-1]])
+    return rows[firsts], starts[firsts], ends[lasts], np.array(similarities, float)

@@ -65,6 +65,12 @@ class Repeats:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    def widened(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Word ranges with room for the longest gap that they can bridge and a piece too short to be found alone."""
+        gap = (end - start + self.min_words) * (1 - self.similarity) / self.similarity
+        room = np.ceil(gap).astype(np.int64) + self.min_words
+        return np.maximum(start - room, 0), end + room
+
 
 @settled
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -196,8 +202,8 @@ def _leads(joined: DataFrame, repeats: Repeats) -> DataFrame:
             row, first, last, source, diagonal = (field[order[chained]] for field in fields)
             heads, ends = np.flatnonzero(begins), {}
             for side, shift in (("", 0), ("source_", diagonal)):
-                ends[f"{side}start"] = np.maximum(np.minimum.reduceat(first + shift, heads) - margin, 0)
-                ends[f"{side}end"] = np.maximum.reduceat(last + shift, heads) + repeats.min_words + margin
+                start, end = np.minimum.reduceat(first + shift, heads), np.maximum.reduceat(last + shift, heads)
+                ends[f"{side}start"], ends[f"{side}end"] = repeats.widened(start, end + repeats.min_words)
             candidates = _nested(len(batch), row[heads], source_id=source[heads], **ends)
             yield pa.record_batch({"doc_id": batch["doc_id"], "suspects": suspects, "candidates": candidates})
 

@@ -72,6 +72,17 @@ def test_earlier_fragments_do_not_hide_a_repeat(spark, length, changed):
     assert rows_of(found, "doc.doc_id", "start", "end", "source_id") == [(201, 1, 51, 200)]
 
 
+def test_a_passage_is_scored_across_an_inserted_sentence(spark):
+    texts, expected = [], []
+    for n, (before, inserted, after) in enumerate([(45, 10, 45), (32, 10, 32), (400, 110, 40), (30, 20, 30)]):
+        words = prose(10 + n, before + after).split()
+        texts += [" ".join(words), " ".join([*words[:before], prose(20 + n, inserted), *words[before:]])]
+        if (similarity := (len(words) - 8) / (len(words) + inserted)) >= 0.75:
+            expected.append((2 * n + 1, 0, len(words) + inserted, 2 * n, pytest.approx(similarity)))
+    found = repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc.doc_id", "start", "end", "source_id", "similarity") == expected and len(expected) == 3
+
+
 def test_no_exact_repeat_is_left_in_two_documents_and_no_own_text_is_cut(spark):
     texts = [f"{prose(100 + n, 200)} {edited(prose(9, 300), 30 - n // 2, n)}" for n in range(60)]
     texts += ODD_TEXTS * 2 + ["ha " * 60, "ha " * 20]
