@@ -7,7 +7,8 @@ and the two passages are verified.
 
 Pairing with the first holder keeps a passage that a million documents share linear. But that holder may have only
 a long fragment of it. So subsequences whose joined windows are all shared, and which no verified passage covers, are
-then compared exactly with one another. No exact repeat is left in two documents.
+then compared exactly with one another. No exact repeat is left in two documents. A window that still has words
+which a passage could cover goes on to the other earlier holders, until they are covered or it has met them all.
 """
 
 from collections.abc import Iterator
@@ -35,15 +36,17 @@ from meterbook.llm.arrays import (
     spaced_words,
     word_hashes,
 )
-from meterbook.llm.compact_windows import chains, compact_windows, joined_windows, overlaps, similar_runs
+from meterbook.llm.compact_windows import chains, compact_windows, furthest_runs, joined_windows, overlaps, similar_runs
 from meterbook.llm.frames import broadcast_if_few, document_key, settle, settled, spare_name, text_column, with_fields
-from meterbook.operators.keyed import lookup
+from meterbook.operators.keyed import having, lookup
 
 # For verification a word is kept as a 32-bit hash.
 _WORD_BYTES = 4
 # Keys that repeat within so many bytes of input are recognised before the shuffle.
 _COMBINED_BYTES = 16 << 20
 _VERIFIED_BYTES = 32 << 10
+# Each pass takes so many times as many of a key's holders as the one before.
+_HOLDER_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -81,14 +84,14 @@ def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     ids and null or short texts take no part. Of different texts under one id, only one has its passages found.
     """
     texts = docs.select(document_key().alias("doc"), text_column()).select("doc.*", "text").dropna()
-    leads = settle(_leads(settle(_joined(_shared(_windows(texts, repeats)), repeats)), repeats))
+    collisions = _collisions(texts, repeats)
+    leads = settle(_leads(collisions, repeats))
     words = settle(_words(texts.join(broadcast_if_few(leads.select("doc_id")), "doc_id", "left_semi")))
-    similar = settle(_verified(leads.select("doc_id", F.inline("candidates")), words, repeats))
-    covered = similar.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS covered"))
-    suspects = leads.where("size(suspects) > 0").select("doc_id", "suspects").join(covered, "doc_id", "left")
+    similar = settle(_verified(leads, words, repeats))
+    suspects = _with_covered(leads.where("size(suspects) > 0").select("doc_id", "suspects"), similar)
     exact = _exact_repeats(settle(_shared(_fingerprints(suspects.join(words, "doc_id"), repeats))), repeats)
     return (
-        similar.unionByName(exact)
+        _with_other_holders(similar.unionByName(settle(exact)), collisions.where("crowded"), words, repeats)
         .join(words.select("doc_id", "text_hash"), "doc_id")
         .selectExpr("struct(doc_id, text_hash) AS doc", "start", "end", "source_id", "similarity")
     )
@@ -181,7 +184,21 @@ def _joined(shared: DataFrame, repeats: Repeats) -> DataFrame:
     return windows.mapInArrow(join_intervals, "doc_id long, key long, place long, first long, last long")
 
 
-def _leads(joined: DataFrame, repeats: Repeats) -> DataFrame:
+@settled
+def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The joined windows that documents share, each with its first holder. A ``crowded`` key has more than two."""
+    joined = settle(_joined(_shared(_windows(texts, repeats)), repeats))
+    holders = joined.groupBy("key").agg(
+        F.expr("min(struct(doc_id, place)) AS holder"),
+        F.max("doc_id").alias("latest"),
+        F.expr("count(*) > 2 AS crowded"),
+    )
+    return lookup(joined, holders.where("holder.doc_id < latest"), ["key"], "inner").selectExpr(
+        *joined.columns, "holder.doc_id AS source_id", "holder.place - place AS diagonal", "crowded"
+    )
+
+
+def _leads(collisions: DataFrame, repeats: Repeats) -> DataFrame:
     """What to verify for each document that shares joined windows.
 
     ``candidates`` are word ranges of it and of an earlier source that chains of such windows span, widened so that
@@ -207,13 +224,10 @@ def _leads(joined: DataFrame, repeats: Repeats) -> DataFrame:
             candidates = _nested(len(batch), row[heads], source_id=source[heads], **ends)
             yield pa.record_batch({"doc_id": batch["doc_id"], "suspects": suspects, "candidates": candidates})
 
-    holders = joined.groupBy("key").agg(F.expr("min(struct(doc_id, place)) AS holder"), F.max("doc_id").alias("latest"))
-    holders = holders.where("holder.doc_id < latest")
-    gathered = "collect_set(struct(first, last, holder.doc_id, holder.place - place AS diagonal, key)) AS collisions"
-    collisions = lookup(joined, holders, ["key"], "inner").groupBy("doc_id").agg(F.expr(gathered))
+    gathered = F.expr("collect_set(struct(first, last, source_id, diagonal, key)) AS collisions")
     schema = """doc_id long, suspects array<struct<start: long, end: long>>,
         candidates array<struct<source_id: long, start: long, end: long, source_start: long, source_end: long>>"""
-    return collisions.mapInArrow(follow, schema).where("size(suspects) + size(candidates) > 0")
+    return collisions.groupBy("doc_id").agg(gathered).mapInArrow(follow, schema)
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -235,7 +249,7 @@ def _decoded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scramble(np.frombuffer(data, np.uint32).astype(np.uint64)), offsets // _WORD_BYTES
 
 
-def _verified(candidates: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
+def _verified(leads: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
     """The passages within the candidates that really resemble their source."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +264,8 @@ def _verified(candidates: DataFrame, words: DataFrame, repeats: Repeats) -> Data
         return f"substring(words, {_WORD_BYTES} * {side}start + 1, {_WORD_BYTES} * ({side}end - {side}start))"
 
     return (
-        candidates.join(words, "doc_id")
+        leads.select("doc_id", F.inline("candidates"))
+        .join(words, "doc_id")
         .selectExpr("doc_id", "source_id", "start", "source_start", "source_end", f"{cut('')} AS own")
         .join(words.selectExpr("doc_id AS source_id", "words"), "source_id")
         .selectExpr("doc_id", "source_id", "start", "own", f"{cut('source_')} AS other")
@@ -295,6 +310,106 @@ def _exact_repeats(shared: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
+def _with_covered(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the word ranges that are ``covered`` by the passages of each row's document."""
+    covered = passages.groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS covered"))
+    return rows.join(covered, "doc_id", "left")
+
+
+def _uncovered(spans: tuple[np.ndarray, ...], covered: pa.Array) -> pa.ListArray:
+    """What is left of the ``_fields`` of word ranges outside the covered ones."""
+    row, start, end = overlaps(*_fields(covered))
+    every, size = np.arange(len(covered)), len(covered)
+    # ``overlaps`` sorts starts and ends separately, which pairs these up as the stretches between covered ranges.
+    free = np.append(row, every), np.append(end, np.zeros(size, int)), np.append(start, np.full(size, 1 << 31))
+    row, start, end = overlaps(*map(np.concatenate, zip(overlaps(*spans), free)), 2)
+    return _nested(size, row, start=start, end=end)
+
+
+def _earlier_shingles(windows: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
+    """Each document's ``places`` of the shingles around its windows that an earlier one has around its own."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in chunks(batch["words"], 4 << 20)):
+            shingles, offsets = gram_hashes(*_decoded(part["words"]), repeats.shingle_words)
+            row, first, last = _fields(part["windows"])
+            row, start, end = overlaps(row, first, last + 2 * repeats.width)
+            row, start, end = overlaps(row, *repeats.widened(start, end - 2 * repeats.width + repeats.min_words))
+            lengths = np.maximum(np.minimum(end, np.diff(offsets)[row]) - start, 0)
+            row, place = row.repeat(lengths), ranges(start, lengths)
+            yield _combined(shingles[offsets[row] + place].view(np.int64), part["doc_id"].to_numpy()[row], place)
+
+    around = windows.groupBy("doc_id").agg(F.expr("collect_set(struct(first, last)) AS windows")).join(words, "doc_id")
+    same_key = Window.partitionBy("key", F.expr("if(salted, doc_id, NULL)"))
+    return (
+        around.mapInArrow(read, "key long, doc_id long, place long, salted boolean, known boolean")
+        .withColumn("earliest", F.min("doc_id").over(same_key))
+        .where("salted OR earliest < doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list("place").alias("places"))
+    )
+
+
+def _prospects(shingles: DataFrame, found: DataFrame, repeats: Repeats) -> DataFrame:
+    """The word ranges still ``open``: uncovered, but where earlier documents together have enough of the shingles."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, offsets = flat_lists(batch["places"])
+            row, start, end = overlaps(rows_of(offsets), places.to_numpy(), places.to_numpy() + 1)
+            first, last = furthest_runs(row, start, end, repeats.width, repeats.similarity)
+            spans = row[first], start[first], end[last] + repeats.shingle_words - 1
+            yield pa.record_batch({"doc_id": batch["doc_id"], "open": _uncovered(spans, batch["covered"])})
+
+    return _with_covered(shingles, found).mapInArrow(bound, "doc_id long, open array<struct<start: long, end: long>>")
+
+
+def _with_other_holders(found: DataFrame, crowded: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
+    """Add the passages for which a later holder of a window is a better source than its first.
+
+    Holders are taken in order of id and in growing batches. A window leaves as soon as it has no open word, so a
+    passage with many close variants stays linear, and a phrase amid text of a document's own meets nobody.
+    """
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def still_open(spans: pa.Array, covered: pa.Array) -> pa.Array:
+        return _uncovered(_fields(spans), covered)
+
+    fields, end = ["doc_id", "key", "place", "first", "last"], f"last + {repeats.min_words}"
+    is_covered = f"exists(covered, span -> span.start <= first AND {end} <= span.end) <=> true"
+    has_open = f"exists(open, span -> span.start < {end} AND first < span.end)"
+    pending = _with_covered(crowded.where("source_id < doc_id"), found).where(f"NOT ({is_covered})")
+    if (pending := settle(pending.select(fields))).isEmpty():
+        return found
+    prospects = _prospects(_earlier_shingles(having(crowded, pending, ["key"]), words, repeats), found, repeats)
+    if (pending := settle(pending.join(prospects.where("size(open) > 0"), "doc_id").where(has_open))).isEmpty():
+        return found
+
+    holders = settle(
+        having(crowded, pending, ["key"])
+        .groupBy("key", F.col("doc_id").alias("source_id"))
+        .agg(F.min("place").alias("source_place"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("source_id")))
+    )
+    pending = pending.join(holders.selectExpr("key", "source_id AS doc_id", "rank - 1 AS earlier"), ["key", "doc_id"])
+    met = 1
+    while not (pending := settle(pending.where(f"earlier > {met} AND {has_open}"))).isEmpty():
+        batch = holders.where(F.col("rank").between(met + 1, met * _HOLDER_GROWTH))
+        pairs = pending.select(fields).join(batch, "key").where("source_id < doc_id")
+        leads = _leads(pairs.withColumn("diagonal", F.expr("source_place - place")), repeats)
+        more = settle(_outermost(_verified(leads, words, repeats)))
+        pending = _with_covered(pending, more).withColumn("open", still_open("open", "covered")).drop("covered")
+        found, met = found.unionByName(more), met * _HOLDER_GROWTH
+    return found
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal ones, that with the first source stays."""
+    along = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", F.desc("similarity"))
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("end > nvl(reached, 0)").drop("reached")
+
+
 def _without(texts: pa.Array, hashes: pa.Array, passages: pa.Array) -> pa.StructArray:
     """Cut from each text those of its id's passages that were found in a text with its hash."""
     words = spaced_words(texts)

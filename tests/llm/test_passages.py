@@ -1,11 +1,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
-from meterbook.llm.arrays import multipliers, offsets_of, scramble
+from meterbook.llm.arrays import gram_hashes, multipliers, offsets_of, scramble, word_hashes
 from meterbook.llm.compact_windows import compact_windows, joined_windows, overlaps
-from meterbook.llm.passages import remove_repeated_passages, repeated_passages
+from meterbook.llm.passages import Repeats, remove_repeated_passages, repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, spaced_words, with_clashing_columns
 from tests.support import rows_of
 
@@ -83,6 +85,29 @@ def test_a_passage_is_scored_across_an_inserted_sentence(spark):
     assert rows_of(found, "doc.doc_id", "start", "end", "source_id", "similarity") == expected and len(expected) == 3
 
 
+def test_variants_of_a_form_letter_are_cut_as_by_brute_force_over_all_that_share_min_hashes(spark):
+    def letter(form: int, values: list[int]) -> str:
+        words = prose(100 + form, 60).split()
+        for at, value in zip((15, 30, 45), values):
+            words[at] = f"field{value}"
+        return " ".join(words)
+
+    forms = [[letter(form, values) for values in ([0, 0, 0], [1, 1, 1], [1, 2, 1], [2, 2, 1])] for form in range(40)]
+    forms += [[letter(40, [n, n, n]) for n in range(40)] + [letter(40, [n, 99, n]) for n in range(40)]]
+    texts, repeats = [text for form in forms for text in form], Repeats()
+    shingles = gram_hashes(*word_hashes(pa.array(texts)), 5)[0].reshape(len(texts), -1)
+    lowest = sliding_window_view(shingles[:, :, None] * multipliers(repeats.hashes), repeats.width, 1).min(axis=3)
+    sets = list(map(set, shingles.tolist()))
+    expected = {
+        later
+        for earlier, later in combinations(range(len(texts)), 2)
+        if len(sets[earlier] & sets[later]) >= repeats.similarity * len(sets[earlier] | sets[later])
+        and (lowest[earlier][:, None] == lowest[later]).sum(axis=2).max() >= repeats.min_hashes
+    }
+    found = remove_repeated_passages(documents(spark, texts)).where("removed_words = 60")
+    assert {doc_id for (doc_id,) in rows_of(found, "doc_id")} == expected and len(expected) > 110
+
+
 def test_no_exact_repeat_is_left_in_two_documents_and_no_own_text_is_cut(spark):
     texts = [f"{prose(100 + n, 200)} {edited(prose(9, 300), 30 - n // 2, n)}" for n in range(60)]
     texts += ODD_TEXTS * 2 + ["ha " * 60, "ha " * 20]
