@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import (
@@ -46,6 +46,7 @@ MAX_FILTER_BITS = 22
 
 _READING = ["item", "verbatim"]
 _ITEM_TOKENS = "sequence(item_at, item_at + width - 1)"
+_WORDY = "2 * size(fixed) >= width"
 _LETTER, _DIGIT = 1, 2
 _BYTE_CLASSES = bytes(_LETTER if b > 127 or chr(b).isalpha() else _DIGIT * chr(b).isdigit() for b in range(256))
 
@@ -57,6 +58,9 @@ class Overlap:
     Matches are made of windows of ``window`` tokens. They must cover ``min_coverage`` of the item, or else
     ``verbatim_tokens`` of it unchanged. An item shorter than a window must occur whole, and one shorter than
     ``min_item_tokens`` is too common a phrase to be looked for.
+
+    Slots alone would fit any row of numbers or names. So a template match needs half a window of fixed words, however
+    far apart, or else must be the whole item, with a fixed word and at least one more token unchanged.
     """
 
     window: int = 8
@@ -114,7 +118,7 @@ def _bloom_filter(windows: DataFrame, count: int) -> Broadcast:
 def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None = None) -> DataFrame:
     """The verbatim and template windows of ``texts`` (origin, text), with the values and types of their slots.
 
-    A template window that is more than half slots says too little, and is left to the verbatim reading.
+    ``fixed`` has the places of a window's other tokens.
     """
     placeholders = multipliers(PRONOUN + 1)
 
@@ -136,8 +140,9 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None =
                 "n_tokens": np.diff(offsets)[rows],
                 "slots": list_array(values[slots].view(np.int64), offsets_of(counts)),
                 "types": list_array(types[slots], offsets_of(counts)),
+                "fixed": list_array((tokens - offsets[rows, None])[~is_slot], offsets_of(width - counts)),
             }
-            yield pa.record_batch(columns).filter((starts + width <= offsets[rows + 1]) & (2 * counts <= width))
+            yield pa.record_batch(columns).filter(starts + width <= offsets[rows + 1])
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +150,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None =
                 yield from read(batch[rows])
 
     schema = f"""origin {texts.schema["origin"].dataType.simpleString()}, key long, verbatim boolean, width long,
-        at long, n_tokens long, slots array<long>, types array<tinyint>"""
+        at long, n_tokens long, slots array<long>, types array<tinyint>, fixed array<long>"""
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(read_all, schema)
 
 
@@ -157,25 +162,27 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     names = {"origin": "item", "at": "item_at", "n_tokens": "item_tokens", "slots": "item_slots"}
     needed = f"least(ceil({overlap.min_coverage} * n_tokens), if(verbatim, {overlap.verbatim_tokens}, NULL))"
     windows = windows.selectExpr("*", f"int(greatest({needed}, 1)) AS needed")
-    return settle(windows.where(f"width IN ({overlap.window}, n_tokens)").withColumnsRenamed(names))
+    windows = windows.where(f"if(width = n_tokens, size(fixed) > 0, width = {overlap.window})")
+    return settle(windows.withColumnsRenamed(names))
 
 
 def _with_roles(items: DataFrame) -> DataFrame:
     """Mark the ``telling`` windows, of which every leak has one, and among equal ones those of a ``leading`` item.
 
     An item's most widely shared windows are not telling as long as they together cover too few tokens for a leak.
-    Of the items for which a window is telling, the shortest leads, because it is the soonest covered.
+    Nor are windows of nothing but slots, which only add to a match that another window has found. Of the items for
+    which a window is telling, the shortest leads, because it is the soonest covered.
     """
     items = lookup(items, items.groupBy("key").agg(F.count_distinct("item").alias("sharers")), ["key"], "inner")
     limits = (
         items.withColumn("token", F.expr(f"explode({_ITEM_TOKENS})"))
         .groupBy(*_READING, "needed", "token")
-        .agg(F.max("sharers").alias("sharers"))
+        .agg(F.expr(f"max(if(size(fixed) > 0, sharers, {1 << 62})) AS sharers"))
         .groupBy(*_READING, "needed")
         .agg(F.expr("get(sort_array(collect_list(sharers), false), needed - 1) AS most_sharers"))
     )
     items = items.join(limits, [*_READING, "needed"])
-    items = settle(items.withColumn("telling", F.expr("sharers <= nvl(most_sharers, 0)")))
+    items = settle(items.withColumn("telling", F.expr("size(fixed) > 0 AND sharers <= nvl(most_sharers, 0)")))
     leaders = items.where("telling").groupBy("key").agg(F.expr("min(struct(item_tokens, item)).item AS leader"))
     items = lookup(items, leaders, ["key"]).withColumn("leading", F.expr("item <=> leader"))
     return settle(items.drop("sharers", "most_sharers", "leader"))
@@ -190,22 +197,44 @@ def _hits(windows: DataFrame, items: DataFrame, role: str) -> DataFrame:
     return seeds.unionByName(others).withColumn("diagonal", F.expr("at - item_at"))
 
 
+def _aligned(hits: DataFrame, overlap: Overlap) -> DataFrame:
+    """The hits with the ``band`` of their occurrence.
+
+    A window that is mostly slots, as in a list of numbers, also equals its shifted neighbours. It counts only on a
+    diagonal that has fixed words, and only on the fullest of those on which it was hit.
+    """
+    pair = ["doc", *_READING]
+
+    def fullest(rows: DataFrame, *by: str) -> DataFrame:
+        rows = rows.withColumn("most", F.max("support").over(Window.partitionBy(*pair, *by)))
+        return rows.where(f"{_WORDY} OR support = most")
+
+    diagonal = Window.partitionBy(*pair, "diagonal")
+    counts = {"support": F.count("*").over(diagonal), "anchored": F.max(F.size("fixed")).over(diagonal) > 0}
+    hits = fullest(hits.repartition(*pair).withColumns(counts).where("anchored"), "at")
+    return fullest(with_bands(hits, pair, overlap.window // 2 - 1), "band", "item_at")
+
+
 def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
     """Gather the hits of each occurrence of an item, and check its size and its slots."""
     fills = "transform(types, (type, i) -> struct(type AS type, item_slots[i] AS was, slots[i] AS now))"
     hits = hits.withColumn("fills", F.expr(f"filter({fills}, fill -> fill.type <> {PRONOUN})"))
     places = (
-        with_bands(hits, ["doc", *_READING], overlap.window // 2 - 1)
+        _aligned(hits, overlap)
         .groupBy("doc", *_READING, "band", "item_tokens", "needed")
         .agg(
             F.min("at").alias("first_token"),
             F.expr("max(at + width) AS end_token"),
             F.expr(f"size(array_distinct(flatten(collect_set({_ITEM_TOKENS})))) AS matched"),
             F.expr("array_distinct(flatten(collect_set(fills))) AS fills"),
+            F.expr("size(array_distinct(flatten(collect_set(fixed)))) AS n_fixed"),
         )
         .withColumn("names", F.expr(f"filter(fills, fill -> fill.type = {NAME})"))
     )
     consistent = "size(array_distinct(fills.was)) = size(fills) AND size(array_distinct(names.now)) = size(names)"
+    unchanged = "n_fixed + size(filter(fills, fill -> fill.was = fill.now))"
+    is_whole = f"matched = item_tokens AND {unchanged} >= least(2, item_tokens / 2)"
+    is_specific = f"2 * n_fixed >= {overlap.window} OR {is_whole}"
     return places.selectExpr(
         "doc",
         "item.item_id",
@@ -216,7 +245,7 @@ def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
         "matched / item_tokens AS coverage",
         "size(filter(fills, fill -> fill.was <> fill.now)) AS changed_slots",
         f"{consistent} AS consistent",
-        f"{consistent} AND matched >= needed AS leaked",
+        f"{consistent} AND matched >= needed AND ({is_specific}) AS leaked",
     )
 
 

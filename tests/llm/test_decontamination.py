@@ -72,6 +72,18 @@ def test_inconsistent_slots_match_the_template_but_are_no_leak(spark):
     assert found.where("leaked").isEmpty()
 
 
+def test_items_that_are_mostly_slots_are_caught_with_other_parameters(spark):
+    buying = "{0} has {1} {2}. {3} buys {4} {2}. How many {2} does {5} have?"
+    mean = "Work out the mean of the values {} and round it"
+    numbers = [" ".join(map(str, range(first, first + 20))) for first in (1, 50)]
+    items = [buying.format("Tom", 5, "kg", "He", 3, "Tom"), mean.format(numbers[0]), SUM, "Who is Tom Smith?"]
+    leaks = [buying.format("Ann", 7, "lb", "She", 2, "Ann"), mean.format(numbers[1]), "What is 1 + 2 + 3 + 4 + 5 + 6?"]
+    clean = [buying.format("Ann", 7, "lb", "She", 2, "Sue"), numbers[1], "This is New York"]
+    found = contamination(documents(spark, list(map(within, leaks + clean))), benchmark(spark, items))
+    expected = [(n, n, 1, True) for n in range(3)] + [(n, None, 0, False) for n in range(3, 6)]
+    assert rows_of(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_an_instruction_that_all_items_share_pairs_no_document_with_them(spark):
     instruction = prose(10, 12)
     items = [f"{instruction} {prose(100 + n, 30)}" for n in range(300)]
