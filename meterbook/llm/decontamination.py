@@ -26,7 +26,7 @@ from meterbook.llm.arrays import (
     rolling_hashes,
 )
 from meterbook.llm.frames import document_key, settle, settled, text_column, with_bands, without_documents
-from meterbook.operators.keyed import having, lacking, lookup
+from meterbook.operators.keyed import lacking, lookup
 
 # The types of token. All but the first are slots.
 WORD, NUMBER, NAME, UNIT, PRONOUN = range(5)
@@ -249,6 +249,14 @@ def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
+def _both_sides(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The documents' windows that the benchmark may have too, and the benchmark's windows with their roles."""
+    items = _with_roles(_item_windows(benchmark, overlap))
+    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
+    windows = _windows(docs.select(document_key().alias("origin"), text_column()), widths, _bloom_filter(items, count))
+    return settle(windows.selectExpr("origin AS doc", "key", "verbatim", "at", "slots", "types")), items
+
+
 @settled
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """One row per place where a document shares windows of one reading with an item (item_id, text) it may hold.
@@ -259,24 +267,25 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     ``leaked`` tells whether the match is consistent and large enough. Case and punctuation are ignored. Null and
     empty texts match nothing. Repeated rows count once, and so do items with equal texts, under their lowest id.
 
-    Every document in which any item leaked has a leaked row. But wording that items share, such as a template, is
-    credited to the shortest of them. Only a document in which that shows no leak is compared with the others.
+    Every item that leaked in a document has a leaked row, also where many items share their wording.
     """
-    items = _with_roles(_item_windows(benchmark, overlap))
-    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-    windows = _windows(docs.select(document_key().alias("origin"), text_column()), widths, _bloom_filter(items, count))
-    windows = settle(windows.selectExpr("origin AS doc", "key", "verbatim", "at", "slots", "types"))
-    found = _places(_hits(windows, items, "leading"), overlap)
+    return _places(_hits(*_both_sides(docs, benchmark, overlap), "telling"), overlap)
+
+
+@settled
+def _some_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """At least one leak of each document that has any. One that leaks a leading item need not meet the others."""
+    windows, items = _both_sides(docs, benchmark, overlap)
+    leaks = _places(_hits(windows, items, "leading"), overlap).where("leaked")
     if items.where(F.col("telling") & ~F.col("leading")).isEmpty():
-        return found
-    found = settle(found)
-    leaks = found.where("leaked")
+        return leaks
+    leaks = settle(leaks)
     rechecked = _places(_hits(lacking(windows, leaks, ["doc"]), items, "telling"), overlap)
-    return having(found, leaks, ["doc"]).unionByName(rechecked)
+    return leaks.unionByName(rechecked.where("leaked"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per input row: doc_id, contaminated, the n_items credited, the best ``coverage`` and its item_id.
+    """One row per input row: doc_id, contaminated, the n_items leaked, the best ``coverage`` and its item_id.
 
     Ties go to the fewest changed slots, then to the lowest id. ``reparameterised`` tells whether that best match
     has changed slots. A clean document has coverage 0 and no item.
@@ -302,4 +311,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which no item leaked."""
-    return without_documents(docs, benchmark_matches(docs, benchmark, overlap).where("leaked"))
+    return without_documents(docs, _some_leaks(docs, benchmark, overlap))

@@ -92,11 +92,11 @@ def test_an_instruction_that_all_items_share_pairs_no_document_with_them(spark):
     assert rows_of(found, "doc.doc_id", "item_id", "verbatim", "coverage") == [(0, 7, False, 1), (0, 7, True, 1)]
 
 
-def test_a_template_with_many_instances_is_credited_to_few_and_a_quoted_one_is_named(spark):
+def test_a_template_with_many_instances_is_credited_to_all_and_a_quoted_one_is_named(spark):
     items = [QUESTION.format("Alice", "Bob", n, n + 1000, "miles", "she") for n in range(300)]
     texts = [items[123]] + [QUESTION.format("Tom", "Sue", n + 2000, n + 3000, "km", "he") for n in range(300)]
     found = contamination(documents(spark, texts), benchmark(spark, items))
-    expected = [(0, 2, 123, False)] + [(n, 1, 0, True) for n in range(1, 301)]
+    expected = [(0, 300, 123, False)] + [(n, 300, 0, True) for n in range(1, 301)]
     assert rows_of(found, "doc_id", "n_items", "item_id", "reparameterised") == expected
 
 
@@ -106,6 +106,15 @@ def test_a_document_that_does_not_fit_the_leading_item_is_compared_with_the_othe
     texts = [other_distance.format("Tom", name, "4", "7", "km", "he") for name in ("Sue", "Tom")]
     found = contamination(documents(spark, texts), benchmark(spark, items))
     assert rows_of(found, "doc_id", "contaminated", "item_id") == [(0, True, 1), (1, False, None)]
+    assert rows_of(drop_contaminated(documents(spark, texts), benchmark(spark, items)), "doc_id") == [(1,)]
+
+
+def test_one_leak_does_not_hide_another_whose_wording_is_shared(spark):
+    other_distance = QUESTION.replace("same {2}", "same 9")
+    items = [ASKED, other_distance.format("Alice", "Bob", "3.5", "twelve", "miles", "she"), prose(7, 60)]
+    text = " ".join([*items[2].split()[:20], other_distance.format("Tom", "Sue", "4", "7", "km", "he")])
+    found = contamination(documents(spark, [text]), benchmark(spark, items))
+    assert rows_of(found, "n_items", "item_id", "coverage") == [(2, 1, 1)]
 
 
 def test_overlapping_items_flag_the_same_documents_as_brute_force(spark):
