@@ -134,7 +134,7 @@ def read_archives(
 
     Each has its file's ``path`` and its byte range. A record has its ``fields``, named in lower case, the
     ``http_head`` if it holds an HTTP message, and the ``payload``. A gap instead has ``damage``, the check that
-    failed; these rows are the quarantine log. A record or gzip member over ``max_record_bytes`` is a gap too.
+    failed; these rows are the quarantine log. A record over ``max_record_bytes`` is a gap too.
 
     Spark loads files up to ``max_loaded_bytes``. Larger ones are read piece by piece through PyArrow's file systems.
     """

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _RECORD_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *_VERSION_LINES))))
 _FIRST_READ, _SEARCH_READ = 1 << 13, 1 << 16
+_PAGE_BYTES, _HELD_PAGES = 16 << 20, 3
 
 
 class Damage(ValueError):
@@ -59,7 +60,8 @@ def salvage(file: pa.NativeFile, max_record_bytes: int, inflate: bool = True) ->
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. A damaged
     length is never trusted, so it cannot swallow the records after it. The content of a sound member is salvaged
-    likewise, but is not searched for further members to ``inflate``.
+    likewise, but is not searched for further members to ``inflate``. A member may be of any size; the limit is on
+    each record in it.
     """
     at, size, gap = 0, file.size(), None
     while at < size:
@@ -84,30 +86,68 @@ def _next_start(file: pa.NativeFile, start: int) -> int:
     return file.size()
 
 
-def _entries_at(file: pa.NativeFile, start: int, max_bytes: int, inflate: bool) -> tuple[list[Record | Gap], int]:
+def _entries_at(file: pa.NativeFile, start: int, max_bytes: int, inflate: bool) -> tuple[Iterable[Record | Gap], int]:
     """The plain record, or all that is in the gzip member, that begins at ``start``, and where it ends."""
     if not inflate or file.read_at(len(GZIP_MAGIC), start) != GZIP_MAGIC:
         record = _record(file, start, max_bytes)
         return [record], record.end
-    content, end = _inflated(file, start, max_bytes)
-    inside = salvage(pa.BufferReader(content), max_bytes, inflate=False)
-    return [entry._replace(start=start, end=end) for entry in inside], end
-
-
-def _inflated(file: pa.NativeFile, start: int, max_bytes: int) -> tuple[bytearray, int]:
-    inflater, content, at = zlib.decompressobj(GZIP_WINDOW), bytearray(), start
-    while not inflater.eof:
-        if at == file.size():
-            raise Damage("truncated")
-        compressed = file.read_at(max(_FIRST_READ, (at - start) // 2), at)
-        at += len(compressed)
-        try:
-            content += inflater.decompress(compressed, max_bytes + 1 - len(content))
-        except zlib.error as error:
-            raise Damage("bad_gzip") from error
-        if len(content) > max_bytes:
-            raise Damage("too_large")
-    return content, at - len(inflater.unused_data)
+    member = _Member(file, start)
+    return member.entries(max_bytes), member.end
+
+
+class _Member:
+    """The content of a checked gzip member, which is read like a file but never held whole.
+
+    The check notes the inflater's state before each page, so that any page can be inflated again by itself.
+    """
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        self._file, self._start, self._size, self._states, self._pages = file, start, 0, [], {}
+        inflater, self.end = zlib.decompressobj(GZIP_WINDOW), start
+        while not inflater.eof:
+            self._states.append((inflater.copy(), self.end))
+            page, self.end = self._inflated(inflater, self.end)
+            self._pages, self._size = {len(self._states) - 1: page}, self._size + len(page)
+
+    def entries(self, max_bytes: int) -> Iterator[Record | Gap]:
+        """The records and gaps, one by one. Content without any record is one piece, to which the limit applies."""
+        for entry in salvage(self, max_bytes, inflate=False):
+            if isinstance(entry, Gap) and entry.end - entry.start == self._size > max_bytes:
+                entry = entry._replace(reason="too_large")
+            yield entry._replace(start=self._start, end=self.end)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, at: int) -> bytes:
+        parts, end = [], min(at + count, self._size)
+        while at < end:
+            number, skipped = divmod(at, _PAGE_BYTES)
+            parts.append(self._page(number)[skipped : skipped + end - at])
+            at += len(parts[-1])
+        return b"".join(parts)
+
+    def _page(self, number: int) -> bytearray:
+        if number not in self._pages:
+            if len(self._pages) == _HELD_PAGES:
+                del self._pages[next(iter(self._pages))]
+            inflater, at = self._states[number]
+            self._pages[number], _ = self._inflated(inflater.copy(), at)
+        return self._pages[number]
+
+    def _inflated(self, inflater, at: int) -> tuple[bytearray, int]:
+        """The next page, and how far the file has been used for it."""
+        page, start = bytearray(), at
+        while not inflater.eof and len(page) < _PAGE_BYTES:
+            if at == self._file.size():
+                raise Damage("truncated")
+            compressed = self._file.read_at(max(_FIRST_READ, (at - start) // 2), at)
+            try:
+                page += inflater.decompress(compressed, _PAGE_BYTES - len(page))
+            except zlib.error as error:
+                raise Damage("bad_gzip") from error
+            at += len(compressed) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+        return page, at
 
 
 def _record(file: pa.NativeFile, start: int, max_bytes: int) -> Record:

@@ -68,6 +68,15 @@ def test_a_member_may_hold_several_records():
     assert [record.block for record in found] == BLOCKS
 
 
+def test_the_size_limit_is_on_each_record_and_not_on_its_member():
+    fields = {"WARC-Type": "resource", "WARC-Date": "2024-02-01T00:00:00Z", "WARC-Record-ID": "<urn:n:0>"}
+    blocks = [random.Random(n).randbytes(1000) * (2000 if n == 30 else 1000) for n in range(70)]
+    member = gzip.compress(b"".join(gzip.decompress(compressed_record(fields, block, 0)) for block in blocks), 1)
+    found = list(salvage(pa.BufferReader(member + members(True)[1]), 1 << 20))
+    assert found.pop(30) == Gap(0, len(member), "too_large")
+    assert [record.block for record in found] == [*blocks[:30], *blocks[31:], BLOCKS[1]]
+
+
 def test_a_damaged_record_within_a_member_spares_its_neighbours():
     parts = members(False)
     parts[2] = parts[2][:-100] + members(True)[0]
