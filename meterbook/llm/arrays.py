@@ -68,6 +68,22 @@ def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def flat_fields(lists: pa.Array) -> tuple[np.ndarray, ...]:
+    """A column of lists of structs as flat arrays: each element's row, then its fields."""
+    values, offsets = flat_lists(lists)
+    return rows_of(offsets), *(field.to_numpy() for field in values.flatten())
+
+
+def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """Equally long arrays as one Arrow column of structs."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def nested(size: int, rows: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+    """The reverse of ``flat_fields``, for sorted rows."""
+    return list_array(struct_array(**fields), offsets_of(np.bincount(rows, minlength=size)))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """An Arrow column of texts as flat bytes and offsets. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -113,6 +129,19 @@ def spaced_words(texts: pa.Array) -> Words:
     return class_runs(data, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
 
 
+def range_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Sorted, disjoint byte ranges as an Arrow column of texts."""
+    bounds = np.append(np.column_stack([starts, ends]), len(data))
+    with_gaps = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
+
+def pair_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of non-negative values from 0, in order of appearance. No two pairs share a number."""
+    pairs = left.astype(np.int64) * (int(right.max(initial=0)) + 1) + right
+    return pa.array(pairs).dictionary_encode().indices.to_numpy()
+
+
 def eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
     """For each position, the integer that its next eight bytes spell, with zeros past the end."""
     return np.ndarray(len(data) + 1, f"{byte_order}u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))

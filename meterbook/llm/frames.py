@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from meterbook.operators.keyed import MAX_BROADCAST_KEYS
 from meterbook.sources.scratch import scratch_folder, scratch_scope
 
+# What words are split at, as the inside of a regular expression's character class.
+WHITE_SPACE = r"\x20\x09-\x0D"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
