@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from meterbook.llm.credentials import BASE_RULES, scan_secrets
 from meterbook.llm.decontamination import contamination
 from meterbook.llm.embeddings import near_duplicate_vectors
+from meterbook.llm.frames import WHITE_SPACE
 from meterbook.llm.language import train_languages, with_languages
 from meterbook.llm.licenses import scan_licenses
 from meterbook.llm.minhash import near_duplicates
 from meterbook.llm.mixing import Recipe, plan_mix
 from meterbook.llm.passages import remove_repeated_passages
+from meterbook.llm.periodic_runs import collapse_runs
+from meterbook.llm.prefix_trie import prefix_trie
+from meterbook.llm.quality import score_quality
 from meterbook.llm.token_counts import with_token_counts
 from meterbook.llm.warc import archived_pages, read_archives, write_archives
 from meterbook.sources.scratch import scratch_folder
@@ -23,7 +27,7 @@ HELD_OUT = "nvl(crc32(string(doc_id)) % 5 = 0, true)"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables documents, benchmark, embeddings and pages."""
+    """One of the tables documents, benchmark, embeddings, pages and conversations."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -101,3 +105,45 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         f"{joined('spans')} AS spans",
         *[f"bigint(size(filter(spans, span -> span.verdict = '{kind}'))) AS n_{kind}" for kind in ("live", "example")],
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, its chance of being good by the rules' votes, and whether it is kept."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    scored = score_quality(read_corpus_table(spark, folder, "documents"))
+    return scored.selectExpr(
+        "doc.doc_id", *counts, "base_failed", "kept", "quality", "concat_ws(',', objections) AS objections"
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one that repeats most often, and digests of all runs and of what is left.
+
+    Of runs that repeat equally often, the earliest is shown, then that with the shortest period.
+    """
+    # Exponents are compared as exact fractions. The runs are already in the order that decides ties.
+    better = "if(best IS NULL OR run.length * best.period > best.length * run.period, run, best)"
+    lines = r"concat_ws('', transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')))"
+    # A lone space is by far the most common gap, and needs no replacing.
+    words = F.btrim(F.regexp_replace(F.expr("nvl(text, '')"), rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("best", F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> {better})"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "best.*",
+            F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+            F.sha2(F.expr(lines), 256).alias("runs_sha256"),
+            F.sha2(words, 256).alias("collapsed_sha256"),
+            "n_words",
+            "removed_words",
+        )
+    )
+
+
+def prefix_trie_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = prefix_trie(turns, conversations)
+    nodes = trie.nodes.drop("content").join(trie.end_digests(), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.expr("nvl(ends_sha256, sha2('', 256))"))
