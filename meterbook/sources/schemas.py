@@ -53,3 +53,10 @@ SCHEMAS = {
 
 # The server type, product type and invoice item type that mark what this library bills.
 CLOUD = "cloud"
+
+# What a row of a feed cannot do without. For the other tables that is their first column.
+REQUIRED = {
+    "usage_records": ("record_id", "server_id", "stored_at"),
+    "api_replies": ("request_id", "attempt", "server_id", "fetched_at"),
+    "module_events": ("event_id", "event_time", "kind"),
+}
