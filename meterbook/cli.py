@@ -19,31 +19,41 @@ from meterbook.plans import (
     configuration,
     cycle,
     day_close,
+    exports,
     ingestion,
     invoicing,
     lifecycle,
+    posting,
     predictions,
     prepaid,
     receivables,
     statements,
+    statuses,
     top_ups,
 )
+from meterbook.plans.credit import client_balances, credit_statement
 from meterbook.reports import audits, debts, feeds, reconciliation, spending
 from meterbook.sources.listings import read_listing_pages
 from meterbook.sources.store import Output
 from meterbook.sources.tables import READ_OPTIONS
-from meterbook.streaming import alerts, credit, enforcement, events, metering
+from meterbook.streaming import alerts, credit, enforcement, events, metering, summaries
+from meterbook.streaming.runner import Chain
 
 JOBS = {
     "invoice-month": invoicing.invoice_month,
     "invoice-range": invoicing.invoice_range,
     "invoice-terminated": invoicing.invoice_terminated,
-    "post-invoices": invoicing.post_invoices,
+    "send-invoices": posting.send_invoices,
+    "record-postings": posting.record_postings,
+    "post-invoices": posting.post_invoices,
+    "merge-receivables": exports.merge_receivables,
     "preview-invoices": invoicing.preview_invoices,
     "export-roster": invoicing.export_roster,
     "meter-prepaid": prepaid.meter_prepaid,
     "meter-fetched-hours": prepaid.meter_fetched_hours,
+    "credit-top-ups": top_ups.credit_top_ups,
     "book-top-ups": top_ups.book_top_ups,
+    "catch-up-credit": top_ups.catch_up_credit,
     "backfill-ledger": prepaid.backfill_ledger,
     "advance-fetch-checkpoints": prepaid.advance_fetch_checkpoints,
     "answer-vm-statements": statements.answer_vm_statements,
@@ -54,6 +64,8 @@ JOBS = {
     "tag-new-invoices": receivables.tag_new_invoices,
     "settle-payments": receivables.settle_payments,
     "close-billing-day": day_close.close_billing_day,
+    "decide-on-export": day_close.decide_on_export,
+    "refresh-services": statuses.refresh_services,
     "run-billing-cycle": cycle.run_billing_cycle,
     "provision-accounts": lifecycle.provision_accounts,
     "link-users": lifecycle.link_users,
@@ -81,6 +93,8 @@ JOBS = {
     "accrue-postpaid": metering.accrue_postpaid,
     "track-vm-sessions": metering.track_vm_sessions,
     "debit-credit": credit.debit_credit,
+    "debit-closed-hours": credit.debit_closed_hours,
+    "summarize-usage": summaries.summarize_usage,
     "enforce-services": enforcement.enforce_services,
     "forward-payments": events.forward_payments,
     "confirm-payments": events.confirm_payments,
@@ -90,6 +104,10 @@ JOBS = {
 
 # Reports only return a table. It is written to the store as report_<name>.
 REPORTS = {
+    "posting-results": posting.posting_results,
+    "client-balances": client_balances,
+    "credit-statement": credit_statement,
+    "decision-history": statuses.decision_history,
     "hours-to-fetch": prepaid.hours_to_fetch,
     "period-statements": statements.period_statements,
     "checked-teardowns": lifecycle.checked_teardowns,
@@ -128,7 +146,7 @@ COMMANDS = JOBS | REPORTS
 # The parameters through which streaming jobs take an input table.
 STREAMED_TABLES = {"records": "usage_records", "events": "module_events", "replies": "api_replies"}
 # The parameters that take a further table, given by its path.
-FURTHER_TABLES = ("payments", "top_ups")
+FURTHER_TABLES = ("payments", "top_ups", "answers")
 
 
 def _span(text: str) -> Span:
@@ -152,6 +170,10 @@ OPTIONS = {
     "invoiced_until": (utc, "the end of the last period that was invoiced"),
     "payments": (str, "a Parquet table of payments, with service_id and paid_at"),
     "top_ups": (str, "a Parquet table of top-ups, with top_up_id, client_id, paid_at and amount"),
+    "answers": (str, "a Parquet table with link_id, period_start, period_end, attempt, invoice_id and error"),
+    "metering_times": (lambda text: list(map(utc, text.split(","))), "the times of the metering runs, with commas"),
+    "lift_pending": (None, "also reinstate services whose suspension the export does not show yet"),
+    "delay": (str, "how long an hour stays open for its records, such as '90 minutes'"),
     "zone": (str, "the billing time zone, such as Europe/Oslo"),
     "since": (str, "the start as 'YYYY-MM-DD HH:MM'; local time for invoices, else UTC"),
     "till": (str, "the end, in the same form"),
@@ -179,7 +201,7 @@ OPTIONS = {
     "min_percent": (int, "the lowest share of failures that raises an alert"),
     "history_weeks": (int, "how many weeks to learn from"),
     "lag_weeks": (int, "how many weeks a forecast goes by"),
-    "max_folders": (int, "how many appends a table or date may consist of before they are merged"),
+    "max_writes": (int, "how many writes a table may consist of before they are merged"),
     "history_days": (int, "how many days before each day to compare it with"),
     "min_active_days": (int, "the fewest days with a cost that an account needs"),
     "factor": (int, "how many times the usual cost makes a spike"),
@@ -198,7 +220,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = COMMANDS[given["job"]]
     spark = build_session(f"meterbook {given['job']}")
     store = Store(spark, given["store"])
-    tables = Tables(spark, given["tables"], given["format"])
+    tables = Tables(spark, given["tables"], given["format"], given["exported_at"])
     if given["follow_store"]:
         tables = tables.updated_from(store)
 
@@ -209,7 +231,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "pages" in given:
         values["pages"] = read_listing_pages(spark, given["pages"])
     result = job(**{name: values[name] for name in parameters if name in values})
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery | Chain):
         result.awaitTermination()
     elif given["job"] in REPORTS:
         store.replace(Output(f"report_{job.__name__}"), result)
@@ -228,6 +250,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--tables", required=True, help="the folder with the input tables")
     command.add_argument("--store", required=True, help="the folder for outputs and state")
     command.add_argument("--format", choices=READ_OPTIONS, default="parquet", help="the input tables' file format")
+    command.add_argument("--exported-at", type=utc, help="when the services and invoices were exported")
     command.add_argument(
         "--follow-store", action="store_true", help="read the store's version of an input table where it has one"
     )

@@ -27,6 +27,11 @@ def just_before(time: Column | str) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - 1)
 
 
+def just_after(time: Column | str) -> Column:
+    """The first instant that follows ``time``."""
+    return F.timestamp_micros(F.unix_micros(time) + 1)
+
+
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))

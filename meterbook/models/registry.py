@@ -1,5 +1,7 @@
 """Keeping fitted models in a store, next to the tables they were learned from."""
 
+import uuid
+
 from pyspark.ml.util import MLWritable
 
 from meterbook.sources.store import Store
@@ -7,9 +9,9 @@ from meterbook.sources.store import Store
 
 def save_model(store: Store, name: str, model: MLWritable) -> None:
     """Save a model as the store's current one of that name. Earlier versions stay in place."""
-    path = store.new_path(name)
-    model.save(path)
-    store.set_note(name, path.removeprefix(store.root))
+    location = f"/{name}/{uuid.uuid4().hex}"
+    model.save(store.root + location)
+    store.set_note(name, location)
 
 
 def model_path(store: Store, name: str) -> str:

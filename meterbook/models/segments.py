@@ -53,4 +53,4 @@ def segment_accounts(profiles: DataFrame, store: Store, segments: int = 4, resta
     with store.transaction():
         assigned = store.replace(ACCOUNT_SEGMENTS, assigned.drop("features"))
         store.replace(SEGMENTS, assigned.groupBy("segment").agg(centre.alias("centre"), F.count("*").alias("accounts")))
-    return assigned
+    return store.last_written(ACCOUNT_SEGMENTS)

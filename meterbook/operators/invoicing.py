@@ -152,14 +152,11 @@ def _with_terms(accounts: DataFrame, start: Column, end: Column, invoice_date: d
     )
 
 
-def as_receivables(issued: DataFrame) -> DataFrame:
-    """Numbered invoices with the further columns of the billing system's invoices and items, in whole cents."""
+def in_cents(issued: DataFrame) -> DataFrame:
+    """Add the ``subtotal`` and the ``total`` with tax as the billing system holds them, in whole cents."""
     subtotal = F.round("amount", 2).cast("decimal(18,2)")
     tax = F.round(subtotal * F.zeroifnull("tax_rate") / 100, 2)
-    return issued.withColumns(
-        {"status": F.lit("Unpaid"), "paid_at": F.lit(None)}
-        | {"subtotal": subtotal, "total": subtotal + tax, "amount": subtotal}
-    )
+    return issued.withColumns({"subtotal": subtotal, "total": (subtotal + tax).cast("decimal(18,2)")})
 
 
 def invoice_headers(invoices: DataFrame) -> DataFrame:

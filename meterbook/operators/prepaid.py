@@ -1,10 +1,10 @@
-"""Prepaid metering: hourly costs, the credit they use up, and the checkpoints that a run resumes from.
+"""Prepaid metering: hourly costs, how they change the ledger, and the checkpoints that a run resumes from.
 
 Only closed windows are read, and a window that is read again is charged for the difference to what the
 ledger holds. So reading any stretch of time twice never charges it twice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,20 +12,15 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import BASE, CONVERTED, converted, or_zero, total
 from meterbook.functions.periods import HOUR, WINDOW_MINUTE, Span, at_minute, closed_until, from_epoch, month_start, utc
-from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floored, shifted, utc_date, utc_text, window_start
+from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, floored, shifted, utc_date, window_start
 from meterbook.operators import replies, usage
-from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.inventory import USER
-from meterbook.operators.keyed import first_per_key, lookup
-from meterbook.operators.ordered import running
 from meterbook.operators.ranges import covering_span
 
 # Hours are fetched for a cloud user, but charged to a link, whichever user that has at the time.
 FETCH_KEY = ["cloud_user_id", "server_id", "client_id"]
 ACCOUNT_WINDOW = ["link_id", "window_start"]
 ACCOUNT_COLUMNS = ["link_id", "service_id", "client_id", "server_id", "cloud_user_id"]
-# Credit is spent account by account, then hour by hour.
-SPENDING_ORDER = (*BILLING_ORDER, "window_start")
 
 # An account that resumes no further back than this is up to date: the reread hour, the new one, and one spare.
 UP_TO_DATE = 3 * HOUR
@@ -115,6 +110,18 @@ def ledger_changes(accounts: DataFrame, costs: DataFrame, ledger: DataFrame | No
             .groupBy(details)
             .agg(total("cost").alias("cost"), total("ledger_cost").alias("ledger_cost"))
         )
+    return _differences(costs)
+
+
+def window_changes(accounts: DataFrame, costs: DataFrame, booked: DataFrame | None) -> DataFrame:
+    """``ledger_changes`` for just the windows in ``costs`` (link_id, window_start, cost), given their ledger rows."""
+    costs = costs.select(*ACCOUNT_WINDOW, "cost")
+    booked = (costs.limit(0) if booked is None else booked).selectExpr(*ACCOUNT_WINDOW, "cost AS ledger_cost")
+    both = costs.join(booked, ACCOUNT_WINDOW, "left").withColumn("ledger_cost", or_zero("ledger_cost"))
+    return _differences(both.join(accounts.select(*ACCOUNT_COLUMNS, "rate"), "link_id"))
+
+
+def _differences(costs: DataFrame) -> DataFrame:
     return costs.where("cost <> ledger_cost").withColumn("amount", converted(F.expr("ledger_cost - cost")))
 
 
@@ -134,63 +141,10 @@ def ledger_rows(costs: DataFrame) -> DataFrame:
     )
 
 
-def entry_description(billed_at: datetime) -> Column:
-    """The text of a credit entry, which names the client, the window and the time of billing."""
-    window_end = shifted("window_start", HOUR_SECONDS)
-    return F.concat(
-        F.lit("Hourly bill user #"),
-        "client_id",
-        F.lit(" | Period: "),
-        utc_text("window_start", "yyyy-MM-dd HH:mm:ss"),
-        F.lit(" - "),
-        utc_text(window_end, "yyyy-MM-dd HH:mm:ss"),
-        F.lit(f" | Billed {utc(billed_at):%d/%m/%Y %H:%M}"),
-    )
-
-
-def opening_credit(clients: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each client's ``credit`` as paid in, and what earlier runs have ``spent`` of it."""
-    joined = clients.select("client_id", "credit").join(stored.select("client_id", "spent"), "client_id", "left")
-    return joined.withColumns({"credit": or_zero("credit"), "spent": or_zero("spent", CONVERTED)})
-
-
-def balance_after(entries_so_far: Column) -> Column:
-    """The ``opening_credit`` plus a sum of entries, cast so that no step loses a decimal place."""
-    return F.col("credit") + (entries_so_far.cast(CONVERTED) - F.col("spent")).cast(CONVERTED)
-
-
-def running_balance(entries: DataFrame, opening: DataFrame, order: Sequence[str] = SPENDING_ORDER) -> DataFrame:
-    """Add the client's ``balance`` after each entry, in the given order, starting from its ``opening_credit``."""
-    summed = running(entries, ["client_id"], order, {"so_far": (F.sum, F.col("amount"))})
-    return lookup(summed, opening, ["client_id"], "inner").select(
-        *entries.columns, balance_after(F.col("so_far")).alias("balance")
-    )
-
-
-def credit_exhaustion(entries: DataFrame, order: Sequence[str] = SPENDING_ORDER) -> DataFrame:
-    """Each service's first entry that leaves its client without credit."""
-    exhausted = entries.where("balance <= 0").select(*ACCOUNT_COLUMNS, "window_start", "balance")
-    return first_per_key(exhausted, ["service_id"], order)
-
-
-def closing_credit(clients: DataFrame, stored: DataFrame, accounts: DataFrame, entries: DataFrame) -> DataFrame:
-    """What each client of ``accounts`` or ``stored`` has ``spent`` after the entries, and its ``balance``."""
-    amounts = (
-        entries.select("client_id", "amount")
-        .unionByName(stored.select("client_id", "spent"), allowMissingColumns=True)
-        .unionByName(accounts.select("client_id"), allowMissingColumns=True)
-    )
-    sums = amounts.groupBy("client_id").agg((total("spent", CONVERTED) - total("amount", CONVERTED)).alias("spent"))
-    balance = or_zero("credit") - F.col("spent").cast(CONVERTED)
-    return sums.join(clients.select("client_id", "credit"), "client_id", "left").select(
-        "client_id", "spent", balance.alias("balance"), (balance <= 0).alias("out_of_credit")
-    )
-
-
 def charges_by_run(entries: DataFrame, ledger: DataFrame, runs: Mapping[str, datetime]) -> DataFrame:
     """Per charged window: a column with each named run's base charge, the ledger's cost and the sum ``debited``."""
     charge = F.expr("cost - ledger_cost")
-    charges = [total(F.when(F.col("billed_at") == F.lit(utc(at)), charge)).alias(name) for name, at in runs.items()]
+    charges = [total(F.when(F.col("booked_at") == F.lit(utc(at)), charge)).alias(name) for name, at in runs.items()]
     return (
         entries.unionByName(ledger.selectExpr(*ACCOUNT_WINDOW, "cost AS booked"), allowMissingColumns=True)
         .groupBy(ACCOUNT_WINDOW)

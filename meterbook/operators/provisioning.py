@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.text import first_that_applies, is_true
-from meterbook.operators.events import latest_events
+from meterbook.operators.events import EVENT_ORDER, latest_events
 from meterbook.operators.links import LINK_COLUMNS, with_claims
 from meterbook.operators.products import SINGLE_CODE, link_billing_type, with_server_settings
 from meterbook.sources.tables import Tables
@@ -27,7 +27,7 @@ def provisioning_rows(tables: Tables) -> DataFrame:
     orders = (
         with_server_settings(tables.services.where("status = 'Pending'"), tables.products)
         .join(latest_events(tables.module_events, ["create"], "service_id", "cloud_user_id"), "service_id")
-        .select("event_id", "service_id", "client_id", "server_id", "cloud_user_id", "field_values", "entry")
+        .select(*EVENT_ORDER, "service_id", "client_id", "server_id", "cloud_user_id", "field_values", "entry")
     )
     is_claim = F.expr("entry IS NOT NULL AND cloud_user_id IS NOT NULL")
     outcome = first_that_applies(
@@ -60,7 +60,7 @@ def provisioning_rows(tables: Tables) -> DataFrame:
         .join(tables.billing_clients.select("client_id", "email", *NAMES), "client_id", "left")
         .join(tables.servers.select("server_id", "api_version"), "server_id", "left")
         .withColumns(values)
-        .select("event_id", "outcome", *LINK_COLUMNS, *USER_VALUES, *NAMES, "hypervisor_id", "new_group")
+        .select(*EVENT_ORDER, "outcome", *LINK_COLUMNS, *USER_VALUES, *NAMES, "hypervisor_id", "new_group")
     )
 
 

@@ -100,13 +100,16 @@ def payment_outcomes(tables: Tables, announced: DataFrame) -> DataFrame:
     """For each of the ``paid_services``: the base amount to forward, and whether to ``reinstate`` it.
 
     Any unpaid invoice with an item of any type keeps a service suspended, due or not. If there is none,
-    ``settled_up_to`` is the service's newest paid invoice, which tells one settled debt from a later one.
+    ``settled_up_to`` is the invoice that the service paid last, which tells one settled debt from a later one.
     """
     items = tables.invoice_items.select("invoice_id", "service_id")
     standing = (
-        items.join(tables.invoices.select("invoice_id", "status"), "invoice_id")
+        items.join(tables.invoices.select("invoice_id", "status", "paid_at"), "invoice_id")
         .groupBy("service_id")
-        .agg(F.expr("any(status <=> 'Unpaid') AS owes"), F.expr("max(if(status = 'Paid', invoice_id, NULL)) AS newest"))
+        .agg(
+            F.expr("any(status <=> 'Unpaid') AS owes"),
+            F.expr("max_by(invoice_id, (paid_at, invoice_id)) FILTER (WHERE status = 'Paid') AS newest"),
+        )
     )
     amount = F.nullifzero("base_amount")
     return lookup(paid_services(tables, announced), standing, ["service_id"], "inner").select(

@@ -49,16 +49,25 @@ def is_readable() -> Column:
     )
 
 
-def triage(replies: DataFrame) -> DataFrame:
-    """Each request's deciding attempt, its number of ``attempts`` and its ``outcome``.
+def deciding_attempts(replies: DataFrame) -> DataFrame:
+    """Each request's number of ``attempts`` and the ``attempt`` that decides: the first success, or the last failure.
 
-    The first success decides, or else the last failure.
+    No body is read for this.
     """
-    order = [~succeeded(), F.when(succeeded(), F.col("attempt")).otherwise(F.bitwise_not("attempt"))]
-    deciding = first_per_key(replies, ["request_id"], order)
-    counts = replies.groupBy("request_id").agg(F.count_distinct("attempt").alias("attempts"))
+    deciding = F.coalesce(F.min(F.when(succeeded(), F.col("attempt"))), F.max("attempt"))
+    return replies.groupBy("request_id").agg(deciding.alias("attempt"), F.count_distinct("attempt").alias("attempts"))
+
+
+def triage(replies: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The replies that are stored ``deciding_attempts``, each once, with its request's ``outcome``.
+
+    Other requests are shed at the scan, by their range of ids and, if the wanted ones are few, by their keys.
+    """
+    key = ["request_id", "attempt"]
+    in_range = F.col("request_id").between(*deciding.agg(F.min("request_id"), F.max("request_id")).first())
+    fetched = narrowed_to(replies.where(in_range), deciding, key).join(deciding, key).dropDuplicates(key)
     outcome = first_that_applies({"failed": ~succeeded(), "ok": is_readable()}, otherwise="unreadable")
-    return deciding.join(counts, "request_id").withColumn("outcome", outcome)
+    return fetched.withColumn("outcome", outcome)
 
 
 def _answers(replies: DataFrame, wanted: DataFrame, document: Column, **parts: Column) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.text import all_that_apply, date_text, is_set, is_true, translated
+from meterbook.operators.decisions import as_decisions
 from meterbook.operators.events import EVENT_ORDER, distinct_events, latest_events
 from meterbook.operators.keyed import first_per_key, lookup
 from meterbook.operators.ordered import numbered, running
@@ -56,6 +57,11 @@ def apply_actions(services: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def requested_statuses(actions: DataFrame, kind: str = "kind") -> DataFrame:
+    """Successful suspend, unsuspend and terminate events as decisions."""
+    return as_decisions(actions, "request", decided_at="event_time", cause_id="event_id", status=status_after(kind))
+
+
 def resolve_actions(requests: DataFrame, links: DataFrame) -> DataFrame:
     """Add the ``cloud_user_id`` of the oldest link with a request's server and service, or null."""
     key = ["server_id", "service_id"]

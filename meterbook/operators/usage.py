@@ -172,12 +172,16 @@ def account_usage(
 def hourly_usage(
     accounts: DataFrame, records: DataFrame, objects: DataFrame, max_sharing: int = FAN_OUT_TILE
 ) -> DataFrame:
-    """``account_usage`` per ``window_start``, for accounts that are a stored table and have their holder.
+    """``account_usage`` per ``window_start``, for accounts that are a stored table and have their holder."""
+    return hours_of_accounts(accounts, holder_usage(records, objects, {"window_start": window_start()}), max_sharing)
+
+
+def hours_of_accounts(accounts: DataFrame, hours: DataFrame, max_sharing: int = FAN_OUT_TILE) -> DataFrame:
+    """Stored accounts, each with all ``hours`` of its holder.
 
     Each hour of an organization is repeated for all its accounts. Where more than ``max_sharing`` share one,
     that is spread over many tasks.
     """
-    hours = holder_usage(records, objects, {"window_start": window_start()})
     sharing = accounts.where("holder_id IS NOT NULL AND NOT is_single").groupBy(HOLDER).count()
     if sharing.where(F.col("count") > max_sharing).isEmpty():
         return accounts.join(hours, HOLDER)

@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.periods import billing_period
-from meterbook.plans.invoicing import HEADERS, NUMBERS, invoice_month, post_invoices
+from meterbook.functions.periods import billing_period, utc
+from meterbook.plans.exports import RECEIVABLES, merge_payments, publish_receivables
+from meterbook.plans.invoicing import HEADERS, invoice_month
 from meterbook.plans.outputs import INVOICE_ITEMS, INVOICES, SERVICES
+from meterbook.plans.posting import post_invoices
 from meterbook.plans.receivables import handled_payments, post_payments, run_collections
 from meterbook.plans.stages import run_stages
-from meterbook.plans.statuses import set_statuses
+from meterbook.plans.statuses import record_decisions
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
@@ -40,27 +42,27 @@ def run_billing_cycle(
     def new_invoices() -> DataFrame:
         is_own = (F.col("period_start") == F.lit(period.start)) & (F.col("period_end") == F.lit(period.end))
         headers = store.read(HEADERS).where((F.col("period_date") == period.start.date()) & is_own)
-        return headers.join(store.read(NUMBERS), "invoice_key").select("link_id", "invoice_id", "service_id")
+        posted = store.read(RECEIVABLES).select("invoice_key", "invoice_id", "due_date", "subtotal")
+        return headers.select("invoice_key", "link_id", "service_id").join(posted, "invoice_key")
 
     def issue(current: Tables, store: Store, time: datetime) -> None:
         invoice_month(current, store, time, zone)
         post_invoices(current, store)
-        set_statuses(current, store)
+        record_decisions(current, store)
 
     def take_payments(current: Tables, store: Store, time: datetime, _zone: str) -> None:
-        first = payments.groupBy("service_id").agg(F.min("paid_at").alias("payment_time"))
-        paid = new_invoices().join(first, "service_id")
-        paid = materialize(paid.selectExpr("invoice_id", "payment_time", "true AS pays"))
-        marks = {"status": F.expr("if(pays, 'Paid', status)"), "paid_at": F.expr("if(pays, payment_time, paid_at)")}
-        invoices = current.invoices.join(paid, "invoice_id", "left").withColumns(marks).select(current.invoices.columns)
-        current = current.replace(invoices=store.replace(INVOICES, invoices))
-        post_payments(current, store, time, paid, partial(set_statuses, current, store))
+        paid = new_invoices().join(payments.selectExpr("service_id", "paid_at AS event_time"), "service_id")
+        paid = materialize(paid.select("invoice_id", F.coalesce("event_time", F.lit(utc(time))).alias("event_time")))
+        merge_payments(store, paid)
+        publish_receivables(current, store)
+        current = current.replace(invoices=store.read(INVOICES))
+        post_payments(current, store, time, paid, partial(record_decisions, current, store))
 
     def noting(column: str, job: Callable) -> Callable:
         def stage(current: Tables, store: Store, time: datetime) -> None:
             job(current, store, time, zone)
             statuses = new_invoices().join(store.read(SERVICES), "service_id")
-            store.append(CYCLE_STATUSES, statuses.select("invoice_id", F.lit(column).alias("stage"), "status"))
+            store.append(CYCLE_STATUSES, statuses.select("invoice_key", F.lit(column).alias("stage"), "status"))
 
         return stage
 
@@ -71,11 +73,10 @@ def run_billing_cycle(
     }
     stages = {"issued": (issue, run_at)} | {name: (noting(name, job), time) for name, (job, time) in later.items()}
     run_stages(tables, store, f"cycle from {period.start}", stages, [INVOICES, INVOICE_ITEMS, SERVICES])
-    statuses = store.read(CYCLE_STATUSES).groupBy("invoice_id").pivot("stage", list(later)).agg(F.max("status"))
+    statuses = store.read(CYCLE_STATUSES).groupBy("invoice_key").pivot("stage", list(later)).agg(F.max("status"))
     return (
         new_invoices()
-        .join(store.read(INVOICES).select("invoice_id", "due_date", "subtotal"), "invoice_id")
         .join(handled_payments(store).selectExpr("invoice_id", "payer_id", "amount AS forwarded"), "invoice_id", "left")
-        .join(statuses, "invoice_id")
+        .join(statuses, "invoice_key")
         .select("link_id", "invoice_id", "service_id", "due_date", "subtotal", "payer_id", "forwarded", *later)
     )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from meterbook.functions.periods import local_date
 from meterbook.functions.text import all_that_apply
 from meterbook.operators.dunning import COLLECTION_ACTIONS
+from meterbook.plans.lifecycle import merge_service_actions
 from meterbook.plans.outputs import SERVICES
 from meterbook.plans.prepaid import meter_prepaid, suspended_by
 from meterbook.plans.receivables import collected_on, handle_paid_invoices, reinstated_by, run_collections
 from meterbook.plans.stages import run_stages
-from meterbook.plans.statuses import set_statuses
+from meterbook.plans.statuses import decision_history, record_decisions
 from meterbook.sources.store import Store
 from meterbook.sources.tables import Tables
 
@@ -38,7 +39,7 @@ def close_billing_day(
 
     def meter(current: Tables, store: Store, time: datetime) -> None:
         if meter_prepaid(current, store, time, terminate_after_days=terminate_after_days).where("suspends").isEmpty():
-            set_statuses(current, store)
+            record_decisions(current, store)
 
     today = local_date(run_at, zone)
     collect = partial(run_collections, zone=zone, auto_suspend=auto_suspend, auto_terminate=auto_terminate)
@@ -62,3 +63,16 @@ def close_billing_day(
         .join(store.read(SERVICES).selectExpr("service_id", "status AS new_status"), "service_id")
         .select("service_id", "old_status", "new_status", "actions")
     )
+
+
+def decide_on_export(tables: Tables, store: Store, run_at: datetime, metered_at: datetime | None = None) -> DataFrame:
+    """Let requests, metering, payments and collections each decide on the same export, independently.
+
+    Unlike in ``close_billing_day``, no job sees what another has decided, so they could run in any order or on separate
+    schedules. The log sorts their decisions by time. Returns its ``decision_history``.
+    """
+    merge_service_actions(tables, store)
+    meter_prepaid(tables, store, metered_at or run_at)
+    handle_paid_invoices(tables, store, run_at, lift_pending=False)
+    run_collections(tables, store, run_at)
+    return decision_history(tables, store)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from meterbook.operators import inventory, replies, usage
 from meterbook.operators.products import product_terms, settings_by_server
 from meterbook.operators.services import typed_services
+from meterbook.plans.outputs import DAMAGED_LINES
 from meterbook.session import concurrently
+from meterbook.sources.feeds import DAMAGE, damaged_lines, sound_rows
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import QUARANTINED, USAGE_PARTITION, Tables, free_of_copies, is_free_of_copies
@@ -14,11 +16,12 @@ from meterbook.sources.tables import QUARANTINED, USAGE_PARTITION, Tables, free_
 TYPED_SERVICES = Output("typed_services")
 FLAGGED_SERVICES = Output("flagged_services")
 TYPED_PRODUCTS = Output("typed_products")
-USAGE_RECORDS = Output("usage_records", key=usage.RECORD_KEY, split_by=USAGE_PARTITION)
+USAGE_RECORDS = Output("usage_records", key=usage.RECORD_KEY, split_by=USAGE_PARTITION, permanent=True)
 QUARANTINE = Output(QUARANTINED, key=usage.RECORD_KEY)
 INVENTORY = Output("cloud_objects", partition_by=["kind"])
-USABLE_REPLIES = Output("usable_replies", partition_by=["endpoint"])
-FAILED_REQUESTS = Output("failed_requests")
+SORTED_REQUESTS = Output("sorted_requests", key=["request_id"])
+USABLE_REPLIES = Output("usable_replies", key=["request_id"], partition_by=["endpoint"])
+FAILED_REQUESTS = Output("failed_requests", key=["request_id"])
 
 
 def import_services(tables: Tables, store: Store) -> DataFrame:
@@ -26,7 +29,7 @@ def import_services(tables: Tables, store: Store) -> DataFrame:
     with store.transaction():
         typed = store.replace(TYPED_SERVICES, typed_services(tables))
         store.replace(FLAGGED_SERVICES, typed.where("problems <> ''").select("service_id", "problems"))
-    return typed
+    return store.last_written(TYPED_SERVICES)
 
 
 def import_products(tables: Tables, store: Store) -> DataFrame:
@@ -37,15 +40,15 @@ def import_products(tables: Tables, store: Store) -> DataFrame:
 
 
 def import_usage(tables: Tables, store: Store) -> DataFrame:
-    """Store each valid record once, by date, and quarantine the rest. Returns counts of the whole input."""
+    """Store each valid record once, by date, and quarantine the rest. Returns counts of all readable rows."""
     if is_free_of_copies(tables.usage_records):
         raise ValueError("These usage records are already imported. Import from the raw feed, not from a store.")
-    checked = usage.checked_records(tables.usage_records)
 
     def add(table: Output, rows: DataFrame) -> None:
         store.append(table, store.absent(table, free_of_copies(rows)).distinct())
 
     with store.transaction():
+        checked = usage.checked_records(set_damage_aside(tables.feed("usage_records"), store))
         concurrently(
             store.spark,
             lambda: add(USAGE_RECORDS, checked.where("verdict = 'accepted'").drop("verdict")),
@@ -61,18 +64,44 @@ def import_inventory(pages: DataFrame, store: Store) -> DataFrame:
 
 
 def sort_replies(tables: Tables, store: Store) -> DataFrame:
-    """Write one usable reply per request, by endpoint, and set the other requests aside."""
-    requests = materialize(replies.triage(tables.api_replies))
+    """Write one usable reply per request, by endpoint, and set the other requests aside.
+
+    Bodies are fetched only for the requests that have attempts which no earlier run has seen. Returns all requests
+    with their deciding attempt and outcome, without bodies.
+    """
+    deciding = replies.deciding_attempts(tables.api_replies)
     with store.transaction():
+        known = store.read(SORTED_REQUESTS, if_missing="request_id BIGINT, attempt INT, attempts BIGINT, outcome STRING")
+        changed = materialize(deciding.join(known, deciding.columns, "left_anti"))
+        requests = materialize(replies.triage(tables.api_replies, changed))
+
+        def file(table: Output, condition: str) -> None:
+            superseded = known.where(condition).join(changed, "request_id", "left_semi").select("request_id")
+            if superseded.isEmpty():
+                store.append(table, requests.where(condition))
+            else:
+                store.upsert(table, requests.where(condition), drop=superseded)
+
         concurrently(
             store.spark,
-            lambda: store.replace(USABLE_REPLIES, requests.where("outcome = 'ok'")),
-            lambda: store.replace(FAILED_REQUESTS, requests.where("outcome <> 'ok'")),
+            lambda: file(USABLE_REPLIES, "outcome = 'ok'"),
+            lambda: file(FAILED_REQUESTS, "outcome <> 'ok'"),
+            lambda: store.upsert(SORTED_REQUESTS, requests.drop("body")),
         )
-    return requests
+    return store.read(SORTED_REQUESTS)
+
+
+def set_damage_aside(feed: DataFrame, store: Store) -> DataFrame:
+    """Quarantine the damaged lines of a text feed, each once, and return its sound rows."""
+    if DAMAGE in feed.columns:
+        feed = materialize(feed)
+        store.insert(DAMAGED_LINES, damaged_lines(feed))
+    return sound_rows(feed)
 
 
-def compact_store(store: Store, max_folders: int = 24) -> None:
-    """Merge the small appends of every table, which keeps reads quick and the store's manifest short."""
+def compact_store(store: Store, max_writes: int = 24) -> None:
+    """Write each table that has grown by many small writes anew, unless it is permanent. That keeps reads quick."""
     for table in store.outputs():
-        store.compact(table, max_folders)
+        with store.transaction():
+            if len(store.writes(table)) > max_writes and not table.permanent:
+                store.replace(table, store.read(table))

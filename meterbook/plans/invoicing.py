@@ -10,18 +10,15 @@ from meterbook.functions.labels import METRIC_LABELS, Wording
 from meterbook.functions.periods import BillingPeriod, billing_period, local_date, utc
 from meterbook.operators import invoicing, usage
 from meterbook.operators.accounts import BILLING_ORDER, of_client, roster
-from meterbook.operators.ordered import numbered
 from meterbook.operators.terminations import ended_accounts, with_final_usage
-from meterbook.plans.outputs import INVOICE_ITEMS, INVOICES
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import Tables, conform
+from meterbook.sources.tables import Tables
 
 HEADERS = Output("issued_invoices", key=["invoice_key"], split_by="period_date")
 ITEMS = Output("issued_items", key=["invoice_key"], split_by="period_date")
 BASE_AMOUNTS = Output("issued_base_amounts", key=["invoice_key"], split_by="period_date")
-NUMBERS = Output("invoice_numbers", key=["invoice_key"])
 HELD = Output("held_accounts")
 SETTLED = Output("settled_accounts", key=["link_id"])
 UNSETTLED = Output("unsettled_accounts")
@@ -100,32 +97,12 @@ def invoice_terminated(
     return drafts.where("hold_reason IS NULL").withColumn("invoiced", F.col("amount") > 0)
 
 
-def post_invoices(tables: Tables, store: Store) -> DataFrame:
-    """Write the invoice and item tables with all issued invoices in them, where payments and collections find them.
-
-    An invoice enters as 'Unpaid', with ids above all that the tables name, and keeps those ids for good. Returns the
-    invoices that the input did not have yet.
-    """
-    invoices, items = tables.invoices, tables.invoice_items
-    with store.transaction():
-        given = store.read(NUMBERS, if_missing="invoice_id BIGINT, item_id BIGINT")
-        named = items.select("invoice_id", "item_id").union(given.select("invoice_id", "item_id"))
-        named = named.unionByName(invoices.select("invoice_id"), allowMissingColumns=True)
-        highest = named.agg(F.max("invoice_id"), F.max("item_id")).first()
-        ids = [f"n + {max(last or 0, 0)} AS {name}" for name, last in zip(named.columns, highest)]
-        unnumbered = store.absent(NUMBERS, store.read(HEADERS).select("invoice_key")).withColumn("series", F.lit(0))
-        numbers = numbered(unnumbered, ["series"], ["invoice_key"], "n")
-        store.append(NUMBERS, numbers.selectExpr("invoice_key", *ids))
-        new = store.read(NUMBERS).join(invoices, "invoice_id", "left_anti").join(store.read(HEADERS), "invoice_key")
-        for part in (ITEMS, BASE_AMOUNTS):
-            new = new.join(store.read(part).drop("service_id"), part.locator)
-        new = invoicing.as_receivables(materialize(new))
-        concurrently(
-            store.spark,
-            lambda: store.replace(INVOICES, invoices.union(conform(INVOICES.name, new))),
-            lambda: store.replace(INVOICE_ITEMS, items.union(conform(INVOICE_ITEMS.name, new))),
-        )
-    return conform(INVOICES.name, new)
+def issued_invoices(store: Store) -> DataFrame:
+    """Every invoice that the store's runs have issued, with its item, its base amount and its totals in cents."""
+    invoices = store.read(HEADERS)
+    for part in (ITEMS, BASE_AMOUNTS):
+        invoices = invoices.join(store.read(part).drop("service_id"), part.locator)
+    return invoicing.in_cents(invoices)
 
 
 def preview_invoices(
@@ -201,19 +178,18 @@ def _issue_or_hold(store: Store, drafts: DataFrame, period: BillingPeriod, clien
         for span in (period.user_span, period.pool_span)
     )
     with store.transaction():
-        issued, _ = concurrently(
+        concurrently(
             store.spark,
             lambda: _issue(store, drafts.where("hold_reason IS NULL")),
             lambda: store.replace_where(HELD, held, of_client(client_id) & (for_users | for_pools)),
         )
-    return issued
+    return drafts.join(store.last_written(HEADERS), "invoice_key", "left_semi")
 
 
-def _issue(store: Store, invoices: DataFrame) -> DataFrame:
-    headers, *_ = concurrently(
+def _issue(store: Store, invoices: DataFrame) -> None:
+    concurrently(
         store.spark,
         lambda: store.insert(HEADERS, invoicing.invoice_headers(invoices)),
         lambda: store.insert(ITEMS, invoicing.invoice_items(invoices)),
         lambda: store.insert(BASE_AMOUNTS, invoices.select("invoice_key", "period_date", "base_amount")),
     )
-    return invoices.join(headers, "invoice_key", "left_semi")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from meterbook.operators import links, services, teardown
 from meterbook.operators.accounts import all_accounts
-from meterbook.operators.events import EVENT_ORDER
-from meterbook.operators.keyed import last_per_key
+from meterbook.operators.decisions import as_decisions
+from meterbook.operators.events import distinct_events
 from meterbook.operators.notices import TEMPLATES, Template, notices
 from meterbook.operators.provisioning import new_groups, provisioning_rows
-from meterbook.plans.outputs import ACCOUNT_LINKS, SERVICES
+from meterbook.plans.outputs import ACCOUNT_LINKS
+from meterbook.plans.statuses import record_decisions
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -55,7 +56,7 @@ def link_users(tables: Tables, store: Store) -> DataFrame:
         concurrently(
             store.spark,
             lambda: _grant_links(tables, store, linked, rejected, REJECTED_LINKS),
-            lambda: _set_usernames(tables, store, last_per_key(linked, ["service_id"], EVENT_ORDER)),
+            lambda: _set_usernames(tables, store, linked),
         )
     return requests
 
@@ -77,8 +78,8 @@ def _grant_links(tables: Tables, store: Store, granted: DataFrame, refused: Data
 
 
 def _set_usernames(tables: Tables, store: Store, logins: DataFrame) -> None:
-    changes = logins.selectExpr("service_id", "login AS username")
-    store.replace(SERVICES, services.update_services(tables.services, changes))
+    decisions = as_decisions(logins, "login", decided_at="event_time", cause_id="event_id", username="login")
+    record_decisions(tables, store, decisions)
 
 
 def relink_users(tables: Tables, store: Store) -> DataFrame:
@@ -105,22 +106,24 @@ def resolve_suspensions(tables: Tables, store: Store) -> DataFrame:
     """Resolve suspend and unsuspend requests to cloud users, per server, and record the statuses they leave."""
     outcomes = materialize(services.suspension_outcomes(tables.module_events, tables.account_links, tables.services))
     accepted = outcomes.where("outcome = 'accepted'")
-    statuses = last_per_key(accepted, ["service_id"], EVENT_ORDER).selectExpr("service_id", "status_after AS status")
     with store.transaction():
         concurrently(
             store.spark,
             lambda: store.insert(ACCEPTED_ACTIONS, accepted.drop("outcome")),
             lambda: store.insert(UNRESOLVED_ACTIONS, outcomes.where("outcome <> 'accepted'").drop("status_after")),
-            lambda: store.replace(SERVICES, services.update_services(tables.services, statuses)),
+            lambda: record_decisions(tables, store, services.requested_statuses(accepted, "action")),
         )
     return outcomes
 
 
 def merge_service_actions(tables: Tables, store: Store) -> DataFrame:
-    """Write the service table with the status that each service's latest action left."""
-    merged = materialize(services.apply_actions(tables.services, tables.module_events))
-    store.replace(SERVICES, merged.select(tables.services.columns))
-    return merged
+    """Log every suspend, unsuspend and terminate event as a decision, and write the service table.
+
+    Returns the services as these actions alone leave them. The stored table has the other jobs' decisions too.
+    """
+    actions = distinct_events(tables.module_events, services.STATUS_AFTER, "service_id", "kind")
+    record_decisions(tables, store, services.requested_statuses(actions))
+    return services.apply_actions(tables.services, tables.module_events)
 
 
 def checked_teardowns(tables: Tables) -> DataFrame:
@@ -133,12 +136,12 @@ def plan_teardowns(tables: Tables, store: Store) -> DataFrame:
     guarded = materialize(checked_teardowns(tables))
     refused = guarded.where("verdict <> 'allowed'").selectExpr("service_id", "link_id", "verdict AS reason")
     with store.transaction():
-        deletions, _ = concurrently(
+        concurrently(
             store.spark,
             lambda: store.replace(DELETIONS, teardown.teardown_set(guarded, tables.cloud_objects, tables.servers)),
             lambda: store.replace(REFUSED_TEARDOWNS, refused),
         )
-    return deletions
+    return store.last_written(DELETIONS)
 
 
 def queue_notices(tables: Tables, store: Store, templates: Mapping[str, Template] = TEMPLATES) -> DataFrame:

@@ -1,9 +1,18 @@
-"""New versions of input tables, which several jobs write. ``Tables.updated_from`` reads them back."""
+"""Tables that several jobs share. The first five are new versions of inputs, which ``Tables.updated_from`` reads."""
 
-from meterbook.sources.store import STATE_BUCKETS, Output
+from meterbook.sources.store import Output
+from meterbook.sources.tables import USAGE_PARTITION
 
-SERVICES = Output("services", key=["service_id"], buckets=STATE_BUCKETS)
+SERVICES = Output("services", key=["service_id"])
 ACCOUNT_LINKS = Output("account_links")
 PRODUCTS = Output("products")
 INVOICES = Output("invoices")
 INVOICE_ITEMS = Output("invoice_items")
+
+DAMAGED_LINES = Output("damaged_lines", key=["feed", "line_sha256"])
+HOUR_SUMS, DAY_SUMS = (
+    Output(f"usage_{grain}_sums", ["period_start", "server_id", "cloud_user_id", "vm_id", "vdc_id"], USAGE_PARTITION)
+    for grain in ("hour", "day")
+)
+# The note with the latest stored_at that those sums include, in microseconds.
+SUMMED_UNTIL = "usage summed until"

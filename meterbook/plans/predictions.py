@@ -24,7 +24,8 @@ def forecast_week(tables: Tables, store: Store, week_start: datetime, lag_weeks:
     weekly = forecast.weekly_costs(tables, week_start, lag_weeks)
     with store.transaction():
         forecast.fit_forecast(weekly, store)
-        return store.replace(SPEND_FORECASTS, forecast.forecast_spend(weekly, store))
+        store.replace(SPEND_FORECASTS, forecast.forecast_spend(weekly, store))
+    return store.last_written(SPEND_FORECASTS)
 
 
 def rate_invoices(tables: Tables, store: Store, due_before: date, first_day: date, last_day: date) -> DataFrame:
@@ -36,7 +37,8 @@ def rate_invoices(tables: Tables, store: Store, due_before: date, first_day: dat
     with store.transaction():
         payment_risk.fit_payment_risk(invoices, store, due_before)
         scored = payment_risk.score_payment_risk(invoices.where(F.col("due_date").between(first_day, last_day)), store)
-        return store.replace(PAYMENT_RISKS, scored.select("invoice_id", "is_late", "risk"))
+        store.replace(PAYMENT_RISKS, scored.select("invoice_id", "is_late", "risk"))
+    return store.last_written(PAYMENT_RISKS)
 
 
 def segment_usage(tables: Tables, store: Store) -> DataFrame:
@@ -50,4 +52,5 @@ def score_anomalies(tables: Tables, store: Store, span: Span, history_weeks: int
     is_history = F.col("window_start") < F.lit(span.start)
     with store.transaction():
         anomalies.fit_usage_norms(hours.where(is_history), store)
-        return store.replace(ANOMALY_SCORES, anomalies.score_hours(hours.where(~is_history), store))
+        store.replace(ANOMALY_SCORES, anomalies.score_hours(hours.where(~is_history), store))
+    return store.last_written(ANOMALY_SCORES)

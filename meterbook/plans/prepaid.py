@@ -1,32 +1,29 @@
 """The hourly prepaid run, the backfill of late usage, and the checkpoints of fetched hours."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.money import BALANCE
 from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, closed_until, utc
 from meterbook.operators import prepaid
 from meterbook.operators.accounts import billable_accounts, of_client, with_client
+from meterbook.operators.credit import charge_entries
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, FETCH_KEY
 from meterbook.operators.usage import with_holder
-from meterbook.plans.statuses import set_statuses
+from meterbook.plans.credit import CREDIT_ENTRIES, SUSPENSIONS, book, ledger_in, write_ledger
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
-LEDGER = Output("ledger", key=ACCOUNT_WINDOW, split_by="window_date")
-CREDIT_ENTRIES = Output("credit_entries")
-CLIENT_CREDIT = Output("client_credit")
-SUSPENSIONS = Output("credit_suspensions")
 CHECKPOINTS = Output("checkpoints", key=["link_id"])
 FETCH_CHECKPOINTS = Output("fetch_checkpoints", key=FETCH_KEY)
 UNRATED = Output("unrated_accounts")
 
-NO_SPENDING = f"client_id BIGINT, spent {BALANCE}"
+# The note with the time of the latest run that reread the ledger from all records, whenever they were stored.
+_REREAD_AT = "ledger reread at"
 _NO_CHECKPOINTS = """link_id BIGINT, server_id BIGINT, cloud_user_id BIGINT, last_check TIMESTAMP,
     holder STRUCT<holder_id BIGINT, server_id BIGINT, is_single BOOLEAN>, paying_since TIMESTAMP"""
 
@@ -62,7 +59,9 @@ def meter_prepaid(
     run_at = utc(run_at)
 
     def costs_of(due: DataFrame, span: Span, typical: datetime) -> DataFrame:
-        visible = tables.usage_records.where(F.col("stored_at") <= F.lit(run_at))
+        # Repeated after a backfill, a run must not take back the late records that it has charged since.
+        is_repeat = run_at.isoformat() <= (store.note(_REREAD_AT) or "")
+        visible = tables.usage_records.where(F.lit(is_repeat) | (F.col("stored_at") <= F.lit(run_at)))
         return prepaid.metered_costs(due, visible, tables.cloud_objects, span, typical)
 
     accounts = prepaid_accounts(tables, client_id)
@@ -71,7 +70,8 @@ def meter_prepaid(
     with store.transaction():
         accounts = _resumed(accounts, store, prepaid.first_window(run_at, since))
         accounts = accounts.withColumn("read_until", F.lit(closed_until(run_at)))
-        return _meter(tables, store, accounts, costs_of, run_at, client_id, terminate_after_days)
+        _meter(tables, store, accounts, costs_of, run_at, client_id, terminate_after_days)
+    return _last_entries(store)
 
 
 def meter_fetched_hours(
@@ -93,7 +93,8 @@ def meter_fetched_hours(
     with store.transaction():
         accounts = _resumed(prepaid_accounts(tables, client_id).where("is_single"), store, prepaid.first_window(run_at))
         progress = prepaid.fetch_progress(materialize(accounts), tables.api_replies, run_at)
-        return _meter(tables, store, progress, costs_of, utc(run_at), client_id, terminate_after_days)
+        _meter(tables, store, progress, costs_of, utc(run_at), client_id, terminate_after_days)
+    return _last_entries(store)
 
 
 def backfill_ledger(
@@ -102,16 +103,28 @@ def backfill_ledger(
     """Correct ledger and credit for usage that arrived too late. Returns one credit entry per correction.
 
     Recomputes, from all records, the windows that start in the clock hours from ``since`` up to ``till``
-    (UTC). An hour that is not in the ledger counts as never charged. Checkpoints stay where they are, and
-    nothing is suspended until the next charge.
+    (UTC). An hour that is not in the ledger counts as never charged. Checkpoints stay where they are. A correction
+    that leaves no credit suspends its service like any other charge.
     """
     span = Span(at_minute(since, WINDOW_MINUTE), min(at_minute(till, WINDOW_MINUTE), closed_until(run_at)))
-    accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL").withColumn("read_until", F.lit(span.end))
     with store.transaction():
-        accounts = materialize(_resumed(accounts, store, F.lit(span.start)))
-        costs = prepaid.metered_costs(accounts, tables.usage_records, tables.cloud_objects, span, span.start)
-        entries = _charge(tables, store, accounts, costs, span, utc(run_at))
-    return entries.withColumn("change_kind", prepaid.change_kind())
+        accounts, changes = reread_windows(tables, store, span, run_at, client_id)
+        _charge(tables, store, accounts, changes, "backfill", utc(run_at))
+    return _last_entries(store).withColumn("change_kind", prepaid.change_kind())
+
+
+def reread_windows(
+    tables: Tables, store: Store, span: Span, run_at: datetime, client_id: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rated accounts, and the ``ledger_changes`` that all their records in the span call for, both stored.
+
+    Call it in the transaction that books those changes.
+    """
+    store.set_note(_REREAD_AT, max(utc(run_at).isoformat(), store.note(_REREAD_AT) or ""))
+    accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL").withColumn("read_until", F.lit(span.end))
+    accounts = materialize(_resumed(accounts, store, F.lit(span.start)))
+    costs = prepaid.metered_costs(accounts, tables.usage_records, tables.cloud_objects, span, span.start)
+    return accounts, materialize(prepaid.ledger_changes(accounts, costs, ledger_in(store, span)))
 
 
 def advance_fetch_checkpoints(tables: Tables, store: Store, run_at: datetime) -> DataFrame:
@@ -163,57 +176,36 @@ def _meter(
     accounts = materialize(accounts)
     due = accounts.where("rate IS NOT NULL AND first_window < read_until")
     span, typical = prepaid.due_span(due)
-    entries = _charge(tables, store, due, costs_of(due, span, typical), span, run_at)
+    changes = materialize(prepaid.ledger_changes(due, costs_of(due, span, typical), ledger_in(store, span)))
     unrated = accounts.where("rate IS NULL").select(ACCOUNT_COLUMNS)
-    exhausted, _ = concurrently(
+    concurrently(
         store.spark,
-        lambda: _suspend(tables, store, entries, run_at, terminate_after_days),
+        lambda: _charge(tables, store, due, changes, "metering", run_at, terminate_after_days),
         lambda: store.replace_where(UNRATED, unrated, of_client(client_id)),
     )
     reached = "greatest(last_check, read_until) AS last_check"
-    store.upsert(CHECKPOINTS, due.selectExpr("link_id", *FETCH_KEY, reached, "holder", "paying_since"))
-    flags = exhausted.selectExpr(*ACCOUNT_WINDOW, "true AS suspends")
-    return entries.join(flags, ACCOUNT_WINDOW, "left").fillna(False, ["suspends"])
+    store.replace_keys(CHECKPOINTS, due.selectExpr("link_id", *FETCH_KEY, reached, "holder", "paying_since"))
 
 
 def _charge(
-    tables: Tables, store: Store, accounts: DataFrame, costs: DataFrame, span: Span, run_at: datetime
-) -> DataFrame:
-    """Bring the ledger in line with the accounts' costs over the span, and debit the differences."""
-    in_span = F.col(LEDGER.split_by).between(span.start.date(), span.end.date())
-    ledger = store.read(LEDGER).where(in_span) if store.has(LEDGER) else None
-    spending = store.read(CLIENT_CREDIT, if_missing=NO_SPENDING)
-    clients = tables.billing_clients
-    changes = materialize(prepaid.ledger_changes(accounts, costs, ledger))
-
-    def write_ledger() -> None:
-        # New hours are only appended, so a correction rewrites the last run's rows rather than the day's.
-        if ledger is not None:
-            corrected = prepaid.ledger_rows(changes.where("ledger_cost <> 0"))
-            store.amend(LEDGER, corrected.where("cost <> 0"), corrected.select(LEDGER.locator))
-        store.append(LEDGER, prepaid.ledger_rows(changes.where("ledger_cost = 0")))
-
-    def write_entries() -> DataFrame:
-        entries = prepaid.running_balance(changes, prepaid.opening_credit(clients, spending))
-        texts = {"description": prepaid.entry_description(run_at), "billed_at": F.lit(run_at)}
-        return store.append(CREDIT_ENTRIES, entries.withColumns(texts))
-
-    entries, *_ = concurrently(
+    tables: Tables,
+    store: Store,
+    accounts: DataFrame,
+    changes: DataFrame,
+    kind: str,
+    run_at: datetime,
+    terminate_after_days: int | None = None,
+) -> None:
+    """Enter the changes in the ledger, and book their amounts."""
+    entries = charge_entries(changes, kind, F.lit(run_at))
+    concurrently(
         store.spark,
-        write_entries,
-        write_ledger,
-        lambda: store.replace(CLIENT_CREDIT, prepaid.closing_credit(clients, spending, accounts, changes)),
+        lambda: book(tables, store, entries, accounts, terminate_after_days=terminate_after_days),
+        lambda: write_ledger(store, changes),
     )
-    return entries
 
 
-def _suspend(
-    tables: Tables, store: Store, entries: DataFrame, run_at: datetime, terminate_after_days: int | None
-) -> DataFrame:
-    falls_due = None if terminate_after_days is None else run_at.date() + timedelta(days=terminate_after_days)
-    details = {"suspended_at": F.lit(run_at), "next_due_date": F.lit(falls_due).cast("date")}
-    exhausted = store.append(SUSPENSIONS, prepaid.credit_exhaustion(entries).withColumns(details))
-    if not exhausted.isEmpty():
-        changes = exhausted.selectExpr("service_id", "'Suspended' AS status", "string(next_due_date) AS next_due_date")
-        set_statuses(tables, store, changes)
-    return exhausted
+def _last_entries(store: Store) -> DataFrame:
+    """The entries of the run that just ended, of which ``suspends`` marks those that used up a client's credit."""
+    flags = store.last_written(SUSPENSIONS).selectExpr(*ACCOUNT_WINDOW, "true AS suspends")
+    return store.last_written(CREDIT_ENTRIES).join(flags, ACCOUNT_WINDOW, "left").fillna(False, ["suspends"])

@@ -1,6 +1,6 @@
 """Jobs on issued invoices: payments, the daily collections run and their bookkeeping."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.periods import local_date, utc
+from meterbook.functions.times import just_after
 from meterbook.operators import dunning, receivables
+from meterbook.operators.decisions import as_decisions
 from meterbook.operators.events import of_kind
+from meterbook.operators.services import update_services
 from meterbook.plans.outputs import INVOICE_ITEMS
-from meterbook.plans.statuses import set_statuses, with_pending_stops
+from meterbook.plans.statuses import DECISIONS, pending_stops, record_decisions
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -27,42 +30,66 @@ OPEN_BASE_AMOUNTS = Output("open_base_amounts")
 
 
 def post_payments(
-    tables: Tables, store: Store, run_at: datetime, announced: DataFrame, write_statuses: Callable[[DataFrame], None]
+    tables: Tables,
+    store: Store,
+    run_at: datetime,
+    announced: DataFrame,
+    record: Callable[[DataFrame], None],
+    lift_pending: bool = True,
+    history: Mapping[str, DataFrame] = {},
 ) -> DataFrame:
-    """Post the payment of each ``announced`` invoice_id once, and reinstate the services that owe nothing more.
+    """Post each ``announced`` payment (invoice_id, event_time) once, and ``record`` which services that reinstates.
 
     A settled debt can lift a suspension only when it is first seen, be that at its payment or when the last other
     invoice is cancelled. So an old payment never lifts a later suspension. Returns the outcome for every announced
-    invoice, also for those that an earlier run handled.
+    invoice, also for those that an earlier run handled. ``history`` may have, by name, the parts of this job's tables
+    and of the decision log that concern these invoices, which spares scanning them.
     """
-    outcomes = materialize(receivables.payment_outcomes(with_pending_stops(tables, store), announced))
+    paid_at = announced.groupBy("invoice_id").agg(F.min("event_time").alias("event_time"))
+    stops = None
+    if lift_pending and store.has(DECISIONS):
+        stops = materialize(pending_stops(tables, store, history.get(DECISIONS.name)))
+        tables = tables.replace(services=update_services(tables.services, stops.select("service_id", "status")))
+    outcomes = materialize(receivables.payment_outcomes(tables, announced))
     stamped = outcomes.withColumn("handled_at", F.lit(utc(run_at)))
 
+    def insert(table: Output, rows: DataFrame) -> DataFrame:
+        return store.insert(table, rows, among=history.get(table.name))
+
     def reinstate() -> None:
         settled = stamped.where("settled_up_to IS NOT NULL").select(*SETTLEMENTS.key, "reinstate", "handled_at")
-        lifting = store.insert(SETTLEMENTS, settled.distinct()).where("reinstate").drop("reinstate")
+        lifting = insert(SETTLEMENTS, settled.distinct()).where("reinstate").drop("reinstate")
+        causes = outcomes.join(lifting, "service_id", "left_semi").join(paid_at, "invoice_id")
+        # A payment is dated by its event, but never before the suspension that it is meant to lift.
+        time = F.greatest("event_time", F.lit(tables.exported_at if lift_pending else None))
+        if stops is not None:
+            causes, time = causes.join(stops, "service_id", "left"), F.greatest(time, just_after("stopped_at"))
+        lifts = as_decisions(causes, "payment", decided_at=time, cause_id="invoice_id", status=F.lit("Active"))
         concurrently(
             store.spark,
             lambda: store.append(REINSTATEMENTS, lifting.withColumn("action", F.lit("unsuspend"))),
-            lambda: write_statuses(lifting.selectExpr("service_id", "'Active' AS status")),
+            lambda: record(lifts),
         )
 
     with store.transaction():
         # A posted invoice loses its base amount once the cloud accepts it, which is no error.
-        missing = store.absent(POSTINGS, stamped.where("outcome <> 'forward'"))
+        missing = store.absent(POSTINGS, stamped.where("outcome <> 'forward'"), among=history.get(POSTINGS.name))
         concurrently(
             store.spark,
-            lambda: store.insert(POSTINGS, stamped.where("outcome = 'forward'")),
-            lambda: store.insert(PAYMENT_ERRORS, missing),
+            lambda: insert(POSTINGS, stamped.where("outcome = 'forward'")),
+            lambda: insert(PAYMENT_ERRORS, missing),
             reinstate,
         )
     return outcomes.drop("settled_up_to")
 
 
-def handle_paid_invoices(tables: Tables, store: Store, run_at: datetime) -> DataFrame:
-    """Forward every paid invoice's base amount to the cloud, and reinstate services that owe nothing more."""
+def handle_paid_invoices(tables: Tables, store: Store, run_at: datetime, lift_pending: bool = True) -> DataFrame:
+    """Forward every paid invoice's base amount to the cloud, and reinstate services that owe nothing more.
+
+    With ``lift_pending``, that includes services whose suspension the export does not show yet.
+    """
     announced = of_kind(tables.module_events, "invoice_paid")
-    return post_payments(tables, store, run_at, announced, partial(set_statuses, tables, store))
+    return post_payments(tables, store, run_at, announced, partial(record_decisions, tables, store), lift_pending)
 
 
 def handled_payments(store: Store) -> DataFrame:
@@ -96,17 +123,15 @@ def run_collections(
     )
     with store.transaction():
         new = store.insert(COLLECTION_ACTIONS, decided.withColumn("run_date", F.lit(today)))
-        actions = collected_on(store, today)
-        is_ended = F.bool_or(F.col("action") != "suspend")
-        acted_on = actions.join(new, "service_id", "left_semi").groupBy("service_id")
-        changes = acted_on.agg(F.when(is_ended, "Terminated").otherwise("Suspended").alias("status"))
-        counts = dunning.action_counts(actions).withColumn("run_date", F.lit(today))
+        acted_on = new.select("service_id", "final_status").distinct()
+        changes = as_decisions(acted_on, "collections", decided_at=F.lit(utc(run_at)), status="final_status")
+        counts = dunning.action_counts(collected_on(store, today)).withColumn("run_date", F.lit(today))
         concurrently(
             store.spark,
-            lambda: set_statuses(tables, store, changes),
+            lambda: record_decisions(tables, store, changes),
             lambda: store.upsert(COLLECTION_COUNTS, counts),
         )
-    return actions
+    return collected_on(store, today)
 
 
 def collected_on(store: Store, day: date) -> DataFrame:

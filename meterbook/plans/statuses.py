@@ -1,91 +1,128 @@
-"""Writing the statuses that metering, payments and collections decide to the store's service table.
+"""The one log that every job enters its decisions on services in, and the service table that follows from it.
 
-The billing system's export shows a decision only some time later. Until then the decision is *pending*, and is
-laid over every export that still has the service as it was. So a rerun at any time undoes nothing, the latest
-decision wins, and whatever the billing system has since done to the service stands.
+The billing system's export shows a decision only some time later. So the store's ``services`` is always the export
+with the *open* decisions on top: those taken since ``Tables.exported_at``. No job can erase another's decision, the
+order in which jobs run does not matter, and a rerun finds its decisions already there.
+
+An export without a time is compared instead. A service's decisions stay open as long as it shows that service as it was
+when they were taken. Once it shows anything else they are *overtaken*, and what the billing system does next stands.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.keyed import only
+from meterbook.functions.times import utc_date
+from meterbook.operators.decisions import DECISION_KEY, DECISION_TYPES, decided_values, with_states
+from meterbook.operators.keyed import lookup, only
 from meterbook.operators.services import update_services
 from meterbook.plans.outputs import SERVICES
-from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
-from meterbook.sources.store import STATE_BUCKETS, Output, Store
+from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
-PENDING = Output("pending_statuses", key=["service_id"], buckets=STATE_BUCKETS)
+DECISIONS = Output("service_decisions", key=DECISION_KEY, split_by="decided_in")
+OVERTAKEN = Output("overtaken_decisions", key=DECISION_KEY)
 
-_DECIDED = ["status", "next_due_date"]
-_NO_PENDING = """service_id BIGINT, status STRING, next_due_date STRING,
-    exported STRUCT<status STRING, next_due_date STRING>"""
+# ``shown`` is what the export had, when a decision was taken, in the columns that its kind of decision sets.
+_LOG_TYPES = ", ".join([*map(" ".join, DECISION_TYPES.items()), "shown array<string>", "decided_in date"])
+_IS_LOGIN = "source = 'login' AS is_login"
+_KIND = ["service_id", "is_login"]
 
 
-def set_statuses(tables: Tables, store: Store, changes: DataFrame | None = None) -> None:
-    """Write the whole service table with what is pending and with ``changes``.
+def record_decisions(tables: Tables, store: Store, decisions: DataFrame | None = None) -> None:
+    """Log those of the ``as_decisions`` that are new and name a known service, and write the whole service table."""
+    with store.transaction():
+        store.replace(SERVICES, _logged_and_applied(tables, store, decisions, None))
 
-    Those have one row per service_id, with its status and perhaps a next_due_date.
-    """
-    services = tables.services
+
+def record_few_decisions(tables: Tables, store: Store, decisions: DataFrame) -> None:
+    """``record_decisions`` for a stream's batch, which writes only the services that it decides on."""
     with store.transaction():
-        pending = store.read(PENDING, if_missing=_NO_PENDING)
-        changes = pending.limit(0).drop("exported") if changes is None else changes
-        if store.is_source_of(services):
-            # The store's own version has all that is pending, and says nothing about the billing system.
-            concurrently(
-                store.spark,
-                lambda: store.replace(PENDING, _overruled(pending, changes, services)),
-                lambda: store.replace(SERVICES, update_services(services, changes)),
-            )
-        else:
-            pending = store.replace(PENDING, _overruled(_in_force(pending, services), changes, services))
-            store.replace(SERVICES, update_services(services, pending.drop("exported")))
-
-
-def amend_statuses(tables: Tables, store: Store, changes: DataFrame) -> None:
-    """``set_statuses`` for a stream's batch, which rewrites only the buckets of its stored ``changes``."""
-    if not store.has(SERVICES):
-        set_statuses(tables, store, changes)
-    elif not changes.isEmpty():
-        pending, exported, stored = (
-            only(rows, changes, ["service_id"])
-            for rows in (store.read(PENDING, if_missing=_NO_PENDING), tables.services, store.read(SERVICES))
-        )
-        concurrently(
-            store.spark,
-            lambda: store.upsert(PENDING, materialize(_overruled(pending, changes, exported))),
-            lambda: store.upsert(SERVICES, materialize(update_services(_latest(stored, exported), changes))),
-        )
+        if not store.has(SERVICES):
+            record_decisions(tables, store, decisions)
+        elif not (decisions := materialize(decisions)).isEmpty():
+            concerned = materialize(only(tables.services, decisions, ["service_id"]))
+            store.upsert(SERVICES, _logged_and_applied(tables, store, decisions, concerned))
+
+
+def refresh_services(tables: Tables, store: Store) -> DataFrame:
+    """Write the service table anew from an export and the decisions that it does not show yet."""
+    record_decisions(tables, store)
+    return store.read(SERVICES)
+
+
+def decision_history(tables: Tables, store: Store) -> DataFrame:
+    """Every logged decision on a status, numbered per service, and whether it applies on top of this export."""
+    log = store.read(DECISIONS, if_missing=_LOG_TYPES).where("source <> 'login'")
+    still_open = _open(tables, store, log).select(F.struct(*DECISION_KEY).alias("open"))
+    marked = materialize(log.join(still_open, F.struct(*DECISION_KEY) == F.col("open"), "left"))
+    return with_states(marked, F.isnull("open")).select(
+        "service_id", "decision_no", "decided_at", "source", "cause_id", "status", "state"
+    )
+
+
+def pending_stops(tables: Tables, store: Store, log: DataFrame | None = None) -> DataFrame:
+    """The services that open decisions have stopped, and when. ``status`` is null if the export has moved on.
+
+    ``log`` may be the part of the stored one that concerns the services in ``tables``.
+    """
+    log = store.read(DECISIONS, if_missing=_LOG_TYPES) if log is None else log
+    on_status = _open(tables, store, log).where("source <> 'login'")
+    latest = on_status.groupBy("service_id").agg(F.max("decided_at").alias("stopped_at"), F.max("shown").alias("shown"))
+    is_pending = F.lit(tables.exported_at is not None) | (F.col("shown") == F.col("now"))
+    return (
+        decided_values(on_status)
+        .where("status <> 'Active'")
+        .join(latest, "service_id")
+        .join(_exported(tables.services).where("NOT is_login"), "service_id")
+        .select("service_id", F.when(is_pending, F.col("status")).alias("status"), "stopped_at")
+    )
 
 
-def with_pending_stops(tables: Tables, store: Store) -> Tables:
-    """The tables, with the suspensions and terminations that the export does not show yet."""
-    if not store.has(PENDING) or store.is_source_of(tables.services):
-        return tables
-    stops = _in_force(store.read(PENDING).where("status <> 'Active'"), tables.services)
-    return tables.replace(services=update_services(tables.services, stops.drop("exported")))
+def _logged_and_applied(
+    tables: Tables, store: Store, decisions: DataFrame | None, concerned: DataFrame | None
+) -> DataFrame:
+    """Bring the log up to date for the ``concerned`` services, or all, and return them with their decided values."""
+    services = tables.services if concerned is None else concerned
 
+    def still_open() -> DataFrame:
+        log = store.read(DECISIONS, if_missing=_LOG_TYPES)
+        return _open(tables, store, log if concerned is None else only(log, concerned, ["service_id"]))
 
-def _in_force(pending: DataFrame, services: DataFrame) -> DataFrame:
-    return pending.join(_exported(services), ["service_id", "exported"], "left_semi")
+    if store.has(DECISIONS) and tables.exported_at is None and not store.is_source_of(tables.services):
+        compared = still_open().selectExpr("*", _IS_LOGIN).join(_exported(services), _KIND)
+        store.append(OVERTAKEN, compared.where("shown <> now").select(DECISION_KEY))
+    if decisions is not None:
+        store.insert(DECISIONS, _as_logged(decisions, still_open() if store.has(DECISIONS) else None, services))
+    return update_services(services, decided_values(still_open()))
 
 
-def _latest(stored: DataFrame, exported: DataFrame) -> DataFrame:
-    return stored.unionByName(exported.join(stored, "service_id", "left_anti"))
+def _open(tables: Tables, store: Store, log: DataFrame) -> DataFrame:
+    if (taken := tables.exported_at) is not None:
+        log = log.where((F.col("decided_in") >= _month(F.lit(taken))) & (F.col("decided_at") >= F.lit(taken)))
+    return store.absent(OVERTAKEN, log)
 
 
 def _exported(services: DataFrame) -> DataFrame:
-    return services.select("service_id", F.struct(*_DECIDED).alias("exported"))
+    both = "stack(2, false, array(status, next_due_date), true, array(username)) AS (is_login, now)"
+    return services.selectExpr("service_id", both)
 
 
-def _overruled(pending: DataFrame, changes: DataFrame, services: DataFrame) -> DataFrame:
-    """Pending rows with the changes on top, of which none undoes a termination, and the export from before them."""
-    newer = changes.join(_exported(services), "service_id").withColumn("is_new", F.lit(True))
-    both = pending.withColumn("is_new", F.lit(False)).unionByName(newer, allowMissingColumns=True)
-    return both.groupBy("service_id").agg(
-        F.expr("max_by(status, (status = 'Terminated', is_new)) AS status"),
-        F.expr("max_by(next_due_date, (next_due_date IS NOT NULL, is_new)) AS next_due_date"),
-        F.expr("min_by(exported, is_new) AS exported"),
-    )
+def _as_logged(decisions: DataFrame, earlier: DataFrame | None, services: DataFrame) -> DataFrame:
+    """Decisions with what the export has ``shown``, and no revision dated before one that it revises.
+
+    ``services`` may be the store's own version. Where that differs from the export, the ``earlier`` open decisions
+    still know what the export showed.
+    """
+    logged = decisions.selectExpr("*", _IS_LOGIN).join(_exported(services), _KIND)
+    if earlier is not None:
+        summary = earlier.groupBy("service_id", F.expr(_IS_LOGIN)).agg(
+            F.max("shown").alias("shown"), F.expr("max(decided_at) FILTER (WHERE revision IS NOT NULL) AS revised_at")
+        )
+        time = F.expr("if(revision IS NULL, decided_at, greatest(decided_at, revised_at))")
+        logged = lookup(logged, summary, _KIND).withColumns({"now": F.coalesce("shown", "now"), "decided_at": time})
+    return logged.select(*DECISION_TYPES, F.col("now").alias("shown"), _month(F.col("decided_at")).alias("decided_in"))
+
+
+def _month(time: Column) -> Column:
+    return F.trunc(utc_date(time), "month")

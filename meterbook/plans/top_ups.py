@@ -1,52 +1,71 @@
-"""Prepaid books in which a client's payments bring its suspended services back."""
+"""Top-ups: a client's payments into its credit, which bring back the services that had run out."""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.money import BALANCE
-from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute
-from meterbook.operators import prepaid, usage
-from meterbook.operators.top_ups import ENTRY_ORDER, credit_holds, timeline_entries
-from meterbook.plans.prepaid import NO_SPENDING, prepaid_accounts
-from meterbook.plans.statuses import set_statuses
+from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, utc
+from meterbook.operators.credit import charge_entries, top_up_entries
+from meterbook.plans.credit import HOLDS, book, credit_statement, write_ledger
+from meterbook.plans.prepaid import backfill_ledger, meter_prepaid, reread_windows
 from meterbook.session import concurrently
-from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
-ENTRIES = Output("timeline_entries", key=["is_charge", "entry_id", "booked_at"], split_by="entry_date")
-CLOSING_CREDIT = Output("timeline_credit")
-HOLDS = Output("credit_holds", key=["service_id", "suspended_at"])
-ACTIONS = Output("credit_actions", key=["service_id", "action", "acted_at"])
+TOP_UPS = Output("booked_top_ups", key=["top_up_id"])
+
+
+def credit_top_ups(tables: Tables, store: Store, top_ups: DataFrame, run_at: datetime | None = None) -> DataFrame:
+    """Credit the top-ups paid by the run's time, and reinstate the services of clients that have credit again.
 
-_NO_HOLDS = f"service_id BIGINT, client_id BIGINT, suspended_at TIMESTAMP, balance {BALANCE}, reinstated_at TIMESTAMP"
+    ``top_ups`` has top_up_id, client_id, paid_at and amount. Each id is booked once. Returns those booked now.
+    """
+    paid = top_up_entries(top_ups)
+    if run_at is not None:
+        paid = paid.where(F.col("booked_at") <= F.lit(utc(run_at)))
+    with store.transaction():
+        if not (new := store.insert(TOP_UPS, paid)).isEmpty():
+            book(tables, store, new, new, has_top_ups=True)
+    return store.last_written(TOP_UPS)
 
 
 def book_top_ups(tables: Tables, store: Store, span: Span, top_ups: DataFrame) -> DataFrame:
-    """Book top-ups between the hourly charges, suspend services that run out and reinstate them when paid for.
+    """Book a past period in one go, with top-ups between the hourly charges, each at its own time.
 
-    Covers the windows that start in the clock hours of ``span``, and all ``top_ups`` (top_up_id, client_id, paid_at,
-    amount). Each is booked once, and a later run goes on from the balances and suspensions that the last one left.
-    Returns the suspensions that were open before this run or during it.
+    Covers the windows that start in the clock hours of ``span``, and all ``top_ups``. A window that has been charged
+    before is charged for the difference, as after a late record. Returns all suspensions for lack of credit so far,
+    each with the top-up that ended it, if any.
     """
     windows = Span(at_minute(span.start, WINDOW_MINUTE), at_minute(span.end, WINDOW_MINUTE))
-    accounts, clients = materialize(prepaid_accounts(tables).where("rate IS NOT NULL")), tables.billing_clients
-    costs = usage.hourly_usage(accounts, usage.metered_in(tables.usage_records, windows), tables.cloud_objects)
     with store.transaction():
-        spending = store.read(CLOSING_CREDIT, if_missing=NO_SPENDING)
-        new = store.absent(ENTRIES, materialize(timeline_entries(costs, top_ups)))
-        opening = prepaid.opening_credit(clients, spending)
-        entries = store.append(ENTRIES, prepaid.running_balance(new, opening, ENTRY_ORDER))
-        holds = materialize(credit_holds(entries, store.read(HOLDS, _NO_HOLDS).where("reinstated_at IS NULL")))
-        actions = holds.selectExpr(
-            "service_id", "stack(2, 'suspend', suspended_at, 'unsuspend', reinstated_at) AS (action, acted_at)"
+        (accounts, changes), paid = concurrently(
+            store.spark,
+            lambda: reread_windows(tables, store, windows, windows.end),
+            lambda: store.insert(TOP_UPS, top_up_entries(top_ups)),
         )
-        status = F.expr("if(any(reinstated_at IS NULL), 'Suspended', 'Active') AS status")
+        entries = charge_entries(changes, "metering").unionByName(paid)
         concurrently(
             store.spark,
-            lambda: store.replace(CLOSING_CREDIT, prepaid.closing_credit(clients, spending, accounts, entries)),
-            lambda: store.upsert(HOLDS, holds),
-            lambda: store.insert(ACTIONS, actions.dropna()),
-            lambda: set_statuses(tables, store, holds.groupBy("service_id").agg(status)),
+            lambda: book(tables, store, entries, accounts, has_top_ups=True),
+            lambda: write_ledger(store, changes),
         )
-    return holds
+    return store.read(HOLDS)
+
+
+def catch_up_credit(
+    tables: Tables, store: Store, top_ups: DataFrame, metering_times: Sequence[datetime], run_at: datetime, span: Span
+) -> DataFrame:
+    """Meter at each of several times and backfill the span at the run's time, crediting top-ups in between.
+
+    Each step is a run of its own that starts from the store alone, so any of them can be repeated. Top-ups that were
+    paid after the backfill are credited last. Returns the ``credit_statement``.
+    """
+    for metered_at in sorted(map(utc, metering_times)):
+        credit_top_ups(tables, store, top_ups, metered_at)
+        meter_prepaid(tables, store, metered_at, use_link_checkpoints=False)
+    credit_top_ups(tables, store, top_ups, run_at)
+    backfill_ledger(tables, store, run_at, span.start, span.end)
+    credit_top_ups(tables, store, top_ups)
+    return credit_statement(store)

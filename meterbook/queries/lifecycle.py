@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
+from meterbook.functions.periods import utc
 from meterbook.operators import teardown
 from meterbook.operators.link_replay import replay_links
 from meterbook.operators.links import LINK_COLUMNS, shown_only_for
 from meterbook.operators.provisioning import USER_VALUES, new_groups
 from meterbook.operators.services import status_periods
 from meterbook.plans import lifecycle
+from meterbook.plans.day_close import decide_on_export
+from meterbook.queries.calendar import CLOSING_TIME, METERING_TIME
 
 
 def account_provisioning(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +84,9 @@ def teardown_errors(spark: SparkSession, folder: str) -> DataFrame:
 def customer_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The notice that each successful account action owes its customer."""
     return lifecycle.queue_notices(Tables(spark, folder), Store.temporary(spark))
+
+
+def service_decision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decision of requests, metering, payments and collections, and whether it applies to January 25's export."""
+    tables = Tables(spark, folder, exported_at=utc("2024-01-25"))
+    return decide_on_export(tables, Store.temporary(spark), CLOSING_TIME, metered_at=METERING_TIME)

@@ -6,6 +6,7 @@ from meterbook import Store, Tables
 from meterbook.functions.periods import utc
 from meterbook.operators.prepaid import charges_by_run
 from meterbook.plans import prepaid as jobs
+from meterbook.plans.credit import CREDIT_ENTRIES, LEDGER
 from meterbook.queries.calendar import METERED_WINDOWS, METERING_TIME
 from meterbook.reports.spending import credit_runway
 
@@ -28,7 +29,7 @@ def prepaid_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     runs = {"first_charge": utc("2024-01-17 12:30"), "second_charge": METERING_TIME}
     for run_at in runs.values():
         jobs.meter_prepaid(tables, Store(spark, store.root), run_at, use_link_checkpoints=False)
-    return charges_by_run(store.read(jobs.CREDIT_ENTRIES), store.read(jobs.LEDGER), runs)
+    return charges_by_run(store.read(CREDIT_ENTRIES), store.read(LEDGER), runs)
 
 
 def pending_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
+from meterbook.functions.times import within
+from meterbook.operators.keyed import first_per_key
+from meterbook.operators.prepaid import ACCOUNT_COLUMNS
+from meterbook.plans.credit import LEDGER, SUSPENSIONS
+from meterbook.plans.prepaid import backfill_ledger
 from meterbook.plans.receivables import handled_payments
-from meterbook.queries.calendar import METERED_WINDOWS
+from meterbook.queries.calendar import METERED_WINDOWS, METERING_TIME
 from meterbook.streaming import alerts, credit, events, metering
 
 
@@ -20,7 +25,16 @@ def stream_credit_suspensions(spark: SparkSession, folder: str) -> DataFrame:
     """For each prepaid service that ran out, the first charge that left its client without credit."""
     tables, store = Tables(spark, folder), Store.temporary(spark)
     credit.debit_credit(tables.stream("usage_records"), tables, store, METERED_WINDOWS.start).awaitTermination()
-    return store.read(credit.SUSPENSIONS)
+    firsts = first_per_key(store.read(SUSPENSIONS), ["service_id"], ["entry_no"])
+    return firsts.select(*ACCOUNT_COLUMNS, "window_start", "balance", "suspended_at")
+
+
+def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """January's prepaid ledger, after each hour was debited as it closed and a backfill added what that left out."""
+    tables, store, span = Tables(spark, folder), Store.temporary(spark), METERED_WINDOWS
+    credit.debit_closed_hours(tables.stream("usage_records"), tables, store, span.start).awaitTermination()
+    backfill_ledger(tables, store, METERING_TIME, span.start, span.end)
+    return store.read(LEDGER).where(within("window_start", span)).select("link_id", "window_start", "cost")
 
 
 def stream_postpaid_accruals(spark: SparkSession, folder: str) -> DataFrame:

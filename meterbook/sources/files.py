@@ -3,6 +3,7 @@
 import uuid
 from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +48,15 @@ class Folder:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def finish_rename(self, name: str, new_name: str) -> None:
+        """Rename a file or folder, unless that has been done. Another process may be doing it at the same time."""
+        try:
+            if self.has(name):
+                self.rename(name, new_name)
+        except (OSError, Py4JJavaError):
+            if self.has(name):
+                raise
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a small text file appear all at once. Returns False if the name is already taken."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")

@@ -1,17 +1,15 @@
-"""The folder that jobs write to, arranged so that a run takes effect entirely or not at all.
+"""The folder that jobs write to: plain Spark tables that only ever grow, and one small marker per run.
 
-Every write is an ordinary Spark write to a new folder, ``<root>/<table>/write=<id>``. A run ends by
-publishing one small manifest that names the folders each table now consists of. Nothing is ever
-overwritten or deleted, so readers keep a complete old table while the new one is written, and a run
-that stops halfway leaves no trace that its restart could see.
+A table is the folder ``<root>/<table>``, with a partition ``write=<n>`` for each time it was written to. A run writes
+under hidden names, publishes its marker and only then renames its folders, so it takes effect entirely or not at all.
+Nothing is overwritten or deleted. An update appends the changed rows, and a key's row of the latest write counts.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,17 +19,14 @@ from pyspark.sql.types import StructType
 from meterbook.sources.files import Folder
 from meterbook.sources.scratch import materialize, scratch_folder
 
-STATE_BUCKETS = 32
-_BUCKET = "key_bucket"
-
 
 @dataclass(frozen=True)
 class Output:
-    """How one output table is keyed and laid out.
+    """How one output table is keyed and laid out. Nulls in a key equal one another.
 
-    ``split_by`` names a non-null date column that follows from the key. The table is partitioned by it, and an
-    update reads and rewrites only the dates it touches. State without a date can have ``buckets`` instead: from
-    its first update on, it is split by a hash of its key. ``partition_by`` is layout only.
+    ``split_by`` names a non-null date column that follows from the key. The table is partitioned by it, so looking up
+    keys opens only their dates. ``partition_by`` is layout only. A ``permanent`` table is never replaced, so that
+    other programs can read or follow its folder as it is.
     """
 
     name: str
@@ -39,7 +34,7 @@ class Output:
     split_by: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    buckets: int = 0
+    permanent: bool = False
 
     @property
     def locator(self) -> list[str]:
@@ -58,10 +53,14 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._version = 0
-        self._manifest: dict[str, Any] = {}
+        if self._folder.has("_manifests"):
+            raise ValueError(f"{self.root} has the layout of version 0.1, and would be mistaken for an empty store")
+        self._runs = 0
+        self._notes: dict[str, Any] = {}
         self._changes: dict[str, Any] | None = None
         self._used: set[str] = set()
+        self._staged: dict[str, str] = {}
+        self._written: dict[str, dict[str, Any]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -70,7 +69,10 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all writes of the block together. A nested block joins the outer one."""
+        """Publish all writes of the block together. A nested block joins the outer one.
+
+        Their files move when it ends. So whatever the block wrote must be read anew to be used after it.
+        """
         if self._changes is not None:
             yield
             return
@@ -81,18 +83,18 @@ class Store:
             if self._changes:
                 self._commit()
         finally:
-            self._changes = None
+            self._changes, self._staged = None, {}
 
     def note(self, name: str) -> Any:
-        """A small value kept in the manifest, or None."""
+        """A small value that is handed from run to run, or None."""
         if self._changes is None:
             self._refresh()
-            return self._manifest.get(name)
+            return self._notes.get(name)
         self._used.add(name)
-        return self._changes.get(name, self._manifest.get(name))
+        return self._changes.get(name, self._notes.get(name))
 
     def set_note(self, name: str, value: Any) -> None:
-        """Keep a small JSON value in the manifest."""
+        """Keep a small JSON value in the run's marker."""
         with self.transaction():
             self._changes[name] = value
 
@@ -100,23 +102,57 @@ class Store:
         """Whether the table has been written."""
         return self.note(_name_of(table)) is not None
 
+    def writes(self, table: Output) -> range:
+        """The numbers of the writes that the table now consists of. Its ``stop`` is that of the next."""
+        entry = self.note(table.name)
+        return range(entry["first"], entry["last"] + 1) if entry else range(1, 1)
+
+    def outputs(self) -> list[Output]:
+        """Every table that has been written."""
+        self._refresh()
+        return [Output(**note["table"]) for note in self._notes.values() if isinstance(note, dict) and "table" in note]
+
     def is_source_of(self, rows: DataFrame) -> bool:
         """Whether ``rows`` are read from this store's own files."""
         return any(self._folder.contains(path) for path in rows.inputFiles()[:1])
 
-    def read(self, table: Output | str, if_missing: str | None = None) -> DataFrame:
+    def read(self, table: Output | str, if_missing: str | None = None, from_write: int = 1) -> DataFrame:
         """The table's current rows; if it was never written, no rows of the schema ``if_missing``."""
-        name = _name_of(table)
-        entry = self.note(name)
+        entry = self.note(_name_of(table))
         if entry is not None:
-            return self._load(name, entry, entry["folders"])
+            return _current(entry, self._load(entry, from_write))
         if if_missing is None:
-            raise KeyError(f"No table '{name}' has been written to {self.root}")
+            raise KeyError(f"No table '{_name_of(table)}' has been written to {self.root}")
         return self._no_rows(StructType.fromDDL(if_missing))
 
+    def last_written(self, table: Output) -> DataFrame:
+        """The rows that this handle last wrote to the table."""
+        entry = self._written[table.name]
+        rows = self._load(entry, entry["last"])
+        return (rows.where("removed IS NULL") if entry["revised"] else rows).drop("write", "removed")
+
+    def matching(self, table: Output, keys: DataFrame) -> DataFrame:
+        """The current rows with the same key as one of ``keys``, which are read repeatedly and should be stored."""
+        entry = self.note(table.name)
+        stored = self._load(entry)
+        if table.split_by:
+            # One value per calendar day, however many keys there are. Spark opens no other partition.
+            dates = [day for (day,) in keys.select(table.split_by).distinct().collect()]
+            stored = stored.where(F.col(table.split_by).isin(dates))
+        return _current(entry, _keyed_join(stored, keys, table.key, "left_semi"))
+
+    def absent(self, table: Output, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold, or that part of it ``among`` which it would be."""
+        if not self.has(table):
+            return rows
+        # Probing with the new keys first lets a small batch be broadcast, so history is not shuffled.
+        return _keyed_join(rows, self.matching(table, rows) if among is None else among, table.key, "left_anti")
+
     def replace(self, table: Output, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as they were written."""
-        return self._write(table, rows, kept=[])
+        """Make ``rows`` the whole table. Like all writes, it returns the rows as they were written."""
+        if table.permanent:
+            raise ValueError(f"Table '{table.name}' is permanent, and can only be added to")
+        return self._write(table, rows, anew=True)
 
     def replace_where(self, table: Output, rows: DataFrame, outdated: Column) -> None:
         """Put ``rows`` in place of the stored rows that meet a condition."""
@@ -125,181 +161,135 @@ class Store:
                 rows = rows.unionByName(self.read(table).where(~outdated.eqNullSafe(True)))
             self.replace(table, rows)
 
-    def append(self, table: Output, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table. Returns them as they were written."""
-        with self.transaction():
-            return self._write(table, rows, kept=self._folders_of(table))
-
-    def absent(self, table: Output, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold. They are read repeatedly, so they should be stored."""
-        if not self.has(table):
-            return rows
-        key = list(table.key)
-        stored = self._load(table.name, self.note(table.name), self._touched_by(table, rows))
-        # Probing with the new keys lets a small batch be broadcast, so history is not shuffled.
-        known = stored.select(key).join(rows.select(key), key, "left_semi")
-        return rows.join(known, key, "left_anti").select(rows.columns)
-
-    def insert(self, table: Output, rows: DataFrame) -> DataFrame:
-        """Add, and return, those of ``rows`` whose key the table does not hold yet."""
+    def replace_keys(self, table: Output, rows: DataFrame) -> None:
+        """An ``upsert`` that writes the whole table anew, for runs that change most of it."""
         with self.transaction():
-            return self.append(table, self.absent(table, materialize(rows)) if self.has(table) else rows)
-
-    def upsert(self, table: Output, rows: DataFrame, drop: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of stored rows with the same key, and remove the keys in ``drop``."""
-        key = list(table.key)
-        outgoing = rows.select(table.locator)
-        if drop is not None:
-            outgoing = outgoing.union(drop.select(table.locator))
-        self._merge(table, rows, outgoing, lambda old: rows.unionByName(old.join(outgoing, key, "left_anti")))
+            if self.has(table):
+                rows = rows.unionByName(_keyed_join(self.read(table), rows, table.key, "left_anti"))
+            self.replace(table, rows)
 
-    def amend(self, table: Output, rows: DataFrame, outgoing: DataFrame) -> None:
-        """Swap the stored rows with the keys in ``outgoing`` for ``rows``, in a table that is split by date.
+    def append(self, table: Output, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table."""
+        return self._write(table, rows)
 
-        Where ``upsert`` rewrites whole dates, this rewrites only those of a date's appends that hold such a key.
-        """
+    def insert(self, table: Output, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Add those of ``rows`` that are ``absent``."""
         with self.transaction():
-            entry, key = self.note(table.name), list(table.key)
-            stored = self._load(table.name, entry, self._touched_by(table, outgoing), with_write=True)
-            folder = F.expr(f"concat('write=', write, '/{table.split_by}=', string({table.split_by}))")
-            holding = {name for (name,) in stored.join(outgoing, key, "left_semi").select(folder).distinct().collect()}
-            if holding:
-                staying = self._load(table.name, entry, sorted(holding)).join(outgoing, key, "left_anti")
-                self._write(table, rows.unionByName(staying), [f for f in entry["folders"] if f not in holding])
-
-    def accumulate(self, table: Output, rows: DataFrame, combine: Sequence[Column]) -> None:
-        """Fold ``rows``, one per key, into the stored rows with the aggregates in ``combine``."""
-        if (table.split_by or table.buckets) and self.has(table):
-            rows = materialize(rows)
-        self._merge(table, rows, rows, lambda old: rows.unionByName(old).groupBy(table.locator).agg(*combine))
+            self.append(table, self.absent(table, materialize(rows), among) if self.has(table) else rows)
+        return self.last_written(table)
 
-    def outputs(self) -> list[Output]:
-        """The name and layout of every table that has been written."""
-        self._refresh()
-        entries = {name: entry for name, entry in self._manifest.items() if isinstance(entry, dict)}
-        return [Output(n, file_format=e["format"], **e["layout"]) for n, e in entries.items() if "layout" in e]
+    def upsert(self, table: Output, rows: DataFrame, drop: DataFrame | None = None) -> DataFrame:
+        """Let ``rows`` supersede stored rows with the same key. Rows to ``drop`` are added too, marked as removed."""
+        if drop is not None and self.has(table):
+            rows = rows.unionByName(drop.withColumn("removed", F.lit(True)), True).select(*rows.columns, "removed")
+        return self._write(table, rows, revises=True)
 
-    def compact(self, table: Output, max_folders: int = 0) -> None:
-        """Rewrite each date, or a table without dates, that appends have spread over more than ``max_folders``."""
+    def accumulate(self, table: Output, rows: DataFrame, combine: Sequence[Column]) -> DataFrame:
+        """Fold ``rows``, one per key, into the stored rows with the aggregates in ``combine``."""
         with self.transaction():
-            folders = self._folders_of(table)
-            counts = Counter(map(_partition_of, folders))
-            if crowded := [folder for folder in folders if counts[_partition_of(folder)] > max_folders]:
-                rows = self._load(table.name, self.note(table.name), crowded)
-                self._write(table, rows, sorted(set(folders) - set(crowded)))
+            if self.has(table):
+                rows = materialize(rows)
+                rows = rows.unionByName(self.matching(table, rows)).groupBy(table.locator).agg(*combine)
+            self.upsert(table, rows)
+        return self.last_written(table)
 
     def unused_folders(self, table: Output) -> list[str]:
-        """The folders of old versions and failed runs that the table no longer needs.
+        """The folders of replaced versions and failed runs, which the table no longer needs.
 
         They are only listed. Remove them when no job is running, since a running one may read or fill them.
         """
-        in_use = {folder.partition("/")[0] for folder in self._folders_of(table)}
-        present = self._folder.names_in(table.name) if self._folder.has(table.name) else []
-        return [f"{self.root}/{table.name}/{name}" for name in present if name not in in_use]
+        staged = f"{table.name}/_staged"
+        failed = [f"{staged}/{name}" for name in self._folder.names_in(staged)] if self._folder.has(staged) else []
+        replaced = [f"{table.name}/write={number}" for number in range(1, self.writes(table).start)]
+        return [f"{self.root}/{name}" for name in replaced + failed if self._folder.has(name)]
 
     def new_path(self, name: str) -> str:
-        """An unused path under ``<root>/<name>``."""
-        return f"{self.root}/{name}/write=w{uuid.uuid4().hex}"
-
-    def _folders_of(self, table: Output) -> list[str]:
-        return self.note(table.name)["folders"] if self.has(table) else []
+        """An unused path under ``<root>/<name>`` that readers of that folder do not see."""
+        return f"{self.root}/{name}/_staged/{uuid.uuid4().hex}"
 
-    def _merge(
-        self, table: Output, rows: DataFrame, touched: DataFrame, merged: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the ``touched`` dates or buckets, or a table without any whole. A new table starts as ``rows``."""
+    def _write(self, table: Output, rows: DataFrame, anew: bool = False, revises: bool = False) -> DataFrame:
+        path, partitions = self.new_path(table.name), [table.split_by] if table.split_by else list(table.partition_by)
         with self.transaction():
-            if self.has(table):
-                entry, folders = self.note(table.name), self._touched_by(table, touched)
-                kept = sorted(set(entry["folders"]) - set(folders))
-                self._write(table, merged(self._load(table.name, entry, folders)), kept, bool(table.buckets))
-            else:
-                self.replace(table, rows)
-
-    def _touched_by(self, table: Output, changes: DataFrame) -> list[str]:
-        """The folders that may hold the keys of ``changes``."""
-        folders = self._folders_of(table)
-        if not any(map(_partition_of, folders)):
-            return folders
-        name, value = (table.split_by, F.col(table.split_by)) if table.split_by else (_BUCKET, _bucket(table))
-        # One value per calendar day or bucket, however many rows change.
-        partitions = {f"{name}={part}" for (part,) in changes.select(value.cast("string")).distinct().collect()}
-        return [folder for folder in folders if _partition_of(folder) in partitions]
-
-    def _write(self, table: Output, rows: DataFrame, kept: list[str], in_buckets: bool = False) -> DataFrame:
-        path, split = self.new_path(table.name), _BUCKET if in_buckets else table.split_by
-        partitions = [split] if split else list(table.partition_by)
-        arranged = rows.withColumn(_BUCKET, _bucket(table)) if in_buckets else rows
-        # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
-        arranged = arranged.hint("rebalance", *partitions) if partitions else arranged
-        arranged.write.format(table.file_format).partitionBy(partitions).save(path)
-
-        folder = path.rpartition("/")[2]
-        written = [folder]
-        if split:
-            names = self._folder.names_in(f"{table.name}/{folder}")
-            written = [f"{folder}/{name}" for name in names if name.startswith(f"{split}=")]
-        entry = {
-            "format": table.file_format,
-            "layout": {"split_by": table.split_by, "partition_by": list(table.partition_by)},
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + written,
-        }
-        self.set_note(table.name, entry)
-        return self._load(table.name, entry, written)
-
-    def _load(self, name: str, entry: dict[str, Any], folders: list[str], with_write: bool = False) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        if with_write:
-            schema = schema.add("write", "string")
-        if not folders:
-            return self._no_rows(schema)
-        base = f"{self.root}/{name}"
-        reader = self.spark.read.format(entry["format"]).schema(schema).option("basePath", base)
-        return reader.load([f"{base}/{folder}" for folder in folders]).select(schema.names)
+            before, number = None if anew else self.note(table.name), self.writes(table).stop
+            # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
+            arranged = rows.hint("rebalance", *partitions) if partitions else rows
+            arranged.write.format(table.file_format).partitionBy(partitions).save(path)
+            self._staged[f"{table.name}/write={number}"] = path.removeprefix(f"{self.root}/")
+            self._changes[table.name] = self._written[table.name] = {
+                "table": asdict(table),
+                "schema": StructType([field for field in rows.schema if field.name != "removed"]).jsonValue(),
+                "first": before["first"] if before else number,
+                "last": number,
+                "revised": bool(before) and (revises or before["revised"]),
+            }
+        return self.last_written(table)
+
+    def _load(self, entry: dict[str, Any], from_write: int = 1) -> DataFrame:
+        """All rows of the table's writes, each with the number of its ``write``."""
+        table, schema = Output(**entry["table"]), StructType.fromJson(entry["schema"])
+        schema = (schema.add("removed", "boolean") if entry["revised"] else schema).add("write", "integer")
+        folders = {n: f"{table.name}/write={n}" for n in range(max(entry["first"], from_write), entry["last"] + 1)}
+
+        def load(base: str, names: list[str]) -> DataFrame:
+            paths = [f"{self.root}/{name}" for name in names]
+            return self.spark.read.load(paths, table.file_format, schema, basePath=f"{self.root}/{base}")
+
+        staged = {n: self._staged[folder] for n, folder in folders.items() if folder in self._staged}
+        parts = [load(folder, [folder]).withColumn("write", F.lit(n)) for n, folder in staged.items()]
+        if published := [folder for n, folder in folders.items() if n not in staged]:
+            parts.append(load(table.name, published))
+        rows = parts.pop() if parts else self._no_rows(schema)
+        for part in parts:
+            rows = rows.unionByName(part)
+        return rows.select(schema.names)
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         """An empty table that the optimizer knows to be empty, so joins against it cost nothing."""
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _refresh(self) -> None:
-        """Load the newest manifest. Versions have no gaps, so a galloping search finds it."""
-        version, step = self._version, 1
+        """Read the newest marker, and do its renames in case its run stopped before them."""
+        runs, step = self._runs, 1
         while step:
-            if self._folder.has(_manifest_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._version:
-            self._manifest = json.loads(self._folder.read_text(_manifest_name(version)))
-            self._version = version
+            runs, step = (runs + step, step * 2) if self._folder.has(_marker(runs + step)) else (runs, step // 2)
+        if runs != self._runs:
+            marker = json.loads(self._folder.read_text(_marker(runs)))
+            for folder, staged in marker["staged"].items():
+                self._folder.finish_rename(staged, folder)
+            self._runs, self._notes = runs, marker["notes"]
 
     def _commit(self) -> None:
-        """Publish the next manifest, on top of other runs' commits if those left our tables alone."""
-        seen = self._manifest
+        """Publish the next marker, unless another run has changed something that this one used."""
+        seen = self._notes
         while True:
             self._refresh()
-            clashes = [n for n in self._used | set(self._changes) if self._manifest.get(n) != seen.get(n)]
-            if clashes:
+            if clashes := [n for n in self._used | set(self._changes) if self._notes.get(n) != seen.get(n)]:
                 raise ConcurrentRunError(f"Changed by another run: {', '.join(sorted(clashes))}")
-            name = _manifest_name(self._version + 1)
-            if self._folder.publish_text(name, json.dumps({**self._manifest, **self._changes})):
-                return
+            name, marker = _marker(self._runs + 1), {"notes": self._notes | self._changes, "staged": self._staged}
+            if self._folder.publish_text(name, json.dumps(marker)):
+                return self._refresh()
             if not self._folder.has(name):
                 raise OSError(f"Could not publish {self.root}/{name}")
 
 
-def _name_of(table: Output | str) -> str:
-    return table if isinstance(table, str) else table.name
+def _current(entry: dict[str, Any], rows: DataFrame) -> DataFrame:
+    """Each key's latest row, unless that removes it. Filters on the key and the date still reach the scan."""
+    columns = [name for name in rows.columns if name not in ("write", "removed")]
+    if not entry["revised"]:
+        return rows.select(columns)
+    key = Output(**entry["table"]).locator
+    latest = [F.expr(f"max_by({n}, (write, removed IS NULL)) AS {n}") for n in [*columns, "removed"] if n not in key]
+    return rows.groupBy(key).agg(*latest).where("removed IS NULL").select(columns)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _keyed_join(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    others = keys.selectExpr(*[f"{name} AS other_{name}" for name in key])
+    return rows.join(others, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), how)
 
 
-def _bucket(table: Output) -> Column:
-    return F.pmod(F.xxhash64(*table.key), F.lit(table.buckets))
+def _name_of(table: Output | str) -> str:
+    return table if isinstance(table, str) else table.name
 
 
-def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:010d}.json"
+def _marker(run: int) -> str:
+    return f"_runs/{run:010d}.json"

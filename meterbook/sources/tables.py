@@ -1,21 +1,25 @@
 """The input tables, read under their declared schemas as batches or as streams."""
 
+import hashlib
+from datetime import datetime
 from functools import cache, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterbook.functions.periods import utc
+from meterbook.sources.feeds import CSV_OPTIONS, read_feed
 from meterbook.sources.files import Folder
 from meterbook.sources.schemas import SCHEMAS
 from meterbook.sources.store import Store
 
-# Text formats are read strictly: a malformed line or a wrong header stops the job.
+# A table in a text format is read strictly, so that no account is quietly left out. Feeds set bad lines aside instead.
 READ_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
+    "csv": {"mode": "FAILFAST", **CSV_OPTIONS},
 }
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
@@ -85,6 +89,7 @@ class Tables:
     """The input tables as attributes, each read on first use from ``<folder>/<name>.<file_format>``.
 
     Keyword arguments supply tables from elsewhere: ``Tables(spark, folder, services=spark.read.jdbc(...))``.
+    ``exported_at`` is when the billing system's services and invoices were exported, if that is known.
     """
 
     servers: DataFrame
@@ -101,11 +106,17 @@ class Tables:
     module_events: DataFrame
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, file_format: str = "parquet", **given: DataFrame
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        file_format: str = "parquet",
+        exported_at: datetime | None = None,
+        **given: DataFrame,
     ):
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self.exported_at = exported_at and utc(exported_at)
         self._given = given
         for name, rows in given.items():
             setattr(self, name, conform(name, rows))
@@ -121,7 +132,7 @@ class Tables:
 
     def replace(self, **given: DataFrame) -> "Tables":
         """The same tables, with some of them swapped for the given DataFrames."""
-        return Tables(self.spark, self.folder, self.file_format, **{**self._given, **given})
+        return Tables(self.spark, self.folder, self.file_format, self.exported_at, **{**self._given, **given})
 
     def reloaded(self) -> "Tables":
         """The same tables, with the files that their folder holds by now."""
@@ -138,9 +149,25 @@ class Tables:
             stored["usage_records"] = free_of_copies(both)
         return self.replace(**stored)
 
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever the table's files do; None for a table that was given as a DataFrame."""
+        if name in self._given:
+            return None
+        changed_at = Folder(self.spark, self.folder).modified_at(f"{name}.{self.file_format}")
+        return hashlib.sha256(repr((changed_at, sorted(getattr(self, name).inputFiles()))).encode()).hexdigest()
+
+    def feed(self, name: str) -> DataFrame:
+        """A table whose damaged lines, if it is in a text format, are rows of their own. See ``sources.feeds``."""
+        if name in self._given or self.file_format in SELF_DESCRIBING_FORMATS:
+            return getattr(self, name)
+        path = f"{self.folder}/{name}.{self.file_format}"
+        return read_feed(self.spark.read, name, declared_schema(name), path, self.file_format)
+
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
-        """A table as a stream: the files it has now, then those that land in its folder later."""
-        reader = self.spark.readStream.format(self.file_format).schema(SCHEMAS[name])
-        reader = reader.options(**READ_OPTIONS[self.file_format], maxFilesPerTrigger=max_files_per_batch)
+        """The ``feed`` as a stream: the files it has now, then those that land in its folder later."""
+        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
         # The file source takes a single file only if it is named by a pattern.
-        return reader.load(f"{self.folder}/{{{name}}}.{self.file_format}")
+        path = f"{self.folder}/{{{name}}}.{self.file_format}"
+        if self.file_format in SELF_DESCRIBING_FORMATS:
+            return reader.load(path, self.file_format, SCHEMAS[name])
+        return read_feed(reader, name, declared_schema(name), path, self.file_format)

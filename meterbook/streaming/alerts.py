@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterbook.operators.replies import succeeded
+from meterbook.sources.feeds import screened
 from meterbook.sources.store import Output, Store
 from meterbook.streaming.runner import first_seen, follow, journal
 
@@ -32,5 +33,5 @@ def alert_on_fetch_failures(
         store.accumulate(FETCH_WINDOWS, counts, sums)
         store.replace(FETCH_ALERTS, store.read(FETCH_WINDOWS).where(is_alarming))
 
-    attempts = replies.select("request_id", "attempt", "server_id", "fetched_at", "http_code")
+    attempts = screened(replies, lambda sound: sound.select("request_id", "attempt", "server_id", "fetched_at", "http_code"))
     return follow(attempts, store, FETCH_ALERTS.name, apply, every)

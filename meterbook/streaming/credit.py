@@ -1,32 +1,44 @@
-"""Prepaid credit, debited as usage streams in, and the suspensions that follow when it runs out."""
+"""Prepaid credit, debited as usage streams in, and the suspensions that follow when it runs out.
 
+Two queries work hand in hand. The first prices usage, brings the ledger in line with it and books each client's sum as
+a movement. The second follows the movements of all jobs and keeps every client's running total in Spark's state store.
+It therefore reads and writes only the clients of a batch, however many there are, and even the heaviest is one row.
+"""
+
+from collections.abc import Iterator
 from datetime import datetime
+from decimal import Decimal, localcontext
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterbook.functions.money import converted
-from meterbook.functions.periods import utc
-from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date
-from meterbook.operators import prepaid
-from meterbook.operators.accounts import BILLING_ORDER
-from meterbook.operators.keyed import lookup, only
-from meterbook.operators.prepaid import ACCOUNT_COLUMNS
-from meterbook.operators.usage import hourly_usage, tables_paying_for
-from meterbook.plans.prepaid import NO_SPENDING, prepaid_accounts
-from meterbook.plans.statuses import amend_statuses
+from meterbook.functions.money import BALANCE, BASE, CONVERTED, net, total
+from meterbook.functions.periods import WINDOW_MINUTE, utc
+from meterbook.functions.times import utc_date
+from meterbook.operators import credit, prepaid, usage
+from meterbook.operators.keyed import last_per_key
+from meterbook.operators.prepaid import ACCOUNT_WINDOW
+from meterbook.plans.credit import ENTERED, LEDGER, MOVEMENTS, STREAMED, enter, write_ledger, write_movements
+from meterbook.plans.prepaid import prepaid_accounts
+from meterbook.plans.statuses import record_few_decisions
+from meterbook.session import concurrently
+from meterbook.sources.feeds import screened
 from meterbook.sources.scratch import materialize
-from meterbook.sources.store import STATE_BUCKETS, Output, Store
+from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
-from meterbook.streaming.runner import follow, new_records
+from meterbook.streaming.runner import Chain, follow, new_records
 
-BALANCES = Output("live_balances", key=["client_id"], buckets=STATE_BUCKETS)
-ENTRIES = Output("live_credit_entries")
-# A service is suspended once per amount of credit paid in, so it can run out again after a top-up.
-SUSPENSIONS = Output("live_suspensions", key=["service_id", "credit"])
+BALANCES = Output("live_balances", key=["client_id"])
+# What the streamed records of each window add up to, whoever has charged for them.
+STREAMED_COSTS = Output("streamed_costs", key=ACCOUNT_WINDOW, split_by=LEDGER.split_by)
+STREAMED_CHARGES = Output("streamed_charges", permanent=True)
 
-CHARGE_ORDER = ("window_start", *BILLING_ORDER)
+_NEXT_CHARGES = "next streamed charges"
+_MOVEMENT_TYPES = f"client_id BIGINT, booking INT, credit {BASE}, spent {BALANCE}, entries BIGINT"
+_TOTAL_TYPES = f"spent_before {BALANCE}, entries_before BIGINT"
 
 
 def debit_credit(
@@ -37,8 +49,8 @@ def debit_credit(
     suspend: bool = True,
     terminate_after_days: int | None = None,
     every: str | None = None,
-) -> StreamingQuery:
-    """Debit each prepaid client for its records metered from ``since`` on, however late they come.
+) -> Chain:
+    """Debit each prepaid client for its records metered from ``since`` on, at once and however late they come.
 
     Balances do not depend on how the stream is cut. With ``suspend``, a service is suspended in the batch
     in which one of its charges leaves the client without credit; a batch's charges count in time order. It
@@ -46,25 +58,136 @@ def debit_credit(
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new, everyone = new_records(batch, store, BALANCES.name), tables.reloaded()
-        # The first batch opens a balance for every client. Later ones touch only those of their records.
-        current = tables_paying_for(everyone, new) if store.has(BALANCES) else everyone
-        accounts, clients = materialize(prepaid_accounts(current).where("rate IS NOT NULL")), current.billing_clients
-        costs = hourly_usage(accounts, new, current.cloud_objects)
-        charges = costs.where("cost <> 0").withColumn("amount", converted(-F.col("cost")))
-        entries = store.append(ENTRIES, charges.select(*ACCOUNT_COLUMNS, "window_start", "cost", "amount"))
-        before = only(store.read(BALANCES, if_missing=NO_SPENDING), accounts, ["client_id"])
-        store.upsert(BALANCES, materialize(prepaid.closing_credit(clients, before, accounts, entries)))
-        if suspend:
-            suspended = store.insert(SUSPENSIONS, _suspensions(entries, prepaid.opening_credit(clients, before)))
-            falls_due = F.date_add(utc_date(shifted("window_start", HOUR_SECONDS)), F.lit(terminate_after_days))
-            changes = {"status": F.lit("Suspended"), "next_due_date": falls_due.cast("string")}
-            amend_statuses(everyone, store, suspended.withColumns(changes).select("service_id", *changes))
-
-    return follow(records.where(F.col("stat_time") >= F.lit(utc(since))), store, BALANCES.name, apply, every)
-
-
-def _suspensions(entries: DataFrame, opening: DataFrame) -> DataFrame:
-    charges = prepaid.running_balance(entries, opening, CHARGE_ORDER).where("amount < 0")
-    exhausted = prepaid.credit_exhaustion(charges, CHARGE_ORDER)
-    return lookup(exhausted, opening, ["client_id"], "inner").select(*exhausted.columns, "credit")
+        new = new_records(batch, store, BALANCES.name)
+        current, accounts = _paying_for(tables, new)
+        hours = _dated(usage.hourly_usage(accounts, new, current.cloud_objects).where("cost <> 0"))
+        costs = store.accumulate(STREAMED_COSTS, hours, [total("cost").alias("cost")])
+        _debit(current, store, accounts, costs, store.matching(LEDGER, costs) if store.has(LEDGER) else None)
+
+    _open_balances(tables, store)
+    due = screened(records, lambda sound: sound.where(F.col("stat_time") >= F.lit(utc(since))))
+    debiting = follow(due, store, STREAMED_COSTS.name, apply, every)
+    return _with_balances(debiting, tables, store, suspend, terminate_after_days, every)
+
+
+def debit_closed_hours(
+    records: DataFrame,
+    tables: Tables,
+    store: Store,
+    since: datetime,
+    delay: str = "1 hour",
+    suspend: bool = True,
+    terminate_after_days: int | None = None,
+    every: str | None = None,
+) -> Chain:
+    """Debit each hour once, as soon as records metered ``delay`` after its end have been seen.
+
+    Spark holds the open hours and their record ids, and forgets them as the watermark passes, so no table of seen
+    records is needed. Records that come after that are left to ``backfill_ledger``. So are those that claim to have been
+    metered after they were stored, since one such record could close every hour up to its own.
+    """
+
+    def closed_hours(sound: DataFrame) -> DataFrame:
+        timely = sound.where(F.col("stat_time").between(F.lit(utc(since)), F.col("stored_at")))
+        once = timely.withWatermark("stat_time", delay).dropDuplicatesWithinWatermark(usage.RECORD_KEY)
+        hour = F.window("stat_time", "1 hour", startTime=f"{WINDOW_MINUTE} minutes")
+        sums = usage.by_owner(once).groupBy(*usage.OWNER, hour).agg(total(net()).alias("cost"))
+        return sums.selectExpr(*usage.OWNER, "window.start AS window_start", "cost")
+
+    def apply(batch: DataFrame, store: Store) -> None:
+        if (batch := materialize(batch)).isEmpty():
+            return
+        current, accounts = _paying_for(tables, batch)
+        held = usage.owners_to_holders(batch, current.cloud_objects).groupBy(*usage.HOLDER, "window_start")
+        costs = materialize(_dated(usage.hours_of_accounts(accounts, held.agg(total("cost").alias("cost")))))
+        _debit(current, store, accounts, store.absent(LEDGER, costs), None)
+
+    _open_balances(tables, store)
+    debiting = follow(screened(records, closed_hours), store, "closed_hours", apply, every)
+    return _with_balances(debiting, tables, store, suspend, terminate_after_days, every)
+
+
+def keep_balances(
+    tables: Tables, store: Store, suspend: bool = True, terminate_after_days: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keep the live balances current with every job's bookings, and enter and act on the streamed charges.
+
+    Only the clients of a batch are written. If the checkpoint is lost, the state is rebuilt from the movements, and
+    what has been entered is not entered again.
+    """
+    # The first query adds charges at any moment, which must not count as a clash with a transaction here.
+    onlooker = Store(store.spark, store.root)
+
+    def apply(batch: DataFrame, store: Store) -> None:
+        entered = store.note(ENTERED) or 0
+        totals = materialize(batch.where(F.col("booking") > entered))
+        latest = last_per_key(totals, ["client_id"], ["booking"])
+        spent = F.col("spent_before").cast(CONVERTED) + F.col("spent").cast(CONVERTED)
+        store.upsert(BALANCES, credit.balances(latest.select("client_id", spent.alias("spent"), "credit")))
+        last = totals.agg(F.max("booking")).first()[0] or entered
+        store.set_note(ENTERED, last)
+        if onlooker.has(STREAMED_CHARGES):
+            first = store.note(_NEXT_CHARGES) or 1
+            charges = onlooker.read(STREAMED_CHARGES, from_write=first).where(F.col("booking").between(entered + 1, last))
+            store.set_note(_NEXT_CHARGES, charges.agg(F.max("delivery") + 1).first()[0] or first)
+            before = totals.selectExpr("client_id", "booking", "credit", "spent_before AS spent", "entries_before AS entries")
+            record = record_few_decisions if suspend else None
+            enter(tables.reloaded(), store, charges, before, record, terminate_after_days=terminate_after_days)
+
+    reader = store.spark.readStream.schema(_MOVEMENT_TYPES).option("recursiveFileLookup", True)
+    return follow(running_totals(reader.parquet(f"{store.root}/{MOVEMENTS.name}")), store, BALANCES.name, apply, every)
+
+
+def running_totals(movements: DataFrame) -> DataFrame:
+    """A stream of movements, each with what its client had spent before it, and in how many entries."""
+
+    def carry(_client: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(parts).sort_values("booking")
+        totals = [tuple(state.get) if state.exists else (Decimal(0), 0)]
+        with localcontext(prec=40):
+            for spent, entries in zip(rows["spent"], rows["entries"].tolist()):
+                totals.append((totals[-1][0] + spent, totals[-1][1] + entries))
+        state.update(totals.pop())
+        rows["spent_before"], rows["entries_before"] = zip(*totals)
+        yield rows
+
+    return movements.groupBy("client_id").applyInPandasWithState(
+        carry, f"{_MOVEMENT_TYPES}, {_TOTAL_TYPES}", _TOTAL_TYPES, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _with_balances(
+    debiting: StreamingQuery, tables: Tables, store: Store, suspend: bool, days: int | None, every: str | None
+) -> Chain:
+    if every is None:
+        debiting.awaitTermination()
+    return Chain(debiting, keep_balances(tables, store, suspend, days, every))
+
+
+def _open_balances(tables: Tables, store: Store) -> None:
+    """Book nothing for each prepaid client that has no live balance, so that it gets one without any usage."""
+    clients = prepaid_accounts(tables).where("rate IS NOT NULL").select("client_id")
+    nothing = clients.limit(0).withColumn("amount", F.lit(0))
+    write_movements(store, nothing, store.absent(BALANCES, clients), tables.billing_clients)
+
+
+def _paying_for(tables: Tables, used: DataFrame) -> tuple[Tables, DataFrame]:
+    current = usage.tables_paying_for(tables.reloaded(), used)
+    return current, materialize(prepaid_accounts(current).where("rate IS NOT NULL"))
+
+
+def _dated(hours: DataFrame) -> DataFrame:
+    return hours.select(*ACCOUNT_WINDOW, utc_date("window_start").alias(LEDGER.split_by), "cost")
+
+
+def _debit(tables: Tables, store: Store, accounts: DataFrame, costs: DataFrame, booked: DataFrame | None) -> None:
+    """Book what the windows' ``costs`` differ by from the ledger's rows, and leave the entries to ``keep_balances``."""
+    changes = materialize(prepaid.window_changes(accounts, costs, booked))
+    entries = credit.charge_entries(changes, "metering")
+    numbers = {"booking": F.lit(store.writes(MOVEMENTS).stop), "delivery": F.lit(store.writes(STREAMED_CHARGES).stop)}
+    concurrently(
+        store.spark,
+        lambda: store.set_note(STREAMED, write_movements(store, entries, entries, tables.billing_clients)),
+        lambda: store.append(STREAMED_CHARGES, entries.withColumns(numbers)),
+        lambda: write_ledger(store, changes),
+    )

@@ -15,28 +15,30 @@ from meterbook.functions.money import BALANCE, CONVERTED, converted, total
 from meterbook.functions.periods import utc
 from meterbook.functions.text import date_text
 from meterbook.functions.times import utc_date
-from meterbook.operators import prepaid, receivables, usage
+from meterbook.operators import credit, receivables, usage
 from meterbook.operators.accounts import BILLING_ORDER
+from meterbook.operators.decisions import as_decisions
 from meterbook.operators.events import of_kind
 from meterbook.operators.keyed import first_per_key, lookup, only
 from meterbook.operators.ordered import running
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
 from meterbook.operators.ranges import covering_span
 from meterbook.plans.outputs import SERVICES
-from meterbook.plans.prepaid import NO_SPENDING, prepaid_accounts
-from meterbook.plans.statuses import amend_statuses
+from meterbook.plans.prepaid import prepaid_accounts
+from meterbook.plans.statuses import record_few_decisions
 from meterbook.session import concurrently
+from meterbook.sources.feeds import screened
 from meterbook.sources.scratch import materialize
-from meterbook.sources.store import STATE_BUCKETS, Output, Store
+from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 from meterbook.streaming.runner import follow, new_records
 
 CHARGES = Output("enforced_charges", key=["link_id", "time"], split_by="day")
-SPENDING = Output("enforced_spending", key=["client_id"], buckets=STATE_BUCKETS)
-RELEASES = Output("enforced_releases", key=["cause_id"], buckets=STATE_BUCKETS)
+SPENDING = Output("enforced_spending", key=["client_id"])
+RELEASES = Output("enforced_releases", key=["cause_id"])
 # The cause of a suspension is a link, and that of a release an invoice. At the same time, releases come first.
 ACTIONS = Output("enforced_actions", key=["time", "is_suspension", "cause_id"], split_by="day")
-STANDING = Output("enforced_services", key=["service_id"], buckets=STATE_BUCKETS)
+STANDING = Output("enforced_services", key=["service_id"])
 
 _ACTION = ["service_id", *ACTIONS.key]
 _ACTION_TYPES = "service_id BIGINT, time TIMESTAMP, is_suspension BOOLEAN, cause_id BIGINT"
@@ -58,9 +60,9 @@ def enforce_services(
     """Suspend services as usage exhausts their credit, and reinstate them as their invoices are paid.
 
     A charge is what a prepaid account's records of one ``stored_at`` add up to, counting those metered from ``since``
-    on. Each that leaves its client without credit is a suspension; a refund is none. A paid invoice releases a service
-    that owes nothing more, at its first event, and adds no credit. With ``auto_terminate``, a service falls due
-    ``terminate_after_days`` after its latest suspension.
+    on, unless that is 0. Each that leaves its client without credit is a suspension, even a refund. A paid invoice
+    releases a service that owes nothing more, at its first event, and adds no credit. With ``auto_terminate``, a
+    service falls due ``terminate_after_days`` after its latest suspension.
     """
     falls_due = F.when(F.lit(auto_terminate), F.date_add(utc_date("state.suspended_at"), terminate_after_days))
 
@@ -68,15 +70,18 @@ def enforce_services(
         current = tables.reloaded()
         suspensions, releases = concurrently(
             store.spark,
-            lambda: _charge(current, store, batch.where("record_id IS NOT NULL").select(records.columns)),
+            lambda: _charge(current, store, batch.where("record_id IS NOT NULL").drop("invoice_id", "event_time")),
             lambda: _release(current, store, batch.where("invoice_id IS NOT NULL")),
         )
-        standing = _replay(current, store, materialize(suspensions.unionByName(releases)))
-        due = F.coalesce(falls_due.cast("string"), "exported_due")
-        amend_statuses(current, store, standing.select("service_id", "state.status", due.alias("next_due_date")))
-
-    payments = of_kind(events, "invoice_paid").select("invoice_id", "event_time")
-    both = records.where(F.col("stat_time") >= F.lit(utc(since))).unionByName(payments, allowMissingColumns=True)
+        changed = _replay(current, store, materialize(suspensions.unionByName(releases)))
+        values = {"status": "state.status", "next_due_date": F.coalesce(falls_due.cast("string"), "exported_due")}
+        revision = F.lit(store.writes(STANDING).stop)
+        decisions = as_decisions(changed, "enforcement", decided_at="as_of", revision=revision, **values)
+        record_few_decisions(current, store, decisions)
+
+    payments = screened(events, lambda sound: of_kind(sound, "invoice_paid").select("invoice_id", "event_time"))
+    charges = screened(records, lambda sound: sound.where(F.col("stat_time") >= F.lit(utc(since))))
+    both = charges.unionByName(payments, allowMissingColumns=True)
     return follow(both, store, STANDING.name, apply, every)
 
 
@@ -110,19 +115,21 @@ def _charge(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
     new = materialize(costs.select(*ACCOUNT_COLUMNS, "time", converted(-F.col("cost")).alias("amount")))
     redone = _taken_back(store.read(CHARGES, f"{_CHARGE_TYPES}, balance {BALANCE}, day DATE"), new, "client_id")
 
-    spending = only(store.read(SPENDING, if_missing=NO_SPENDING), new, ["client_id"])
+    spending = only(store.read(SPENDING, if_missing=f"client_id BIGINT, spent {BALANCE}"), new, ["client_id"])
     summed = [total("spent", BALANCE).alias("spent")]
     earlier = spending.union(redone.select("client_id", "amount")).groupBy("client_id").agg(*summed)
     merged = new.union(redone.select(new.columns)).groupBy(*ACCOUNT_COLUMNS, "time")
     merged = merged.agg(total("amount", CONVERTED).alias("amount"))
-    opening = prepaid.opening_credit(tables.billing_clients, earlier)
-    charges = prepaid.running_balance(merged, opening, ["time", *BILLING_ORDER])
-    charges = materialize(charges.withColumn("day", utc_date("time")))
+    walked = running(merged, ["client_id"], ["time", *BILLING_ORDER], {"so_far": (F.sum, F.col("amount"))})
+    walked = credit.with_credit(lookup(walked, earlier, ["client_id"]), tables.billing_clients)
+    balance = credit.balance_after(F.col("so_far"))
+    charges = materialize(walked.select(*merged.columns, balance.alias("balance"), utc_date("time").alias("day")))
     added = new.selectExpr("client_id", "-amount AS spent").groupBy("client_id").agg(*summed)
     concurrently(store.spark, lambda: store.upsert(CHARGES, charges), lambda: store.accumulate(SPENDING, added, summed))
 
     def suspensions(rows: DataFrame) -> DataFrame:
-        return rows.where("amount < 0 AND balance <= 0").selectExpr("*", "true AS is_suspension", "link_id AS cause_id")
+        exhausting = rows.where("amount <> 0 AND balance <= 0")
+        return exhausting.selectExpr("*", "true AS is_suspension", "link_id AS cause_id")
 
     return _revised(suspensions(redone), suspensions(charges))
 
@@ -140,7 +147,7 @@ def _release(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
 
 
 def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
-    """Apply the revised services' actions anew from the earliest revision on. Returns their new standing."""
+    """Apply the revised services' actions anew from the earliest revision on. Returns those whose state changed."""
     stored = store.read(ACTIONS, f"{_ACTION_TYPES}, before {_STATE}, reinstates BOOLEAN, day DATE")
     redone = _taken_back(stored, revised, "service_id")
     old = store.read(STANDING, _STANDING_TYPES)
@@ -156,6 +163,7 @@ def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
         .selectExpr(
             "service_id",
             "coalesce(before, state, struct(status, timestamp(NULL) AS suspended_at)) AS start",
+            "nvl(state, struct(status, timestamp(NULL) AS suspended_at)) AS previous",
             "nvl(reinstatements, 0) - nvl(undone_reinstatements, 0) AS reinstatements",
             "nvl(actions, 0) - nvl(undone_actions, 0) AS actions",
             # What the due date goes back to if a late refund undoes all suspensions.
@@ -168,7 +176,9 @@ def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
         F.max_by("after", F.struct(*ACTIONS.key)).alias("after"),
         F.count_if("reinstates").alias("new_reinstatements"),
         F.count("*").alias("new_actions"),
+        F.max("time").alias("acted_at"),
     )
+    starts = starts.join(revised.groupBy("service_id").agg(F.max("time").alias("revised_at")), "service_id")
     standing = materialize(
         starts.join(ends, "service_id", "left").selectExpr(
             "service_id",
@@ -176,14 +186,15 @@ def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
             "reinstatements + nvl(new_reinstatements, 0) AS reinstatements",
             "actions + nvl(new_actions, 0) AS actions",
             "exported_due",
+            "if(nvl(after, start) = previous, NULL, nvl(acted_at, revised_at)) AS as_of",
         )
     )
     concurrently(
         store.spark,
         lambda: store.upsert(ACTIONS, followed.drop("after"), drop=redone),
-        lambda: store.upsert(STANDING, standing),
+        lambda: store.upsert(STANDING, standing.drop("as_of")),
     )
-    return standing
+    return standing.where("as_of IS NOT NULL")
 
 
 def _followed(actions: DataFrame, starts: DataFrame) -> DataFrame:

@@ -11,19 +11,21 @@ from meterbook.functions.periods import DAY
 from meterbook.functions.text import first_that_applies, has_text
 from meterbook.functions.times import HOUR_SECONDS, shifted, utc_date
 from meterbook.operators.events import of_kind
-from meterbook.operators.keyed import having
+from meterbook.operators.keyed import having, narrowed_to
 from meterbook.operators.ordered import running
 from meterbook.operators.ranges import covering_span
-from meterbook.operators.receivables import tables_for_invoices
+from meterbook.operators.receivables import cloud_items, tables_for_invoices
 from meterbook.operators.services import STATUS_AFTER, status_after
-from meterbook.plans.receivables import POSTINGS, post_payments
-from meterbook.plans.statuses import amend_statuses
+from meterbook.plans.receivables import PAYMENT_ERRORS, POSTINGS, SETTLEMENTS, post_payments
+from meterbook.plans.statuses import DECISIONS, record_few_decisions
+from meterbook.sources.feeds import screened
+from meterbook.sources.indexes import few_keys, input_rows, stored_rows
 from meterbook.sources.scratch import materialize
-from meterbook.sources.store import STATE_BUCKETS, Output, Store
+from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 from meterbook.streaming.runner import first_seen, follow, journal
 
-SERVICE_STATUS = Output("service_status", key=["service_id"], buckets=STATE_BUCKETS)
+SERVICE_STATUS = Output("service_status", key=["service_id"])
 PAYMENT_EVENTS = Output("payment_events", key=["event_id"], split_by="event_date")
 CONFIRMATIONS = Output("payment_confirmations", key=["event_id"], split_by="paid_date")
 
@@ -33,15 +35,43 @@ CONFIRMATION_SECONDS = HOUR_SECONDS
 def forward_payments(events: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Post each paid invoice to the cloud and reinstate its service, batch by batch.
 
-    Shares its tables with the batch job, so neither posts what the other already has.
+    Shares its tables with the batch job, so neither posts what the other already has. A batch of a few invoices looks
+    up what it needs in bucketed copies of the tables. A large one scans them, which gives the same result.
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        current, announced = tables.reloaded(), batch.select("invoice_id")
-        needed = tables_for_invoices(current, announced)
-        post_payments(needed, store, datetime.now(UTC), announced, partial(amend_statuses, current, store))
-
-    return follow(of_kind(events, "invoice_paid"), store, POSTINGS.name, apply, every)
+        current, announced, history = tables.reloaded(), batch.select("invoice_id", "event_time"), {}
+        if (invoice_ids := few_keys(announced, "invoice_id")) is not None:
+            needed, history = look_up_invoices(current, store, invoice_ids)
+        else:
+            # The first batch catches up with all history, which leaves nothing to shed.
+            needed = tables_for_invoices(current, announced) if store.has(POSTINGS) else current
+        record = partial(record_few_decisions, current, store)
+        post_payments(needed, store, datetime.now(UTC), announced, record, history=history)
+
+    return follow(screened(events, lambda sound: of_kind(sound, "invoice_paid")), store, POSTINGS.name, apply, every)
+
+
+def look_up_invoices(tables: Tables, store: Store, invoice_ids: list[int]) -> tuple[Tables, dict[str, DataFrame]]:
+    """All that paying a few invoices depends on, read by key: the input tables, and the history for ``post_payments``."""
+
+    def rows_of(name: str, key: str, wanted: DataFrame) -> DataFrame:
+        if (keys := few_keys(wanted, key)) is None:
+            return narrowed_to(getattr(tables, name), wanted, [key])
+        return input_rows(tables, store, name, key, keys)
+
+    named = cloud_items(input_rows(tables, store, "invoice_items", "invoice_id", invoice_ids))
+    services, items = (rows_of(name, "service_id", named) for name in ("services", "invoice_items"))
+    needed = tables.replace(
+        services=services,
+        invoice_items=items,
+        invoices=rows_of("invoices", "invoice_id", items),
+        account_links=rows_of("account_links", "client_id", services),
+    )
+    history = {table.name: stored_rows(store, table, "invoice_id", invoice_ids) for table in (POSTINGS, PAYMENT_ERRORS)}
+    if (service_ids := few_keys(named, "service_id")) is not None:
+        history |= {table.name: stored_rows(store, table, "service_id", service_ids) for table in (SETTLEMENTS, DECISIONS)}
+    return needed, history
 
 
 def track_service_status(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -60,9 +90,11 @@ def track_service_status(events: DataFrame, store: Store, every: str | None = No
         )
         store.accumulate(SERVICE_STATUS, new.groupBy("service_id").agg(*combine), combine)
 
-    actions = of_kind(events, *STATUS_AFTER).where("service_id IS NOT NULL")
-    actions = actions.select("event_id", "event_time", "kind", "service_id")
-    return follow(actions, store, SERVICE_STATUS.name, apply, every)
+    def actions(sound: DataFrame) -> DataFrame:
+        named = of_kind(sound, *STATUS_AFTER).where("service_id IS NOT NULL")
+        return named.select("event_id", "event_time", "kind", "service_id")
+
+    return follow(screened(events, actions), store, SERVICE_STATUS.name, apply, every)
 
 
 def confirm_payments(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -79,9 +111,11 @@ def confirm_payments(events: DataFrame, store: Store, every: str | None = None)
         outcomes = payment_confirmations(having(nearby, new, ["invoice_id"]))
         store.upsert(CONFIRMATIONS, materialize(outcomes.where(F.col("paid_date") <= last_day)))
 
-    payments = of_kind(events, "invoice_paid", "payment_result").where("invoice_id IS NOT NULL")
-    payments = payments.select("event_id", "event_time", "kind", "invoice_id", "error_text")
-    return follow(payments, store, CONFIRMATIONS.name, apply, every)
+    def payments(sound: DataFrame) -> DataFrame:
+        named = of_kind(sound, "invoice_paid", "payment_result").where("invoice_id IS NOT NULL")
+        return named.select("event_id", "event_time", "kind", "invoice_id", "error_text")
+
+    return follow(screened(events, payments), store, CONFIRMATIONS.name, apply, every)
 
 
 def payment_confirmations(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from meterbook.operators.accounts import billable_accounts, with_client
 from meterbook.operators.ranges import covering_span
 from meterbook.operators.usage import RECORD_KEY, account_usage, hourly_usage, tables_paying_for, with_holder
 from meterbook.session import concurrently
+from meterbook.sources.feeds import screened
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
@@ -84,7 +85,8 @@ def accrue_postpaid(records: DataFrame, tables: Tables, store: Store, every: str
         )
         store.accumulate(ACCRUALS, charges, combine)
 
-    return follow(records.where("stat_time IS NOT NULL"), store, ACCRUALS.name, apply, every)
+    timed = screened(records, lambda sound: sound.where("stat_time IS NOT NULL"))
+    return follow(timed, store, ACCRUALS.name, apply, every)
 
 
 def track_vm_sessions(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -101,9 +103,11 @@ def track_vm_sessions(records: DataFrame, store: Store, every: str | None = None
         merged = materialize(_merged(pieces.unionByName(reopened.drop("end_date"))))
         store.upsert(VM_SESSIONS, merged, drop=reopened)
 
-    timed = records.where("vm_id IS NOT NULL AND stat_time IS NOT NULL")
-    timed = timed.select(*RECORD_KEY, "vm_id", "stat_time", "stored_at", net().alias("cost"))
-    return follow(timed, store, VM_SESSIONS.name, apply, every)
+    def of_machines(sound: DataFrame) -> DataFrame:
+        timed = sound.where("vm_id IS NOT NULL AND stat_time IS NOT NULL")
+        return timed.select(*RECORD_KEY, "vm_id", "stat_time", "stored_at", net().alias("cost"))
+
+    return follow(screened(records, of_machines), store, VM_SESSIONS.name, apply, every)
 
 
 def _pieces(records: DataFrame) -> DataFrame:

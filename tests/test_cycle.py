@@ -4,8 +4,9 @@ from datetime import date
 from decimal import Decimal
 
 from meterbook.functions.periods import Span, utc
-from meterbook.plans import invoicing, receivables, top_ups
+from meterbook.plans import credit, invoicing, posting, receivables, top_ups
 from meterbook.plans.cycle import run_billing_cycle
+from meterbook.plans.exports import OWN_IDS_ABOVE
 from meterbook.plans.outputs import INVOICE_ITEMS, INVOICES, SERVICES
 from tests.books import MULTI, SINGLE
 from tests.support import moment, rows_of, stopping_at
@@ -21,7 +22,8 @@ def test_unpaid_new_invoices_end_their_services_and_a_restart_repeats_nothing(sp
         books.account(number)
         books.reply(number, {"user_stat": {"total_cost": 9.995}})
     books.invoice(3, "Unpaid", item_type="fee")
-    books.item(500, 0)
+    books.item(OWN_IDS_ABOVE + 500, 0)
+    ids = [OWN_IDS_ABOVE + number for number in (501, 502, 503)]
     tables = books.tables()
     payments = spark.sql("SELECT explode(array(1L, 1L, 3L)) AS service_id, timestamp(0) AS paid_at")
 
@@ -29,17 +31,17 @@ def test_unpaid_new_invoices_end_their_services_and_a_restart_repeats_nothing(sp
         run_billing_cycle(tables, store, *RUNS, payments)
     for _ in range(2):
         assert rows_of(run_billing_cycle(tables, store, *RUNS, payments).drop("service_id", "due_date")) == [
-            (1, 501, 10, 1, Decimal("9.995"), "Suspended", "Active", "Active"),
-            (2, 502, 10, None, None, "Suspended", "Suspended", "Terminated"),
-            (3, 503, 10, 3, Decimal("9.995"), "Suspended", "Suspended", "Suspended"),
+            (1, ids[0], 10, 1, Decimal("9.995"), "Suspended", "Active", "Active"),
+            (2, ids[1], 10, None, None, "Suspended", "Suspended", "Terminated"),
+            (3, ids[2], 10, 3, Decimal("9.995"), "Suspended", "Suspended", "Suspended"),
         ]
     invoices, items = store.read(INVOICES), store.read(INVOICE_ITEMS)
     assert (invoices.dtypes, items.dtypes) == (tables.invoices.dtypes, tables.invoice_items.dtypes)
     assert rows_of(invoices, "status", "total") == [("Paid", 11), ("Paid", 11), ("Unpaid", None), ("Unpaid", 11)]
     outputs = (INVOICE_ITEMS, receivables.POSTINGS, receivables.REINSTATEMENTS, receivables.COLLECTION_ACTIONS)
     assert [store.read(table).count() for table in outputs] == [5, 2, 1, 4]
-    assert invoicing.post_invoices(tables.updated_from(store), store).isEmpty()
-    assert rows_of(invoicing.post_invoices(tables, store), "invoice_id") == [(501,), (502,), (503,)]
+    assert posting.post_invoices(tables.updated_from(store), store).isEmpty()
+    assert rows_of(posting.post_invoices(tables, store), "invoice_id") == [(number,) for number in ids]
 
 
 def test_an_ended_account_gets_one_final_invoice_up_to_its_first_termination(books, store):
@@ -70,7 +72,7 @@ def test_only_a_top_up_that_leaves_credit_reinstates_and_later_runs_carry_on(spa
     def book(*rows):
         paid = spark.createDataFrame(rows, "top_up_id long, client_id long, paid_at timestamp, amount long")
         top_ups.book_top_ups(books.tables(), store, Span.of("2024-01-01", "2024-02-01"), paid)
-        return rows_of(store.read(top_ups.HOLDS), "suspended_at", "balance", "top_up_id")
+        return rows_of(store.read(credit.HOLDS), "suspended_at", "balance", "top_up_id")
 
     books.client(1, credit=10)
     books.account(1, "prepaid")
@@ -83,5 +85,5 @@ def test_only_a_top_up_that_leaves_credit_reinstates_and_later_runs_carry_on(spa
 
     assert book(*first, (3, 1, utc("2024-02-03"), 3))[1] == (moment("01-05 01:10"), -2, 3)
     assert rows_of(store.read(SERVICES), "status") == [("Active",)]
-    assert rows_of(store.read(top_ups.CLOSING_CREDIT), "balance") == [(1,)]
-    assert [store.read(table).count() for table in (top_ups.ENTRIES, top_ups.ACTIONS)] == [6, 4]
+    assert rows_of(store.read(credit.CLIENT_CREDIT), "balance") == [(1,)]
+    assert [store.read(table).count() for table in (credit.CREDIT_ENTRIES, credit.ACTIONS)] == [6, 4]

@@ -71,6 +71,18 @@ def test_every_request_ends_up_usable_or_failed(awkward, store):
     assert {"http_code", "body"} <= set(failed.columns) and all("/endpoint=" in path for path in usable.inputFiles())
 
 
+def test_a_second_triage_moves_only_the_bodies_of_requests_with_new_attempts(books, store):
+    books.reply(1, {"user_stat": {}})
+    books.reply(2, "busy", http_code=503)
+    jobs.sort_replies(books.tables(), store)
+    files = set(store.read(jobs.USABLE_REPLIES).inputFiles())
+    books.again("api_replies", attempt=2, http_code=200, body='{"user_stat": {}}')
+    requests = jobs.sort_replies(books.tables(), store)
+    assert rows_of(requests, "subject_id", "attempts", "outcome") == [(1, 1, "ok"), (2, 2, "ok")]
+    assert rows_of(store.last_written(jobs.USABLE_REPLIES), "subject_id") == [(2,)]
+    assert files < set(store.read(jobs.USABLE_REPLIES).inputFiles()) and store.read(jobs.FAILED_REQUESTS).isEmpty()
+
+
 def test_services_with_problems_are_reported_but_kept(books, store):
     books.service(1, next_due_date="0000-00-00")
     books.service(2, next_due_date="2024-02-30", status="active", client_id=9)

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,11 @@ from meterbook.operators import receivables, replies, usage
 from meterbook.plans.ingestion import import_usage
 from meterbook.plans.invoicing import monthly_invoices
 from meterbook.plans.prepaid import hours_to_fetch
+from meterbook.plans.receivables import POSTINGS
 from meterbook.queries.calendar import CLOSING_TIME, JANUARY
 from meterbook.reports import debts, spending
+from meterbook.sources.indexes import input_rows
+from meterbook.streaming.events import look_up_invoices
 from tests.books import MULTI
 from tests.support import final_plan, rows_of
 
@@ -62,6 +66,28 @@ def test_a_batch_of_payments_narrows_every_table_before_any_shuffle(spark, books
     assert not any("hashpartitioning" in final_plan(rows) for rows in narrowed)
 
 
+def test_one_payment_reads_one_bucket_of_each_table_also_in_a_new_session(spark, books, store, settings):
+    # Spark prunes buckets either way, but shows it only for a scan that it keeps bucketed.
+    settings({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
+    for number in range(1, 41):
+        books.account(number, client_id=number)
+        paid = books.invoice(number, "Paid", client_id=number)
+    tables = books.tables()
+    store.append(POSTINGS, tables.invoices.select("invoice_id"))
+    look_up_invoices(tables, store, [paid])
+    copies = sorted(Path(store.root, "_indexes").iterdir())
+    for copy in copies:
+        spark.sql(f"DROP TABLE {copy.name}")
+
+    needed, history = look_up_invoices(tables.reloaded(), store, [paid])
+    for rows in (needed.invoice_items, needed.invoices, needed.services, needed.account_links, history[POSTINGS.name]):
+        assert "SelectedBucketsCount: 1 out of 8" in final_plan(rows) and rows.count() == 1
+    assert sorted(Path(store.root, "_indexes").iterdir()) == copies
+
+    books.put("invoices", invoice_id=paid, status="Refunded")
+    assert rows_of(input_rows(books.tables(), store, "invoices", "invoice_id", [paid]), "status") == [("Refunded",)]
+
+
 def test_a_batch_of_usage_narrows_the_roster_to_those_who_pay_for_it(books):
     for number in (1, 2, 3, 4):
         books.account(number, **{"product_id": MULTI} if number > 2 else {})

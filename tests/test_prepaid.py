@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from meterbook import Store
 from meterbook.functions.periods import utc
 from meterbook.plans import prepaid as jobs
+from meterbook.plans.credit import CLIENT_CREDIT, CREDIT_ENTRIES, LEDGER, SUSPENSIONS
 from meterbook.plans.outputs import SERVICES
-from meterbook.plans.prepaid import CHECKPOINTS, CLIENT_CREDIT, CREDIT_ENTRIES, LEDGER, meter_prepaid
+from meterbook.plans.prepaid import CHECKPOINTS, meter_prepaid
 from meterbook.queries.prepaid import prepaid_hourly_metering
 from meterbook.queries.sql import sql_for
 from tests.books import MULTI
@@ -42,7 +43,7 @@ def test_the_charge_that_uses_up_the_credit_suspends_and_later_hours_are_still_c
     assert rows_of(store.read(CLIENT_CREDIT), "client_id", "balance") == [(1, -2)]
     assert rows_of(store.read(CHECKPOINTS), "cloud_user_id", "last_check") == [(1, at("07:10"))]
     assert rows_of(store.read(jobs.UNRATED), "link_id") == [(2,)]
-    assert rows_of(store.read(jobs.SUSPENSIONS), "service_id") == [(1,)]
+    assert rows_of(store.read(SUSPENSIONS), "service_id") == [(1,)]
     assert rows_of(store.read(SERVICES), "status", "next_due_date") == [("Active", None), ("Suspended", "2024-01-18")]
 
 
@@ -63,6 +64,8 @@ def test_a_reread_window_is_charged_only_its_difference_even_after_a_stop(books,
     entries = meter_prepaid(tables, store, at("07:30"))
     assert rows_of(entries, "link_id", "amount", "balance") == [(1, -3, 88), (2, 7, 95)]
     assert rows_of(store.read(LEDGER), "link_id", "window_start", "cost") == [(1, at("05:10"), 5)]
+    plain = store.spark.read.parquet(f"{store.root}/{LEDGER.name}")
+    assert rows_of(plain.groupBy("link_id").sum("cost")) == [(1, 5), (2, 0)]
     assert rows_of(store.read(CREDIT_ENTRIES), "sum(amount)") == [(-5,)]
     assert rows_of(store.read(CLIENT_CREDIT), "balance") == [(95,)]
 
@@ -103,7 +106,7 @@ def test_a_relink_within_an_organization_charges_nothing_twice(books, store):
     assert meter_prepaid(books.tables(), store, at("07:30")).isEmpty()
     assert jobs.backfill_ledger(books.tables(), store, at("08:00"), at("00:00"), at("08:00")).isEmpty()
     assert rows_of(store.read(CLIENT_CREDIT), "balance") == [(40,)]
-    assert store.read(LEDGER).count() == 2 and store.read(jobs.SUSPENSIONS).isEmpty()
+    assert store.read(LEDGER).count() == 2 and store.read(SUSPENSIONS).isEmpty()
 
 
 def test_a_new_link_to_a_metered_user_goes_on_where_the_old_one_stopped(books, store):

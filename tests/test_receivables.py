@@ -2,9 +2,10 @@ import pytest
 
 from meterbook.functions.periods import utc
 from meterbook.plans import receivables as jobs
+from meterbook.plans.credit import CREDIT_ENTRIES
 from meterbook.plans.day_close import close_billing_day
 from meterbook.plans.outputs import INVOICE_ITEMS, SERVICES
-from meterbook.plans.prepaid import CREDIT_ENTRIES, meter_prepaid
+from meterbook.plans.prepaid import meter_prepaid
 from meterbook.streaming.events import forward_payments
 from tests.books import SINGLE
 from tests.support import rows_of, stopping_at

@@ -1,4 +1,7 @@
+import re
+from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,11 +9,11 @@ from pyspark.sql import functions as F
 from meterbook import Store
 from meterbook.plans.ingestion import compact_store
 from meterbook.sources.store import ConcurrentRunError, Output
-from tests.support import rows_of, stopping_at
+from tests.support import final_plan, rows_of, stopping_at
 
 PLAIN = Output("plain", key=["id"])
 DATED = Output("dated", key=["id"], split_by="day")
-BUCKETED = Output("bucketed", key=["id"], buckets=4)
+PERMANENT = Output("permanent", key=["id"], split_by="day", permanent=True)
 
 
 @pytest.fixture
@@ -28,7 +31,7 @@ def content(store, table):
     return dict(rows_of(store.read(table), "id", "value"))
 
 
-@pytest.mark.parametrize("table", [PLAIN, DATED, BUCKETED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, DATED, PERMANENT], ids=lambda table: table.name)
 def test_insert_upsert_and_accumulate(store, frame, table):
     store.insert(table, frame({11: 1, 21: 1}))
     assert rows_of(store.insert(table, frame({11: 9, 12: 2})), "id") == [(12,)]
@@ -37,29 +40,55 @@ def test_insert_upsert_and_accumulate(store, frame, table):
     assert content(Store(store.spark, store.root), table) == {11: 11, 12: 3, 31: 3}
 
 
-def test_an_update_rewrites_only_its_own_dates(store, frame):
-    before = set(store.replace(DATED, frame({11: 1, 21: 1})).inputFiles())
-    store.upsert(DATED, frame({22: 2}))
-    (kept,) = before & set(store.read(DATED).inputFiles())
-    assert "day=2024-01-01" in kept
+@pytest.mark.parametrize("table", [PLAIN, DATED], ids=lambda table: table.name)
+def test_an_update_writes_only_its_own_rows(spark, store, frame, table):
+    values = dict.fromkeys(range(10, 40), 1)
+    before = set(store.replace(table, frame(values)).inputFiles())
+    store.upsert(table, frame({11: 2}))
+    after = set(store.read(table).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    assert content(store, table) == values | {11: 2}
 
 
-def test_an_update_of_state_rewrites_only_its_own_bucket(store, frame):
-    values = dict.fromkeys(range(10, 40), 1)
+def test_spark_opens_only_the_dates_that_are_looked_up_or_asked_for(store, frame):
     for _ in range(2):
-        store.upsert(BUCKETED, frame(values))
-    before = set(store.read(BUCKETED).inputFiles())
-    store.upsert(BUCKETED, frame({11: 2}))
-    assert len(before - set(store.read(BUCKETED).inputFiles())) == 1 and len(before) == 4
-    assert content(store, BUCKETED) == values | {11: 2}
+        store.upsert(DATED, frame({11: 1, 21: 1, 31: 1}))
+    for rows in (store.matching(DATED, frame({21: 0})), store.read(DATED).where("day = DATE '2024-01-02'")):
+        assert re.search(r"PartitionFilters: .*day#\d+ = 2024-01-02", final_plan(rows)) and rows.count() == 1
 
 
-def test_the_compaction_job_merges_only_crowded_dates(store, frame):
-    for key in (11, 12, 21):
-        lone = store.append(DATED, frame({key: 1})).inputFiles()
-    compact_store(store, max_folders=1)
-    files = store.read(DATED).inputFiles()
-    assert len(files) == 2 and set(lone) < set(files) and content(store, DATED) == {11: 1, 12: 1, 21: 1}
+def test_nulls_in_a_key_equal_one_another(store, frame):
+    nameless = frame({11: 1}).withColumn("id", F.lit(None).cast("int"))
+    for _ in range(2):
+        store.insert(PLAIN, nameless)
+        store.accumulate(PLAIN, nameless, [F.sum("value").alias("value"), F.max("day").alias("day")])
+    assert content(store, PLAIN) == {None: 3}
+
+
+def test_the_compaction_job_merges_only_crowded_tables_that_are_not_permanent(store, frame):
+    lone = store.append(PLAIN, frame({11: 1})).inputFiles()
+    for key, table in product((11, 12), (DATED, PERMANENT)):
+        store.append(table, frame({key: 1}))
+    compact_store(store, max_writes=1)
+    assert [len(store.read(table).inputFiles()) for table in (DATED, PERMANENT)] == [1, 2]
+    assert store.read(PLAIN).inputFiles() == lone and content(store, DATED) == {11: 1, 12: 1}
+    with pytest.raises(ValueError, match="permanent"):
+        store.replace(PERMANENT, frame({11: 1}))
+
+
+def test_plain_readers_see_no_failed_run_and_one_that_stopped_after_its_marker_is_finished(spark, store, frame):
+    def plainly():
+        return rows_of(spark.read.parquet(f"{store.root}/{PERMANENT.name}"), "id")
+
+    store.append(PERMANENT, frame({11: 1}))
+    with stopping_at(store, PLAIN), store.transaction():
+        store.append(PERMANENT, frame({12: 1}))
+        store.append(PLAIN, frame({12: 1}))
+    with mock.patch.object(store._folder, "rename", side_effect=OSError), pytest.raises(OSError):
+        store.append(PERMANENT, frame({13: 1}))
+    assert plainly() == [(11,)]
+    assert content(Store(spark, store.root), PERMANENT) == {11: 1, 13: 1} and plainly() == [(11,), (13,)]
+    assert len(store.unused_folders(PERMANENT)) == 1
 
 
 def test_a_transaction_is_invisible_until_it_ends_and_old_readers_keep_their_table(store, frame):
@@ -116,6 +145,6 @@ def test_compaction_keeps_the_rows_and_leaves_the_old_folders_for_housekeeping(s
     for key in (11, 12, 21):
         store.append(DATED, frame({key: 1}))
     assert store.unused_folders(DATED) == []
-    store.compact(DATED)
+    compact_store(store, max_writes=1)
     assert content(store, DATED) == {11: 1, 12: 1, 21: 1} and len(store.read(DATED).inputFiles()) == 2
     assert [Path(folder).is_dir() for folder in store.unused_folders(DATED)] == [True] * 3
