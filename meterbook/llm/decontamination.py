@@ -7,12 +7,14 @@ consistently, as they are when a question is asked again with other parameters.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import (
@@ -24,6 +26,9 @@ from meterbook.llm.arrays import (
     offsets_of,
     range_hashes,
     rolling_hashes,
+    row_sums,
+    rows_of,
+    scramble,
 )
 from meterbook.llm.frames import document_key, settle, settled, text_column, with_bands, without_documents
 from meterbook.operators.keyed import lacking, lookup
@@ -40,6 +45,11 @@ UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetr
     cup pint quart gallon second minute hour day week month year mph kph degree celsius fahrenheit kelvin watt volt
     joule calorie kb mb gb tb cent dollar euro yen rupee peso usd eur percent""".split()
 PRONOUNS = "he she him her his hers himself herself".split()
+# Abbreviations whose full stop does not end a name, and words that are capitalised only for opening a sentence.
+TITLES = "mr mrs ms mx dr prof st".split()
+OPENERS = """a an the this that these those each every all some if when while after before then now so and but or as since
+    because what which who whom whose where why how is are was were does do did has have had can could would should
+    in on at by for from to with of it they we you there suppose assume given find let today yesterday""".split()
 
 # The Bloom filter of the benchmark's windows has at most 2 ** 22 words of 64 bits, which is 32 MB.
 MAX_FILTER_BITS = 22
@@ -56,8 +66,8 @@ class Overlap:
     """How much of an item a document must hold, in tokens: words, numbers and single CJK characters.
 
     Matches are made of windows of ``window`` tokens. They must cover ``min_coverage`` of the item, or else
-    ``verbatim_tokens`` of it unchanged. An item shorter than a window must occur whole, and one shorter than
-    ``min_item_tokens`` is too common a phrase to be looked for.
+    ``verbatim_tokens`` of it unchanged. An item shorter than a window must occur whole. One shorter than
+    ``min_item_tokens`` may well be a common phrase, so it is reported, but leaks only in a document that has no more.
 
     Slots alone would fit any row of numbers or names. So a template match needs half a window of fixed words, however
     far apart, or else must be the whole item, with a fixed word and at least one more token unchanged.
@@ -69,8 +79,20 @@ class Overlap:
     min_item_tokens: int = 4
 
 
-def typed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash in lower case, its type, and the texts' offsets. Any capitalised word may be a name."""
+class Tokens(NamedTuple):
+    """Each token's hash in lower case, its type, and the texts' offsets."""
+
+    values: np.ndarray
+    types: np.ndarray
+    offsets: np.ndarray
+
+
+def typed_tokens(texts: pa.Array) -> tuple[Tokens, Tokens]:
+    """The texts word by word, and as templates, in which a name or number of several words is one token.
+
+    Any capitalised word may be a name, and a run of them is one. Number words in a row are one number, and so are
+    numbers that a hyphen, slash or colon joins.
+    """
     data, offsets = flat_bytes(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " "))
     classes = np.frombuffer(bytearray(data).translate(_BYTE_CLASSES), np.uint8)
     marks = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)) + 1
@@ -91,10 +113,57 @@ def typed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         NUMBER: (spelling[bounds[:-1]] <= ord("9")) | among(NUMBER_WORDS),
         UNIT: among([*UNITS, *(f"{unit}s" for unit in UNITS)]),
         PRONOUN: among(PRONOUNS),
-        NAME: pc.utf8_is_title(tokens.dictionary).to_numpy(zero_copy_only=False),
+        WORD: among(OPENERS),
+        NAME: pc.match_substring_regex(tokens.dictionary, r"^\p{Lu}($|.*\p{Ll})").to_numpy(zero_copy_only=False),
     }
     types, places = np.select(list(tests.values()), list(tests), WORD).astype(np.int8), tokens.indices.to_numpy()
-    return range_hashes(spelling, bounds[:-1], bounds[1:])[places], types[places], words.offsets
+    plain = Tokens(range_hashes(spelling, bounds[:-1], bounds[1:])[places], types[places], words.offsets)
+
+    later = 1 + np.flatnonzero((plain.types[1:] == plain.types[:-1]) & np.isin(plain.types[1:], [NUMBER, NAME]))
+    later = later[~np.isin(later, words.offsets)]
+    gap, mark = words.starts[later] - words.ends[later - 1], data[words.ends[later - 1]]
+    in_name = (gap == 1) & np.isin(mark, list(b" -'")) | (gap <= 2) & (mark == ord(".")) & among(TITLES)[places[later - 1]]
+    in_number = (gap == 1) & (np.isin(mark, list(b"-/:")) | (mark == ord(" ")) & among(NUMBER_WORDS)[places[later]])
+    return plain, _merged(plain, later[np.where(plain.types[later] == NAME, in_name, in_number)])
+
+
+def _merged(tokens: Tokens, continuing: np.ndarray) -> Tokens:
+    """Fold the tokens at the given indexes into those before them."""
+    skipped = np.arange(len(continuing))
+    values, heads = np.delete(tokens.values, continuing), continuing - skipped - 1
+    parts = (skipped - np.searchsorted(heads, heads) + 1).astype(np.uint64)
+    np.add.at(values, heads, scramble(tokens.values[continuing] + parts))
+    return Tokens(values, np.delete(tokens.types, continuing), tokens.offsets - np.searchsorted(continuing, tokens.offsets))
+
+
+def _without_echoes(starts: np.ndarray, keys: np.ndarray, tokens: Tokens, reach: int) -> np.ndarray:
+    """Of windows that a text has very often, drop those whose surroundings equal an earlier one's to ``reach`` tokens.
+
+    No match is longer than that, so the first occurrence of each keeps all its windows.
+    """
+    rows = np.searchsorted(tokens.offsets, starts, "right") - 1
+    _, window, uses = np.unique(keys[starts] + rows.view(np.uint64), return_inverse=True, return_counts=True)
+    is_inside = (starts - reach >= tokens.offsets[rows]) & (starts + reach < tokens.offsets[rows + 1])
+    if not len(frequent := np.flatnonzero(is_inside & (uses[window] > reach))):
+        return starts
+    around = rolling_hashes(tokens.values, 2 * reach + 1)[starts[frequent] - reach] + rows[frequent].view(np.uint64)
+    return np.delete(starts, np.delete(frequent, np.unique(around, return_index=True)[1]))
+
+
+def _form() -> Column:
+    """A hash of a text's template and of which slots are equal. Items of one form fit exactly the same documents."""
+
+    @F.arrow_udf("long")
+    def form(texts: pa.Array) -> pa.Array:
+        values, types, offsets = typed_tokens(texts)[1]
+        rows = rows_of(offsets)
+        places = (np.arange(len(rows)) - offsets[rows]).view(np.uint64)
+        _, firsts, fill = np.unique(values + rows.view(np.uint64), return_index=True, return_inverse=True)
+        slots = multipliers(PRONOUN + 1)[types] + places[firsts[fill]] * (types != PRONOUN)
+        parts = scramble(scramble(np.where(types == WORD, values, slots)) + places)
+        return pa.array(row_sums(parts.view(np.int64), offsets))
+
+    return form(F.make_valid_utf8("text"))
 
 
 def _passing(keys: np.ndarray, bloom: np.ndarray) -> np.ndarray:
@@ -115,19 +184,21 @@ def _bloom_filter(windows: DataFrame, count: int) -> Broadcast:
     return windows.sparkSession.sparkContext.broadcast(bloom.view(np.uint64))
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None = None) -> DataFrame:
+def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None = None, reach: int = 0) -> DataFrame:
     """The verbatim and template windows of ``texts`` (origin, text), with the values and types of their slots.
 
-    ``fixed`` has the places of a window's other tokens.
+    ``fixed`` has the places of a window's other tokens. With ``bloom``, only those that may match are given.
     """
     placeholders = multipliers(PRONOUN + 1)
 
     def read(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        values, types, offsets = typed_tokens(part["text"])
-        readings = {True: values, False: np.where(types == WORD, ~values, placeholders[types])}
-        for verbatim, width in ((verbatim, width) for verbatim in readings for width in widths):
-            keys = rolling_hashes(readings[verbatim], width)
+        plain, template = typed_tokens(part["text"])
+        masked = np.where(template.types == WORD, ~template.values, placeholders[template.types])
+        for verbatim, width in product((True, False), widths):
+            values, types, offsets = reading = plain if verbatim else template
+            keys = rolling_hashes(values if verbatim else masked, width)
             starts = np.arange(len(keys)) if bloom is None else _passing(keys, bloom.value)
+            starts = _without_echoes(starts, keys, reading, reach) if reach else starts
             rows, tokens = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(width)
             is_slot = (types[tokens] != WORD) & (not verbatim)
             slots, counts = tokens[is_slot], is_slot.sum(axis=1)
@@ -146,7 +217,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None =
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"], 2 << 20):
+            for rows in chunks(batch["text"]):
                 yield from read(batch[rows])
 
     schema = f"""origin {texts.schema["origin"].dataType.simpleString()}, key long, verbatim boolean, width long,
@@ -155,10 +226,16 @@ def _windows(texts: DataFrame, widths: Sequence[int], bloom: Broadcast | None =
 
 
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows of each distinct item, with the tokens that are ``needed`` for a leak in their reading."""
-    item = F.struct(F.min("item_id").alias("item_id"), F.xxhash64("text").alias("text_hash"))
-    items = benchmark.select("item_id", text_column()).groupBy("text").agg(item.alias("origin"))
-    windows = _windows(items, range(min(overlap.min_item_tokens, overlap.window), overlap.window + 1))
+    """The windows of each distinct item, with the tokens that are ``needed`` for a leak in their reading.
+
+    Of the items of one ``form``, the first has the template windows and stands for all that are ``alike``.
+    """
+    items = benchmark.select("item_id", text_column()).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = settle(items.withColumns({"text_hash": F.xxhash64("text"), "form": _form()}))
+    forms = items.groupBy("form").agg(F.count("*").alias("alike"), F.min(F.struct("item_id", "text_hash")).alias("first"))
+    origin = "struct(item_id, text_hash, form, alike, text_hash = first.text_hash AS is_first) AS origin"
+    windows = _windows(lookup(items, forms, ["form"], "inner").selectExpr(origin, "text"), range(1, overlap.window + 1))
+    windows = windows.where("verbatim OR origin.is_first")
     names = {"origin": "item", "at": "item_at", "n_tokens": "item_tokens", "slots": "item_slots"}
     needed = f"least(ceil({overlap.min_coverage} * n_tokens), if(verbatim, {overlap.verbatim_tokens}, NULL))"
     windows = windows.selectExpr("*", f"int(greatest({needed}, 1)) AS needed")
@@ -221,7 +298,7 @@ def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
     hits = hits.withColumn("fills", F.expr(f"filter({fills}, fill -> fill.type <> {PRONOUN})"))
     places = (
         _aligned(hits, overlap)
-        .groupBy("doc", *_READING, "band", "item_tokens", "needed")
+        .groupBy("doc", *_READING, "band", "item_tokens", "needed", "n_tokens")
         .agg(
             F.min("at").alias("first_token"),
             F.expr("max(at + width) AS end_token"),
@@ -235,6 +312,8 @@ def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
     unchanged = "n_fixed + size(filter(fills, fill -> fill.was = fill.now))"
     is_whole = f"matched = item_tokens AND {unchanged} >= least(2, item_tokens / 2)"
     is_specific = f"2 * n_fixed >= {overlap.window} OR {is_whole}"
+    is_match = f"{consistent} AND matched >= needed AND ({is_specific})"
+    is_phrase = f"item_tokens < least({overlap.min_item_tokens}, n_tokens)"
     return places.selectExpr(
         "doc",
         "item.item_id",
@@ -245,16 +324,22 @@ def _places(hits: DataFrame, overlap: Overlap) -> DataFrame:
         "matched / item_tokens AS coverage",
         "size(filter(fills, fill -> fill.was <> fill.now)) AS changed_slots",
         f"{consistent} AS consistent",
-        f"{consistent} AND matched >= needed AND ({is_specific}) AS leaked",
+        f"{is_match} AND NOT ({is_phrase}) AS leaked",
+        f"{is_match} AND {is_phrase} AS too_short",
+        "item.form",
+        "if(verbatim, 1, item.alike) AS n_alike",
     )
 
 
 def _both_sides(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """The documents' windows that the benchmark may have too, and the benchmark's windows with their roles."""
     items = _with_roles(_item_windows(benchmark, overlap))
-    count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-    windows = _windows(docs.select(document_key().alias("origin"), text_column()), widths, _bloom_filter(items, count))
-    return settle(windows.selectExpr("origin AS doc", "key", "verbatim", "at", "slots", "types")), items
+    count, widths, longest = items.agg(F.count("*"), F.collect_set("width"), F.max("item_tokens")).first()
+    texts, bloom = docs.select(document_key().alias("origin"), text_column()), _bloom_filter(items, count)
+    windows = _windows(texts, widths, bloom, reach=2 * (longest or 0))
+    windows = settle(windows.selectExpr("origin AS doc", "key", "verbatim", "at", "n_tokens", "slots", "types"))
+    bloom.unpersist()
+    return windows, items
 
 
 @settled
@@ -267,7 +352,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     ``leaked`` tells whether the match is consistent and large enough. Case and punctuation are ignored. Null and
     empty texts match nothing. Repeated rows count once, and so do items with equal texts, under their lowest id.
 
-    Every item that leaked in a document has a leaked row, also where many items share their wording.
+    A template match stands for the ``n_alike`` items of its ``form``, under their lowest id. A match that only the
+    item's shortness keeps from being a leak is ``too_short``. Texts of any length are read whole; where one loops,
+    places that merely repeat an earlier one are left out. An empty table on either side gives no rows.
     """
     return _places(_hits(*_both_sides(docs, benchmark, overlap), "telling"), overlap)
 
@@ -288,24 +375,31 @@ def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     """One row per input row: doc_id, contaminated, the n_items leaked, the best ``coverage`` and its item_id.
 
     Ties go to the fewest changed slots, then to the lowest id. ``reparameterised`` tells whether that best match
-    has changed slots. A clean document has coverage 0 and no item.
+    has changed slots. A clean document has coverage 0 and no item. ``n_short_items`` counts the items that it holds
+    verbatim but that are too short to be a leak, for the caller to decide on.
     """
     leaks = (
         benchmark_matches(docs, benchmark, overlap)
-        .where("leaked")
-        .groupBy("doc")
+        .where("leaked OR too_short AND verbatim")
+        .groupBy("doc", "form", "item_id", "verbatim", "leaked", "n_alike")
+        .agg(F.expr("min(struct(-coverage AS rank, changed_slots, item_id)) FILTER (WHERE leaked) AS best"))
+        .groupBy("doc", "form")
         .agg(
-            F.expr("count(DISTINCT struct(item_id)) AS n_items"),
-            F.expr("min(struct(-coverage AS rank, changed_slots, item_id)) AS best"),
+            F.expr("greatest(count_if(leaked AND verbatim), max(if(leaked, n_alike, 0))) AS n_items"),
+            F.expr("count_if(NOT leaked) AS n_short_items"),
+            F.min("best").alias("best"),
         )
+        .groupBy("doc")
+        .agg(*[F.sum(name).alias(name) for name in ("n_items", "n_short_items")], F.min("best").alias("best"))
     )
     return lookup(docs.select(document_key().alias("doc")), leaks, ["doc"]).selectExpr(
         "doc.doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        "best IS NOT NULL AS contaminated",
         "nvl(n_items, 0) AS n_items",
         "nvl(-best.rank, 0) AS coverage",
         "best.item_id",
         "nvl(best.changed_slots > 0, false) AS reparameterised",
+        "nvl(n_short_items, 0) AS n_short_items",
     )
 
 

@@ -12,6 +12,7 @@ from meterbook.llm.decontamination import (
     PRONOUN,
     UNIT,
     WORD,
+    Overlap,
     benchmark_matches,
     contamination,
     drop_contaminated,
@@ -39,7 +40,7 @@ def within(text: str) -> str:
 
 
 def test_tokens_are_typed():
-    values, types, offsets = typed_tokens(pa.array(["Émile’s 1,200.5kg: HE ran two—ÉMILE 3.", None, "4 漢字"]))
+    values, types, offsets = typed_tokens(pa.array(["Émile’s 1,200.5kg: HE ran two—ÉMILE 3.", None, "4 漢字"]))[0]
     assert types.tolist() == [NAME, WORD, NUMBER, UNIT, PRONOUN, WORD, NUMBER, WORD, NUMBER, NUMBER, WORD, WORD]
     assert offsets.tolist() == [0, 9, 9, 12] and values[0] == values[7]
 
@@ -141,9 +142,36 @@ def test_overlapping_items_flag_the_same_documents_as_brute_force(spark):
 
 def test_clean_and_odd_documents_are_left_alone(spark):
     fragment = " ".join(prose(7, 60).split()[20:32])
-    texts = ODD_TEXTS + ["Why not?", "Rows 1 2 3 4 5 6 7 8 9", within(fragment), "Who painted", "the ceiling"]
+    texts = ODD_TEXTS + ["Rows 1 2 3 4 5 6 7 8 9", within(fragment), "Who painted", "the ceiling"]
     found = by_id(contamination(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id"), benchmark(spark)))
-    assert [tuple(found[n]) for n in range(len(texts))] == [(n, False, 0, 0, None, False) for n in range(len(texts))]
+    assert [found[n][1:] for n in range(len(texts))] == [(False, 0, 0, None, False, 0)] * len(texts)
+
+
+def test_a_short_item_is_reported_and_leaks_only_where_it_is_the_whole_text_or_the_caller_says_so(spark):
+    docs = documents(spark, ["Why not?", within("why not"), within("why")])
+    found = rows_of(contamination(docs, benchmark(spark)), "doc_id", "contaminated", "n_short_items")
+    assert found == [(0, True, 0), (1, False, 1), (2, False, 0)]
+    assert rows_of(drop_contaminated(docs, benchmark(spark), Overlap(min_item_tokens=1)), "doc_id") == [(2,)]
+
+
+def test_variants_with_slots_of_several_words_leak_exactly_if_they_are_filled_consistently(spark):
+    question = "If {} walks {} km each day and {} walks {} km each day, how much further than {} km does {} walk?"
+    names = ["Ann", "Mary Ann", "Mr Lee", "Mrs. Lee", "McKay", "DeShawn", "Jean-Luc", "O'Neil"]
+    numbers = ["25", "twenty-five", "twenty one", "3/4", "1/2", "two hundred", "1.5 million"]
+    draw, fillings = random.Random(0), []
+    for _ in range(200):
+        name, number = draw.choice(names), draw.choice(numbers)
+        again = [draw.choice([own] * 20 + others) for own, others in ((number, numbers), (name, names))]
+        fillings.append((name, number, draw.choice(names), draw.choice(numbers), *again))
+    docs = documents(spark, [within(question.format(*filling)) for filling in fillings])
+    found = contamination(docs, benchmark(spark, [question.format("Tom", 9, "Sue", 3, 9, "Tom")]))
+    expected = [(n, f[0] == f[5] != f[2] and f[1] == f[4]) for n, f in enumerate(fillings)]
+    assert rows_of(found, "doc_id", "contaminated") == expected and 50 < sum(leak for _, leak in expected) < 150
+
+
+def test_a_long_looping_text_meets_a_looping_item_only_at_its_ends(spark):
+    found = contamination(documents(spark, ["ha " * 100_000 + ASKED]), benchmark(spark, ["ha " * 100, ASKED]))
+    assert rows_of(found, "n_items", "coverage") == [(2, 1)]
 
 
 def test_dropping_goes_by_row_and_copes_with_repeats_nulls_and_empty_tables(spark):
