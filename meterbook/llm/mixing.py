@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.frames import document_key, settle, spare_name, text_column
+from meterbook.llm.frames import WHITE_SPACE, document_key, settle, spare_name, text_column
 from meterbook.llm.shard_quotas import split_quotas
 from meterbook.operators.keyed import lookup
 from meterbook.operators.ordered import running
 
-WHITE_SPACE = r"\x20\x09-\x0D"
 # The table of sources is ranked in one task and broadcast, and a node of the tree has a count for each.
 MAX_SOURCES = 200_000
 # A prime above any number of blocks, so that multiplying by it permutes them.
@@ -164,20 +163,22 @@ def _uses(documents: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of ``plan_mix`` itself: a row with all columns for each use of a document, in order within shards.
 
-    ``shard``, ``position``, ``epoch`` and ``taken`` are added or replaced. A cut text ends after its last taken word.
+    ``shard``, ``position``, ``epoch`` and ``taken`` are added, each with an underscore after its name if ``docs`` has
+    such a column of its own. A cut text ends after its last taken word.
     """
     key, name = spare_name(docs, "key"), spare_name(docs, "draw")
     draws = plan_mix(docs, recipe).draws
     draws = settle(draws.select(F.col("key").alias(key), F.struct(*draws.drop("key").columns).alias(name)))
     draw, text = F.col(name), text_column()
+    added = {field: spare_name(docs, field) for field in ("shard", "position", "epoch", "taken")}
     words = F.split(text, f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
     cut = F.when(draw.taken < draw["size"], F.array_join(F.slice(words, 1, draw.taken), "")).otherwise(text)
     return (
         docs.withColumn(key, _key())
         .dropDuplicates([key])
         .join(draws, key)
-        .withColumns({"text": cut} | {field: draw[field] for field in ("shard", "position", "epoch", "taken")})
+        .withColumns({"text": cut} | {column: draw[field] for field, column in added.items()})
         .drop(key, name)
-        .repartition("shard")
-        .sortWithinPartitions("shard", "position")
+        .repartition(added["shard"])
+        .sortWithinPartitions(added["shard"], added["position"])
     )
