@@ -1,9 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.operators.keyed import MAX_BROADCAST_KEYS
@@ -13,6 +16,7 @@ from meterbook.sources.scratch import scratch_folder, scratch_scope
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_lock, _open_blocks, _settings_before = Lock(), Counter(), {}
 
 
 def text_column() -> Column:
@@ -25,16 +29,28 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_column()).alias("text_hash"))
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    if switched := spark.conf.get(_SHUFFLE_CLEANUP) != "true":
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends. The setting goes back when the last such block does."""
+    with _lock:
+        if not _open_blocks[spark]:
+            _settings_before[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _open_blocks[spark] += 1
     try:
-        rows.write.parquet(f"{folder}/rows")
+        yield
     finally:
-        if switched:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                spark.conf.set(_SHUFFLE_CLEANUP, _settings_before.pop(spark))
+                del _open_blocks[spark]
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def settle(rows: DataFrame) -> DataFrame:
