@@ -1,7 +1,7 @@
 """From raw documents to a training mix, in five stages that each read what the one before has written.
 
-Other columns pass through every stage, and an empty table stays empty. Repeated rows are kept or dropped together,
-except that deduplication and mixing take them once.
+Other columns pass through every stage, texts of any length are read whole, and an empty table stays empty. Repeated
+rows are kept or dropped together, except that deduplication and mixing take them once.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterbook.llm.credentials import redact_secrets
 from meterbook.llm.decontamination import drop_contaminated
 from meterbook.llm.frames import settle, spare_name
-from meterbook.llm.language import drop_unidentified, train_languages
+from meterbook.llm.language import drop_unidentified, has_letter, train_languages
 from meterbook.llm.minhash import drop_near_duplicates
 from meterbook.llm.mixing import mix_sources
 from meterbook.llm.queries import HELD_OUT, RECIPE, read_corpus_table
@@ -21,9 +21,10 @@ from meterbook.llm.queries import HELD_OUT, RECIPE, read_corpus_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the labelled languages, labelled or not.
 
-    Null, empty and letterless texts go. Without any labelled text to learn from, all do.
+    Null, empty and letterless texts go. Without any labelled text to learn from, all others stay.
     """
-    return drop_unidentified(docs, train_languages(docs.where(f"NOT {HELD_OUT}")))
+    model = train_languages(docs.where(f"NOT {HELD_OUT}"))
+    return drop_unidentified(docs, model) if model.trees else docs.where(has_letter())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Language identification by prediction by partial matching (PPM).
 
-Each language has a tree of byte contexts, counted over all labelled texts and then frozen. A byte is coded in
+Each language has a tree of byte contexts, counted over labelled texts and then frozen. A byte is coded in
 its longest context that has seen it, after an escape from each longer one (method C with full exclusion;
 Moffat, 1990). A text belongs to the language that codes it in the fewest bits.
 
@@ -28,9 +28,7 @@ FOREIGN_BITS = 16
 # Stands before each text. It occurs in no UTF-8.
 _START = 0xFF
 _ROOT = 1
-_CHUNK_BYTES = 2 << 20
-# Grams are ranked in tiers of frequency, of which a language has a few hundred at most.
-_TIERS_PER_DOUBLING = 8
+_ROWS_PER_TASK = 250
 
 
 def _ending(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
@@ -108,7 +106,7 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each whole text (rows) in each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
-        for rows in chunks(texts, _CHUNK_BYTES):
+        for rows in chunks(texts):
             grams, offsets = _byte_grams(texts[rows], self.order)
             coded = pa.array(grams).dictionary_encode()
             distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
@@ -131,29 +129,16 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
-def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 1_000_000) -> LanguageModel:
-    """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``. Repeated rows count each time.
+def train_languages(labelled: DataFrame, order: int = 4, rows_per_language: int = 2000) -> LanguageModel:
+    """Count every context of up to ``order`` bytes in a sample of the whole texts that have a ``lang``.
 
-    ``max_grams`` bounds the model, which every task gets a copy of. Each language has an equal share, and fills it
-    with its most frequent grams; its single bytes always stay.
+    The sample has at most ``rows_per_language`` rows of each, drawn by a hash of id and text, so reruns agree. It is
+    what bounds the model, which every task gets a copy of. Repeated rows count each time, and empty texts not at all.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     with scratch_scope():
-        counts = settle(_gram_counts(labelled, order)).withColumn("tier", F.floor(_TIERS_PER_DOUBLING * F.log2("uses")))
-        languages = counts.select("lang").distinct().count()
-        if languages > MAX_LANGUAGES:
-            raise ValueError(f"lang has {languages} values, which cannot all be languages")
-        from_the_top = Window.partitionBy("lang").orderBy(F.desc("tier"))
-        floors = (
-            counts.groupBy("lang", "tier")
-            .count()
-            .withColumn("fits", F.sum("count").over(from_the_top) <= max_grams // max(languages, 1))
-            .groupBy("lang")
-            .agg(F.expr("min(tier) FILTER (WHERE fits) AS floor"))
-        )
-        kept = counts.join(F.broadcast(floors), "lang").where(f"tier >= floor OR shiftright(gram, 8) = {_ROOT}")
-        table = kept.select("lang", "gram", "uses").toArrow()
+        table = settle(_gram_counts(sampled_texts(labelled, rows_per_language), order)).toArrow()
     trees = {}
     for name in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], name))
@@ -161,14 +146,27 @@ def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 1_000_
     return LanguageModel(order, trees)
 
 
-def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
+def sampled_texts(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """The lang and text of each language's sample. A filter at the scan leaves only a few more than that to rank."""
+    draw = (F.xxhash64("doc_id", text_column()) / 2.0**64 + 0.5).alias("draw")
+    texts = labelled.select(F.col("lang").cast("string"), text_column(), draw).where("lang IS NOT NULL AND text <> ''")
+    sizes = settle(texts.groupBy("lang").count())
+    if (languages := sizes.count()) > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} values, which cannot all be languages")
+    likely = texts.join(F.broadcast(sizes), "lang").where(f"draw * count <= {1.2 * rows_per_language + 50}")
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    tasks = max(languages * rows_per_language // _ROWS_PER_TASK, 1)
+    return ranked.where(F.col("rank") <= rows_per_language).repartition(tasks, "lang", F.expr(f"rank DIV {_ROWS_PER_TASK}"))
+
+
+def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
     """The ``uses`` of each gram in each language. Tasks count the longest; the others are sums of those."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], name))
-                parts = [pc.value_counts(_byte_grams(texts[rows], order)[0]) for rows in chunks(texts, _CHUNK_BYTES)]
+                parts = [pc.value_counts(_byte_grams(texts[rows], order)[0]) for rows in chunks(texts)]
                 table = pa.Table.from_struct_array(pa.chunked_array(parts))
                 sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
                 columns = {"lang": pa.repeat(name, len(sums)), "gram": sums["values"], "uses": sums["counts_sum"]}
@@ -177,12 +175,16 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
 
-    texts = labelled.select(F.col("lang").cast("string"), text_column()).dropna()
-    longest = summed(texts.mapInArrow(count, "lang string, gram long, uses long"))
+    longest = summed(texts.select("lang", "text").mapInArrow(count, "lang string, gram long, uses long"))
     endings = [F.col("gram") % 256**length + 256**length for length in range(1, order + 2)]
     return summed(longest.withColumn("gram", F.explode(F.array(*endings))))
 
 
+def has_letter() -> Column:
+    """Whether the text could be in any language at all."""
+    return text_column().rlike(r"\p{L}")
+
+
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast([(name, vars(tree)) for name, tree in model.trees.items()])
     order = model.order
@@ -191,7 +193,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return LanguageModel(order, {name: ContextTree(**tables) for name, tables in shared.value}).predict(texts)
 
-    return predict(F.when(text_column().rlike(r"\p{L}"), text_column()))
+    return predict(F.when(has_letter(), text_column()))
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -199,6 +201,7 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the chance that the language is right, against the others and against none of them. Ties go to the
     first name. A text that is null or has no letter is 'und' with score 0, as is any text if nothing was learned.
+    A text of any length is coded whole. Repeated rows get the same result, and no rows give no rows.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model), ["lang_pred", "score"])
 

@@ -53,7 +53,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, as predicted by a model of all labelled documents that are not held out."""
+    """Each document's language, as predicted from a sample of the labelled documents that are not held out."""
     docs = read_corpus_table(spark, folder, "documents").selectExpr("doc_id", "text", "lang", f"{HELD_OUT} AS held_out")
     model = train_languages(docs.where("NOT held_out"))
     return with_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterbook.llm.language import drop_unidentified, train_languages, with_languages
+from meterbook.llm.language import drop_unidentified, sampled_texts, train_languages, with_languages
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -48,9 +48,14 @@ def test_code_lengths_equal_a_bytewise_coder(spark, order):
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
 
 
-def test_a_bounded_model_is_still_a_complete_code(spark):
-    tree = train_languages(documents(spark, LABELLED), max_grams=400).trees["aa"]
-    assert 100 < len(tree.grams) <= 200
+def test_a_model_of_a_bounded_sample_has_all_its_contexts_and_is_a_complete_code(spark):
+    docs = documents(spark, LABELLED + [(n, prose(n, 20, LETTERS["aa"]), "aa") for n in range(10, 400)])
+    sample = rows_of(sampled_texts(docs, 5), "lang", "text")
+    assert [lang for lang, _ in sample] == ["aa"] * 5 + ["bb"] * 4
+    model, unseen = train_languages(docs.repartition(2), rows_per_language=5), prose(999, 50, LETTERS["aa"])
+    expected = code_length([text for _, text in sample[:5]], unseen, 4)
+    assert model.code_lengths(pa.array([unseen]))[0, 0] == pytest.approx(expected)
+    tree = model.trees["aa"]
     for context in (b"abca", b"d ab", b"zzzz"):
         grams = (int.from_bytes(context) << 8) + np.arange(256)
         assert np.exp2(-tree.code_lengths(grams, 4)).sum() == pytest.approx(1)

@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from meterbook.llm.frames import settle
-from tests.llm.corpus import by_id, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 ITEM = prose(500, 20)
@@ -40,3 +40,13 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
+
+
+def test_unlabelled_odd_and_long_texts_pass_all_stages_with_columns_named_like_the_mixers(spark, tmp_path):
+    long = prose(1, 60_000)
+    docs = documents(spark, [*ODD_TEXTS, (None, prose(2, 80)), long]).selectExpr("*", "'mine' AS shard", "-1 AS taken")
+    folder = write_corpus(spark, tmp_path, [])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = settle(stage(spark, docs, folder))
+    assert rows_of(docs, "text") == sorted((text,) for text in [ODD_TEXTS[3], *ODD_TEXTS[5:], prose(2, 80), long])
+    assert docs.where("shard <> 'mine' OR taken <> -1 OR shard_ IS NULL OR taken_ < 1").isEmpty()
