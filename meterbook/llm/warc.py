@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from math import inf
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -21,11 +22,10 @@ from meterbook.sources.files import Folder
 from meterbook.sources.scratch import scratch_scope
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-MAX_RECORD_BYTES = 256 << 20
-MAX_LOADED_BYTES = 64 << 20
 FILE_BYTES = 48 << 20
-# Spark starts a new file after a number of lines, so records are packed into lines of about equal size.
+# Spark starts a new file after a number of lines, so each line is made to stand for an equal share of a file.
 _LINES_PER_FILE = 48
+_ARCHIVE_NAMES = "{*.warc,*.warc.gz,part-*.txt}"
 _BATCH_BYTES = 8 << 20
 _CHUNK_BYTES = 4 << 20
 
@@ -49,15 +49,19 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     level: int = 3,
     file_bytes: int = FILE_BYTES,
+    rename: bool = True,
 ) -> None:
     """Write one gzipped record per row of ``pages`` (page_id, url, html) to ``.warc.gz`` files in a new folder.
 
     The payload is the html in UTF-8, empty for null. Among equal payloads of at least ``min_revisit_bytes``, the
     largest page_id is the response, as often as its row is repeated, and the others are revisits of it. The id is
-    kept in the field WARC-Page-ID, which a null id lacks. A null url is written as about:blank.
+    kept in the field WARC-Page-ID, which a null id lacks. A null url is written as about:blank. Pages and urls may be
+    of any length, and no rows give no records.
 
     The bytes go through Spark's own file writer, so retried and speculative tasks leave no partial or double files.
     However large a partition is, a new file begins after about ``file_bytes``, always between two records.
+    Without ``rename`` the files keep Spark's names, which ``read_archives`` accepts too. That spares a call per file,
+    which on an object store is a copy.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(nvl(string(html), '')) AS payload"
@@ -81,7 +85,7 @@ def write_archives(
         lines = planned.mapInArrow(encode, "line binary").selectExpr("string(line)")
         lines.write.option("maxRecordsPerFile", _LINES_PER_FILE).text(folder, compression="none", lineSep="\0")
     written = Folder(pages.sparkSession, folder)
-    for name in written.names_in("."):
+    for name in written.names_in(".") if rename else ():
         if name.endswith(".txt"):
             written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
@@ -108,13 +112,17 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, response_
 
 
 def _packed(members: Iterable[bytes], size: int) -> Iterator[bytes]:
-    """The members, joined into runs that each end as soon as they have ``size`` bytes."""
-    run = bytearray()
+    """The members, joined into runs that each end as soon as they have ``size`` bytes.
+
+    A run of several times that size is followed by as many empty members, up to the end of its file.
+    """
+    run, lines = bytearray(), 0
     for member in members:
         run += member
         if len(run) >= size:
-            yield bytes(run)
-            run.clear()
+            shares = min(round(len(run) / size), _LINES_PER_FILE - lines % _LINES_PER_FILE)
+            yield from [bytes(run), *[EMPTY_MEMBER] * (shares - 1)]
+            run, lines = bytearray(), lines + shares
     if run:
         yield bytes(run)
 
@@ -128,19 +136,23 @@ def _as_line(members: bytes) -> bytes:
 
 
 def read_archives(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES, max_loaded_bytes: int = MAX_LOADED_BYTES
+    spark: SparkSession, folder: str, max_record_bytes: float = inf, max_loaded_bytes: int | None = None
 ) -> DataFrame:
-    """One row per sound record and per gap of the ``.warc`` and ``.warc.gz`` files under ``folder``.
+    """One row per sound record and per gap of the archives under ``folder``: .warc, .warc.gz or Spark's part files.
 
     Each has its file's ``path`` and its byte range. A record has its ``fields``, named in lower case, the
     ``http_head`` if it holds an HTTP message, and the ``payload``. A gap instead has ``damage``, the check that
-    failed; these rows are the quarantine log. A record over ``max_record_bytes`` is a gap too.
+    failed; these rows are the quarantine log. To guard against hostile archives, give ``max_record_bytes``,
+    and larger records become gaps too.
 
-    Spark loads files up to ``max_loaded_bytes``. Larger ones are read piece by piece through PyArrow's file systems.
+    Spark loads each file through its own file systems, and refuses one over 2 GB. Give ``max_loaded_bytes`` to have
+    larger files read piece by piece through PyArrow's file systems instead, which executors must then be able to use.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    small = files.where(F.col("length") <= max_loaded_bytes).select("path", "content")
-    large = files.where(F.col("length") > max_loaded_bytes).selectExpr("path", "binary(NULL)")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_ARCHIVE_NAMES, recursiveFileLookup=True)
+    contents = files.select("path", "content")
+    if max_loaded_bytes is not None:
+        large = files.where(F.col("length") > max_loaded_bytes).selectExpr("path", "binary(NULL)")
+        contents = files.where(F.col("length") <= max_loaded_bytes).select("path", "content").union(large)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -148,7 +160,7 @@ def read_archives(
                 with pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(path) as file:
                     yield from (_entry(path, found) for found in salvage(file, max_record_bytes))
 
-    return small.union(large).mapInArrow(lambda batches: _batched(entries(batches)), from_arrow_schema(ENTRIES))
+    return contents.mapInArrow(lambda batches: _batched(entries(batches)), from_arrow_schema(ENTRIES))
 
 
 def _opened(path: str) -> pa.NativeFile:
@@ -178,14 +190,17 @@ def _batched(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(ENTRIES)))
 
 
-def archived_pages(entries: DataFrame) -> DataFrame:
+def archived_pages(entries: DataFrame, allow_gaps: bool = True) -> DataFrame:
     """One row per response and revisit among the ``entries`` of ``read_archives``.
 
     It has page_id, payload_bytes, payload_digest (SHA-1 in hex), record_type, refers_to and url. A revisit takes
-    its size, digest and ``refers_to``, a page_id, from its response; they are null if that was lost.
+    its size, digest and ``refers_to``, a page_id, from its response; they are null if that was lost. Without
+    ``allow_gaps``, a gap among the entries is an error.
     """
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("Archive is damaged:"), "damage", F.lit("at byte"), "start", "path"))
+    is_page = F.expr("fields['warc-type'] IN ('response', 'revisit')")
     records = settle(
-        entries.where("fields['warc-type'] IN ('response', 'revisit')").selectExpr(
+        entries.where(is_page if allow_gaps else F.when(F.isnull("damage"), is_page).otherwise(refusal)).selectExpr(
             "try_cast(fields['warc-page-id'] AS bigint) AS page_id",
             "fields['warc-type'] AS record_type",
             "fields['warc-target-uri'] AS url",

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-MAX_HEADER_BYTES = 1 << 20
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
@@ -18,6 +17,7 @@ MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _RECORD_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *_VERSION_LINES))))
+_NO_FIELD_BYTE = re.compile(rb"[\x00-\x08\x0E-\x1F]")
 _FIRST_READ, _SEARCH_READ = 1 << 13, 1 << 16
 _PAGE_BYTES, _HELD_PAGES = 16 << 20, 3
 
@@ -55,7 +55,7 @@ def compressed_record(fields: Mapping[str, object], block: bytes, level: int) ->
     return zlib.compress(b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE]), level, GZIP_WINDOW)
 
 
-def salvage(file: pa.NativeFile, max_record_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(file: pa.NativeFile, max_record_bytes: float, inflate: bool = True) -> Iterator[Record | Gap]:
     """The sound records of a plain or gzipped archive and the gaps between them, which together cover every byte.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks. A damaged
@@ -86,7 +86,7 @@ def _next_start(file: pa.NativeFile, start: int) -> int:
     return file.size()
 
 
-def _entries_at(file: pa.NativeFile, start: int, max_bytes: int, inflate: bool) -> tuple[Iterable[Record | Gap], int]:
+def _entries_at(file: pa.NativeFile, start: int, max_bytes: float, inflate: bool) -> tuple[Iterable[Record | Gap], int]:
     """The plain record, or all that is in the gzip member, that begins at ``start``, and where it ends."""
     if not inflate or file.read_at(len(GZIP_MAGIC), start) != GZIP_MAGIC:
         record = _record(file, start, max_bytes)
@@ -109,7 +109,7 @@ class _Member:
             page, self.end = self._inflated(inflater, self.end)
             self._pages, self._size = {len(self._states) - 1: page}, self._size + len(page)
 
-    def entries(self, max_bytes: int) -> Iterator[Record | Gap]:
+    def entries(self, max_bytes: float) -> Iterator[Record | Gap]:
         """The records and gaps, one by one. Content without any record is one piece, to which the limit applies."""
         for entry in salvage(self, max_bytes, inflate=False):
             if isinstance(entry, Gap) and entry.end - entry.start == self._size > max_bytes:
@@ -150,13 +150,20 @@ class _Member:
         return page, at
 
 
-def _record(file: pa.NativeFile, start: int, max_bytes: int) -> Record:
+def _head(file: pa.NativeFile, start: int) -> bytes:
+    """A record's lines up to the blank one, however long. The search ends where the lines stop being fields."""
     head = file.read_at(_FIRST_READ, start)
     if not head.startswith(_VERSION_LINES):
         raise Damage("no_version_line")
-    head, ended, _ = (head if BLANK_LINE in head else file.read_at(MAX_HEADER_BYTES, start)).partition(BLANK_LINE)
-    if not ended:
-        raise Damage("truncated")
+    while BLANK_LINE not in head:
+        if start + len(head) == file.size() or _NO_FIELD_BYTE.search(head):
+            raise Damage("truncated")
+        head += file.read_at(len(head), start + len(head))
+    return head.partition(BLANK_LINE)[0]
+
+
+def _record(file: pa.NativeFile, start: int, max_bytes: float) -> Record:
+    head = _head(file, start)
     fields = _fields(head)
     length, block_start = int(fields["content-length"]), start + len(head) + len(BLANK_LINE)
     end = block_start + length + len(BLANK_LINE)

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from meterbook.llm.warc import archived_pages, read_archives, write_archives
 from meterbook.llm.warc_format import Gap, Record, compressed_record, salvage
@@ -117,7 +118,16 @@ def test_a_large_partition_is_written_as_several_files_of_whole_records(spark, t
     assert rows_of(read_archives(spark, f"{tmp_path}/out"), "int(fields['warc-page-id'])", "string(payload)") == rows
 
 
-@pytest.mark.parametrize("max_loaded_bytes", [0, 1 << 20])
+def test_pages_much_larger_than_a_line_still_fill_files_by_bytes_and_a_very_long_url_is_read_back(spark, tmp_path):
+    rows = [(n, prose(n, 6000), "http://a/" + "b" * (1_100_000 if n == 7 else n)) for n in range(48)]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/out", CAPTURED, file_bytes=200_000, rename=False)
+    sizes = [file.stat().st_size for file in (tmp_path / "out").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) < 250_000
+    columns = "int(fields['warc-page-id'])", "string(payload)", "fields['warc-target-uri']"
+    assert rows_of(read_archives(spark, f"{tmp_path}/out"), *columns) == rows
+
+
+@pytest.mark.parametrize("max_loaded_bytes", [0, 1 << 20, None])
 def test_the_reader_logs_gaps_and_recovers_later_records(spark, tmp_path, max_loaded_bytes):
     parts = members(True)
     (tmp_path / "a b.warc.gz").write_bytes(parts[1] + parts[2][:50] + parts[3])
@@ -125,6 +135,8 @@ def test_the_reader_logs_gaps_and_recovers_later_records(spark, tmp_path, max_lo
     start = len(parts[1])
     expected = [(0, False, BLOCKS[1]), (start, True, None), (start + 50, False, BLOCKS[3])]
     assert rows_of(found, "start", "damage IS NOT NULL", "payload") == expected
+    with pytest.raises(SparkRuntimeException, match=f"Archive is damaged: .* at byte {start} "):
+        archived_pages(found, allow_gaps=False)
 
 
 def test_a_revisit_of_a_lost_response_and_an_empty_table(spark, tmp_path):
