@@ -47,9 +47,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of tokens in each document, by the tokenizer's own rules and by the best unigram segmentation."""
+    """The number of tokens in each document, by the best unigram segmentation and by the vocabulary's merges."""
     counted = with_token_counts(read_corpus_table(spark, folder, "documents"))
-    return counted.select("doc_id", "n_tokens", "n_unigram_tokens")
+    return counted.select("doc_id", "n_tokens", "n_merged_tokens")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +88,8 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it is read back after all pages were written to web archives."""
     archives = f"{scratch_folder(spark)}/archives"
-    write_archives(read_corpus_table(spark, folder, "pages"), archives, datetime.now(UTC))
-    return archived_pages(read_archives(spark, archives)).drop("url")
+    write_archives(read_corpus_table(spark, folder, "pages"), archives, datetime.now(UTC), rename=False)
+    return archived_pages(read_archives(spark, archives), allow_gaps=False).drop("url")
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ _CHUNK_BYTES = 8 << 20
 _MAX_REMEMBERED = 400_000
 _MAX_PATH = 4096
 _PAIR_BITS = 22
+_START = ("", [])
 
 # One step of a recursion: from the cells of all shorter prefixes, a character and the matches that end with it,
 # to the cell of the longer prefix. A cell is a number of pieces, their score and the last of them.
@@ -77,7 +78,7 @@ class TokenCounter:
         self.is_piece[[ord(piece) for piece in self.scores if len(piece) == 1]] = True
         self.is_spanned[_pair_hashes(_code_points("\0".join(self.scores)))] = True
         self.states = {piece[:end] for piece in self.scores for end in range(len(piece) + 1)}
-        self.automaton = Remembered(self._transition)
+        self.automaton, self.failures = Remembered(self._transition), Remembered(self._failure)
         self.histories, self.fitting = Remembered(self._history), Remembered(self._fits)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,9 +112,16 @@ class TokenCounter:
 
     def _transition(self, state_and_character: str) -> tuple[str, list[tuple]]:
         """The automaton's next state, which is a prefix of a piece, and its matches from the longest down."""
-        endings = [state_and_character[cut:] for cut in range(len(state_and_character) + 1)]
-        matches = [(len(piece), self.scores[piece], piece) for piece in endings if piece in self.scores]
-        return next(ending for ending in endings if ending in self.states), matches
+        state, character = state_and_character[:-1], state_and_character[-1]
+        if state_and_character not in self.states:
+            return self.automaton[self.failures[state][0] + character] if state else _START
+        piece = state_and_character
+        own = [(len(piece), self.scores[piece], piece)] if piece in self.scores else []
+        return piece, own + self.failures[piece][1]
+
+    def _failure(self, state: str) -> tuple[str, list[tuple]]:
+        """Where a state's failure link leads: to its longest proper ending that is a state too."""
+        return self.automaton[self.failures[state[:-1]][0] + state[-1]] if len(state) > 1 else _START
 
     def _solved(self, words: list[str], steps: list[Step]) -> np.ndarray:
         """The pieces of the sorted words under each recursion. A word goes on from what it shares with the last."""
@@ -122,7 +130,7 @@ class TokenCounter:
             while not word.startswith(solved):
                 solved = solved[:-1]
             if not (shared := len(solved)):
-                states, lanes = [("", [])], [(step, [(0, 0.0, "")]) for step in steps]
+                states, lanes = [_START], [(step, [(0, 0.0, "")]) for step in steps]
             del states[shared + 1 :]
             for character in word[shared:]:
                 states.append(automaton[states[-1][0] + character])
@@ -191,12 +199,15 @@ class TokenCounter:
 def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """All rows and columns, with two counts added or replaced. A null or empty text has 0; no markers are added.
 
-    ``n_unigram_tokens`` is the count of the Viterbi segmentation under the file's pieces and scores, and ``n_tokens``
-    that of the file's own tokenizer. They differ only for a file that was made by pair merging. ``model_path`` is on
-    the submitting machine, by default ``DEFAULT_MODEL`` in the folder that TOKENIZER_DIR names.
+    ``n_tokens`` is the count of the Viterbi segmentation under the file's pieces and scores, which is exactly what a
+    unigram tokenizer gives. If the file was made by pair merging, its own tokenizer gives ``n_merged_tokens``;
+    otherwise the two are equal. ``model_path`` is on the submitting machine, by default ``DEFAULT_MODEL`` in the folder
+    that TOKENIZER_DIR names. Texts of any length are counted whole, repeated rows each time, and no rows give no rows.
     """
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a model_path, or set TOKENIZER_DIR to the folder with {DEFAULT_MODEL}")
     path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    model, names = path.read_bytes(), ["n_tokens", "n_unigram_tokens"]
+    model, names = path.read_bytes(), ["n_tokens", "n_merged_tokens"]
 
     @F.arrow_udf(", ".join(f"{name} long" for name in names))
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -204,7 +215,7 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
         for texts in batches:
             counts = np.zeros((len(names), len(texts)), np.int64)
             for rows in chunks(texts, _CHUNK_BYTES):
-                counts[:, rows] = counter.count(texts[rows])
+                counts[1, rows], counts[0, rows] = counter.count(texts[rows])
             yield pa.StructArray.from_arrays(list(counts), names)
 
     return with_fields(docs, count(F.make_valid_utf8(text_column())), names)

@@ -52,8 +52,8 @@ def test_whole_texts_count_as_in_the_real_tokenizers(spark):
     texts = pq.read_table(f"{data_folder('sf0.001')}/documents.parquet")["text"].to_pylist() + ODD_TEXTS + ["a▁ ▁b   c"]
     docs = with_clashing_columns(documents(spark, texts))
     counted = with_token_counts(docs)
-    assert counted.columns == [*docs.columns, "n_tokens", "n_unigram_tokens"]
-    _, own, unigram = map(list, zip(*rows_of(counted, "doc_id", "n_tokens", "n_unigram_tokens")))
+    assert counted.columns == [*docs.columns, "n_tokens", "n_merged_tokens"]
+    _, own, unigram = map(list, zip(*rows_of(counted, "doc_id", "n_merged_tokens", "n_tokens")))
     encoder = sentencepiece.SentencePieceProcessor(model_proto=public_model())
     assert own == [len(encoder.encode(text or "")) for text in texts]
     assert unigram == library_counts(public_model(), texts)
