@@ -47,9 +47,9 @@ UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetr
 PRONOUNS = "he she him her his hers himself herself".split()
 # Abbreviations whose full stop does not end a name, and words that are capitalised only for opening a sentence.
 TITLES = "mr mrs ms mx dr prof st".split()
-OPENERS = """a an the this that these those each every all some if when while after before then now so and but or as since
-    because what which who whom whose where why how is are was were does do did has have had can could would should
-    in on at by for from to with of it they we you there suppose assume given find let today yesterday""".split()
+OPENERS = """a an the this that these those each every all some if when while after before then now so and but or as
+    since because what which who whom whose where why how is are was were does do did has have had can could would
+    should in on at by for from to with of it they we you there suppose assume given find let today yesterday""".split()
 
 # The Bloom filter of the benchmark's windows has at most 2 ** 22 words of 64 bits, which is 32 MB.
 MAX_FILTER_BITS = 22
@@ -122,7 +122,8 @@ def typed_tokens(texts: pa.Array) -> tuple[Tokens, Tokens]:
     later = 1 + np.flatnonzero((plain.types[1:] == plain.types[:-1]) & np.isin(plain.types[1:], [NUMBER, NAME]))
     later = later[~np.isin(later, words.offsets)]
     gap, mark = words.starts[later] - words.ends[later - 1], data[words.ends[later - 1]]
-    in_name = (gap == 1) & np.isin(mark, list(b" -'")) | (gap <= 2) & (mark == ord(".")) & among(TITLES)[places[later - 1]]
+    after_title = (gap <= 2) & (mark == ord(".")) & among(TITLES)[places[later - 1]]
+    in_name = (gap == 1) & np.isin(mark, list(b" -'")) | after_title
     in_number = (gap == 1) & (np.isin(mark, list(b"-/:")) | (mark == ord(" ")) & among(NUMBER_WORDS)[places[later]])
     return plain, _merged(plain, later[np.where(plain.types[later] == NAME, in_name, in_number)])
 
@@ -133,7 +134,8 @@ def _merged(tokens: Tokens, continuing: np.ndarray) -> Tokens:
     values, heads = np.delete(tokens.values, continuing), continuing - skipped - 1
     parts = (skipped - np.searchsorted(heads, heads) + 1).astype(np.uint64)
     np.add.at(values, heads, scramble(tokens.values[continuing] + parts))
-    return Tokens(values, np.delete(tokens.types, continuing), tokens.offsets - np.searchsorted(continuing, tokens.offsets))
+    offsets = tokens.offsets - np.searchsorted(continuing, tokens.offsets)
+    return Tokens(values, np.delete(tokens.types, continuing), offsets)
 
 
 def _without_echoes(starts: np.ndarray, keys: np.ndarray, tokens: Tokens, reach: int) -> np.ndarray:
@@ -232,7 +234,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """
     items = benchmark.select("item_id", text_column()).groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = settle(items.withColumns({"text_hash": F.xxhash64("text"), "form": _form()}))
-    forms = items.groupBy("form").agg(F.count("*").alias("alike"), F.min(F.struct("item_id", "text_hash")).alias("first"))
+    forms = items.groupBy("form").agg(F.count("*").alias("alike"), F.expr("min(struct(item_id, text_hash)) AS first"))
     origin = "struct(item_id, text_hash, form, alike, text_hash = first.text_hash AS is_first) AS origin"
     windows = _windows(lookup(items, forms, ["form"], "inner").selectExpr(origin, "text"), range(1, overlap.window + 1))
     windows = windows.where("verbatim OR origin.is_first")

@@ -156,7 +156,8 @@ def sampled_texts(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     likely = texts.join(F.broadcast(sizes), "lang").where(f"draw * count <= {1.2 * rows_per_language + 50}")
     ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     tasks = max(languages * rows_per_language // _ROWS_PER_TASK, 1)
-    return ranked.where(F.col("rank") <= rows_per_language).repartition(tasks, "lang", F.expr(f"rank DIV {_ROWS_PER_TASK}"))
+    sample = ranked.where(F.col("rank") <= rows_per_language)
+    return sample.repartition(tasks, "lang", F.expr(f"rank DIV {_ROWS_PER_TASK}"))
 
 
 def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
