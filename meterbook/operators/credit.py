@@ -46,7 +46,8 @@ def charge_entries(changes: DataFrame, kind: str, booked_at: Column | None = Non
 
 def top_up_entries(top_ups: DataFrame) -> DataFrame:
     """An entry per id in ``top_ups`` (top_up_id, client_id, paid_at, amount). Incomplete rows do not count."""
-    entries = _as_entries(top_ups.selectExpr("top_up_id", "client_id", "paid_at AS booked_at", "amount", "'top_up' AS kind"))
+    given = top_ups.selectExpr("top_up_id", "client_id", "paid_at AS booked_at", "amount", "'top_up' AS kind")
+    entries = _as_entries(given)
     complete = entries.dropna(subset=["top_up_id", "client_id", "booked_at", "amount"])
     return first_per_key(complete, ["top_up_id"], ["booked_at", "client_id", "amount"]).select(entries.columns)
 
@@ -55,7 +56,8 @@ def movements(entries: DataFrame, opened: DataFrame, clients: DataFrame) -> Data
     """Per client of the entries or of ``opened``: what they have ``spent``, their number, and its ``credit``."""
     amounts = entries.select("client_id", "amount").unionByName(opened.select("client_id"), allowMissingColumns=True)
     spent = total(-F.col("amount"), BALANCE)
-    return with_credit(amounts.groupBy("client_id").agg(spent.alias("spent"), F.count("amount").alias("entries")), clients)
+    sums = amounts.groupBy("client_id").agg(spent.alias("spent"), F.count("amount").alias("entries"))
+    return with_credit(sums, clients)
 
 
 def summed_spending(*parts: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def posted_entries(entries: DataFrame, opening: DataFrame) -> DataFrame:
 
 
 def _description() -> Column:
-    start, end = (utc_text(time, "yyyy-MM-dd HH:mm:ss") for time in ("window_start", shifted("window_start", HOUR_SECONDS)))
+    start, end = (utc_text(shifted("window_start", seconds), "yyyy-MM-dd HH:mm:ss") for seconds in (0, HOUR_SECONDS))
     time = utc_text("booked_at", "dd/MM/yyyy HH:mm")
     charge = F.concat(F.lit("Hourly bill user #"), "client_id", F.lit(" | Period: "), start, F.lit(" - "), end)
     top_up = F.concat(F.lit("Top-up #"), "top_up_id", F.lit(" user #"), "client_id", F.lit(" | Paid "), time)
@@ -140,4 +142,5 @@ def with_suspended_services(entries: DataFrame, holds: DataFrame) -> DataFrame:
     steps = holds.selectExpr("client_id", "stack(2, entry_no, 1, lifting_no, -1) AS (entry_no, step)").dropna()
     steps = steps.groupBy("client_id", "entry_no").agg(F.sum("step").alias("step"))
     stepped = entries.join(steps, ["client_id", "entry_no"], "left")
-    return running(stepped, ["client_id"], ["entry_no"], {"suspended_services": (F.sum, F.zeroifnull("step"))}).drop("step")
+    count = {"suspended_services": (F.sum, F.zeroifnull("step"))}
+    return running(stepped, ["client_id"], ["entry_no"], count).drop("step")

@@ -31,7 +31,8 @@ def as_decisions(rows: DataFrame, source: str, **values: Column | str) -> DataFr
     ``cause_id`` is the event or invoice behind it. A source that keeps revising its view numbers it by ``revision``.
     """
     values = {"service_id": "service_id", "source": F.lit(source), **values}
-    return rows.select([as_column(values.get(n, F.lit(None))).cast(kind).alias(n) for n, kind in DECISION_TYPES.items()])
+    values = dict.fromkeys(DECISION_TYPES, F.lit(None)) | values
+    return rows.select([as_column(values[name]).cast(kind).alias(name) for name, kind in DECISION_TYPES.items()])
 
 
 def _turn() -> Column:

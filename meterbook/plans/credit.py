@@ -50,7 +50,7 @@ def write_ledger(store: Store, changes: DataFrame) -> None:
 
 
 def write_movements(store: Store, entries: DataFrame, opened: DataFrame, clients: DataFrame) -> int:
-    """Make the entries the next booking, which also opens a balance for the clients of ``opened``. Returns its number."""
+    """Make the entries the next booking, which also opens the balances of ``opened``, and return its number."""
     with store.transaction():
         booking = store.writes(MOVEMENTS).stop
         store.append(MOVEMENTS, credit.movements(entries, opened, clients).withColumn("booking", F.lit(booking)))
@@ -122,7 +122,8 @@ def enter(
     stops = as_decisions(exhausted, "credit", status=F.lit("Suspended"), **stop)
     if has_top_ups:
         lifted = write_holds().where("lifting_no IS NOT NULL")
-        lifts = as_decisions(lifted, "credit", status=F.lit("Active"), decided_at="reinstated_at", revision="lifting_no")
+        lift = {"decided_at": "reinstated_at", "revision": "lifting_no"}
+        lifts = as_decisions(lifted, "credit", status=F.lit("Active"), **lift)
         record(tables, store, stops.union(lifts))
     else:
         concurrently(store.spark, write_holds, lambda: record(tables, store, stops))

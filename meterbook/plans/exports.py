@@ -46,19 +46,20 @@ def merge_export(store: Store, export: DataFrame, taken_at: datetime | None) ->
         if stored is not None and not (displaced := exports.displaced(merged := materialize(merged))).isEmpty():
             unnumbered = displaced.withColumns({"claimed_id": F.col("invoice_id"), "invoice_id": F.lit(None)})
             moved = _with_own_ids(store, unnumbered, merged)
-            paid = moved.select("claimed_id", "invoice_id").join(_payments(store).toDF("claimed_id", "paid_at"), "claimed_id")
+            paid = _payments(store).toDF("claimed_id", "paid_at").join(moved, "claimed_id")
             store.upsert(PAYMENTS, paid.select(PAYMENTS.key), paid.selectExpr("claimed_id AS invoice_id", "paid_at"))
             merged = merged.join(moved, "invoice_key", "left_anti").unionByName(moved.select(merged.columns))
         store.replace(RECEIVABLES, exports.with_payments(merged, _payments(store)))
 
 
 def merge_payments(store: Store, events: DataFrame) -> None:
-    """Merge payments (invoice_id, event_time). One whose invoice is still unknown is kept, and applies when it comes."""
+    """Merge payments (invoice_id, event_time). One whose invoice is unknown is kept, and applies when it comes."""
     paid = events.selectExpr("bigint(invoice_id) AS invoice_id", "timestamp(event_time) AS paid_at")
     with store.transaction():
         new = store.insert(PAYMENTS, paid.dropna().distinct())
         if store.has(RECEIVABLES):
-            concerned, payments = (only(rows, new, ["invoice_id"]) for rows in (store.read(RECEIVABLES), _payments(store)))
+            concerned = only(store.read(RECEIVABLES), new, ["invoice_id"])
+            payments = only(_payments(store), new, ["invoice_id"])
             unpaid = materialize(concerned.where("shown_status = 'Unpaid'"))
             store.upsert(RECEIVABLES, exports.with_payments(unpaid, payments))
 
@@ -126,12 +127,13 @@ def _payments(store: Store) -> DataFrame:
 
 
 def _with_own_ids(store: Store, invoices: DataFrame, *naming: DataFrame) -> DataFrame:
-    """Fill in missing invoice and item ids with numbers that none of the ``naming`` tables has. Lost claims are noted."""
+    """Fill in missing invoice and item ids with numbers that no ``naming`` table has, and report lost claims."""
     named = [rows.agg(F.greatest(F.max("invoice_id"), F.max("item_id"))).first()[0] for rows in naming]
     last = max(filter(None, [OWN_IDS_ABOVE, store.note(_LAST_OWN_ID), *named]))
     ids = {name: F.coalesce(F.col(name).cast("bigint"), F.col("n") + last) for name in ("invoice_id", "item_id")}
-    given = materialize(numbered(invoices.withColumn("series", F.lit(0)), ["series"], ["invoice_key"], "n").withColumns(ids))
+    counted = numbered(invoices.withColumn("series", F.lit(0)), ["series"], ["invoice_key"], "n")
+    given = materialize(counted.withColumns(ids))
     store.set_note(_LAST_OWN_ID, last + given.count())
-    lost = given.where("claimed_id <> invoice_id")
-    store.append(ID_CLASHES, lost.selectExpr("invoice_key", "link_id", "client_id", "claimed_id AS taken_id", "invoice_id"))
+    lost = given.where("claimed_id <> invoice_id").withColumnRenamed("claimed_id", "taken_id")
+    store.append(ID_CLASHES, lost.select("invoice_key", "link_id", "client_id", "taken_id", "invoice_id"))
     return given

@@ -71,7 +71,7 @@ def sort_replies(tables: Tables, store: Store) -> DataFrame:
     """
     deciding = replies.deciding_attempts(tables.api_replies)
     with store.transaction():
-        known = store.read(SORTED_REQUESTS, if_missing="request_id BIGINT, attempt INT, attempts BIGINT, outcome STRING")
+        known = store.read(SORTED_REQUESTS, "request_id BIGINT, attempt INT, attempts BIGINT, outcome STRING")
         changed = materialize(deciding.join(known, deciding.columns, "left_anti"))
         requests = materialize(replies.triage(tables.api_replies, changed))
 

@@ -38,7 +38,7 @@ _PAYLOAD = """invoice_key link_id period_start period_end service_id client_id i
 
 
 def send_invoices(store: Store, run_at: datetime) -> DataFrame:
-    """Return every issued invoice that has not been accepted yet, for handing over, with the number of this ``attempt``.
+    """Hand over every issued invoice that has not been accepted yet. Returns them with this ``attempt``'s number.
 
     A rerun with the same ``run_at`` counts no further attempt, and returns only what still awaits its answer.
     """

@@ -40,7 +40,8 @@ def _checked(rows: DataFrame, name: str, schema: StructType, line: Column, recor
     # Behind a generator, later filters cannot be pushed into the parsing and so repeat it.
     parsed = rows.select(line.alias("line"), F.explode(F.array(record)).alias("record"))
     needed = [F.col("record")[column].isNull() for column in REQUIRED.get(name, schema.names[:1])]
-    reason = first_that_applies({"unreadable": F.isnull("record"), "incomplete": F.array_contains(F.array(*needed), True)})
+    is_incomplete = F.array_contains(F.array(*needed), True)
+    reason = first_that_applies({"unreadable": F.isnull("record"), "incomplete": is_incomplete})
     damage = F.struct(F.lit(name).alias("feed"), "line", reason.alias("reason"))
     values = [F.when(reason.isNull(), F.col("record")[column]).alias(column) for column in schema.names]
     return parsed.select(*values, F.when(reason.isNotNull(), damage).alias(DAMAGE))

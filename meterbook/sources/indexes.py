@@ -37,7 +37,7 @@ def input_rows(tables: Tables, store: Store, name: str, key: str, keys: list[int
 
 
 def stored_rows(store: Store, table: Output, key: str, keys: list[int]) -> DataFrame | None:
-    """The rows with one of the keys in a table of the store that is only appended to; None if there is no such table."""
+    """The rows with one of the keys in a stored table that is only appended to; None if it was never written."""
     if not store.has(table):
         return None
     writes, index = store.writes(table), store.note(_note(table.name, key))

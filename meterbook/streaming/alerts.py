@@ -33,5 +33,6 @@ def alert_on_fetch_failures(
         store.accumulate(FETCH_WINDOWS, counts, sums)
         store.replace(FETCH_ALERTS, store.read(FETCH_WINDOWS).where(is_alarming))
 
-    attempts = screened(replies, lambda sound: sound.select("request_id", "attempt", "server_id", "fetched_at", "http_code"))
+    needed = "request_id", "attempt", "server_id", "fetched_at", "http_code"
+    attempts = screened(replies, lambda sound: sound.select(*needed))
     return follow(attempts, store, FETCH_ALERTS.name, apply, every)

@@ -83,8 +83,8 @@ def debit_closed_hours(
     """Debit each hour once, as soon as records metered ``delay`` after its end have been seen.
 
     Spark holds the open hours and their record ids, and forgets them as the watermark passes, so no table of seen
-    records is needed. Records that come after that are left to ``backfill_ledger``. So are those that claim to have been
-    metered after they were stored, since one such record could close every hour up to its own.
+    records is needed. Records that come after that are left to ``backfill_ledger``. So are those that claim to have
+    been metered after they were stored, since one such record could close every hour up to its own.
     """
 
     def closed_hours(sound: DataFrame) -> DataFrame:
@@ -108,7 +108,11 @@ def debit_closed_hours(
 
 
 def keep_balances(
-    tables: Tables, store: Store, suspend: bool = True, terminate_after_days: int | None = None, every: str | None = None
+    tables: Tables,
+    store: Store,
+    suspend: bool = True,
+    terminate_after_days: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the live balances current with every job's bookings, and enter and act on the streamed charges.
 
@@ -128,9 +132,11 @@ def keep_balances(
         store.set_note(ENTERED, last)
         if onlooker.has(STREAMED_CHARGES):
             first = store.note(_NEXT_CHARGES) or 1
-            charges = onlooker.read(STREAMED_CHARGES, from_write=first).where(F.col("booking").between(entered + 1, last))
+            waiting = onlooker.read(STREAMED_CHARGES, from_write=first)
+            charges = waiting.where(F.col("booking").between(entered + 1, last))
             store.set_note(_NEXT_CHARGES, charges.agg(F.max("delivery") + 1).first()[0] or first)
-            before = totals.selectExpr("client_id", "booking", "credit", "spent_before AS spent", "entries_before AS entries")
+            opening = "client_id", "booking", "credit", "spent_before AS spent", "entries_before AS entries"
+            before = totals.selectExpr(*opening)
             record = record_few_decisions if suspend else None
             enter(tables.reloaded(), store, charges, before, record, terminate_after_days=terminate_after_days)
 

@@ -53,7 +53,7 @@ def forward_payments(events: DataFrame, tables: Tables, store: Store, every: str
 
 
 def look_up_invoices(tables: Tables, store: Store, invoice_ids: list[int]) -> tuple[Tables, dict[str, DataFrame]]:
-    """All that paying a few invoices depends on, read by key: the input tables, and the history for ``post_payments``."""
+    """All that paying a few invoices depends on, read by key: the input tables and ``post_payments``' history."""
 
     def rows_of(name: str, key: str, wanted: DataFrame) -> DataFrame:
         if (keys := few_keys(wanted, key)) is None:
@@ -70,7 +70,8 @@ def look_up_invoices(tables: Tables, store: Store, invoice_ids: list[int]) -> tu
     )
     history = {table.name: stored_rows(store, table, "invoice_id", invoice_ids) for table in (POSTINGS, PAYMENT_ERRORS)}
     if (service_ids := few_keys(named, "service_id")) is not None:
-        history |= {table.name: stored_rows(store, table, "service_id", service_ids) for table in (SETTLEMENTS, DECISIONS)}
+        for table in (SETTLEMENTS, DECISIONS):
+            history[table.name] = stored_rows(store, table, "service_id", service_ids)
     return needed, history
 
 

@@ -23,7 +23,8 @@ from tests.support import assert_matches_sql, final_plan, moment, rows_of
 
 def line(record_id: int, time: str | None, amount: object = 1, **values) -> str:
     usual = {"server_id": 1, "cloud_user_id": 1, "stored_at": "2024-01-20T00:00:00Z", "metric": "vm_cost"}
-    return json.dumps({"record_id": record_id, "stat_time": time and f"2024-{time}:00Z", "amount": amount} | usual | values)
+    own = {"record_id": record_id, "stat_time": time and f"2024-{time}:00Z", "amount": amount}
+    return json.dumps(own | usual | values)
 
 
 def land(folder, name: str, *lines: str) -> None:
@@ -70,7 +71,8 @@ def test_the_usage_import_goes_on_past_damaged_csv_lines(spark, store, tmp_path)
 
 
 def ranges(spark, *bounds: tuple):
-    rows = [dict(event_id=n, cloud_user_id=1, server_id=1, range_start=a, range_end=b) for n, (a, b) in enumerate(bounds)]
+    owner = {"cloud_user_id": 1, "server_id": 1}
+    rows = [dict(owner, event_id=n, range_start=start, range_end=end) for n, (start, end) in enumerate(bounds)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 

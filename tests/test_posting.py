@@ -27,7 +27,8 @@ def issue(books, store, *accounts: int):
 def answers(spark, *rows: tuple):
     """Rows of link, attempt, id and error, for January."""
     schema = ", ".join(map(" ".join, posting.ANSWER_TYPES.items()))
-    return spark.createDataFrame([(link, JANUARY.start, JANUARY.end, *rest) for link, *rest in rows], schema).coalesce(1)
+    dated = [(link, JANUARY.start, JANUARY.end, *rest) for link, *rest in rows]
+    return spark.createDataFrame(dated, schema).coalesce(1)
 
 
 def payment(spark, invoice_id: int, *days: str):
@@ -53,7 +54,8 @@ def test_refused_invoices_are_reported_and_resent_and_accepted_ones_stored_once(
         (2, 2, "posted", 702, 20, "busy"),
         (3, 2, "waiting", None, None, None),
     ]
-    assert rows_of(store.read(INVOICES), "invoice_id", "status", "base_amount") == [(701, "Unpaid", 10), (702, "Unpaid", 20)]
+    posted = [(701, "Unpaid", 10), (702, "Unpaid", 20)]
+    assert rows_of(store.read(INVOICES), "invoice_id", "status", "base_amount") == posted
     assert rows_of(store.read(INVOICE_ITEMS), "count(*)", "count(DISTINCT item_id)") == [(2, 2)]
     problems = [(1, "second_id"), (2, "refused"), (3, "not_sent"), (9, "not_sent")]
     assert rows_of(store.read(posting.UNPOSTED), "link_id", "problem") == problems
