@@ -3,8 +3,10 @@
 Lists of many rows are held as one flat array and ``offsets``; row ``i`` is ``offsets[i]:offsets[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -92,11 +94,21 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of whole texts with about ``size`` bytes each, which keep working arrays small."""
-    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(changes(before // size)).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+def chunks(column: pa.Array, size: int = CHUNK_BYTES, frees_memory: bool = True) -> Iterator[slice]:
+    """Slices of whole rows with about ``size`` each, which keep working arrays small.
+
+    A text weighs its bytes, a list its elements and a number itself. After the last slice, the memory that working on
+    them left free goes back to the system, since Spark keeps Python workers alive for later stages.
+    """
+    if pa.types.is_list(column.type):
+        column = pc.list_value_length(column)
+    weights = column if pa.types.is_integer(column.type) else pc.binary_length(column)
+    before = offsets_of(weights.fill_null(0).to_numpy())[:-1]
+    yield from starmap(slice, pairwise([*np.flatnonzero(changes(before // size)).tolist(), len(column)]))
+    if frees_memory:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -1,18 +1,16 @@
-"""The array steps of passage deduplication: compact windows, interval joins and aligning two passages."""
+"""The array steps of passage deduplication: compact windows, their interval joins and chains of collisions."""
 
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 
-from meterbook.llm.arrays import GOLDEN, changes, offsets_of, ranges, rows_of, scramble
+from meterbook.llm.arrays import GOLDEN, changes, ranges, rows_of, scramble
 
 _LOW = 0xFFFFFFFF
 # Ties between equal tokens are broken by their scattered positions, which keeps the tree of a repetitive text low.
 _SCATTER = GOLDEN >> 32
 _GATHER = pow(_SCATTER, -1, 1 << 32)
-# Keeps a span that is exactly at the threshold from being lost to rounding.
-_ROUNDING = 1e-3
 
 
 def compact_windows(tokens: np.ndarray, offsets: np.ndarray, factors: np.ndarray, width: int) -> Iterator[tuple]:
@@ -62,18 +60,6 @@ def joined_windows(windows: tuple[np.ndarray, ...], functions: int, size: int) -
         yield rows[lead[real]], key[real].view(np.int64), places[lead[real]], first[real] & _LOW, last[real] & _LOW
 
 
-def overlaps(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> tuple[np.ndarray, ...]:
-    """The group, start and end of each longest stretch that at least ``depth`` of a group's intervals cover."""
-    base = groups.astype(np.int64) << 32
-    opened = np.sort(base + starts)[depth - 1 :]
-    closed = np.sort(base + ends)[: len(opened)]
-    opened, closed = opened[opened < closed], closed[opened < closed]
-    apart = np.ones(len(opened) + 1, bool)
-    apart[1:-1] = opened[1:] > closed[:-1]
-    opened, closed = opened[apart[:-1]], closed[apart[1:]]
-    return opened >> 32, opened & _LOW, closed & _LOW
-
-
 def chains(
     pairs: np.ndarray, diagonals: np.ndarray, places: np.ndarray, max_drift: int, max_gap: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -85,59 +71,3 @@ def chains(
     bands = np.cumsum(changes(pairs[order]) | (np.diff(diagonals[order], prepend=0) > max_drift))
     order = order[np.lexsort((places[order], bands))]
     return order, changes(bands) | (np.diff(places[order], prepend=0) > max_gap)
-
-
-def _numbered(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Make tokens differ by their row, and repeated ones by the number of their occurrence in it."""
-    tokens = tokens + scramble(np.arange(len(offsets) - 1, dtype=np.uint64)).repeat(np.diff(offsets))
-    order = np.argsort(tokens, kind="stable")
-    indexes, occurrence = np.arange(len(tokens), dtype=np.uint64), np.empty_like(tokens)
-    occurrence[order] = indexes - np.maximum.accumulate(indexes * changes(tokens[order]))
-    return tokens + occurrence * GOLDEN
-
-
-def furthest_runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, threshold: float) -> tuple:
-    """Of sorted, disjoint runs of shared tokens, those that may begin a similar span, and the last it may end with.
-
-    Whatever the other text is like, the span needs ``width`` tokens, and ``threshold`` of its tokens must be shared.
-    """
-    shared, apart = offsets_of(ends - starts), rows * (ends.max(initial=0) + 1) * 2
-    best_ahead = np.maximum.accumulate((shared[1:] - threshold * ends - apart)[::-1])
-    last = len(rows) - 1 - np.searchsorted(best_ahead, shared[:-1] - threshold * starts - apart - _ROUNDING)
-    first = np.flatnonzero(ends[last] - starts >= width)
-    return first, last[first]
-
-
-def similar_runs(own: tuple, other: tuple, width: int, threshold: float) -> tuple[np.ndarray, ...]:
-    """The row, start, end and similarity of the longest spans of ``own`` that resemble one in that row of ``other``.
-
-    Each side is flat tokens and their offsets. Both spans have at least ``width`` tokens and begin and end on a shared
-    one. The similarity is the number of tokens that pair up over the size of the spans' union, repeats counted.
-    A span may have gaps of any length, as long as it reaches the threshold as a whole.
-    """
-    offsets = own[1]
-    _, mine, theirs = np.intersect1d(_numbered(*own), _numbered(*other), assume_unique=True, return_indices=True)
-    partners = np.full(offsets[-1], -1)
-    partners[mine] = theirs
-    mine = np.flatnonzero(partners >= 0)
-    rows, steps = rows_of(offsets)[mine], np.arange(len(mine))
-    heads = np.flatnonzero(changes(rows, mine - steps, partners[mine] - steps))
-    rows, lows, lengths = rows[heads], partners[mine[heads]], np.diff(heads, append=len(mine))
-    starts = mine[heads] - offsets[rows]
-    ends, highs = starts + lengths, lows + lengths
-
-    firsts, lasts, similarities = [], [], []
-    for first, furthest in np.transpose(furthest_runs(rows, starts, ends, width, threshold)).tolist():
-        reached = lasts[-1] if lasts else -1
-        if furthest <= reached:
-            continue
-        runs = slice(first, furthest + 1)
-        paired, length = lengths[runs].cumsum(), ends[runs] - starts[first]
-        other_length = np.maximum.accumulate(highs[runs]) - np.minimum.accumulate(lows[runs])
-        similarity = paired / (length + other_length - paired)
-        holds = np.flatnonzero((np.minimum(length, other_length) >= width) & (similarity >= threshold))
-        if len(holds) and first + holds[-1] > reached:
-            firsts.append(first)
-            lasts.append(first + holds[-1])
-            similarities.append(similarity[holds[-1]])
-    return rows[firsts], starts[firsts], ends[lasts], np.array(similarities, float)

@@ -1,100 +1,40 @@
 """Passages that repeat, exactly or nearly, from one document to another.
 
-Tokens are word shingles. Under each hash function, a Cartesian tree groups all subsequences with the same min-hash
-into one compact window, so a text has about two windows per passage length. Those that another document shares are
-interval-joined across enough hash functions. Each joined window is paired with the first document that has it too,
-and the two passages are verified.
-
-Pairing with the first holder keeps a passage that a million documents share linear. But that holder may have only
-a long fragment of it. So subsequences whose joined windows are all shared, and which no verified passage covers, are
-then compared exactly with one another. No exact repeat is left in two documents. A window that still has words
-which a passage could cover goes on to the other earlier holders, until they are covered or it has met them all.
+``passage_leads`` finds where compact windows of min-hashes collide, and ``passage_checks`` verifies that on the words.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import comb
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import (
-    changes,
-    chunks,
-    flat_bytes,
-    flat_lists,
-    gram_hashes,
-    list_array,
-    multipliers,
-    offsets_of,
-    ranges,
-    rolling_hashes,
-    rows_of,
-    scramble,
-    spaced_words,
-    word_hashes,
-)
-from meterbook.llm.compact_windows import chains, compact_windows, furthest_runs, joined_windows, overlaps, similar_runs
+from meterbook.llm.arrays import chunks, flat_fields, nested, spaced_words, struct_array
 from meterbook.llm.frames import broadcast_if_few, document_key, settle, settled, spare_name, text_column, with_fields
-from meterbook.operators.keyed import having, lookup
-
-# For verification a word is kept as a 32-bit hash.
-_WORD_BYTES = 4
-# Keys that repeat within so many bytes of input are recognised before the shuffle.
-_COMBINED_BYTES = 16 << 20
-_VERIFIED_BYTES = 32 << 10
-# Each pass takes so many times as many of a key's holders as the one before.
-_HOLDER_GROWTH = 16
-
-
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeated passage, and how many of how many hash functions make a candidate."""
-
-    min_words: int = 50
-    similarity: float = 0.75
-    shingle_words: int = 5
-    hashes: int = 4
-    min_hashes: int = 2
-
-    def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_hashes <= self.hashes):
-            raise ValueError("A passage needs at least one shingle, and a candidate at least one of the hashes")
-
-    @property
-    def width(self) -> int:
-        """The shingles of the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    def widened(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word ranges with room for the longest gap that they can bridge and a piece too short to be found alone."""
-        gap = (end - start + self.min_words) * (1 - self.similarity) / self.similarity
-        room = np.ceil(gap).astype(np.int64) + self.min_words
-        return np.maximum(start - room, 0), end + room
+from meterbook.llm.passage_checks import TILE_SHINGLES, exact_repeats, family_repeats, verified_pieces, with_shingles
+from meterbook.llm.passage_leads import TEXT, Repeats, find_leads
+from meterbook.llm.spans import overlaps, without_words
 
 
 @settled
-def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
+def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats(), tile: int = TILE_SHINGLES) -> DataFrame:
     """One row per passage that a document with a smaller id has too: doc, start, end, source_id and similarity.
 
     Words are split at ASCII white space, compared with A to Z in lower case and numbered from 0; ``end`` is
-    exclusive. Passages may overlap. Repeats within one document do not count, so neither do repeated rows. Null
-    ids and null or short texts take no part. Of different texts under one id, only one has its passages found.
+    exclusive. Passages may overlap, but none lies within another, and of equal ones that with the first source is
+    given. Repeats under one id do not count, so neither do repeated rows; different texts under one id are each
+    searched. Null ids and null or short texts take no part. Long texts are searched whole. No rows give no rows.
     """
     texts = docs.select(document_key().alias("doc"), text_column()).select("doc.*", "text").dropna()
-    collisions = _collisions(texts, repeats)
-    leads = settle(_leads(collisions, repeats))
-    words = settle(_words(texts.join(broadcast_if_few(leads.select("doc_id")), "doc_id", "left_semi")))
-    similar = settle(_verified(leads, words, repeats))
-    suspects = _with_covered(leads.where("size(suspects) > 0").select("doc_id", "suspects"), similar)
-    exact = _exact_repeats(settle(_shared(_fingerprints(suspects.join(words, "doc_id"), repeats))), repeats)
-    return (
-        _with_other_holders(similar.unionByName(settle(exact)), collisions.where("crowded"), words, repeats)
-        .join(words.select("doc_id", "text_hash"), "doc_id")
-        .selectExpr("struct(doc_id, text_hash) AS doc", "start", "end", "source_id", "similarity")
-    )
+    leads = find_leads(texts, repeats)
+    shingled = with_shingles(texts.join(broadcast_if_few(leads.select(TEXT)), TEXT, "left_semi"), repeats)
+    once = shingled.withColumn("copy", F.row_number().over(Window.partitionBy(TEXT).orderBy(TEXT))).where("copy = 1")
+    leads = settle(leads.join(once.drop("copy"), TEXT))
+    pieces = settle(verified_pieces(leads, repeats))
+    found = pieces.select(*TEXT, F.inline("found"), "source_id")
+    if repeats.exact_pass:
+        found = found.unionByName(settle(exact_repeats(leads, _covered(found), repeats)))
+    found = found.unionByName(family_repeats(pieces, _covered(found), repeats, tile))
+    return _outermost(found).select(F.struct(*TEXT).alias("doc"), "start", "end", "source_id", "similarity")
 
 
 def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -120,292 +60,12 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     return edited.withColumn("is_source", own.is_source.eqNullSafe(True)).drop(name)
 
 
-def _fields(lists: pa.Array) -> tuple[np.ndarray, ...]:
-    """A column of lists of structs as flat arrays: each element's row, then its fields."""
-    values, offsets = flat_lists(lists)
-    return rows_of(offsets), *(field.to_numpy() for field in values.flatten())
-
-
-def _nested(size: int, rows: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-    """The reverse of ``_fields``, for sorted rows."""
-    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return list_array(structs, offsets_of(np.bincount(rows, minlength=size)))
-
-
-def _combined(key: np.ndarray, doc_id: np.ndarray, place: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    """Rows for ``_shared``. Where several documents here have a key, one row stands for all and the rest are salted."""
-    order = np.lexsort((place, doc_id, key))
-    order = order[changes(key[order], doc_id[order], place[order])]
-    columns = {name: values[order] for name, values in dict(key=key, doc_id=doc_id, place=place, **others).items()}
-    is_first = changes(columns["key"])
-    group = np.cumsum(is_first) - 1
-    known = (np.bincount(group, columns["doc_id"] != columns["doc_id"][is_first][group]) > 0)[group]
-    return pa.record_batch(columns | {"salted": known & ~is_first, "known": known})
-
-
-def _shared(rows: DataFrame) -> DataFrame:
-    """The ``_combined`` rows whose key occurs in several documents, in one shuffle that no key can skew."""
-    same_key = Window.partitionBy("key", F.expr("if(salted, doc_id, NULL)"))
-    elsewhere = F.min("doc_id").over(same_key) < F.max("doc_id").over(same_key)
-    return rows.withColumn("known", F.col("known") | elsewhere).where("known").drop("salted", "known")
-
-
-def _windows(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Every compact window: its min-hash ``key``, the ``place`` of that token, and its first and last start."""
-    factors = multipliers(repeats.hashes)
-
-    def windows(part: pa.RecordBatch) -> Iterator[tuple]:
-        for rows in chunks(part["text"]):
-            ids = part["doc_id"][rows].to_numpy()
-            shingles, offsets = gram_hashes(*word_hashes(part["text"][rows]), repeats.shingle_words)
-            for row, key, *places in compact_windows(shingles, offsets, factors, repeats.width):
-                yield key, ids[row], *places
-
-    def windows_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _COMBINED_BYTES)):
-            if levels := list(windows(part)):
-                key, doc_id, place, first, last = map(np.concatenate, zip(*levels))
-                yield _combined(key, doc_id, place, first=first, last=last)
-
-    schema = "key long, doc_id long, place long, first long, last long, salted boolean, known boolean"
-    return texts.select("doc_id", "text").mapInArrow(windows_of_all, schema)
-
-
-def _joined(shared: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each document's shared windows, joined across every ``min_hashes`` of the hash functions."""
-    fields = ["key", "place", "first", "last"]
-
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, *columns in joined_windows(_fields(batch["windows"]), repeats.hashes, repeats.min_hashes):
-                yield pa.record_batch([batch["doc_id"].take(row), *columns], ["doc_id", *fields])
-
-    windows = shared.groupBy("doc_id").agg(F.collect_set(F.struct(*fields)).alias("windows"))
-    return windows.mapInArrow(join_intervals, "doc_id long, key long, place long, first long, last long")
-
-
-@settled
-def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """The joined windows that documents share, each with its first holder. A ``crowded`` key has more than two."""
-    joined = settle(_joined(_shared(_windows(texts, repeats)), repeats))
-    holders = joined.groupBy("key").agg(
-        F.expr("min(struct(doc_id, place)) AS holder"),
-        F.max("doc_id").alias("latest"),
-        F.expr("count(*) > 2 AS crowded"),
-    )
-    return lookup(joined, holders.where("holder.doc_id < latest"), ["key"], "inner").selectExpr(
-        *joined.columns, "holder.doc_id AS source_id", "holder.place - place AS diagonal", "crowded"
-    )
-
-
-def _leads(collisions: DataFrame, repeats: Repeats) -> DataFrame:
-    """What to verify for each document that shares joined windows.
-
-    ``candidates`` are word ranges of it and of an earlier source that chains of such windows span, widened so that
-    verification finds their ends. ``suspects`` are the starts whose joined windows are all shared with anyone.
-    """
-    margin = repeats.width
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, first, last, source, diagonal = fields = _fields(batch["collisions"])[:-1]
-            suspect, start, end = overlaps(row, first, last + 1, comb(repeats.hashes, repeats.min_hashes))
-            suspects = _nested(len(batch), suspect, start=start, end=end)
-
-            order = np.lexsort((source, row))
-            order = order[source[order] != batch["doc_id"].to_numpy()[row[order]]]
-            pairs = np.cumsum(changes(row[order], source[order]))
-            chained, begins = chains(pairs, diagonal[order], first[order], margin // 2, 2 * margin)
-            row, first, last, source, diagonal = (field[order[chained]] for field in fields)
-            heads, ends = np.flatnonzero(begins), {}
-            for side, shift in (("", 0), ("source_", diagonal)):
-                start, end = np.minimum.reduceat(first + shift, heads), np.maximum.reduceat(last + shift, heads)
-                ends[f"{side}start"], ends[f"{side}end"] = repeats.widened(start, end + repeats.min_words)
-            candidates = _nested(len(batch), row[heads], source_id=source[heads], **ends)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "suspects": suspects, "candidates": candidates})
-
-    gathered = F.expr("collect_set(struct(first, last, source_id, diagonal, key)) AS collisions")
-    schema = """doc_id long, suspects array<struct<start: long, end: long>>,
-        candidates array<struct<source_id: long, start: long, end: long, source_start: long, source_end: long>>"""
-    return collisions.groupBy("doc_id").agg(gathered).mapInArrow(follow, schema)
-
-
-def _words(texts: DataFrame) -> DataFrame:
-    """One row per id, with its text as a binary of fixed-width word hashes, from which SQL can cut word ranges."""
-
-    @F.arrow_udf("binary")
-    def encode(column: pa.Array) -> pa.Array:
-        encoded = []
-        for hashes, offsets in (word_hashes(column[rows]) for rows in chunks(column)):
-            encoded += map(np.ndarray.tobytes, np.split(hashes.astype(np.uint32), offsets[1:-1]))
-        return pa.array(encoded, pa.binary())
-
-    encoded = texts.withColumn("words", encode("text")).groupBy("doc_id")
-    return encoded.agg(F.min("text_hash").alias("text_hash"), F.min_by("words", "text_hash").alias("words"))
-
-
-def _decoded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(words)
-    return scramble(np.frombuffer(data, np.uint32).astype(np.uint64)), offsets // _WORD_BYTES
-
-
-def _verified(leads: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
-    """The passages within the candidates that really resemble their source."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["own"], _VERIFIED_BYTES)):
-            sides = [gram_hashes(*_decoded(part[side]), repeats.shingle_words) for side in ("own", "other")]
-            rows, start, end, similarity = similar_runs(*sides, repeats.width, repeats.similarity)
-            doc_id, source_id, at = (part[name].to_numpy()[rows] for name in ("doc_id", "source_id", "start"))
-            span = {"start": at + start, "end": at + end + repeats.shingle_words - 1}
-            yield pa.record_batch({"doc_id": doc_id, **span, "source_id": source_id, "similarity": similarity})
-
-    def cut(side: str) -> str:
-        return f"substring(words, {_WORD_BYTES} * {side}start + 1, {_WORD_BYTES} * ({side}end - {side}start))"
-
-    return (
-        leads.select("doc_id", F.inline("candidates"))
-        .join(words, "doc_id")
-        .selectExpr("doc_id", "source_id", "start", "source_start", "source_end", f"{cut('')} AS own")
-        .join(words.selectExpr("doc_id AS source_id", "words"), "source_id")
-        .selectExpr("doc_id", "source_id", "start", "own", f"{cut('source_')} AS other")
-        .mapInArrow(verify, "doc_id long, start long, end long, source_id long, similarity double")
-    )
-
-
-def _fingerprints(suspects: DataFrame, repeats: Repeats) -> DataFrame:
-    """A hash of all the words of each suspect subsequence that is not wholly ``covered``."""
-    length = repeats.min_words
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["words"], 4 << 20)):
-            words, offsets = _decoded(part["words"])
-            is_open = np.zeros(offsets[-1], bool)
-            row, start, end = _fields(part["suspects"])
-            end = np.minimum(end, np.diff(offsets)[row] - length + 1)
-            is_open[ranges(offsets[row] + start, np.maximum(end - start, 0))] = True
-            row, start, end = overlaps(*_fields(part["covered"]))
-            is_open[ranges(offsets[row] + start, end - start - length + 1)] = False
-            starts = np.flatnonzero(is_open)
-            row = np.searchsorted(offsets, starts, "right") - 1
-            keys = rolling_hashes(words, length)[starts].view(np.int64)
-            yield _combined(keys, part["doc_id"].to_numpy()[row], starts - offsets[row])
-
-    return suspects.mapInArrow(fingerprint, "key long, doc_id long, place long, salted boolean, known boolean")
-
-
-def _exact_repeats(shared: DataFrame, repeats: Repeats) -> DataFrame:
-    """Passages made of consecutive fingerprints that the same earlier document had first."""
-    sources = shared.groupBy("key").agg(F.min("doc_id").alias("source_id"))
-    firsts = "filter(places, (place, i) -> NOT get(places, i - 1) <=> place - 1)"
-    lasts = "filter(places, (place, i) -> NOT get(places, i + 1) <=> place + 1)"
-    passage = f"named_struct('start', first, 'end', last + {repeats.min_words})"
-    runs = f"zip_with({firsts}, {lasts}, (first, last) -> {passage})"
-    return (
-        lookup(shared, sources, ["key"], "inner")
-        .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
-        .selectExpr("doc_id", f"inline({runs})", "source_id", "1D AS similarity")
-    )
-
-
-def _with_covered(rows: DataFrame, passages: DataFrame) -> DataFrame:
-    """Add the word ranges that are ``covered`` by the passages of each row's document."""
-    covered = passages.groupBy("doc_id").agg(F.expr("collect_set(struct(start, end)) AS covered"))
-    return rows.join(covered, "doc_id", "left")
-
-
-def _uncovered(spans: tuple[np.ndarray, ...], covered: pa.Array) -> pa.ListArray:
-    """What is left of the ``_fields`` of word ranges outside the covered ones."""
-    row, start, end = overlaps(*_fields(covered))
-    every, size = np.arange(len(covered)), len(covered)
-    # ``overlaps`` sorts starts and ends separately, which pairs these up as the stretches between covered ranges.
-    free = np.append(row, every), np.append(end, np.zeros(size, int)), np.append(start, np.full(size, 1 << 31))
-    row, start, end = overlaps(*map(np.concatenate, zip(overlaps(*spans), free)), 2)
-    return _nested(size, row, start=start, end=end)
-
-
-def _earlier_shingles(windows: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each document's ``places`` of the shingles around its windows that an earlier one has around its own."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["words"], 4 << 20)):
-            shingles, offsets = gram_hashes(*_decoded(part["words"]), repeats.shingle_words)
-            row, first, last = _fields(part["windows"])
-            row, start, end = overlaps(row, first, last + 2 * repeats.width)
-            row, start, end = overlaps(row, *repeats.widened(start, end - 2 * repeats.width + repeats.min_words))
-            lengths = np.maximum(np.minimum(end, np.diff(offsets)[row]) - start, 0)
-            row, place = row.repeat(lengths), ranges(start, lengths)
-            yield _combined(shingles[offsets[row] + place].view(np.int64), part["doc_id"].to_numpy()[row], place)
-
-    around = windows.groupBy("doc_id").agg(F.expr("collect_set(struct(first, last)) AS windows")).join(words, "doc_id")
-    same_key = Window.partitionBy("key", F.expr("if(salted, doc_id, NULL)"))
-    return (
-        around.mapInArrow(read, "key long, doc_id long, place long, salted boolean, known boolean")
-        .withColumn("earliest", F.min("doc_id").over(same_key))
-        .where("salted OR earliest < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list("place").alias("places"))
-    )
-
-
-def _prospects(shingles: DataFrame, found: DataFrame, repeats: Repeats) -> DataFrame:
-    """The word ranges still ``open``: uncovered, but where earlier documents together have enough of the shingles."""
-
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, offsets = flat_lists(batch["places"])
-            row, start, end = overlaps(rows_of(offsets), places.to_numpy(), places.to_numpy() + 1)
-            first, last = furthest_runs(row, start, end, repeats.width, repeats.similarity)
-            spans = row[first], start[first], end[last] + repeats.shingle_words - 1
-            yield pa.record_batch({"doc_id": batch["doc_id"], "open": _uncovered(spans, batch["covered"])})
-
-    return _with_covered(shingles, found).mapInArrow(bound, "doc_id long, open array<struct<start: long, end: long>>")
-
-
-def _with_other_holders(found: DataFrame, crowded: DataFrame, words: DataFrame, repeats: Repeats) -> DataFrame:
-    """Add the passages for which a later holder of a window is a better source than its first.
-
-    Holders are taken in order of id and in growing batches. A window leaves as soon as it has no open word, so a
-    passage with many close variants stays linear, and a phrase amid text of a document's own meets nobody.
-    """
-
-    @F.arrow_udf("array<struct<start: long, end: long>>")
-    def still_open(spans: pa.Array, covered: pa.Array) -> pa.Array:
-        return _uncovered(_fields(spans), covered)
-
-    fields, end = ["doc_id", "key", "place", "first", "last"], f"last + {repeats.min_words}"
-    is_covered = f"exists(covered, span -> span.start <= first AND {end} <= span.end) <=> true"
-    has_open = f"exists(open, span -> span.start < {end} AND first < span.end)"
-    pending = _with_covered(crowded.where("source_id < doc_id"), found).where(f"NOT ({is_covered})")
-    if (pending := settle(pending.select(fields))).isEmpty():
-        return found
-    prospects = _prospects(_earlier_shingles(having(crowded, pending, ["key"]), words, repeats), found, repeats)
-    if (pending := settle(pending.join(prospects.where("size(open) > 0"), "doc_id").where(has_open))).isEmpty():
-        return found
-
-    holders = settle(
-        having(crowded, pending, ["key"])
-        .groupBy("key", F.col("doc_id").alias("source_id"))
-        .agg(F.min("place").alias("source_place"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("source_id")))
-    )
-    pending = pending.join(holders.selectExpr("key", "source_id AS doc_id", "rank - 1 AS earlier"), ["key", "doc_id"])
-    met = 1
-    while not (pending := settle(pending.where(f"earlier > {met} AND {has_open}"))).isEmpty():
-        batch = holders.where(F.col("rank").between(met + 1, met * _HOLDER_GROWTH))
-        pairs = pending.select(fields).join(batch, "key").where("source_id < doc_id")
-        leads = _leads(pairs.withColumn("diagonal", F.expr("source_place - place")), repeats)
-        more = settle(_outermost(_verified(leads, words, repeats)))
-        pending = _with_covered(pending, more).withColumn("open", still_open("open", "covered")).drop("covered")
-        found, met = found.unionByName(more), met * _HOLDER_GROWTH
-    return found
+def _covered(passages: DataFrame) -> DataFrame:
+    return passages.groupBy(TEXT).agg(F.expr("collect_set(struct(start, end)) AS covered"))
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
-    """The passages that lie within no other. Of equal ones, that with the first source stays."""
-    along = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_id", F.desc("similarity"))
+    along = Window.partitionBy(TEXT).orderBy("start", F.desc("end"), "source_id", F.desc("similarity"))
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return passages.withColumn("reached", reached).where("end > nvl(reached, 0)").drop("reached")
 
@@ -413,20 +73,12 @@ def _outermost(passages: DataFrame) -> DataFrame:
 def _without(texts: pa.Array, hashes: pa.Array, passages: pa.Array) -> pa.StructArray:
     """Cut from each text those of its id's passages that were found in a text with its hash."""
     words = spaced_words(texts)
-    row, start, end, found_in = _fields(passages)
+    row, start, end, found_in = flat_fields(passages)
     is_own = found_in == hashes.to_numpy()[row]
     row, start, end = overlaps(row[is_own], start[is_own], end[is_own])
-    bounds = flat_bytes(texts)[1]
-    following = np.append(words.starts, len(words.data))[words.offsets[row] + end]
-    cut_from = words.starts[words.offsets[row] + start]
-    cut_bytes = np.minimum(following, bounds[row + 1]) - cut_from
-    data = np.delete(words.data, ranges(cut_from, cut_bytes))
-    bounds = bounds - offsets_of(np.bincount(row, cut_bytes, len(texts)))
-    buffers = pa.py_buffer(bounds), pa.py_buffer(data), texts.is_valid().take(np.arange(len(texts))).buffers()[1]
-    columns = {
-        "text": pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(texts.type),
-        "n_words": np.diff(words.offsets),
-        "removed_words": np.bincount(row, end - start, len(texts)).astype(np.int64),
-        "removed": _nested(len(texts), row, start=start, end=end),
-    }
-    return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return struct_array(
+        text=without_words(texts, words, row, start, end),
+        n_words=np.diff(words.offsets),
+        removed_words=np.bincount(row, end - start, len(texts)).astype(np.int64),
+        removed=nested(len(texts), row, start=start, end=end),
+    )

@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import numpy as np
@@ -6,8 +7,9 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from meterbook.llm.arrays import gram_hashes, multipliers, offsets_of, scramble, word_hashes
-from meterbook.llm.compact_windows import compact_windows, joined_windows, overlaps
+from meterbook.llm.compact_windows import compact_windows, joined_windows
 from meterbook.llm.passages import Repeats, remove_repeated_passages, repeated_passages
+from meterbook.llm.spans import overlaps
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, spaced_words, with_clashing_columns
 from tests.support import rows_of
 
@@ -108,6 +110,50 @@ def test_variants_of_a_form_letter_are_cut_as_by_brute_force_over_all_that_share
     assert {doc_id for (doc_id,) in rows_of(found, "doc_id")} == expected and len(expected) > 110
 
 
+def test_a_near_copy_is_cut_although_a_teaser_quotes_it_just_before(spark):
+    texts = []
+    for n in range(20):
+        words = prose(300 + n, 80).split()
+        teaser, copy = words[2 * n : 2 * n + 25], [*words[:40], "changed", *words[41:]]
+        texts += [" ".join(words), " ".join([*teaser, prose(400 + n, 30), *copy])]
+    found = rows_of(repeated_passages(documents(spark, texts)), "doc.doc_id", "start", "end")
+    assert found == [(2 * n + 1, 55, 135) for n in range(20)]
+
+
+@pytest.mark.parametrize("tile", [500, 1_000_000])
+def test_windows_alone_find_nine_tenths_of_what_comparing_all_subsequences_does(spark, tile):
+    draw, texts = random.Random(1), []
+    for n in range(240):
+        words = edited(prose(600 + n % 30, 55 + 2 * (n % 30)), draw.randint(0, 3), n).split()
+        words.insert(draw.randrange(len(words)), prose(n, draw.randint(0, 2)))
+        texts.append(" ".join([prose(700 + n, 20), *words, prose(2000 + n, 20)]))
+
+    def subsequences(text: str) -> list[list]:
+        shingles = list(zip(*[text.split()[step:] for step in range(5)]))
+        return [shingles[at : at + 46] for at in range(len(shingles) - 45)]
+
+    # Only texts with the same remainder have any shingle in common. A passage begins and ends on shared words.
+    similar = {
+        (later, at)
+        for later, text in enumerate(texts)
+        for earlier in [[set(part) for other in texts[later % 30 : later : 30] for part in subsequences(other)]]
+        for at, own in enumerate(subsequences(text))
+        if any({own[0], own[-1]} <= part and len(part & {*own}) >= 0.75 * len(part | {*own}) for part in earlier)
+    }
+    expected = {(later, word) for later, at in similar for word in range(at, at + 50)}
+    found = repeated_passages(documents(spark, texts), Repeats(exact_pass=False), tile)
+    cut = {(doc, word) for doc, *span in rows_of(found, "doc.doc_id", "start", "end") for word in range(*span)}
+    print(f"recall: {len(cut & expected)} of {len(expected)} words")
+    assert len(cut & expected) >= 0.9 * len(expected) > 5000
+    assert all(20 <= word < len(texts[doc].split()) - 20 for doc, word in cut)
+
+
+def test_a_very_long_text_made_of_thousands_of_passages_is_cut_whole(spark):
+    passages = [prose(10_000 + n, 60) for n in range(8000)]
+    cut = remove_repeated_passages(documents(spark, [*passages, " ".join(passages)]))
+    assert rows_of(cut.where("removed_words > 0"), "doc_id", "removed_words") == [(8000, 480_000)]
+
+
 def test_no_exact_repeat_is_left_in_two_documents_and_no_own_text_is_cut(spark):
     texts = [f"{prose(100 + n, 200)} {edited(prose(9, 300), 30 - n // 2, n)}" for n in range(60)]
     texts += ODD_TEXTS * 2 + ["ha " * 60, "ha " * 20]
@@ -131,5 +177,6 @@ def test_repeated_rows_reused_and_null_ids_and_empty_tables(spark):
     assert cut.columns == [*docs.columns, "n_words", "removed_words", "removed", "is_source"]
     assert rows_of(cut, "doc_id", "text") == [*rows[:3], (2, ""), (2, ""), (3, None), (3, "short")]
     reused = [(n, text) for n in range(6) for text in (f"{prose(n + 1, 80)} {PASSAGE}", f"text {n}")]
-    assert remove_repeated_passages(documents(spark, reused)).where("text LIKE 'text _'").count() == 6
+    cut = remove_repeated_passages(documents(spark, reused + [(5, f"{PASSAGE} again")]))
+    assert rows_of(cut, "count_if(text LIKE 'text _')", "count_if(removed_words = 50)") == [(6, 6)]
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
