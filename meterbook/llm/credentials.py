@@ -134,6 +134,7 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """One row per input row: doc_id and its ``spans``, ordered by start and then by rule; empty if it has none.
 
     A span has start, end, kind, verdict and ``base``. They are all base candidates and the other live ones.
+    Texts of any length are read whole, and no rows give no rows.
     """
     base = f"rule < {len(BASE_RULES)}"
     spans = (

@@ -91,6 +91,7 @@ def near_duplicate_vectors(
     ``min_cosine``. A null label links with nothing; nor does a vector that is null, empty or zero, or has a null
     or non-finite component. Repeated rows are vectors like any other and link with each other. ``component_id``
     is the smallest id that links lead to, null if there is none, and ``kept`` tells whether it is the row's own.
+    No rows give no rows.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")

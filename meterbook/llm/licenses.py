@@ -115,6 +115,7 @@ def scan_licenses(
 
     n_base counts the places of base phrases, and first_word and last_word are their smallest and largest start,
     else null. base_labels and labels are distinct, sorted and joined by commas. score is the best similarity, or 0.
+    Texts of any length are read whole, and no rows give no rows.
     """
     hits = settle(_hits(docs, templates))
     found = _spans(hits, min_similarity).groupBy("doc").agg(

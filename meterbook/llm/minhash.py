@@ -109,7 +109,8 @@ def near_duplicates(
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle is one
     shingle. A null or wordless text has none and links with nothing. ``component_id`` is the smallest id that
     links lead to, and ``kept`` tells whether that is the row's own. Every row is judged by its own text, so
-    repeated rows get equal results. A null id names a component only if that has no other.
+    repeated rows get equal results. A null id names a component only if that has no other. Texts of any length are
+    compared whole, and no rows give no rows.
     """
     return _grouped(docs, similarity, tile_shingles).selectExpr(
         "doc.doc_id", "n_shingles", "keeper.doc_id AS component_id", "doc.doc_id <=> keeper.doc_id AS kept"

@@ -115,7 +115,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
 
     Each source gives exactly its rounded target. Documents stay whole and go with the block in which they begin;
     only a source's last one may be cut. A null source is a source of its own. A null or wordless text has size 0
-    and is never taken. Rows that are equal in id, text and source are one document.
+    and is never taken. Rows that are equal in id, text and source are one document, whose figures each of them shows
+    in the summary. A text of any length counts whole, and no rows give an empty plan.
     """
     size = F.regexp_count(text_column(), F.lit(f"[^{WHITE_SPACE}]+"))
     sizes = settle(docs.select(_key().alias("key"), F.coalesce(size, F.lit(0)).cast("long").alias("size")))

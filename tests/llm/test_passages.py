@@ -143,7 +143,6 @@ def test_windows_alone_find_nine_tenths_of_what_comparing_all_subsequences_does(
     expected = {(later, word) for later, at in similar for word in range(at, at + 50)}
     found = repeated_passages(documents(spark, texts), Repeats(exact_pass=False), tile)
     cut = {(doc, word) for doc, *span in rows_of(found, "doc.doc_id", "start", "end") for word in range(*span)}
-    print(f"recall: {len(cut & expected)} of {len(expected)} words")
     assert len(cut & expected) >= 0.9 * len(expected) > 5000
     assert all(20 <= word < len(texts[doc].split()) - 20 for doc, word in cut)
 

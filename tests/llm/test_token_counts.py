@@ -60,5 +60,6 @@ def test_whole_texts_count_as_in_the_real_tokenizers(spark):
 
 
 def test_repeated_rows_and_empty_tables(spark):
-    assert rows_of(with_token_counts(documents(spark, [(None, "the")] * 2)), "n_tokens") == [(1,), (1,)]
+    counted = with_token_counts(documents(spark, [(None, "the")] * 2))
+    assert rows_of(counted, "n_merged_tokens", "n_tokens") == [(1, *library_counts(public_model(), ["the"]))] * 2
     assert with_token_counts(documents(spark, [])).isEmpty()
