@@ -94,6 +94,7 @@ JOBS = {
     "track-vm-sessions": metering.track_vm_sessions,
     "debit-credit": credit.debit_credit,
     "debit-closed-hours": credit.debit_closed_hours,
+    "keep-balances": credit.keep_balances,
     "summarize-usage": summaries.summarize_usage,
     "enforce-services": enforcement.enforce_services,
     "forward-payments": events.forward_payments,

@@ -27,6 +27,8 @@ ENTRY_TYPES = {
     "amount": CONVERTED,
 }
 SPENDING_TYPES = f"client_id BIGINT, spent {BALANCE}, entries BIGINT"
+SUSPENSION_TYPES = f"""{" BIGINT, ".join(ACCOUNT_COLUMNS)} BIGINT, window_start TIMESTAMP, balance {BALANCE},
+    suspended_at TIMESTAMP, entry_no BIGINT"""
 HOLD_TYPES = f"""service_id BIGINT, client_id BIGINT, entry_no BIGINT, suspended_at TIMESTAMP, balance {BALANCE},
     reinstated_at TIMESTAMP, top_up_id BIGINT, lifting_no BIGINT"""
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterbook import Store, Tables
 from meterbook.functions.times import within
+from meterbook.operators.credit import SUSPENSION_TYPES
 from meterbook.operators.keyed import first_per_key
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
 from meterbook.plans.credit import LEDGER, SUSPENSIONS
@@ -25,7 +26,7 @@ def stream_credit_suspensions(spark: SparkSession, folder: str) -> DataFrame:
     """For each prepaid service that ran out, the first charge that left its client without credit."""
     tables, store = Tables(spark, folder), Store.temporary(spark)
     credit.debit_credit(tables.stream("usage_records"), tables, store, METERED_WINDOWS.start).awaitTermination()
-    firsts = first_per_key(store.read(SUSPENSIONS), ["service_id"], ["entry_no"])
+    firsts = first_per_key(store.read(SUSPENSIONS, if_missing=SUSPENSION_TYPES), ["service_id"], ["entry_no"])
     return firsts.select(*ACCOUNT_COLUMNS, "window_start", "balance", "suspended_at")
 
 

@@ -130,15 +130,13 @@ def keep_balances(
         store.upsert(BALANCES, credit.balances(latest.select("client_id", spent.alias("spent"), "credit")))
         last = totals.agg(F.max("booking")).first()[0] or entered
         store.set_note(ENTERED, last)
-        if onlooker.has(STREAMED_CHARGES):
-            first = store.note(_NEXT_CHARGES) or 1
-            waiting = onlooker.read(STREAMED_CHARGES, from_write=first)
-            charges = waiting.where(F.col("booking").between(entered + 1, last))
-            store.set_note(_NEXT_CHARGES, charges.agg(F.max("delivery") + 1).first()[0] or first)
-            opening = "client_id", "booking", "credit", "spent_before AS spent", "entries_before AS entries"
-            before = totals.selectExpr(*opening)
-            record = record_few_decisions if suspend else None
-            enter(tables.reloaded(), store, charges, before, record, terminate_after_days=terminate_after_days)
+        if (first := store.note(_NEXT_CHARGES) or 1) not in onlooker.writes(STREAMED_CHARGES):
+            return
+        charges = onlooker.read(STREAMED_CHARGES, from_write=first).where(F.col("booking") <= last)
+        store.set_note(_NEXT_CHARGES, charges.agg(F.max("delivery") + 1).first()[0] or first)
+        opening = totals.drop("spent", "entries").withColumnsRenamed({f"{n}_before": n for n in ("spent", "entries")})
+        record = record_few_decisions if suspend else None
+        enter(tables.reloaded(), store, charges, opening, record, terminate_after_days=terminate_after_days)
 
     reader = store.spark.readStream.schema(_MOVEMENT_TYPES).option("recursiveFileLookup", True)
     return follow(running_totals(reader.parquet(f"{store.root}/{MOVEMENTS.name}")), store, BALANCES.name, apply, every)
@@ -188,7 +186,8 @@ def _dated(hours: DataFrame) -> DataFrame:
 
 def _debit(tables: Tables, store: Store, accounts: DataFrame, costs: DataFrame, booked: DataFrame | None) -> None:
     """Book what the windows' ``costs`` differ by from the ledger's rows, and leave the entries to ``keep_balances``."""
-    changes = materialize(prepaid.window_changes(accounts, costs, booked))
+    if (changes := materialize(prepaid.window_changes(accounts, costs, booked))).isEmpty():
+        return
     entries = credit.charge_entries(changes, "metering")
     numbers = {"booking": F.lit(store.writes(MOVEMENTS).stop), "delivery": F.lit(store.writes(STREAMED_CHARGES).stop)}
     concurrently(
