@@ -28,7 +28,7 @@ from meterbook.llm.arrays import (
     scramble,
     word_hashes,
 )
-from meterbook.llm.frames import settle
+from meterbook.llm.frames import broadcast_if_few, settle
 from meterbook.llm.passage_leads import KEYED_PLACES, SOURCE, TEXT, Repeats, combined, shared
 from meterbook.llm.spans import overlaps
 from meterbook.operators.keyed import having, lacking, lookup
@@ -123,7 +123,10 @@ def family_repeats(pieces: DataFrame, covered: DataFrame, repeats: Repeats, tile
 
     seeking = lookup(with_mark_outside(pieces, "found"), covered, TEXT).withColumn("covered", near)
     seeking = settle(with_mark_outside(seeking, "covered").select(*SOURCE, *TEXT, "start", "shingles", "covered"))
-    offered = having(pieces, seeking, SOURCE).groupBy(*SOURCE, "shingles").agg(F.min("doc_id").alias("doc_id"))
+    offered = pieces.join(broadcast_if_few(settle(seeking.select(SOURCE).distinct())), SOURCE, "left_semi")
+    # Grouping by the bare family would tie this to the join's partitions, and keep Spark from splitting a hot one.
+    offered = offered.groupBy(F.struct(*SOURCE).alias("family"), "shingles").agg(F.min("doc_id").alias("doc_id"))
+    offered = offered.select("family.*", "shingles", "doc_id")
     members = settle(seeking.unionByName(offered, allowMissingColumns=True).withColumn("size", F.size("shingles")))
 
     def compare(members: pa.Table) -> pa.Table:
