@@ -131,7 +131,13 @@ def _windows(texts: DataFrame, repeats: Repeats) -> DataFrame:
             for row, *window in compact_windows(shingles, offsets, factors, repeats.width):
                 yield rows.start + row, *window
 
+    def distinct(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Repeated rows are one document, so nothing would salt their keys."""
+        _, firsts = np.unique(np.column_stack(batch.select(TEXT).columns), axis=0, return_index=True)
+        return batch if len(firsts) == len(batch) else batch.take(firsts)
+
     def windows_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = map(distinct, batches)
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _COMBINED_BYTES)):
             if levels := list(windows(part)):
                 row, key, place, first, last = map(np.concatenate, zip(*levels))
