@@ -29,7 +29,9 @@ from meterbook.llm.arrays import (
     word_hashes,
 )
 from meterbook.llm.frames import broadcast_if_few, settle
-from meterbook.llm.passage_leads import KEYED_PLACES, SOURCE, TEXT, Repeats, combined, shared
+from meterbook.llm.keyed_places import TEXT, places_in, posted, shared
+from meterbook.llm.packing import BLOCKS, bucket_count
+from meterbook.llm.passage_leads import SOURCE, Repeats
 from meterbook.llm.spans import overlaps
 from meterbook.operators.keyed import having, lacking, lookup
 
@@ -85,6 +87,7 @@ def verified_pieces(leads: DataFrame, repeats: Repeats) -> DataFrame:
 
 def exact_repeats(leads: DataFrame, covered: DataFrame, repeats: Repeats) -> DataFrame:
     """Passages of suspect subsequences that are not wholly ``covered``, and that an earlier text has word for word."""
+    buckets = bucket_count(leads.select(F.inline("suspects")), F.expr("end - start"))
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["shingles"], TILE_SHINGLES)):
@@ -97,10 +100,15 @@ def exact_repeats(leads: DataFrame, covered: DataFrame, repeats: Repeats) -> Dat
             starts = np.flatnonzero(is_open)
             row = np.searchsorted(offsets, starts, "right") - 1
             keys = rolling_hashes(scramble(shingles.astype(np.uint64)), repeats.width)[starts]
-            yield combined(keys.view(np.int64), part, row, starts - offsets[row])
+            yield posted(places_in(part, row, key=keys.view(np.int64), place=starts - offsets[row]), buckets)
+
+    def in_several(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in shared(bucket):
+            yield pa.record_batch({name: found[name].astype(np.int64) for name in ("key", *TEXT, "place")})
 
     suspects = leads.where("size(suspects) > 0").drop("candidates").join(covered, TEXT, "left")
-    repeated = settle(shared(suspects.mapInArrow(fingerprint, KEYED_PLACES)))
+    by_key = suspects.mapInArrow(fingerprint, BLOCKS).groupBy("bucket")
+    repeated = settle(by_key.applyInArrow(in_several, "key long, doc_id long, text_hash long, place long"))
     firsts = "filter(places, (place, i) -> NOT get(places, i - 1) <=> place - 1)"
     lasts = "filter(places, (place, i) -> NOT get(places, i + 1) <=> place + 1)"
     passage = f"named_struct('start', first, 'end', last + {repeats.min_words}, 'similarity', 1D)"

@@ -3,6 +3,9 @@
 Tokens are word shingles. Under each hash function, a Cartesian tree groups all subsequences with the same min-hash into
 one compact window, so a text has about two windows per passage length. Those that another document shares are
 interval-joined across enough hash functions, and each joined window is referred to the first document that has it too.
+
+Windows travel in packed blocks, first by key and then by text. Joined windows never leave their bucket of texts, which
+asks once per distinct key for its first holder.
 """
 
 from collections.abc import Iterator
@@ -11,7 +14,8 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import (
@@ -27,16 +31,30 @@ from meterbook.llm.arrays import (
 )
 from meterbook.llm.compact_windows import chains, compact_windows, joined_windows
 from meterbook.llm.frames import settle, settled
+from meterbook.llm.keyed_places import (
+    HOLDER,
+    PLACE,
+    TEXT,
+    distinct,
+    first_holders,
+    places_in,
+    posted,
+    shared,
+    text_keys,
+)
+from meterbook.llm.packing import BLOCKS, bucket_count, bucket_of, packed, unpacked
 from meterbook.llm.spans import overlaps
-from meterbook.operators.keyed import lookup
 
-# What tells one text from another, even under the same id, and the same for the earlier text of a pair.
-TEXT, SOURCE = ["doc_id", "text_hash"], ["source_id", "source_hash"]
-KEYED_PLACES = "key long, doc_id long, text_hash long, place long, salted boolean, known boolean"
+# What tells the earlier text of a pair from others.
+SOURCE = ["source_id", "source_hash"]
 
+# A compact window: its min-hash, the place of that token, and its first and last start.
+_WINDOW = np.dtype([*PLACE.descr, ("first", "i4"), ("last", "i4")])
 # Keys that repeat within so many bytes of input are recognised before the shuffle.
-_COMBINED_BYTES = 4 << 20
+_COMBINED_BYTES = 8 << 20
 _WINDOWS_AT_ONCE = 100_000
+# A word with its space, for sizing buckets. The shortest possible words fill a bucket three times over.
+_WORD_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -74,25 +92,6 @@ class Repeats:
         return np.maximum(start - room, 0), end + room
 
 
-def combined(key: np.ndarray, texts: pa.RecordBatch, row: np.ndarray, place: np.ndarray, **others) -> pa.RecordBatch:
-    """Keys at places of the texts, for ``shared``. Where several texts have a key, all but one row are salted."""
-    doc_id = texts["doc_id"].to_numpy()[row]
-    order = np.argsort(key)
-    is_first, doc_id = changes(key[order]), doc_id[order]
-    group = np.cumsum(is_first) - 1
-    known = (np.bincount(group, doc_id != doc_id[is_first][group]) > 0)[group]
-    columns = dict(key=key[order], doc_id=doc_id, text_hash=texts["text_hash"].take(row[order]), place=place[order])
-    marks = {"salted": known & ~is_first, "known": known}
-    return pa.record_batch(columns | marks | {name: values[order] for name, values in others.items()})
-
-
-def shared(rows: DataFrame) -> DataFrame:
-    """The ``combined`` rows whose key occurs in several documents, in one shuffle that no key can skew."""
-    same_key = Window.partitionBy("key", F.expr("if(salted, doc_id, NULL)"))
-    elsewhere = F.min("doc_id").over(same_key) < F.max("doc_id").over(same_key)
-    return rows.withColumn("known", F.col("known") | elsewhere).where("known").drop("salted", "known")
-
-
 @settled
 def find_leads(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """What to verify for each text that shares joined windows with another.
@@ -101,62 +100,83 @@ def find_leads(texts: DataFrame, repeats: Repeats) -> DataFrame:
     source, widened so that verification finds their ends. Each has its ``diagonal``, and as ``marks`` the places of its
     min-hashes that further documents have too. ``suspects`` are the starts whose joined windows are all shared.
     """
-    joined = settle(_joined(shared(_windows(texts, repeats)), repeats))
-    holders = joined.groupBy("key").agg(
-        F.expr("min(struct(doc_id AS source_id, text_hash AS source_hash, place AS source_place)) AS holder"),
-        F.max("doc_id").alias("latest"),
-        F.expr("count(*) > 2 AS crowded"),
-    )
-    holders = holders.where("holder.source_id < latest").select("key", "holder.*", F.expr("int(crowded) AS crowded"))
-    collisions = lookup(joined, holders, ["key"], "inner")
-    fields = F.struct(*SOURCE, F.expr("source_place - place AS diagonal"), "place", "first", "last", "crowded")
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_leads(batch[rows], repeats) for rows in chunks(batch["collisions"], _WINDOWS_AT_ONCE))
-
+    windows_per_byte = 2 * repeats.hashes / (repeats.width + 1) / _WORD_BYTES
+    buckets = bucket_count(texts, F.octet_length("text") * windows_per_byte)
+
+    def ask(windows: pa.Table) -> pa.Table:
+        own, (row, key, place, _, _) = _joined(windows, repeats)
+        asker = windows["bucket"][0].as_py()
+        holders, is_first = first_holders(places_in(own, row, HOLDER, key=key, place=place, places=1, asker=asker))
+        holders = holders.compress(is_first)
+        return pa.table(packed(holders, bucket_of(holders["key"], buckets)))
+
+    def answer(questions: pa.Table) -> pa.Table:
+        holders, _ = first_holders(unpacked(questions, HOLDER))
+        holders = holders.compress(holders["known"])
+        return pa.table(packed(holders, holders["asker"]))
+
+    def follow(windows: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _collisions(*_joined(windows, repeats), unpacked(answers, HOLDER))
+        parts = [own[rows] for rows in chunks(own["collisions"], _WINDOWS_AT_ONCE)]
+        return pa.Table.from_batches([_leads(part, repeats) for part in parts or [own]])
+
+    by_text = settle(_shared_windows(texts, repeats, buckets)).groupBy("bucket")
+    holders = by_text.applyInArrow(ask, BLOCKS).groupBy("bucket").applyInArrow(answer, BLOCKS)
     schema = """doc_id long, text_hash long, suspects array<struct<start: long, end: long>>,
         candidates array<struct<source_id: long, source_hash: long, diagonal: long, start: long, end: long,
             source_start: long, source_end: long, marks: array<long>>>"""
-    return collisions.groupBy(TEXT).agg(F.collect_list(fields).alias("collisions")).mapInArrow(follow, schema)
+    return by_text.cogroup(holders.groupBy("bucket")).applyInArrow(follow, schema)
 
 
-def _windows(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Every compact window: its min-hash ``key``, the ``place`` of that token, and its first and last start."""
+def _shared_windows(texts: DataFrame, repeats: Repeats, buckets: int) -> DataFrame:
+    """The compact windows whose min-hash another document has too, in blocks by text."""
     factors = multipliers(repeats.hashes)
 
     def windows(part: pa.RecordBatch) -> Iterator[tuple]:
-        for rows in chunks(part["text"]):
+        for rows in chunks(part["text"], frees_memory=False):
             shingles, offsets = gram_hashes(*word_hashes(part["text"][rows]), repeats.shingle_words)
             for row, *window in compact_windows(shingles, offsets, factors, repeats.width):
                 yield rows.start + row, *window
 
-    def distinct(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def once(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Repeated rows are one document, so nothing would salt their keys."""
         _, firsts = np.unique(np.column_stack(batch.select(TEXT).columns), axis=0, return_index=True)
         return batch if len(firsts) == len(batch) else batch.take(firsts)
 
-    def windows_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = map(distinct, batches)
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], _COMBINED_BYTES)):
+    def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in map(once, batches) for rows in chunks(batch["text"], _COMBINED_BYTES)):
             if levels := list(windows(part)):
                 row, key, place, first, last = map(np.concatenate, zip(*levels))
-                yield combined(key, part, row, place, first=first, last=last)
-
-    return texts.mapInArrow(windows_of_all, f"{KEYED_PLACES}, first long, last long")
-
-
-def _joined(windows: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each text's windows, joined across every ``min_hashes`` of the hash functions."""
-    fields = ["key", "place", "first", "last"]
-
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["windows"], _WINDOWS_AT_ONCE)):
-            for row, *columns in joined_windows(flat_fields(part["windows"]), repeats.hashes, repeats.min_hashes):
-                yield pa.record_batch([*part.select(TEXT).take(row).columns, *columns], [*TEXT, *fields])
-
-    gathered = windows.groupBy(TEXT).agg(F.collect_set(F.struct(*fields)).alias("windows"))
-    return gathered.mapInArrow(join_intervals, ", ".join(f"{name} long" for name in [*TEXT, *fields]))
+                yield posted(places_in(part, row, _WINDOW, key=key, place=place, first=first, last=last), buckets)
+
+    def by_text(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in shared(bucket, _WINDOW):
+            yield packed(found, bucket_of(text_keys(found), buckets))
+
+    return texts.mapInArrow(by_key, BLOCKS).groupBy("bucket").applyInArrow(by_text, BLOCKS)
+
+
+def _joined(blocks: pa.Table, repeats: Repeats) -> tuple[pa.RecordBatch, list[np.ndarray]]:
+    """A bucket's texts, and their windows joined across every ``min_hashes`` of the hash functions."""
+    windows = distinct(unpacked(blocks, _WINDOW))
+    _, firsts, row = np.unique(text_keys(windows), return_index=True, return_inverse=True)
+    fields = (windows[name].astype(np.int64) for name in ("key", "place", "first", "last"))
+    joined = joined_windows((row, *fields), repeats.hashes, repeats.min_hashes)
+    return pa.record_batch({name: windows[name][firsts] for name in TEXT}), list(map(np.concatenate, zip(*joined)))
+
+
+def _collisions(texts: pa.RecordBatch, joined: list[np.ndarray], holders: np.ndarray) -> pa.RecordBatch:
+    """The texts with joined windows that ``holders`` answers, each with the list of those ``collisions``."""
+    row, key, *window = joined
+    answer = pc.index_in(key, pa.array(holders["key"].copy())).fill_null(-1).to_numpy()
+    answered = np.flatnonzero(answer >= 0)
+    answered = answered[np.argsort(row[answered], kind="stable")]
+    row, place, first, last = (field[answered] for field in (row, *window))
+    holder = holders.take(answer[answered])
+    source = {name: holder[field].copy() for name, field in zip(SOURCE, TEXT)} | {"diagonal": holder["place"] - place}
+    crowded = (holder["places"] > 2).view(np.int8)
+    collisions = nested(len(texts), row, **source, place=place, first=first, last=last, crowded=crowded)
+    return texts.append_column("collisions", collisions).take(row[changes(row)])
 
 
 def _leads(texts: pa.RecordBatch, repeats: Repeats) -> pa.RecordBatch:

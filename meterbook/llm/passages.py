@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.arrays import chunks, flat_fields, nested, spaced_words, struct_array
 from meterbook.llm.frames import broadcast_if_few, document_key, settle, settled, spare_name, text_column, with_fields
+from meterbook.llm.keyed_places import TEXT
 from meterbook.llm.passage_checks import TILE_SHINGLES, exact_repeats, family_repeats, verified_pieces, with_shingles
-from meterbook.llm.passage_leads import TEXT, Repeats, find_leads
+from meterbook.llm.passage_leads import Repeats, find_leads
 from meterbook.llm.spans import overlaps, without_words
 
 
