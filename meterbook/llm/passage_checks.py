@@ -19,7 +19,6 @@ from meterbook.llm.arrays import (
     flat_fields,
     flat_lists,
     gram_hashes,
-    list_array,
     nested,
     offsets_of,
     ranges,
@@ -30,7 +29,7 @@ from meterbook.llm.arrays import (
 )
 from meterbook.llm.frames import broadcast_if_few, settle
 from meterbook.llm.keyed_places import TEXT, places_in, posted, shared
-from meterbook.llm.packing import BLOCKS, bucket_count
+from meterbook.llm.packing import BLOCKS, binary_array, bucket_count, flat_values
 from meterbook.llm.passage_leads import SOURCE, Repeats
 from meterbook.llm.spans import overlaps
 from meterbook.operators.keyed import having, lacking, lookup
@@ -39,29 +38,33 @@ from meterbook.operators.keyed import having, lacking, lookup
 TILE_SHINGLES = 500_000
 _BLOCK_SHINGLES = 50_000
 
+# A list of shingles is held as the bytes of their 32-bit hashes.
+_SHINGLE = np.dtype(np.int32)
+_SIZE = f"length(shingles) DIV {_SHINGLE.itemsize}"
+
 _SPANS = "array<struct<start: long, end: long, similarity: double>>"
 _PASSAGE = "doc_id long, text_hash long, start long, end long, similarity double, source_id long"
 
 
 def with_shingles(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Each text as its list of ``shingles``, which are 32-bit hashes."""
+    """Each text as its list of ``shingles``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             shingles, offsets = gram_hashes(*word_hashes(part["text"]), repeats.shingle_words)
-            yield part.select(TEXT).append_column("shingles", list_array(shingles.astype(np.int32), offsets))
+            yield part.select(TEXT).append_column("shingles", binary_array(shingles.astype(_SHINGLE), offsets))
 
-    return texts.mapInArrow(encode, "doc_id long, text_hash long, shingles array<int>")
+    return texts.mapInArrow(encode, "doc_id long, text_hash long, shingles binary")
 
 
 def verified_pieces(leads: DataFrame, repeats: Repeats) -> DataFrame:
     """A row per candidate of stored ``leads`` with shingles: its piece, and the spans ``found`` in its source."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["shingles"], 4 * _BLOCK_SHINGLES)):
+        for part in _parts(batches, 4 * _BLOCK_SHINGLES):
             candidates, offsets = flat_lists(part["candidates"])
             row, start, end = rows_of(offsets), *(candidates.field(name).to_numpy() for name in ("start", "end"))
-            pieces = list_array(*_sliced(_flat(part["shingles"]), row, start, end))
+            pieces = binary_array(*_sliced(_flat(part["shingles"]), row, start, end))
             yield part.select(TEXT).take(row).append_column("lead", candidates).append_column("shingles", pieces)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,18 +73,18 @@ def verified_pieces(leads: DataFrame, repeats: Repeats) -> DataFrame:
 
     lead = leads.schema["candidates"].dataType.elementType.simpleString()
     with_candidates = leads.where("size(candidates) > 0").drop("suspects")
-    pieces = with_candidates.mapInArrow(cut, f"doc_id long, text_hash long, lead {lead}, shingles array<int>")
+    pieces = with_candidates.mapInArrow(cut, f"doc_id long, text_hash long, lead {lead}, shingles binary")
     pieces = pieces.select(*TEXT, "lead.*", "shingles")
     sizes = leads.select(F.inline("candidates")).groupBy(SOURCE)
     sizes = sizes.agg(_blocks("end - start", _BLOCK_SHINGLES).alias("blocks"))
     blocks = (
         lookup(pieces, settle(sizes.where("blocks > 1")), SOURCE)
         .groupBy(*SOURCE, F.pmod(F.xxhash64(*TEXT, "start"), F.coalesce("blocks", F.lit(1))))
-        .agg(F.collect_list(F.struct(*pieces.columns)).alias("pieces"), F.sum(F.size("shingles")).alias("size"))
+        .agg(F.collect_list(F.struct(*pieces.columns)).alias("pieces"), F.sum(F.expr(_SIZE)).alias("size"))
     )
     sources = leads.select(*TEXT, "shingles").toDF(*SOURCE, "source")
     schema = f"""doc_id long, text_hash long, source_id long, source_hash long, start long, marks array<long>,
-        shingles array<int>, found {_SPANS}"""
+        shingles binary, found {_SPANS}"""
     return blocks.join(sources, SOURCE).select("pieces", "size", "source").mapInArrow(verify, schema)
 
 
@@ -90,7 +93,7 @@ def exact_repeats(leads: DataFrame, covered: DataFrame, repeats: Repeats) -> Dat
     buckets = bucket_count(leads.select(F.inline("suspects")), F.expr("end - start"))
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["shingles"], TILE_SHINGLES)):
+        for part in _parts(batches, TILE_SHINGLES):
             shingles, offsets = _flat(part["shingles"])
             is_open = np.zeros(len(shingles), bool)
             row, start, end = flat_fields(part["suspects"])
@@ -124,7 +127,7 @@ def exact_repeats(leads: DataFrame, covered: DataFrame, repeats: Repeats) -> Dat
 def family_repeats(pieces: DataFrame, covered: DataFrame, repeats: Repeats, tile: int = TILE_SHINGLES) -> DataFrame:
     """Passages for which another piece of the family is a better source than its first holder."""
     covers = f"span.start <= mark AND mark + {repeats.shingle_words} <= span.end"
-    near = F.expr("filter(covered, span -> span.end > start AND span.start < start + size(shingles))")
+    near = F.expr(f"filter(covered, span -> span.end > start AND span.start < start + {_SIZE})")
 
     def with_mark_outside(rows: DataFrame, spans: str) -> DataFrame:
         return rows.where(f"exists(marks, mark -> exists({spans}, span -> {covers}) IS NOT TRUE)")
@@ -135,7 +138,7 @@ def family_repeats(pieces: DataFrame, covered: DataFrame, repeats: Repeats, tile
     # Grouping by the bare family would tie this to the join's partitions, and keep Spark from splitting a hot one.
     offered = offered.groupBy(F.struct(*SOURCE).alias("family"), "shingles").agg(F.min("doc_id").alias("doc_id"))
     offered = offered.select("family.*", "shingles", "doc_id")
-    members = settle(seeking.unionByName(offered, allowMissingColumns=True).withColumn("size", F.size("shingles")))
+    members = settle(seeking.unionByName(offered, allowMissingColumns=True).withColumn("size", F.expr(_SIZE)))
 
     def compare(members: pa.Table) -> pa.Table:
         return _within_tile(members.sort_by([("doc_id", "ascending"), ("size", "ascending")]).combine_chunks(), repeats)
@@ -162,7 +165,9 @@ def _without_hopeless(members: DataFrame, repeats: Repeats, tile: int) -> DataFr
     if (large := settle(_sides(members, tile).where("seeking > 1"))).isEmpty():
         return members
     crowd = having(members, large, SOURCE).withColumn("piece", F.xxhash64(*SOURCE, "shingles"))
-    places = crowd.select(F.xxhash64(*SOURCE).alias("family"), "doc_id", "piece", F.posexplode("shingles"))
+    step = _SHINGLE.itemsize
+    shingles = F.expr(f"transform(sequence(0, size - 1), at -> hash(substring(shingles, {step} * at + 1, {step})))")
+    places = crowd.select(F.xxhash64(*SOURCE).alias("family"), "doc_id", "piece", F.posexplode(shingles))
     common = places.groupBy("family", "col").agg(F.expr("min(doc_id) < max(doc_id) AS is_common")).where("is_common")
     dense = (
         having(places, common, ["family", "col"])
@@ -185,8 +190,12 @@ def _in_tiles(members: DataFrame, tile: int) -> DataFrame:
 
 
 def _flat(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    values, offsets = flat_lists(shingles)
-    return values.to_numpy(), offsets
+    return flat_values(shingles, _SHINGLE)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], shingles: int) -> Iterator[pa.RecordBatch]:
+    """Whole rows with about so many shingles at a time."""
+    return (batch[rows] for batch in batches for rows in chunks(batch["shingles"], shingles * _SHINGLE.itemsize))
 
 
 def _sliced(lists: tuple, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
