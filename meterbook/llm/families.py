@@ -13,10 +13,12 @@ Pairs of rows would grow with the square of a group of copies. Instead:
 
 Any two nodes that share enough keys and can link thus lie in one core or meet in a tile, whichever anchors were
 chosen. A core costs linear work, however large, and so do the upper tiers among themselves. Only what remains of a
-large fringe is copied, once for each tile that it must meet.
+large fringe is copied, once for each tile that it must meet. Where only connectivity matters, ``grow_cores`` first
+moves most of a large fringe into cores.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,9 +28,13 @@ from meterbook.llm.frames import settle
 from meterbook.operators.graph import components
 from meterbook.operators.keyed import lookup
 
+STARS = "node long, hub long"
 # An aggregate over a node's shared postings. It is highest for the original of a group of altered copies.
 CENTRALITY = "sum(floor(16 * log2(holders))) AS centrality"
 TIERS = 4
+# A fringe is scouted if it fills more than so many tiles, and again while a pass leaves at most this share of it.
+_SCOUTED_TILES = 2
+_REMAINING_SHARE = 0.75
 
 
 def shared_postings(postings: DataFrame) -> DataFrame:
@@ -45,6 +51,57 @@ def choose_anchors(posted: DataFrame) -> DataFrame:
     return reached.groupBy("node").agg(F.expr("max(hub).node AS anchor"))
 
 
+def grow_cores(members: DataFrame, tile_weight: int, connect: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The ``members``, with each well-connected part of a large fringe contracted into a core.
+
+    Loose copies link to a few of their fellows each, but seldom to the anchor. So a large fringe first meets a single
+    block of *scouts* drawn from its group, which is linear work. Every component of the links (node, hub) that
+    ``connect`` finds there becomes a core if it is heavy or reaches one. What is left meets new scouts for as long as
+    it shrinks geometrically, and then goes to ``compare_in_tiles`` like any fringe, so the draw cannot lose a link.
+    The caller must link each core member to its anchor, both before and after.
+    """
+    members, previous = members.withColumn("origin", F.col("anchor")), None
+    for draw in count():
+        groups = members.groupBy("origin").agg(
+            F.expr("sum(if(core, 0, weight)) AS fringe"), F.sum("weight").alias("total")
+        )
+        groups = groups.where(F.col("fringe") > _SCOUTED_TILES * tile_weight)
+        if previous is not None:
+            groups = groups.join(previous, "origin").where(f"fringe <= {_REMAINING_SHARE} * earlier").drop("earlier")
+        if (groups := settle(groups)).isEmpty():
+            return members.drop("origin")
+        crowd = members.drop("keys").join(groups, "origin")
+        found = _with_scouts(crowd, tile_weight, draw).groupBy("origin", "turn").applyInArrow(connect, STARS)
+        cores = _solid_components(crowd, settle(found.union(core_links(crowd))), tile_weight)
+        moved = {"anchor": F.coalesce("component", "anchor"), "core": F.expr("core OR component IS NOT NULL")}
+        members = settle(members.join(cores, "node", "left").withColumns(moved).drop("component"))
+        previous = groups.selectExpr("origin", "fringe AS earlier")
+
+
+def core_links(members: DataFrame) -> DataFrame:
+    """A link (node, hub) from each core member to its anchor."""
+    return members.where("core AND node <> anchor").selectExpr("node", "anchor AS hub")
+
+
+def _with_scouts(crowd: DataFrame, tile_weight: int, draw: int) -> DataFrame:
+    """Each group's fringe as visitors in turns of a tile, and as residents of every turn a tile's worth of scouts."""
+    turns, blocks = (F.ceil(F.col(weight) / tile_weight) for weight in ("fringe", "total"))
+    visitors = crowd.where("NOT core").withColumn("turn", F.pmod(F.hash("node"), turns))
+    scouts = crowd.where(F.pmod(F.xxhash64("node", F.lit(draw)), blocks) == 0)
+    scouts = scouts.withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1)))
+    return visitors.withColumn("visitor", F.lit(True)).unionByName(scouts.withColumn("visitor", F.lit(False)))
+
+
+def _solid_components(crowd: DataFrame, links: DataFrame, tile_weight: int) -> DataFrame:
+    """The node and ``component`` of members whose component has a core member or weighs a quarter of a tile.
+
+    Lighter ones stay in the fringe, since many small families would cost more visits than they save.
+    """
+    linked = settle(linked_components(links).join(crowd.select("node", "core", "weight"), "node"))
+    solid = linked.groupBy("component").agg(F.expr(f"any(core) OR 4 * sum(weight) >= {tile_weight} AS is_solid"))
+    return lookup(linked, solid.where("is_solid"), ["component"], "left_semi").select("node", "component")
+
+
 def compare_in_tiles(
     members: DataFrame, min_shared: int, tile_weight: int, compare: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -31,9 +31,12 @@ from meterbook.llm.arrays import (
 )
 from meterbook.llm.families import (
     CENTRALITY,
+    STARS,
     TIERS,
     choose_anchors,
     compare_in_tiles,
+    core_links,
+    grow_cores,
     linked_components,
     shared_postings,
 )
@@ -239,9 +242,9 @@ def _links(members: DataFrame, similarity: Similarity, tile_shingles: int) -> Da
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, similarity, min_matches)
 
-    min_shared = min(PREFIX_COLLISIONS, min_matches)
-    found = compare_in_tiles(_tiered(members, similarity), min_shared, tile_shingles, compare, "node long, hub long")
-    return settle(found.union(members.where("core AND node <> anchor").select("node", "anchor")))
+    grown = grow_cores(_tiered(members, similarity), tile_shingles, compare)
+    found = compare_in_tiles(grown, min(PREFIX_COLLISIONS, min_matches), tile_shingles, compare, STARS)
+    return settle(found.union(core_links(members).union(core_links(grown)).distinct()))
 
 
 def _common(left: np.ndarray, right: np.ndarray) -> int:

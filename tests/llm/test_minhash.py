@@ -1,9 +1,10 @@
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from meterbook.llm import families
+from meterbook.llm import families, minhash
 from meterbook.llm.minhash import Similarity, colliding, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowest_reachable, prose, spaced_words, with_clashing_columns
 from tests.support import rows_of
@@ -57,6 +58,34 @@ def test_texts_that_only_share_boilerplate_are_not_compared(spark, monkeypatch):
     assert near_duplicates(docs).where("kept").count() == 3000 and planned == [0]
 
 
+def loose_copies(seed: int, copies: int, lacking: int = 5) -> list[str]:
+    """Copies that each lack a few of 200 words. Most pairs are too far apart to link, and the original is absent."""
+    words, draw = prose(seed, 200).split(), random.Random(seed)
+    return [" ".join(words[at] for at in sorted(draw.sample(range(200), 200 - lacking))) for _ in range(copies)]
+
+
+def test_growing_cores_neither_loses_nor_adds_a_link(spark):
+    texts = loose_copies(1, 300) + loose_copies(1, 60, lacking=9) + loose_copies(2, 200, lacking=7)
+    assert rows_of(near_duplicates(documents(spark, texts), tile_shingles=8_000)) == brute_force(texts)
+
+
+def test_four_times_the_loose_copies_cost_at_most_five_times_the_tile_work(spark, monkeypatch):
+    seats, tile_links = spark.sparkContext.accumulator(0), minhash._tile_links
+
+    def counted_links(tile, *arguments):
+        seats.add(len(tile))
+        return tile_links(tile, *arguments)
+
+    def work(copies: int) -> int:
+        before = seats.value
+        near_duplicates(documents(spark, loose_copies(3, copies)), tile_shingles=50_000)
+        return seats.value - before
+
+    monkeypatch.setattr(minhash, "_tile_links", counted_links)
+    few, many = work(1500), work(6000)
+    assert 0 < many <= 5 * few
+
+
 def test_skipping_long_lists_loses_no_match():
     values = np.random.default_rng(0).integers(0, 2, (200, 16)) + 2 * np.arange(16)
     for probe, found in zip(values[:50], colliding(values[:50], values[50:], 11)):
