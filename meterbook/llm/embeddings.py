@@ -15,14 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import flat_lists, offsets_of, ranges
+from meterbook.llm.arrays import flat_lists, offsets_of, ranges, scramble
 from meterbook.llm.families import CENTRALITY, choose_anchors, compare_in_tiles, linked_components, shared_postings
 from meterbook.llm.frames import settle, settled
+from meterbook.llm.packing import BLOCKS, bucket_count
+from meterbook.llm.sieve import posting_blocks, sieved
 from meterbook.operators.keyed import lookup
 
 TILE_VECTORS = 1024
 _DECODED_AT_ONCE = 512
 _MIN_BLOCK_WIDTH = 16
+# About how many filters of one code a vector passes. It only sizes the buckets.
+_PASSED_PER_CODE = 16
 
 
 @dataclass(frozen=True)
@@ -95,16 +99,12 @@ def near_duplicate_vectors(
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
-    rows = settle(_comparable(vectors).withColumn("node", F.monotonically_increasing_id()))
+    rows = _comparable(vectors)
     distinct = settle(
         rows.where("space IS NOT NULL")
         .groupBy("fingerprint", "space")
-        .agg(
-            F.min("node").alias("node"),
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("copies"),
-            F.first("vector").alias("vector"),
-        )
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     shared = shared_postings(_postings(distinct, filters, min_cosine))
     posted = settle(shared.groupBy("node").agg(F.collect_list("key").alias("keys"), F.expr(CENTRALITY)))
@@ -125,13 +125,20 @@ def near_duplicate_vectors(
 
 
 def _comparable(vectors: DataFrame) -> DataFrame:
-    """Add the ``space`` within which a vector may link and a fingerprint that its copies share, or else nulls."""
-    finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    usable = f"label IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)"
+    """Add the ``space`` within which a vector may link and a fingerprint that its copies share, or else nulls.
+
+    Single-precision vectors are stored and shuffled as they are, and widened only for arithmetic.
+    """
+    number = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    # A search that fails in an array with a null gives null, so this rules out null components too.
+    numeric = f"NOT array_contains(vector, {number}('nan'))"
+    largest = "greatest(array_max(vector), -array_min(vector))"
+    usable = f"label IS NOT NULL AND {numeric} AND {largest} > 0 AND {largest} < double('inf')"
+    fingerprint = "struct(xxhash64(1, space, vector) AS high, xxhash64(2, space, vector) AS low)"
     return (
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector", "label")
+        vectors.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{number}>) AS vector", "label")
         .selectExpr("vec_id", "vector", f"if({usable}, concat(size(vector), ':', string(label)), NULL) AS space")
-        .withColumn("fingerprint", F.expr("unhex(md5(concat(space, string(vector))))"))
+        .withColumn("fingerprint", F.expr(f"if(space IS NULL, NULL, {fingerprint})"))
     )
 
 
@@ -141,29 +148,33 @@ def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
     values, lengths = values.to_numpy(), np.diff(offsets)
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        matrix = values[offsets[rows, None] + np.arange(length)]
+        matrix = values[offsets[rows, None] + np.arange(length)].astype(np.float64)
         matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
         yield rows, matrix, np.linalg.norm(matrix, axis=1)
 
 
 def _postings(distinct: DataFrame, filters: Filters, min_cosine: float) -> DataFrame:
-    """A (node, key) for each filter that each vector passes."""
+    """A (node, key) for each filter that a vector passes together with another of its space."""
+    buckets = bucket_count(distinct, F.lit(filters.codes * _PASSED_PER_CODE))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: dict[int, list[ProductCode]] = {}
-        step = _DECODED_AT_ONCE
-        parts = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
-        for part in parts:
-            for rows, matrix, norms in _matrices(part["vector"]):
+    def passed(batch: pa.RecordBatch, codes: dict[int, list[ProductCode]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(batch), _DECODED_AT_ONCE):
+            for rows, matrix, norms in _matrices(batch["vector"].slice(at, _DECODED_AT_ONCE)):
                 if (size := matrix.shape[1]) not in codes:
                     codes[size] = [ProductCode(size, filters, number, min_cosine) for number in range(filters.codes)]
                 for number, code in enumerate(codes[size]):
                     passing, directions = code.decode(matrix / norms[:, None])
-                    passed = part.select(["node", "space"]).take(rows[passing])
-                    yield passed.append_column("direction", pa.array(directions * filters.codes + number))
+                    yield at + rows[passing], directions * filters.codes + number
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes: dict[int, list[ProductCode]] = {}
+        for batch in filter(len, batches):
+            rows, directions = map(np.concatenate, zip(*passed(batch, codes)))
+            keys = batch["space_hash"].to_numpy()[rows] ^ scramble(directions.view(np.uint64)).view(np.int64)
+            yield posting_blocks(batch["node"].to_numpy()[rows], keys, buckets)
 
-    passed = distinct.select("node", "space", "vector").mapInArrow(decode, "node long, space string, direction long")
-    return settle(passed.selectExpr("node", "xxhash64(space, direction) AS key"))
+    blocks = distinct.selectExpr("node", "xxhash64(space) AS space_hash", "vector").mapInArrow(decode, BLOCKS)
+    return settle(sieved(blocks))
 
 
 def _members(distinct: DataFrame, posted: DataFrame, min_cosine: float) -> DataFrame:

@@ -60,3 +60,13 @@ def test_unusable_vectors_link_with_nothing_and_copies_with_each_other(spark):
     expected = [(None, 3, 30, False), *alone, (30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False)]
     assert rows_of(near_duplicate_vectors(vectors(spark, rows))) == expected
     assert near_duplicate_vectors(vectors(spark, [])).isEmpty()
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    steps = np.float32((1 / 0.98**2 - 1) ** 0.5) + np.arange(-4, 5, dtype=np.float32) * np.float32(2**-26)
+    rows = [(2 * n + side, [1.0, side * float(step)], n) for n, step in enumerate(steps) for side in (0, 1)]
+    rows += [(100 + n, vector, 0) for n, vector in enumerate([[1.0, None], [-np.inf, 1.0], [0.0, -0.0]] * 2)]
+    narrow = vectors(spark, rows).selectExpr("vec_id", "cast(embedding AS array<float>) AS embedding", "label")
+    linked = 1 / np.hypot(1, steps.astype(np.float64)) >= 0.98
+    assert 0 < linked.sum() < len(steps)
+    assert [row[1] for row in rows_of(near_duplicate_vectors(narrow))] == [*np.repeat(linked, 2), *[0] * 6]
