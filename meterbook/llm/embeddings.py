@@ -2,7 +2,7 @@
 
 A filter is a direction, and a vector passes it if their inner product exceeds the cap's height. The billions of
 directions form a random product code, so those that a vector passes are listed without trying the others.
-Vectors are joined on their filters, and every link is verified by its cosine.
+Vectors are joined on their filters, and every link is verified by its cosine or by a bound on its angle.
 """
 
 from collections.abc import Iterator
@@ -11,15 +11,31 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.arrays import flat_lists, offsets_of, ranges, scramble
-from meterbook.llm.families import CENTRALITY, choose_anchors, compare_in_tiles, linked_components, shared_postings
+from meterbook.llm.arrays import offsets_of, ranges, scramble
+from meterbook.llm.families import (
+    CENTRALITY,
+    choose_anchors,
+    compare_visits,
+    linked_components,
+    plan_visits,
+    shared_postings,
+)
 from meterbook.llm.frames import settle, settled
 from meterbook.llm.packing import BLOCKS, bucket_count
 from meterbook.llm.sieve import posting_blocks, sieved
+from meterbook.llm.vector_cores import (
+    anchor_angle,
+    as_anchors,
+    core_radius,
+    decide_by_bounds,
+    in_families,
+    matrices,
+    split_fringes,
+    tile_cosines,
+)
 from meterbook.operators.keyed import lookup
 
 TILE_VECTORS = 1024
@@ -108,7 +124,8 @@ def near_duplicate_vectors(
     )
     shared = shared_postings(_postings(distinct, filters, min_cosine))
     posted = settle(shared.groupBy("node").agg(F.collect_list("key").alias("keys"), F.expr(CENTRALITY)))
-    links = _links(_members(distinct, posted, min_cosine), min_cosine, tile_vectors)
+    members = split_fringes(_members(distinct, posted, min_cosine), min_cosine, tile_vectors)
+    links = _links(in_families(members, min_cosine), as_anchors(distinct), min_cosine, tile_vectors)
 
     degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = settle(linked_components(links).join(degrees, "node", "left").join(distinct.drop("vector"), "node"))
@@ -142,24 +159,13 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The rows, matrix and norms of the vectors of each length, scaled by powers of two against overflow."""
-    values, offsets = flat_lists(vectors)
-    values, lengths = values.to_numpy(), np.diff(offsets)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = values[offsets[rows, None] + np.arange(length)].astype(np.float64)
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix, np.linalg.norm(matrix, axis=1)
-
-
 def _postings(distinct: DataFrame, filters: Filters, min_cosine: float) -> DataFrame:
     """A (node, key) for each filter that a vector passes together with another of its space."""
     buckets = bucket_count(distinct, F.lit(filters.codes * _PASSED_PER_CODE))
 
     def passed(batch: pa.RecordBatch, codes: dict[int, list[ProductCode]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for at in range(0, len(batch), _DECODED_AT_ONCE):
-            for rows, matrix, norms in _matrices(batch["vector"].slice(at, _DECODED_AT_ONCE)):
+            for rows, matrix, norms in matrices(batch["vector"].slice(at, _DECODED_AT_ONCE)):
                 if (size := matrix.shape[1]) not in codes:
                     codes[size] = [ProductCode(size, filters, number, min_cosine) for number in range(filters.codes)]
                 for number, code in enumerate(codes[size]):
@@ -179,43 +185,28 @@ def _postings(distinct: DataFrame, filters: Filters, min_cosine: float) -> DataF
 
 def _members(distinct: DataFrame, posted: DataFrame, min_cosine: float) -> DataFrame:
     """The posted vectors. Those within half the linking angle of their anchor all link, and form its core."""
-    core_cosine = sqrt((1 + min_cosine) / 2) + 1e-9
-
-    @F.arrow_udf("double")
-    def cosine(own: pa.Array, other: pa.Array) -> pa.Array:
-        cosines = np.zeros(len(own))
-        for (rows, left, left_norms), (_, right, right_norms) in zip(_matrices(own), _matrices(other)):
-            cosines[rows] = (left * right).sum(axis=1) / (left_norms * right_norms)
-        return pa.array(cosines)
-
-    originals = distinct.selectExpr("node AS anchor", "space AS anchor_space", "vector AS anchor_vector")
-    members = choose_anchors(posted).join(posted, "node").join(distinct, "node").join(originals, "anchor")
-    alike = F.col("space") == F.col("anchor_space")
-    core = alike & (cosine("vector", F.when(alike, F.col("anchor_vector")).otherwise(F.col("vector"))) >= core_cosine)
-    members = members.withColumns({"core": core, "tier": F.lit(0), "weight": F.lit(1)})
-    return settle(members.select("node", "keys", "anchor", "core", "tier", "weight", "space", "vector", "copies"))
+    members = choose_anchors(posted).join(posted, "node").join(distinct, "node").join(as_anchors(distinct), "anchor")
+    members = members.select("node", "keys", "anchor", anchor_angle().alias("angle"), "space", "vector", "copies")
+    return settle(members.withColumn("core", F.col("angle") <= core_radius(min_cosine)))
 
 
-def _links(members: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
+def _links(members: DataFrame, anchors: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
     """Stars (node, hub) that connect what the links connect. A node's ``partners`` add up to the rows it links to."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        spaces = (tile.filter(pc.equal(tile["space"], space)) for space in tile["space"].unique())
-        return pa.concat_tables(_tile_links(rows, min_cosine) for rows in spaces)
+        return pa.concat_tables(_tile_links(*seats, cosines >= min_cosine) for *seats, cosines in tile_cosines(tile))
 
-    found = compare_in_tiles(members, 1, tile_vectors, compare, "node long, hub long, partners long")
+    visits, decided = decide_by_bounds(members, settle(plan_visits(members, 1)), anchors, min_cosine, tile_vectors)
+    found = compare_visits(members, visits, tile_vectors, compare, "node long, hub long, partners long")
     cores = members.where("core").select("node", "anchor", "copies")
     totals = cores.groupBy("anchor").agg(F.sum("copies").alias("total"))
     within = lookup(cores, totals, ["anchor"], "inner").selectExpr("node", "anchor", "total - copies")
-    return settle(found.union(within))
+    return settle(found.union(within).union(decided))
 
 
-def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Verify a tile's visitors against its residents in one matrix product."""
-    nodes, family, copies, is_visitor = (tile[name].to_numpy() for name in ("node", "family", "copies", "visitor"))
-    _, matrix, norms = next(_matrices(tile["vector"].combine_chunks()))
-    visitors, residents = np.flatnonzero(is_visitor), np.flatnonzero(~is_visitor)
-    linked = matrix[visitors] @ matrix[residents].T / np.outer(norms[visitors], norms[residents]) >= min_cosine
+def _tile_links(tile: pa.Table, visitors: np.ndarray, residents: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Count and span the links between a tile's visitors and its residents."""
+    nodes, family, copies = (tile[name].to_numpy() for name in ("node", "family", "copies"))
     linked &= (family[visitors, None] != family[residents]) | (nodes[visitors, None] < nodes[residents])
     partners = np.zeros(len(nodes), np.int64)
     partners[visitors], partners[residents] = linked @ copies[residents], copies[visitors] @ linked

@@ -71,7 +71,7 @@ def grow_cores(members: DataFrame, tile_weight: int, connect: Callable[[pa.Table
         if (groups := settle(groups)).isEmpty():
             return members.drop("origin")
         crowd = members.drop("keys").join(groups, "origin")
-        found = _with_scouts(crowd, tile_weight, draw).groupBy("origin", "turn").applyInArrow(connect, STARS)
+        found = with_scouts(crowd, tile_weight, draw).groupBy("origin", "turn").applyInArrow(connect, STARS)
         cores = _solid_components(crowd, settle(found.union(core_links(crowd))), tile_weight)
         moved = {"anchor": F.coalesce("component", "anchor"), "core": F.expr("core OR component IS NOT NULL")}
         members = settle(members.join(cores, "node", "left").withColumns(moved).drop("component"))
@@ -83,7 +83,7 @@ def core_links(members: DataFrame) -> DataFrame:
     return members.where("core AND node <> anchor").selectExpr("node", "anchor AS hub")
 
 
-def _with_scouts(crowd: DataFrame, tile_weight: int, draw: int) -> DataFrame:
+def with_scouts(crowd: DataFrame, tile_weight: int, draw: int) -> DataFrame:
     """Each group's fringe as visitors in turns of a tile, and as residents of every turn a tile's worth of scouts."""
     turns, blocks = (F.ceil(F.col(weight) / tile_weight) for weight in ("fringe", "total"))
     visitors = crowd.where("NOT core").withColumn("turn", F.pmod(F.hash("node"), turns))
@@ -110,8 +110,19 @@ def compare_in_tiles(
     A tile holds residents of one family and, marked by ``visitor``, nodes to compare with them, each side up to
     about ``tile_weight``. Nodes of different ``family`` meet at most once; those of one fringe once in each role.
     """
-    members = members.withColumn("family", F.expr(f"{TIERS} * (2 * anchor + int(core)) + tier"))
-    visits = settle(_visits(members, min_shared))
+    members = with_family(members)
+    return compare_visits(members, settle(plan_visits(members, min_shared)), tile_weight, compare, schema)
+
+
+def with_family(members: DataFrame) -> DataFrame:
+    """Number each member's ``family`` by its anchor, whether it is of the core, and its tier."""
+    return members.withColumn("family", F.expr(f"{TIERS} * (2 * anchor + int(core)) + tier"))
+
+
+def compare_visits(
+    members: DataFrame, visits: DataFrame, tile_weight: int, compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``compare_in_tiles`` for a caller that has decided some visits of ``plan_visits`` by other means."""
     grid = visits.groupBy("host").agg(
         F.ceil(F.max("host_weight") / tile_weight).alias("blocks"), F.ceil(F.sum("weight") / tile_weight).alias("turns")
     )
@@ -128,7 +139,7 @@ def compare_in_tiles(
     )
 
 
-def _visits(members: DataFrame, min_shared: int) -> DataFrame:
+def plan_visits(members: DataFrame, min_shared: int) -> DataFrame:
     """Count the keys that each node shares with each family that it may have to visit."""
     weights = members.groupBy("family").agg(F.sum("weight").alias("family_weight"))
     postings = lookup(members.select("node", "keys", "family", "core", "weight"), weights, ["family"], "inner")

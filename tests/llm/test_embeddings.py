@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterbook.llm import embeddings
 from meterbook.llm.embeddings import Filters, ProductCode, near_duplicate_vectors
+from meterbook.llm.families import compare_visits
 from tests.llm.corpus import lowest_reachable, with_clashing_columns
 from tests.support import rows_of
 
@@ -70,3 +72,32 @@ def test_single_precision_vectors_are_compared_in_double_precision(spark):
     linked = 1 / np.hypot(1, steps.astype(np.float64)) >= 0.98
     assert 0 < linked.sum() < len(steps)
     assert [row[1] for row in rows_of(near_duplicate_vectors(narrow))] == [*np.repeat(linked, 2), *[0] * 6]
+
+
+def test_clusters_within_a_group_are_counted_exactly_without_meeting_in_tiles(spark, monkeypatch):
+    pairs_in_tiles = []
+
+    def counting(members, visits, *rest):
+        pairs_in_tiles.append(visits.selectExpr("nvl(sum(host_weight), 0)").first()[0])
+        return compare_visits(members, visits, *rest)
+
+    monkeypatch.setattr(embeddings, "compare_visits", counting)
+    random, size = np.random.default_rng(4), 1200
+    # Six variants of one vector, of which some link and some do not. Each has close copies, and a few rows stray.
+    variants = np.eye(32)[0] + np.eye(32)[1:7] * np.array([0.1, 0.11, 0.12, 0.13, 0.19, 0.2])[:, None]
+    spread = np.where(np.arange(size) < 20, 0.02, 0.0001)[:, None]
+    points = variants[random.integers(0, 6, size)] + spread * random.normal(size=(size, 32))
+    points[-100:] = points[:100]
+    linked = (units(points) @ units(points).T >= 0.98) & ~np.eye(size, dtype=bool)
+    lowest = lowest_reachable(list(range(size)), np.argwhere(np.triu(linked)).tolist())
+    found = near_duplicate_vectors(vectors(spark, [(n, point, 1) for n, point in enumerate(points)]), tile_vectors=100)
+    assert rows_of(found) == [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(size)]
+    assert pairs_in_tiles[0] < 20 * size
+
+
+def test_a_large_cloud_of_loose_copies_equals_brute_force(spark):
+    points = np.array([1.0, 0, 0]) + 0.12 * np.random.default_rng(5).normal(size=(600, 3))
+    linked = (units(points) @ units(points).T >= 0.98) & ~np.eye(600, dtype=bool)
+    lowest = lowest_reachable(list(range(600)), np.argwhere(np.triu(linked)).tolist())
+    found = near_duplicate_vectors(vectors(spark, [(n, point, 1) for n, point in enumerate(points)]), tile_vectors=40)
+    assert rows_of(found) == [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(600)]

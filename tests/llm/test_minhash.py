@@ -46,13 +46,13 @@ def test_private_shingles_rule_out_no_pair_at_the_threshold(spark):
 
 
 def test_texts_that_only_share_boilerplate_are_not_compared(spark, monkeypatch):
-    visits, planned = families._visits, []
+    visits, planned = families.plan_visits, []
 
     def counted_visits(*arguments):
         planned.append(visits(*arguments).count())
         return visits(*arguments)
 
-    monkeypatch.setattr(families, "_visits", counted_visits)
+    monkeypatch.setattr(families, "plan_visits", counted_visits)
     boilerplate = prose(7, 100)
     docs = documents(spark, [f"{prose(100 + number, 25 + number % 60)} {boilerplate}" for number in range(3000)])
     assert near_duplicates(docs).where("kept").count() == 3000 and planned == [0]
