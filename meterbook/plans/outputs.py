@@ -10,9 +10,9 @@ INVOICES = Output("invoices")
 INVOICE_ITEMS = Output("invoice_items")
 
 DAMAGED_LINES = Output("damaged_lines", key=["feed", "line_sha256"])
+_SUM_KEY = ["period_start", "server_id", "cloud_user_id", "vm_id", "vdc_id"]
 HOUR_SUMS, DAY_SUMS = (
-    Output(f"usage_{grain}_sums", ["period_start", "server_id", "cloud_user_id", "vm_id", "vdc_id"], USAGE_PARTITION)
-    for grain in ("hour", "day")
+    Output(f"usage_{grain}_sums", _SUM_KEY, USAGE_PARTITION, unique_writes=True) for grain in ("hour", "day")
 )
 # The note with the latest stored_at that those sums include, in microseconds.
 SUMMED_UNTIL = "usage summed until"

@@ -148,3 +148,12 @@ def test_compaction_keeps_the_rows_and_leaves_the_old_folders_for_housekeeping(s
     compact_store(store, max_writes=1)
     assert content(store, DATED) == {11: 1, 12: 1, 21: 1} and len(store.read(DATED).inputFiles()) == 2
     assert [Path(folder).is_dir() for folder in store.unused_folders(DATED)] == [True] * 3
+
+
+def test_only_dates_that_several_writes_touched_are_shuffled_when_read(store, frame):
+    table = Output("unique", key=["id"], split_by="day", unique_writes=True)
+    store.upsert(table, frame({11: 1, 21: 1, 22: 1, 23: 1}))
+    store.upsert(table, frame({21: 2, 31: 2}), drop=frame({22: 0, 41: 0}))
+    assert content(store, table) == {11: 1, 21: 2, 23: 1, 31: 2} and store.read(table).count() == 4
+    plan = final_plan(store.read(table))
+    assert re.search(r"PartitionFilters: .*NOT .*2024-01-01,2024-01-03,2024-01-04", plan) and "Sort" not in plan
