@@ -5,19 +5,15 @@ a movement. The second follows the movements of all jobs and keeps every client'
 It therefore reads and writes only the clients of a batch, however many there are, and even the heaviest is one row.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
-from decimal import Decimal, localcontext
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from meterbook.functions.money import BALANCE, BASE, CONVERTED, net, total
-from meterbook.functions.periods import WINDOW_MINUTE, utc
-from meterbook.functions.times import utc_date
+from meterbook.functions.money import BALANCE, BASE, CONVERTED, total
+from meterbook.functions.periods import WINDOW_MINUTE, Span, from_epoch, utc
+from meterbook.functions.times import HOUR_SECONDS, MINUTE_SECONDS, utc_date
 from meterbook.operators import credit, prepaid, usage
 from meterbook.operators.keyed import last_per_key
 from meterbook.operators.prepaid import ACCOUNT_WINDOW
@@ -28,17 +24,21 @@ from meterbook.session import concurrently
 from meterbook.sources.feeds import screened
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import Tables
+from meterbook.sources.tables import USAGE_PARTITION, Tables
 from meterbook.streaming.runner import Chain, follow, new_records
 
 BALANCES = Output("live_balances", key=["client_id"])
 # What the streamed records of each window add up to, whoever has charged for them.
 STREAMED_COSTS = Output("streamed_costs", key=ACCOUNT_WINDOW, split_by=LEDGER.split_by)
 STREAMED_CHARGES = Output("streamed_charges", permanent=True)
+# The records whose hour was still open at the end of their batch.
+WAITING_RECORDS = Output("waiting_records", partition_by=[USAGE_PARTITION])
 
 _NEXT_CHARGES = "next streamed charges"
 _MOVEMENT_TYPES = f"client_id BIGINT, booking INT, credit {BASE}, spent {BALANCE}, entries BIGINT"
-_TOTAL_TYPES = f"spent_before {BALANCE}, entries_before BIGINT"
+# The note with the latest stat_time that ``debit_closed_hours`` has seen, less its delay, in milliseconds.
+_WATERMARK = "closed hours watermark"
+_METERED = [*usage.RECORD_KEY, "cloud_user_id", "vdc_id", "stat_time", "metric", "amount"]
 
 
 def debit_credit(
@@ -82,28 +82,35 @@ def debit_closed_hours(
 ) -> Chain:
     """Debit each hour once, as soon as records metered ``delay`` after its end have been seen.
 
-    Spark holds the open hours and their record ids, and forgets them as the watermark passes, so no table of seen
-    records is needed. Records that come after that are left to ``backfill_ledger``. So are those that claim to have
-    been metered after they were stored, since one such record could close every hour up to its own.
+    Only the records of hours that stay open wait in the store, so catching up on a long backlog holds nothing in
+    memory. Records metered before the watermark of earlier batches are left to ``backfill_ledger``. So are those that
+    claim to have been metered after they were stored, since one such record could close every hour up to its own.
     """
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    length = F.timestamp_diff("MILLISECOND", epoch, epoch + F.lit(delay).cast("interval"))
+    if (delay_millis := store.spark.range(1).select(length).first()[0]) is None or delay_millis < 0:
+        raise ValueError(f"The delay must be an interval such as '1 hour', and not negative: {delay!r}")
 
-    def closed_hours(sound: DataFrame) -> DataFrame:
-        timely = sound.where(F.col("stat_time").between(F.lit(utc(since)), F.col("stored_at")))
-        once = timely.withWatermark("stat_time", delay).dropDuplicatesWithinWatermark(usage.RECORD_KEY)
-        hour = F.window("stat_time", "1 hour", startTime=f"{WINDOW_MINUTE} minutes")
-        sums = usage.by_owner(once).groupBy(*usage.OWNER, hour).agg(total(net()).alias("cost"))
-        return sums.selectExpr(*usage.OWNER, "window.start AS window_start", "cost")
+    def timely(sound: DataFrame) -> DataFrame:
+        due = sound.where(F.col("stat_time").between(F.lit(utc(since)), F.col("stored_at")))
+        return due.select(*_METERED, utc_date("stat_time").alias(USAGE_PARTITION))
 
     def apply(batch: DataFrame, store: Store) -> None:
-        if (batch := materialize(batch)).isEmpty():
+        before = store.note(_WATERMARK) or 0
+        batch = batch.where(F.col("stat_time") > F.timestamp_millis(F.lit(before)))
+        if (latest := batch.agg(F.unix_millis(F.max("stat_time"))).first()[0]) is None:
             return
-        current, accounts = _paying_for(tables, batch)
-        held = usage.owners_to_holders(batch, current.cloud_objects).groupBy(*usage.HOLDER, "window_start")
-        costs = materialize(_dated(usage.hours_of_accounts(accounts, held.agg(total("cost").alias("cost")))))
-        _debit(current, store, accounts, store.absent(LEDGER, costs), None)
+        store.set_note(_WATERMARK, watermark := max(before, latest - delay_millis))
+        closing = Span(_first_open_window(before), _first_open_window(watermark))
+        known = batch.unionByName(store.read(WAITING_RECORDS)) if store.has(WAITING_RECORDS) else batch
+        store.append(WAITING_RECORDS, usage.metered_since(batch, closing.end))
+        if closing.start < closing.end:
+            current, accounts = _paying_for(tables, closed := usage.metered_in(known, closing))
+            costs = materialize(_dated(usage.hourly_usage(accounts, closed, current.cloud_objects)))
+            _debit(current, store, accounts, store.absent(LEDGER, costs), None)
 
     _open_balances(tables, store)
-    debiting = follow(screened(records, closed_hours), store, "closed_hours", apply, every)
+    debiting = follow(screened(records, timely), store, WAITING_RECORDS.name, apply, every)
     return _with_balances(debiting, tables, store, suspend, terminate_after_days, every)
 
 
@@ -124,7 +131,7 @@ def keep_balances(
 
     def apply(batch: DataFrame, store: Store) -> None:
         entered = store.note(ENTERED) or 0
-        totals = materialize(batch.where(F.col("booking") > entered))
+        totals = materialize(_with_earlier(onlooker.read(MOVEMENTS, from_write=entered + 1), materialize(batch)))
         latest = last_per_key(totals, ["client_id"], ["booking"])
         spent = F.col("spent_before").cast(CONVERTED) + F.col("spent").cast(CONVERTED)
         store.upsert(BALANCES, credit.balances(latest.select("client_id", spent.alias("spent"), "credit")))
@@ -139,27 +146,33 @@ def keep_balances(
         enter(tables.reloaded(), store, charges, opening, record, terminate_after_days=terminate_after_days)
 
     reader = store.spark.readStream.schema(_MOVEMENT_TYPES).option("recursiveFileLookup", True)
-    return follow(running_totals(reader.parquet(f"{store.root}/{MOVEMENTS.name}")), store, BALANCES.name, apply, every)
+    totals = running_totals(reader.parquet(f"{store.root}/{MOVEMENTS.name}"))
+    return follow(totals, store, MOVEMENTS.name, apply, every, "update")
 
 
 def running_totals(movements: DataFrame) -> DataFrame:
-    """A stream of movements, each with what its client had spent before it, and in how many entries."""
-
-    def carry(_client: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(parts).sort_values("booking")
-        totals = [tuple(state.get) if state.exists else (Decimal(0), 0)]
-        with localcontext(prec=40):
-            for spent, entries in zip(rows["spent"], rows["entries"].tolist()):
-                totals.append((totals[-1][0] + spent, totals[-1][1] + entries))
-        state.update(totals.pop())
-        rows["spent_before"], rows["entries_before"] = zip(*totals)
-        yield rows
-
-    return movements.groupBy("client_id").applyInPandasWithState(
-        carry, f"{_MOVEMENT_TYPES}, {_TOTAL_TYPES}", _TOTAL_TYPES, "append", GroupStateTimeout.NoTimeout
+    """From a stream of movements: what each client has spent, and in how many entries, up to its ``last_booking``."""
+    return movements.groupBy("client_id").agg(
+        F.max("booking").alias("last_booking"),
+        total("spent", BALANCE).alias("spent_in_all"),
+        F.sum("entries").alias("entries_in_all"),
     )
 
 
+def _with_earlier(movements: DataFrame, totals: DataFrame) -> DataFrame:
+    """The latest movements in ``running_totals``, each with what its client had spent before, in how many entries."""
+    from_here = Window.partitionBy("client_id").orderBy(F.desc("booking")).rowsBetween(Window.unboundedPreceding, 0)
+    spent = F.col("spent_in_all").cast(CONVERTED) - F.sum("spent").over(from_here).cast(CONVERTED)
+    entries = F.col("entries_in_all") - F.sum("entries").over(from_here)
+    counted = movements.join(totals, "client_id").where("booking <= last_booking")
+    return counted.select(*movements.columns, spent.alias("spent_before"), entries.alias("entries_before"))
+
+
+def _first_open_window(watermark_millis: int) -> datetime:
+    seconds = watermark_millis // 1000
+    return from_epoch(seconds - (seconds - WINDOW_MINUTE * MINUTE_SECONDS) % HOUR_SECONDS)
+
+
 def _with_balances(
     debiting: StreamingQuery, tables: Tables, store: Store, suspend: bool, days: int | None, every: str | None
 ) -> Chain:

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from meterbook.operators.keyed import sieved
 from meterbook.operators.sums import hour_shares, hour_sums
 from meterbook.sources.dealing import dealt_by_date
 from meterbook.streaming.runner import first_seen, journal
@@ -41,3 +42,11 @@ def test_only_rows_on_dates_of_the_journal_are_looked_up_in_it(spark, store):
     assert rows_of(days.where(~store.on_stored_date(seen))) == [(date(1970, 1, 3),)]
     assert rows_of(first_seen(rows.union(rows), store, seen, "time"), "id") == [(3,), (4,), (5,)]
     assert rows_of(store.read(seen), "id") == [(number,) for number in range(6)]
+
+
+def test_a_sieve_loses_no_wanted_row_even_when_it_is_full(spark):
+    rows = spark.range(10_000)
+    wanted = rows.where("id % 10 = 0")
+    assert sieved(rows, wanted, ["id"]).count() < 1_010 and sieved(rows, wanted.limit(0), ["id"]).isEmpty()
+    for words in (1, 64, 4096):
+        assert sieved(rows.union(rows), wanted, ["id"], words).where("id % 10 = 0").count() == 2_000
