@@ -104,11 +104,18 @@ def ledger_changes(accounts: DataFrame, costs: DataFrame, ledger: DataFrame | No
     costs = costs.where(is_due).select(*details, "cost", F.lit(0).cast(BASE).alias("ledger_cost"))
     if ledger is not None:
         paying = accounts.where("holder_id IS NOT NULL")
-        booked = ledger.selectExpr(*ACCOUNT_WINDOW, "cost AS ledger_cost").join(paying, "link_id").where(is_due)
+        booked = ledger.selectExpr(*ACCOUNT_WINDOW, "cost AS ledger_cost")
+        # Most reread windows are unchanged, so only those that differ get their account's details.
         costs = (
-            costs.unionByName(booked.select(*details, "ledger_cost"), allowMissingColumns=True)
-            .groupBy(details)
+            costs.select(*ACCOUNT_WINDOW, "cost")
+            .unionByName(booked, allowMissingColumns=True)
+            .repartition(*ACCOUNT_WINDOW)
+            .groupBy(ACCOUNT_WINDOW)
             .agg(total("cost").alias("cost"), total("ledger_cost").alias("ledger_cost"))
+            .where("cost <> ledger_cost")
+            .join(paying, "link_id")
+            .where(is_due)
+            .select(*details, "cost", "ledger_cost")
         )
     return _differences(costs)
 

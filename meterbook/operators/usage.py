@@ -2,7 +2,8 @@
 
 Every sum takes the same path. Filters and column pruning reach the scan. One shuffle on the evenly
 spread record key drops redelivered copies. Partial aggregation then shrinks each owner, however heavy,
-before anything is joined, so accounts only ever meet totals.
+before anything is joined, so accounts only ever meet totals. Sums per hour or instant would hardly shrink
+that way. They shed other holders' records at the scan instead, and are taken once, per holder.
 """
 
 from collections.abc import Mapping
@@ -160,6 +161,14 @@ def holder_usage(records: DataFrame, objects: DataFrame, by: Keys, track_latest:
     return owners_to_holders(per_owner, objects).groupBy(*HOLDER, *by).agg(*measures)
 
 
+def timed_holder_usage(records: DataFrame, holders: DataFrame, objects: DataFrame, by: Keys) -> DataFrame:
+    """``holder_usage`` of at least the stored ``holders``, by times so fine that an owner has few records in each."""
+    values = {**by, "cost": net()}
+    distinct = once(sieved_for_holders(records, holders, objects).withColumns(values), "is_single", "owner_id", *values)
+    held = owners_to_holders(distinct, objects).groupBy(*HOLDER, *by)
+    return held.agg(F.count("*").alias("records"), F.sum("cost").cast(BASE).alias("cost"))
+
+
 def account_usage(
     accounts: DataFrame,
     records: DataFrame,
@@ -183,8 +192,8 @@ def hourly_usage(
     accounts: DataFrame, records: DataFrame, objects: DataFrame, max_sharing: int = FAN_OUT_TILE
 ) -> DataFrame:
     """``account_usage`` per ``window_start``, for accounts that are a stored table and have their holder."""
-    records = sieved_for_holders(records, accounts, objects)
-    return hours_of_accounts(accounts, holder_usage(records, objects, {"window_start": window_start()}), max_sharing)
+    hours = timed_holder_usage(records, accounts, objects, {"window_start": window_start()})
+    return hours_of_accounts(accounts, hours, max_sharing)
 
 
 def hours_of_accounts(accounts: DataFrame, hours: DataFrame, max_sharing: int = FAN_OUT_TILE) -> DataFrame:

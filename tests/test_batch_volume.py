@@ -1,4 +1,4 @@
-"""How often a stream's batch moves its rows. All records are made up for the test."""
+"""How often a batch of usage is moved. All records are made up for the test."""
 
 import re
 from datetime import date
@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from meterbook.operators.keyed import sieved
 from meterbook.operators.sums import hour_shares, hour_sums
+from meterbook.operators.usage import hourly_usage
+from meterbook.plans.prepaid import prepaid_accounts
 from meterbook.sources.dealing import dealt_by_date
+from meterbook.sources.scratch import materialize
 from meterbook.streaming.runner import first_seen, journal
+from tests.books import MULTI
 from tests.support import final_plan, moment, rows_of
 
 
@@ -50,3 +54,18 @@ def test_a_sieve_loses_no_wanted_row_even_when_it_is_full(spark):
     assert sieved(rows, wanted, ["id"]).count() < 1_010 and sieved(rows, wanted.limit(0), ["id"]).isEmpty()
     for words in (1, 64, 4096):
         assert sieved(rows.union(rows), wanted, ["id"], words).where("id % 10 = 0").count() == 2_000
+
+
+def test_hourly_usage_is_summed_once_from_the_sieved_records(books):
+    books.account(1, "prepaid")
+    books.account(2, "prepaid", product_id=MULTI)
+    books.account(3, "postpaid")
+    books.organization(7, users=[2], pools=[1, 8])
+    for owner, number, amount in (("cloud_user_id", 1, 1), ("vdc_id", 1, 2), ("vdc_id", 8, 4), ("cloud_user_id", 3, 8)):
+        books.record(moment("01-02 03:30"), amount, **{owner: number})
+        books.again("usage_records")
+    tables = books.tables()
+    hours = hourly_usage(materialize(prepaid_accounts(tables)), tables.usage_records, tables.cloud_objects)
+    assert rows_of(hours, "link_id", "records", "cost") == [(1, 1, 1), (2, 2, 6)]
+    plan = final_plan(hours)
+    assert "sieve_bits" in plan and not re.search(r"Keys \[4\]: \[owner_id", plan)
