@@ -14,10 +14,10 @@ from meterbook.session import concurrently
 from meterbook.sources.feeds import screened
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
-from meterbook.sources.tables import Tables
-from meterbook.streaming.runner import follow, new_records
+from meterbook.sources.tables import Tables, free_of_copies
+from meterbook.streaming.runner import follow, journal, new_records, unseen_deliveries
 
-HOURLY_COSTS = Output("hourly_costs", key=["link_id", "window_start"], split_by="window_date")
+HOURLY_COSTS = Output("hourly_costs", key=["link_id", "window_start"], split_by="window_date", unique_writes=True)
 UNCOUNTED_RECORDS = Output("uncounted_records")
 ACCRUALS = Output("accruals", key=["link_id", "billing_month"], split_by="billing_month")
 VM_SESSIONS = Output("vm_sessions", key=["server_id", "vm_id", "session_end"], split_by="end_date")
@@ -40,15 +40,16 @@ def meter_hourly_costs(records: DataFrame, tables: Tables, store: Store, every:
     sums = [F.sum("records").alias("records"), total("cost").alias("cost")]
 
     def apply(batch: DataFrame, store: Store) -> None:
-        new = new_records(batch, store, HOURLY_COSTS.name).withColumn("reason", reason)
+        new = unseen_deliveries(batch, store, journal(HOURLY_COSTS.name, RECORD_KEY), "stored_at")
+        uncounted = free_of_copies(new.where(reason.isNotNull()).distinct()).withColumn("reason", reason)
         current = tables_paying_for(tables.reloaded(), new)
         accounts = materialize(with_holder(billable_accounts(current, "prepaid"), current.cloud_objects))
-        costs = hourly_usage(accounts, new.where("reason IS NULL"), current.cloud_objects)
+        costs = hourly_usage(accounts, new.where(reason.isNull()), current.cloud_objects)
         costs = costs.select(*HOURLY_COSTS.key, utc_date("window_start").alias("window_date"), "records", "cost")
         concurrently(
             store.spark,
             lambda: store.accumulate(HOURLY_COSTS, costs, sums),
-            lambda: store.append(UNCOUNTED_RECORDS, new.where("reason IS NOT NULL")),
+            lambda: store.append(UNCOUNTED_RECORDS, uncounted),
         )
 
     return follow(records, store, HOURLY_COSTS.name, apply, every)

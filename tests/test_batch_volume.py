@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from meterbook.operators.usage import hourly_usage
 from meterbook.plans.prepaid import prepaid_accounts
 from meterbook.sources.dealing import dealt_by_date
 from meterbook.sources.scratch import materialize
+from meterbook.streaming.metering import UNCOUNTED_RECORDS, hourly_ledger, meter_hourly_costs
 from meterbook.streaming.runner import first_seen, journal
 from tests.books import MULTI
 from tests.support import final_plan, moment, rows_of
@@ -69,3 +71,16 @@ def test_hourly_usage_is_summed_once_from_the_sieved_records(books):
     assert rows_of(hours, "link_id", "records", "cost") == [(1, 1, 1), (2, 2, 6)]
     plan = final_plan(hours)
     assert "sieve_bits" in plan and not re.search(r"Keys \[4\]: \[owner_id", plan)
+
+
+def test_hourly_metering_drops_copies_without_writing_out_its_batch(books, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    books.account(1, "prepaid")
+    for amount, stored_at in ((1, "01-02 03:40"), (2, "01-03")):
+        books.record(moment("01-02 03:30"), amount, cloud_user_id=1, stored_at=moment(stored_at))
+        books.again("usage_records")
+    tables = books.tables()
+    with mock.patch("meterbook.streaming.runner.materialize", wraps=materialize) as written:
+        meter_hourly_costs(tables.stream("usage_records"), tables, store).awaitTermination()
+    assert not written.called and rows_of(hourly_ledger(store), "records", "cost") == [(1, 1)]
+    assert rows_of(store.read(UNCOUNTED_RECORDS), "amount", "reason") == [(2, "late")]
