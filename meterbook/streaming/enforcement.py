@@ -19,7 +19,7 @@ from meterbook.operators import credit, receivables, usage
 from meterbook.operators.accounts import BILLING_ORDER
 from meterbook.operators.decisions import as_decisions
 from meterbook.operators.events import of_kind
-from meterbook.operators.keyed import first_per_key, lookup, only
+from meterbook.operators.keyed import first_per_key, lookup, narrowed_to, only
 from meterbook.operators.ordered import running
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS
 from meterbook.operators.ranges import covering_span
@@ -31,7 +31,7 @@ from meterbook.sources.feeds import screened
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
-from meterbook.streaming.runner import follow, new_records
+from meterbook.streaming.runner import follow, journal, unseen_deliveries
 
 CHARGES = Output("enforced_charges", key=["link_id", "time"], split_by="day")
 SPENDING = Output("enforced_spending", key=["client_id"])
@@ -92,9 +92,13 @@ def enforced_services(store: Store) -> DataFrame:
 
 
 def _taken_back(stored: DataFrame, new: DataFrame, owner: str) -> DataFrame:
-    """The stored rows of the new ones' owners, from the earliest new time on."""
+    """The stored rows of the new ones' owners, from the earliest new time on.
+
+    In time order there are none. The optimizer is then told so, and drops the joins with them.
+    """
     start = covering_span(new, "time", "time").start
-    return only(stored.where((F.col("day") >= start.date()) & (F.col("time") >= F.lit(start))), new, [owner])
+    later = stored.where((F.col("day") >= start.date()) & (F.col("time") >= F.lit(start)))
+    return later.limit(0) if later.isEmpty() else materialize(only(later, new, [owner]))
 
 
 def _revised(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -108,18 +112,21 @@ def _netted(changes: DataFrame) -> DataFrame:
 
 def _charge(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
     """Book the batch's records, and return how that revises the suspensions."""
-    records = new_records(batch, store, STANDING.name)
+    records = unseen_deliveries(batch, store, journal(STANDING.name, usage.RECORD_KEY), "stored_at")
     tables = usage.tables_paying_for(tables, records)
-    accounts = prepaid_accounts(tables).where("rate IS NOT NULL")
-    costs = usage.account_usage(accounts, records, tables.cloud_objects, {"time": F.col("stored_at")})
+    accounts = materialize(prepaid_accounts(tables).where("rate IS NOT NULL"))
+    used = usage.timed_holder_usage(records, accounts, tables.cloud_objects, {"time": F.col("stored_at")})
+    costs = accounts.join(used, usage.HOLDER)
     new = materialize(costs.select(*ACCOUNT_COLUMNS, "time", converted(-F.col("cost")).alias("amount")))
     redone = _taken_back(store.read(CHARGES, f"{_CHARGE_TYPES}, balance {BALANCE}, day DATE"), new, "client_id")
 
     spending = only(store.read(SPENDING, if_missing=f"client_id BIGINT, spent {BALANCE}"), new, ["client_id"])
     summed = [total("spent", BALANCE).alias("spent")]
     earlier = spending.union(redone.select("client_id", "amount")).groupBy("client_id").agg(*summed)
-    merged = new.union(redone.select(new.columns)).groupBy(*ACCOUNT_COLUMNS, "time")
-    merged = merged.agg(total("amount", CONVERTED).alias("amount"))
+    merged = new
+    if not redone.isEmpty():
+        both = new.union(redone.select(new.columns)).groupBy(*ACCOUNT_COLUMNS, "time")
+        merged = materialize(both.agg(total("amount", CONVERTED).alias("amount")))
     walked = running(merged, ["client_id"], ["time", *BILLING_ORDER], {"so_far": (F.sum, F.col("amount"))})
     walked = credit.with_credit(lookup(walked, earlier, ["client_id"]), tables.billing_clients)
     balance = credit.balance_after(F.col("so_far"))
@@ -156,9 +163,11 @@ def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
         F.count_if("reinstates").alias("undone_reinstatements"),
         F.count("*").alias("undone_actions"),
     )
-    starts = (
-        only(tables.services, revised, ["service_id"])
-        .join(only(old, revised, ["service_id"]), "service_id", "left")
+    concerned = materialize(revised.groupBy("service_id").agg(F.max("time").alias("revised_at")))
+    starts = materialize(
+        narrowed_to(tables.services, concerned, ["service_id"])
+        .join(concerned, "service_id")
+        .join(narrowed_to(old, concerned, ["service_id"]), "service_id", "left")
         .join(undone, "service_id", "left")
         .selectExpr(
             "service_id",
@@ -168,9 +177,12 @@ def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
             "nvl(actions, 0) - nvl(undone_actions, 0) AS actions",
             # What the due date goes back to if a late refund undoes all suspensions.
             "coalesce(exported_due, if(state.suspended_at IS NULL, next_due_date, '')) AS exported_due",
+            "revised_at",
         )
     )
-    due = _netted(redone.selectExpr(*_ACTION, "1 AS change").union(revised))
+    due = revised
+    if not redone.isEmpty():
+        due = materialize(_netted(redone.selectExpr(*_ACTION, "1 AS change").union(revised)))
     followed = materialize(_followed(due.drop("change"), starts.select("service_id", "start")))
     ends = followed.groupBy("service_id").agg(
         F.max_by("after", F.struct(*ACTIONS.key)).alias("after"),
@@ -178,7 +190,6 @@ def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
         F.count("*").alias("new_actions"),
         F.max("time").alias("acted_at"),
     )
-    starts = starts.join(revised.groupBy("service_id").agg(F.max("time").alias("revised_at")), "service_id")
     standing = materialize(
         starts.join(ends, "service_id", "left").selectExpr(
             "service_id",

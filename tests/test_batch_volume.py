@@ -12,6 +12,7 @@ from meterbook.operators.usage import hourly_usage
 from meterbook.plans.prepaid import prepaid_accounts
 from meterbook.sources.dealing import dealt_by_date
 from meterbook.sources.scratch import materialize
+from meterbook.streaming.enforcement import _taken_back
 from meterbook.streaming.metering import UNCOUNTED_RECORDS, hourly_ledger, meter_hourly_costs
 from meterbook.streaming.runner import first_seen, journal
 from tests.books import MULTI
@@ -84,3 +85,11 @@ def test_hourly_metering_drops_copies_without_writing_out_its_batch(books, store
         meter_hourly_costs(tables.stream("usage_records"), tables, store).awaitTermination()
     assert not written.called and rows_of(hourly_ledger(store), "records", "cost") == [(1, 1)]
     assert rows_of(store.read(UNCOUNTED_RECORDS), "amount", "reason") == [(2, "late")]
+
+
+def test_history_is_taken_back_once_and_not_at_all_for_a_batch_in_time_order(spark):
+    rows = spark.range(6).selectExpr("id", "id % 2 AS client_id", "timestamp_seconds(id) AS time")
+    rows = materialize(rows.withColumn("day", F.lit(date(1970, 1, 1))))
+    for new, expected in (("id >= 4", []), ("id = 1", [(1,), (3,)])):
+        redone = _taken_back(rows.where("id < 4"), rows.where(new), "client_id")
+        assert rows_of(redone, "id") == expected and not set(redone.inputFiles()) & set(rows.inputFiles())
