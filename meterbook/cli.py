@@ -256,7 +256,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         "--follow-store", action="store_true", help="read the store's version of an input table where it has one"
     )
     for name, parameter in inspect.signature(job).parameters.items():
-        if name in ("tables", "store", *STREAMED_TABLES):
+        if name in ("tables", "store", "accounts", *STREAMED_TABLES):
             continue
         convert, meaning = OPTIONS[name]
         kind = {"type": convert} if convert else {"action": argparse.BooleanOptionalAction}

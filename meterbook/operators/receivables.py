@@ -56,9 +56,15 @@ def tag_items(items: DataFrame, events: DataFrame) -> DataFrame:
 
 def tables_for_invoices(tables: Tables, announced: DataFrame) -> Tables:
     """The tables, narrowed to what the ``payment_outcomes`` of some invoices depend on if those are few."""
-    named = narrowed_to(cloud_items(tables.invoice_items), announced, ["invoice_id"])
+
+    def stored_part(items: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+        """Items are read repeatedly, so they are narrowed once. A table that stays whole is not copied."""
+        narrowed = narrowed_to(items, wanted, [key])
+        return items if narrowed is items else materialize(narrowed)
+
+    named = stored_part(cloud_items(tables.invoice_items), announced, "invoice_id")
     services = materialize(narrowed_to(tables.services, named, ["service_id"]))
-    items = narrowed_to(tables.invoice_items, services, ["service_id"])
+    items = stored_part(tables.invoice_items, services, "service_id")
     return tables.replace(
         services=services,
         invoice_items=items,

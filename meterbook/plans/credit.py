@@ -111,8 +111,10 @@ def enter(
 
     def write_holds() -> DataFrame:
         stored = store.read(HOLDS, if_missing=credit.HOLD_TYPES)
-        still_open = (only(stored, turning, ["client_id"]) if store.has(HOLDS) else stored).where("lifting_no IS NULL")
-        holds = store.upsert(HOLDS, credit.changed_holds(exhausted, turning, still_open))
+        # Without top-ups nothing closes a hold, and the suspensions name every client, so the entries are not reread.
+        concerned, closing = (turning, turning) if has_top_ups else (exhausted, turning.limit(0))
+        stored = only(stored, concerned, ["client_id"]) if store.has(HOLDS) else stored
+        holds = store.upsert(HOLDS, credit.changed_holds(exhausted, closing, stored.where("lifting_no IS NULL")))
         opened = holds.join(exhausted, HOLDS.key, "left_semi").selectExpr("service_id", "'suspend'", "suspended_at")
         closed = holds.selectExpr("service_id", "'unsuspend' AS action", "reinstated_at AS acted_at").dropna()
         store.append(ACTIONS, closed.union(opened))

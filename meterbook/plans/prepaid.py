@@ -46,6 +46,7 @@ def meter_prepaid(
     client_id: int | None = None,
     terminate_after_days: int | None = None,
     use_link_checkpoints: bool = True,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Charge prepaid accounts for the hours that have closed since their checkpoints.
 
@@ -54,7 +55,8 @@ def meter_prepaid(
 
     ``since`` (UTC) rereads from that hour instead. ``terminate_after_days`` turns automatic termination on:
     a suspended service falls due so many days later. ``use_link_checkpoints=False`` disregards the
-    ``last_check`` of the link table and resumes from the store alone.
+    ``last_check`` of the link table and resumes from the store alone. ``accounts`` are the ``prepaid_accounts``,
+    if the caller has them already.
     """
     run_at = utc(run_at)
 
@@ -64,7 +66,7 @@ def meter_prepaid(
         visible = tables.usage_records.where(F.lit(is_repeat) | (F.col("stored_at") <= F.lit(run_at)))
         return prepaid.metered_costs(due, visible, tables.cloud_objects, span, typical)
 
-    accounts = prepaid_accounts(tables, client_id)
+    accounts = _accounts_of(tables, client_id, accounts)
     if not use_link_checkpoints:
         accounts = accounts.withColumn("last_check", F.lit(None).cast("timestamp"))
     with store.transaction():
@@ -98,31 +100,42 @@ def meter_fetched_hours(
 
 
 def backfill_ledger(
-    tables: Tables, store: Store, run_at: datetime, since: datetime, till: datetime, client_id: int | None = None
+    tables: Tables,
+    store: Store,
+    run_at: datetime,
+    since: datetime,
+    till: datetime,
+    client_id: int | None = None,
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
     """Correct ledger and credit for usage that arrived too late. Returns one credit entry per correction.
 
     Recomputes, from all records, the windows that start in the clock hours from ``since`` up to ``till``
     (UTC). An hour that is not in the ledger counts as never charged. Checkpoints stay where they are. A correction
-    that leaves no credit suspends its service like any other charge.
+    that leaves no credit suspends its service like any other charge. ``accounts`` are as in ``meter_prepaid``.
     """
     span = Span(at_minute(since, WINDOW_MINUTE), min(at_minute(till, WINDOW_MINUTE), closed_until(run_at)))
     with store.transaction():
-        accounts, changes = reread_windows(tables, store, span, run_at, client_id)
+        accounts, changes = reread_windows(tables, store, span, run_at, client_id, accounts)
         _charge(tables, store, accounts, changes, "backfill", utc(run_at))
     return _last_entries(store).withColumn("change_kind", prepaid.change_kind())
 
 
 def reread_windows(
-    tables: Tables, store: Store, span: Span, run_at: datetime, client_id: int | None = None
+    tables: Tables,
+    store: Store,
+    span: Span,
+    run_at: datetime,
+    client_id: int | None = None,
+    accounts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The rated accounts, and the ``ledger_changes`` that all their records in the span call for, both stored.
 
     Call it in the transaction that books those changes.
     """
     store.set_note(_REREAD_AT, max(utc(run_at).isoformat(), store.note(_REREAD_AT) or ""))
-    accounts = prepaid_accounts(tables, client_id).where("rate IS NOT NULL").withColumn("read_until", F.lit(span.end))
-    accounts = materialize(_resumed(accounts, store, F.lit(span.start)))
+    rated = _accounts_of(tables, client_id, accounts).where("rate IS NOT NULL")
+    accounts = materialize(_resumed(rated.withColumn("read_until", F.lit(span.end)), store, F.lit(span.start)))
     costs = prepaid.metered_costs(accounts, tables.usage_records, tables.cloud_objects, span, span.start)
     return accounts, materialize(prepaid.ledger_changes(accounts, costs, ledger_in(store, span)))
 
@@ -151,6 +164,10 @@ def suspended_by(store: Store, run_at: datetime) -> DataFrame:
     return store.read(SUSPENSIONS).where(F.col("suspended_at") == F.lit(utc(run_at)))
 
 
+def _accounts_of(tables: Tables, client_id: int | None, given: DataFrame | None) -> DataFrame:
+    return prepaid_accounts(tables, client_id) if given is None else given.where(of_client(client_id))
+
+
 def _fetched_accounts(tables: Tables, run_at: datetime, checkpoints: DataFrame | None = None) -> DataFrame:
     accounts = billable_accounts(tables, "prepaid").where("is_single").select("link_id", *FETCH_KEY, "last_check")
     if checkpoints is not None:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, utc
 from meterbook.operators.credit import charge_entries, top_up_entries
 from meterbook.plans.credit import HOLDS, book, credit_statement, write_ledger
-from meterbook.plans.prepaid import backfill_ledger, meter_prepaid, reread_windows
+from meterbook.plans.prepaid import backfill_ledger, meter_prepaid, prepaid_accounts, reread_windows
 from meterbook.session import concurrently
+from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
 
@@ -62,10 +63,17 @@ def catch_up_credit(
     Each step is a run of its own that starts from the store alone, so any of them can be repeated. Top-ups that were
     paid after the backfill are credited last. Returns the ``credit_statement``.
     """
+    # No run changes who pays for what. Once accounts have their holders, only the pools are needed of the inventory.
+    accounts, pools = concurrently(
+        store.spark,
+        lambda: materialize(prepaid_accounts(tables)),
+        lambda: materialize(tables.cloud_objects.where("kind = 'vdc'")),
+    )
+    with_pools = tables.replace(cloud_objects=pools)
     for metered_at in sorted(map(utc, metering_times)):
         credit_top_ups(tables, store, top_ups, metered_at)
-        meter_prepaid(tables, store, metered_at, use_link_checkpoints=False)
+        meter_prepaid(with_pools, store, metered_at, use_link_checkpoints=False, accounts=accounts)
     credit_top_ups(tables, store, top_ups, run_at)
-    backfill_ledger(tables, store, run_at, span.start, span.end)
+    backfill_ledger(with_pools, store, run_at, span.start, span.end, accounts=accounts)
     credit_top_ups(tables, store, top_ups)
     return credit_statement(store)

@@ -27,7 +27,7 @@ from meterbook.plans.outputs import SERVICES
 from meterbook.plans.prepaid import prepaid_accounts
 from meterbook.plans.statuses import record_few_decisions
 from meterbook.session import concurrently
-from meterbook.sources.feeds import screened
+from meterbook.sources.feeds import DAMAGE, screened
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
 from meterbook.sources.tables import Tables
@@ -65,9 +65,12 @@ def enforce_services(
     service falls due ``terminate_after_days`` after its latest suspension.
     """
     falls_due = F.when(F.lit(auto_terminate), F.date_add(utc_date("state.suspended_at"), terminate_after_days))
+    # The batch of a text feed is written down when its damaged lines are set aside.
+    is_stored = DAMAGE in (*records.columns, *events.columns)
 
     def apply(batch: DataFrame, store: Store) -> None:
-        current = tables.reloaded()
+        # Spark hands a batch over as whole rows of both streams, and reads them from the sources anew for every use.
+        current, batch = tables.reloaded(), batch if is_stored else materialize(batch)
         suspensions, releases = concurrently(
             store.spark,
             lambda: _charge(current, store, batch.where("record_id IS NOT NULL").drop("invoice_id", "event_time")),
@@ -110,18 +113,26 @@ def _netted(changes: DataFrame) -> DataFrame:
     return changes.groupBy(_ACTION).agg(F.sum("change").alias("change")).where("change <> 0")
 
 
+def _unrevised(store: Store) -> DataFrame:
+    return store.spark.createDataFrame([], f"{_ACTION_TYPES}, change BIGINT").limit(0)
+
+
 def _charge(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
     """Book the batch's records, and return how that revises the suspensions."""
+    if batch.isEmpty():
+        return _unrevised(store)
     records = unseen_deliveries(batch, store, journal(STANDING.name, usage.RECORD_KEY), "stored_at")
     tables = usage.tables_paying_for(tables, records)
     accounts = materialize(prepaid_accounts(tables).where("rate IS NOT NULL"))
     used = usage.timed_holder_usage(records, accounts, tables.cloud_objects, {"time": F.col("stored_at")})
     costs = accounts.join(used, usage.HOLDER)
     new = materialize(costs.select(*ACCOUNT_COLUMNS, "time", converted(-F.col("cost")).alias("amount")))
-    redone = _taken_back(store.read(CHARGES, f"{_CHARGE_TYPES}, balance {BALANCE}, day DATE"), new, "client_id")
-
-    spending = only(store.read(SPENDING, if_missing=f"client_id BIGINT, spent {BALANCE}"), new, ["client_id"])
     summed = [total("spent", BALANCE).alias("spent")]
+    by_client = new.withColumn("spent", -F.col("amount")).groupBy("client_id")
+    clients = materialize(by_client.agg(*summed, F.min("time").alias("time")))
+    redone = _taken_back(store.read(CHARGES, f"{_CHARGE_TYPES}, balance {BALANCE}, day DATE"), clients, "client_id")
+
+    spending = only(store.read(SPENDING, if_missing=f"client_id BIGINT, spent {BALANCE}"), clients, ["client_id"])
     earlier = spending.union(redone.select("client_id", "amount")).groupBy("client_id").agg(*summed)
     merged = new
     if not redone.isEmpty():
@@ -130,9 +141,12 @@ def _charge(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
     walked = running(merged, ["client_id"], ["time", *BILLING_ORDER], {"so_far": (F.sum, F.col("amount"))})
     walked = credit.with_credit(lookup(walked, earlier, ["client_id"]), tables.billing_clients)
     balance = credit.balance_after(F.col("so_far"))
-    charges = materialize(walked.select(*merged.columns, balance.alias("balance"), utc_date("time").alias("day")))
-    added = new.selectExpr("client_id", "-amount AS spent").groupBy("client_id").agg(*summed)
-    concurrently(store.spark, lambda: store.upsert(CHARGES, charges), lambda: store.accumulate(SPENDING, added, summed))
+    booked = walked.select(*merged.columns, balance.alias("balance"), utc_date("time").alias("day"))
+    charges, _ = concurrently(
+        store.spark,
+        lambda: store.upsert(CHARGES, booked),
+        lambda: store.accumulate(SPENDING, clients.drop("time"), summed),
+    )
 
     def suspensions(rows: DataFrame) -> DataFrame:
         exhausting = rows.where("amount <> 0 AND balance <= 0")
@@ -143,27 +157,29 @@ def _charge(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
 
 def _release(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
     """Note the batch's payments, and return the releases that are new or have moved to an earlier time."""
+    if batch.isEmpty():
+        return _unrevised(store)
     paid = materialize(batch.groupBy("invoice_id").agg(F.min("event_time").alias("time")))
     outcomes = receivables.payment_outcomes(receivables.tables_for_invoices(tables, paid), paid)
     new = outcomes.where("settled_up_to IS NOT NULL").join(paid, "invoice_id")
     new = new.selectExpr("service_id", "time", "false AS is_suspension", "invoice_id AS cause_id")
     known = only(store.read(RELEASES, _ACTION_TYPES), paid.selectExpr("invoice_id AS cause_id"), ["cause_id"])
-    earliest = materialize(first_per_key(new.unionByName(known), ["cause_id"], ["time"]))
-    store.upsert(RELEASES, earliest)
+    earliest = store.upsert(RELEASES, first_per_key(new.unionByName(known), ["cause_id"], ["time"]))
     return _revised(known, earliest)
 
 
 def _replay(tables: Tables, store: Store, revised: DataFrame) -> DataFrame:
     """Apply the revised services' actions anew from the earliest revision on. Returns those whose state changed."""
     stored = store.read(ACTIONS, f"{_ACTION_TYPES}, before {_STATE}, reinstates BOOLEAN, day DATE")
-    redone = _taken_back(stored, revised, "service_id")
+    bounds = F.min("time").alias("time"), F.max("time").alias("revised_at")
+    concerned = materialize(revised.groupBy("service_id").agg(*bounds))
+    redone = _taken_back(stored, concerned, "service_id")
     old = store.read(STANDING, _STANDING_TYPES)
     undone = redone.groupBy("service_id").agg(
         F.min_by("before", F.struct(*ACTIONS.key)).alias("before"),
         F.count_if("reinstates").alias("undone_reinstatements"),
         F.count("*").alias("undone_actions"),
     )
-    concerned = materialize(revised.groupBy("service_id").agg(F.max("time").alias("revised_at")))
     starts = materialize(
         narrowed_to(tables.services, concerned, ["service_id"])
         .join(concerned, "service_id")
