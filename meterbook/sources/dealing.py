stream_usage_summaries: scan each batch fewer times

Symptom: After parsing, each batch was read in full up to seven times, mostly to count it or to pick out a few rows.
Evidence: On 0.49 M records the job read 6,737,596 rows in 92 scans. The key journal and the hour sums each counted the batch by date, and possible repeats and late records were picked out by separate scans.
Fix: One scan counts both dates for both shuffles, and one scan sets possible repeats, late records and timeless records apart together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2446 -> 1355 s, shuffle 5.22 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 7.09 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10631 -> 6518 s, shuffle 31.48 -> 31.48 GB, spill 0.00 -> 0.00 GB, read 50.69 -> 42.94 GB, longest task 79 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1468 -> 1414 s, shuffle 5.91 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 8.85 -> 7.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,5 +1,6 @@
 """One shuffle that serves both for merging rows by key and for writing them by date."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,17 +10,41 @@ from pyspark.sql import functions as F
 # The column that tells which task a row was dealt to. The store writes rows that have it where they are.
 TASK = "dealt_to_task"
 MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 250_000
+NO_DATE = 2**32
 
 
-def dealt_by_date(rows: DataFrame, date: str, key: Sequence[str], max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def day_number(date: str) -> str:
+    """SQL for the number that rows of a date are counted under."""
+    return f"nvl(bigint(unix_date({date})), {NO_DATE})"
+
+
+def rows_per_date(rows: DataFrame, *dates: str) -> list[Counter[int]]:
+    """For each of several date columns, how many rows have each ``day_number``. One scan counts for all of them."""
+    days = rows.selectExpr(f"posexplode(array({', '.join(map(day_number, dates))})) AS (which, day)")
+    counts = [Counter() for _ in dates]
+    for which, day, count in days.groupBy("which", "day").count().collect():
+        counts[which][day] = count
+    return counts
+
+
+def dealt_by_date(
+    rows: DataFrame,
+    date: str,
+    key: Sequence[str],
+    max_task_rows: int = MAX_TASK_ROWS,
+    counts: Counter[int] | None = None,
+) -> DataFrame:
     """Shuffle rows so that a task has few dates, a large date many tasks, and a key's rows of one date a single task.
 
     The rows are counted first, so they should be cheap to read. More rows then make more tasks, not larger ones.
     Grouping by ``TASK`` and further columns takes no other shuffle, and builds no hash table ahead of this one,
     which for nearly unique keys would only spill.
+
+    ``counts`` save the counting. They are the ``rows_per_date`` of these rows, or of rows that include them.
     """
-    day = f"nvl(bigint(unix_date({date})), {2**32})"
-    counts = dict(sorted(rows.groupBy(F.expr(day)).count().collect())) or {0: 1}
+    day = day_number(date)
+    counted = rows.groupBy(F.expr(day)).count().collect() if counts is None else counts.items()
+    counts = dict(sorted(counted)) or {0: 1}
     *starts, total = accumulate(counts.values(), initial=0)
     size = min(max(total // rows.sparkSession.sparkContext.defaultParallelism + 1, MIN_TASK_ROWS), max_task_rows)
     places = ", ".join(f"{day}L, array({start}L, {count}L)" for (day, count), start in zip(counts.items(), starts))
