@@ -11,6 +11,7 @@ from meterbook.operators import prepaid
 from meterbook.operators.accounts import billable_accounts, of_client, with_client
 from meterbook.operators.credit import charge_entries
 from meterbook.operators.prepaid import ACCOUNT_COLUMNS, ACCOUNT_WINDOW, FETCH_KEY
+from meterbook.operators.ranges import covering_span
 from meterbook.operators.usage import with_holder
 from meterbook.plans.credit import CREDIT_ENTRIES, SUSPENSIONS, book, ledger_in, write_ledger
 from meterbook.session import concurrently
@@ -140,6 +141,13 @@ def reread_windows(
     return accounts, materialize(prepaid.ledger_changes(accounts, costs, ledger_in(store, span)))
 
 
+def windows_to_meter(accounts: DataFrame, store: Store, first_run: datetime, last_run: datetime) -> Span:
+    """The span that holds all that runs between two times read for the accounts, resuming from the store alone."""
+    unchecked = accounts.withColumn("last_check", F.lit(None).cast("timestamp"))
+    resumed = _resumed(unchecked, store, prepaid.first_window(first_run))
+    return Span(covering_span(resumed, "first_window", "first_window").start, closed_until(last_run))
+
+
 def advance_fetch_checkpoints(tables: Tables, store: Store, run_at: datetime) -> DataFrame:
     """Move each single prepaid account's fetch checkpoint to the end of its unbroken run of answers.
 

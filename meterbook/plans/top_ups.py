@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, utc
+from meterbook.functions.periods import WINDOW_MINUTE, Span, at_minute, closed_until, utc
 from meterbook.operators.credit import charge_entries, top_up_entries
+from meterbook.operators.gathered import gathered_usage
 from meterbook.plans.credit import HOLDS, book, credit_statement, write_ledger
-from meterbook.plans.prepaid import backfill_ledger, meter_prepaid, prepaid_accounts, reread_windows
+from meterbook.plans.prepaid import backfill_ledger, meter_prepaid, prepaid_accounts, reread_windows, windows_to_meter
 from meterbook.session import concurrently
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -69,11 +70,27 @@ def catch_up_credit(
         lambda: materialize(prepaid_accounts(tables)),
         lambda: materialize(tables.cloud_objects.where("kind = 'vdc'")),
     )
-    with_pools = tables.replace(cloud_objects=pools)
-    for metered_at in sorted(map(utc, metering_times)):
+    metering_times = sorted(map(utc, metering_times))
+    shared = _with_shared_usage(tables.replace(cloud_objects=pools), store, accounts, metering_times, run_at, span)
+    for metered_at in metering_times:
         credit_top_ups(tables, store, top_ups, metered_at)
-        meter_prepaid(with_pools, store, metered_at, use_link_checkpoints=False, accounts=accounts)
+        meter_prepaid(shared, store, metered_at, use_link_checkpoints=False, accounts=accounts)
     credit_top_ups(tables, store, top_ups, run_at)
-    backfill_ledger(with_pools, store, run_at, span.start, span.end, accounts=accounts)
+    backfill_ledger(shared, store, run_at, span.start, span.end, accounts=accounts)
     credit_top_ups(tables, store, top_ups)
     return credit_statement(store)
+
+
+def _with_shared_usage(
+    tables: Tables, store: Store, accounts: DataFrame, metering_times: Sequence[datetime], run_at: datetime, span: Span
+) -> Tables:
+    """The tables with the accounts' ``gathered_usage``, if metering and the backfill have windows in common."""
+    if not metering_times:
+        return tables
+    rated = accounts.where("rate IS NOT NULL")
+    metered = windows_to_meter(rated, store, metering_times[0], metering_times[-1])
+    start, end = at_minute(span.start, WINDOW_MINUTE), min(at_minute(span.end, WINDOW_MINUTE), closed_until(run_at))
+    if max(start, metered.start) >= min(end, metered.end):
+        return tables
+    windows = Span(min(start, metered.start), max(end, metered.end))
+    return tables.replace(usage_records=gathered_usage(tables.usage_records, rated, tables.cloud_objects, windows))

@@ -5,9 +5,10 @@ from unittest import mock
 import pytest
 
 from meterbook.functions.periods import Span, utc
-from meterbook.operators import inventory
+from meterbook.operators import inventory, usage
 from meterbook.plans import prepaid
 from meterbook.plans.top_ups import catch_up_credit
+from meterbook.sources.tables import is_free_of_copies
 from tests.books import MULTI
 from tests.support import moment, rows_of
 
@@ -39,3 +40,27 @@ def test_all_runs_of_a_catch_up_share_one_reading_of_accounts_and_pools(spark, b
     assert accounts.call_count == 1
     scanned = {file for call in pools.call_args_list for file in call.args[0].inputFiles()}
     assert scanned and not scanned & set(tables.cloud_objects.inputFiles())
+
+
+def test_all_runs_share_one_reading_of_usage_in_which_odd_records_count_as_they_do_alone(books, store):
+    books.account(1, "prepaid")
+    books.account(2, "prepaid", product_id=MULTI)
+    books.organization(7, users=[2], pools=[8])
+    books.record(moment("01-01 05:30"), 1, cloud_user_id=1)
+    books.record(moment("01-02 01:30"), 2, cloud_user_id=1, vdc_id=8)
+    books.again("usage_records", stored_at=moment("01-02 09:00"))
+    books.again("usage_records", stored_at=None, vm_id=5)
+    books.record(moment("01-02 01:40"), 4, vdc_id=8, stored_at=None, metric="vm_discount_due_to_free")
+    books.record(moment("01-02 01:40"), None, cloud_user_id=1)
+    books.record(moment("01-02 01:40"), 8, cloud_user_id=1, metric=None)
+    books.record(None, 16, cloud_user_id=1, stored_at=moment("01-02"))
+    tables, day = books.tables(), Span.of("2024-01-02", "2024-01-03")
+    no_top_ups = tables.invoices.selectExpr("invoice_id AS top_up_id", "client_id", "paid_at", "subtotal AS amount")
+    with mock.patch.object(usage, "hourly_usage", wraps=usage.hourly_usage) as sums:
+        statement = catch_up_credit(tables, store, no_top_ups, [utc("2024-01-02 03:30")], day.end, day)
+
+    expected = [(1, "metering", 1, -1), (2, "metering", 1, -2), (3, "metering", 2, -2), (4, "backfill", 2, 4)]
+    assert rows_of(statement, "entry_no", "kind", "link_id", "amount") == expected
+    summed = [call.args[1] for call in sums.call_args_list]
+    assert len(summed) == 2 and all(map(is_free_of_copies, summed))
+    assert not {file for records in summed for file in records.inputFiles()} & set(tables.usage_records.inputFiles())
