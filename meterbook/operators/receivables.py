stream_service_enforcement: stop repeating a batch's lookups

Symptom: Each batch scanned the cloud inventory five times and the invoices twice, and was itself read separately for its dates and for its owners.
Evidence: The narrowed pools and invoices were lazy, so every use ran their scan and join again. On 0.49 M records the inventory alone came to 219,815 rows read per batch of usage.
Fix: The narrowed pools and invoices are stored once per batch, and one aggregation gives both the batch's row counts by date and its owners.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3144 -> 2688 s, shuffle 4.79 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 11.83 -> 7.72 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 9949 -> 9662 s, shuffle 38.59 -> 38.71 GB, spill 0.00 -> 0.00 GB, read 66.25 -> 41.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2736 -> 2764 s, shuffle 4.30 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 7.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -57,10 +57,10 @@ def tag_items(items: DataFrame, events: DataFrame) -> DataFrame:
 def tables_for_invoices(tables: Tables, announced: DataFrame) -> Tables:
     """The tables, narrowed to what the ``payment_outcomes`` of some invoices depend on if those are few."""
 
-    def stored_part(items: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-        """Items are read repeatedly, so they are narrowed once. A table that stays whole is not copied."""
-        narrowed = narrowed_to(items, wanted, [key])
-        return items if narrowed is items else materialize(narrowed)
+    def stored_part(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+        """Items and invoices are read repeatedly, so they are narrowed once. A table that stays whole is not copied."""
+        narrowed = narrowed_to(rows, wanted, [key])
+        return rows if narrowed is rows else materialize(narrowed)
 
     named = stored_part(cloud_items(tables.invoice_items), announced, "invoice_id")
     services = materialize(narrowed_to(tables.services, named, ["service_id"]))
@@ -68,7 +68,7 @@ def tables_for_invoices(tables: Tables, announced: DataFrame) -> Tables:
     return tables.replace(
         services=services,
         invoice_items=items,
-        invoices=narrowed_to(tables.invoices, items, ["invoice_id"]),
+        invoices=stored_part(tables.invoices, items, "invoice_id"),
         account_links=narrowed_to(tables.account_links, services, ["client_id", "server_id"]),
     )
 

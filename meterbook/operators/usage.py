@@ -115,7 +115,7 @@ def tables_paying_for(tables: Tables, records: DataFrame) -> Tables:
         keys = wanted.selectExpr("server_id", f"{wanted_column} AS {column}")
         return narrowed_to(tables.cloud_objects.where(F.col("kind") == kind), keys, ["server_id", column])
 
-    pools = listed("vdc", "object_id", owners.where("NOT is_single"), "owner_id")
+    pools = materialize(listed("vdc", "object_id", owners.where("NOT is_single"), "owner_id"))
     groups = materialize(listed("organization", "object_id", pools, "parent_id").select("server_id", "parent_id"))
     members = tables.cloud_objects.where("kind IN ('organization', 'user') AND parent_id > 0")
     objects = materialize(narrowed_to(members, groups, groups.columns).union(pools))

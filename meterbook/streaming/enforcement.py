@@ -5,6 +5,7 @@ time on, and replays that together with its new rows. In order, that is next to
 is still that of a single pass in time order.
 """
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ from meterbook.plans.outputs import SERVICES
 from meterbook.plans.prepaid import prepaid_accounts
 from meterbook.plans.statuses import record_few_decisions
 from meterbook.session import concurrently
+from meterbook.sources.dealing import day_number
 from meterbook.sources.feeds import DAMAGE, screened
 from meterbook.sources.scratch import materialize
 from meterbook.sources.store import Output, Store
@@ -117,12 +119,22 @@ def _unrevised(store: Store) -> DataFrame:
     return store.spark.createDataFrame([], f"{_ACTION_TYPES}, change BIGINT").limit(0)
 
 
+def _dates_and_owners(records: DataFrame) -> tuple[Counter[int], DataFrame]:
+    """From one scan, the records' ``rows_per_date`` of storage, and a stored table of the users and pools they name."""
+    owner = ["server_id", "cloud_user_id", "vdc_id"]
+    dated = records.withColumn("stored_on", utc_date("stored_at")).withColumn("day", F.expr(day_number("stored_on")))
+    groups = materialize(dated.groupingSets([["day"], owner], "day", *owner).count())
+    per_date = groups.where("day IS NOT NULL").select("day", "count").collect()
+    return Counter(dict(per_date)), groups.where("day IS NULL").select(owner)
+
+
 def _charge(tables: Tables, store: Store, batch: DataFrame) -> DataFrame:
     """Book the batch's records, and return how that revises the suspensions."""
-    if batch.isEmpty():
+    per_date, owners = _dates_and_owners(batch)
+    if not per_date:
         return _unrevised(store)
-    records = unseen_deliveries(batch, store, journal(STANDING.name, usage.RECORD_KEY), "stored_at")
-    tables = usage.tables_paying_for(tables, records)
+    records = unseen_deliveries(batch, store, journal(STANDING.name, usage.RECORD_KEY), "stored_at", per_date)
+    tables = usage.tables_paying_for(tables, owners)
     accounts = materialize(prepaid_accounts(tables).where("rate IS NOT NULL"))
     used = usage.timed_holder_usage(records, accounts, tables.cloud_objects, {"time": F.col("stored_at")})
     costs = accounts.join(used, usage.HOLDER)

@@ -1,11 +1,13 @@
 """What enforcing services reads for a batch. All rows are made up for the test."""
 
+from datetime import date
 from unittest import mock
 
 import pytest
 
 from meterbook.functions.periods import utc
-from meterbook.operators import receivables
+from meterbook.operators import receivables, usage
+from meterbook.sources.dealing import NO_DATE
 from meterbook.streaming import enforcement
 from tests.support import moment, rows_of
 
@@ -57,3 +59,30 @@ def test_the_items_of_paid_invoices_are_narrowed_once(spark, books):
     for rows in (needed.invoice_items, needed.invoices):
         assert rows_of(rows, "invoice_id") == [(paid,), (owed,)]
         assert not set(rows.inputFiles()) & set(tables.invoice_items.inputFiles())
+
+
+def test_one_scan_finds_the_dates_and_owners_of_odd_records_too(books):
+    for owner in ({"cloud_user_id": 1}, {"cloud_user_id": 1, "vdc_id": 8}, {}):
+        books.record(moment("01-02"), 1, **owner)
+        books.again("usage_records", stored_at=None)
+    records = books.tables().usage_records
+    per_date, owners = enforcement._dates_and_owners(records)
+    assert per_date == {(date(2024, 1, 2) - date(1970, 1, 1)).days: 3, NO_DATE: 3}
+    assert set(rows_of(owners)) == {(1, 1, None), (1, 1, 8), (1, None, None)}
+    assert not set(owners.inputFiles()) & set(records.inputFiles())
+    assert not enforcement._dates_and_owners(records.limit(0))[0]
+
+
+def test_pools_and_invoices_are_narrowed_once(spark, books):
+    books.organization(7, users=[2], pools=[8, 9])
+    books.record(moment("01-02"), 1, vdc_id=8)
+    books.account(1)
+    paid, tables = books.invoice(1, "Paid"), books.tables()
+    with mock.patch.object(usage, "narrowed_to", wraps=usage.narrowed_to) as narrowed:
+        objects = usage.tables_paying_for(tables, tables.usage_records).cloud_objects
+    assert rows_of(objects, "kind", "object_id") == [("organization", 7), ("user", 2), ("vdc", 8)]
+    key_files = {file for call in narrowed.call_args_list for file in call.args[1].inputFiles()}
+    assert not key_files & set(tables.cloud_objects.inputFiles())
+    invoices = receivables.tables_for_invoices(tables, spark.sql(f"SELECT {paid}L AS invoice_id")).invoices
+    assert rows_of(invoices, "invoice_id") == [(paid,)]
+    assert not set(invoices.inputFiles()) & set(tables.invoices.inputFiles())
